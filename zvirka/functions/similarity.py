@@ -1,0 +1,28 @@
+"""Expressions that measure what two texts have in common, counting in code points."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def common_prefix_length(a: Column, b: Column) -> Column:
+    """How many leading characters ``a`` and ``b`` share."""
+    agrees = F.zip_with(F.split(a, ""), F.split(b, ""), lambda x, y: x.eqNullSafe(y))
+    return F.when(a == b, F.length(a)).otherwise(F.array_position(agrees, False).cast("int") - 1)
+
+
+def common_suffix_length(a: Column, b: Column) -> Column:
+    """How many trailing characters ``a`` and ``b`` share."""
+    return common_prefix_length(F.reverse(a), F.reverse(b))
+
+
+def trigrams(text: Column) -> Column:
+    """The distinct substrings of three characters; none if the text is shorter."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
+
+
+def jaccard(a: Column, b: Column) -> Column:
+    """The Jaccard index of two arrays without repeated elements; null if both are empty."""
+    shared = F.size(F.array_intersect(a, b))
+    return F.try_divide(shared, F.size(a) + F.size(b) - shared)
