@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
 
 from zvirka.functions.logic import column, literal
 
@@ -29,19 +28,6 @@ def sentinel_to_null(df: DataFrame, sentinel: str) -> DataFrame:
     return map_columns(df, texts, lambda text: F.nullif(text, F.lit(sentinel)))
 
 
-def flatten_structs(df: DataFrame, separator: str = "_") -> DataFrame:
-    """Replace each struct column by its leaves, named by their paths: ``region.name`` becomes ``region_name``."""
-
-    def leaves(value: Column, name: str, kind: DataType) -> Iterator[Column]:
-        if not isinstance(kind, StructType):
-            yield value.alias(name)
-            return
-        for field in kind:
-            yield from leaves(value[field.name], name + separator + field.name, field.dataType)
-
-    return df.select(*(leaf for field in df.schema for leaf in leaves(column(field.name), field.name, field.dataType)))
-
-
 def stack_tables(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """All rows of the tables, matched by column name, with each table's key in a first column ``label``."""
     return reduce(DataFrame.unionByName, (df.select(F.lit(key).alias(label), "*") for key, df in tables.items()))

@@ -29,6 +29,8 @@ from zvirka.scratch import materialize
 BLOCK_BUDGET = 16_000_000
 # Once one block forces another level of cutting, it pays to take along those above this share of the budget.
 CROWDED_SHARE = 1 / 32
+# Crowded blocks have hundreds of members, so one name in this many is enough to find them.
+SIZE_SAMPLE = 16
 # Up to this many crowded blocks, at three numbers each, are broadcast. More are joined through a shuffle.
 BROADCAST_BLOCKS = 1_000_000
 
@@ -93,20 +95,18 @@ def _block_levels(names: DataFrame, edits: int, budget: int) -> Iterator[tuple[D
     many too, and it is joined in tiles.
     """
     while True:
-        blocks = _cut(names, edits)
-        crowded = materialize(_block_sizes(blocks).where(F.col("work") > budget * CROWDED_SHARE))
-        if crowded.where(F.col("work") > budget).isEmpty():
+        blocks, sizes = _cut(names, edits), _estimate_sizes(names, edits)
+        if sizes.where(f"work > {budget}").isEmpty():
             yield blocks, None
             return
-        one_sided = F.least("n_left", "n_right") == 0
-        unsettled = F.col("_cuttable") | one_sided
-        n_unsettled, n_to_cut = crowded.agg(F.count_if(unsettled), F.count_if(unsettled & ~one_sided)).first()
-        few = n_unsettled <= BROADCAST_BLOCKS
-        oversize = key_sizes(crowded.where(~unsettled), ["_block"], F.col("n_left"), F.col("n_right"))
-        yield _join_blocks(blocks, crowded.where(unsettled).select("_block", "n_names"), "anti", few), oversize
+        crowded = materialize(sizes.where(f"work > {budget * CROWDED_SHARE}"))
+        oversize = key_sizes(crowded.where("NOT _cuttable"), ["_block"], F.col("n_left"), F.col("n_right"))
+        to_cut = crowded.where("_cuttable").selectExpr("_block", "n_left + n_right AS n_names")
+        n_to_cut = to_cut.count()
+        few = n_to_cut <= BROADCAST_BLOCKS
+        yield _join_blocks(blocks, to_cut, "anti", few), oversize
         if not n_to_cut:
             return
-        to_cut = crowded.where(unsettled & ~one_sided).select("_block", "n_names")
         members = materialize(_join_blocks(blocks, to_cut, "semi", few).drop("_cuttable"))
         names = _join_blocks(members, materialize(_boilerplate(members)), "inner", few)
 
@@ -158,13 +158,18 @@ def _places(edits: int, shifted: bool) -> str:
     return f"array({', '.join(places)})"
 
 
-def _block_sizes(blocks: DataFrame) -> DataFrame:
-    counts = blocks.groupBy("_block", "_cuttable").agg(
-        F.expr("count_if(_is_left) AS n_left"), F.expr("count_if(NOT _is_left) AS n_right")
-    )
-    return counts.selectExpr(
-        "*", "n_left + n_right AS n_names", "double(greatest(n_left, 1)) * greatest(n_right, 1) AS work"
+def _estimate_sizes(names: DataFrame, edits: int) -> DataFrame:
+    """The members and comparisons that each block would have. A block that is misjudged only takes longer."""
+    sample = names.where(f"pmod(xxhash64(_is_left, _rest), {SIZE_SAMPLE}) = 0")
+    counts = (
+        _cut(sample, edits)
+        .groupBy("_block", "_cuttable")
+        .agg(
+            F.expr(f"{SIZE_SAMPLE} * count_if(_is_left) AS n_left"),
+            F.expr(f"{SIZE_SAMPLE} * count_if(NOT _is_left) AS n_right"),
+        )
     )
+    return counts.selectExpr("*", "double(greatest(n_left, 1)) * greatest(n_right, 1) AS work")
 
 
 def _boilerplate(members: DataFrame) -> DataFrame:

@@ -92,6 +92,7 @@ def character_confusions(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = read_linkage(spark, data_dir).pairs.where("distance = 1 AND length(registry_name) = length(tender_name)")
     return (
         pairs.withColumn("place", common_prefix_length(F.col("registry_name"), F.col("tender_name")) + 1)
+        .where("substr(registry_name, place + 1) = substr(tender_name, place + 1)")
         .selectExpr("substr(registry_name, place, 1) AS registry_char", "substr(tender_name, place, 1) AS tender_char")
         .groupBy("registry_char", "tender_char")
         .agg(F.count("*").alias("n_pairs"))

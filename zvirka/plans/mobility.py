@@ -40,13 +40,14 @@ def stayed_or_moved() -> Column:
     return if_else(F.col("home") == F.col("region"), "stayed", "moved").alias("feature")
 
 
-def _patterns(exams: DataFrame, admissions: DataFrame, *admission_columns: str) -> tuple[DataFrame, DataFrame]:
+def score_patterns(exams: DataFrame, admissions: DataFrame, *admission_columns: str) -> tuple[DataFrame, DataFrame]:
+    """Both tables cut down to their ``SUBJECTS``, the taker's id and region, and the named columns of an admission."""
     return exams.select("outid", "regname", *exam_pattern()), admissions.select(*admission_columns, *admission_pattern())
 
 
 def taker_cohorts(exams: DataFrame, admissions: DataFrame) -> DataFrame:
     """``n_ids`` takers per pattern, ``regname`` and link ``status``, with the ``region`` of their match."""
-    return unique_link_counts(*_patterns(exams, admissions, "region"), SUBJECTS, "outid")
+    return unique_link_counts(*score_patterns(exams, admissions, "region"), SUBJECTS, "outid")
 
 
 def regional_counts(exams: DataFrame, admissions: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def mobility_tables(exams: DataFrame, admissions: DataFrame) -> dict[str, DataFr
 
 def ambiguous_takers(exams: DataFrame, admissions: DataFrame) -> DataFrame:
     """The takers whom a left join to the admissions would give ``n`` rows, where that is more than one."""
-    takers = unique_link(*_patterns(exams, admissions), SUBJECTS, "outid").where("status = 'ambiguous'")
+    takers = unique_link(*score_patterns(exams, admissions), SUBJECTS, "outid").where("status = 'ambiguous'")
     return takers.select("outid", known(F.col("regname")).alias("regname"), F.expr("n_rows * greatest(n_matches, 1) AS n"))
 
 
@@ -118,7 +119,7 @@ def ambiguous_exam_takers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unique_exam_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the takers who match exactly one admission, and how many of them claim that same admission."""
-    sides = _patterns(*read_scored(spark, data_dir), "entrant_row", "region")
+    sides = score_patterns(*read_scored(spark, data_dir), "entrant_row", "region")
     linked = unique_link(*sides, SUBJECTS, "outid").where("status = 'unique'")
     linked = materialize(linked.select("outid", "entrant_row", known(F.col("regname")).alias("regname"), "region"))
     claims = materialize(linked.groupBy("entrant_row").agg(F.count("*").alias("n_claims")))
@@ -130,7 +131,7 @@ def composite_score_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A pattern without any score matches nothing here, as it would pair every absentee with every scoreless entrant.
     """
-    exams, admissions = map(materialize, _patterns(*read_scored(spark, data_dir), "entrant_row", "region"))
+    exams, admissions = map(materialize, score_patterns(*read_scored(spark, data_dir), "entrant_row", "region"))
     scored = F.coalesce(*SUBJECTS).isNotNull()
     joined = spread_join(exams.where(scored), admissions.where(scored), SUBJECTS, "left")
     return joined.unionByName(exams.where(~scored), allowMissingColumns=True).select("outid", "entrant_row", "regname", "region")

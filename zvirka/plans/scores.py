@@ -43,6 +43,11 @@ def known(text: Column) -> Column:
     return F.nullif(text, F.lit(UNTAKEN))
 
 
+def minor_language() -> Column:
+    """An exam result's one score for the ``MINOR_LANGUAGES``, as written."""
+    return F.coalesce(*(known(F.col(name)) for name in MINOR_LANGUAGES)).alias(SUBJECTS[-1] + SCORE_MARK)
+
+
 def read_scored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The stored exam results and admissions."""
     return read_table(spark, data_dir, "exams"), read_table(spark, data_dir, "admissions")
@@ -123,7 +128,6 @@ def exam_extract(
     """Draw ``size`` exam results with one merged minor-language score, and write them as the CSV ``exam_extract``."""
     exams = read_table(spark, data_dir, "exams")
     kept = [name for name in columns_matching(exams, SCORE_MARK) if name not in MINOR_LANGUAGES]
-    language = F.coalesce(*(known(F.col(name)) for name in MINOR_LANGUAGES)).alias(SUBJECTS[-1] + SCORE_MARK)
-    extract = materialize(sample_exact(exams.select("outid", "regname", *kept, language), size, seed, ["outid"]))
+    extract = materialize(sample_exact(exams.select("outid", "regname", *kept, minor_language()), size, seed, ["outid"]))
     write_csv(extract, f"{output_folder(spark, out_dir)}/exam_extract")
     return extract
