@@ -31,6 +31,11 @@ def medium_data(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data(data_root) -> str:
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_data(small_data, tmp_path_factory) -> str:
     """The small tables with a second file of awkward rows."""
@@ -59,9 +64,9 @@ def in_parallel(request):
 
     def result_of(check, test, parameter):
         for item in request.session.items:
-            if getattr(item, "function", None) is test.function and item.nodeid not in started:
-                started[item.nodeid] = pool.submit(check, item.callspec.params[parameter])
-        return started[test.node.nodeid].result()
+            if (item.parent, item.originalname) == (test.node.parent, test.node.originalname) and item not in started:
+                started[item] = pool.submit(check, item.callspec.params[parameter])
+        return started[test.node].result()
 
     with ThreadPoolExecutor(4) as pool:
         yield result_of

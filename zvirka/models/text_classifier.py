@@ -1,36 +1,45 @@
 """Predict a category from free text with naive Bayes.
 
 Training is one pass that counts words per category. The counts are whole numbers, so the model is the same however
-the rows are split, and hashing keeps its size fixed however large the vocabulary grows.
+the rows are split.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zvirka.functions.logic import column
 from zvirka.functions.text import folded_words
 
-HASHED_WORDS = 2**15
+# Words in a smaller share of the texts, such as street names and house numbers, add more noise than they tell.
+MIN_WORD_SHARE = 0.001
+MAX_WORDS = 20_000
 
 
 def with_words(df: DataFrame, text: str) -> DataFrame:
-    """Add ``words``, the words of the column ``text`` with case and look-alikes folded."""
-    return df.withColumn("words", folded_words(F.coalesce(column(text), F.lit(""))))
+    """Add ``words``, the distinct words of the column ``text`` with case and look-alikes folded."""
+    return df.withColumn("words", F.array_distinct(folded_words(F.coalesce(column(text), F.lit("")))))
 
 
-def fit(labelled: DataFrame, label: str) -> PipelineModel | None:
+def common_words(rows: DataFrame) -> list[str]:
+    """The vocabulary for rows with ``words``. It needs no labels, so all folds can share it."""
+    counts = rows.select(F.explode("words").alias("word")).groupBy("word").count()
+    common = counts.where(F.col("count") >= MIN_WORD_SHARE * rows.count())
+    return [row.word for row in common.orderBy(F.desc("count"), "word").limit(MAX_WORDS).collect()]
+
+
+def fit(labelled: DataFrame, label: str, vocabulary: list[str]) -> PipelineModel | None:
     """Train on rows with ``words`` and a category in the column ``label``; None if there are no rows."""
     if labelled.isEmpty():
         return None
     categories = StringIndexer(inputCol=label, outputCol="_label", stringOrderType="alphabetAsc").fit(labelled)
     stages = [
-        HashingTF(inputCol="words", outputCol="_counts", numFeatures=HASHED_WORDS, binary=True),
-        NaiveBayes(featuresCol="_counts", labelCol="_label", smoothing=0.1),
+        CountVectorizerModel.from_vocabulary(vocabulary or [""], inputCol="words", outputCol="_counts"),
+        NaiveBayes(featuresCol="_counts", labelCol="_label"),
         IndexToString(inputCol="prediction", outputCol="_category", labels=categories.labels),
     ]
     return Pipeline(stages=stages).fit(categories.transform(labelled))
