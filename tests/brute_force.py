@@ -51,7 +51,7 @@ def trigram_similarity(a: str, b: str) -> float:
 
 
 def csv_records(content: str | None) -> list[list[str]]:
-    return [record for record in csv.reader(io.StringIO((content or "").lstrip("﻿"), newline="")) if record]
+    return [record for record in csv.reader(io.StringIO((content or "").lstrip("\ufeff"), newline="")) if record]
 
 
 def random_text(chance: random.Random, letters: str, shortest: int, longest: int) -> str:

@@ -4,16 +4,16 @@ from pyspark.sql import functions as F
 from tests.support import evaluate, frame, physical_plan
 from zvirka.functions import text
 from zvirka.functions.logic import any_column, column, if_else
-from zvirka.functions.similarity import common_prefix_length, common_suffix_length, jaccard, trigrams
+from zvirka.functions.trigrams import trigram_similarity
 
 # The damaged spellings in this file are made up for the tests.
 INSTITUTIONS = {
     "Шк0ла №10": "школа №іо",
     "ACXILO0HM1": "асхііоонмі",
     "«put», b": "put   b",
-    "\t\xa0здоров`я <2> \n": "здоров`я <2>",
+    "\t\xa0здоров`я <2>\u2003\n": "здоров`я <2>",
     "а=б+в|г$д^е_ж": "а б в г д е ж",
-    "й 📌": "й 📌",
+    "и\u0306 📌": "и\u0306 📌",
     "—": "",
     None: None,
 }
@@ -78,7 +78,7 @@ def test_a_null_column_does_not_hide_a_hit_and_names_may_hold_dots(spark):
 def test_shared_ends_and_trigrams_count_code_points(spark):
     other = F.lit("а📌вг")
     prefixes = {"а📌вг": 4, "а📌": 2, "а📌вгд": 4, "": 0, "я": 0}
-    assert evaluate(spark, lambda value: common_prefix_length(value, other), prefixes) == prefixes
-    assert evaluate(spark, lambda value: common_suffix_length(value, other), ["я📌вг"]) == {"я📌вг": 3}
-    similarities = {"а📌в": 0.5, "а📌вг": 1.0, "а": 0.0}
-    assert evaluate(spark, lambda value: jaccard(trigrams(value), trigrams(other)), similarities) == similarities
+    assert evaluate(spark, lambda value: text.common_prefix_length(value, other), prefixes) == prefixes
+    assert evaluate(spark, lambda value: text.common_suffix_length(value, other), ["я📌вг"]) == {"я📌вг": 3}
+    similarities = {"а📌в": 0.5, "а📌вг": 1.0, "а📌вга📌вг": 0.5, "а": 0.0, None: 0.0}
+    assert evaluate(spark, lambda value: trigram_similarity(value, other), similarities) == similarities

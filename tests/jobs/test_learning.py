@@ -78,7 +78,8 @@ def test_weights_learnt_without_labels_tell_branches_apart(spark, tmp_path):
     assert set(accepted) <= set(truth.items())
     assert len(accepted) >= 0.95 * len(truth)
     weights = {(row["part"], row["level"]): row["weight"] for row in written(tmp_path / "out/match_weights")}
-    assert weights["numbers", "all"] > 0 > weights["numbers", "few"]
+    assert weights["numbers", "all"] > 0 > weights["numbers", "little"]
+    assert weights["rare_words", "all"] > weights["common_words", "all"] > 0
 
 
 def test_the_odds_of_moving_equal_an_independent_fit(spark, medium_data):

@@ -1,6 +1,6 @@
 from tests.support import assert_rows, frame
 from zvirka.operators.linkage import cascade_link, fuzzy_join, self_link
-from zvirka.operators.unique_link import unique_link, unique_link_counts
+from zvirka.operators.unique_link import merge_copies, unique_link, unique_link_counts
 
 
 def test_fuzzy_join_keeps_repeats_near_partners_and_unmatched_rows(spark):
@@ -38,10 +38,10 @@ def test_a_table_is_linked_to_itself_once_per_pair_of_names(spark):
 
 def test_every_id_is_unique_ambiguous_or_unmatched(spark):
     rows = [("one", 1, None), ("rival", 1, None), ("many", 2, 2), ("none", 3, 3), ("twice", 4, 4), ("twice", 4, 4)]
-    left = frame(spark, "id string, a int, b int", rows)
+    left = merge_copies(frame(spark, "id string, a int, b int", rows))
     right = frame(spark, "a int, b int, place string", [(1, None, "x"), (2, 2, "y"), (2, 2, "y"), (None, 1, "z")])
     assert_rows(
-        unique_link(left, right, ["a", "b"], "id").select("id", "n_rows", "n_matches", "status", "place"),
+        unique_link(left, right, ["a", "b"]).select("id", "n_rows", "n_matches", "status", "place"),
         [
             ("one", 1, 1, "unique", "x"),
             ("rival", 1, 1, "unique", "x"),

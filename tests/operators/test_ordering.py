@@ -18,7 +18,7 @@ def sliced(spark):
 
 
 def test_ranks_continue_across_slices(sliced):
-    sizes = {None: 300, "a": 2, "b": 500, "c": 1}
+    sizes = {None: 12_000, "a": 2, "b": 15_000, "c": 1}
     expected = [(key, 7 * rank - 100, rank) for key, size in sizes.items() for rank in range(size)]
     rows = frame(sliced, "key string, id bigint", [row[:2] for row in reversed(expected)])
     assert_rows(rank_within(rows, ["key"], ["id"]), expected)

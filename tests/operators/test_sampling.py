@@ -25,7 +25,7 @@ def test_a_small_table_comes_back_whole(spark):
 
 
 def test_groups_are_hit_as_in_a_draw_without_replacement(spark):
-    groups = spark.range(6_000).selectExpr("id", "id DIV 2 AS trial", "if(id % 2 = 0, 2, 3) AS n_items")
+    groups = spark.range(6_000).selectExpr("id", "id DIV 2 AS trial", "2 + id % 2 AS n_items", "5 AS population")
     drawn = draw_from_groups(groups, ["id"], size=2, seed=0, by=["trial"])
     from_the_pair = dict(tuples(drawn.where("n_items = 2").groupBy("n_drawn").count()))
     assert abs(from_the_pair[1] - 0.6 * 3_000) < 100

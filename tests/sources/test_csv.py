@@ -30,7 +30,7 @@ def test_whatever_the_csv_module_writes_is_read_back(spark):
 
 
 def test_columns_are_found_by_name_in_each_file(spark):
-    contents = ['﻿"NOTE",extra,Code\r\n\r\n a ,x,007\r\n', "\n\ncode,note\nNA,\n\n,5\" wide"]
+    contents = ['\ufeff"NOTE",extra,Code\r\n\r\n a ,x,007\r\n', "\n\ncode,note\nNA,\n\n,5\" wide"]
     assert_rows(parse(spark, contents).records("notes"), [(0, "007", " a "), (1, None, ""), (1, "", '5" wide')])
 
 
@@ -41,7 +41,7 @@ def test_a_very_long_field_is_read_whole(spark):
 
 
 def test_every_file_and_record_is_accounted_for(spark):
-    exports = parse(spark, [None, "﻿\r\n", "<html>", "code,note", 'code,note\n1\n1,2\n1,2,3\n""\n \n"1\n",2'])
+    exports = parse(spark, [None, "\ufeff\r\n", "<html>", "code,note", 'code,note\n1\n1,2\n1,2,3\n""\n \n"1\n",2'])
     audit = [(0, "empty", 0, 0), (1, "empty", 0, 0), (2, "bad_header", 0, 0), (3, "ok", 0, 0), (4, "ok", 2, 4)]
     assert_rows(exports.audit().drop("dataset"), audit)
     assert_rows(

@@ -11,6 +11,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from zvirka.functions.code_points import code_points, mix
 from zvirka.workers import ship_by_value
 
 ship_by_value(__name__)
@@ -19,8 +20,6 @@ SKETCH_FIELDS = ("length", "letters", "pairs_low", "pairs_high")
 
 _WINDOW = 16
 _UNREACHED = -(2**40)
-# Odd multipliers with well-mixed bits, for hashing.
-_MIX, _REMIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
 def osa_distance(a: Column, b: Column, limit: int) -> Column:
@@ -52,24 +51,12 @@ def sketches_within(left: str, right: str, limit: int) -> Column:
     return F.expr(f"{letters} + {gap} <= {2 * limit} AND {gap} <= {limit} AND {low} + {high} + {gap} <= {4 * limit}")
 
 
-def _code_points(texts: pa.Array, fence: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts in one array with the non-character ``fence`` around each, and their starts and lengths."""
-    texts = texts.fill_null("")
-    lengths = pc.utf8_length(texts).to_numpy().astype(np.int64)
-    joined = " " + " ".join(texts.to_numpy(zero_copy_only=False)) + " " * (_WINDOW + 1)
-    points = np.frombuffer(joined.encode("utf-32-le"), np.int32).copy()
-    ends = np.cumsum(lengths + 1)
-    points[0] = points[ends] = fence
-    return points, ends - lengths, lengths
-
-
 def _sketch(texts: pa.Array) -> pa.Array:
-    points, starts, lengths = _code_points(texts, fence=-1)
-    points = points[: lengths.sum() + len(texts) + 1].astype(np.uint64)
-    mixed = points * _MIX
-    mixed ^= mixed >> 32
+    points, starts, lengths = code_points(texts)
+    points = points.astype(np.uint64)
+    letter_hashes = mix(points)
     # Adding makes a pair's hash independent of its order, so that a swap leaves the swapped pair itself alone.
-    pair_hashes = ((mixed[:-1] + mixed[1:]) * _REMIX) >> 57
+    pair_hashes = mix(letter_hashes[:-1] + letter_hashes[1:]) >> 57
     pair_bits = 1 << (pair_hashes >> 1)
     high_bits = pair_bits * (pair_hashes & 1)
     flips = (1 << (points[:-1] & 63), pair_bits ^ high_bits, high_bits)
@@ -83,8 +70,8 @@ def _bounded_osa(left: pa.Array, right: pa.Array, limit: int) -> pa.Array:
     After each further edit, ``reach`` holds per pair and diagonal of the distance table how much of the left text
     can be consumed. The distance is the first number of edits at which the last diagonal consumes all of it.
     """
-    xs, x_starts, x_lengths = _code_points(left, fence=-1)
-    ys, y_starts, y_lengths = _code_points(right, fence=-2)
+    xs, x_starts, x_lengths = code_points(left, fence=-1, padding=_WINDOW)
+    ys, y_starts, y_lengths = code_points(right, fence=-2, padding=_WINDOW)
     gaps = y_lengths - x_lengths
     diagonals = np.arange(-limit - 1, limit + 2)
     reach = np.full((len(left), len(diagonals)), _UNREACHED)

@@ -1,140 +1,153 @@
 """Learn without labels how much each kind of agreement between two names says about a match.
 
-This is the model of Fellegi and Sunter (1969), fitted by expectation maximisation. Each comparison of a pair has a
-level, which occurs with the chance ``m`` among true matches and ``u`` among the other candidates, and so weighs
-``log2(m / u)``. A right name has at most one true partner, so its candidates compete for it. That is what teaches the
-model that a branch with another number is a different institution, although it agrees in nearly everything.
+This is the model of Fellegi and Sunter (1969). Each comparison of a pair has a level, which occurs with the chance
+``m`` among true matches and ``u`` among unrelated names, and so weighs ``log2(m / u)`` bits. ``u`` is counted on names
+paired at random, and ``m`` is fitted by expectation maximisation. A right name has at most one true partner, so its
+candidates compete for it. That is what teaches the model that a branch with another number is a different
+institution, although it agrees in nearly everything.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zvirka.functions.logic import literal
-from zvirka.functions.text import words
+from zvirka.functions.text import folded_words, standalone_numbers
+from zvirka.functions.trigrams import trigram_similarity
 from zvirka.operators.near_pairs import near_pairs
-from zvirka.operators.skew import lookup_join
-from zvirka.scratch import materialize
+from zvirka.operators.skew import key_sizes, spread_join
+from zvirka.scratch import materialize, materialize_all
 
 # A word is rare if at most this many distinct names have it.
 RARE_WORD_NAMES = 40
 
-
-def _overlap(part: str) -> str:
-    a, b = f"left_{part}", f"right_{part}"
-    return f"""
-        CASE WHEN size({a}) + size({b}) = 0 THEN 'absent' WHEN {a} = {b} THEN 'all'
-             WHEN 2 * size(array_intersect({a}, {b})) >= greatest(size({a}), size({b})) THEN 'most' ELSE 'few' END"""
-
-
-# The parts of a name that are compared. Each is a sorted set, and a pair agrees in all, most or few of its members.
+# The parts of a name that are compared. Each is a sorted set.
 PARTS = ("rare_words", "common_words", "numbers", "initials")
-# Where the fit starts, as (m, u) per level. This only says which of the two classes is the matches.
-START = {"all": (0.6, 0.1), "most": (0.15, 0.25), "few": (0.05, 0.45), "absent": (0.2, 0.2)}
+# The levels of agreement in a part, and the ``m`` at which the fit starts.
+START = {"all": 0.6, "much": 0.15, "little": 0.05, "absent": 0.2}
 
 MAX_STEPS = 25
 TOLERANCE = 0.005
 
+Chances = Mapping[tuple[str, str], float]
+_CELLS = list(itertools.product(PARTS, START))
+
 
 @dataclass(frozen=True)
 class MatchWeights:
-    """``chances`` holds (m, u) per part and level. ``matched`` is the share of right names with a true partner."""
+    """``m`` and ``u`` per part and level. The share ``matched`` of right names have a partner among ``n_left`` names."""
 
-    chances: dict[tuple[str, str], tuple[float, float]]
+    m: Chances
+    u: Chances
     matched: float
+    n_left: int
+
+    def score(self, pairs: DataFrame) -> DataFrame:
+        """Add each pair's ``match_weight`` in bits, and its ``probability`` against the rivals for its right name."""
 
-    def score(self, pairs: DataFrame, rivals: str = "right_name") -> DataFrame:
-        """Add ``match_weight``, in bits, and the ``probability`` of a match among the pairs that share ``rivals``."""
-        weighed = pairs.withColumn("match_weight", sum(self._weight_of(part) for part in PARTS))
-        odds, among = F.pow(2, "match_weight"), Window.partitionBy(rivals)
-        no_partner = F.count("*").over(among) * (1 - self.matched) / self.matched
-        return weighed.withColumn("probability", odds / (F.sum(odds).over(among) + no_partner))
+        def weight(part: str) -> str:
+            bits = (f"{literal(level)}, {math.log2(self.m[part, level] / self.u[part, level])}D" for level in START)
+            return f"map({', '.join(bits)})[{part}]"
+
+        no_partner = self.n_left * (1 - self.matched) / self.matched
+        rivals = "sum(pow(2, match_weight)) OVER (PARTITION BY right_name)"
+        weighed = pairs.selectExpr("*", f"{' + '.join(map(weight, PARTS))} AS match_weight")
+        return weighed.selectExpr("*", f"pow(2, match_weight) / ({rivals} + {no_partner}D) AS probability")
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per ``part`` and ``level``, with ``m``, ``u`` and the ``weight``."""
-        rows = (f"({literal(part)}, {literal(level)}, {m}D, {u}D)" for (part, level), (m, u) in self.chances.items())
-        return spark.sql(f"VALUES {', '.join(rows)}").toDF("part", "level", "m", "u").selectExpr("*", "log2(m / u) AS weight")
-
-    def _weight_of(self, part: str) -> Column:
-        bits = {level: math.log2(m / u) for (name, level), (m, u) in self.chances.items() if name == part}
-        return F.expr(f"map({', '.join(f'{literal(level)}, {weight}D' for level, weight in bits.items())})[{part}]")
+        rows = (f"({', '.join(map(literal, cell))}, {self.m[cell]}D, {self.u[cell]}D)" for cell in _CELLS)
+        return spark.sql(f"SELECT *, log2(m / u) AS weight FROM VALUES {', '.join(rows)} AS weights(part, level, m, u)")
 
 
-def compare_candidates(names: DataFrame, max_distance: int = 2) -> DataFrame:
-    """The plausible pairs of ``left_name`` and ``right_name``, with their level of agreement in each of ``PARTS``.
+def learn_and_score(names: DataFrame, max_distance: int = 2) -> tuple[MatchWeights, DataFrame]:
+    """The fitted weights, and the plausible pairs of ``left_name`` and ``right_name`` with their levels and scores.
 
-    ``names`` has one row per cleaned ``name`` with its ``numbers`` and its rows ``n_left`` and ``n_right``. A pair is
-    plausible if it shares a rare word or is within ``max_distance`` edits.
+    ``names`` has one row per cleaned ``name``, with a raw ``spelling`` and its rows ``n_left`` and ``n_right``. A pair
+    is plausible if it shares a rare word or is within ``max_distance`` edits.
     """
-    occurrences = names.select("name", "n_left", "n_right", F.explode(F.array_distinct(words(F.col("name")))).alias("word"))
-    occurrences = materialize(occurrences.where("length(word) > 3"))
-    vocabulary = occurrences.groupBy("word").count().where(F.col("count") <= RARE_WORD_NAMES)
-    rare = materialize(lookup_join(occurrences, vocabulary, "word", "semi"))
+    parts = materialize(_parts(names))
+    n_left = parts.where("n_left > 0").count()
+    sides = [_side(parts, which) for which in ("left", "right")]
+
+    def pairs_sharing(key: str) -> DataFrame:
+        lefts, rights = (_side(parts, which, f"{key.format(side=which)} AS key") for which in ("left", "right"))
+        return lefts.join(rights, "key").drop("key")
+
+    near = near_pairs(*sides, "left_name", "right_name", max_distance).drop("distance")
+    plausible = pairs_sharing("explode(rare_words)").union(near).distinct()
+    # Each right name lands on about one left name.
+    at_random = pairs_sharing(f"pmod(xxhash64('{{side}}', name), {max(n_left, 1)})")
+    plausible, at_random = materialize_all(_compare(plausible, parts), _compare(at_random, parts))
+
+    unrelated, _ = _level_chances(at_random.withColumn("probability", F.lit(1.0)))
+    weights = MatchWeights({cell: START[cell[1]] for cell in _CELLS}, unrelated, matched=0.5, n_left=n_left)
+    for _ in range(MAX_STEPS):
+        m, matched = _level_chances(weights.score(plausible))
+        settled = all(abs(m[cell] - weights.m[cell]) < TOLERANCE for cell in _CELLS)
+        weights = replace(weights, m=m, matched=matched)
+        if settled:
+            break
+    return weights, weights.score(plausible)
 
-    def side(df: DataFrame, which: str, *columns: str) -> DataFrame:
-        return df.where(f"n_{which} > 0").selectExpr(f"name AS {which}_name", *columns)
 
-    sharing = side(rare, "left", "word").join(side(rare, "right", "word"), "word").drop("word")
-    near = near_pairs(side(names, "left"), side(names, "right"), "left_name", "right_name", max_distance)
-    pairs = sharing.union(near.drop("distance")).distinct()
+def _side(parts: DataFrame, which: str, *columns: str) -> DataFrame:
+    return parts.where(f"n_{which} > 0").selectExpr(f"name AS {which}_name", *columns)
 
-    parts = materialize(_parts(names, rare))
-    for which in ("left", "right"):
-        pairs = pairs.join(side(parts, which, *(f"{part} AS {which}_{part}" for part in PARTS)), f"{which}_name")
-    return pairs.selectExpr("left_name", "right_name", *(f"{_overlap(part)} AS {part}" for part in PARTS))
-
-
-def _parts(names: DataFrame, rare: DataFrame) -> DataFrame:
-    rare_words = rare.groupBy("name").agg(F.sort_array(F.collect_list("word")).alias("rare_words"))
-    return (
-        names.join(rare_words, "name", "left")
-        .withColumns({"words": words(F.col("name")), "rare_words": F.expr("coalesce(rare_words, array())")})
-        .selectExpr(
-            "name",
-            "n_left",
-            "n_right",
-            "rare_words",
-            "sort_array(array_except(filter(words, word -> length(word) > 3), rare_words)) AS common_words",
-            "numbers",
-            "sort_array(array_distinct(transform(words, word -> left(word, 1)))) AS initials",
-        )
+
+def _parts(names: DataFrame) -> DataFrame:
+    """Each name with its ``PARTS``. They come from the raw spelling, since cleaning turns 0 and 1 into letters."""
+    spelling = F.col("spelling")
+    split = materialize(names.withColumns({"words": folded_words(spelling), "numbers": standalone_numbers(spelling)}))
+    long_words = "array_distinct(filter(words, word -> length(word) > 3))"
+    occurrences = split.selectExpr("name", f"explode({long_words}) AS word")
+    counts = materialize(occurrences.groupBy("word").count())
+    rare = counts.where(F.col("count") <= RARE_WORD_NAMES)
+    rare_words = (
+        spread_join(occurrences, rare, "word", sizes=key_sizes(counts, ["word"], "count"))
+        .groupBy("name")
+        .agg(F.sort_array(F.collect_list("word")).alias("rare"))
+    )
+    return split.join(rare_words, "name", "left").selectExpr(
+        "name",
+        "n_left",
+        "n_right",
+        "coalesce(rare, array()) AS rare_words",
+        f"sort_array(array_except({long_words}, rare_words)) AS common_words",
+        "numbers",
+        "sort_array(array_distinct(transform(words, word -> left(word, 1)))) AS initials",
     )
 
 
-def fit_weights(compared: DataFrame) -> MatchWeights:
-    """Fit the weights to the result of ``compare_candidates``.
+def _compare(pairs: DataFrame, parts: DataFrame) -> DataFrame:
+    """The pairs with their level in each part. Rare words are compared by trigrams, as a typo makes a new rare word."""
+    for which in ("left", "right"):
+        pairs = pairs.join(_side(parts, which, *(f"{part} AS {which}_{part}" for part in PARTS)), f"{which}_name")
+    similarity = trigram_similarity(F.array_join("left_rare_words", " "), F.array_join("right_rare_words", " "))
+
+    def level(part: str) -> str:
+        a, b = f"left_{part}", f"right_{part}"
+        half_shared = f"2 * size(array_intersect({a}, {b})) >= greatest(size({a}), size({b}))"
+        much = "rare_similarity >= 0.3" if part == "rare_words" else half_shared
+        return f"""
+            CASE WHEN size({a}) + size({b}) = 0 THEN 'absent' WHEN {a} = {b} THEN 'all'
+                 WHEN {much} THEN 'much' ELSE 'little' END AS {part}"""
+
+    return pairs.withColumn("rare_similarity", similarity).selectExpr("left_name", "right_name", *map(level, PARTS))
 
-    Right names whose candidates have the same levels behave alike, so each such case is kept once, with a count.
+
+def _level_chances(pairs: DataFrame) -> tuple[Chances, float]:
+    """How often each level occurs, counting each pair by its ``probability``, and the share of right names matched.
+
+    One case of each is added, so that nothing is ever impossible.
     """
-    levels = F.sort_array(F.collect_list(F.struct(*PARTS))).alias("levels")
-    cases = compared.groupBy("right_name").agg(levels).groupBy("levels").count()
-    cases = materialize(cases.selectExpr("xxhash64(levels) AS case_id", "count", "size(levels) AS size", "inline(levels)"))
-    cells = ", ".join(f"{literal(part)}, {part}" for part in PARTS)
-    weights = MatchWeights({(part, level): start for part in PARTS for level, start in START.items()}, matched=0.5)
-    for _ in range(MAX_STEPS):
-        expected = (
-            weights.score(cases, "case_id")
-            .selectExpr("count", "size", "probability", f"stack({len(PARTS)}, {cells}) AS (part, level)")
-            .groupBy("part", "level")
-            .agg(*map(F.expr, ("sum(count * probability)", "sum(count * (1 - probability))", "sum(count / size)")))
-        )
-        previous, weights = weights, _most_likely({(part, level): sums for part, level, *sums in expected.collect()})
-        if all(math.dist(chances, previous.chances[key]) < TOLERANCE for key, chances in weights.chances.items()):
-            break
-    return weights
-
-
-def _most_likely(expected: dict[tuple[str, str], list[float]]) -> MatchWeights:
-    """The weights for the expected matches, other pairs and right names per level, with one of each added."""
-    first_part = [sums for (part, _), sums in expected.items() if part == PARTS[0]]
-    n_matches, n_others, n_names = (sum(sums[place] for sums in first_part) for place in range(3))
-    chances = {}
-    for part in PARTS:
-        for level in START:
-            matches, others, _ = expected.get((part, level), (0, 0, 0))
-            chances[part, level] = (matches + 1) / (n_matches + len(START)), (others + 1) / (n_others + len(START))
-    return MatchWeights(chances, matched=(n_matches + 1) / (n_names + 2))
+    sums = [f"coalesce(sum(if({part} = {literal(level)}, probability, 0)), 0)" for part, level in _CELLS]
+    n_names, total, *counts = pairs.selectExpr("count(DISTINCT right_name)", "coalesce(sum(probability), 0)", *sums).first()
+    chances = {cell: (count + 1) / (total + len(START)) for cell, count in zip(_CELLS, counts, strict=True)}
+    return chances, (total + 1) / (n_names + 2)

@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zvirka.functions.distance import osa_distance
 from zvirka.functions.logic import column
-from zvirka.functions.similarity import jaccard, trigrams
 from zvirka.functions.text import folded_words, standalone_numbers
+from zvirka.functions.trigrams import trigram_similarity
 from zvirka.scratch import materialize
 
 LEVELS = 6
@@ -31,7 +31,7 @@ FEATURES = {
     "shared_words": "size(array_intersect(words_a, words_b))",
     "shorter_rest": "least(length(rest_a), length(rest_b)) DIV 3",
     "length_ratio": "(1 + greatest(length(rest_a), length(rest_b))) DIV (1 + least(length(rest_a), length(rest_b)))",
-    "trigram_overlap": "ceil(5 * coalesce(rest_similarity, 0))",
+    "trigram_overlap": "ceil(5 * rest_similarity)",
     "same_first_letter": "left(rest_a, 1) = left(rest_b, 1)",
     "same_opening": "left(rest_a, 3) = left(rest_b, 3)",
     "same_ending": "right(rest_a, 2) = right(rest_b, 2)",
@@ -58,7 +58,7 @@ def with_features(pairs: DataFrame, left: str, right: str) -> DataFrame:
             f"array_join(transform(only_{side}, word -> left(word, 1)), '') AS initials_{side}",
         )
     a, b = F.col("rest_a"), F.col("rest_b")
-    steps = steps.withColumns({"rest_distance": osa_distance(a, b, 4), "rest_similarity": jaccard(trigrams(a), trigrams(b))})
+    steps = steps.withColumns({"rest_distance": osa_distance(a, b, 4), "rest_similarity": trigram_similarity(a, b)})
     features = [F.expr(f"least(int({sql}), {LEVELS - 1}) AS {name}") for name, sql in FEATURES.items()]
     return steps.select(*map(column, pairs.columns), *features)
 

@@ -25,20 +25,21 @@ def with_words(df: DataFrame, text: str) -> DataFrame:
     return df.withColumn("words", F.array_distinct(folded_words(F.coalesce(column(text), F.lit("")))))
 
 
-def common_words(rows: DataFrame) -> list[str]:
-    """The vocabulary for rows with ``words``. It needs no labels, so all folds can share it."""
+def word_counter(rows: DataFrame) -> CountVectorizerModel:
+    """A counter of the common ``words`` of the rows. It needs no labels, so all folds can share it."""
     counts = rows.select(F.explode("words").alias("word")).groupBy("word").count()
     common = counts.where(F.col("count") >= MIN_WORD_SHARE * rows.count())
-    return [row.word for row in common.orderBy(F.desc("count"), "word").limit(MAX_WORDS).collect()]
+    vocabulary = [row.word for row in common.orderBy(F.desc("count"), "word").limit(MAX_WORDS).collect()]
+    return CountVectorizerModel.from_vocabulary(vocabulary or [""], inputCol="words", outputCol="_counts")
 
 
-def fit(labelled: DataFrame, label: str, vocabulary: list[str]) -> PipelineModel | None:
+def fit(labelled: DataFrame, label: str, counter: CountVectorizerModel) -> PipelineModel | None:
     """Train on rows with ``words`` and a category in the column ``label``; None if there are no rows."""
     if labelled.isEmpty():
         return None
     categories = StringIndexer(inputCol=label, outputCol="_label", stringOrderType="alphabetAsc").fit(labelled)
     stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary or [""], inputCol="words", outputCol="_counts"),
+        counter,
         NaiveBayes(featuresCol="_counts", labelCol="_label"),
         IndexToString(inputCol="prediction", outputCol="_category", labels=categories.labels),
     ]

@@ -44,7 +44,8 @@ def assign_one_to_one(
         df.toDF("id", "name").selectExpr("bigint(id) AS id", "name", f"{is_left} AS is_left")
         for df, is_left in ((left, True), (right, False))
     ]
-    ranked = rank_within(sides[0].union(sides[1]).where("name IS NOT NULL"), ["name", "is_left"], ["id"])
+    rows = materialize(sides[0].union(sides[1])).where("name IS NOT NULL")
+    ranked = rank_within(rows, ["name", "is_left"], ["id"])
     zipped = materialize(
         ranked.groupBy("name", "rank").agg(
             F.expr("max(if(is_left, id, NULL)) AS left_id"), F.expr("max(if(is_left, NULL, id)) AS right_id")
@@ -56,10 +57,9 @@ def assign_one_to_one(
     # From here on a name has free rows on one side only.
     free = zipped.where(~paired).selectExpr("coalesce(left_id, right_id) AS id", "name", "right_id IS NULL AS is_left")
     names = materialize(free.select("name", "is_left").distinct())
-    lefts, rights = names.where("is_left").select("name"), names.where("NOT is_left").select("name")
-    edges = materialize(
-        near_pairs(lefts.toDF("left_name"), rights.toDF("right_name"), "left_name", "right_name", max_distance)
-    )
+    lefts = names.where("is_left").selectExpr("name AS left_name")
+    rights = names.where("NOT is_left").selectExpr("name AS right_name")
+    edges = materialize(near_pairs(lefts, rights, "left_name", "right_name", max_distance))
     for chooser in itertools.cycle(("left", "right")):
         if edges.isEmpty():
             break
@@ -85,7 +85,7 @@ def _group_competitors(free: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _settle_in_tasks(items: DataFrame, group_limit: int) -> DataFrame:
     """Settle small groups, many to a call so that Python is not entered once per group."""
-    n_calls = items.count() // group_limit + 1
+    n_calls = max(items.count() // group_limit + 1, items.sparkSession.sparkContext.defaultParallelism)
     calls = items.withColumn("call", F.pmod(F.xxhash64("component"), F.lit(n_calls))).drop("component", "size")
     return calls.groupBy("call").applyInArrow(_serve_in_order, _PAIRS)
 
@@ -126,7 +126,7 @@ def _unrivalled_pairs(free: DataFrame, edges: DataFrame, chooser: str) -> DataFr
     frame = "OVER (PARTITION BY name ORDER BY claim ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     best, second = f"min(claim) {frame}", f"nth_value(claim, 2) {frame}"
     contested = claims.selectExpr("chooser", "name", "distance", f"if(claim = {best}, {second}, {best}) AS rival")
-    candidates = rank_within(lookup_join(free, contested, "name"), ["chooser"], ["distance", "id"])
+    candidates = rank_within(materialize(lookup_join(free, contested, "name")), ["chooser"], ["distance", "id"])
     proposals = materialize(candidates.join(rank_within(choosers, ["chooser"], ["own_id"]), ["chooser", "rank"]))
     lost = proposals.where("rival < struct(distance, own_id)").groupBy("chooser").agg(F.min("rank").alias("first_lost"))
     standing = lookup_join(proposals, lost, "chooser", "left").where("first_lost IS NULL OR rank < first_lost")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from zvirka.functions.logic import column, quoted
 from zvirka.operators.joins import SUFFIXES, equi_join, key_pairs, suffix_clashes
 from zvirka.operators.near_pairs import near_pairs
-from zvirka.operators.skew import key_sizes, spread_join
+from zvirka.operators.skew import TILE_ROWS, key_sizes, spread_join
 from zvirka.scratch import materialize
 
 
@@ -38,16 +39,15 @@ class Linkage:
     def links(self, how: str = "inner") -> DataFrame:
         """Each left row beside each right row it is linked to, with the ``distance``. ``how`` may be ``left``."""
         partners = self.join_right(self.pairs.drop("n_left", "n_right"))
-        pair_sizes = key_sizes(self.pairs, [self.left_name], F.col("n_left"), F.col("n_right"))
-        return spread_join(self.left, partners, self.left_name, how, self._sizes("n_left").union(pair_sizes))
+        return self._join(self.left, partners, self.left_name, "n_left", how, fans_out=True)
 
     def join_left(self, per_name: DataFrame, how: str = "inner") -> DataFrame:
         """Join the left rows to facts about their names."""
-        return spread_join(self.left, per_name, self.left_name, how, self._sizes("n_left"))
+        return self._join(self.left, per_name, self.left_name, "n_left", how)
 
     def join_right(self, per_name: DataFrame, how: str = "inner") -> DataFrame:
         """Join the right rows to facts about their names."""
-        return spread_join(self.right, per_name, self.right_name, how, self._sizes("n_right"))
+        return self._join(self.right, per_name, self.right_name, "n_right", how)
 
     def unmatched_left_names(self) -> DataFrame:
         """The left names without a link, with their ``n_left`` rows."""
@@ -57,8 +57,20 @@ class Linkage:
         """The right names without a link, with their ``n_right`` rows."""
         return equi_join(_names_of(self.census, "n_right", self.right_name), self.pairs, self.right_name, "anti")
 
-    def _sizes(self, count: str) -> DataFrame:
-        return key_sizes(self.census, ["name"], F.col(count), F.lit(1))
+    @cached_property
+    def _has_frequent_names(self) -> bool:
+        return not self.census.where(f"pow(greatest(n_left, n_right), 2) > {TILE_ROWS}").isEmpty()
+
+    def _join(
+        self, rows: DataFrame, other: DataFrame, name: str, count: str, how: str, fans_out: bool = False
+    ) -> DataFrame:
+        """Join on a name, with the census saying which names are hot so that the rows need not be counted again."""
+        if not self._has_frequent_names:
+            return equi_join(rows, other, name, how)
+        sizes = key_sizes(self.census, ["name"], count)
+        if fans_out:
+            sizes = sizes.union(key_sizes(self.pairs, [name], "n_left", "n_right"))
+        return spread_join(rows, other, name, how, sizes)
 
 
 def cascade_link(left: DataFrame, right: DataFrame, left_name: str, right_name: str, max_distance: int = 2) -> Linkage:

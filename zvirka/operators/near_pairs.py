@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from zvirka.functions.distance import SKETCH_FIELDS, edit_sketch, osa_distance, sketches_within
 from zvirka.functions.logic import column, quoted
-from zvirka.functions.similarity import common_prefix_length, common_suffix_length
+from zvirka.functions.text import common_prefix_length, common_suffix_length
 from zvirka.operators.skew import key_sizes, spread_join
 from zvirka.scratch import materialize
 
@@ -100,7 +100,7 @@ def _block_levels(names: DataFrame, edits: int, budget: int) -> Iterator[tuple[D
             yield blocks, None
             return
         crowded = materialize(sizes.where(f"work > {budget * CROWDED_SHARE}"))
-        oversize = key_sizes(crowded.where("NOT _cuttable"), ["_block"], F.col("n_left"), F.col("n_right"))
+        oversize = key_sizes(crowded.where("NOT _cuttable"), ["_block"], "n_left", "n_right")
         to_cut = crowded.where("_cuttable").selectExpr("_block", "n_left + n_right AS n_names")
         n_to_cut = to_cut.count()
         few = n_to_cut <= BROADCAST_BLOCKS
@@ -191,4 +191,4 @@ def _join_blocks(names: DataFrame, blocks: DataFrame, how: str, few: bool) -> Da
     lookup = blocks.drop("n_names")
     if few:
         return names.join(F.broadcast(lookup), "_block", how)
-    return spread_join(names, lookup, "_block", how, key_sizes(blocks, ["_block"], F.col("n_names"), F.lit(1)))
+    return spread_join(names, lookup, "_block", how, key_sizes(blocks, ["_block"], "n_names"))

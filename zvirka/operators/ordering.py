@@ -1,4 +1,4 @@
-"""Ranks, running totals, neighbours and exact quantiles within groups of any size.
+"""Ranks, neighbours and exact quantiles within groups of any size.
 
 A window sends each group to one task. These operators cut the sorted rows into slices instead, work within each
 slice, and add what the group has in the slices before.
@@ -13,34 +13,29 @@ from pyspark.sql import functions as F
 
 from zvirka.functions.logic import quoted
 from zvirka.operators.joins import equi_join
+from zvirka.operators.skew import split_off_hot_groups
 from zvirka.scratch import materialize
 
 
-def total_before(df: DataFrame, by: Sequence[str], order: Sequence[str], weight: Column, name: str) -> DataFrame:
-    """Add the column ``name``: the sum of ``weight`` over the earlier rows of the same group.
+def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[str], name: str = "rank") -> DataFrame:
+    """Number the rows of each group from 0, by columns ``order`` that tell them apart.
 
-    ``order`` must tell the rows of a group apart.
+    Only the large groups are sliced. ``df`` is read more than once.
     """
-    groups, order = [quoted(key) for key in by], [quoted(key) for key in order]
-    sliced = _sliced(df.withColumn("_weight", weight), groups + order)
+    small, large = split_off_hot_groups(df, by)
+    in_group = Window.partitionBy(*map(quoted, by)).orderBy(*map(quoted, order))
+    ranked = small.withColumn(name, F.row_number().over(in_group).cast("bigint") - 1)
+    return ranked if large is None else ranked.unionByName(_rank_in_slices(large, by, order, name))
 
-    def earlier(partition: list[str], ordering: list[str]) -> Column:
-        frame = Window.partitionBy(*partition).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum("_weight").over(frame), F.lit(0))
 
-    subtotals = sliced.groupBy(*groups, "_slice").agg(F.sum("_weight").alias("_weight"))
+def _rank_in_slices(df: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    groups, order = [quoted(key) for key in by], [quoted(key) for key in order]
+    sliced = _sliced(df, groups + order)
     # Only the first group of a slice can have begun in an earlier one, so this has at most one row per slice.
-    carried = subtotals.select(*groups, "_slice", earlier(groups, ["_slice"]).alias("_carried")).where("_carried != 0")
-    return (
-        equi_join(sliced, F.broadcast(carried), [*by, "_slice"], "left")
-        .withColumn(name, earlier([*groups, "_slice"], order) + F.expr("coalesce(_carried, 0)"))
-        .drop("_slice", "_weight", "_carried")
-    )
-
-
-def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[str], name: str = "rank") -> DataFrame:
-    """Number the rows of each group from 0."""
-    return total_before(df, by, order, F.lit(1), name)
+    carried = _spans(sliced, groups, "1").where("_start > 0").select(*groups, "_slice", "_start")
+    within_slice = F.row_number().over(Window.partitionBy(*groups, "_slice").orderBy(order)) - 1
+    joined = equi_join(sliced, F.broadcast(carried), [*by, "_slice"], "left")
+    return joined.withColumn(name, F.coalesce("_start", F.lit(0)) + within_slice).drop("_slice", "_start")
 
 
 def nearest_values(df: DataFrame, order: Sequence[str], value: str) -> DataFrame:
@@ -75,8 +70,11 @@ def exact_quantiles(histogram: DataFrame, by: Sequence[str], quantiles: Mapping[
     gives the same, but holds all distinct values of a group in the memory of one task.
     """
     groups = [quoted(key) for key in by]
-    sizes = histogram.groupBy(*groups).agg(F.sum("n").alias("_size"))
-    placed = equi_join(total_before(histogram, by, ["value"], F.col("n"), "_before"), sizes, by)
+    sliced = _sliced(histogram, [*groups, "value"])
+    holds_a_quantile = " OR ".join(f"(_size - 1) * {p}D BETWEEN _start - 1 AND _start + _span" for p in quantiles.values())
+    within_slice = F.sum("n").over(Window.partitionBy(*groups, "_slice").orderBy("value")) - F.col("n")
+    needed = equi_join(sliced, _spans(sliced, groups, "n").where(holds_a_quantile), [*by, "_slice"])
+    placed = needed.withColumn("_before", F.col("_start") + within_slice)
 
     def quantile(p: float) -> str:
         def value_at(position: str) -> str:
@@ -91,3 +89,11 @@ def exact_quantiles(histogram: DataFrame, by: Sequence[str], quantiles: Mapping[
 def _sliced(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``_slice``, which rises with ``order``. The rows are stored, because the cuts come from a sample."""
     return materialize(df.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+
+
+def _spans(sliced: DataFrame, groups: Sequence[str], weight: str) -> DataFrame:
+    """Per group and slice, the total ``weight`` in the slice, before it and overall: ``_span``, ``_start``, ``_size``."""
+    group = Window.partitionBy(*groups)
+    spans = sliced.groupBy(*groups, "_slice").agg(F.expr(f"sum({weight}) AS _span"))
+    start = F.sum("_span").over(group.orderBy("_slice")) - F.col("_span")
+    return spans.withColumns({"_start": start, "_size": F.sum("_span").over(group)})

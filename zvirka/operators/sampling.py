@@ -16,10 +16,12 @@ from zvirka.functions.logic import column, quoted
 from zvirka.operators.joins import equi_join
 from zvirka.operators.linkage import Linkage
 from zvirka.operators.ordering import rank_within
-from zvirka.scratch import materialize
+from zvirka.scratch import materialize, materialize_all
 
-# The lottery is cut off where the chance of too few tickets is below exp(-SAFETY), by the Chernoff bound.
+# By the Chernoff bound, the last winning ticket falls outside the sorted band with a chance below exp(-SAFETY).
 SAFETY = 100
+# Up to this size, a hash of each drawn row is broadcast, so that the other rows are dropped before any shuffle.
+BROADCAST_ROWS = 1_000_000
 
 
 def sample_exact(df: DataFrame, size: int, seed: int, identity: Sequence[str] | None = None) -> DataFrame:
@@ -28,9 +30,12 @@ def sample_exact(df: DataFrame, size: int, seed: int, identity: Sequence[str] |
     ``identity`` names columns in which only copies of a row agree. Then only those columns are shuffled.
     """
     identity = list(identity or df.columns)
-    copies = df.groupBy(*map(quoted, identity)).agg(F.count("*").alias("n_items"))
-    drawn = draw_from_groups(copies, identity, size, seed).select(*map(quoted, identity), "n_drawn")
-    rows = equi_join(df, materialize(drawn), identity).distinct()
+    copies = df.groupBy(*map(quoted, identity)).agg(F.count("*").alias("n_items"), F.lit(df.count()).alias("population"))
+    drawn = materialize(draw_from_groups(copies, identity, size, seed).drop("n_items", "population"))
+    if size <= BROADCAST_ROWS:
+        fingerprint = F.xxhash64(*map(column, identity))
+        df = df.join(F.broadcast(drawn.select(fingerprint.alias("_drawn"))), fingerprint == F.col("_drawn"), "semi")
+    rows = equi_join(df.distinct(), drawn, identity)
     return rows.withColumn("n_drawn", F.expr("explode(sequence(1, n_drawn))")).drop("n_drawn")
 
 
@@ -41,53 +46,62 @@ def sample_links(linkage: Linkage, left_id: str, right_id: str, size: int, seed:
     """
     names = [linkage.left_name, linkage.right_name]
     pairs = linkage.pairs.withColumn("n_items", F.expr("n_left * n_right"))
+    per_distance = pairs.groupBy("distance").agg(F.sum("n_items").alias("population"))
+    pairs = pairs.join(F.broadcast(per_distance), "distance")
     drawn = draw_from_groups(pairs, names, size, seed, by=["distance"])
     picks = materialize(
         drawn.withColumn("_item", F.explode(_distinct_items(names, seed))).selectExpr(
             *map(quoted, names), "distance", "_item DIV n_right AS _left_rank", "_item % n_right AS _right_rank"
         )
     )
+    lefts, rights = materialize_all(linkage.join_left(picks, "semi"), linkage.join_right(picks, "semi"))
     sample = picks
-    sides = (linkage.left, names[0], left_id, "_left_rank"), (linkage.right, names[1], right_id, "_right_rank")
-    for rows, name, row_id, rank in sides:
-        ranked = rank_within(equi_join(rows, picks, name, "semi"), [name], [row_id], rank)
-        sample = equi_join(ranked, sample, [name, rank]).drop(rank)
+    for rows, name, row_id, rank in ((lefts, names[0], left_id, "_left_rank"), (rights, names[1], right_id, "_right_rank")):
+        sample = equi_join(rank_within(rows, [name], [row_id], rank), sample, [name, rank]).drop(rank)
     return sample
 
 
 def draw_from_groups(
     groups: DataFrame, identity: Sequence[str], size: int, seed: int, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Draw ``size`` items per stratum ``by`` from groups of ``n_items`` each; return the groups hit, with ``n_drawn``.
+    """Draw ``size`` items per stratum ``by``, and return the groups that were hit with their ``n_drawn``.
 
-    Every item holds an exponentially distributed ticket and the lowest tickets win. A group's lowest tickets can
-    be generated in order without the others (Rényi, 1953), so even a huge group needs at most ``size`` of them.
+    Each group has ``n_items``, out of the ``population`` of its stratum. Every item holds an exponentially distributed
+    ticket and the lowest tickets win. A group's lowest tickets can be generated in order without the others (Rényi,
+    1953), so even a huge group needs at most ``size`` of them. Tickets far below or above the expected last winner are
+    settled on the spot, and only the narrow band in between is sorted (Meng, 2013).
     """
     if size < 0:
         raise ValueError("size must not be negative")
-    strata = ["_all", *by]
-    groups = materialize(groups.withColumn("_all", F.lit(True)))
-    wanted = size + SAFETY + math.sqrt(SAFETY**2 + 2 * SAFETY * size)
-    cutoffs = groups.groupBy(*map(quoted, strata)).agg(
-        F.expr(f"coalesce(-log1p(-{wanted}D / sum(n_items)), double('inf')) AS _cutoff")
+    margin = SAFETY + math.sqrt(SAFETY**2 + 2 * SAFETY * size)
+    surely_in, surely_out = (
+        F.expr(f"coalesce(-log1p(-({expected}D) / population), double('inf'))")
+        for expected in (max(size - margin, 0), size + margin)
     )
 
     def gap(place: Column) -> Column:
         uniform = (F.shiftrightunsigned(_lot(identity, seed, place), 11) + 1) / 2.0**53
         return -F.ln(uniform) / (F.col("n_items") - place)
 
-    in_order = Window.partitionBy(*map(quoted, identity)).orderBy("_place")
-    lowest_first = Window.partitionBy(*map(quoted, strata)).orderBy("_ticket", *map(quoted, identity))
-    winners = (
-        equi_join(groups, cutoffs, strata)
-        .where(gap(F.lit(0)) < F.col("_cutoff"))
+    ticket, in_order = F.col("_ticket"), Window.partitionBy(*map(quoted, identity)).orderBy("_place")
+    tickets = materialize(
+        groups.where(gap(F.lit(0)) < surely_out)
         .withColumn("_place", F.expr(f"explode(sequence(0, int(least(n_items, {max(size, 1)})) - 1))"))
         .withColumn("_ticket", F.sum(gap(F.col("_place"))).over(in_order))
-        .where("_ticket < _cutoff")
-        .withColumn("_rank", F.row_number().over(lowest_first))
-        .where(F.col("_rank") <= size)
+        .where(ticket < surely_out)
     )
-    return winners.groupBy(*map(quoted, groups.columns)).agg(F.count("*").alias("n_drawn")).drop("_all")
+    strata = ["population", *map(quoted, by)]
+    sure = tickets.where(ticket < surely_in)
+    ahead = sure.groupBy(strata).agg(F.count("*").alias("_ahead"))
+    lowest_first = Window.partitionBy(strata).orderBy(ticket.asc_nulls_first(), *map(quoted, identity), "_place")
+    narrowly = (
+        tickets.where(ticket >= surely_in)
+        .unionByName(ahead, allowMissingColumns=True)
+        .withColumn("_rank", F.sum(F.coalesce("_ahead", F.lit(1))).over(lowest_first))
+        .where(f"_ahead IS NULL AND _rank <= {size}")
+    )
+    winners = sure.union(narrowly.drop("_ahead", "_rank"))
+    return winners.groupBy(*map(quoted, groups.columns)).agg(F.count("*").alias("n_drawn"))
 
 
 def _lot(identity: Sequence[str], seed: int, turn: Column) -> Column:

@@ -1,9 +1,9 @@
 """Find the most similar name by shared trigrams, for pairs that are too many edits apart for a fuzzy join.
 
 This is a nearest-neighbour search in an LSH forest (Bawa, Condie and Ganesan, 2005). In each tree, a name's label
-is its trigram hashes in ascending order. The more similar two names are, the longer a prefix their labels are likely
-to share, so the best partner in a tree is next to the name once the labels are sorted. Boilerplate only makes the
-shared prefixes longer; it cannot crowd a bucket, as there are none.
+is a run of its MinHash values. The more similar two names are, the longer a prefix their labels are likely to share,
+so the best partner in a tree is next to the name once the labels are sorted. Boilerplate only makes the shared
+prefixes longer; it cannot crowd a bucket, as there are none.
 """
 
 from __future__ import annotations
@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zvirka.functions.similarity import jaccard, trigrams
 from zvirka.functions.text import words
+from zvirka.functions.trigrams import MIN_HASHES, min_hashes, trigram_similarity
 from zvirka.operators.ordering import nearest_values
+from zvirka.operators.skew import lookup_join
 from zvirka.scratch import materialize
 
 TREES = 8
-LABEL_LENGTH = 32
+LABEL_LENGTH = 24
 
 
 def most_similar(left: DataFrame, right: DataFrame, min_similarity: float, trees: int = TREES) -> DataFrame:
@@ -28,24 +29,27 @@ def most_similar(left: DataFrame, right: DataFrame, min_similarity: float, trees
     trees, and into one more for each of its words, where it meets only the names that have that word too.
     """
     sides = left.toDF("name").withColumn("is_left", F.lit(True)), right.toDF("name").withColumn("is_left", F.lit(False))
-    names = materialize(sides[0].union(sides[1]).where("length(name) >= 3").hint("rebalance"))
-    # No word contains a space, so these cannot be mistaken for the tree of a word.
-    common_trees = F.lit([f"tree {number}" for number in range(trees)])
-    label = F.slice(F.sort_array(F.transform("grams", lambda gram: F.hash("tree", gram))), 1, LABEL_LENGTH)
-    forest = (
-        names.withColumn("grams", trigrams(F.col("name")))
-        .withColumn("tree", F.explode(F.array_union(words(F.col("name")), common_trees)))
-        .withColumn("tree", F.xxhash64("tree"))
-        .select("tree", label.alias("label"), "name", "is_left", F.expr("if(is_left, NULL, name) AS partner"))
+    name = F.col("name")
+    names = sides[0].union(sides[1]).where("length(name) >= 3")
+    # Only this short id goes through the forest. Should two names share it, both become candidates.
+    names = materialize(names.withColumns({"id": F.xxhash64(name, "is_left"), "hashes": min_hashes(name)}))
+    common_trees = F.lit([number * MIN_HASHES // trees for number in range(trees)])
+    forest = names.withColumn("tree", F.explode(F.array_union(F.transform(words(name), lambda w: F.xxhash64(w)), common_trees)))
+    labelled = forest.selectExpr(
+        "tree",
+        f"substr(hashes || hashes, 1 + pmod(tree, {MIN_HASHES}), {LABEL_LENGTH}) AS label",
+        "id",
+        "if(is_left, NULL, id) AS partner_id",
     )
     candidates = (
-        nearest_values(materialize(forest), ["tree", "label", "name", "is_left"], "partner")
-        .where("is_left")
-        .selectExpr("name", "explode(array_compact(array(before, after))) AS partner")
+        nearest_values(labelled, ["tree", "label", "id"], "partner_id")
+        .where("partner_id IS NULL")
+        .selectExpr("id", "explode(array(before, after)) AS partner_id")
         .distinct()
     )
-    scored = candidates.withColumns({"a": trigrams(F.col("name")), "b": trigrams(F.col("partner"))}).select(
-        "name", F.struct(jaccard(F.col("a"), F.col("b")).alias("similarity"), "partner").alias("match")
-    )
-    best = scored.groupBy("name").agg(F.max("match").alias("match")).where(F.col("match.similarity") >= min_similarity)
-    return best.select("name", "match.partner", "match.similarity").toDF(*left.columns, *right.columns, "similarity")
+    partners = names.where("NOT is_left").selectExpr("id AS partner_id", "name AS partner")
+    pairs = lookup_join(materialize(candidates), partners, "partner_id").join(names.where("is_left"), "id")
+    match = F.struct(trigram_similarity(name, F.col("partner")).alias("similarity"), "partner")
+    best = pairs.select(name, match.alias("match")).groupBy(name).agg(F.max("match").alias("match"))
+    good = best.select(name, "match.partner", "match.similarity").where(F.col("similarity") >= min_similarity)
+    return good.toDF(*left.columns, *right.columns, "similarity")

@@ -18,18 +18,21 @@ from pyspark.sql import functions as F
 from zvirka.functions.logic import column
 from zvirka.operators.joins import FILTERING_JOINS, Keys, equi_join, key_pairs
 
-# A key that yields more joined rows than this is cut into tiles of about this size.
-TILE_ROWS = 10_000
-# Bounds what is collected and broadcast. A key beyond the heaviest 1,000 has under a thousandth of the work, and
-# is joined whole like any other.
-MAX_HOT_KEYS = 1_000
+# A key that yields more joined rows than this is cut into tiles, of this size or as many as can be put to use.
+TILE_ROWS = 2_500
+# Bounds what is collected and broadcast. A key beyond the heaviest 10,000 has under a ten-thousandth of the work,
+# and is joined whole like any other.
+MAX_HOT_KEYS = 10_000
 
 Grids = dict[int, tuple[int, int]]
 
 
-def key_sizes(counts: DataFrame, keys: Iterable[str], n_left: Column, n_right: Column) -> DataFrame:
-    """Row counts that the caller already has, as the ``sizes`` of ``spread_join``. A key may come repeatedly."""
-    return counts.select(_fingerprint(keys), n_left.alias("n_left"), n_right.alias("n_right"))
+def key_sizes(counts: DataFrame, keys: Iterable[str], n_left: str, n_right: str = "1") -> DataFrame:
+    """Row counts that the caller already has, as the ``sizes`` of ``spread_join``.
+
+    ``n_left`` and ``n_right`` are SQL for a key's rows on each side. Of a key that comes repeatedly, the largest counts.
+    """
+    return counts.select(_fingerprint(keys), F.expr(n_left).alias("n_left"), F.expr(n_right).alias("n_right"))
 
 
 def spread_join(
@@ -53,6 +56,16 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner"
     return spread_join(rows, lookup, on, how, counts)
 
 
+def split_off_hot_groups(df: DataFrame, keys: Iterable[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups small enough for one task, and those of all other groups, if there are any."""
+    counts = df.groupBy(_fingerprint(keys)).count().where(F.col("count") > TILE_ROWS)
+    hot = [fingerprint for fingerprint, _ in counts.limit(MAX_HOT_KEYS).collect()]
+    if not hot:
+        return df, None
+    is_hot = _fingerprint(keys).isin(hot) if len(hot) < MAX_HOT_KEYS else F.lit(True)
+    return df.where(~is_hot), df.where(is_hot)
+
+
 def _fingerprint(keys: Iterable[str]) -> Column:
     return F.xxhash64(*map(column, keys)).alias("_fingerprint")
 
@@ -74,9 +87,8 @@ def _hot_key_grids(sizes: DataFrame) -> Grids:
         rows_per_part = max(math.sqrt(TILE_ROWS), TILE_ROWS / partners)
         return min(math.ceil(rows / rows_per_part), most_parts)
 
-    n_left, n_right = F.greatest("n_left", F.lit(1)), F.greatest("n_right", F.lit(1))
-    work = sizes.select("_fingerprint", n_left, n_right, (n_left.cast("double") * n_right).alias("work"))
-    heaviest = work.where(F.col("work") > TILE_ROWS).orderBy(F.desc("work")).limit(MAX_HOT_KEYS).collect()
+    work = sizes.selectExpr("_fingerprint", "greatest(n_left, 1) AS a", "greatest(n_right, 1) AS b", "double(a) * b AS work")
+    heaviest = work.where(f"work > {TILE_ROWS}").orderBy(F.desc("work")).limit(MAX_HOT_KEYS).collect()
     return {key: (parts(lefts, rights), parts(rights, lefts)) for key, lefts, rights, _ in reversed(heaviest)}
 
 

@@ -38,7 +38,7 @@ def totals_per_case(
 
 
 def fit_lines(clouds: DataFrame, by: str) -> DataFrame:
-    """Per group ``by``: ``n_points``, Pearson's ``correlation``, and ``slope`` and ``intercept`` of y on x.
+    """For each of a few groups ``by``: ``n_points``, Pearson's ``correlation``, and ``slope`` and ``intercept`` of y on x.
 
     Each row of ``clouds`` stands for ``n`` points at the same ``x``, whose y values have the mean ``y`` and the
     population variance ``y_var``. Whatever is undefined, because x or y is constant, is null.
@@ -46,7 +46,7 @@ def fit_lines(clouds: DataFrame, by: str) -> DataFrame:
     means = clouds.groupBy(by).agg(F.expr("sum(n * x) / sum(n) AS x_mean"), F.expr("sum(n * y) / sum(n) AS y_mean"))
     # Constancy is tested on the values themselves, since a mean of equal values can be off in the last digit.
     sums = (
-        clouds.join(means, by)
+        clouds.join(F.broadcast(means), by)
         .groupBy(by, "x_mean", "y_mean")
         .agg(
             F.expr("sum(n) AS n_points"),

@@ -51,7 +51,7 @@ def attach_housing(linkage: Linkage, permits: DataFrame) -> tuple[Linkage, DataF
     housing = permits.where(is_housing_permit()).groupBy("edrpou").agg(F.count("*").alias("dabi_n"))
     codes = linked.groupBy("code").agg(F.count("*").alias("n_institutions"), F.sum("n_links").alias("n_links"))
     codes = materialize(equi_join(codes, housing, {"code": "edrpou"}, "left").fillna({"dabi_n": 0}))
-    sizes = key_sizes(codes, ["code"], F.col("n_institutions"), F.lit(1))
+    sizes = key_sizes(codes, ["code"], "n_institutions")
     builders = spread_join(linked, codes.where("dabi_n > 0").select("code", "dabi_n"), "code", sizes=sizes)
     return replace(linkage, left=builders), codes
 

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from zvirka.operators.joins import equi_join
 from zvirka.operators.linkage import cascade_link, fuzzy_join, fuzzy_link
 from zvirka.operators.skew import lookup_join, spread_join
-from zvirka.operators.unique_link import unique_link
 from zvirka.plans import payroll
-from zvirka.plans.mobility import score_patterns
+from zvirka.plans.mobility import link_takers
 from zvirka.plans.procurement import public_institutions, with_clean_name, with_code
-from zvirka.plans.scores import SUBJECTS, read_scored
+from zvirka.plans.scores import read_scored
 from zvirka.scratch import materialize
 from zvirka.sources.tables import read_table
 
@@ -106,5 +105,4 @@ def registry_buyer_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def taker_link_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each exam taker, whether their scores lead to one admission, to several or to none."""
-    takers = unique_link(*score_patterns(*read_scored(spark, data_dir)), SUBJECTS, "outid")
-    return takers.select("outid", "n_rows", "n_matches", "status")
+    return link_takers(*read_scored(spark, data_dir)).select("outid", "n_rows", "n_matches", "status")

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zvirka.operators.linkage import Linkage
+from zvirka.operators.unique_link import collapse
 from zvirka.plans.construction import ranking_tables
-from zvirka.plans.mobility import mobility_tables
+from zvirka.plans.mobility import exam_results, mobility_tables
 from zvirka.plans.payroll import overlap_tables, salaries
 from zvirka.plans.procurement import link_procurement, link_table, unlinked_rows
 from zvirka.sources.csv import CsvExports
-from zvirka.sources.deliveries import parse_ledgers, read_exports
+from zvirka.sources.deliveries import read_exports, read_workbooks
 from zvirka.sources.sinks import write_tables
-from zvirka.sources.tables import read_table
 
 
 def _link_exports(exports: CsvExports) -> Linkage:
@@ -45,7 +45,7 @@ def construction_ranking_from_csv(spark: SparkSession, data_dir: str, out_dir: s
 
 def payroll_donor_overlap_from_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Total the overlap of payroll and donors in the workbooks, writing the tables of ``payroll_donor_overlap``."""
-    ledgers = parse_ledgers(read_table(spark, data_dir, "workbooks"))
+    ledgers = read_workbooks(spark, data_dir)
     tables = overlap_tables(salaries(ledgers.expenses), ledgers.donations)
     return write_tables({**tables, "quarantine": ledgers.quarantine}, out_dir)["overlap_totals"]
 
@@ -53,5 +53,7 @@ def payroll_donor_overlap_from_workbooks(spark: SparkSession, data_dir: str, out
 def regional_mobility_from_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Study mobility in the exported exams and admissions, writing the tables of ``regional_mobility``."""
     exports = read_exports(spark, data_dir, "exams", "admissions")
-    tables = mobility_tables(exports.records("exams"), exports.records("admissions"))
+    exams = exports.records("exams")
+    # Exported records that share an id are one taker even if they differ.
+    tables = mobility_tables(exams, collapse(exam_results(exams), ["outid"]), exports.records("admissions"))
     return write_tables({**tables, "quarantine": exports.quarantine()}, out_dir)["regional_mobility"]

@@ -7,9 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from zvirka.sources.csv import CsvExports
-from zvirka.sources.deliveries import CSV_LAYOUTS, parse_ledgers, read_exports, read_registry_answers
+from zvirka.sources.deliveries import CSV_LAYOUTS, read_exports, read_registry_answers, read_workbooks
 from zvirka.sources.sinks import write_tables
-from zvirka.sources.tables import read_table
 
 
 def _load(exports: CsvExports, dataset: str, out_dir: str | None) -> DataFrame:
@@ -52,7 +51,7 @@ def csv_load_audit(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def xlsx_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the ledger workbooks into the tables ``expenses`` and ``donations``, and return the rows of both."""
-    ledgers = parse_ledgers(read_table(spark, data_dir, "workbooks"))
+    ledgers = read_workbooks(spark, data_dir)
     tables = {"expenses": ledgers.expenses, "donations": ledgers.donations, "quarantine": ledgers.quarantine}
     written = write_tables(tables, out_dir)
     return written["expenses"].unionByName(written["donations"])

@@ -5,21 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zvirka.functions.similarity import common_prefix_length
-from zvirka.functions.text import fold_lookalikes, strip_punctuation
+from zvirka.functions.text import common_prefix_length, fold_lookalikes, strip_punctuation
 from zvirka.operators.linkage import staged_census
 from zvirka.operators.sampling import sample_links
 from zvirka.operators.similar_names import most_similar
 from zvirka.operators.statistics import totals_per_case
-from zvirka.plans.procurement import public_institutions, read_linkage
-from zvirka.sources.tables import read_table
+from zvirka.plans.procurement import public_institutions, read_linkage, read_name_linkage
+from zvirka.sources.tables import read_tables
 
 CLEANING_STAGES = {"raw": lambda name: name, "folded": fold_lookalikes, "cleaned": strip_punctuation}
 
 
 def _names_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    registry = public_institutions(read_table(spark, data_dir, "institutions"))
-    return staged_census(registry, read_table(spark, data_dir, "tenders"), "university_name", CLEANING_STAGES)
+    institutions, tenders = read_tables(spark, data_dir, "institutions", "tenders")
+    return staged_census(public_institutions(institutions), tenders, "university_name", CLEANING_STAGES)
 
 
 def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +42,7 @@ def unmatched_tender_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuzzy_threshold_sweep(spark: SparkSession, data_dir: str, max_distance: int = 3) -> DataFrame:
     """Show how coverage and ambiguity change as the allowed distance grows from 0 to ``max_distance``."""
-    linkage = read_linkage(spark, data_dir, max_distance)
+    linkage = read_name_linkage(spark, data_dir, max_distance)
     limits = range(max_distance + 1)
     every_name = linkage.census.where("n_left > 0").selectExpr("name AS registry_name", "n_left")
     per_name = (
@@ -66,7 +65,7 @@ def fuzzy_threshold_sweep(spark: SparkSession, data_dir: str, max_distance: int
 
 def fuzzy_rescue_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the spelling pairs that only fuzzy matching links, with the links and rival spellings at stake."""
-    rescued = read_linkage(spark, data_dir).pairs.where("distance > 0")
+    rescued = read_name_linkage(spark, data_dir).pairs.where("distance > 0")
     return rescued.selectExpr(
         "registry_name",
         "tender_name",
@@ -89,7 +88,7 @@ def reused_tender_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def character_confusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count which character stands for which in links that differ in one place, to extend the look-alike map."""
-    pairs = read_linkage(spark, data_dir).pairs.where("distance = 1 AND length(registry_name) = length(tender_name)")
+    pairs = read_name_linkage(spark, data_dir).pairs.where("distance = 1 AND length(registry_name) = length(tender_name)")
     return (
         pairs.withColumn("place", common_prefix_length(F.col("registry_name"), F.col("tender_name")) + 1)
         .where("substr(registry_name, place + 1) = substr(tender_name, place + 1)")
@@ -108,6 +107,6 @@ def link_review_sample(spark: SparkSession, data_dir: str, size: int = 50, seed:
 
 def approx_name_suggestions(spark: SparkSession, data_dir: str, min_similarity: float = 0.6) -> DataFrame:
     """Suggest an unlinked procurement name for each unlinked institution, such as an abbreviated or reordered one."""
-    linkage = read_linkage(spark, data_dir)
+    linkage = read_name_linkage(spark, data_dir)
     registry = linkage.unmatched_left_names().select("registry_name")
     return most_similar(registry, linkage.unmatched_right_names().select("tender_name"), min_similarity)

@@ -18,9 +18,9 @@ from zvirka.functions.text import replace_first
 from zvirka.operators.columns import stack_tables
 from zvirka.operators.skew import key_sizes, spread_join
 from zvirka.operators.statistics import share_of_group
-from zvirka.operators.unique_link import unique_link, unique_link_counts
+from zvirka.operators.unique_link import merge_copies, unique_link, unique_link_counts
 from zvirka.plans.scores import SUBJECTS, admission_pattern, exam_pattern, known, parse_report, read_scored
-from zvirka.scratch import materialize
+from zvirka.scratch import materialize, materialize_all
 from zvirka.sources.sinks import write_tables
 
 # The capital as the exam results write it, and as the admissions do.
@@ -40,20 +40,30 @@ def stayed_or_moved() -> Column:
     return if_else(F.col("home") == F.col("region"), "stayed", "moved").alias("feature")
 
 
-def score_patterns(exams: DataFrame, admissions: DataFrame, *admission_columns: str) -> tuple[DataFrame, DataFrame]:
-    """Both tables cut down to their ``SUBJECTS``, the taker's id and region, and the named columns of an admission."""
-    return exams.select("outid", "regname", *exam_pattern()), admissions.select(*admission_columns, *admission_pattern())
+def exam_results(exams: DataFrame) -> DataFrame:
+    """Each exam result's ``outid``, ``regname`` and ``SUBJECTS``."""
+    return exams.select("outid", "regname", *exam_pattern())
 
 
-def taker_cohorts(exams: DataFrame, admissions: DataFrame) -> DataFrame:
+def exam_takers(exams: DataFrame) -> DataFrame:
+    """``exam_results`` with one row per taker, and ``n_rows``, for a table in which an id's rows are copies."""
+    return merge_copies(exam_results(exams))
+
+
+def link_takers(exams: DataFrame, admissions: DataFrame, *columns: str) -> DataFrame:
+    """Each taker with their link ``status``, and the named ``columns`` of a matching admission."""
+    return unique_link(exam_takers(exams), admissions.select(*columns, *admission_pattern()), SUBJECTS)
+
+
+def taker_cohorts(takers: DataFrame, admissions: DataFrame) -> DataFrame:
     """``n_ids`` takers per pattern, ``regname`` and link ``status``, with the ``region`` of their match."""
-    return unique_link_counts(*score_patterns(exams, admissions, "region"), SUBJECTS, "outid")
+    return unique_link_counts(takers, admissions.select("region", *admission_pattern()), SUBJECTS, "outid")
 
 
-def regional_counts(exams: DataFrame, admissions: DataFrame) -> DataFrame:
+def regional_counts(takers: DataFrame, admissions: DataFrame) -> DataFrame:
     """``n`` takers per ``home``, link ``status`` and, for those linked uniquely, ``region`` of study."""
     counts = (
-        taker_cohorts(exams, admissions)
+        taker_cohorts(takers, admissions)
         .groupBy("regname", "status", F.expr("if(status = 'unique', region, NULL) AS region"))
         .agg(F.sum("n_ids").alias("n"))
     )
@@ -76,19 +86,19 @@ def _status_totals() -> list[Column]:
     return [F.expr(f"coalesce(sum(if(status = '{status}', n, 0)), 0) AS n_{status}") for status in STATUSES]
 
 
-def mobility_tables(exams: DataFrame, admissions: DataFrame) -> dict[str, DataFrame]:
+def mobility_tables(exams: DataFrame, takers: DataFrame, admissions: DataFrame) -> dict[str, DataFrame]:
     """The ``regional_mobility``, and the ``link_report`` and ``score_report`` that say how far to trust it."""
-    counts = materialize(regional_counts(exams, admissions))
+    counts, score_report = materialize_all(regional_counts(takers, admissions), parse_report(exams, admissions))
     return {
         "regional_mobility": mobility_table(counts),
         "link_report": counts.agg(*_status_totals()),
-        "score_report": parse_report(exams, admissions),
+        "score_report": score_report,
     }
 
 
 def ambiguous_takers(exams: DataFrame, admissions: DataFrame) -> DataFrame:
     """The takers whom a left join to the admissions would give ``n`` rows, where that is more than one."""
-    takers = unique_link(*score_patterns(exams, admissions), SUBJECTS, "outid").where("status = 'ambiguous'")
+    takers = link_takers(exams, admissions).where("status = 'ambiguous'")
     return takers.select("outid", known(F.col("regname")).alias("regname"), F.expr("n_rows * greatest(n_matches, 1) AS n"))
 
 
@@ -97,18 +107,21 @@ def regional_mobility(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Writes ``regional_mobility``, ``link_report`` and ``score_report``.
     """
-    return write_tables(mobility_tables(*read_scored(spark, data_dir)), out_dir)["regional_mobility"]
+    exams, admissions = read_scored(spark, data_dir)
+    return write_tables(mobility_tables(exams, exam_takers(exams), admissions), out_dir)["regional_mobility"]
 
 
 def mobility_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the matrix of uniquely linked takers from home region to region of study, with each home's shares."""
-    linked = regional_counts(*read_scored(spark, data_dir)).where("status = 'unique'")
+    exams, admissions = read_scored(spark, data_dir)
+    linked = regional_counts(exam_takers(exams), admissions).where("status = 'unique'")
     return share_of_group(linked.groupBy("home", "region").agg(F.sum("n").alias("n")), ["home"], "n", "share_perc")
 
 
 def link_rate_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per home region how many takers link uniquely, ambiguously or not at all, to reveal bias."""
-    counts = regional_counts(*read_scored(spark, data_dir))
+    exams, admissions = read_scored(spark, data_dir)
+    counts = regional_counts(exam_takers(exams), admissions)
     return counts.groupBy("home").agg(F.sum("n").alias("n_takers"), *_status_totals())
 
 
@@ -119,11 +132,10 @@ def ambiguous_exam_takers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unique_exam_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the takers who match exactly one admission, and how many of them claim that same admission."""
-    sides = score_patterns(*read_scored(spark, data_dir), "entrant_row", "region")
-    linked = unique_link(*sides, SUBJECTS, "outid").where("status = 'unique'")
+    linked = link_takers(*read_scored(spark, data_dir), "entrant_row", "region").where("status = 'unique'")
     linked = materialize(linked.select("outid", "entrant_row", known(F.col("regname")).alias("regname"), "region"))
     claims = materialize(linked.groupBy("entrant_row").agg(F.count("*").alias("n_claims")))
-    return spread_join(linked, claims, "entrant_row", sizes=key_sizes(claims, ["entrant_row"], F.col("n_claims"), F.lit(1)))
+    return spread_join(linked, claims, "entrant_row", sizes=key_sizes(claims, ["entrant_row"], "n_claims"))
 
 
 def composite_score_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,10 +143,12 @@ def composite_score_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A pattern without any score matches nothing here, as it would pair every absentee with every scoreless entrant.
     """
-    exams, admissions = map(materialize, score_patterns(*read_scored(spark, data_dir), "entrant_row", "region"))
+    exams, admissions = read_scored(spark, data_dir)
+    results, entrants = materialize_all(exam_results(exams), admissions.select("entrant_row", "region", *admission_pattern()))
     scored = F.coalesce(*SUBJECTS).isNotNull()
-    joined = spread_join(exams.where(scored), admissions.where(scored), SUBJECTS, "left")
-    return joined.unionByName(exams.where(~scored), allowMissingColumns=True).select("outid", "entrant_row", "regname", "region")
+    joined = spread_join(results.where(scored), entrants.where(scored), SUBJECTS, "left")
+    everyone = joined.unionByName(results.where(~scored), allowMissingColumns=True)
+    return everyone.select("outid", "entrant_row", "regname", "region")
 
 
 def _rows_on_each_side(exams: DataFrame, admissions: DataFrame) -> DataFrame:

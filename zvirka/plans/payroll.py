@@ -13,13 +13,12 @@ from zvirka.functions.numbers import money_total, percentage
 from zvirka.functions.text import clean_person_name, has_text, latin_runs
 from zvirka.operators.columns import stack_tables
 from zvirka.operators.components import connected_components
-from zvirka.operators.joins import equi_join
 from zvirka.operators.linkage import Linkage, fuzzy_link, name_census
 from zvirka.operators.near_pairs import near_pairs
 from zvirka.operators.skew import lookup_join
 from zvirka.scratch import materialize
 from zvirka.sources.sinks import write_tables
-from zvirka.sources.tables import read_table
+from zvirka.sources.tables import read_table, read_tables
 
 # The purpose of a payment that is a salary.
 SALARY = "Заробітна плата"
@@ -41,7 +40,8 @@ def with_clean_name(ledger: DataFrame) -> DataFrame:
 
 def read_ledgers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The stored salaries and donations."""
-    return salaries(read_table(spark, data_dir, "expenses")), read_table(spark, data_dir, "donations")
+    expenses, donations = read_tables(spark, data_dir, "expenses", "donations")
+    return salaries(expenses), donations
 
 
 def link_ledgers(paid: DataFrame, donated: DataFrame) -> Linkage:

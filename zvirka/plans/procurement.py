@@ -15,8 +15,9 @@ from zvirka.operators.assignment import assign_one_to_one
 from zvirka.operators.joins import equi_join
 from zvirka.operators.linkage import Linkage, cascade_link, fuzzy_link
 from zvirka.operators.skew import spread_join
+from zvirka.scratch import materialize_all
 from zvirka.sources.sinks import write_tables
-from zvirka.sources.tables import read_table
+from zvirka.sources.tables import read_tables
 
 # The financing type and the education type that the analysis leaves out: private institutions and colleges.
 PRIVATE = "Приватна"
@@ -44,16 +45,30 @@ def with_code(institutions: DataFrame) -> DataFrame:
     return institutions.withColumn("code", restore_leading_zeros(F.col("university_edrpou")))
 
 
-def link_procurement(institutions: DataFrame, tenders: DataFrame, max_distance: int = MAX_DISTANCE) -> Linkage:
-    """Link the public institutions to the procurement rows, by ``registry_name`` and ``tender_name``."""
-    registry = with_clean_name(public_institutions(institutions), "registry")
-    return cascade_link(registry, with_clean_name(tenders, "tender"), "registry_name", "tender_name", max_distance)
+def link_procurement(institutions: DataFrame, tenders: DataFrame) -> Linkage:
+    """Link the public institutions to the procurement rows, by ``registry_name`` and ``tender_name``.
+
+    Cleaning is the dearest step per row, so the cleaned rows are stored for the joins that follow.
+    """
+    return cascade_link(*materialize_all(*_sides(institutions, tenders)), "registry_name", "tender_name", MAX_DISTANCE)
 
 
-def read_linkage(spark: SparkSession, data_dir: str, max_distance: int = MAX_DISTANCE) -> Linkage:
+def read_linkage(spark: SparkSession, data_dir: str) -> Linkage:
     """``link_procurement`` over the stored tables."""
-    institutions, tenders = read_table(spark, data_dir, "institutions"), read_table(spark, data_dir, "tenders")
-    return link_procurement(institutions, tenders, max_distance)
+    return link_procurement(*read_tables(spark, data_dir, "institutions", "tenders"))
+
+
+def read_name_linkage(spark: SparkSession, data_dir: str, max_distance: int = MAX_DISTANCE) -> Linkage:
+    """``read_linkage`` for questions about the names alone, for which the rows need not be stored."""
+    sides = _sides(*read_tables(spark, data_dir, "institutions", "tenders"))
+    return cascade_link(*sides, "registry_name", "tender_name", max_distance)
+
+
+def _sides(institutions: DataFrame, tenders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    registry = public_institutions(institutions).select(
+        "university_id", "university_name", "university_short_name", "university_edrpou", "region_name"
+    )
+    return with_clean_name(registry, "registry"), with_clean_name(tenders, "tender")
 
 
 def link_ids(linkage: Linkage) -> list[str]:
@@ -130,16 +145,18 @@ def unlinked_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_name_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach procurement totals by the name as written, keeping the unmatched: the baseline before cleaning."""
     names = ["university_name", "university_short_name"]
-    registry = public_institutions(read_table(spark, data_dir, "institutions")).select("university_id", *names)
-    joined = spread_join(registry, read_table(spark, data_dir, "tenders"), "university_name", "left")
+    institutions, tenders = read_tables(spark, data_dir, "institutions", "tenders")
+    joined = spread_join(public_institutions(institutions).select("university_id", *names), tenders, "university_name", "left")
     return joined.select("university_id", "tender_row", *names, *MEASURES)
 
 
 def fuzzy_left_join(spark: SparkSession, data_dir: str, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Join every registry row, public or not, to all procurement rows with a near name, keeping the unmatched."""
-    registry = read_table(spark, data_dir, "institutions").select("university_id", "university_name")
-    tenders = read_table(spark, data_dir, "tenders").select("tender_row", "university_name")
-    sides = with_clean_name(registry, "registry"), with_clean_name(tenders, "tender")
+    institutions, tenders = read_tables(spark, data_dir, "institutions", "tenders")
+    sides = materialize_all(
+        with_clean_name(institutions, "registry").select("university_id", "registry_name"),
+        with_clean_name(tenders, "tender").select("tender_row", "tender_name"),
+    )
     links = fuzzy_link(*sides, "registry_name", "tender_name", max_distance).links("left")
     return links.select("university_id", "tender_row", "registry_name", "tender_name", "distance")
 
@@ -166,10 +183,10 @@ def best_match_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_to_one_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign procurement rows to public institutions one to one, closest names first, so no spend counts twice."""
+    institutions, tenders = read_tables(spark, data_dir, "institutions", "tenders")
     name = F.nullif(clean_institution_name(F.col("university_name")), F.lit(""))
-    registry = public_institutions(read_table(spark, data_dir, "institutions")).select("university_id", name)
-    tenders = read_table(spark, data_dir, "tenders").select("tender_row", name)
-    return assign_one_to_one(registry, tenders, MAX_DISTANCE).toDF("university_id", "tender_row", "distance")
+    sides = public_institutions(institutions).select("university_id", name), tenders.select("tender_row", name)
+    return assign_one_to_one(*sides, MAX_DISTANCE).toDF("university_id", "tender_row", "distance")
 
 
 def procurement_risk_by_region(spark: SparkSession, data_dir: str) -> DataFrame:

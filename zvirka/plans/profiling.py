@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zvirka.operators import profile
 from zvirka.operators.columns import stack_tables
-from zvirka.sources.tables import SCHEMAS, read_table
+from zvirka.sources.tables import SCHEMAS, read_table, read_tables
 
 Columns = Mapping[str, Sequence[str]]
 
@@ -29,7 +29,8 @@ MEASURES = {"tenders": ("doporog_money_perc", "all_money"), "expenses": ("amount
 
 
 def _read(spark: SparkSession, data_dir: str, columns: Columns) -> dict[str, DataFrame]:
-    return {table: read_table(spark, data_dir, table).select(*names) for table, names in columns.items()}
+    tables = read_tables(spark, data_dir, *columns)
+    return {table: df.select(*names) for df, (table, names) in zip(tables, columns.items(), strict=True)}
 
 
 def _describe(tables: Mapping[str, DataFrame], operator: Callable[[DataFrame], DataFrame]) -> DataFrame:

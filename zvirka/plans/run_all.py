@@ -20,7 +20,7 @@ from zvirka.concurrency import side_by_side
 from zvirka.plans import construction, mobility, payroll, procurement
 from zvirka.sources.files import file_listing
 from zvirka.sources.sinks import output_folder, read_written, write_table
-from zvirka.sources.tables import read_table, table_path
+from zvirka.sources.tables import read_tables, table_path
 
 log = logging.getLogger(__name__)
 
@@ -39,9 +39,9 @@ RECEIPT = "result_name string, n_rows bigint, fingerprint string"
 def run_all_analyses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the seven results of the analyses, skipping those that are up to date, and list them with their rows."""
     names = sorted({table for tables in INPUTS.values() for table in tables})
-    inputs = {table: read_table(spark, data_dir, table) for table in names}
+    inputs = dict(zip(names, read_tables(spark, data_dir, *names), strict=True))
     folder = output_folder(spark, out_dir)
-    listings = {table: file_listing(spark, table_path(data_dir, table)) for table in names}
+    listings = side_by_side(spark, {table: partial(file_listing, spark, table_path(data_dir, table)) for table in names})
 
     def fingerprint(result: str) -> str:
         files = [listings[table] for table in INPUTS[result]], file_listing(spark, f"{folder}/{result}")
@@ -71,14 +71,15 @@ def _builders(inputs: dict[str, DataFrame], due: list[str]) -> dict[str, Callabl
     needs_linkage = any("tenders" in INPUTS[result] for result in due)
     linkage = procurement.link_procurement(inputs["institutions"], inputs["tenders"]) if needs_linkage else None
     ledgers = payroll.salaries(inputs["expenses"]), inputs["donations"]
-    scored = inputs["exams"], inputs["admissions"]
+    exams, admissions = inputs["exams"], inputs["admissions"]
+    takers = mobility.exam_takers(exams)
     builders = {
         "procurement_linkage": lambda: procurement.link_table(linkage),
         "unlinked_institutions": lambda: procurement.unlinked_names(linkage),
         "procurement_chart_data": lambda: procurement.chart_table(linkage.links()),
         "construction_ranking": lambda: construction.ranking_tables(linkage, inputs["permits"])["construction_ranking"],
         "payroll_donor_overlap": lambda: payroll.overlap_totals(payroll.link_ledgers(*ledgers)),
-        "ambiguous_exam_takers": lambda: mobility.ambiguous_takers(*scored),
-        "regional_mobility": lambda: mobility.mobility_table(mobility.regional_counts(*scored)),
+        "ambiguous_exam_takers": lambda: mobility.ambiguous_takers(exams, admissions),
+        "regional_mobility": lambda: mobility.mobility_table(mobility.regional_counts(takers, admissions)),
     }
     return {result: builders[result] for result in due}

@@ -11,7 +11,7 @@ from zvirka.operators.profile import approx_quartiles
 from zvirka.operators.sampling import sample_exact
 from zvirka.scratch import materialize
 from zvirka.sources.sinks import output_folder, write_csv, write_tables
-from zvirka.sources.tables import ADMISSION_SCORES, EXAM_SCORES, read_table
+from zvirka.sources.tables import ADMISSION_SCORES, EXAM_SCORES, read_table, read_tables
 
 # What the exam results hold in place of an untaken subject or an unknown region.
 UNTAKEN = "null"
@@ -50,7 +50,7 @@ def minor_language() -> Column:
 
 def read_scored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The stored exam results and admissions."""
-    return read_table(spark, data_dir, "exams"), read_table(spark, data_dir, "admissions")
+    return read_tables(spark, data_dir, "exams", "admissions")
 
 
 def _score_columns(exams: DataFrame, admissions: DataFrame) -> dict[str, DataFrame]:

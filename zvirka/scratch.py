@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zvirka.concurrency import side_by_side
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_choosing_folder = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
@@ -18,11 +24,12 @@ def shared_folder(spark: SparkSession) -> str:
     executors cannot see each other's disks.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_DIR, None)
-        if folder is None and not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="zvirka-"))
+    with _choosing_folder:
+        if context.getCheckpointDir() is None:
+            folder = spark.conf.get(CHECKPOINT_DIR, None)
+            if folder is None and not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
+            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="zvirka-"))
     return context.getCheckpointDir()
 
 
@@ -41,3 +48,9 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     path = new_folder(spark, "stage")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def materialize_all(*tables: DataFrame) -> tuple[DataFrame, ...]:
+    """``materialize`` for independent tables, computed at the same time."""
+    writes = {position: partial(materialize, df) for position, df in enumerate(tables)}
+    return tuple(side_by_side(tables[0].sparkSession, writes).values())

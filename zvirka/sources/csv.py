@@ -8,12 +8,13 @@ per row. For large, well-formed files that should be split over tasks, use ``rea
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zvirka.functions.logic import literal
 from zvirka.functions.numbers import parse_double, parse_whole
 from zvirka.functions.text import trim_space
 from zvirka.scratch import materialize
@@ -24,6 +25,8 @@ MISSING = "NA"
 # A field is an optional quoted part, in which quotes are doubled, and then plain text up to a comma or line end.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+# Within a record: the text of a field, without the quotes around it, up to its comma.
+_FIELD_TEXT = r'"?((?<=")(?:[^"]++|"")*+(?=",)|(?<!")[^,]*+)"?,'
 _BYTE_ORDER_MARKS = "\\A[\ufeff\r\n]+"
 
 _NUMBER_PARSERS = {"bigint": parse_whole, "double": parse_double}
@@ -137,7 +140,7 @@ def split_exports(files: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
     records = F.regexp_extract_all(F.regexp_replace("content", _BYTE_ORDER_MARKS, ""), F.lit(_RECORD), 0)
     headed = (
         files.select("file_id", "dataset", wanted.alias("wanted"), records.alias("records"))
-        .withColumn("header", _fields(F.get("records", 0)))
+        .withColumn("header", F.expr(_fields("get(records, 0)")))
         .selectExpr("*", "transform(header, name -> lower(name)) AS names")
         .selectExpr(
             "*",
@@ -154,7 +157,7 @@ def split_exports(files: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
     body = "if(file_reason IS NULL, slice(records, 2, size(records)), NULL)"
     return (
         headed.selectExpr("*", f"posexplode_outer({body}) AS (position, record)")
-        .withColumn("fields", _fields(F.col("record")))
+        .withColumn("fields", F.expr(_fields("record")))
         .selectExpr(
             "file_id",
             "dataset",
@@ -169,12 +172,13 @@ def split_exports(files: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
     )
 
 
-def _fields(record: Column) -> Column:
-    def unquote(field: Column) -> Column:
-        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
-
-    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1), unquote)
+def _fields(record: str) -> str:
+    """SQL for the unquoted fields of a record. The later branches are the slower ones, and rarely needed."""
+    fields = f"regexp_extract_all({record} || ',', {literal(_FIELD_TEXT)}, 1)"
+    return f"""
+        CASE WHEN NOT contains({record}, '"') THEN split({record}, ',')
+             WHEN NOT contains({record}, '""') THEN {fields}
+             ELSE transform({fields}, field -> replace(field, '""', '"')) END"""
 
 
 def load_exports(spark: SparkSession, path: str, dataset: str) -> DataFrame:

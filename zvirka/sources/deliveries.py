@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from zvirka.functions.text import trim_space
 from zvirka.sources.csv import CsvExports, Layout, parse_exports, trimmed
 from zvirka.sources.json import JsonAnswers, parse_answers
-from zvirka.sources.tables import ADMISSION_SCORES, MONEY, SCHEMAS, read_table
+from zvirka.sources.tables import ADMISSION_SCORES, MONEY, SCHEMAS, read_for_heavy_work
 from zvirka.sources.xlsx import read_sheets
 
 CSV_LAYOUTS = {
@@ -55,13 +55,18 @@ def read_exports(
     spark: SparkSession, data_dir: str, *datasets: str, layouts: Mapping[str, Layout] = CSV_LAYOUTS
 ) -> CsvExports:
     """Parse the CSV exports of the named datasets, or all exports if none is named."""
-    files = read_table(spark, data_dir, "csv_files")
+    files = read_for_heavy_work(spark, data_dir, "csv_files")
     return parse_exports(files.where(F.col("dataset").isin(*datasets)) if datasets else files, layouts)
 
 
 def read_registry_answers(spark: SparkSession, data_dir: str) -> JsonAnswers:
     """Flatten the saved answers of the registry into institutions."""
-    return parse_answers(read_table(spark, data_dir, "registry_responses"), REGISTRY_LEAVES)
+    return parse_answers(read_for_heavy_work(spark, data_dir, "registry_responses"), REGISTRY_LEAVES)
+
+
+def read_workbooks(spark: SparkSession, data_dir: str) -> Ledgers:
+    """Parse the ledger workbooks."""
+    return parse_ledgers(read_for_heavy_work(spark, data_dir, "workbooks"))
 
 
 def parse_ledgers(workbooks: DataFrame) -> Ledgers:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zvirka.concurrency import side_by_side
 from zvirka.functions.logic import quoted
+from zvirka.sources.files import total_bytes
 
 EXAM_SCORES = (
     "ukrball100",
@@ -89,6 +92,9 @@ SCHEMAS: dict[str, dict[str, str]] = {
 # Other stored types that the Parquet reader turns into the declared one without loss.
 READABLE_AS = {"bigint": ("int", "smallint", "tinyint"), "double": ("float",), TIME: ("timestamp",)}
 
+# Spark's default size of a file split.
+SPLIT_BYTES = 128 * 2**20
+
 
 class SchemaError(ValueError):
     """An input lacks a column, or stores it with a type that would give wrong results."""
@@ -109,6 +115,22 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(_checked_schema(spark, data_dir, table)).parquet(table_path(data_dir, table))
 
 
+def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> tuple[DataFrame, ...]:
+    """``read_table`` for several tables, which are checked at the same time."""
+    return tuple(side_by_side(spark, {table: partial(read_table, spark, data_dir, table) for table in tables}).values())
+
+
+def read_for_heavy_work(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """``read_table`` for rows that each take long to process.
+
+    A table too small to give every core a file split of its own is shuffled across them by its first column.
+    """
+    rows, cores = read_table(spark, data_dir, table), spark.sparkContext.defaultParallelism
+    if total_bytes(spark, table_path(data_dir, table)) >= cores * SPLIT_BYTES:
+        return rows
+    return rows.repartition(cores, rows.columns[0])
+
+
 def read_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
     """``read_table`` as a stream that takes up each of the table's files once."""
     reader = spark.readStream.schema(_checked_schema(spark, data_dir, table))

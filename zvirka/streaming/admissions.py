@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from zvirka.operators.joins import equi_join
 from zvirka.operators.unique_link import collapse
-from zvirka.plans.mobility import home_region, stayed_or_moved, with_frequencies
-from zvirka.plans.scores import SUBJECTS, admission_pattern, exam_pattern
+from zvirka.plans.mobility import exam_takers, home_region, stayed_or_moved, with_frequencies
+from zvirka.plans.scores import SUBJECTS, admission_pattern
 from zvirka.scratch import materialize
 from zvirka.sources.batches import BatchTable
 from zvirka.sources.sinks import output_folder
@@ -27,9 +27,9 @@ def stream_regional_mobility(
     ``admitted_patterns`` counts the admissions per score pattern. The takers with a pattern start to count when it
     has one admission and stop when it gets a second. No name and no taker id is stored.
     """
-    exams = read_table(spark, data_dir, "exams").select("outid", "regname", *exam_pattern())
+    exams = read_table(spark, data_dir, "exams")
     admissions = read_stream(spark, data_dir, "admissions", files_per_batch).select("region", *admission_pattern())
-    takers = materialize(collapse(exams, ["outid"], "n_rows").where("n_rows = 1").groupBy("regname", *SUBJECTS).count())
+    takers = materialize(exam_takers(exams).where("n_rows = 1").groupBy("regname", *SUBJECTS).count())
     folder = output_folder(spark, out_dir)
     admitted = BatchTable(spark, f"{folder}/admitted_patterns", PATTERNS)
     mobility = BatchTable(spark, f"{folder}/regional_mobility", MOBILITY)
