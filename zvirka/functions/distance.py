@@ -16,7 +16,7 @@ from zvirka.workers import ship_by_value
 
 ship_by_value(__name__)
 
-SKETCH_FIELDS = ("length", "letters", "pairs_low", "pairs_high")
+SKETCH_FIELDS = ("length", "letters_a", "letters_b", "pairs_a", "pairs_b")
 
 _WINDOW = 16
 _UNREACHED = -(2**40)
@@ -47,21 +47,26 @@ def sketches_within(left: str, right: str, limit: int) -> Column:
     letter bits and four pair bits, and one fewer of each if it changes the length.
     """
     gap = f"abs({left}length - {right}length)"
-    letters, low, high = (f"bit_count({left}{field} ^ {right}{field})" for field in SKETCH_FIELDS[1:])
-    return F.expr(f"{letters} + {gap} <= {2 * limit} AND {gap} <= {limit} AND {low} + {high} + {gap} <= {4 * limit}")
+    letters, pairs = (
+        " + ".join(f"bit_count({left}{bits}_{half} ^ {right}{bits}_{half})" for half in "ab")
+        for bits in ("letters", "pairs")
+    )
+    return F.expr(f"{letters} + {gap} <= {2 * limit} AND {pairs} + {gap} <= {4 * limit} AND {gap} <= {limit}")
 
 
 def _sketch(texts: pa.Array) -> pa.Array:
     points, starts, lengths = code_points(texts)
-    points = points.astype(np.uint64)
-    letter_hashes = mix(points)
+    rows = np.repeat(np.arange(len(texts)), lengths + 1)
+    counts = np.bincount(64 * rows + (points[:-1] & 63), minlength=64 * len(texts)).astype(np.uint8)
+    # In this two-bit Gray code, one letter more or less flips exactly one bit.
+    letters = [np.packbits((counts + offset) & 2).view(np.int64) for offset in (0, 1)]
+
+    letter_hashes = mix(points.astype(np.uint64))
     # Adding makes a pair's hash independent of its order, so that a swap leaves the swapped pair itself alone.
     pair_hashes = mix(letter_hashes[:-1] + letter_hashes[1:]) >> 57
-    pair_bits = 1 << (pair_hashes >> 1)
-    high_bits = pair_bits * (pair_hashes & 1)
-    flips = (1 << (points[:-1] & 63), pair_bits ^ high_bits, high_bits)
-    parities = [np.bitwise_xor.reduceat(bits, starts - 1).view(np.int64) for bits in flips]
-    return pa.StructArray.from_arrays([lengths, *parities], SKETCH_FIELDS)
+    halves = ((1 << (pair_hashes >> 1)) * ((pair_hashes & 1) == half) for half in (0, 1))
+    pairs = [np.bitwise_xor.reduceat(bits, starts - 1).view(np.int64) for bits in halves]
+    return pa.StructArray.from_arrays([lengths, *letters, *pairs], SKETCH_FIELDS)
 
 
 def _bounded_osa(left: pa.Array, right: pa.Array, limit: int) -> pa.Array:

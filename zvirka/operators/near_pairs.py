@@ -66,9 +66,9 @@ def near_pairs(
         return met.selectExpr(*map(quoted, left.columns + right.columns))
 
     found = reduce(DataFrame.union, (candidates(*level) for level in _block_levels(names, max_distance, block_budget)))
-    # Going through a generator keeps the test above the deduplication, and evaluates the distance only once.
+    # Going through a generator keeps the optimizer from evaluating the distance once more for the test.
     distance = F.explode(F.array(osa_distance(column(left_name), column(right_name), max_distance)))
-    return found.distinct().withColumn("distance", distance).where("distance IS NOT NULL")
+    return found.withColumn("distance", distance).where("distance IS NOT NULL").distinct()
 
 
 def _uncut(df: DataFrame, name: str, is_left: bool) -> DataFrame:
@@ -118,8 +118,7 @@ def _cut(names: DataFrame, edits: int) -> DataFrame:
     short to cut gets the stride 0 and stays together in a block that is not ``_cuttable``.
     """
     stretch, slack = "_rest_length - _head - _tail", f"if(_is_left, 0, {edits})"
-    # A stride is a segment plus its spare character. Keeping it even leaves partners fewer cuts to try.
-    narrowest, widest = (f"2 * int(greatest({stretch} {sign} {slack} + 1, 0) DIV {2 * (edits + 1)})" for sign in "-+")
+    narrowest, widest = (_stride(f"int(({stretch} {sign} {slack} + 1) DIV {edits + 1})") for sign in "-+")
     places = f"""
         CASE WHEN _stride = 0 THEN {_places(0, shifted=False)}
              WHEN _is_left THEN {_places(edits, shifted=False)}
@@ -131,7 +130,8 @@ def _cut(names: DataFrame, edits: int) -> DataFrame:
     carried = [quoted(name) for name in names.columns if name not in ("_block", "_rest", "_head", "_tail")]
     return (
         names.selectExpr("*", "length(_rest) AS _rest_length")
-        .selectExpr("*", f"explode(sequence({narrowest}, {widest}, 2)) AS _stride")
+        .selectExpr("*", f"explode(sequence({narrowest}, {widest})) AS _stride")
+        .where(f"_stride = {_stride('_stride')}")
         .selectExpr("*", f"inline({places}) AS (_from_end, _index, _shift)")
         .selectExpr("*", f"{offset} AS _offset", f"{size} AS _size")
         .where("_offset + _size <= _rest_length")
@@ -144,6 +144,14 @@ def _cut(names: DataFrame, edits: int) -> DataFrame:
     )
 
 
+def _stride(room: str) -> str:
+    """SQL for the length of a segment plus its spare character, given the ``room`` for both.
+
+    Long strides are rounded down, which leaves a name fewer ways of cutting to try for partners of other lengths.
+    """
+    return f"if({room} < 2, 0, {room} & CASE WHEN {room} < 8 THEN -1 WHEN {room} < 16 THEN -2 ELSE -4 END)"
+
+
 def _places(edits: int, shifted: bool) -> str:
     """SQL for where the segments lie: whether counted from the end, how many segments in, and with what shift.
 
