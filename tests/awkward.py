@@ -19,7 +19,11 @@ TENDER_NAMES = [
 CODES = [None, 12345, 123456, 1234567, 123456789, -123456, 1234567]
 PERMIT_CODES = [None, "", "12345", "00123456", "123456", "01234567", " 01234567", "0123456A"]
 PERMIT_TEXTS = ["житло", "нежитлове", "Житло", "житлo", "не\nжитло і нежитло", "", None]
-PEOPLE = [None, "", "...", "Ян", "Ія", "Cоломко Іва", "соломко іва.", "Солмоко Іва", "Солмоко Івна", "Слмоко Івнаа", "Хто Інший"]
+PEOPLE = [
+    *(None, "", "...", "Ян", "Ія"),
+    *("Cоломко Іва", "соломко іва.", "Солмоко Іва", "Солмоко Івна", "Слмоко Івнаа", "Хто Інший"),
+]
+DONORS = [*PEOPLE[:3], *PEOPLE[4:], ""]
 AMOUNTS = [None, Decimal("-10.50"), Decimal("10.50"), Decimal("9999999999999999.99"), Decimal("0.01")]
 DAYS = [None, date(2018, 1, 31), date(2018, 3, 2), date(2018, 3, 3), date(1969, 12, 20), date(1970, 1, 5)]
 SCORES = ["101,0", "101", " 101.000 ", "102,5", "0,0", "null", None, "", "1,2,3", "103\n", "-104", "٣", "1e2", "105,"]
@@ -68,10 +72,14 @@ ROWS = {
         received_at=[datetime(2018, 1, 1), datetime(2018, 6, 1)],
     ),
     "expenses": 2 * _cycle(50, "payment_id", copies=2, name=PEOPLE[:7], amount=AMOUNTS, paid_on=DAYS),
-    "donations": 2 * _cycle(70, "donation_id", copies=2, name=PEOPLE[:3] + PEOPLE[4:] + [""], amount=AMOUNTS, paid_on=DAYS),
+    "donations": 2 * _cycle(70, "donation_id", copies=2, name=DONORS, amount=AMOUNTS, paid_on=DAYS),
     "exams": _EXAMS + _EXAMS[:10],
     "admissions": _cycle(
-        26, "entrant_row", ukr_mark=SCORES[:-1], inoz=[None, "111", "112.0", "112,00"], region=REGIONS[1:] + ["Лісова область"]
+        26,
+        "entrant_row",
+        ukr_mark=SCORES[:-1],
+        inoz=[None, "111", "112.0", "112,00"],
+        region=REGIONS[1:] + ["Лісова область"],
     ),
     "registry_responses": _cycle(
         8,

@@ -12,8 +12,15 @@ from zvirka.sources.tables import SCHEMAS
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false", "spark.log.level": "ERROR"}
-    return build_session("local[*]", {**settings, "spark.driver.memory": "4g"})
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # On tables this small, optimising compilation costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "ERROR",
+    }
+    return build_session("local[*]", settings)
 
 
 @pytest.fixture(scope="session")
@@ -55,19 +62,27 @@ def empty_data(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def in_parallel(request):
-    """Run a check for one case of the calling test, having started it for all the test's cases, a few at a time.
+def background():
+    """A few threads, and the checks that were started on them."""
+    with ThreadPoolExecutor(4) as pool:
+        yield pool, {}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def in_parallel(request, background):
+    """Give ``check(job)`` in a test that is parametrised by ``job``, having started it for the test's other jobs too.
 
     Jobs on small tables mostly wait for Spark's scheduler, so this is several times faster than one after the other.
     """
-    started = {}
+    pool, started = background
+    test = request.node.parent, request.node.originalname
 
-    def result_of(check, test, parameter):
-        for item in request.session.items:
-            if (item.parent, item.originalname) == (test.node.parent, test.node.originalname) and item not in started:
-                started[item] = pool.submit(check, item.callspec.params[parameter])
-        return started[test.node].result()
+    def result_of(check, job):
+        if test not in started:
+            cases = (item for item in request.session.items if (item.parent, item.originalname) == test)
+            jobs = (case.callspec.params["job"] for case in cases)
+            started[test] = {name: pool.submit(check, name) for name in jobs}
+        return started[test][job].result()
 
-    with ThreadPoolExecutor(4) as pool:
-        yield result_of
-        pool.shutdown(cancel_futures=True)
+    return result_of

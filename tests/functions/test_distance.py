@@ -58,7 +58,7 @@ def test_sketches_keep_near_pairs_and_discard_most_others(spark):
     chance, letters = random.Random(2), "абвгдежзиклмнопрстуф 📌"
     texts = [random_text(chance, letters, 0, 40) for _ in range(3000)]
     rows = [(text, mistype(chance, text, letters, 2), True) for text in texts]
-    rows += [(text + random_text(chance, letters, 9, 9), text + random_text(chance, letters, 9, 9), False) for text in texts]
+    rows += [(*(text + random_text(chance, letters, 9, 9) for _ in "ab"), False) for text in texts]
     sketches = [edit_sketch(F.col(side))[field].alias(f"{side}_{field}") for side in "ab" for field in SKETCH_FIELDS]
     sketched = frame(spark, "a string, b string, near boolean", rows).select("near", *sketches)
     kept = dict(tuples(sketched.groupBy("near").agg(F.count_if(sketches_within("a_", "b_", 2)))))

@@ -61,7 +61,8 @@ def test_texts_are_split_into_runs_words_and_numbers(spark):
     assert evaluate(spark, text.latin_runs, ["ABвcd c", ""]) == {"ABвcd c": ["AB", "cd", "c"], "": []}
     assert evaluate(spark, text.words, [" а\xa0 б\n"]) == {" а\xa0 б\n": ["а", "б"]}
     assert evaluate(spark, text.folded_words, ["Лук'ян-0с"]) == {"Лук'ян-0с": ["лукян", "ос"]}
-    assert evaluate(spark, text.standalone_numbers, ["шк0ла 7 ім. 0. 1ва №10"]) == {"шк0ла 7 ім. 0. 1ва №10": ["10", "7"]}
+    numbers = {"шк0ла 7 ім. 0. 1ва №10": ["10", "7"]}
+    assert evaluate(spark, text.standalone_numbers, numbers) == numbers
 
 
 def test_an_unknown_test_gives_neither_branch(spark):

@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from functools import partial
 
 import pytest
 
@@ -55,16 +56,21 @@ ITERATIVE_OR_SKETCHED = (
 )
 
 
+def compare(spark, data_dir, job):
+    assert_matches_sql(JOBS[job](spark, data_dir), SQL[job], data_dir)
+
+
 @pytest.mark.parametrize("job", SQL)
-def test_awkward_rows(spark, awkward_data, in_parallel, request, job):
-    in_parallel(lambda name: assert_matches_sql(JOBS[name](spark, awkward_data), SQL[name], awkward_data), request, "job")
+def test_awkward_rows(spark, awkward_data, in_parallel, job):
+    in_parallel(partial(compare, spark, awkward_data), job)
 
 
 @pytest.mark.parametrize("job", ANALYSES)
-def test_larger_tables(spark, medium_data, in_parallel, request, job):
-    in_parallel(lambda name: assert_matches_sql(JOBS[name](spark, medium_data), SQL[name], medium_data), request, "job")
+def test_larger_tables(spark, medium_data, in_parallel, job):
+    in_parallel(partial(compare, spark, medium_data), job)
 
 
 @pytest.mark.parametrize("job", [*FIXED_ROWS, *ITERATIVE_OR_SKETCHED])
-def test_empty_tables(spark, empty_data, in_parallel, request, job):
-    assert in_parallel(lambda name: len(JOBS[name](spark, empty_data).collect()), request, "job") == FIXED_ROWS.get(job, 0)
+def test_empty_tables(spark, empty_data, in_parallel, job):
+    rows = in_parallel(lambda name: JOBS[name](spark, empty_data).collect(), job)
+    assert len(rows) == FIXED_ROWS.get(job, 0)

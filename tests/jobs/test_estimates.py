@@ -8,7 +8,8 @@ from zvirka.plans import link_quality, payroll, payroll_sql, procurement_sql, pr
 
 def test_distinct_counts_are_within_five_percent(spark, large_data):
     for table, name, n_filled, estimate in profiling.approx_key_counts(spark, large_data).collect():
-        ((filled, distinct),) = tuples(run_sql(f"SELECT count({name}), count(DISTINCT {name}) FROM {table}", large_data))
+        exact = run_sql(f"SELECT count({name}), count(DISTINCT {name}) FROM {table}", large_data)
+        ((filled, distinct),) = tuples(exact)
         assert estimate <= n_filled == filled
         assert abs(estimate - distinct) <= max(0.05 * distinct, 2)
 
@@ -34,7 +35,8 @@ def test_hot_keys_include_null_and_leave_out_the_rare(spark, awkward_data, large
 
 def test_the_ledger_overlap_leaves_out_null_and_empty_names(spark, awkward_data):
     sql = f"""{payroll_sql.LEDGERS}
-        SELECT count(DISTINCT paid.name), count(DISTINCT gifts.name), count(DISTINCT name) FILTER (paid.name = gifts.name)
+        SELECT count(DISTINCT paid.name), count(DISTINCT gifts.name),
+               count(DISTINCT name) FILTER (paid.name = gifts.name)
         FROM paid FULL JOIN gifts USING (name) WHERE name != ''"""
     assert tuples(payroll.approx_ledger_overlap(spark, awkward_data)) == tuples(run_sql(sql, awkward_data))
 

@@ -17,7 +17,8 @@ LETTERS = "бвгджзклпртуеия"
 
 
 def test_no_row_is_predicted_by_a_model_that_saw_its_group(spark):
-    rows = spark.range(60).selectExpr("id", "id DIV 2 AS group").select("*", fold_of(F.col("id") < 50, 0, F.col("group")))
+    fold = fold_of(F.col("id") < 50, 0, F.col("group"))
+    rows = spark.range(60).selectExpr("id", "id DIV 2 AS group").select("*", fold)
     fitted = cross_fit(
         rows,
         fit=lambda training: [row.group for row in training.collect()],
@@ -69,8 +70,12 @@ def test_permit_types_are_predicted_well_and_by_the_saved_model(spark, medium_da
 def test_weights_learnt_without_labels_tell_branches_apart(spark, tmp_path):
     # The names and their typos are made up for the test. Each school has three branches, two of them on the list.
     chance = random.Random(29)
-    schools = [f"{random_text(chance, LETTERS, 9, 11)} {chance.choice(['морська', 'лісова'])} школа" for _ in range(100)]
-    truth = {f"{mistype(chance, school, LETTERS, number % 2)} № {number}".strip(): f"{school} № {number}" for school in schools for number in (2, 3)}
+    schools = [f"{random_text(chance, LETTERS, 9, 11)} {kind} школа" for kind in 50 * ["морська", "лісова"]]
+    truth = {
+        f"{mistype(chance, school, LETTERS, number % 2)} № {number}".strip(): f"{school} № {number}"
+        for school in schools
+        for number in (2, 3)
+    }
     deliver(tmp_path, "institutions", [{"university_name": f"{school} № {n}"} for school in schools for n in (2, 3, 4)])
     data_dir = deliver(tmp_path, "tenders", [{"university_name": name} for name in truth])
     scored = learning.unsupervised_match_weights(spark, data_dir, str(tmp_path / "out"))

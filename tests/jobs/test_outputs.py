@@ -35,7 +35,8 @@ def test_the_ranking_reports_shared_codes_and_counts_each_permit_once(spark, lin
     deliver(tmp_path, "permits", 3 * [{"edrpou": "00123456", "type_of_construction": "житловий будинок"}])
     ranking = construction.construction_ranking(spark, linked_data, str(tmp_path / "out"))
     assert [row.dabi_n for row in ranking.collect()] == [3, 3]
-    assert written(tmp_path / "out/shared_codes") == [{"code": "00123456", "n_institutions": 2, "n_links": 2, "dabi_n": 3}]
+    shared = {"code": "00123456", "n_institutions": 2, "n_links": 2, "dabi_n": 3}
+    assert written(tmp_path / "out/shared_codes") == [shared]
     assert written(tmp_path / "out/housing_total") == [{"n_codes": 1, "n_permits": 3}]
 
 
@@ -104,7 +105,8 @@ def test_the_assignment_follows_the_order_of_the_candidates(spark, awkward_data)
         SELECT university_id, tender_row, distance FROM ({procurement_sql.FUZZY_LEFT_JOIN})
         JOIN institutions USING (university_id)
         WHERE {procurement_sql.IS_PUBLIC} AND registry_name != '' AND tender_name != ''"""
-    assert_rows(procurement.one_to_one_assignment(spark, awkward_data), accept_in_order(tuples(run_sql(sql, awkward_data))))
+    candidates = tuples(run_sql(sql, awkward_data))
+    assert_rows(procurement.one_to_one_assignment(spark, awkward_data), accept_in_order(candidates))
 
 
 def test_the_command_line_runs_jobs_with_their_options(spark, small_data, tmp_path):

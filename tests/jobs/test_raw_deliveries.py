@@ -49,7 +49,11 @@ def exported_tables(exports, tmp_path_factory):
 
 @pytest.mark.parametrize(
     ("job", "dataset"),
-    [(ingest.csv_scan_tenders, "tenders"), (ingest.csv_scan_typed, "permits"), (ingest.csv_scan_inferred, "institutions")],
+    [
+        (ingest.csv_scan_tenders, "tenders"),
+        (ingest.csv_scan_typed, "permits"),
+        (ingest.csv_scan_inferred, "institutions"),
+    ],
 )
 def test_scans(spark, medium_data, exports, job, dataset):
     assert_rows(job(spark, medium_data), [record.values() for record in exports[0][dataset]])
@@ -62,7 +66,8 @@ def test_the_audit_and_the_quarantine_agree(spark, medium_data, exports, tmp_pat
 
 
 def test_inference_warns_about_the_codes(spark, medium_data, exports):
-    found = {(entry.dataset, entry.column_name): entry for entry in ingest.csv_schema_inference(spark, medium_data).collect()}
+    inferred = ingest.csv_schema_inference(spark, medium_data)
+    found = {(entry.dataset, entry.column_name): entry for entry in inferred.collect()}
     assert all(entry.n_values + entry.n_missing == len(exports[0][entry.dataset]) for entry in found.values())
     codes = [record["edrpou"] or "" for record in exports[0]["permits"]]
     assert found["permits", "edrpou"].n_leading_zeros == sum(bool(re.fullmatch("0[0-9]+", code)) for code in codes) > 0
@@ -83,18 +88,20 @@ def test_arriving_exports_are_loaded_once(spark, medium_data, exports, tmp_path)
 
 
 ANALYSES = {
-    "procurement_linkage_from_csv": f"SELECT * EXCLUDE (tender_row, match_kind) FROM ({procurement_sql.PROCUREMENT_LINKAGE})",
+    "procurement_linkage_from_csv": (
+        f"SELECT * EXCLUDE (tender_row, match_kind) FROM ({procurement_sql.PROCUREMENT_LINKAGE})"
+    ),
     "construction_ranking_from_csv": f"SELECT * EXCLUDE (tender_row) FROM ({construction_sql.CONSTRUCTION_RANKING})",
     "regional_mobility_from_csv": mobility_sql.REGIONAL_MOBILITY,
 }
 
 
 @pytest.mark.parametrize("job", ANALYSES)
-def test_analyses_of_exports(spark, medium_data, exported_tables, in_parallel, request, job):
+def test_analyses_of_exports(spark, medium_data, exported_tables, in_parallel, job):
     def check(name):
         assert_matches_sql(getattr(from_raw, name)(spark, medium_data), ANALYSES[name], exported_tables)
 
-    in_parallel(check, request, "job")
+    in_parallel(check, job)
 
 
 def test_ledgers_survive_being_put_into_workbooks(spark, small_data, tmp_path):
@@ -103,10 +110,12 @@ def test_ledgers_survive_being_put_into_workbooks(spark, small_data, tmp_path):
         entries = [entry for entry in load(small_data, ledger).to_pylist() if (entry["name"] or "").strip(" \t")]
         data_dir = deliver(tmp_path, ledger, entries)
         values = [(entry["name"], entry.get("purpose"), entry["amount"]) for entry in entries]
-        expected += [(ledger, name.strip(" \t"), purpose and purpose.strip(), amount) for name, purpose, amount in values]
+        for name, purpose, amount in values:
+            expected.append((ledger, name.strip(" \t"), purpose and purpose.strip(), amount))
         for part in (values[::2], values[1::2]):
             lines = enumerate([(NAME_HEADING, PURPOSE_HEADING, AMOUNT_HEADING), *part], start=1)
-            books.append({"ledger": ledger, "content": workbook({sheet: "".join(row(n, *cells) for n, cells in lines)})})
+            rows = "".join(row(number, *cells) for number, cells in lines)
+            books.append({"ledger": ledger, "content": workbook({sheet: rows})})
     deliver(tmp_path, "workbooks", books)
     assert_rows(ingest.xlsx_scan(spark, data_dir, str(tmp_path / "out")).drop("workbook_id", "sheet_row"), expected)
     assert [entry["workbook_id"] for entry in written(tmp_path / "out/quarantine")] == [1]

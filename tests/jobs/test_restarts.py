@@ -6,7 +6,16 @@ from datetime import datetime
 import pytest
 
 from tests.support import assert_matches_sql, assert_rows, deliver, load, run_sql, tuples, written
-from zvirka.plans import construction_sql, mobility_sql, payroll, payroll_sql, procurement_sql, refresh, refresh_sql, run_all
+from zvirka.plans import (
+    construction_sql,
+    mobility_sql,
+    payroll,
+    payroll_sql,
+    procurement_sql,
+    refresh,
+    refresh_sql,
+    run_all,
+)
 
 
 def answer(response_id, day, name):
@@ -42,7 +51,7 @@ def test_a_restart_redoes_only_what_failed_changed_or_was_damaged(spark, small_d
         return {result: sorted((out / result).glob("*.parquet")) for result in run_all.INPUTS}
 
     with monkeypatch.context() as patch:
-        patch.setattr(payroll, "overlap_totals", lambda linkage: linkage.census.selectExpr("int(raise_error('stopped'))"))
+        patch.setattr(payroll, "overlap_totals", lambda _: spark.range(1).selectExpr("int(raise_error('stopped'))"))
         with pytest.raises(Exception, match="stopped"):
             run_all.run_all_analyses(spark, data_dir, str(out))
     assert "payroll_donor_overlap" not in [row["result_name"] for row in written(out / "results")]

@@ -47,7 +47,7 @@ def fail_after_storing_the_second_batch():
 @pytest.mark.usefixtures("fail_after_storing_the_second_batch")
 class TestShuffledBatchesWithStops:
     @pytest.mark.parametrize("job", INPUTS)
-    def test_final_result(self, spark, awkward_data, tmp_path_factory, in_parallel, request, job):
+    def test_final_result(self, spark, awkward_data, tmp_path_factory, in_parallel, job):
         def check(name):
             folder, (streamed, static) = tmp_path_factory.mktemp(name), INPUTS[name]
             for table in static:
@@ -66,7 +66,7 @@ class TestShuffledBatchesWithStops:
                     assert_matches_sql(result, getattr(final_results_sql, name.upper()), awkward_data)
                     return stops
 
-        assert in_parallel(check, request, "job") in (1, 2)
+        assert in_parallel(check, job) in (1, 2)
 
 
 def test_a_fuzzy_link_is_withdrawn_when_an_exact_one_arrives(spark, tmp_path):
@@ -74,7 +74,8 @@ def test_a_fuzzy_link_is_withdrawn_when_an_exact_one_arrives(spark, tmp_path):
     # The misspelling is made up for the test.
     for tender_row, name, distance in ((1, "Ліцей Гамам", 1), (2, "Ліцей Гамма", 0)):
         data_dir = deliver(tmp_path, "tenders", [{"tender_row": tender_row, "university_name": name}])
-        assert_rows(stream_tender_linkage(spark, data_dir, str(tmp_path / "out")), [(1, tender_row, distance, None, None)])
+        links = stream_tender_linkage(spark, data_dir, str(tmp_path / "out"))
+        assert_rows(links, [(1, tender_row, distance, None, None)])
 
 
 def test_a_correction_moves_a_permit_to_another_builder(spark, tmp_path):
@@ -88,5 +89,6 @@ def test_a_correction_moves_a_permit_to_another_builder(spark, tmp_path):
 def test_a_second_admission_takes_a_taker_out_of_the_figures(spark, tmp_path):
     deliver(tmp_path, "exams", [{"regname": "м.Київ", "ukrball100": "150,0"}])
     for entrant_row, expected in ((1, [("м. Київ", "stayed", 1, 100)]), (2, [])):
-        data_dir = deliver(tmp_path, "admissions", [{"entrant_row": entrant_row, "ukr_mark": "150", "region": "м. Київ"}])
+        admission = {"entrant_row": entrant_row, "ukr_mark": "150", "region": "м. Київ"}
+        data_dir = deliver(tmp_path, "admissions", [admission])
         assert_rows(stream_regional_mobility(spark, data_dir, str(tmp_path / "out")), expected)

@@ -7,7 +7,10 @@ from zvirka.operators.assignment import assign_one_to_one
 
 def check(spark, left_names, right_names, **options):
     chance = random.Random(11)
-    lefts, rights = (list(zip(chance.sample(range(-500, 500), len(names)), names, strict=True)) for names in (left_names, right_names))
+    lefts, rights = (
+        list(zip(chance.sample(range(-500, 500), len(names)), names, strict=True))
+        for names in (left_names, right_names)
+    )
     sides = (frame(spark, "id bigint, name string", rows) for rows in (lefts, rights))
     assert_rows(assign_one_to_one(*sides, **options), greedy_assignment(lefts, rights))
 

@@ -30,7 +30,8 @@ def test_a_null_on_the_right_does_not_empty_an_anti_join(sides):
 
 def test_column_names_may_hold_dots_and_spaces(spark):
     table = frame(spark, "`ПІБ (фіз. осіб)` string, `n.x` int", [("a", 1)])
-    assert equi_join(table, table, "ПІБ (фіз. осіб)").first().asDict() == {"ПІБ (фіз. осіб)": "a", "n.x_x": 1, "n.x_y": 1}
+    joined = equi_join(table, table, "ПІБ (фіз. осіб)")
+    assert joined.first().asDict() == {"ПІБ (фіз. осіб)": "a", "n.x_x": 1, "n.x_y": 1}
 
 
 def test_text_is_not_joined_to_numbers(sides):
@@ -65,8 +66,10 @@ def test_no_task_gets_a_whole_hot_key(spark, payload):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "32")
-    rows = session.range(900_000, numPartitions=32).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", f"{payload} AS payload")
+    key = "if(id % 3 = 0, 0, id % 1000)"
+    rows = session.range(900_000, numPartitions=32).selectExpr(f"{key} AS key", f"{payload} AS payload")
     joined = skew.lookup_join(rows, session.range(1000).toDF("key"), "key")
-    per_task = [count for _, count in joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    tasks = joined.select(F.spark_partition_id().alias("task"))
+    per_task = [count for _, count in tasks.groupBy("task").count().collect()]
     assert sum(per_task) == 900_000
     assert max(per_task) < 150_000

@@ -28,7 +28,11 @@ def test_nearest_values_reach_across_slices_without_any(sliced):
     marks = (30, 31, 350)
     rows = frame(sliced, "place int, mark int", [(place, place if place in marks else None) for place in range(400)])
     expected = [
-        (place, max((m for m in marks if m <= place), default=None), min((m for m in marks if m >= place), default=None))
+        (
+            place,
+            max((mark for mark in marks if mark <= place), default=None),
+            min((mark for mark in marks if mark >= place), default=None),
+        )
         for place in range(400)
     ]
     assert_rows(nearest_values(rows, ["place"], "mark").drop("mark"), expected)

@@ -22,7 +22,8 @@ def test_whatever_the_csv_module_writes_is_read_back(spark):
     for file_id in range(60):
         records = [[random_text(chance, 'я ,"\n\r\\\t📌', 0, 5) for _ in range(2)] for _ in range(20)]
         buffer = io.StringIO()
-        writer = csv.writer(buffer, quoting=chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]), lineterminator=chance.choice(["\n", "\r\n"]))
+        quoting, line_end = chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]), chance.choice(["\n", "\r\n"])
+        writer = csv.writer(buffer, quoting=quoting, lineterminator=line_end)
         writer.writerows([["code", "note"], *records])
         contents.append(buffer.getvalue())
         expected += [(file_id, *record) for record in records]
@@ -74,7 +75,12 @@ def test_inference_shows_where_zeros_would_be_lost(spark):
     exports = parse(spark, ['code,note,big,none\n007,"1,5",9223372036854775808,NA\n -0 ,2,1,\n0,, 1 , '])
     assert_rows(
         exports.infer_types().drop("dataset"),
-        [("code", "bigint", 3, 0, 1), ("note", "string", 2, 1, 0), ("big", "double", 3, 0, 0), ("none", "string", 0, 3, 0)],
+        [
+            ("code", "bigint", 3, 0, 1),
+            ("note", "string", 2, 1, 0),
+            ("big", "double", 3, 0, 0),
+            ("none", "string", 0, 3, 0),
+        ],
     )
 
 

@@ -102,14 +102,19 @@ def assert_rows(actual: DataFrame | pa.Table, expected: list[tuple]) -> None:
             return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(a) and math.isnan(b))
         return a == b
 
+    def same(a: tuple, b: tuple) -> bool:
+        return len(a) == len(b) and all(map(equal, a, b))
+
     got, wanted = sorted(tuples(actual), key=order), sorted(map(tuple, expected), key=order)
-    if len(got) != len(wanted) or not all(len(a) == len(b) and all(map(equal, a, b)) for a, b in zip(got, wanted, strict=True)):
-        got_only, wanted_only = set(map(repr, got)) - set(map(repr, wanted)), set(map(repr, wanted)) - set(map(repr, got))
-        raise AssertionError(f"{len(got)} rows for {len(wanted)}; extra {sorted(got_only)[:3]}, missing {sorted(wanted_only)[:3]}")
+    if len(got) != len(wanted) or not all(map(same, got, wanted)):
+        got_texts, wanted_texts = set(map(repr, got)), set(map(repr, wanted))
+        extra, missing = sorted(got_texts - wanted_texts), sorted(wanted_texts - got_texts)
+        raise AssertionError(f"{len(got)} rows for {len(wanted)}; extra {extra[:3]}, missing {missing[:3]}")
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
     """The same column names, types and rows as the SQL gives."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_rows(actual, tuples(expected))

@@ -30,10 +30,12 @@ def workbook(sheets: dict[str, str], shared_strings: str = "") -> bytes:
     )
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
-        archive.writestr("xl/workbook.xml", f'<workbook {MAIN} xmlns:r="{RELATIONS}"><sheets>{tabs}</sheets></workbook>')
+        index = f'<workbook {MAIN} xmlns:r="{RELATIONS}"><sheets>{tabs}</sheets></workbook>'
+        archive.writestr("xl/workbook.xml", index)
         archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{relations}</Relationships>")
         if shared_strings:
             archive.writestr("xl/sharedStrings.xml", f"<sst {MAIN}>{shared_strings}</sst>")
         for name, n in numbers.items():
-            archive.writestr(f"xl/worksheets/sheet{n}.xml", f"<worksheet {MAIN}><sheetData>{sheets[name]}</sheetData></worksheet>")
+            sheet = f"<worksheet {MAIN}><sheetData>{sheets[name]}</sheetData></worksheet>"
+            archive.writestr(f"xl/worksheets/sheet{n}.xml", sheet)
     return buffer.getvalue()

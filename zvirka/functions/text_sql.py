@@ -39,7 +39,8 @@ def padded_code(number: str) -> str:
 
 def score(text: str) -> str:
     """A score as a number."""
-    return f"if(regexp_full_match({text}, ' *[0-9]+([.,][0-9]+)? *'), try_cast(replace({text}, ',', '.') AS DOUBLE), NULL)"
+    number = f"try_cast(replace({text}, ',', '.') AS DOUBLE)"
+    return f"if(regexp_full_match({text}, ' *[0-9]+([.,][0-9]+)? *'), {number}, NULL)"
 
 
 def near_names(lefts: str, rights: str, limit: int = 2) -> str:
@@ -48,14 +49,16 @@ def near_names(lefts: str, rights: str, limit: int = 2) -> str:
     DuckDB's distances count bytes and none is optimal string alignment. So the names are squeezed into ASCII, which
     can only bring them closer, to discard the hopeless pairs. For the rest, every way to align them is tried.
     """
-    ascii_form = "array_to_string([chr(33 + unicode(letter) % 90) FOR letter IN string_split(name, '') IF letter != ''], '')"
+    squeezed = "[chr(33 + unicode(letter) % 90) FOR letter IN string_split(name, '') IF letter != '']"
+    ascii_form = f"array_to_string({squeezed}, '')"
     return f"""
     WITH RECURSIVE
     lefts AS MATERIALIZED (SELECT DISTINCT name, {ascii_form} AS form FROM ({lefts}) t(name) WHERE name IS NOT NULL),
     rights AS MATERIALIZED (SELECT DISTINCT name, {ascii_form} AS form FROM ({rights}) t(name) WHERE name IS NOT NULL),
     alignment(a, b, i, j, cost) AS (
         SELECT l.name, r.name, 0, 0, 0 FROM lefts l, rights r
-        WHERE CASE WHEN abs(length(l.form) - length(r.form)) <= {limit} THEN levenshtein(l.form, r.form) <= {2 * limit} END
+        WHERE CASE WHEN abs(length(l.form) - length(r.form)) <= {limit}
+                   THEN levenshtein(l.form, r.form) <= {2 * limit} END
         UNION
         SELECT * FROM (
             SELECT a, b, i + di AS i, j + dj AS j, cost + (NOT (di = 1 AND dj = 1 AND a[i + 1] = b[j + 1]))::INT AS cost

@@ -39,6 +39,7 @@ def cross_fit(
     """
     held_out = {fold: F.col("fold").eqNullSafe(fold) for fold in (None, *range(FOLDS))}
     labelled = rows.where("fold IS NOT NULL")
-    models = side_by_side(rows.sparkSession, {fold: partial(fit, labelled.where(~held)) for fold, held in held_out.items()})
+    fits = {fold: partial(fit, labelled.where(~held)) for fold, held in held_out.items()}
+    models = side_by_side(rows.sparkSession, fits)
     predictions = (predict(models[fold], rows.where(held)) for fold, held in held_out.items())
     return CrossFit(models[None], reduce(DataFrame.unionByName, predictions))

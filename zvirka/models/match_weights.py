@@ -17,6 +17,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zvirka.functions.distance import osa_distance
 from zvirka.functions.logic import literal
 from zvirka.functions.text import folded_words, standalone_numbers
 from zvirka.functions.trigrams import trigram_similarity
@@ -26,11 +27,12 @@ from zvirka.scratch import materialize, materialize_all
 
 # A word is rare if at most this many distinct names have it.
 RARE_WORD_NAMES = 40
+TYPO_EDITS = 2
 
 # The parts of a name that are compared. Each is a sorted set.
 PARTS = ("rare_words", "common_words", "numbers", "initials")
 # The levels of agreement in a part, and the ``m`` at which the fit starts.
-START = {"all": 0.6, "much": 0.15, "little": 0.05, "absent": 0.2}
+START = {"all": 0.5, "typo": 0.15, "much": 0.1, "little": 0.05, "absent": 0.2}
 
 MAX_STEPS = 25
 TOLERANCE = 0.005
@@ -41,7 +43,7 @@ _CELLS = list(itertools.product(PARTS, START))
 
 @dataclass(frozen=True)
 class MatchWeights:
-    """``m`` and ``u`` per part and level. The share ``matched`` of right names have a partner among ``n_left`` names."""
+    """``m`` and ``u`` per part and level. The share ``matched`` of right names has a partner among ``n_left``."""
 
     m: Chances
     u: Chances
@@ -66,24 +68,18 @@ class MatchWeights:
         return spark.sql(f"SELECT *, log2(m / u) AS weight FROM VALUES {', '.join(rows)} AS weights(part, level, m, u)")
 
 
-def learn_and_score(names: DataFrame, max_distance: int = 2) -> tuple[MatchWeights, DataFrame]:
+def learn_and_score(names: DataFrame) -> tuple[MatchWeights, DataFrame]:
     """The fitted weights, and the plausible pairs of ``left_name`` and ``right_name`` with their levels and scores.
 
     ``names`` has one row per cleaned ``name``, with a raw ``spelling`` and its rows ``n_left`` and ``n_right``. A pair
-    is plausible if it shares a rare word or is within ``max_distance`` edits.
+    is plausible if it shares a rare word or is within ``TYPO_EDITS`` edits.
     """
     parts = materialize(_parts(names))
     n_left = parts.where("n_left > 0").count()
-    sides = [_side(parts, which) for which in ("left", "right")]
-
-    def pairs_sharing(key: str) -> DataFrame:
-        lefts, rights = (_side(parts, which, f"{key.format(side=which)} AS key") for which in ("left", "right"))
-        return lefts.join(rights, "key").drop("key")
-
-    near = near_pairs(*sides, "left_name", "right_name", max_distance).drop("distance")
-    plausible = pairs_sharing("explode(rare_words)").union(near).distinct()
+    near = near_pairs(_side(parts, "left"), _side(parts, "right"), "left_name", "right_name", TYPO_EDITS)
+    plausible = _pairs_on(parts, "explode(rare_words)", "explode(rare_words)").union(near.drop("distance")).distinct()
     # Each right name lands on about one left name.
-    at_random = pairs_sharing(f"pmod(xxhash64('{{side}}', name), {max(n_left, 1)})")
+    at_random = _pairs_on(parts, *(f"pmod(xxhash64({seed}, name), {max(n_left, 1)})" for seed in (1, 2)))
     plausible, at_random = materialize_all(_compare(plausible, parts), _compare(at_random, parts))
 
     unrelated, _ = _level_chances(at_random.withColumn("probability", F.lit(1.0)))
@@ -101,6 +97,11 @@ def _side(parts: DataFrame, which: str, *columns: str) -> DataFrame:
     return parts.where(f"n_{which} > 0").selectExpr(f"name AS {which}_name", *columns)
 
 
+def _pairs_on(parts: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    lefts, rights = _side(parts, "left", f"{left_key} AS key"), _side(parts, "right", f"{right_key} AS key")
+    return lefts.join(rights, "key").drop("key")
+
+
 def _parts(names: DataFrame) -> DataFrame:
     """Each name with its ``PARTS``. They come from the raw spelling, since cleaning turns 0 and 1 into letters."""
     spelling = F.col("spelling")
@@ -126,10 +127,15 @@ def _parts(names: DataFrame) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, parts: DataFrame) -> DataFrame:
-    """The pairs with their level in each part. Rare words are compared by trigrams, as a typo makes a new rare word."""
+    """The pairs with their level in each part.
+
+    One slip of the hand can upset several parts at once, so a difference that a few edits outside the numbers explain
+    has a level of its own. Rare words are compared by trigrams, since any misspelling is a rare word itself.
+    """
     for which in ("left", "right"):
         pairs = pairs.join(_side(parts, which, *(f"{part} AS {which}_{part}" for part in PARTS)), f"{which}_name")
     similarity = trigram_similarity(F.array_join("left_rare_words", " "), F.array_join("right_rare_words", " "))
+    edits = osa_distance(F.col("left_name"), F.col("right_name"), TYPO_EDITS)
 
     def level(part: str) -> str:
         a, b = f"left_{part}", f"right_{part}"
@@ -137,9 +143,11 @@ def _compare(pairs: DataFrame, parts: DataFrame) -> DataFrame:
         much = "rare_similarity >= 0.3" if part == "rare_words" else half_shared
         return f"""
             CASE WHEN size({a}) + size({b}) = 0 THEN 'absent' WHEN {a} = {b} THEN 'all'
+                 WHEN edits IS NOT NULL AND left_numbers = right_numbers THEN 'typo'
                  WHEN {much} THEN 'much' ELSE 'little' END AS {part}"""
 
-    return pairs.withColumn("rare_similarity", similarity).selectExpr("left_name", "right_name", *map(level, PARTS))
+    measured = pairs.withColumns({"rare_similarity": similarity, "edits": edits})
+    return measured.selectExpr("left_name", "right_name", *map(level, PARTS))
 
 
 def _level_chances(pairs: DataFrame) -> tuple[Chances, float]:
@@ -148,6 +156,7 @@ def _level_chances(pairs: DataFrame) -> tuple[Chances, float]:
     One case of each is added, so that nothing is ever impossible.
     """
     sums = [f"coalesce(sum(if({part} = {literal(level)}, probability, 0)), 0)" for part, level in _CELLS]
-    n_names, total, *counts = pairs.selectExpr("count(DISTINCT right_name)", "coalesce(sum(probability), 0)", *sums).first()
+    totals = pairs.selectExpr("count(DISTINCT right_name)", "coalesce(sum(probability), 0)", *sums)
+    n_names, total, *counts = totals.first()
     chances = {cell: (count + 1) / (total + len(START)) for cell, count in zip(_CELLS, counts, strict=True)}
     return chances, (total + 1) / (n_names + 2)

@@ -89,5 +89,6 @@ def score_pairs(model_path: str, pairs: DataFrame, left: str = "left_name", righ
 def _as_vectors(df: DataFrame) -> DataFrame:
     # Declared as categories, the features need no split points, which the trainer would take from a sample.
     nominal = {"ml_attr": {"type": "nominal", "num_vals": LEVELS}}
-    declared = df.select(*(F.col(name).alias(name, metadata=nominal) if name in FEATURES else column(name) for name in df.columns))
+    others = (column(name) for name in df.columns if name not in FEATURES)
+    declared = df.select(*others, *(F.col(name).alias(name, metadata=nominal) for name in FEATURES))
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(declared)

@@ -79,7 +79,8 @@ def _group_competitors(free: DataFrame, edges: DataFrame) -> DataFrame:
     """The free rows that have candidates and the edges in one table, with their ``component`` and its ``size``."""
     components = connected_components(edges.select("left_name", "right_name")).withColumnRenamed("node", "name")
     items = free.unionByName(edges.withColumn("name", F.col("left_name")), allowMissingColumns=True)
-    sizes = items.groupBy("name").count().join(components, "name").groupBy("component").agg(F.sum("count").alias("size"))
+    per_name = items.groupBy("name").count()
+    sizes = per_name.join(components, "name").groupBy("component").agg(F.sum("count").alias("size"))
     return lookup_join(items, lookup_join(components, sizes, "component"), "name")
 
 

@@ -71,7 +71,8 @@ def exact_quantiles(histogram: DataFrame, by: Sequence[str], quantiles: Mapping[
     """
     groups = [quoted(key) for key in by]
     sliced = _sliced(histogram, [*groups, "value"])
-    holds_a_quantile = " OR ".join(f"(_size - 1) * {p}D BETWEEN _start - 1 AND _start + _span" for p in quantiles.values())
+    positions = (f"(_size - 1) * {p}D" for p in quantiles.values())
+    holds_a_quantile = " OR ".join(f"{position} BETWEEN _start - 1 AND _start + _span" for position in positions)
     within_slice = F.sum("n").over(Window.partitionBy(*groups, "_slice").orderBy("value")) - F.col("n")
     needed = equi_join(sliced, _spans(sliced, groups, "n").where(holds_a_quantile), [*by, "_slice"])
     placed = needed.withColumn("_before", F.col("_start") + within_slice)
@@ -92,7 +93,7 @@ def _sliced(df: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def _spans(sliced: DataFrame, groups: Sequence[str], weight: str) -> DataFrame:
-    """Per group and slice, the total ``weight`` in the slice, before it and overall: ``_span``, ``_start``, ``_size``."""
+    """Per group and slice, the ``weight`` in the slice, before it and overall: ``_span``, ``_start``, ``_size``."""
     group = Window.partitionBy(*groups)
     spans = sliced.groupBy(*groups, "_slice").agg(F.expr(f"sum({weight}) AS _span"))
     start = F.sum("_span").over(group.orderBy("_slice")) - F.col("_span")

@@ -56,7 +56,9 @@ def uniqueness(df: DataFrame) -> DataFrame:
 
     def check(name: str) -> DataFrame:
         counts = df.groupBy(quoted(name)).agg(F.count("*").alias("_n"))
-        return counts.selectExpr(f"{literal(name)} AS column_name", "coalesce(sum(_n), 0) AS n_rows", "count(*) AS n_distinct")
+        return counts.selectExpr(
+            f"{literal(name)} AS column_name", "coalesce(sum(_n), 0) AS n_rows", "count(*) AS n_distinct"
+        )
 
     return reduce(DataFrame.union, map(check, df.columns)).selectExpr("*", "n_rows = n_distinct AS is_unique")
 
@@ -67,7 +69,8 @@ def approx_distinct_counts(df: DataFrame) -> DataFrame:
     def estimate(field: StructField) -> dict[str, str]:
         value = quoted(field.name)
         sketch = f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {HLL_BITS})"
-        return {"n_filled": f"count({value})", "approx_distinct": f"least(hll_sketch_estimate({sketch}), count({value}))"}
+        filled = f"count({value})"
+        return {"n_filled": filled, "approx_distinct": f"least(hll_sketch_estimate({sketch}), {filled})"}
 
     return _row_per_column(df, estimate)
 
@@ -83,7 +86,8 @@ def approx_frequent_values(df: DataFrame, share: float = 0.01) -> DataFrame:
     def frequent(field: StructField) -> dict[str, str]:
         return {"n_rows": "count(*)", "top": f"approx_top_k(string({quoted(field.name)}), {most}, {capacity})"}
 
-    values = _row_per_column(df, frequent).selectExpr("column_name", "n_rows", "inline(top) AS (key_value, approx_rows)")
+    tops = _row_per_column(df, frequent)
+    values = tops.selectExpr("column_name", "n_rows", "inline(top) AS (key_value, approx_rows)")
     return values.where(F.col("approx_rows") >= 0.75 * share * F.col("n_rows")).drop("n_rows")
 
 

@@ -30,7 +30,8 @@ def sample_exact(df: DataFrame, size: int, seed: int, identity: Sequence[str] |
     ``identity`` names columns in which only copies of a row agree. Then only those columns are shuffled.
     """
     identity = list(identity or df.columns)
-    copies = df.groupBy(*map(quoted, identity)).agg(F.count("*").alias("n_items"), F.lit(df.count()).alias("population"))
+    population = F.lit(df.count()).alias("population")
+    copies = df.groupBy(*map(quoted, identity)).agg(F.count("*").alias("n_items"), population)
     drawn = materialize(draw_from_groups(copies, identity, size, seed).drop("n_items", "population"))
     if size <= BROADCAST_ROWS:
         fingerprint = F.xxhash64(*map(column, identity))
@@ -55,10 +56,10 @@ def sample_links(linkage: Linkage, left_id: str, right_id: str, size: int, seed:
         )
     )
     lefts, rights = materialize_all(linkage.join_left(picks, "semi"), linkage.join_right(picks, "semi"))
-    sample = picks
-    for rows, name, row_id, rank in ((lefts, names[0], left_id, "_left_rank"), (rights, names[1], right_id, "_right_rank")):
-        sample = equi_join(rank_within(rows, [name], [row_id], rank), sample, [name, rank]).drop(rank)
-    return sample
+    lefts = rank_within(lefts, [linkage.left_name], [left_id], "_left_rank")
+    rights = rank_within(rights, [linkage.right_name], [right_id], "_right_rank")
+    half_done = equi_join(lefts, picks, [linkage.left_name, "_left_rank"])
+    return equi_join(half_done, rights, [linkage.right_name, "_right_rank"]).drop("_left_rank", "_right_rank")
 
 
 def draw_from_groups(
@@ -75,7 +76,7 @@ def draw_from_groups(
         raise ValueError("size must not be negative")
     margin = SAFETY + math.sqrt(SAFETY**2 + 2 * SAFETY * size)
     surely_in, surely_out = (
-        F.expr(f"coalesce(-log1p(-({expected}D) / population), double('inf'))")
+        F.expr(f"coalesce(-log1p(-try_divide({expected}D, population)), double('inf'))")
         for expected in (max(size - margin, 0), size + margin)
     )
 

@@ -34,7 +34,8 @@ def most_similar(left: DataFrame, right: DataFrame, min_similarity: float, trees
     # Only this short id goes through the forest. Should two names share it, both become candidates.
     names = materialize(names.withColumns({"id": F.xxhash64(name, "is_left"), "hashes": min_hashes(name)}))
     common_trees = F.lit([number * MIN_HASHES // trees for number in range(trees)])
-    forest = names.withColumn("tree", F.explode(F.array_union(F.transform(words(name), lambda w: F.xxhash64(w)), common_trees)))
+    word_trees = F.transform(words(name), lambda word: F.xxhash64(word))
+    forest = names.withColumn("tree", F.explode(F.array_union(word_trees, common_trees)))
     labelled = forest.selectExpr(
         "tree",
         f"substr(hashes || hashes, 1 + pmod(tree, {MIN_HASHES}), {LABEL_LENGTH}) AS label",

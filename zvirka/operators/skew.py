@@ -30,7 +30,7 @@ Grids = dict[int, tuple[int, int]]
 def key_sizes(counts: DataFrame, keys: Iterable[str], n_left: str, n_right: str = "1") -> DataFrame:
     """Row counts that the caller already has, as the ``sizes`` of ``spread_join``.
 
-    ``n_left`` and ``n_right`` are SQL for a key's rows on each side. Of a key that comes repeatedly, the largest counts.
+    ``n_left`` and ``n_right`` are SQL for a key's rows on each side. If a key comes repeatedly, its largest row counts.
     """
     return counts.select(_fingerprint(keys), F.expr(n_left).alias("n_left"), F.expr(n_right).alias("n_right"))
 
@@ -87,7 +87,9 @@ def _hot_key_grids(sizes: DataFrame) -> Grids:
         rows_per_part = max(math.sqrt(TILE_ROWS), TILE_ROWS / partners)
         return min(math.ceil(rows / rows_per_part), most_parts)
 
-    work = sizes.selectExpr("_fingerprint", "greatest(n_left, 1) AS a", "greatest(n_right, 1) AS b", "double(a) * b AS work")
+    work = sizes.selectExpr(
+        "_fingerprint", "greatest(n_left, 1) AS a", "greatest(n_right, 1) AS b", "double(a) * b AS work"
+    )
     heaviest = work.where(f"work > {TILE_ROWS}").orderBy(F.desc("work")).limit(MAX_HOT_KEYS).collect()
     return {key: (parts(lefts, rights), parts(rights, lefts)) for key, lefts, rights, _ in reversed(heaviest)}
 

@@ -38,7 +38,7 @@ def totals_per_case(
 
 
 def fit_lines(clouds: DataFrame, by: str) -> DataFrame:
-    """For each of a few groups ``by``: ``n_points``, Pearson's ``correlation``, and ``slope`` and ``intercept`` of y on x.
+    """For each of a few groups: ``n_points``, Pearson's ``correlation``, and ``slope`` and ``intercept`` of y on x.
 
     Each row of ``clouds`` stands for ``n`` points at the same ``x``, whose y values have the mean ``y`` and the
     population variance ``y_var``. Whatever is undefined, because x or y is constant, is null.

@@ -60,7 +60,9 @@ def ranking_tables(linkage: Linkage, permits: DataFrame) -> dict[str, DataFrame]
     """The ``construction_ranking``, the ``shared_codes`` whose permits it shows repeatedly, and ``housing_total``."""
     builders, codes = attach_housing(linkage, permits)
     ids = link_ids(linkage)
-    ranking = builders.links().selectExpr(*ids, "registry_name AS university_name", "code", "doporog_money_perc", "dabi_n")
+    ranking = builders.links().selectExpr(
+        *ids, "registry_name AS university_name", "code", "doporog_money_perc", "dabi_n"
+    )
     return {
         "construction_ranking": ranking.orderBy(F.desc("dabi_n"), *ids),
         "shared_codes": codes.where("n_links > 1"),

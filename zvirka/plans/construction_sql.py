@@ -39,6 +39,7 @@ points(chart, x, y) AS (
     SELECT 'spend', all_money / 1000000, doporog_money_perc FROM links
     UNION ALL SELECT 'construction', doporog_money_perc, dabi_n FROM ranking)
 SELECT chart, count(x) AS n_points, if(min(x) < max(x) AND min(y) < max(y), corr(y, x), NULL) AS correlation,
-       if(min(x) < max(x), regr_slope(y, x), NULL) AS slope, if(min(x) < max(x), regr_intercept(y, x), NULL) AS intercept
+       if(min(x) < max(x), regr_slope(y, x), NULL) AS slope,
+       if(min(x) < max(x), regr_intercept(y, x), NULL) AS intercept
 FROM (VALUES ('spend'), ('construction')) t(chart)
 LEFT JOIN (FROM points WHERE isfinite(x) AND isfinite(y)) USING (chart) GROUP BY 1"""

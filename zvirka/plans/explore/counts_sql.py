@@ -12,12 +12,14 @@ HOUSING_PERMITS_PER_BUILDER = f"SELECT edrpou, count(*) AS dabi_n FROM permits W
 RESULTS_PER_HOME_AND_SCHOOL = f"SELECT {HOME} AS home, schooltype, count(*) AS n FROM exams GROUP BY ALL"
 
 SCHOOL_SHARES_PER_HOME = f"""
-SELECT *, round_even(100 * n / sum(n) OVER (PARTITION BY home), 0)::INT AS rel_freq FROM ({RESULTS_PER_HOME_AND_SCHOOL})"""
+SELECT *, round_even(100 * n / sum(n) OVER (PARTITION BY home), 0)::INT AS rel_freq
+FROM ({RESULTS_PER_HOME_AND_SCHOOL})"""
 
 SALARY_TOTAL = f"SELECT {TOTAL} AS total FROM {SALARIES}"
 
 PAYROLL_NAMES = f"{LEDGERS} SELECT DISTINCT name FROM paid"
 
 PUBLIC_CODE_UNIQUENESS = f"""
-SELECT 'code' AS column_name, count(*) AS n_rows, count(DISTINCT [{CODE}]) AS n_distinct, n_rows = n_distinct AS is_unique
+SELECT 'code' AS column_name, count(*) AS n_rows, count(DISTINCT [{CODE}]) AS n_distinct,
+       n_rows = n_distinct AS is_unique
 FROM institutions WHERE {IS_PUBLIC}"""

@@ -32,7 +32,8 @@ def _ledgers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def exact_links_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each public institution beside the procurement rows of equal cleaned name, or beside null."""
-    return spread_join(_public_registry(spark, data_dir), _buyers(spark, data_dir), {"registry_name": "tender_name"}, "left")
+    registry, buyers = _public_registry(spark, data_dir), _buyers(spark, data_dir)
+    return spread_join(registry, buyers, {"registry_name": "tender_name"}, "left")
 
 
 def institutions_with_permits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,8 @@ def names_in_both_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
 def unregistered_builders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes on permits that no institution in the registry has."""
     known = with_code(read_table(spark, data_dir, "institutions")).select("code").distinct()
-    return equi_join(read_table(spark, data_dir, "permits").select("edrpou").distinct(), known, {"edrpou": "code"}, "anti")
+    builders = read_table(spark, data_dir, "permits").select("edrpou").distinct()
+    return equi_join(builders, known, {"edrpou": "code"}, "anti")
 
 
 def donations_near_payroll(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,6 @@ SELECT a AS registry_name, b AS tender_name, distance
 FROM ({near_names("SELECT registry_name FROM registry", "SELECT tender_name FROM buyers")})"""
 
 TAKER_LINK_STATUS = f"""{PATTERNS}
-SELECT *, CASE WHEN n_rows > 1 OR n_matches > 1 THEN 'ambiguous' WHEN n_matches = 0 THEN 'unmatched' ELSE 'unique' END AS status
+SELECT *, if(n_rows > 1 OR n_matches > 1, 'ambiguous', if(n_matches = 0, 'unmatched', 'unique')) AS status
 FROM (SELECT outid, count(*) AS n_rows, (SELECT count(*) FROM entrants e WHERE e.pattern = r.pattern) AS n_matches
       FROM results r GROUP BY outid, pattern)"""

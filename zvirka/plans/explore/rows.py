@@ -41,7 +41,8 @@ def tenders_in_plain_english(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tenders_with_risky_money(spark: SparkSession, data_dir: str) -> DataFrame:
     """The procurement list with the money that was spent below the threshold."""
-    return read_table(spark, data_dir, "tenders").withColumn("risky_money", F.expr("all_money * doporog_money_perc / 100"))
+    risky_money = F.col("all_money") * F.col("doporog_money_perc") / 100
+    return read_table(spark, data_dir, "tenders").withColumn("risky_money", risky_money)
 
 
 def numeric_admission_scores(spark: SparkSession, data_dir: str) -> DataFrame:

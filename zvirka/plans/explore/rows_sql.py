@@ -36,7 +36,7 @@ PERMITS_OF_KNOWN_TYPE = "SELECT * EXCLUDE (received_at) FROM permits WHERE type_
 
 PERMITS_MENTIONING_HOUSING = f"SELECT * EXCLUDE (received_at) FROM permits WHERE {MENTIONS_HOUSING}"
 
-LARGEST_BUYERS_FIRST = "SELECT * FROM tenders ORDER BY if(isnan(all_money), NULL, all_money) DESC NULLS LAST, tender_row"
+LARGEST_BUYERS_FIRST = "FROM tenders ORDER BY if(isnan(all_money), NULL, all_money) DESC NULLS LAST, tender_row"
 
 MONEY_MOVEMENTS = f"""
 SELECT 'salary' AS kind, name, amount, paid_on FROM {SALARIES}

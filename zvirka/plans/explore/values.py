@@ -117,7 +117,8 @@ def minor_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_exam_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All eleven exam scores as numbers, whichever decimal mark they were written with."""
-    return map_columns(read_table(spark, data_dir, "exams").select("outid", *EXAM_SCORES), EXAM_SCORES, numbers.parse_score)
+    scores = read_table(spark, data_dir, "exams").select("outid", *EXAM_SCORES)
+    return map_columns(scores, EXAM_SCORES, numbers.parse_score)
 
 
 def linked_taker_moves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,8 @@ SELECT permit_id, contains(document, 'житло') AS in_document,
        contains(type_of_construction, 'житло') AS in_type_of_construction
 FROM permits"""
 
-PADDED_PERMIT_CODES = "SELECT permit_id, edrpou, if(length(edrpou) < 8, lpad(edrpou, 8, '0'), edrpou) AS padded FROM permits"
+PADDED_PERMIT_CODES = """
+SELECT permit_id, edrpou, if(length(edrpou) < 8, lpad(edrpou, 8, '0'), edrpou) AS padded FROM permits"""
 
 REGISTRY_CODES_AS_TEXT = "SELECT university_id, university_edrpou::VARCHAR AS code FROM institutions"
 
@@ -46,7 +47,8 @@ SPEND_IN_MILLIONS = """
 SELECT tender_row, all_money / 1000000 AS total, all_money / 1000000 * doporog_money_perc / 100 AS risky FROM tenders"""
 
 ROUNDED_SHARES = """
-SELECT tender_row, round_even(doporog_money_perc, 0) AS whole, round_even(doporog_money_perc * 100, 0) / 100 AS hundredths
+SELECT tender_row, round_even(doporog_money_perc, 0) AS whole,
+       round_even(doporog_money_perc * 100, 0) / 100 AS hundredths
 FROM tenders"""
 
 HOME_REGIONS = f"{PATTERNS} SELECT outid, home FROM results"

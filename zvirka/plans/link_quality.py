@@ -88,9 +88,10 @@ def reused_tender_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def character_confusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count which character stands for which in links that differ in one place, to extend the look-alike map."""
-    pairs = read_name_linkage(spark, data_dir).pairs.where("distance = 1 AND length(registry_name) = length(tender_name)")
+    pairs = read_name_linkage(spark, data_dir, max_distance=1).pairs
     return (
-        pairs.withColumn("place", common_prefix_length(F.col("registry_name"), F.col("tender_name")) + 1)
+        pairs.where("distance = 1 AND length(registry_name) = length(tender_name)")
+        .withColumn("place", common_prefix_length(F.col("registry_name"), F.col("tender_name")) + 1)
         .where("substr(registry_name, place + 1) = substr(tender_name, place + 1)")
         .selectExpr("substr(registry_name, place, 1) AS registry_char", "substr(tender_name, place, 1) AS tender_char")
         .groupBy("registry_char", "tender_char")
@@ -101,7 +102,11 @@ def character_confusions(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_review_sample(spark: SparkSession, data_dir: str, size: int = 50, seed: int = 0) -> DataFrame:
     """Draw a repeatable sample of ``size`` links at each distance, with the names as written, to check by hand."""
     return sample_links(read_linkage(spark, data_dir), "university_id", "tender_row", size, seed).selectExpr(
-        "university_id", "tender_row", "registry_spelling AS registry_name", "tender_spelling AS tender_name", "distance"
+        "university_id",
+        "tender_row",
+        "registry_spelling AS registry_name",
+        "tender_spelling AS tender_name",
+        "distance",
     )
 
 

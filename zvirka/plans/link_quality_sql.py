@@ -28,7 +28,8 @@ SELECT max_distance, sum(n)::BIGINT AS n_links, count(*) FILTER (n > 0) AS n_lin
 FROM counted GROUP BY 1"""
 
 FUZZY_RESCUE_REVIEW = f"""{LINKS}
-SELECT registry_name, tender_name, distance, count(*) AS n_links, count(*) OVER (PARTITION BY registry_name) - 1 AS n_rivals
+SELECT registry_name, tender_name, distance, count(*) AS n_links,
+       count(*) OVER (PARTITION BY registry_name) - 1 AS n_rivals
 FROM links WHERE distance > 0 GROUP BY registry_name, tender_name, distance"""
 
 REUSED_TENDER_ROWS = f"""{LINKS}

@@ -99,7 +99,8 @@ def mobility_tables(exams: DataFrame, takers: DataFrame, admissions: DataFrame)
 def ambiguous_takers(exams: DataFrame, admissions: DataFrame) -> DataFrame:
     """The takers whom a left join to the admissions would give ``n`` rows, where that is more than one."""
     takers = link_takers(exams, admissions).where("status = 'ambiguous'")
-    return takers.select("outid", known(F.col("regname")).alias("regname"), F.expr("n_rows * greatest(n_matches, 1) AS n"))
+    fan_out = F.expr("n_rows * greatest(n_matches, 1)")
+    return takers.select("outid", known(F.col("regname")).alias("regname"), fan_out.alias("n"))
 
 
 def regional_mobility(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -144,7 +145,9 @@ def composite_score_join(spark: SparkSession, data_dir: str) -> DataFrame:
     A pattern without any score matches nothing here, as it would pair every absentee with every scoreless entrant.
     """
     exams, admissions = read_scored(spark, data_dir)
-    results, entrants = materialize_all(exam_results(exams), admissions.select("entrant_row", "region", *admission_pattern()))
+    results, entrants = materialize_all(
+        exam_results(exams), admissions.select("entrant_row", "region", *admission_pattern())
+    )
     scored = F.coalesce(*SUBJECTS).isNotNull()
     joined = spread_join(results.where(scored), entrants.where(scored), SUBJECTS, "left")
     everyone = joined.unionByName(results.where(~scored), allowMissingColumns=True)

@@ -19,8 +19,8 @@ SELECT home, region, count(*) AS n, 100 * count(*) / sum(count(*)) OVER (PARTITI
 FROM linked GROUP BY 1, 2"""
 
 LINK_RATE_BY_REGION = f"""{TAKERS}
-SELECT home, count(*) AS n_takers, count(entrant_row) FILTER (n = 1) AS n_unique, count(*) FILTER (n > 1) AS n_ambiguous,
-       count(*) FILTER (n = 1 AND entrant_row IS NULL) AS n_unmatched
+SELECT home, count(*) AS n_takers, count(entrant_row) FILTER (n = 1) AS n_unique,
+       count(*) FILTER (n > 1) AS n_ambiguous, count(*) FILTER (n = 1 AND entrant_row IS NULL) AS n_unmatched
 FROM takers GROUP BY 1"""
 
 AMBIGUOUS_EXAM_TAKERS = f"{TAKERS} SELECT outid, regname, n FROM takers WHERE n > 1"
@@ -40,5 +40,5 @@ WHERE n_exams > 1 OR n_admissions > 1"""
 
 REGION_LABEL_AUDIT = f"""{PATTERNS}
 SELECT coalesce(home, region) AS label, count(outid) AS n_exams, count(entrant_row) AS n_admissions,
-       CASE WHEN n_exams > 0 AND n_admissions > 0 THEN 'both' WHEN n_exams > 0 THEN 'exams' ELSE 'admissions' END AS found_in
+       CASE WHEN n_exams * n_admissions > 0 THEN 'both' WHEN n_exams > 0 THEN 'exams' ELSE 'admissions' END AS found_in
 FROM (FROM results UNION ALL BY NAME FROM entrants) GROUP BY 1"""

@@ -64,7 +64,8 @@ def shared_names(linkage: Linkage) -> DataFrame:
     """Each salary ``name`` that a donor's name equals (``has_exact``, null included) or comes near (``has_near``)."""
     exact = linkage.census.where("n_left > 0 AND n_right > 0").selectExpr("name", "true AS is_exact")
     near = linkage.pairs.where("distance > 0").selectExpr("salary_name", "false")
-    return exact.union(near).groupBy("name").agg(F.expr("any(is_exact) AS has_exact"), F.expr("any(NOT is_exact) AS has_near"))
+    flags = F.expr("any(is_exact) AS has_exact"), F.expr("any(NOT is_exact) AS has_near")
+    return exact.union(near).groupBy("name").agg(*flags)
 
 
 def spelling_pairs(linkage: Linkage) -> DataFrame:
@@ -79,8 +80,12 @@ def overlap_totals(linkage: Linkage) -> DataFrame:
     ``given`` counts only donations spelled like a shared salary name. ``given_incl_variants`` adds those under a
     near spelling.
     """
-    near = linkage.pairs.where("distance > 0").selectExpr("stack(2, salary_name, true, donor_name, false) AS (name, paid)")
-    flags = near.groupBy("name").agg(F.expr("any(paid) AS near_donor"), F.expr("any(NOT paid) AS near_salary"))
+    flags = (
+        linkage.pairs.where("distance > 0")
+        .selectExpr("stack(2, salary_name, true, donor_name, false) AS (name, paid)")
+        .groupBy("name")
+        .agg(F.expr("any(paid) AS near_donor"), F.expr("any(NOT paid) AS near_salary"))
+    )
     shared = F.expr("n_left > 0 AND (n_right > 0 OR near_donor)")
     return linkage.census.join(flags, "name", "left").agg(
         F.count_if(shared).alias("n_shared"),
@@ -208,7 +213,8 @@ def approx_ledger_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     paid, donated = (with_clean_name(ledger).select("name") for ledger in read_ledgers(spark, data_dir))
     # A theta sketch ignores null and empty text by itself.
     sketches = stack_tables({"paid": paid, "donated": donated}, "ledger").selectExpr(
-        *(f"theta_sketch_agg(if(ledger = '{side}', name, NULL), {THETA_BITS}) AS {side}" for side in ("paid", "donated"))
+        f"theta_sketch_agg(if(ledger = 'paid', name, NULL), {THETA_BITS}) AS paid",
+        f"theta_sketch_agg(if(ledger = 'donated', name, NULL), {THETA_BITS}) AS donated",
     )
     salary_names, donor_names = F.theta_sketch_estimate("paid"), F.theta_sketch_estimate("donated")
     common = F.theta_sketch_estimate(F.theta_intersection("paid", "donated"))

@@ -18,7 +18,7 @@ shared AS (
     FROM paid p)"""
 _CLUSTERS = f"""{LEDGERS},
 pool AS MATERIALIZED (
-    SELECT name, count(*) AS n FROM (SELECT name FROM paid UNION ALL SELECT name FROM gifts) WHERE name != '' GROUP BY 1),
+    SELECT name, count(*) AS n FROM (FROM paid UNION ALL BY NAME FROM gifts) WHERE name != '' GROUP BY 1),
 near AS MATERIALIZED ({near_names("SELECT name FROM pool", "SELECT name FROM pool")}),
 reach(origin, other) AS (SELECT name, name FROM pool UNION SELECT origin, b FROM reach JOIN near ON other = a),
 clusters AS MATERIALIZED (
@@ -45,7 +45,8 @@ SELECT donation_id, name, amount, paid_on FROM gifts g SEMI JOIN paid p ON g.nam
 PAYROLL_DONOR_BY_PERSON = f"""{NEAR}
 SELECT *, 100 * given::DOUBLE / nullif(received, 0)::DOUBLE AS returned_perc
 FROM (SELECT name, count(*) AS n_payments, {TOTAL} AS received FROM paid WHERE name != '' GROUP BY 1)
-JOIN (SELECT a AS name, count(*) AS n_donations, {TOTAL} AS given FROM near JOIN gifts ON b = name WHERE b != '' GROUP BY a)
+JOIN (SELECT a AS name, count(*) AS n_donations, {TOTAL} AS given
+      FROM near JOIN gifts ON b = name WHERE b != '' GROUP BY a)
 USING (name)"""
 
 PERSON_NAME_CLUSTERS = f"{_CLUSTERS} FROM clusters"

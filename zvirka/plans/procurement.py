@@ -146,7 +146,8 @@ def raw_name_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach procurement totals by the name as written, keeping the unmatched: the baseline before cleaning."""
     names = ["university_name", "university_short_name"]
     institutions, tenders = read_tables(spark, data_dir, "institutions", "tenders")
-    joined = spread_join(public_institutions(institutions).select("university_id", *names), tenders, "university_name", "left")
+    registry = public_institutions(institutions).select("university_id", *names)
+    joined = spread_join(registry, tenders, "university_name", "left")
     return joined.select("university_id", "tender_row", *names, *MEASURES)
 
 

@@ -17,8 +17,8 @@ def with_links(limit: int = 2, institutions: str = "institutions") -> str:
         SELECT DISTINCT name AS a, name AS b, 0 AS distance FROM buyers
         UNION ALL ({near_names(leftovers, "SELECT name FROM buyers", limit)})),
     links AS MATERIALIZED (
-        SELECT university_id, tender_row, a AS registry_name, b AS tender_name, university_short_name, region_name, code,
-               doporog_money_perc, all_money, distance
+        SELECT university_id, tender_row, a AS registry_name, b AS tender_name, university_short_name, region_name,
+               code, doporog_money_perc, all_money, distance
         FROM registry r JOIN matches ON r.name IS NOT DISTINCT FROM a JOIN buyers t ON t.name IS NOT DISTINCT FROM b)"""
 
 
@@ -35,7 +35,8 @@ SELECT university_id, tender_row, university_short_name, round_even(all_money /
 FROM links"""
 
 UNLINKED_INSTITUTIONS = f"""{LINKS}
-SELECT name AS university_name, count(*) AS n_institutions FROM registry ANTI JOIN links USING (university_id) GROUP BY 1"""
+SELECT name AS university_name, count(*) AS n_institutions
+FROM registry ANTI JOIN links USING (university_id) GROUP BY 1"""
 
 RAW_NAME_LEFT_JOIN = f"""
 SELECT university_id, tender_row, i.university_name, university_short_name, doporog_money_perc, all_money
@@ -64,6 +65,7 @@ spend AS (
     WHERE NOT isnan(all_money) AND NOT isnan(doporog_money_perc) GROUP BY 1)
 SELECT r.region_name, count(*) AS n_institutions,
        count(*) FILTER (university_id IN (SELECT university_id FROM links)) AS n_linked,
-       coalesce(total, 0) AS total_money, coalesce(risky, 0) AS risky_money, 100 * risky / nullif(total, 0) AS risky_perc
+       coalesce(total, 0) AS total_money, coalesce(risky, 0) AS risky_money,
+       100 * risky / nullif(total, 0) AS risky_perc
 FROM registry r LEFT JOIN spend s ON r.region_name IS NOT DISTINCT FROM s.region_name
 GROUP BY r.region_name, total, risky"""

@@ -62,7 +62,9 @@ def _refresh(spark: SparkSession, data_dir: str, folder: str) -> tuple[KeyedTabl
         .selectExpr(
             "new.values.*",
             "new.origin",
-            "CASE WHEN values IS NULL THEN 'inserted' WHEN values = new.values THEN 'unchanged' ELSE 'updated' END AS outcome",
+            """CASE WHEN values IS NULL THEN 'inserted'
+                    WHEN values = new.values THEN 'unchanged'
+                    ELSE 'updated' END AS outcome""",
         )
     )
     registry.merge(registry.last_batch() + 1, taken.drop("outcome"), withdraw=taken)

@@ -1,29 +1,15 @@
-"""What reading and merging the registry's answers returns, in DuckDB SQL."""
+"""What merging the registry's answers returns, in DuckDB SQL."""
 
+from zvirka.plans.ingest_sql import JSON_SCAN_FLATTEN
 from zvirka.plans.procurement_sql import CODE, with_links
-from zvirka.sources.deliveries import REGISTRY_LEAVES
-
-_TEXT_LEAVES = ", ".join(
-    f"item ->> '$.{path}' AS {path.replace('.', '_')}" for path, kind in REGISTRY_LEAVES.items() if kind == "string"
-)
-
-JSON_SCAN_FLATTEN = f"""
-WITH arrays AS (
-    SELECT response_id, CASE WHEN json_valid(body) THEN if(json_type(body) = 'ARRAY', body -> '$[*]', NULL) END AS items
-    FROM registry_responses)
-SELECT response_id, item_no::INT AS item_no,
-       if(json_type(item, '$.university.id') LIKE '%BIGINT', try_cast(item ->> '$.university.id' AS BIGINT), NULL)
-           AS university_id,
-       {_TEXT_LEAVES}
-FROM (SELECT response_id, generate_subscripts(items, 1) AS item_no, unnest(items) AS item FROM arrays)
-WHERE json_type(item) = 'OBJECT'"""
 
 REGISTRY_REFRESH_UPSERT = f"""
 WITH stored AS (SELECT * REPLACE ({CODE} AS university_edrpou) FROM institutions),
 newest AS (
     SELECT f.* EXCLUDE (response_id, item_no) FROM ({JSON_SCAN_FLATTEN}) f JOIN registry_responses USING (response_id)
     WHERE university_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY university_id ORDER BY fetched_at DESC, response_id DESC, item_no DESC) = 1),
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY university_id ORDER BY fetched_at DESC, response_id DESC, item_no DESC)),
 changed AS (FROM newest EXCEPT FROM stored)
 SELECT *, if(university_id IN (SELECT university_id FROM stored), 'updated', 'inserted') AS outcome FROM changed
 UNION ALL SELECT *, 'unchanged' FROM stored ANTI JOIN changed USING (university_id)"""
@@ -33,4 +19,5 @@ WITH old_links AS ({with_links()} FROM links),
 new_links AS ({with_links(institutions=f"({REGISTRY_REFRESH_UPSERT})")} FROM links)
 SELECT university_id, tender_row, if(o.distance IS NULL, 'added', 'removed') AS outcome,
        coalesce(o.distance, n.distance) AS distance
-FROM old_links o FULL JOIN new_links n USING (university_id, tender_row) WHERE o.distance IS NULL OR n.distance IS NULL"""
+FROM old_links o FULL JOIN new_links n USING (university_id, tender_row)
+WHERE o.distance IS NULL OR n.distance IS NULL"""

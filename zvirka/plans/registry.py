@@ -69,7 +69,10 @@ def registry_near_duplicates(spark: SparkSession, data_dir: str, max_distance: i
         linkage.links()
         .where("distance > 0 OR id_x < id_y")
         .selectExpr(
-            "least(id_x, id_y) AS left_id", "greatest(id_x, id_y) AS right_id", "distance", "code_x = code_y AS same_code"
+            "least(id_x, id_y) AS left_id",
+            "greatest(id_x, id_y) AS right_id",
+            "distance",
+            "code_x = code_y AS same_code",
         )
     )
 
@@ -86,4 +89,5 @@ def institution_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     entities = members.groupBy("component").agg(
         F.min("id").alias("entity_id"), F.count("*").alias("n_members"), F.count_distinct("code").alias("n_codes")
     )
-    return lookup_join(members, entities, "component").selectExpr("id AS university_id", "entity_id", "n_members", "n_codes")
+    resolved = lookup_join(members, entities, "component")
+    return resolved.selectExpr("id AS university_id", "entity_id", "n_members", "n_codes")

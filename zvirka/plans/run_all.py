@@ -41,7 +41,8 @@ def run_all_analyses(spark: SparkSession, data_dir: str, out_dir: str | None = N
     names = sorted({table for tables in INPUTS.values() for table in tables})
     inputs = dict(zip(names, read_tables(spark, data_dir, *names), strict=True))
     folder = output_folder(spark, out_dir)
-    listings = side_by_side(spark, {table: partial(file_listing, spark, table_path(data_dir, table)) for table in names})
+    paths = {table: table_path(data_dir, table) for table in names}
+    listings = side_by_side(spark, {table: partial(file_listing, spark, path) for table, path in paths.items()})
 
     def fingerprint(result: str) -> str:
         files = [listings[table] for table in INPUTS[result]], file_listing(spark, f"{folder}/{result}")
@@ -58,7 +59,7 @@ def run_all_analyses(spark: SparkSession, data_dir: str, out_dir: str | None = N
         receipt = written.agg(F.lit(result), F.count("*"), F.lit(fingerprint(result)))
         write_table(receipt.toDF("result_name", "n_rows", "fingerprint"), f"{folder}/receipts/{result}")
 
-    kept = [row.result_name for row in receipts(list(INPUTS)).collect() if row.fingerprint == fingerprint(row.result_name)]
+    kept = [result for result, _, stored in receipts(list(INPUTS)).collect() if stored == fingerprint(result)]
     log.info("up to date: %s", ", ".join(kept) or "nothing")
     publish(kept)
     builders = _builders(inputs, [result for result in INPUTS if result not in kept])

@@ -91,7 +91,8 @@ def normalise_scores(spark: SparkSession, data_dir: str, out_dir: str | None = N
         "exams": exams.select("outid", known(F.col("regname")), *exam_pattern()),
         "admissions": admissions.select(F.col("entrant_row").cast("string"), "region", *admission_pattern()),
     }
-    return stack_tables({key: df.toDF("record_id", "region_label", *SUBJECTS) for key, df in tables.items()}, "table_name")
+    aligned = {table: df.toDF("record_id", "region_label", *SUBJECTS) for table, df in tables.items()}
+    return stack_tables(aligned, "table_name")
 
 
 def approx_score_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +129,7 @@ def exam_extract(
     """Draw ``size`` exam results with one merged minor-language score, and write them as the CSV ``exam_extract``."""
     exams = read_table(spark, data_dir, "exams")
     kept = [name for name in columns_matching(exams, SCORE_MARK) if name not in MINOR_LANGUAGES]
-    extract = materialize(sample_exact(exams.select("outid", "regname", *kept, minor_language()), size, seed, ["outid"]))
+    compact = exams.select("outid", "regname", *kept, minor_language())
+    extract = materialize(sample_exact(compact, size, seed, identity=["outid"]))
     write_csv(extract, f"{output_folder(spark, out_dir)}/exam_extract")
     return extract

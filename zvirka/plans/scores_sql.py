@@ -14,7 +14,8 @@ WITH results AS MATERIALIZED (
     SELECT outid, regname, {HOME} AS home, [{", ".join(_EXAM_SCORES)}] AS scores, scores::VARCHAR AS pattern
     FROM exams),
 entrants AS MATERIALIZED (
-    SELECT entrant_row, region, [{", ".join(_ADMISSION_SCORES)}] AS scores, scores::VARCHAR AS pattern FROM admissions)"""
+    SELECT entrant_row, region, [{", ".join(_ADMISSION_SCORES)}] AS scores, scores::VARCHAR AS pattern
+    FROM admissions)"""
 SCORE_COLUMNS = ", ".join(f"scores[{place}] AS {subject}" for place, subject in enumerate(SUBJECTS, start=1))
 
 SCORE_CELLS = """(

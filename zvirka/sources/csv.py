@@ -150,9 +150,7 @@ def split_exports(files: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
                     ELSE 'header lacks ' || nullif(array_join(array_except(wanted, names), ', '), '')
                END AS file_reason""",
         )
-        .selectExpr(
-            "*", "CASE WHEN header IS NULL THEN 'empty' WHEN file_reason IS NULL THEN 'ok' ELSE 'bad_header' END AS status"
-        )
+        .selectExpr("*", "if(header IS NULL, 'empty', if(file_reason IS NULL, 'ok', 'bad_header')) AS status")
     )
     body = "if(file_reason IS NULL, slice(records, 2, size(records)), NULL)"
     return (
@@ -184,7 +182,7 @@ def _fields(record: str) -> str:
 def load_exports(spark: SparkSession, path: str, dataset: str) -> DataFrame:
     """The files under ``path`` as input for ``parse_exports``, with their paths as ids."""
     files = spark.read.text(path, wholetext=True)
-    return files.select(F.col("_metadata.file_path").alias("file_id"), F.lit(dataset).alias("dataset"), F.col("value").alias("content"))
+    return files.select("_metadata.file_path", F.lit(dataset), "value").toDF("file_id", "dataset", "content")
 
 
 def read_csv(

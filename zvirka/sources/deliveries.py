@@ -70,7 +70,7 @@ def read_workbooks(spark: SparkSession, data_dir: str) -> Ledgers:
 
 
 def parse_ledgers(workbooks: DataFrame) -> Ledgers:
-    """Read ``sheet_row``, ``name``, ``purpose`` and ``amount`` from a table of ``workbook_id``, ``ledger``, ``content``.
+    """Read ``sheet_row``, ``name``, ``purpose`` and ``amount`` from rows of ``workbook_id``, ``ledger``, ``content``.
 
     Expenses are on their own sheet and donations on the first tab. Only numeric cells are amounts. Rows without any
     of the three values are skipped.

@@ -24,7 +24,17 @@ from zvirka.workers import ship_by_value
 ship_by_value(__name__)
 
 _ROWS_PER_BATCH = 10_000
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, OSError, LookupError, ValueError, RuntimeError)
+# What a truncated, encrypted or inconsistent archive can raise while it is read.
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    ElementTree.ParseError,
+    EOFError,
+    OSError,
+    LookupError,
+    ValueError,
+    RuntimeError,
+)
 _CELLS = pa.list_(pa.struct({"text": pa.string(), "is_number": pa.bool_()}))
 
 

@@ -51,7 +51,8 @@ def stream_regional_mobility(
             .select("home", stayed_or_moved(), "n")
         )
         counts = mobility.latest(before=batch).drop("rel_freq").union(changes)
-        mobility.write(batch, with_frequencies(counts.groupBy("home", "feature").agg(F.sum("n").alias("n")).where("n > 0")))
+        totals = counts.groupBy("home", "feature").agg(F.sum("n").alias("n"))
+        mobility.write(batch, with_frequencies(totals.where("n > 0")))
 
     drain(admissions, folder, update)
     return mobility.latest()

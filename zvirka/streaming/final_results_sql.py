@@ -33,7 +33,8 @@ once AS (
     SELECT *, {person_name("name")} IN (SELECT name FROM paid WHERE name != '') AS is_staff
     FROM (SELECT DISTINCT * EXCLUDE (received_at) FROM donations))
 SELECT date_trunc('month', paid_on)::DATE AS month_start, count(*) AS n_donations, {TOTAL} AS given,
-       count(*) FILTER (is_staff) AS n_staff, coalesce(sum(amount) FILTER (is_staff), 0)::DECIMAL(28, 2) AS given_by_staff
+       count(*) FILTER (is_staff) AS n_staff,
+       coalesce(sum(amount) FILTER (is_staff), 0)::DECIMAL(28, 2) AS given_by_staff
 FROM once GROUP BY 1"""
 
 STREAM_SALARY_THEN_DONATION = f"""{LEDGERS}

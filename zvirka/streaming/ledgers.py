@@ -95,14 +95,8 @@ def stream_salary_then_donation(
     Either side may arrive first and arbitrarily late, so both are kept in the table ``entries``. A stream-to-stream
     join would hold them in state instead, with all rows of a frequent name in one task.
     """
-    streams = {
-        "salary": salaries(read_stream(spark, data_dir, "expenses", files_per_batch)).withColumnRenamed("payment_id", "id"),
-        "donation": read_stream(spark, data_dir, "donations", files_per_batch).withColumnRenamed("donation_id", "id"),
-    }
-    dated = {
-        ledger: with_clean_name(df).where("paid_on IS NOT NULL").selectExpr("id", "name", "unix_date(paid_on) AS day")
-        for ledger, df in streams.items()
-    }
+    expenses, donations = (read_stream(spark, data_dir, table, files_per_batch) for table in ("expenses", "donations"))
+    dated = {"salary": _entries(salaries(expenses), "payment_id"), "donation": _entries(donations, "donation_id")}
     folder = output_folder(spark, out_dir)
     entries = BatchTable(spark, f"{folder}/entries", ENTRIES)
     pairs = BatchTable(spark, f"{folder}/salary_then_donation", PAIRS)
@@ -122,9 +116,20 @@ def _gifts_after_pay(pay_entries: DataFrame, gift_entries: DataFrame, within_day
     def period(day: str) -> str:
         return f"floor(({day}) / {within_days + 1})"
 
+    periods = f"sequence({period('day')}, {period(f'day + {within_days}')})"
     paid = pay_entries.where("ledger = 'salary'").selectExpr(
-        "id AS payment_id", "name", "day AS pay_day", f"explode(sequence({period('day')}, {period(f'day + {within_days}')})) AS period"
+        "id AS payment_id", "name", "day AS pay_day", f"explode({periods}) AS period"
     )
-    given = gift_entries.where("ledger = 'donation'").selectExpr("id AS donation_id", "name", "day", f"{period('day')} AS period")
-    met = spread_join(paid, given, ["name", "period"]).selectExpr("payment_id", "donation_id", "name", "day - pay_day AS days_after")
-    return met.where(F.col("days_after").between(0, within_days))
+    given = gift_entries.where("ledger = 'donation'").selectExpr(
+        "id AS donation_id", "name", "day", f"{period('day')} AS period"
+    )
+    return (
+        spread_join(paid, given, ["name", "period"])
+        .selectExpr("payment_id", "donation_id", "name", "day - pay_day AS days_after")
+        .where(F.col("days_after").between(0, within_days))
+    )
+
+
+def _entries(ledger: DataFrame, id_column: str) -> DataFrame:
+    dated = with_clean_name(ledger.where("paid_on IS NOT NULL"))
+    return dated.selectExpr(f"{id_column} AS id", "name", "unix_date(paid_on) AS day")

@@ -17,7 +17,10 @@ from zvirka.streaming.runner import FILES_PER_BATCH, drain
 # What makes a version of a permit, in the order that breaks ties between deliveries received at the same time.
 VERSION = ("type_of_construction", "document", "edrpou", "issued_on")
 
-REGISTER = "permit_id bigint, edrpou string, document string, type_of_construction string, issued_on date, n_versions bigint"
+REGISTER = (
+    "permit_id bigint, edrpou string, document string, type_of_construction string, issued_on date, n_versions bigint"
+)
+COUNTS = "university_id bigint, code string, dabi_n bigint"
 
 
 def _current_version() -> Column:
@@ -64,7 +67,7 @@ def stream_housing_counts(
     registry = with_code(institutions).select("university_id", "code")
     folder = output_folder(spark, out_dir)
     counted = KeyedTable(spark, f"{folder}/housing_permits", "permit_id bigint, code string", ["permit_id"])
-    counts = KeyedTable(spark, f"{folder}/housing_counts", "university_id bigint, code string, dabi_n bigint", ["university_id"])
+    counts = KeyedTable(spark, f"{folder}/housing_counts", COUNTS, ["university_id"])
 
     def recount(touched: DataFrame, batch: int) -> None:
         before = counted.read(before=batch).join(touched, "permit_id", "semi")
@@ -77,5 +80,6 @@ def stream_housing_counts(
         counts.merge(batch, updated.where("dabi_n > 0"), withdraw=changed.where("dabi_n IS NOT NULL"))
 
     current = deliveries.groupBy("permit_id").agg(_current_version()).select("permit_id", "current.*")
-    drain(current.select("permit_id", F.col("edrpou").alias("code"), is_housing_permit().alias("is_housing")), folder, recount)
+    judged = current.select("permit_id", F.col("edrpou").alias("code"), is_housing_permit().alias("is_housing"))
+    drain(judged, folder, recount)
     return counts.read()

@@ -21,14 +21,16 @@ def stream_tender_linkage(
 ) -> DataFrame:
     """Keep the table ``tender_links`` current, deleting an institution's fuzzy links once an exact one arrives."""
     institutions = public_institutions(read_table(spark, data_dir, "institutions"))
-    tenders = with_clean_name(read_stream(spark, data_dir, "tenders", files_per_batch), "tender").drop("tender_spelling")
+    tenders = with_clean_name(read_stream(spark, data_dir, "tenders", files_per_batch), "tender")
     registry = materialize(with_clean_name(institutions, "registry").select("university_id", "registry_name"))
     folder = output_folder(spark, out_dir)
     stored = KeyedTable(spark, f"{folder}/tender_links", f"{LINKS}, is_exact boolean", ["university_id", "is_exact"])
 
     def link(arrived: DataFrame, batch: int) -> None:
         links = cascade_link(registry, arrived, "registry_name", "tender_name", MAX_DISTANCE).links()
-        links = materialize(links.selectExpr("university_id", "tender_row", "distance", *MEASURES, "distance = 0 AS is_exact"))
+        links = materialize(
+            links.selectExpr("university_id", "tender_row", "distance", *MEASURES, "distance = 0 AS is_exact")
+        )
         exact = links.where("is_exact")
         settled = stored.read(before=batch).where("is_exact").select("university_id").distinct()
         fuzzy = links.where("NOT is_exact").join(settled, "university_id", "anti")
