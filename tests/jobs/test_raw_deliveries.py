@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.brute_force import csv_records
@@ -78,7 +79,8 @@ def test_inference_warns_about_the_codes(spark, medium_data, exports):
 def test_arriving_exports_are_loaded_once(spark, medium_data, exports, tmp_path):
     files = load(medium_data, "csv_files")
     for part in (files.slice(25), files.slice(0, 25)):
-        summary = stream_csv_ingest(spark, deliver(tmp_path, "csv_files", part), str(tmp_path / "out"))
+        pq.write_to_dataset(part, tmp_path / "csv_files.parquet", partition_cols=["dataset"])
+        summary = stream_csv_ingest(spark, str(tmp_path), str(tmp_path / "out"))
     expected = []
     for dataset, records in exports[0].items():
         statuses, _, rejected = zip(*(entry[2:] for entry in exports[1] if entry[1] == dataset), strict=True)

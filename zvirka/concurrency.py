@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Hashable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,3 +20,14 @@ def side_by_side(spark: SparkSession, actions: Mapping[Key, Callable[[], Result]
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = {key: pool.submit(inheritable_thread_target(spark)(action)) for key, action in actions.items()}
     return {key: action.result() for key, action in running.items()}
+
+
+def once(action: Callable[[], Result]) -> Callable[[], Result]:
+    """``action`` made to run only when first asked for, with its result shared between threads."""
+    lock, remembered = threading.Lock(), cache(action)
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result

@@ -76,8 +76,9 @@ def learn_and_score(names: DataFrame) -> tuple[MatchWeights, DataFrame]:
     """
     parts = materialize(_parts(names))
     n_left = parts.where("n_left > 0").count()
-    near = near_pairs(_side(parts, "left"), _side(parts, "right"), "left_name", "right_name", TYPO_EDITS)
-    plausible = _pairs_on(parts, "explode(rare_words)", "explode(rare_words)").union(near.drop("distance")).distinct()
+    lefts, rights = (_side(parts, which, f"name AS {which}_name") for which in ("left", "right"))
+    near = near_pairs(lefts, rights, "left_name", "right_name", TYPO_EDITS).select("left_id", "right_id")
+    plausible = _pairs_on(parts, "explode(rare_words)", "explode(rare_words)").union(near).distinct()
     # Each right name lands on about one left name.
     at_random = _pairs_on(parts, *(f"pmod(xxhash64({seed}, name), {max(n_left, 1)})" for seed in (1, 2)))
     plausible, at_random = materialize_all(_compare(plausible, parts), _compare(at_random, parts))
@@ -94,7 +95,7 @@ def learn_and_score(names: DataFrame) -> tuple[MatchWeights, DataFrame]:
 
 
 def _side(parts: DataFrame, which: str, *columns: str) -> DataFrame:
-    return parts.where(f"n_{which} > 0").selectExpr(f"name AS {which}_name", *columns)
+    return parts.where(f"n_{which} > 0").selectExpr(f"id AS {which}_id", *columns)
 
 
 def _pairs_on(parts: DataFrame, left_key: str, right_key: str) -> DataFrame:
@@ -103,19 +104,24 @@ def _pairs_on(parts: DataFrame, left_key: str, right_key: str) -> DataFrame:
 
 
 def _parts(names: DataFrame) -> DataFrame:
-    """Each name with its ``PARTS``. They come from the raw spelling, since cleaning turns 0 and 1 into letters."""
+    """Each name with its ``PARTS``, and a short ``id`` to stand for it wherever there is a row per word.
+
+    The parts come from the raw spelling, since cleaning turns 0 and 1 into letters.
+    """
     spelling = F.col("spelling")
-    split = materialize(names.withColumns({"words": folded_words(spelling), "numbers": standalone_numbers(spelling)}))
+    derived = {"id": F.unhex(F.md5("name")), "words": folded_words(spelling), "numbers": standalone_numbers(spelling)}
+    split = materialize(names.withColumns(derived).drop("spelling"))
     long_words = "array_distinct(filter(words, word -> length(word) > 3))"
-    occurrences = split.selectExpr("name", f"explode({long_words}) AS word")
+    occurrences = split.selectExpr("id", f"explode({long_words}) AS word")
     counts = materialize(occurrences.groupBy("word").count())
     rare = counts.where(F.col("count") <= RARE_WORD_NAMES)
     rare_words = (
         spread_join(occurrences, rare, "word", sizes=key_sizes(counts, ["word"], "count"))
-        .groupBy("name")
+        .groupBy("id")
         .agg(F.sort_array(F.collect_list("word")).alias("rare"))
     )
-    return split.join(rare_words, "name", "left").selectExpr(
+    return split.join(rare_words, "id", "left").selectExpr(
+        "id",
         "name",
         "n_left",
         "n_right",
@@ -133,7 +139,8 @@ def _compare(pairs: DataFrame, parts: DataFrame) -> DataFrame:
     has a level of its own. Rare words are compared by trigrams, since any misspelling is a rare word itself.
     """
     for which in ("left", "right"):
-        pairs = pairs.join(_side(parts, which, *(f"{part} AS {which}_{part}" for part in PARTS)), f"{which}_name")
+        described = _side(parts, which, *(f"{part} AS {which}_{part}" for part in ("name", *PARTS)))
+        pairs = pairs.join(described, f"{which}_id")
     similarity = trigram_similarity(F.array_join("left_rare_words", " "), F.array_join("right_rare_words", " "))
     edits = osa_distance(F.col("left_name"), F.col("right_name"), TYPO_EDITS)
 

@@ -28,7 +28,9 @@ from zvirka.workers import ship_by_value
 ship_by_value(__name__)
 
 # The most rows and name pairs that a group of competing names may have to be settled in one task.
-GROUP_LIMIT = 20_000
+GROUP_LIMIT = 200_000
+# Small groups are settled together, about this many rows and name pairs to a call of Python.
+CALL_SIZE = 20_000
 
 _PAIRS = "left_id bigint, right_id bigint, distance int"
 
@@ -64,7 +66,7 @@ def assign_one_to_one(
         if edges.isEmpty():
             break
         items = materialize(_group_competitors(free, edges))
-        accepted.append(_settle_in_tasks(items.where(F.col("size") <= group_limit), group_limit))
+        accepted.append(_settle_in_tasks(items.where(F.col("size") <= group_limit)))
         large = items.where(F.col("size") > group_limit)
         if large.isEmpty():
             break
@@ -84,21 +86,21 @@ def _group_competitors(free: DataFrame, edges: DataFrame) -> DataFrame:
     return lookup_join(items, lookup_join(components, sizes, "component"), "name")
 
 
-def _settle_in_tasks(items: DataFrame, group_limit: int) -> DataFrame:
-    """Settle small groups, many to a call so that Python is not entered once per group."""
-    n_calls = max(items.count() // group_limit + 1, items.sparkSession.sparkContext.defaultParallelism)
-    calls = items.withColumn("call", F.pmod(F.xxhash64("component"), F.lit(n_calls))).drop("component", "size")
+def _settle_in_tasks(items: DataFrame) -> DataFrame:
+    n_calls = max(items.count() // CALL_SIZE, items.sparkSession.sparkContext.defaultParallelism)
+    calls = items.selectExpr(f"pmod(xxhash64(component), {n_calls}) AS call", "id", "name", "right_name", "distance")
     return calls.groupBy("call").applyInArrow(_serve_in_order, _PAIRS)
 
 
 def _serve_in_order(items: pa.Table) -> pa.Table:
     """At each distance in turn, let each free left row, in id order, take its lowest free right row."""
     queues, partners = defaultdict(deque), defaultdict(lambda: defaultdict(list))
-    for item in items.sort_by("id").to_pylist():
-        if item["id"] is None:
-            partners[item["distance"]][item["left_name"]].append(queues[item["right_name"]])
+    columns = items.sort_by("id").select(["id", "name", "right_name", "distance"]).to_pydict()
+    for row_id, name, right_name, distance in zip(*columns.values(), strict=True):
+        if row_id is None:
+            partners[distance][name].append(queues[right_name])
         else:
-            queues[item["name"]].append(item["id"])
+            queues[name].append(row_id)
     pairs = []
     for distance, options in sorted(partners.items()):
         waiting = sorted((queues[name][0], name) for name in options if queues[name])

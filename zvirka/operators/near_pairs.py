@@ -107,7 +107,8 @@ def _block_levels(names: DataFrame, edits: int, budget: int) -> Iterator[tuple[D
         yield _join_blocks(blocks, to_cut, "anti", few), oversize
         if not n_to_cut:
             return
-        members = materialize(_join_blocks(blocks, to_cut, "semi", few).drop("_cuttable"))
+        # Within a run of one character, several shifts give the same member. Its copies must not multiply per level.
+        members = materialize(_join_blocks(blocks, to_cut, "semi", few).drop("_cuttable").distinct())
         names = _join_blocks(members, materialize(_boilerplate(members)), "inner", few)
 
 

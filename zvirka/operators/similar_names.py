@@ -40,12 +40,14 @@ def most_similar(left: DataFrame, right: DataFrame, min_similarity: float, trees
         "tree",
         f"substr(hashes || hashes, 1 + pmod(tree, {MIN_HASHES}), {LABEL_LENGTH}) AS label",
         "id",
-        "if(is_left, NULL, id) AS partner_id",
+        "if(is_left, NULL, struct(tree, id)) AS offer",
     )
     candidates = (
-        nearest_values(labelled, ["tree", "label", "id"], "partner_id")
-        .where("partner_id IS NULL")
-        .selectExpr("id", "explode(array(before, after)) AS partner_id")
+        nearest_values(labelled, ["tree", "label", "id"], "offer")
+        .where("offer IS NULL")
+        .selectExpr("tree", "id", "inline(array(before, after)) AS (partner_tree, partner_id)")
+        .where("tree = partner_tree")
+        .select("id", "partner_id")
         .distinct()
     )
     partners = names.where("NOT is_left").selectExpr("id AS partner_id", "name AS partner")

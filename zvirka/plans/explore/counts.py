@@ -9,7 +9,7 @@ from zvirka.functions.numbers import money_total
 from zvirka.operators.profile import uniqueness
 from zvirka.plans.construction import is_housing_permit
 from zvirka.plans.mobility import home_region, with_frequencies
-from zvirka.plans.payroll import salaries, with_clean_name
+from zvirka.plans.payroll import clean_ledger, salaries
 from zvirka.plans.procurement import public_institutions, with_code
 from zvirka.sources.tables import read_table
 
@@ -42,7 +42,7 @@ def salary_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payroll_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned name on the payroll, once."""
-    return with_clean_name(salaries(read_table(spark, data_dir, "expenses"))).select("name").distinct()
+    return clean_ledger(salaries(read_table(spark, data_dir, "expenses"))).select("name").distinct()
 
 
 def public_code_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def _buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ledgers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    paid, donated = map(payroll.with_clean_name, payroll.read_ledgers(spark, data_dir))
+    paid, donated = map(payroll.clean_ledger, payroll.read_ledgers(spark, data_dir))
     return paid.select("payment_id", "name", "amount"), donated.select("donation_id", "name", "amount")
 
 

@@ -33,7 +33,7 @@ def salaries(expenses: DataFrame) -> DataFrame:
     return expenses.where(F.col("purpose") == SALARY)
 
 
-def with_clean_name(ledger: DataFrame) -> DataFrame:
+def clean_ledger(ledger: DataFrame) -> DataFrame:
     """The ledger with its ``name`` cleaned."""
     return ledger.withColumn("name", clean_person_name(F.col("name")))
 
@@ -51,8 +51,8 @@ def link_ledgers(paid: DataFrame, donated: DataFrame) -> Linkage:
 
 def _sides(paid: DataFrame, donated: DataFrame) -> tuple[DataFrame, DataFrame]:
     return (
-        with_clean_name(paid).selectExpr("name AS salary_name", "amount AS received"),
-        with_clean_name(donated).selectExpr("name AS donor_name", "amount AS given"),
+        clean_ledger(paid).selectExpr("name AS salary_name", "amount AS received"),
+        clean_ledger(donated).selectExpr("name AS donor_name", "amount AS given"),
     )
 
 
@@ -133,7 +133,7 @@ def shared_ledger_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def donations_by_salaried(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the donations made under a cleaned name that is on the payroll."""
-    paid, donated = map(with_clean_name, read_ledgers(spark, data_dir))
+    paid, donated = map(clean_ledger, read_ledgers(spark, data_dir))
     return lookup_join(donated.drop("received_at"), paid, "name", "semi")
 
 
@@ -210,7 +210,7 @@ def foreign_script_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_ledger_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate from one scan, without shuffling any name, how many cleaned names payroll and donors share."""
-    paid, donated = (with_clean_name(ledger).select("name") for ledger in read_ledgers(spark, data_dir))
+    paid, donated = (clean_ledger(ledger).select("name") for ledger in read_ledgers(spark, data_dir))
     # A theta sketch ignores null and empty text by itself.
     sketches = stack_tables({"paid": paid, "donated": donated}, "ledger").selectExpr(
         f"theta_sketch_agg(if(ledger = 'paid', name, NULL), {THETA_BITS}) AS paid",

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zvirka import __version__
-from zvirka.concurrency import side_by_side
+from zvirka.concurrency import once, side_by_side
 from zvirka.plans import construction, mobility, payroll, procurement
 from zvirka.sources.files import file_listing
 from zvirka.sources.sinks import output_folder, read_written, write_table
@@ -62,25 +62,23 @@ def run_all_analyses(spark: SparkSession, data_dir: str, out_dir: str | None = N
     kept = [result for result, _, stored in receipts(list(INPUTS)).collect() if stored == fingerprint(result)]
     log.info("up to date: %s", ", ".join(kept) or "nothing")
     publish(kept)
-    builders = _builders(inputs, [result for result in INPUTS if result not in kept])
-    side_by_side(spark, {result: partial(produce, result, build) for result, build in builders.items()})
+    due = {result: build for result, build in _builders(inputs).items() if result not in kept}
+    side_by_side(spark, {result: partial(produce, result, build) for result, build in due.items()})
     return publish(list(INPUTS))
 
 
-def _builders(inputs: dict[str, DataFrame], due: list[str]) -> dict[str, Callable[[], DataFrame]]:
-    """How to build each result that is due. The four that rest on the procurement linkage share it."""
-    needs_linkage = any("tenders" in INPUTS[result] for result in due)
-    linkage = procurement.link_procurement(inputs["institutions"], inputs["tenders"]) if needs_linkage else None
+def _builders(inputs: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+    """How to build each result. The four that rest on the procurement linkage share it."""
+    linkage = once(lambda: procurement.link_procurement(inputs["institutions"], inputs["tenders"]))
     ledgers = payroll.salaries(inputs["expenses"]), inputs["donations"]
-    exams, admissions = inputs["exams"], inputs["admissions"]
+    permits, exams, admissions = inputs["permits"], inputs["exams"], inputs["admissions"]
     takers = mobility.exam_takers(exams)
-    builders = {
-        "procurement_linkage": lambda: procurement.link_table(linkage),
-        "unlinked_institutions": lambda: procurement.unlinked_names(linkage),
-        "procurement_chart_data": lambda: procurement.chart_table(linkage.links()),
-        "construction_ranking": lambda: construction.ranking_tables(linkage, inputs["permits"])["construction_ranking"],
+    return {
+        "procurement_linkage": lambda: procurement.link_table(linkage()),
+        "unlinked_institutions": lambda: procurement.unlinked_names(linkage()),
+        "procurement_chart_data": lambda: procurement.chart_table(linkage().links()),
+        "construction_ranking": lambda: construction.ranking_tables(linkage(), permits)["construction_ranking"],
         "payroll_donor_overlap": lambda: payroll.overlap_totals(payroll.link_ledgers(*ledgers)),
         "ambiguous_exam_takers": lambda: mobility.ambiguous_takers(exams, admissions),
         "regional_mobility": lambda: mobility.mobility_table(mobility.regional_counts(takers, admissions)),
     }
-    return {result: builders[result] for result in due}

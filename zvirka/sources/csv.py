@@ -73,7 +73,7 @@ class CsvExports:
         layout = self.layouts[dataset]
 
         def value(position: int, kind: str) -> Column:
-            text = layout.read_text(F.expr(f"fields[places[{position}]]"))
+            text = layout.read_text(F.expr(f"get(fields, get(places, {position}))"))
             return _NUMBER_PARSERS[kind](text) if kind in _NUMBER_PARSERS else text.try_cast(kind)
 
         values = [value(position, kind).alias(name) for position, (name, kind) in enumerate(layout.columns.items())]

@@ -12,6 +12,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or []]
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder rather than a file."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.getFileStatus(hadoop_path).isDirectory()
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files in a folder."""
     file_system, hadoop_path = _locate(spark, path)

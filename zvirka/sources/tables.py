@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zvirka.concurrency import side_by_side
 from zvirka.functions.logic import quoted
-from zvirka.sources.files import total_bytes
+from zvirka.sources.files import is_folder, total_bytes
 
 EXAM_SCORES = (
     "ukrball100",
@@ -134,8 +134,10 @@ def read_for_heavy_work(spark: SparkSession, data_dir: str, table: str) -> DataF
 def read_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
     """``read_table`` as a stream that takes up each of the table's files once."""
     reader = spark.readStream.schema(_checked_schema(spark, data_dir, table))
-    # A plain path has to be a folder. A pattern may match a single file as well.
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(table_path(data_dir, f"{{{table}}}"))
+    path = table_path(data_dir, table)
+    # The file source takes a single file only if it is given as a pattern.
+    source = path if is_folder(spark, path) else table_path(data_dir, f"{{{table}}}")
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
 def check_columns(df: DataFrame, table: str) -> None:

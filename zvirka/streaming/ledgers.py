@@ -10,7 +10,7 @@ from zvirka.functions.text import has_text
 from zvirka.operators.columns import stack_tables
 from zvirka.operators.linkage import fuzzy_link
 from zvirka.operators.skew import spread_join
-from zvirka.plans.payroll import MAX_DISTANCE, salaries, with_clean_name
+from zvirka.plans.payroll import MAX_DISTANCE, clean_ledger, salaries
 from zvirka.scratch import materialize
 from zvirka.sources.batches import BatchTable
 from zvirka.sources.sinks import output_folder
@@ -25,7 +25,7 @@ PAIRS = "payment_id bigint, donation_id bigint, name string, days_after int"
 
 def _payroll(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned ``name`` that was ever paid a salary."""
-    names = with_clean_name(salaries(read_table(spark, data_dir, "expenses"))).select("name").distinct()
+    names = clean_ledger(salaries(read_table(spark, data_dir, "expenses"))).select("name").distinct()
     return materialize(names).where(has_text(F.col("name")))
 
 
@@ -44,7 +44,7 @@ def stream_donation_screening(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Append to the table ``alerts`` each donation whose donor's name is, or is near, a name on the payroll."""
-    donations = with_clean_name(read_stream(spark, data_dir, "donations", files_per_batch))
+    donations = clean_ledger(read_stream(spark, data_dir, "donations", files_per_batch))
     payroll = _payroll(spark, data_dir).toDF("salary_name")
     folder = output_folder(spark, out_dir)
     alerts = BatchTable(spark, f"{folder}/alerts", ALERTS)
@@ -68,7 +68,7 @@ def stream_monthly_overlap(
 
     def add(arrived: DataFrame, batch: int) -> None:
         by_donor = (
-            with_clean_name(arrived)
+            clean_ledger(arrived)
             .groupBy("name", F.trunc("paid_on", "month").alias("month_start"))
             .agg(F.count("*").alias("n"), money_total(F.col("amount")).alias("given"))
         )
@@ -102,9 +102,14 @@ def stream_salary_then_donation(
     pairs = BatchTable(spark, f"{folder}/salary_then_donation", PAIRS)
 
     def pair(arrived: DataFrame, batch: int) -> None:
-        new, old = entries.write(batch, arrived.where(has_text(F.col("name")))), entries.read(before=batch)
+        new = entries.write(batch, arrived.where(has_text(F.col("name"))))
+        # This range reaches the scan, which then skips the stored batches of other times.
+        days = new.selectExpr(f"min(day) - {within_days}", f"max(day) + {within_days}").first()
+        old = entries.read(before=batch).where(F.col("day").between(*days))
         found = _gifts_after_pay(new, new.union(old), within_days).union(_gifts_after_pay(old, new, within_days))
-        pairs.write(batch, found.distinct().join(pairs.read(before=batch), found.columns, "anti"))
+        found = materialize(found.distinct())
+        known = pairs.read(before=batch).join(found, found.columns, "semi")
+        pairs.write(batch, found.join(known, found.columns, "anti"))
 
     drain(first_arrivals(stack_tables(dated, "ledger")), folder, pair)
     return pairs.read()
@@ -131,5 +136,5 @@ def _gifts_after_pay(pay_entries: DataFrame, gift_entries: DataFrame, within_day
 
 
 def _entries(ledger: DataFrame, id_column: str) -> DataFrame:
-    dated = with_clean_name(ledger.where("paid_on IS NOT NULL"))
+    dated = clean_ledger(ledger.where("paid_on IS NOT NULL"))
     return dated.selectExpr(f"{id_column} AS id", "name", "unix_date(paid_on) AS day")
