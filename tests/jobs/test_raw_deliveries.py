@@ -1,7 +1,9 @@
 """The jobs on raw deliveries must give what plain readers followed by the analyses' SQL give."""
 
+import os
 import re
 from collections import Counter
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +13,7 @@ from tests.support import assert_matches_sql, assert_rows, deliver, load, tuples
 from tests.workbooks import row, workbook
 from zvirka.plans import construction_sql, from_raw, ingest, mobility_sql, payroll_sql, procurement_sql
 from zvirka.sources.deliveries import AMOUNT_HEADING, CSV_LAYOUTS, NAME_HEADING, PURPOSE_HEADING
+from zvirka.sources.tables import read_table
 from zvirka.streaming.exports import stream_csv_ingest
 
 
@@ -123,3 +126,21 @@ def test_ledgers_survive_being_put_into_workbooks(spark, small_data, tmp_path):
     assert [entry["workbook_id"] for entry in written(tmp_path / "out/quarantine")] == [1]
     trimmed_purpose = payroll_sql.PAYROLL_DONOR_OVERLAP.replace("WHERE purpose =", "WHERE trim(purpose) =")
     assert_matches_sql(from_raw.payroll_donor_overlap_from_workbooks(spark, data_dir), trimmed_purpose, data_dir)
+
+
+def test_loose_files_become_the_delivery_tables(spark, small_data, tmp_path):
+    tables = {"csv_files": "csv", "workbooks": "xlsx", "registry_responses": "json"}
+    expected = {table: [] for table in tables}
+    for table, extension in tables.items():
+        for number, *folder, _, content in tuples(load(small_data, table)):
+            if content:
+                path = tmp_path.joinpath("raw", *folder, f"{number}.{extension}")
+                path.parent.mkdir(parents=True, exist_ok=True)
+                path.write_bytes(content if isinstance(content, bytes) else content.encode())
+                os.utime(path, (86_400, 86_400))
+                expected[table].append((*folder, datetime(1970, 1, 2), content))
+    counts = ingest.collect_deliveries(spark, str(tmp_path / "raw"), str(tmp_path / "tables"))
+    assert_rows(counts, [(table, len(rows)) for table, rows in expected.items()])
+    for table, rows in expected.items():
+        stored = read_table(spark, str(tmp_path / "tables"), table)
+        assert_rows(stored.drop(stored.columns[0]), rows)

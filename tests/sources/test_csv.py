@@ -6,7 +6,7 @@ import pytest
 
 from tests.brute_force import random_text
 from tests.support import assert_rows, frame
-from zvirka.sources.csv import Layout, load_exports, parse_exports, read_csv, trimmed
+from zvirka.sources.csv import Layout, parse_exports, read_csv, trimmed
 
 LAYOUTS = {"notes": Layout({"code": "string", "note": "string"})}
 
@@ -89,5 +89,3 @@ def test_files_on_disk(spark, tmp_path):
     expected = [("007", 'a "b",\nc', 1), ("008", None, 2)]
     assert_rows(read_csv(spark, str(tmp_path), {"code": "string"}), expected)
     assert [row.code for row in read_csv(spark, str(tmp_path)).collect()] == [7, 8]
-    exports = parse_exports(load_exports(spark, str(tmp_path), "notes"), LAYOUTS)
-    assert_rows(exports.records("notes").drop("file_id"), [row[:2] for row in expected])

@@ -6,7 +6,8 @@ interchangeable and get used up in id order, so the work is done on names with q
 
 * Equal names are paired rank by rank.
 * The remaining names fall into groups that compete for each other. A group of bounded size is settled in one task.
-* A larger group is worn down by joins that accept the pairs which no rival can take away, until it falls apart.
+* A larger group is worn down by joins that accept the pairs which no rival can take away, until it falls apart. One
+  very frequent name on each side takes a few passes. Several on both sides, with interleaved ids, take very many.
 """
 
 import heapq

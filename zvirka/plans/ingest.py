@@ -6,8 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zvirka.operators.columns import stack_tables
 from zvirka.sources.csv import CsvExports
-from zvirka.sources.deliveries import CSV_LAYOUTS, read_exports, read_registry_answers, read_workbooks
+from zvirka.sources.deliveries import CSV_LAYOUTS, gather_files, read_exports, read_registry_answers, read_workbooks
 from zvirka.sources.sinks import write_tables
 
 
@@ -15,6 +16,17 @@ def _load(exports: CsvExports, dataset: str, out_dir: str | None) -> DataFrame:
     return write_tables({dataset: exports.records(dataset), "quarantine": exports.quarantine()}, out_dir)[dataset]
 
 
+def collect_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pack loose CSV, workbook and JSON files into input tables for the jobs on raw deliveries, and count them.
+
+    Here ``data_dir`` holds one folder per dataset or ledger, such as ``tenders/2018.csv`` or ``expenses/may.xlsx``.
+    """
+    tables = gather_files(spark, data_dir)
+    written = write_tables({f"{table}.parquet": df for table, df in tables.items()}, out_dir)
+    counts = {table: written[f"{table}.parquet"].selectExpr("count(*) AS n_files") for table in tables}
+    return stack_tables(counts, "table_name")
+
+
 def csv_scan_tenders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the hand-typed procurement exports into the table ``tenders``, with each name exactly as written."""
     return _load(read_exports(spark, data_dir, "tenders"), "tenders", out_dir)

@@ -48,15 +48,19 @@ def _refresh(spark: SparkSession, data_dir: str, folder: str) -> tuple[KeyedTabl
     registry = stored_registry(spark, folder)
     start = {"university_edrpou": restore_leading_zeros(F.col("university_edrpou")), "origin": F.lit(None).cast(ORIGIN)}
     registry.merge(0, institutions.withColumns(start))
+    taken = materialize(_newer_records(answers.items.where("university_id IS NOT NULL"), registry.read()))
+    registry.merge(registry.last_batch() + 1, taken.drop("outcome"), withdraw=taken)
+    return registry, taken
+
 
+def _newer_records(fetched: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each institution's newest fetched record, unless the stored one is as new, with the ``outcome`` of taking it."""
     values = f"struct({', '.join(REGISTRY_COLUMNS)})"
-    newest = (
-        answers.items.where("university_id IS NOT NULL")
-        .groupBy("university_id")
-        .agg(F.expr(f"max(struct(struct(fetched_at, response_id, item_no) AS origin, {values} AS values)) AS new"))
+    newest = fetched.groupBy("university_id").agg(
+        F.expr(f"max(struct(struct(fetched_at, response_id, item_no) AS origin, {values} AS values)) AS new")
     )
-    stored = registry.read().selectExpr("university_id", "origin", f"{values} AS values")
-    taken = materialize(
+    stored = registry.selectExpr("university_id", "origin", f"{values} AS values")
+    return (
         newest.join(stored, "university_id", "left")
         .where("origin IS NULL OR origin < new.origin")
         .selectExpr(
@@ -67,8 +71,6 @@ def _refresh(spark: SparkSession, data_dir: str, folder: str) -> tuple[KeyedTabl
                     ELSE 'updated' END AS outcome""",
         )
     )
-    registry.merge(registry.last_batch() + 1, taken.drop("outcome"), withdraw=taken)
-    return registry, taken
 
 
 def registry_refresh_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

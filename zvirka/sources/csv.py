@@ -179,12 +179,6 @@ def _fields(record: str) -> str:
              ELSE transform({fields}, field -> replace(field, '""', '"')) END"""
 
 
-def load_exports(spark: SparkSession, path: str, dataset: str) -> DataFrame:
-    """The files under ``path`` as input for ``parse_exports``, with their paths as ids."""
-    files = spark.read.text(path, wholetext=True)
-    return files.select("_metadata.file_path", F.lit(dataset), "value").toDF("file_id", "dataset", "content")
-
-
 def read_csv(
     spark: SparkSession, path: str, types: Mapping[str, str] | None = None, *, multi_line: bool = True
 ) -> DataFrame:

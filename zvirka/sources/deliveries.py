@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from zvirka.functions.text import trim_space
 from zvirka.sources.csv import CsvExports, Layout, parse_exports, trimmed
 from zvirka.sources.json import JsonAnswers, parse_answers
-from zvirka.sources.tables import ADMISSION_SCORES, MONEY, SCHEMAS, read_for_heavy_work
+from zvirka.sources.tables import ADMISSION_SCORES, MONEY, SCHEMAS, read_table
 from zvirka.sources.xlsx import read_sheets
 
 CSV_LAYOUTS = {
@@ -51,22 +51,41 @@ class Ledgers:
     quarantine: DataFrame
 
 
+def gather_files(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
+    """The loose files under ``raw_dir`` as the tables ``csv_files``, ``workbooks`` and ``registry_responses``.
+
+    The extension decides the table, and the folder that a file lies in names its dataset or ledger. Text is UTF-8.
+    """
+
+    def files(extension: str) -> DataFrame:
+        reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"*.{extension}")
+        return reader.load(raw_dir).selectExpr(
+            "xxhash64(path) AS id",
+            "split_part(path, '/', -2) AS folder",
+            "convert_timezone('UTC', modificationTime) AS time",
+            "content" if extension == "xlsx" else "make_valid_utf8(string(content))",
+        )
+
+    tables = {"csv_files": files("csv"), "workbooks": files("xlsx"), "registry_responses": files("json").drop("folder")}
+    return {table: df.toDF(*SCHEMAS[table]) for table, df in tables.items()}
+
+
 def read_exports(
     spark: SparkSession, data_dir: str, *datasets: str, layouts: Mapping[str, Layout] = CSV_LAYOUTS
 ) -> CsvExports:
     """Parse the CSV exports of the named datasets, or all exports if none is named."""
-    files = read_for_heavy_work(spark, data_dir, "csv_files")
+    files = read_table(spark, data_dir, "csv_files")
     return parse_exports(files.where(F.col("dataset").isin(*datasets)) if datasets else files, layouts)
 
 
 def read_registry_answers(spark: SparkSession, data_dir: str) -> JsonAnswers:
     """Flatten the saved answers of the registry into institutions."""
-    return parse_answers(read_for_heavy_work(spark, data_dir, "registry_responses"), REGISTRY_LEAVES)
+    return parse_answers(read_table(spark, data_dir, "registry_responses"), REGISTRY_LEAVES)
 
 
 def read_workbooks(spark: SparkSession, data_dir: str) -> Ledgers:
     """Parse the ledger workbooks."""
-    return parse_ledgers(read_for_heavy_work(spark, data_dir, "workbooks"))
+    return parse_ledgers(read_table(spark, data_dir, "workbooks"))
 
 
 def parse_ledgers(workbooks: DataFrame) -> Ledgers:

@@ -92,6 +92,8 @@ SCHEMAS: dict[str, dict[str, str]] = {
 # Other stored types that the Parquet reader turns into the declared one without loss.
 READABLE_AS = {"bigint": ("int", "smallint", "tinyint"), "double": ("float",), TIME: ("timestamp",)}
 
+# Tables whose rows take far longer to process than to shuffle.
+HEAVY_ROWS = ("csv_files", "workbooks", "registry_responses", "reviewed_pairs")
 # Spark's default size of a file split.
 SPLIT_BYTES = 128 * 2**20
 
@@ -112,7 +114,8 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The declared columns of a table, after checking that it has them."""
-    return spark.read.schema(_checked_schema(spark, data_dir, table)).parquet(table_path(data_dir, table))
+    rows = spark.read.schema(_checked_schema(spark, data_dir, table)).parquet(table_path(data_dir, table))
+    return _spread_heavy_rows(rows, data_dir, table)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> tuple[DataFrame, ...]:
@@ -120,24 +123,13 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> tuple[DataF
     return tuple(side_by_side(spark, {table: partial(read_table, spark, data_dir, table) for table in tables}).values())
 
 
-def read_for_heavy_work(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """``read_table`` for rows that each take long to process.
-
-    A table too small to give every core a file split of its own is shuffled across them by its first column.
-    """
-    rows, cores = read_table(spark, data_dir, table), spark.sparkContext.defaultParallelism
-    if total_bytes(spark, table_path(data_dir, table)) >= cores * SPLIT_BYTES:
-        return rows
-    return rows.repartition(cores, rows.columns[0])
-
-
 def read_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
     """``read_table`` as a stream that takes up each of the table's files once."""
     reader = spark.readStream.schema(_checked_schema(spark, data_dir, table))
     path = table_path(data_dir, table)
     # The file source takes a single file only if it is given as a pattern.
     source = path if is_folder(spark, path) else table_path(data_dir, f"{{{table}}}")
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    return _spread_heavy_rows(reader.option("maxFilesPerTrigger", files_per_batch).parquet(source), data_dir, table)
 
 
 def check_columns(df: DataFrame, table: str) -> None:
@@ -155,3 +147,12 @@ def check_columns(df: DataFrame, table: str) -> None:
 def _checked_schema(spark: SparkSession, data_dir: str, table: str) -> str:
     check_columns(spark.read.parquet(table_path(data_dir, table)), table)
     return ddl(SCHEMAS[table])
+
+
+def _spread_heavy_rows(rows: DataFrame, data_dir: str, table: str) -> DataFrame:
+    """Shuffle a table of ``HEAVY_ROWS`` over all cores if it is too small to give each a file split of its own."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if table in HEAVY_ROWS and total_bytes(spark, table_path(data_dir, table)) < cores * SPLIT_BYTES:
+        return rows.repartition(cores, rows.columns[0])
+    return rows

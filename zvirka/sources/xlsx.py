@@ -16,7 +16,6 @@ from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from zvirka.scratch import materialize
 from zvirka.workers import ship_by_value
@@ -65,9 +64,9 @@ def read_sheets(workbooks: DataFrame) -> Sheets:
         "string(NULL) AS reason",
     ).schema
     decoded = materialize(workbooks.mapInArrow(_decode, schema))
-    quarantine = decoded.where("reason IS NOT NULL").drop("sheet_row", "cells")
+    quarantine = materialize(decoded.where("reason IS NOT NULL").drop("sheet_row", "cells").hint("rebalance"))
     # Damage can come to light after a workbook's first rows have gone out.
-    rows = decoded.where(F.col("reason").isNull()).drop("reason").join(quarantine, identity.columns, "anti")
+    rows = decoded.where("reason IS NULL").drop("reason").join(quarantine, identity.columns, "anti")
     return Sheets(rows, quarantine)
 
 

@@ -24,6 +24,7 @@ def drain(stream: DataFrame, folder: str, process: Callable[[DataFrame, int], No
 
     def land(batch: DataFrame, number: int) -> None:
         # Once landed, a batch can be read repeatedly, and by the caller's session, where adaptive execution is on.
+        # Landing also makes a replayed batch update the stream's state when the stored tables skip it.
         process(materialize(batch, spark), number)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
