@@ -25,10 +25,13 @@ from zvirka.functions.text import common_prefix_length, common_suffix_length
 from zvirka.operators.skew import key_sizes, spread_join
 from zvirka.scratch import materialize
 
-# No block that can still be cut is left with more comparisons than this. Each is a few XORs and bit counts.
-BLOCK_BUDGET = 16_000_000
-# Once one block forces another level of cutting, it pays to take along those above this share of the budget.
-CROWDED_SHARE = 1 / 32
+# Work is counted in comparisons of two sketches, each a few XORs and bit counts.
+# A block with more work than this is crowded: cutting its names again is cheaper than comparing them.
+CROWDED_WORK = 500_000
+# A level of cutting also has a fixed price. It is paid once the crowded blocks together have this much work,
+LEVEL_WORK = 400_000_000
+# or once a single one would keep a task busy for seconds.
+BLOCK_BUDGET = 80_000_000
 # Crowded blocks have hundreds of members, so one name in this many is enough to find them.
 SIZE_SAMPLE = 16
 # Up to this many crowded blocks, at three numbers each, are broadcast. More are joined through a shuffle.
@@ -88,18 +91,19 @@ def _side(blocks: DataFrame, columns: list[str], prefix: str) -> DataFrame:
 
 
 def _block_levels(names: DataFrame, edits: int, budget: int) -> Iterator[tuple[DataFrame, DataFrame | None]]:
-    """Cut until every block is within the budget or cannot be cut.
+    """Cut until the crowded blocks that are left are not worth it or cannot be cut.
 
     Yields, per level of cutting, the names in the blocks that are settled there, and the sizes of the crowded
     ones among them. Such a block holds names that differ in a handful of characters only, so its real pairs are
     many too, and it is joined in tiles.
     """
     while True:
-        blocks, sizes = _cut(names, edits), _estimate_sizes(names, edits)
-        if sizes.where(f"work > {budget}").isEmpty():
+        blocks = _cut(names, edits)
+        crowded = _estimate_sizes(names, edits).where(f"work > {min(CROWDED_WORK, budget)}")
+        if not crowded.selectExpr(f"sum(work) > {LEVEL_WORK} OR max(work) > {budget}").first()[0]:
             yield blocks, None
             return
-        crowded = materialize(sizes.where(f"work > {budget * CROWDED_SHARE}"))
+        crowded = materialize(crowded)
         oversize = key_sizes(crowded.where("NOT _cuttable"), ["_block"], "n_left", "n_right")
         to_cut = crowded.where("_cuttable").selectExpr("_block", "n_left + n_right AS n_names")
         n_to_cut = to_cut.count()
