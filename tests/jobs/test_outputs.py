@@ -10,6 +10,8 @@ from tests.brute_force import accept_in_order
 from tests.support import assert_rows, deliver, load, run_sql, tuples, written
 from zvirka import cli
 from zvirka.plans import construction, link_quality, mobility, payroll, procurement, procurement_sql, scores
+from zvirka.plans.explore import rows_sql
+from zvirka.plans.explore.rows import donations_to_audit, largest_buyers_first
 from zvirka.sources.csv import read_csv
 from zvirka.sources.tables import SchemaError
 
@@ -109,6 +111,25 @@ def test_the_assignment_follows_the_order_of_the_candidates(spark, awkward_data)
     assert_rows(procurement.one_to_one_assignment(spark, awkward_data), accept_in_order(candidates))
 
 
+def test_normalising_reports_the_unparsable_scores(spark, tmp_path):
+    deliver(tmp_path, "exams", [{"ukrball100": "1,2,3", "mathball100": "null"}])
+    scores.normalise_scores(spark, deliver(tmp_path, "admissions", [{"math": ""}]), str(tmp_path / "out"))
+    report = written(tmp_path / "out/score_report")
+    unparsable = {row["column_name"]: row["commonest_bad"] for row in report if row["n_unparsable"]}
+    assert unparsable == {"ukrball100": "1,2,3", "math": ""}
+
+
+def test_buyers_are_sorted_with_ties_in_list_order_and_missing_spend_last(spark, awkward_data):
+    expected = run_sql(rows_sql.LARGEST_BUYERS_FIRST, awkward_data)["tender_row"].to_pylist()
+    assert [row.tender_row for row in largest_buyers_first(spark, awkward_data).collect()] == expected
+
+
+def test_the_donations_to_audit_are_real_rows(spark, awkward_data):
+    sample = Counter(tuples(donations_to_audit(spark, awkward_data)))
+    assert sample.total() == 200
+    assert sample <= Counter(tuples(load(awkward_data, "donations").drop_columns("received_at")))
+
+
 def test_the_command_line_runs_jobs_with_their_options(spark, small_data, tmp_path):
     cli.main(["head_rows", small_data, str(tmp_path), "--size", "2"])
     assert [row["tender_row"] for row in written(tmp_path / "head_rows")] == [1, 2]

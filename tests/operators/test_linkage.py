@@ -1,3 +1,5 @@
+import pytest
+
 from tests.support import assert_rows, frame
 from zvirka.operators.linkage import cascade_link, fuzzy_join, self_link
 from zvirka.operators.unique_link import merge_copies, unique_link, unique_link_counts
@@ -23,6 +25,12 @@ def test_the_cascade_tries_edits_only_where_equality_fails(spark):
     assert_rows(linkage.unmatched_right_names(), [("театр опери", 1)])
 
 
+def test_tables_with_a_column_in_common_are_refused(spark):
+    names = frame(spark, "name string", ["ліцей"])
+    with pytest.raises(ValueError, match="both tables have the columns name"):
+        cascade_link(names, names, "name", "name")
+
+
 def test_frequent_names_are_one_pair_until_rows_are_asked_for(spark):
     left = spark.range(600).selectExpr("id AS left_id", "'ліцей' AS a")
     right = spark.range(500).selectExpr("id AS right_id", "'ліцеї' AS b")

@@ -143,6 +143,8 @@ def name_census(
     left: DataFrame, right: DataFrame, left_name: str, right_name: str, totals: Sequence[Column] = ()
 ) -> DataFrame:
     """One stored row per ``name`` in either table: ``n_left``, ``n_right`` and ``totals`` over both tables' rows."""
+    if shared := sorted(set(left.columns) & set(right.columns)):
+        raise ValueError(f"both tables have the columns {', '.join(shared)}: rename them, or use fuzzy_join")
     rows = left.selectExpr("*", f"{quoted(left_name)} AS _name", "true AS _is_left").unionByName(
         right.selectExpr("*", f"{quoted(right_name)} AS _name", "false AS _is_left"), allowMissingColumns=True
     )
