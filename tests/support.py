@@ -78,10 +78,8 @@ def written(path: Path) -> list[dict]:
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL with the folder's tables as views."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(data_dir) / f"{table}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

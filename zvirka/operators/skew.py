@@ -8,11 +8,11 @@ under each is cut into tiles that are joined apart from each other.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zvirka.functions.logic import column
@@ -100,30 +100,38 @@ def _join_tiles(left: DataFrame, right: DataFrame, keys: dict[str, str], how: st
         grids = {key: (left_parts, 1) for key, (left_parts, _) in grids.items() if left_parts > 1}
     if not grids:
         return equi_join(left, right, keys, how)
-    multiplies = any(right_parts > 1 for _, right_parts in grids.values())
-    if multiplies and how == "left":
-        # A left row meets several tiles, and no single tile can tell that it has no partner at all.
-        matched, unmatched = (_join_tiles(left, right, keys, part, grids) for part in ("inner", "anti"))
-        padding = [F.lit(None)] * (len(matched.columns) - len(left.columns))
-        return matched.union(unmatched.select("*", *padding))
-
-    rows = [{"_hot_key": key, "_left_parts": a, "_right_parts": b} for key, (a, b) in grids.items()]
-    grid = F.broadcast(left.sparkSession.createDataFrame(pa.Table.from_pylist(rows)))
-    left = _assign_tiles(left, keys, grid, own="_left", other="_right")
-    right = _assign_tiles(right, keys.values(), grid, own="_right", other="_left")
-    if multiplies:
-        # A broadcast join would produce all tiles in the few tasks that read the other side.
-        right = right.hint("merge")
+    grid = _grid_table(left.sparkSession, grids)
     tile = {"_left_part": "_left_part", "_right_part": "_right_part"}
-    return equi_join(left, right, keys | tile, how).drop(*tile)
+    left_tiles = _assign_tiles(left, keys, grid, own="_left", other="_right")
+    right_tiles = _assign_tiles(right, keys.values(), grid, own="_right", other="_left")
+    if all(right_parts == 1 for _, right_parts in grids.values()):
+        return equi_join(left_tiles, right_tiles, keys | tile, how).drop(*tile)
+
+    # A broadcast join would produce all tiles in the few tasks that read the other side.
+    right_tiles = right_tiles.withColumn("_matched", F.lit(True)).hint("merge")
+    joined = equi_join(left_tiles, right_tiles, keys | tile, how)
+    if how == "left":
+        # A hot left row meets several tiles, and an empty one cannot tell whether the others hold a partner.
+        hot_keys = right.join(grid, _fingerprint(keys.values()) == F.col("_hot_key"), "semi")
+        present = hot_keys.select(*map(column, keys.values()), F.lit(True).alias("_present")).distinct()
+        joined = equi_join(joined, F.broadcast(present), keys, "left")
+        joined = joined.where("_matched OR _present IS NULL AND _right_part = 0")
+    return joined.drop(*tile, "_matched", "_present")
+
+
+def _grid_table(spark: SparkSession, grids: Grids) -> DataFrame:
+    rows = json.dumps([{"_hot_key": key, "_left_parts": a, "_right_parts": b} for key, (a, b) in grids.items()])
+    kind = "array<struct<_hot_key: bigint, _left_parts: bigint, _right_parts: bigint>>"
+    return F.broadcast(spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(rows), kind))))
 
 
 def _assign_tiles(df: DataFrame, keys: Iterable[str], grid: DataFrame, own: str, other: str) -> DataFrame:
     """Give each row one part on its own side, and a copy for each part of the other side."""
+    hashable = [column(name) for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
     # The partition number separates exact copies of a row. Unlike a random salt, it is the same on a retry.
-    salt = F.xxhash64(*map(column, df.columns), F.spark_partition_id())
+    salt = F.xxhash64(*hashable, F.spark_partition_id())
     return (
-        df.join(grid, F.xxhash64(*map(column, keys)) == F.col("_hot_key"), "left")
+        df.join(grid, _fingerprint(keys) == F.col("_hot_key"), "left")
         .withColumn(f"{own}_part", F.coalesce(F.pmod(salt, F.col(f"{own}_parts")), F.lit(0)))
         .withColumn(f"{other}_part", F.explode(F.sequence(F.lit(0), F.coalesce(f"{other}_parts", F.lit(1)) - 1)))
         .drop(*grid.columns)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import tempfile
 import threading
 import uuid
 from functools import partial
@@ -20,19 +19,23 @@ _choosing_folder = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
 
-    A local session without that setting gets a temporary folder. A cluster has to name one, because its
-    executors cannot see each other's disks.
+    Without that setting, a cluster works in its warehouse, which all executors share. A local session, which has only
+    one machine, works in ``spark.local.dir`` beside its shuffle files.
     """
     context = spark.sparkContext
     with _choosing_folder:
         if context.getCheckpointDir() is None:
-            folder = spark.conf.get(CHECKPOINT_DIR, None)
-            if folder is None and not re.fullmatch(r"local(\[.*\])?", context.master):
-                raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="zvirka-"))
+            context.setCheckpointDir(spark.conf.get(CHECKPOINT_DIR, None) or f"{_default_root(spark)}/zvirka-scratch")
     return context.getCheckpointDir()
 
 
+def _default_root(spark: SparkSession) -> str:
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        return spark.conf.get("spark.sql.warehouse.dir")
+    folders = spark.conf.get("spark.local.dir", None) or spark._jvm.System.getProperty("java.io.tmpdir")
+    return folders.split(",")[0]
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"

@@ -24,6 +24,12 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(hadoop_path).getLength()
 
 
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute URI, which means the same on every machine."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
 def file_listing(spark: SparkSession, path: str) -> tuple[int, int] | None:
     """A digest of the names, sizes and modification times of the data files under ``path``; None if it is absent."""
     if not matching_paths(spark, path):
