@@ -1,0 +1,19 @@
+"""Run a generator of rows over each partition, for the steps whose state is a Python structure."""
+
+from collections.abc import Callable, Iterable, Iterator
+
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from zvirka.llm.chunks import as_batches, as_rows
+from zvirka.workers import ship_by_value
+
+ship_by_value(__name__)
+
+
+def stream_rows(df: DataFrame, step: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
+    """Feed the rows of each partition to ``step`` as tuples. Rows travel both ways in bounded Arrow batches."""
+    columns = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(columns)
+    return df.mapInArrow(lambda batches: as_batches(step(as_rows(batches)), arrow_schema), columns)
