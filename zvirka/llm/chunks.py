@@ -10,7 +10,6 @@ from zvirka.workers import ship_by_value
 ship_by_value(__name__)
 
 CHUNK_BYTES = 4 * 2**20
-BATCH_ROWS = 10_000
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -60,24 +59,3 @@ def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES)
             end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + max_bytes, "right")) - 1)
             yield batch.slice(start, end - start)
             start = end
-
-
-def as_rows(batches: Iterable[pa.RecordBatch], step: int = 1_000) -> Iterator[tuple]:
-    """The rows of ``batches`` as tuples, converted ``step`` at a time."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, step):
-            yield from zip(*(values.to_pylist() for values in batch.slice(start, step).columns))
-
-
-def as_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """The inverse of ``as_rows``. A batch is sent off once its byte strings amount to ``CHUNK_BYTES``."""
-    blobs = [position for position, kind in enumerate(schema.types) if kind == pa.binary()]
-    held, size = [], 0
-    for row in rows:
-        held.append(row)
-        size += sum(len(row[position] or b"") for position in blobs)
-        if size >= CHUNK_BYTES or len(held) >= BATCH_ROWS:
-            yield pa.record_batch(list(map(list, zip(*held))), schema=schema)
-            held, size = [], 0
-    if held:
-        yield pa.record_batch(list(map(list, zip(*held))), schema=schema)

@@ -21,7 +21,7 @@ from xxhash import xxh3_64_intdigest
 
 from zvirka.llm.expressions import row_key, text_bytes
 from zvirka.llm.rows import short_lived_shuffles, shuffle_partitions
-from zvirka.llm.streams import stream_rows
+from zvirka.operators.row_streams import stream_rows
 from zvirka.scratch import materialize
 from zvirka.workers import ship_by_value
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from zvirka.functions.logic import column
 from zvirka.llm.expressions import let, row_key, whole_text
 from zvirka.llm.hamming import PACK_SIZE, candidate_packs, distance, even_masks
-from zvirka.llm.rows import Lookup
 from zvirka.llm.votes import BITS, vote
+from zvirka.operators.lookup import Lookup
 from zvirka.scratch import materialize
 
 # A run of letters, marks and digits.

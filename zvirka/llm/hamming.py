@@ -8,8 +8,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zvirka.llm.rows import Lookup
 from zvirka.llm.votes import BITS
+from zvirka.operators.lookup import Lookup
 from zvirka.scratch import materialize
 
 # The fingerprints of a bucket are packed into arrays of about this many.

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from zvirka.llm.chunks import cut_bytes, flat_bytes, text_chunks
 from zvirka.llm.expressions import row_key, text_bytes
 from zvirka.llm.kneser_ney import CharacterModel, Reading, estimate, read_grams, surprisals
-from zvirka.llm.rows import ROW_KEY, Lookup
+from zvirka.llm.rows import ROW_KEY
+from zvirka.operators.lookup import Lookup
 from zvirka.scratch import materialize
 from zvirka.workers import ship_by_value
 

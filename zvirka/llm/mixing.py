@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zvirka.llm.expressions import row_key
-from zvirka.llm.rows import Lookup
 from zvirka.operators.joins import equi_join
+from zvirka.operators.lookup import Lookup
 from zvirka.scratch import materialize
 
 

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from zvirka.llm.expressions import ascii_lower, let, row_key, whole_text, words
 from zvirka.llm.hamming import PACK_SIZE, candidate_packs, even_masks
-from zvirka.llm.rows import ROW_KEY, Lookup
+from zvirka.llm.rows import ROW_KEY
 from zvirka.llm.votes import BITS, vote
 from zvirka.operators.components import connected_components
+from zvirka.operators.lookup import Lookup
 from zvirka.scratch import materialize
 from zvirka.workers import ship_by_value
 

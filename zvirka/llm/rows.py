@@ -8,36 +8,14 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zvirka.functions.logic import column
 from zvirka.llm.expressions import row_key
-from zvirka.operators.joins import Keys, equi_join
-from zvirka.operators.skew import lookup_join
+from zvirka.operators.lookup import Lookup
 from zvirka.scratch import materialize
 
 ROW_KEY = ("doc_id", "text_hash")
-BROADCAST_BYTES = 16 * 2**20
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-class Lookup:
-    """A stored table of plain columns with one row per key, measured once to choose how it is joined.
-
-    Up to ``BROADCAST_BYTES`` it is broadcast. Beyond that both sides are shuffled, with the hot keys salted.
-    """
-
-    def __init__(self, table: DataFrame, on: Keys):
-        self.table, self.on = materialize(table), on
-        texts = [F.coalesce(F.octet_length(column(name)), F.lit(0)) for name, kind in table.dtypes if kind == "string"]
-        row_bytes = sum(texts, F.lit(8 * (len(table.columns) + 1)).cast("bigint"))
-        self.n_bytes = self.table.agg(F.sum(row_bytes)).first()[0] or 0
-
-    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join ``rows`` to the table. Null keys match each other."""
-        if self.n_bytes <= BROADCAST_BYTES:
-            return equi_join(rows, F.broadcast(self.table), self.on, how)
-        return lookup_join(rows, self.table, self.on, how)
-
-
 def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that are ``kept`` in ``verdicts``, which has a row for each.
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from zvirka.llm.chunks import as_batches, as_rows
+from zvirka.llm.chunks import as_batches
+from zvirka.operators.row_streams import as_rows
 from zvirka.workers import ship_by_value
 
 ship_by_value(__name__)

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from zvirka.llm.expressions import row_key, text_bytes
 from zvirka.llm.rows import ROW_KEY, short_lived_shuffles, shuffle_partitions
 from zvirka.llm.shared_windows import FAN_OUT, window_links
-from zvirka.llm.streams import stream_rows
 from zvirka.llm.suffix_automaton import Automaton, build, matching_spans
+from zvirka.operators.row_streams import stream_rows
 from zvirka.scratch import materialize
 from zvirka.workers import ship_by_value
 

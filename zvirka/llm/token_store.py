@@ -37,10 +37,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from zvirka.llm.chunks import CHUNK_BYTES, as_rows, flat_bytes, text_chunks
+from zvirka.llm.chunks import CHUNK_BYTES, flat_bytes, text_chunks
 from zvirka.llm.expressions import row_key, text_bytes
-from zvirka.llm.rows import Lookup
 from zvirka.llm.word_encoder import WordEncoder
+from zvirka.operators.lookup import Lookup
+from zvirka.operators.row_streams import as_rows
 from zvirka.scratch import materialize
 from zvirka.sources.files import matching_paths, qualified_uri
 from zvirka.workers import ship_by_value

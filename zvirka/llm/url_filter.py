@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zvirka.llm.expressions import ascii_lower
-from zvirka.llm.rows import Lookup
+from zvirka.operators.lookup import Lookup
 from zvirka.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
