@@ -40,9 +40,13 @@ def test_an_edit_moves_few_bits_and_another_text_about_half(spark):
 def test_the_tables_find_every_neighbour_once(spark, radius, blocks, pack_size):
     draw = random.Random(blocks)
     centres = [draw.getrandbits(64) for _ in range(60)]
-    values = {c ^ sum(1 << bit for bit in draw.sample(range(64), n)) for c in centres for n in (0, 1, radius, radius + 1)}
+    values = {
+        c ^ sum(1 << bit for bit in draw.sample(range(64), n)) for c in centres for n in (0, 1, radius, radius + 1)
+    }
     values |= {draw.getrandbits(10) << 54 for _ in range(100)}
-    found = neighbours(frame(spark, "fingerprint bigint", [*map(signed, values)] * 2 + [None]), radius, blocks, pack_size)
+    found = neighbours(
+        frame(spark, "fingerprint bigint", [*map(signed, values)] * 2 + [None]), radius, blocks, pack_size
+    )
     expected = [(signed(a), signed(b)) for a in values for b in values if 0 < (a ^ b).bit_count() <= radius]
     assert_rows(found.select("fingerprint", F.explode("neighbours")), expected)
     assert_native(found)

@@ -26,7 +26,8 @@ def textbook_probability(counts, gram):
     followers = [n for other, n in counts.items() if other[:-1] == gram[:-1]]
     frequencies = Counter(counts.values())
     discount = min(max(frequencies[1] / max(frequencies[1] + 2 * frequencies[2], 1), 0.1), 0.9)
-    return (max(counts[gram] - discount, 0) + discount * len(followers) * lower) / sum(followers) if followers else lower
+    mass = max(counts[gram] - discount, 0) + discount * len(followers) * lower
+    return mass / sum(followers) if followers else lower
 
 
 def spelled(grams):
@@ -57,7 +58,9 @@ def test_unseen_texts_are_identified_and_kept(spark, identifier):
 
 
 def test_foreign_texts_get_a_learned_language_but_are_rejected(spark, identifier):
-    rows = [(1, "Зовсім інша мова, якої модель ніколи не бачила"), (2, "the quick brown fox jumps over the lazy dog " * 5)]
+    rows = [
+        (1, "Зовсім інша мова, якої модель ніколи не бачила"), (2, "the quick brown fox jumps over the lazy dog " * 5)
+    ]
     for language, rejected in tuples(identifier.identify(documents(spark, rows)).select("lang_pred", "rejected")):
         assert language in SYLLABLES and rejected
 
@@ -70,7 +73,8 @@ def test_odd_rows(spark, identifier):
     assert all(0 <= row["score"] <= 1 for row in result)
     undetermined = [(row["doc_id"], row["score"], row["rejected"]) for row in result if row["lang_pred"] == "und"]
     assert set(undetermined) == {(doc_id, 0.0, True) for doc_id in (1, 900, 901, 902, None)}
-    assert {(row["doc_id"], row["lang_pred"], row["rejected"]) for row in result} >= {(904, "aa", False), (2, "bb", False)}
+    verdicts = {(row["doc_id"], row["lang_pred"], row["rejected"]) for row in result}
+    assert verdicts >= {(904, "aa", False), (2, "bb", False)}
 
 
 def test_a_tie_goes_to_the_first_language(spark):
@@ -81,7 +85,9 @@ def test_a_tie_goes_to_the_first_language(spark):
 def test_without_labels_only_texts_without_letters_are_rejected(spark):
     untrained = fit_language_identifier(documents(spark, []))
     result = untrained.identify(documents(spark, [(1, "words"), (2, "")]))
-    assert_rows(result.select("doc_id", "lang_pred", "score", "rejected"), [(1, "und", 0.0, False), (2, "und", 0.0, True)])
+    assert_rows(
+        result.select("doc_id", "lang_pred", "score", "rejected"), [(1, "und", 0.0, False), (2, "und", 0.0, True)]
+    )
     assert untrained.identify(documents(spark, [])).isEmpty()
 
 

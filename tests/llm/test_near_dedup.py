@@ -67,5 +67,7 @@ def test_an_empty_table_has_no_groups(spark):
 
 def test_the_job_equals_brute_force(spark, small_data):
     prints = [(doc_id, fingerprint(text)) for doc_id, text in tuples(load(small_data, "documents").select([0, 1]))]
-    expected = [(i, f"{value:016x}", first, i == first) for (i, value), first in zip(prints, smallest_reachable(prints))]
+    expected = [
+        (i, f"{value:016x}", first, i == first) for (i, value), first in zip(prints, smallest_reachable(prints))
+    ]
     assert_rows(jobs.near_duplicate_groups(spark, small_data), expected)

@@ -22,7 +22,9 @@ def found(spark, texts):
 
 
 def strong_spans(text):
-    assignments = re.finditer(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", text, re.I | re.A)
+    assignments = re.finditer(
+        r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", text, re.I | re.A
+    )
     spans = [("assign", *match.span()) for match in assignments if len(match[2]) >= 6]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
@@ -62,11 +64,16 @@ def test_the_interval_join_equals_all_pairs(spark):
     texts = ["".join(draw.choices(["i", "s", "e", " ", "....", "\n\n"], k=25)) for _ in range(300)]
     expected = []
     for doc_id, text in enumerate(texts):
-        parts = [(*m.span(), role, text.count("\n\n", 0, m.start())) for r, role in roles.items() for m in re.finditer(r, text)]
+        parts = [
+            (*m.span(), role, text.count("\n\n", 0, m.start()))
+            for r, role in roles.items()
+            for m in re.finditer(r, text)
+        ]
         for start, end, role, scope in parts:
             gaps = [(max(a - end, start - b, 0), a) for a, b, r, s in parts if s == scope and r in COMPLEMENTS[role]]
             expected += [(doc_id, role, start, min(gaps)[1])] if gaps and min(gaps)[0] <= 3 else []
-    findings = scan_secrets(documents(spark, enumerate(texts)), patterns, reach=3).selectExpr("doc_id", "inline(findings)")
+    scanned = scan_secrets(documents(spark, enumerate(texts)), patterns, reach=3)
+    findings = scanned.selectExpr("doc_id", "inline(findings)")
     assert_rows(findings.select("doc_id", "role", "start", "partner"), expected)
 
 
@@ -77,10 +84,11 @@ def test_odd_rows_and_an_empty_table_have_no_findings(spark):
 
 def test_the_job_reports_the_strong_patterns_exactly(spark, medium_data, tmp_path):
     draw = random.Random(1)
-    fragments = ["token", "Secret", "ſecret", "API_KEY", "apikey", "=", ": ", '"', " ", "😀", "abc", "0123456789ab", "AKIA", "MADEUP01"]
-    texts = load(medium_data, "documents")["text"].to_pylist() + ["".join(draw.choices(fragments, k=30)) for _ in range(2_000)]
-    columns = {"doc_id": range(len(texts)), "text": texts} | dict.fromkeys(["lang", "source", "n_chars"], pa.nulls(len(texts), pa.string()))
-    pq.write_table(pa.table(columns), tmp_path / "documents.parquet")
+    fragments = 'token|Secret|ſecret|API_KEY|apikey|=|: |"| |😀|abc|0123456789ab|AKIA|MADEUP01'.split("|")
+    texts = load(medium_data, "documents")["text"].to_pylist()
+    texts += ["".join(draw.choices(fragments, k=30)) for _ in range(2_000)]
+    unused = dict.fromkeys(["lang", "source", "n_chars"], pa.nulls(len(texts), pa.string()))
+    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts, **unused}), tmp_path / "documents.parquet")
     for doc_id, *counts, digest, listed, _ in tuples(jobs.secret_report(spark, str(tmp_path))):
         spans = strong_spans(texts[doc_id])
         written = [":".join(map(str, span)) for span in spans]

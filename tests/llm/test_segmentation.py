@@ -31,7 +31,9 @@ def probabilities(model):
         return [(ids[head], *tail) for head in heads for tail in segmentations(rest[len(head) :])] if rest else [()]
 
     def of(text):
-        weights = {path: math.exp(vocabulary.log_weights[list(path)].sum()) for path in segmentations(f" {text}".encode())}
+        weights = {
+            path: math.exp(vocabulary.log_weights[list(path)].sum()) for path in segmentations(f" {text}".encode())
+        }
         return {path: weight / sum(weights.values()) for path, weight in weights.items()}
 
     return of
@@ -73,7 +75,9 @@ def test_draws_depend_on_seed_and_key_but_not_on_partitioning(spark, model):
 def test_odd_rows_survive_the_round_trip(spark, model):
     rows = [*ODD_ROWS, (1, "  two  spaces "), (2, "<s> 漢字 🜁 </s>"), (3, "7")]
     encoded = sample_segmentations(documents(spark, rows), model, samples=3)
-    assert_rows(decode(encoded.where("sample = 0"), model).select("doc_id", "text"), [(i, text or "") for i, text in rows])
+    assert_rows(
+        decode(encoded.where("sample = 0"), model).select("doc_id", "text"), [(i, text or "") for i, text in rows]
+    )
     result = encoded.toArrow()
     assert all(result["round_trip"].to_pylist())
     counts = Counter(result["doc_id"].to_pylist())

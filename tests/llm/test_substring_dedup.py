@@ -26,18 +26,24 @@ def brute_force(rows, length):
 
 def assert_equals_brute_force(spark, rows, length, **options):
     result = tuples(remove_repeated_passages(documents(spark, rows, partitions=5), length, **options))
-    got = [(doc_id, b" ".join(text.encode().split()), n_words, n_removed) for doc_id, text, n_words, n_removed, _ in result]
+    got = [
+        (doc_id, b" ".join(text.encode().split()), n_words, n_removed) for doc_id, text, n_words, n_removed, _ in result
+    ]
     assert sorted(got, key=repr) == sorted(brute_force(rows, length), key=repr)
 
 
 @pytest.mark.parametrize(
-    "options", [{}, {"broadcast_blocks": 0}, {"broadcast_blocks": 3, "fan_out": 4}], ids=["defaults", "no broadcast", "hops"]
+    "options",
+    [{}, {"broadcast_blocks": 0}, {"broadcast_blocks": 3, "fan_out": 4}],
+    ids=["defaults", "no broadcast", "hops"],
 )
 def test_odd_rows_equal_brute_force(spark, options):
     shared = prose(1_000, 60)
     rows = [(i, f"{prose(i, 20)}\n{shared}\t{prose(i + 100, i % 4)}") for i in range(30)]
     rows += [(40 + i, edited(prose(50, 1_200), 97 * i)) for i in range(5)]
-    rows += [(60, "a " * 3_000), (61, "a " * 12), (62, "a " * 13), (950, f"new {LONG_TEXT[5_000:40_000]} end"), *ODD_ROWS]
+    rows += [
+        (60, "a " * 3_000), (61, "a " * 12), (62, "a " * 13), (950, f"new {LONG_TEXT[5_000:40_000]} end"), *ODD_ROWS
+    ]
     assert_equals_brute_force(spark, rows, 13, **options)
 
 
@@ -64,7 +70,9 @@ def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
 
 
-@given(st.lists(st.text("ab", max_size=12), max_size=5), st.text("ab", max_size=20), st.integers(0, 5), st.integers(1, 4))
+@given(
+    st.lists(st.text("ab", max_size=12), max_size=5), st.text("ab", max_size=20), st.integers(0, 5), st.integers(1, 4)
+)
 def test_the_automaton_matches_earlier_documents_only(sources, text, doc_id, length):
     automaton = build((i, " ".join(source).encode()) for i, source in enumerate(sources))
     spans = list(matching_spans(automaton, " ".join(text).encode(), doc_id, length))

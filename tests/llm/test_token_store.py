@@ -24,11 +24,16 @@ FRAGMENTS = [*"aZ'sé\u0301Σр語😀1.,!?|< \t\n\x0b\x1c\x85\u00a0\u2003", "'l
 
 def library_ids(texts, name=recipe.WORD_TOKENIZER):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    return [[*encoding.ids, 2] for encoding in tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)]
+    return [
+        [*encoding.ids, 2]
+        for encoding in tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
+    ]
 
 
 def write(spark, folder, rows, end_id=2):
-    write_token_store(documents(spark, rows), str(folder), tokenizer_file(recipe.WORD_TOKENIZER), end_id, shard_text_bytes=200_000)
+    write_token_store(
+        documents(spark, rows), str(folder), tokenizer_file(recipe.WORD_TOKENIZER), end_id, shard_text_bytes=200_000
+    )
     return folder
 
 
@@ -62,7 +67,9 @@ def test_the_files_need_only_zstandard_and_the_dictionary_pays(store):
     decompressor, index = zstandard.ZstdDecompressor(dictionary), written(store / "index")
     shards = {path.name: path.read_bytes() for path in (store / "shards").iterdir()}
     assert len(shards) > 1
-    unpacked = (decompressor.stream_reader(io.BytesIO(data), read_across_frames=True).read() for data in shards.values())
+    unpacked = (
+        decompressor.stream_reader(io.BytesIO(data), read_across_frames=True).read() for data in shards.values()
+    )
     assert sum(map(len, unpacked)) == 2 * sum(row["n_tokens"] for row in index)
     frames = [shards[row["file"]][row["offset"] :][: row["length"]] for row in index if row["doc_id"] in range(400)]
     without_dictionary = (zstandard.compress(decompressor.decompress(frame)) for frame in frames)
@@ -97,7 +104,9 @@ def test_encoding_by_word_changes_no_id(tokenizer_and_encoder, texts):
     tokenizer, encoder = tokenizer_and_encoder
     encoded = encoder.encode(pa.array([text.encode() for text in texts], pa.binary())).to_pylist()
     assert encoder.by_word
-    assert [np.frombuffer(ids, "<u2").tolist() for ids in encoded] == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in encoded] == [
+        tokenizer.encode(text, add_special_tokens=False).ids for text in texts
+    ]
 
 
 def test_a_tokenizer_that_marks_the_start_of_a_text_gets_whole_texts():
@@ -105,7 +114,8 @@ def test_a_tokenizer_that_marks_the_start_of_a_text_gets_whole_texts():
     tokenizer.pre_tokenizer.add_prefix_space = True
     encoder = WordEncoder(tokenizer.to_str(), 4)
     assert not encoder.by_word
-    assert np.frombuffer(encoder.encode(pa.array([b"one, two"]))[0].as_py(), "<u4").tolist() == tokenizer.encode("one, two").ids
+    [encoded] = encoder.encode(pa.array([b"one, two"])).to_pylist()
+    assert np.frombuffer(encoded, "<u4").tolist() == tokenizer.encode("one, two").ids
 
 
 def test_the_job_equals_the_library(spark, small_data):

@@ -13,7 +13,9 @@ from zvirka.llm.url_filter import beta_lower_bound, filter_urls
 def judge(spark, urls, outcomes=(), rules=None):
     """``outcomes`` are triples of host, number of bad pages and number of good ones. The hosts are made up."""
     pages = frame(spark, "page_id bigint, url string", enumerate(urls))
-    labelled = [(f"http://{host}/", bad) for host, n_bad, n_good in outcomes for bad in [True] * n_bad + [False] * n_good]
+    labelled = [
+        (f"http://{host}/", bad) for host, n_bad, n_good in outcomes for bad in [True] * n_bad + [False] * n_good
+    ]
     labels = frame(spark, "url string, bad boolean", [*labelled, ("http://unknown.example/", None)])
     return filter_urls(with_clashing_columns(pages), with_clashing_columns(labels), rules)
 
@@ -46,7 +48,9 @@ def test_block_wins_among_equally_long_rules(spark):
 
 def test_reputation_needs_evidence_and_is_inherited(spark):
     outcomes = [(f"h{i}.good{i % 5}.co.uk", i % 3, 30) for i in range(20)]
-    outcomes += [(f"h{i}.farm.co.uk", 28, 2) for i in range(5)] + [("hacked.good0.co.uk", 90, 5), ("unlucky.good1.co.uk", 2, 0)]
+    outcomes += [(f"h{i}.farm.co.uk", 28, 2) for i in range(5)] + [
+        ("hacked.good0.co.uk", 90, 5), ("unlucky.good1.co.uk", 2, 0)
+    ]
     expected = {
         "h1.good1.co.uk": "allow",
         "unlucky.good1.co.uk": "allow",
@@ -64,7 +68,11 @@ def test_reputation_needs_evidence_and_is_inherited(spark):
 
 def test_shrinking_beats_the_raw_shares(spark):
     draw = np.random.default_rng(1)
-    truth = {f"h{i}.d{d}.example": draw.beta(20 * mean, 20 * (1 - mean)) for d, mean in enumerate(draw.beta(2, 3, 20)) for i in range(15)}
+    truth = {
+        f"h{i}.d{d}.example": draw.beta(20 * mean, 20 * (1 - mean))
+        for d, mean in enumerate(draw.beta(2, 3, 20))
+        for i in range(15)
+    }
     n_bad = {host: int(draw.binomial(6, share)) for host, share in truth.items()}
     result = judge(spark, [f"http://{host}/" for host in truth], [(host, n, 6 - n) for host, n in n_bad.items()])
     rated = tuples(result.select("host", "bad_share", "bad_share_bound"))
@@ -95,4 +103,6 @@ def test_the_job_applies_the_rules_to_every_page(spark, medium_data):
         expected.append((page_id, host.lower(), path, max(fitting, key=len, default=None)))
     result = jobs.url_verdicts(spark, medium_data).toArrow()
     assert_rows(result.select(["page_id", "host", "path", "rule"]), expected)
-    assert all(recipe.URL_RULES.get(rule, verdict) == verdict for rule, verdict in tuples(result.select(["rule", "verdict"])))
+    assert all(
+        recipe.URL_RULES.get(rule, verdict) == verdict for rule, verdict in tuples(result.select(["rule", "verdict"]))
+    )

@@ -72,7 +72,8 @@ def candidate_packs(
         packs = packs.where("size(members) > 1 OR n_packs > 1")
     packs = materialize(packs.drop("n_packs"))
 
-    probes = packs.select("mask", F.struct(*packs.columns[1:]).alias("probe"), F.explode((variants or F.array)(packs.key)))
+    keys = F.explode((variants or F.array)(packs.key))
+    probes = packs.select("mask", F.struct(*packs.columns[1:]).alias("probe"), keys)
     probes = crowded.join(probes.withColumnRenamed("col", "key")).selectExpr(
         *bucket, "probe", "explode(sequence(0L, coalesce(n_packs, 1) - 1)) AS pack"
     )
@@ -81,5 +82,6 @@ def candidate_packs(
     return (
         probes.join(packs.hint("merge"), [*bucket, "pack"])
         .where(f"{at_least} <= {radius} AND NOT {all_alike}")
-        .selectExpr("mask", "probe.members AS left", "members AS right", "probe.key = key AND probe.pack > pack AS mirrored")
+        .withColumn("mirrored", F.expr("probe.key = key AND probe.pack > pack"))
+        .selectExpr("mask", "probe.members AS left", "members AS right", "mirrored")
     )

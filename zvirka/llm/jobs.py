@@ -94,7 +94,8 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the counts and a digest of the strong findings, and all findings as ``kind:start:end``."""
 
     def listed(findings: str) -> Column:
-        return F.expr(f"array_join(transform({findings}, found -> concat_ws(':', found.kind, found.start, found.end)), ',')")
+        spans = F.expr(f"transform({findings}, found -> concat_ws(':', found.kind, found.start, found.end))")
+        return F.array_join(spans, ",")
 
     def count(condition: str) -> Column:
         return F.expr(f"bigint(size(filter(findings, found -> {condition})))")

@@ -32,7 +32,7 @@ class HashArray(NamedTuple):
         return np.where(self.keys[at] == keys, self.values[at], default)
 
 
-# From the lowest order up: the discounted share of each n-gram, and the mass that each context leaves to the order below.
+# From the lowest order up: each n-gram's discounted share, and the mass that each context leaves to the order below.
 CharacterModel = list[tuple[HashArray, HashArray]]
 
 
@@ -64,7 +64,8 @@ def read_grams(texts: Sequence[str], order: int) -> Reading:
     sequence, distinct = pd.factorize(_hash(windows)[ends])
     example = np.empty(len(distinct), np.int64)
     example[sequence] = ends
-    return Reading(windows[example], sequence, np.append(0, np.add.reduceat(is_predicted, begins, dtype=np.int64).cumsum()))
+    sizes = np.add.reduceat(is_predicted, begins, dtype=np.int64)
+    return Reading(windows[example], sequence, np.append(0, sizes.cumsum()))
 
 
 def estimate(grams: np.ndarray, counts: np.ndarray) -> CharacterModel:

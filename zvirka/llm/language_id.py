@@ -57,7 +57,7 @@ class LanguageIdentifier:
     sharpness: float
 
     def identify(self, docs: DataFrame) -> DataFrame:
-        """A row for each input row: ``doc_id``, ``text_hash``, ``lang_pred``, ``score``, ``cross_entropy``, ``rejected``.
+        """Per input row: ``doc_id``, ``text_hash``, ``lang_pred``, ``score``, ``cross_entropy`` and ``rejected``.
 
         Only the text is consulted, and it is read whole. ``lang_pred`` is the language with the fewest bits per symbol,
         the alphabetically first on a tie, and ``score`` the probability that it is the right one among those learned.
@@ -70,12 +70,14 @@ class LanguageIdentifier:
         lowest = F.array_min("bits")
         best = F.array_position("bits", lowest).cast("int") - 1
         weights = F.transform("bits", lambda bits: F.exp((lowest - bits) * F.sqrt("n_symbols") * self.sharpness))
+        score = F.try_divide(F.lit(1.0), F.aggregate(weights, F.lit(0.0), lambda a, b: a + b))
+        language = F.get(F.lit(self.languages).cast("array<string>"), best)
         excess = _excess(lowest - F.get(F.lit(self.usual_bits).cast("array<double>"), best), F.col("n_symbols"))
         has_letter = F.col("n_symbols") > 0
         return measured.select(
             *ROW_KEY,
-            F.coalesce(F.get(F.lit(self.languages).cast("array<string>"), best), F.lit(UNDETERMINED)).alias("lang_pred"),
-            F.coalesce(F.try_divide(F.lit(1.0), F.aggregate(weights, F.lit(0.0), lambda a, b: a + b)), F.lit(0.0)).alias("score"),
+            F.coalesce(language, F.lit(UNDETERMINED)).alias("lang_pred"),
+            F.coalesce(score, F.lit(0.0)).alias("score"),
             lowest.alias("cross_entropy"),
             F.when(~has_letter, True).when(excess > self.max_excess, True).otherwise(False).alias("rejected"),
         )
@@ -91,7 +93,8 @@ def fit_language_identifier(
     has a copy among those held out. About the share ``false_rejections`` of texts like these will be rejected.
     """
     sample = _sample(labelled, sample_bytes)
-    counted = sample.where("NOT held_out").mapInArrow(partial(_count_grams, order=order), "lang string, gram binary, n bigint")
+    count_grams = partial(_count_grams, order=order)
+    counted = sample.where("NOT held_out").mapInArrow(count_grams, "lang string, gram binary, n bigint")
     counts = materialize(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     if counts.count() > MAX_GRAMS:
         raise ValueError(f"the models would exceed {MAX_GRAMS:,} n-grams: lower the order or the sample")
@@ -159,7 +162,8 @@ def _measure(texts: DataFrame, models: Sequence[CharacterModel], order: int) ->
     """Replace ``text`` by ``n_symbols`` and by ``bits`` per symbol under each model: 0 and null without a letter."""
     arrays = [[[tuple(table) for table in level] for level in model] for model in models]
     measure = partial(_measure_batches, models=texts.sparkSession.sparkContext.broadcast(arrays), order=order)
-    return texts.mapInArrow(measure, f"{texts.drop('text').schema.toNullable().toDDL()}, n_symbols bigint, bits array<double>")
+    carried = texts.drop("text").schema.toNullable().toDDL()
+    return texts.mapInArrow(measure, f"{carried}, n_symbols bigint, bits array<double>")
 
 
 def _readings(texts: Sequence[str], order: int) -> Iterator[tuple[list[int], Reading]]:

@@ -64,7 +64,8 @@ def load_vocabulary(model_file: str, alpha: float = 1.0) -> Vocabulary:
     byte_ids = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
     if not all(map(model.is_byte, byte_ids.tolist())):
         raise ValueError(f"{model_file} has no byte fallback, so it cannot encode every text")
-    normal = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
+    special = model.is_byte, model.is_control, model.is_unknown, model.is_unused
+    normal = [i for i in ids if not any(test(i) for test in special)]
     surfaces = [b""] * len(ids)
     for byte, i in enumerate(byte_ids):
         surfaces[i] = bytes([byte])

@@ -88,7 +88,8 @@ def mix(
         budget = int(budget_share * (leaves.agg(F.sum("n_tokens")).first()[0] or 0))
 
     budgets = _hand_down(leaves, levels, path, budget, max_epochs)
-    epochs = {"last_epoch": F.expr("budget div greatest(n_tokens, 1)"), "rest": F.expr("budget % greatest(n_tokens, 1)")}
+    per_epoch = "greatest(n_tokens, 1)"
+    epochs = {"last_epoch": F.expr(f"budget DIV {per_epoch}"), "rest": F.expr(f"budget % {per_epoch}")}
     plan = Lookup(budgets.withColumns(epochs), path)
     lot = F.xxhash64(F.lit(seed), "last_epoch", "key")
     cuts = _prefix_ends(plan.join(sizes).where("rest > 0").withColumn("lot", lot), path)
@@ -128,7 +129,8 @@ def _share_among_siblings(nodes: DataFrame, parent: list[str]) -> DataFrame:
     in_order = siblings.orderBy(F.try_divide("capacity", "weight"), "weight")
     given = F.sum("capacity").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("capacity")
     passed = F.sum("weight").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("weight")
-    proposed = nodes.withColumn("rate", F.try_divide(F.col("inherited") - given, F.sum("weight").over(siblings) - passed))
+    still_open = F.sum("weight").over(siblings) - passed
+    proposed = nodes.withColumn("rate", F.try_divide(F.col("inherited") - given, still_open))
     rate = F.coalesce(F.max("rate").over(siblings), F.lit(0.0))
     return proposed.withColumn("budget", F.least("capacity", rate * F.col("weight")))
 

@@ -67,7 +67,8 @@ def group_fingerprints(rows: DataFrame, max_distance: int = MAX_DISTANCE, pack_s
         .selectExpr("fingerprint", "first", "coalesce(component, fingerprint) AS component")
     )
     firsts = shared.groupBy("component").agg(F.min("first").alias("first"))
-    keepers = Lookup(firsts.selectExpr("component", "first.doc_id AS keep_id", "first.text_hash AS keep_hash"), "component")
+    keepers = firsts.selectExpr("component", "first.doc_id AS keep_id", "first.text_hash AS keep_hash")
+    keepers = Lookup(keepers, "component")
     by_fingerprint = Lookup(keepers.join(shared).select("fingerprint", "keep_id", "keep_hash"), "fingerprint")
 
     copies = by_fingerprint.join(rows.groupBy(*ROW_KEY, "fingerprint").count())

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from zvirka.llm.expressions import row_key
 from zvirka.operators.lookup import Lookup
-from zvirka.scratch import materialize
 
 ROW_KEY = ("doc_id", "text_hash")
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"

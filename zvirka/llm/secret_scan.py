@@ -33,6 +33,7 @@ MIN_RANDOM_BITS = 4.0
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _SECRET_NAME = r"(?i:password|passwd|secret|token|api_?key)"
+_IDENTIFIER_NAME = r"user(?:_?name|[_ ]?id)?|uid|login|account|(?:client|app|key)_?id"
 _ASSIGNMENT = rf"{_SECRET_NAME}{_IS}([A-Za-z0-9+/_.=-]+)"
 _SCHEME = r"\b[A-Za-z][A-Za-z0-9+]{1,19}://"
 _URL_USER = r"[^\s:/@]{1,256}"
@@ -40,6 +41,11 @@ _URL_PASSWORD = r"[^\s/@]{1,256}"
 _HOST = r"[A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?(?::\d+)?"
 
 
+def _setting(names: str, value: str) -> str:
+    """A setting whose name is, or ends after an underscore in, one of ``names``."""
+    return rf"(?:\b|_)(?P<part>(?i:{names}){_IS}{value})"
+
+
 def _looks_random(match: re.Match) -> bool:
     token = match[0]
     bits = -sum(n / len(token) * math.log2(n / len(token)) for n in Counter(token).values())
@@ -64,13 +70,13 @@ PATTERNS = (
     Pattern("access", IDENTIFIER, True, r"AKIA[A-Z0-9]{16,}"),
     Pattern("hex", SECRET, True, r"[0-9a-f]{24,}"),
     Pattern("short_secret", SECRET, False, _ASSIGNMENT, lambda match: len(match[1]) < 6),
-    Pattern("loose_secret", SECRET, False, rf"(?:\b|_)(?P<part>(?i:pwd|pw|pass|passphrase|pin|auth|key){_IS}[^\s\"',;]+)"),
+    Pattern("loose_secret", SECRET, False, _setting("pwd|pw|pass|passphrase|pin|auth|key", r"[^\s\"',;]+")),
     Pattern("random", SECRET, False, r"[A-Za-z0-9+/_-]{32,}={0,2}", _looks_random),
     Pattern("url_password", SECRET, False, rf"{_SCHEME}(?:{_URL_USER})?:(?P<part>{_URL_PASSWORD})@"),
-    Pattern("user", IDENTIFIER, False, rf"(?:\b|_)(?P<part>(?i:user(?:_?name|[_ ]?id)?|uid|login|account|(?:client|app|key)_?id){_IS}[\w.@+-]+)"),
+    Pattern("user", IDENTIFIER, False, _setting(_IDENTIFIER_NAME, r"[\w.@+-]+")),
     Pattern("url_user", IDENTIFIER, False, rf"{_SCHEME}(?P<part>{_URL_USER})(?::{_URL_PASSWORD})?@"),
     Pattern("url_host", ENDPOINT, False, rf"{_SCHEME}(?:{_URL_PASSWORD}@)?(?P<part>{_HOST})"),
-    Pattern("host", ENDPOINT, False, rf"(?:\b|_)(?P<part>(?i:host(?:name)?|server|endpoint){_IS}{_HOST})"),
+    Pattern("host", ENDPOINT, False, _setting("host|hostname|server|endpoint", _HOST)),
     Pattern("address", ENDPOINT, False, r"\b\d{1,3}(?:\.\d{1,3}){3}:\d{2,5}\b"),
 )
 
@@ -80,7 +86,7 @@ _FINDING = "struct<kind: string, role: string, strong: boolean, start: bigint, e
 def scan_secrets(docs: DataFrame, patterns: tuple[Pattern, ...] = PATTERNS, reach: int = REACH) -> DataFrame:
     """A row for each input row: ``doc_id`` and its ``findings``, by start and then in the order of ``patterns``.
 
-    A finding has ``kind``, ``role``, ``strong``, and ``start`` and ``end`` in code points, the end excluded. ``partner``
+    A finding has ``kind``, ``role``, ``strong``, and ``start`` and an exclusive ``end`` in code points. ``partner``
     is the start of the nearest complementary part within ``reach``, the earlier on a tie, or null. The secrets
     themselves are not copied into the result.
 
@@ -91,7 +97,9 @@ def scan_secrets(docs: DataFrame, patterns: tuple[Pattern, ...] = PATTERNS, reac
     return docs.select(row_key()[0], text_bytes()).mapInArrow(scan, f"doc_id bigint, findings array<{_FINDING}>")
 
 
-def _scan_batches(batches: Iterable[pa.RecordBatch], patterns: tuple[Pattern, ...], reach: int) -> Iterator[pa.RecordBatch]:
+def _scan_batches(
+    batches: Iterable[pa.RecordBatch], patterns: tuple[Pattern, ...], reach: int
+) -> Iterator[pa.RecordBatch]:
     kinds, roles, strong = (np.array(values) for values in list(zip(*patterns))[:3])
     for chunk in text_chunks(batches):
         parts = np.array(sorted(_candidates(chunk["text"], patterns)), np.int64).reshape(-1, 5)
@@ -105,7 +113,8 @@ def _scan_batches(batches: Iterable[pa.RecordBatch], patterns: tuple[Pattern, ..
         fields = kinds[pattern], roles[pattern], strong[pattern], start, end, pa.array(start[partner], mask=partner < 0)
         findings = pa.StructArray.from_arrays(fields, ["kind", "role", "strong", "start", "end", "partner"])
         bounds = np.searchsorted(row[reported], np.arange(chunk.num_rows + 1))
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "findings": pa.ListArray.from_arrays(bounds, findings.filter(reported))})
+        per_row = pa.ListArray.from_arrays(bounds, findings.filter(reported))
+        yield pa.record_batch({"doc_id": chunk["doc_id"], "findings": per_row})
 
 
 def _candidates(texts: pa.Array, patterns: tuple[Pattern, ...]) -> Iterator[tuple[int, int, int, int, int]]:

@@ -41,7 +41,13 @@ _RESULT = "doc_id bigint, sample int, ids array<int>, log_prob double, log_inclu
 
 
 def sample_segmentations(
-    docs: DataFrame, model_file: str, *, samples: int = SAMPLES, alpha: float = ALPHA, seed: int = 0, key: Column | None = None
+    docs: DataFrame,
+    model_file: str,
+    *,
+    samples: int = SAMPLES,
+    alpha: float = ALPHA,
+    seed: int = 0,
+    key: Column | None = None,
 ) -> DataFrame:
     """Up to ``samples`` distinct encodings of each text, fewer only if it has no more. A low ``alpha`` varies more.
 
@@ -69,7 +75,8 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     def decoded(ids: pa.Array) -> pa.Array:
         return _decode(Vocabulary(*vocabulary.value), ids).cast(pa.binary())
 
-    return encoded.withColumn("text", F.when(F.col("ids").isNotNull(), F.make_valid_utf8(decoded("ids").cast("string"))))
+    text = F.make_valid_utf8(decoded("ids").cast("string"))
+    return encoded.withColumn("text", F.when(F.col("ids").isNotNull(), text))
 
 
 def _broadcast_vocabulary(spark: SparkSession, model_file: str, alpha: float = 1.0) -> Broadcast:
@@ -96,7 +103,8 @@ def _encode(chunk: pa.RecordBatch, vocabulary: Vocabulary, samples: int) -> pa.R
     entries = entries[units.indices.to_numpy()]
 
     seeds = chunk["seed"].to_numpy().view(np.uint64)
-    unit_seeds = np.repeat(seeds - first_unit[:-1].view(np.uint64), np.diff(first_unit)) + np.arange(len(units), dtype=np.uint64)
+    row_of_unit = np.repeat(np.arange(chunk.num_rows), np.diff(first_unit))
+    unit_seeds = seeds[row_of_unit] + (np.arange(len(units)) - first_unit[row_of_unit]).view(np.uint64)
     streams = scramble(np.arange(samples, dtype=np.uint64))
     completions = [sample_paths(lattice, entries, unit_seeds + stream) for stream in streams]
 
@@ -104,10 +112,11 @@ def _encode(chunk: pa.RecordBatch, vocabulary: Vocabulary, samples: int) -> pa.R
         paths, begins = completions[sample]
         return paths[begins[first_unit[row] + units_done] : begins[first_unit[row + 1]]]
 
+    searches = (_Search(lattice, seed, partial(complete, row)) for row, seed in enumerate(seeds.tolist()))
     drawn = [
         (row, sample, lattice.piece[path], log_prob, log_inclusion)
-        for row, seed in enumerate(seeds.tolist())
-        for sample, (path, log_prob, log_inclusion) in enumerate(_Search(lattice, seed, partial(complete, row)).top(samples))
+        for row, search in enumerate(searches)
+        for sample, (path, log_prob, log_inclusion) in enumerate(search.top(samples))
     ]
     rows, numbers, pieces, log_probs, log_inclusions = map(list, zip(*drawn))
     ids = pa.ListArray.from_arrays(np.cumsum([0, *map(len, pieces)]), np.concatenate(pieces))
@@ -149,7 +158,8 @@ class _Search:
                 self._accept(self._branch(self.paths[sample][:position], edge), position + 1, -negated)
         threshold = -self.queue[0][0] if self.queue else -math.inf
         log_probs = [float(remaining[0]) for remaining in self.remaining]
-        return [(path, log_prob, _log_chance_above(log_prob - threshold)) for path, log_prob in zip(self.paths, log_probs)]
+        log_inclusions = (_log_chance_above(log_prob - threshold) for log_prob in log_probs)
+        return list(zip(self.paths, log_probs, log_inclusions))
 
     def _accept(self, path: np.ndarray, free_from: int, value: float) -> None:
         self.paths.append(path)
@@ -163,7 +173,8 @@ class _Search:
         lattice, taken, remaining = self.lattice, self.paths[sample][position], self.remaining[sample]
         node = lattice.first_edge.searchsorted(taken, "right") - 1
         others = (edge for edge in range(lattice.first_edge[node], lattice.first_edge[node + 1]) if edge != taken)
-        parts = [(remaining[0] - remaining[position] + lattice.log_prob[edge], sample, position, edge) for edge in others]
+        before = remaining[0] - remaining[position]
+        parts = [(before + lattice.log_prob[edge], sample, position, edge) for edge in others]
         parts += self._leaving(sample, position + 1)
         heir = max(parts, key=lambda part: self._gumbel(part[0]), default=None)
         for part in parts:

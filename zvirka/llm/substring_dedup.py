@@ -38,9 +38,14 @@ BROADCAST_BLOCK_BYTES = 8_192
 
 _SOURCE = ["source_id", "source_block"]
 _PASSAGE = ["doc_id", "text_hash", "start", "text"]
-_PASSAGES = "source_id bigint, source_block bigint, is_source boolean, doc_id bigint, text_hash bigint, start bigint, text binary"
+_PASSAGES = (
+    "source_id bigint, source_block bigint, is_source boolean, "
+    "doc_id bigint, text_hash bigint, start bigint, text binary"
+)
 _SPANS = "doc_id bigint, text_hash bigint, start bigint, end bigint"
-_RESULT = "doc_id bigint, text binary, n_words bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>"
+_RESULT = (
+    "doc_id bigint, text binary, n_words bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>"
+)
 
 
 def remove_repeated_passages(
@@ -53,7 +58,7 @@ def remove_repeated_passages(
     the removed ``spans`` as ranges of word numbers from 0, the end excluded.
 
     A null text counts as empty, and texts of any length are read whole. Repeats under one id stay, be they in one text
-    or in repeated rows. A row without an id neither loses words nor causes a loss. An empty table gives an empty result.
+    or in repeated rows. A row without an id neither loses words nor causes a loss. An empty table stays empty.
     """
     if min_words < 1:
         raise ValueError("min_words must be positive")
@@ -87,7 +92,8 @@ def _match(passages: DataFrame, min_words: int, broadcast_blocks: int) -> DataFr
         )
     )
     small = blocks.where(F.col("supply") <= BROADCAST_BLOCK_BYTES)
-    popular = F.broadcast(materialize(small.orderBy(F.desc("demand"), *_SOURCE).limit(broadcast_blocks).select(_SOURCE)))
+    popular = small.orderBy(F.desc("demand"), *_SOURCE).limit(broadcast_blocks).select(_SOURCE)
+    popular = F.broadcast(materialize(popular))
 
     in_demand = passages.join(popular, _SOURCE, "semi")
     shard = in_demand.where("is_source").select("doc_id", "text").collect()

@@ -94,9 +94,14 @@ def write_token_store(
     earlier = totals.select("file", (F.sum("total").over(Window.orderBy("file")) - F.col("total")).alias("earlier"))
     index = Lookup(earlier, "file").join(frames).withColumn("start", F.expr("earlier + start")).drop("earlier")
     index.sortWithinPartitions("file", "offset").write.parquet(f"{path}/index")
-    manifest = dictionary, sha256(dictionary).hexdigest(), sha256(tokenizer_json.encode()).hexdigest(), id_bytes, end_id
-    columns = (F.lit(value).cast(column.split()[1]).alias(column.split()[0]) for value, column in zip(manifest, _MANIFEST.split(", ")))
-    spark.range(1, numPartitions=1, end=2).select(*columns).write.parquet(f"{path}/manifest")
+    manifest = {
+        "dictionary": F.lit(dictionary),
+        "dictionary_sha256": F.lit(sha256(dictionary).hexdigest()),
+        "tokenizer_sha256": F.lit(sha256(tokenizer_json.encode()).hexdigest()),
+        "id_bytes": F.lit(id_bytes),
+        "end_id": F.lit(end_id).cast("bigint"),
+    }
+    spark.range(0, 1, 1, 1).select().withColumns(manifest).write.parquet(f"{path}/manifest")
 
 
 def read_token_store(spark: SparkSession, path: str, where: Column | str = "true", packed: bool = False) -> DataFrame:
@@ -144,7 +149,9 @@ def _header(dictionary: bytes) -> bytes:
 def _write_shard(batches: Iterable[pa.RecordBatch], folder: str, settings: Broadcast) -> Iterator[pa.RecordBatch]:
     tokenizer_json, dictionary, ending = settings.value
     encoder = WordEncoder(tokenizer_json, len(ending))
-    compressor = zstandard.ZstdCompressor(LEVEL, zstandard.ZstdCompressionDict(dictionary), write_checksum=True, write_dict_id=False)
+    compressor = zstandard.ZstdCompressor(
+        LEVEL, zstandard.ZstdCompressionDict(dictionary), write_checksum=True, write_dict_id=False
+    )
     file_system, folder = FileSystem.from_uri(folder)
     file_system.create_dir(folder)
     name = f"{TaskContext.get().partitionId():08}-{uuid.uuid4().hex}.zst"

@@ -102,9 +102,12 @@ def _with_ancestors(hosts: DataFrame, suffixes: Sequence[str]) -> DataFrame:
     depths = sorted({suffix.count(".") + 1 for suffix in suffixes}, reverse=True)
     is_address = site.rlike(r"^(\d+(\.\d+){3}|\[.*\])$")
 
+    def last(n_labels: int) -> Column:
+        return F.substring_index(site, ".", -n_labels)
+
     def last_labels(beyond_suffix: int) -> Column:
-        listed = (F.when(F.substring_index(site, ".", -n).isin(*suffixes), F.substring_index(site, ".", -n - beyond_suffix)) for n in depths)
-        return F.coalesce(*listed, F.substring_index(site, ".", -1 - beyond_suffix))
+        listed = (F.when(last(n).isin(*suffixes), last(n + beyond_suffix)) for n in depths)
+        return F.coalesce(*listed, last(1 + beyond_suffix))
 
     bare = hosts.withColumn("site", F.regexp_replace(F.substring_index("host", "@", -1), r"\.?(:\d*)?$", ""))
     return bare.withColumns(
@@ -119,20 +122,24 @@ def _with_posterior(located: DataFrame, outcomes: DataFrame, suffixes: Sequence[
     """Add ``alpha`` and ``beta`` of the site's posterior. A node without labels passes on the mean of its parent."""
     labelled = outcomes.select(host_and_path(F.col("url"))[0], F.col("bad").cast("boolean")).where("bad IS NOT NULL")
     counts = materialize(
-        _with_ancestors(labelled, suffixes).groupBy(*LEVELS).agg(F.count("*").alias("n"), F.count_if("bad").alias("n_bad"))
+        _with_ancestors(labelled, suffixes)
+        .groupBy(*LEVELS)
+        .agg(F.count("*").alias("n"), F.count_if("bad").alias("n_bad"))
     )
     n, n_bad = counts.agg(F.sum("n"), F.sum("n_bad")).first()
     overall = F.lit(((n_bad or 0) + 1) / ((n or 0) + 2))
     sites, parents = located.select(*LEVELS).distinct().withColumn("mean", overall), None
     for depth, level in enumerate(LEVELS):
         nodes = counts.groupBy(*LEVELS[: depth + 1]).agg(F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad"))
-        nodes = parents.join(nodes).withColumnRenamed("posterior", "prior") if parents else nodes.withColumn("prior", overall)
+        nodes = parents.join(nodes) if parents else nodes.withColumn("posterior", overall)
+        nodes = nodes.withColumnRenamed("posterior", "prior")
         strength = _prior_strength(nodes) if n else MIN_STRENGTH
         posterior = (F.col("prior") * strength + F.col("n_bad")) / (strength + F.col("n"))
         parents = Lookup(nodes.select(level, posterior.alias("posterior"), F.col("n").alias("evidence")), level)
         sites = parents.join(sites.drop("posterior", "evidence")).withColumn("mean", F.coalesce("posterior", "mean"))
     weight = strength + F.coalesce("evidence", F.lit(0))
-    shapes = sites.select("site", (F.col("mean") * weight).alias("alpha"), ((1 - F.col("mean")) * weight + 1e-12).alias("beta"))
+    alpha, beta = F.col("mean") * weight, (1 - F.col("mean")) * weight + 1e-12
+    shapes = sites.select("site", alpha.alias("alpha"), beta.alias("beta"))
     return Lookup(shapes, "site").join(located)
 
 
