@@ -5,7 +5,7 @@ import pytest
 from tests.brute_force import mistype, pairs_within, random_text
 from tests.support import assert_rows, frame, physical_plan
 from zvirka.operators import near_pairs as blocking
-from zvirka.operators.near_pairs import near_pairs
+from zvirka.operators.near_pairs import NearIndex, near_pairs
 
 LETTERS = "абвгдежзиклмнопрстуф"
 
@@ -18,7 +18,7 @@ def with_typos(chance, names, letters, most_edits):
     return {mistype(chance, name, letters, chance.randint(0, most_edits)) for name in sorted(names)}
 
 
-@pytest.mark.parametrize("limit", [0, 1, 2, 3])
+@pytest.mark.parametrize("limit", [0, 1, 2, 3, 4])
 def test_equals_brute_force_at_every_length(spark, limit):
     chance = random.Random(limit)
     lefts = {"", *(random_text(chance, "aб📌", 0, 26) for _ in range(250))}
@@ -56,3 +56,21 @@ def test_the_plan_has_only_equality_joins_and_measures_once(spark):
     assert "CartesianProduct" not in plan
     assert "NestedLoop" not in plan
     assert plan.count("ArrowEvalPython") == 3
+    assert plan.index("bounded_osa") < plan.index("HashAggregate")
+
+
+def test_short_names_are_spread_over_many_blocks(spark):
+    chance = random.Random(1)
+    lefts, rights = ({random_text(chance, LETTERS, 4, 4) for _ in range(400)} for _ in range(2))
+    blocks = blocking._cut(blocking._uncut(frame(spark, "a string", lefts), "a", True), 2)
+    assert blocks.groupBy("_block").count().agg({"count": "max"}).first()[0] < 30
+    assert_rows(search(spark, lefts, rights), pairs_within(lefts, rights, 2))
+
+
+def test_a_stored_index_with_several_levels_finds_the_same_pairs(spark):
+    chance = random.Random(8)
+    lefts = {"", "ліс", *(f"ліцей імені {random_text(chance, LETTERS, 7, 9)} міської ради" for _ in range(150))}
+    rights = with_typos(chance, lefts, LETTERS, 3)
+    index = NearIndex(frame(spark, "a string", [*lefts, None]), "a", block_names=40)
+    assert index._levels
+    assert_rows(index.search(frame(spark, "b string", [*rights, None]), "b"), pairs_within(lefts, rights, 2))

@@ -7,14 +7,18 @@ most one segment, so a name within ``k`` edits contains one of them intact and c
 Real names share long boilerplate, so some blocks grow with the data. Removing the shared segment from two names
 does not take them further apart, so a crowded block is the same problem again on shorter text, and it is cut
 anew. This time the cuts go through the stretch in which its members differ, with the boilerplate at either end
-attached to the outer segments. That repeats until each block is small or has nothing left to cut. No pair is
-lost on the way, and the comparisons per name do not grow with the number of names.
+attached to the outer segments. That repeats until each block is small or has nothing left to cut. A name too short
+to cut goes into the blocks of its variants with up to ``k`` characters deleted (Bocek et al., 2007). No pair is lost
+on the way.
+
+The blocks hold only a hash and a sketch of each name. The texts are fetched for the distinct pairs that survive.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +26,7 @@ from pyspark.sql import functions as F
 from zvirka.functions.distance import SKETCH_FIELDS, edit_sketch, osa_distance, sketches_within
 from zvirka.functions.logic import column, quoted
 from zvirka.functions.text import common_prefix_length, common_suffix_length
+from zvirka.operators.lookup import ClusteredTable, Lookup
 from zvirka.operators.skew import key_sizes, spread_join
 from zvirka.scratch import materialize
 
@@ -36,6 +41,10 @@ BLOCK_BUDGET = 80_000_000
 SIZE_SAMPLE = 16
 # Up to this many crowded blocks, at three numbers each, are broadcast. More are joined through a shuffle.
 BROADCAST_BLOCKS = 1_000_000
+# A stored index cuts a block again if it has more names than this.
+INDEX_BLOCK_NAMES = 4_000
+# With more edits than this, short names have so many variants that one tiled block of them all is cheaper.
+MAX_VARIANT_EDITS = 3
 
 
 def near_pairs(
@@ -56,38 +65,91 @@ def near_pairs(
     """
     if max_distance < 0:
         raise ValueError("max_distance must not be negative")
-    names = _uncut(left, left_name, True).unionByName(_uncut(right, right_name, False), allowMissingColumns=True)
-    plausible = sketches_within("_left_", "_right_", max_distance)
+    names = _uncut(left, left_name, True).union(_uncut(right, right_name, False))
 
-    def candidates(blocks: DataFrame, oversize: DataFrame | None) -> DataFrame:
-        lefts = _side(blocks.where("_is_left"), left.columns, "_left_")
-        rights = _side(blocks.where("NOT _is_left"), right.columns, "_right_")
+    def met(blocks: DataFrame, oversize: DataFrame | None) -> DataFrame:
         # The optimizer does not see that cutting multiplies the rows, and might broadcast them.
-        lefts = lefts.hint("merge")
-        met = lefts.join(rights, "_block") if oversize is None else spread_join(lefts, rights, "_block", sizes=oversize)
-        met = met.where(plausible if where is None else plausible & where)
-        return met.selectExpr(*map(quoted, left.columns + right.columns))
-
-    found = reduce(DataFrame.union, (candidates(*level) for level in _block_levels(names, max_distance, block_budget)))
+        lefts = _side(blocks.where("_is_left"), "_left_").hint("merge")
+        rights = _side(blocks.where("NOT _is_left"), "_right_")
+        if oversize is None:
+            return lefts.join(rights, "_block")
+        return spread_join(lefts, rights, "_block", sizes=oversize)
+
+    found = reduce(DataFrame.unionByName, (met(*level) for level in _block_levels(names, max_distance, block_budget)))
+    return _measure(_plausible(found, max_distance), left, right, left_name, right_name, max_distance, where)
+
+
+class NearIndex:
+    """The left side of ``near_pairs``, cut and stored once, so that a search moves only the blocks that it needs."""
+
+    def __init__(self, left: DataFrame, name: str, max_distance: int = 2, block_names: int = INDEX_BLOCK_NAMES):
+        self.name, self.edits = name, max_distance
+        self._rows = ClusteredTable(left.withColumn("_left_id", _name_id(name)), ["_left_id"])
+        # Per level, the blocks that are cut again, with their boilerplate.
+        self._levels: list[Lookup] = []
+        names, settled = _uncut(left, name, True), []
+        while True:
+            blocks, sizes = _cut(names, self.edits), _estimate_sizes(names, self.edits)
+            crowded = Lookup(sizes.where(f"_cuttable AND n_left > {block_names}").select("_block"), "_block")
+            if not crowded.n_bytes:
+                break
+            settled.append(crowded.join(blocks, "anti"))
+            members = materialize(crowded.join(blocks, "semi").drop("_cuttable").distinct())
+            self._levels.append(Lookup(_boilerplate(members).drop("n_names"), "_block"))
+            names = self._levels[-1].join(members, "inner")
+        members = materialize(_side(reduce(DataFrame.union, settled, blocks), "_left_"))
+        self._blocks = ClusteredTable(members, ["_block"])
+
+    def search(self, right: DataFrame, name: str) -> DataFrame:
+        """``near_pairs`` of the stored table and ``right``."""
+        reached = [_cut(_uncut(right, name, False), self.edits)]
+        for crowded in self._levels:
+            members = materialize(crowded.join(reached[-1], "inner").drop("_cuttable").distinct())
+            reached.append(_cut(members, self.edits))
+        probes = materialize(_side(reduce(DataFrame.unionByName, reached), "_right_"))
+        found = materialize(_plausible(spread_join(self._blocks.matching(probes), probes, "_block"), self.edits))
+        return _measure(found, self._rows.matching(found).drop("_left_id"), right, self.name, name, self.edits)
+
+
+def _plausible(met: DataFrame, edits: int) -> DataFrame:
+    return met.where(sketches_within("_left_", "_right_", edits)).select("_left_id", "_right_id").distinct()
+
+
+def _measure(
+    pairs: DataFrame,
+    left: DataFrame,
+    right: DataFrame,
+    left_name: str,
+    right_name: str,
+    edits: int,
+    where: Column | None = None,
+) -> DataFrame:
+    """Names whose hashes collide are all fetched and measured, so a collision only costs time."""
+    for df, name, key in ((left, left_name, "_left_id"), (right, right_name, "_right_id")):
+        pairs = pairs.join(df.withColumn(key, _name_id(name)), key)
+    pairs = (pairs if where is None else pairs.where(where)).selectExpr(*map(quoted, left.columns + right.columns))
     # Going through a generator keeps the optimizer from evaluating the distance once more for the test.
-    distance = F.explode(F.array(osa_distance(column(left_name), column(right_name), max_distance)))
-    return found.withColumn("distance", distance).where("distance IS NOT NULL").distinct()
+    distance = F.explode(F.array(osa_distance(column(left_name), column(right_name), edits)))
+    return pairs.withColumn("distance", distance).where("distance IS NOT NULL")
+
+
+def _name_id(name: str) -> Column:
+    return F.xxhash64(column(name))
 
 
 def _uncut(df: DataFrame, name: str, is_left: bool) -> DataFrame:
     """All names in one block. ``_rest`` is the text still to cut, ``_head`` and ``_tail`` its boilerplate."""
-    text = quoted(name)
     return (
-        df.where(f"{text} IS NOT NULL")
-        .selectExpr("*", f"{is_left} AS _is_left", f"{text} AS _rest", "0L AS _block", "0 AS _head", "0 AS _tail")
-        .withColumn("_sketch", edit_sketch(column(name)))
+        df.where(column(name).isNotNull())
+        .select(_name_id(name).alias("_id"), edit_sketch(column(name)).alias("_sketch"), column(name).alias("_rest"))
+        .selectExpr("*", f"{is_left} AS _is_left", "0L AS _block", "0 AS _head", "0 AS _tail")
     )
 
 
-def _side(blocks: DataFrame, columns: list[str], prefix: str) -> DataFrame:
+def _side(blocks: DataFrame, prefix: str) -> DataFrame:
     # Without the coalesce, the join would infer a null test that computes the sketch a second time.
     sketch = [f"coalesce(_sketch.{field}, 0) AS {prefix}{field}" for field in SKETCH_FIELDS]
-    return blocks.selectExpr(*map(quoted, columns), "_block", *sketch)
+    return blocks.selectExpr("_block", f"_id AS {prefix}id", *sketch)
 
 
 def _block_levels(names: DataFrame, edits: int, budget: int) -> Iterator[tuple[DataFrame, DataFrame | None]]:
@@ -120,18 +182,23 @@ def _cut(names: DataFrame, edits: int) -> DataFrame:
     """One row per name and segment, in the block of that segment and with the segment taken out of ``_rest``.
 
     A left name is cut once. A right name is cut in every way in which a left partner could have been. Text too
-    short to cut gets the stride 0 and stays together in a block that is not ``_cuttable``.
+    short to cut gets the stride 0, and its blocks are not ``_cuttable``: those of its deletion variants or, if it
+    is only a short stretch between boilerplate, one block for all.
     """
     stretch, slack = "_rest_length - _head - _tail", f"if(_is_left, 0, {edits})"
     narrowest, widest = (_stride(f"int(({stretch} {sign} {slack} + 1) DIV {edits + 1})") for sign in "-+")
+    is_short = f"_stride = 0 AND _head + _tail = 0 AND {edits} <= {MAX_VARIANT_EDITS}"
+    spared = (f"if(getbit(_shift, {at}) = 1, '', substr(_rest, {at + 1}, 1))" for at in range(3 * MAX_VARIANT_EDITS))
     places = f"""
-        CASE WHEN _stride = 0 THEN {_places(0, shifted=False)}
+        CASE WHEN {is_short} THEN {_deletions(edits)}
+             WHEN _stride = 0 THEN {_places(0, shifted=False)}
              WHEN _is_left THEN {_places(edits, shifted=False)}
              ELSE {_places(edits, shifted=True)} END"""
     margin = "if(_from_end, _tail, _head)"
     offset = f"if(_index = 0, 0, {margin} + _index * _stride + _shift)"
     size = f"CASE WHEN _stride = 0 THEN 0 WHEN _index = 0 THEN {margin} + _stride - 1 ELSE _stride - 1 END"
     start = "1 + if(_from_end, _rest_length - _offset - _size, _offset)"
+    segment = f"if({is_short}, concat({', '.join(spared)}), substr(_rest, {start}, _size))"
     carried = [quoted(name) for name in names.columns if name not in ("_block", "_rest", "_head", "_tail")]
     return (
         names.selectExpr("*", "length(_rest) AS _rest_length")
@@ -139,10 +206,10 @@ def _cut(names: DataFrame, edits: int) -> DataFrame:
         .where(f"_stride = {_stride('_stride')}")
         .selectExpr("*", f"inline({places}) AS (_from_end, _index, _shift)")
         .selectExpr("*", f"{offset} AS _offset", f"{size} AS _size")
-        .where("_offset + _size <= _rest_length")
+        .where(f"if({is_short}, shiftright(_shift, _rest_length) = 0, _offset + _size <= _rest_length)")
         .selectExpr(
             *carried,
-            f"xxhash64(_block, _stride, _from_end, _index, substr(_rest, {start}, _size)) AS _block",
+            f"xxhash64(_block, _stride, _from_end, _index, {segment}) AS _block",
             f"overlay(_rest, '', {start}, _size) AS _rest",
             "_stride > 0 AS _cuttable",
         )
@@ -171,6 +238,13 @@ def _places(edits: int, shifted: bool) -> str:
     return f"array({', '.join(places)})"
 
 
+def _deletions(edits: int) -> str:
+    """``_places`` for a short text, which has at most ``3 * edits`` characters. The shift has a bit per deleted one."""
+    edits = min(edits, MAX_VARIANT_EDITS)
+    choices = (deleted for count in range(edits + 1) for deleted in combinations(range(3 * edits), count))
+    return f"array({', '.join(f'struct(false, 0, {sum(1 << at for at in deleted)})' for deleted in choices)})"
+
+
 def _estimate_sizes(names: DataFrame, edits: int) -> DataFrame:
     """The members and comparisons that each block would have. A block that is misjudged only takes longer."""
     sample = names.where(f"pmod(xxhash64(_is_left, _rest), {SIZE_SAMPLE}) = 0")
