@@ -3,9 +3,11 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pytest
 
-from tests.support import assert_rows, deliver, frame, load, physical_plan
+from tests.support import assert_rows, deliver, frame, load, physical_plan, written
 from zvirka.scratch import materialize, shared_folder
+from zvirka.sources import batches
 from zvirka.sources.batches import BatchTable, KeyedTable
+from zvirka.sources.sinks import write_table
 from zvirka.sources.tables import SchemaError, read_table
 
 SCHEMA = "key string, value int"
@@ -36,10 +38,25 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in path
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+@pytest.mark.parametrize(
+    ("settings", "expected"),
+    [({"spark.checkpoint.dir": "hdfs:///work"}, "hdfs:///work"), ({}, "hdfs:///tables/zvirka-scratch")],
+)
+def test_a_cluster_works_in_a_folder_that_its_settings_name(settings, expected):
+    chosen = [None]
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    cluster = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:///tables", **settings})
+    assert shared_folder(cluster) == expected
+
+
+def test_a_failed_rerun_leaves_the_last_good_result(spark, tmp_path):
+    path = str(tmp_path / "result")
+    write_table(spark.range(2), path)
+    with pytest.raises(Exception, match="stopped"):
+        write_table(spark.range(4).selectExpr("if(id = 3, raise_error('stopped'), id) AS id"), path)
+    assert_rows(spark.read.parquet(path), [(0,), (1,)])
+    assert_rows(write_table(spark.range(5, 6), path), [(5,)])
+    assert [len(written(folder)) for folder in (tmp_path / "_replaced").iterdir()] == [2]
 
 
 def test_a_batch_counts_only_when_finished_and_then_only_once(spark, tmp_path):
@@ -63,3 +80,22 @@ def test_rows_are_inserted_updated_and_deleted_by_key(spark, tmp_path):
     table.merge(1, frame(spark, SCHEMA, [("a", 5), ("c", 6)]), withdraw=frame(spark, "key string", ["a", None]))
     assert_rows(table.read(), [("a", 5), ("b", 3), ("c", 6)])
     assert_rows(table.read(before=1), first)
+
+
+def test_compaction_changes_no_row_even_if_it_is_stopped(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "MERGED", 2)
+    table, current, states = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]), {}, []
+    for batch, key in enumerate(["a", None, "a", "b", None, "c", "a"]):
+        change = frame(spark, SCHEMA, [(key, batch)])
+        current[key] = batch
+        if batch == 3:
+            with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+                patch.setattr(batches, "in_bucket_order", lambda rows: rows.where("raise_error('stopped') IS NULL"))
+                table.merge(batch, change, withdraw=change)
+            assert_rows(table.read(), list(current.items()))
+        table.merge(batch, change, withdraw=change)
+        states.append(list(current.items()))
+    for before in (3, 4, 6, 7):
+        assert_rows(table.read(before), states[before - 1])
+    assert_rows(table.read(matching=frame(spark, "key string", [None, "b", "z"])), [(None, 4), ("b", 3)])
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"0-3", "4-5", "batch=6"}

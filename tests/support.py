@@ -1,9 +1,7 @@
 """Build input tables for a test, and compare results."""
 
-import io
 import math
 from collections.abc import Callable, Iterable
-from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -49,9 +47,7 @@ def evaluate(spark: SparkSession, function: Callable[[Column], Column], values:
 
 
 def physical_plan(df: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        df.explain()
-    return printed.getvalue()
+    return df._jdf.queryExecution().simpleString()
 
 
 def deliver(folder: Path, table: str, rows: list[dict] | pa.Table) -> str:

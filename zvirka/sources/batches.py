@@ -3,74 +3,126 @@
 Each batch is an ordinary Parquet folder ``batch=N`` and counts once Spark has put ``_SUCCESS`` in it. A finished
 batch is never touched again. So a write that stops half way leaves the table as it was, and a batch that is
 delivered a second time after a restart changes nothing.
+
+A table with a key is also compacted: every ``MERGED`` batches are copied into one segment under ``_segments``, every
+``MERGED`` of those into a larger one, and so on. Readers take the largest finished segments, so they open a number of
+folders that is logarithmic in the batches, and a compaction that stops half way is simply not used. A segment is
+clustered by key, which lets a probe skip most of it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zvirka.operators.joins import equi_join
-from zvirka.sources.files import matching_paths
+from zvirka.operators.lookup import BUCKET, bucket_of, in_bucket_order, probe
+from zvirka.sources.files import matching_paths, replace_folder
 from zvirka.sources.sinks import no_rows
 
+MERGED = 8
+
 
 @dataclass(frozen=True)
 class BatchTable:
-    """Numbered batches of rows with the columns in the DDL string ``schema``."""
+    """Numbered batches of rows with the columns in the DDL string ``schema``, optionally to be probed by ``key``.
+
+    ``condense`` may drop from a new segment the rows that its later batches have made obsolete.
+    """
 
     spark: SparkSession
     path: str
     schema: str
+    key: Sequence[str] = ()
+    condense: Callable[[DataFrame], DataFrame] | None = None
 
-    def finished(self, before: int | None = None) -> list[int]:
-        """The numbers of the finished batches, ascending."""
+    def last_batch(self, before: int | None = None) -> int | None:
+        """The number of the last finished batch, if there is one. Only without ``before`` are the folders listed."""
+        if before is not None:
+            return next((n for n in reversed(range(before)) if self._is_finished(range(n, n + 1))), None)
         markers = matching_paths(self.spark, f"{self.path}/batch=*/_SUCCESS")
-        numbers = (int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
-        return sorted(number for number in numbers if before is None or number < before)
+        return max((int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers), default=None)
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the batch, unless it is finished already, and return the stored batch."""
-        if batch not in self.finished():
-            rows.to(StructType.fromDDL(self.schema)).write.mode("overwrite").parquet(self._folder(batch))
-        return self._read([batch]).drop("batch")
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, for a table that is appended to."""
-        return self.read_numbered(before).drop("batch")
-
-    def read_numbered(self, before: int | None = None) -> DataFrame:
+        span = range(batch, batch + 1)
+        rows = rows.to(StructType.fromDDL(self.schema))
+        if self.key:
+            self._store(span, rows.withColumn(BUCKET, bucket_of(self.key)).sortWithinPartitions(BUCKET))
+            self._compact(span.stop)
+        else:
+            self._store(span, rows)
+        return self._read([span]).drop("batch", BUCKET)
+
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The rows of all batches, for a table that is appended to, or only those whose key occurs in ``matching``."""
+        return self.read_numbered(before, matching).drop("batch")
+
+    def read_numbered(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """``read`` with each row's ``batch``."""
-        return self._read(self.finished(before))
+        stop = (self.last_batch() or 0) + 1 if before is None else before
+        spans = list(self._finished_spans(range(stop)))
+        rows = self._read(spans)
+        return (probe(rows, matching, self.key) if spans and matching is not None else rows).drop(BUCKET)
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the last batch, for a small table that each batch states anew."""
-        return self._read(self.finished(before)[-1:]).drop("batch")
-
-    def _folder(self, batch: int) -> str:
-        return f"{self.path}/batch={batch}"
-
-    def _read(self, batches: list[int]) -> DataFrame:
-        schema = f"{self.schema}, batch bigint"
-        if not batches:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, batches))
+        last = self.last_batch(before)
+        return self._read([] if last is None else [range(last, last + 1)]).drop("batch", BUCKET)
+
+    def _store(self, span: range, rows: DataFrame) -> None:
+        if not self._is_finished(span):
+            replace_folder(self.spark, self._folder(span), rows.write.parquet)
+
+    def _compact(self, stop: int) -> None:
+        size = MERGED
+        while stop % size == 0:
+            span = range(stop - size, stop)
+            rows = self._read(list(self._finished_spans(span)))
+            self._store(span, in_bucket_order(self.condense(rows) if self.condense else rows))
+            size *= MERGED
+
+    def _finished_spans(self, batches: range) -> Iterator[range]:
+        """The fewest segments and single batches that hold all finished ``batches``."""
+        start = batches.start
+        while start < batches.stop:
+            sizes = [1]
+            while self.key and start % (larger := sizes[-1] * MERGED) == 0 and start + larger <= batches.stop:
+                sizes.append(larger)
+            span = next(filter(self._is_finished, (range(start, start + size) for size in reversed(sizes))), None)
+            if span:
+                yield span
+            start += len(span) if span else 1
+
+    def _is_finished(self, span: range) -> bool:
+        return bool(matching_paths(self.spark, f"{self._folder(span)}/_SUCCESS"))
+
+    def _folder(self, span: range) -> str:
+        return f"{self.path}/batch={span.start}" if len(span) == 1 else f"{self.path}/_segments/{span[0]}-{span[-1]}"
+
+    def _read(self, spans: list[range]) -> DataFrame:
+        schema = f"{self.schema}, {BUCKET} int, batch bigint"
+        batches, segments = ([self._folder(s) for s in spans if (len(s) > 1) == merged] for merged in (False, True))
+        parts = [self.spark.read.schema(schema).option("basePath", self.path).parquet(*batches)] if batches else []
+        parts += [self.spark.read.schema(schema).parquet(*segments)] if segments else []
+        return reduce(DataFrame.union, parts) if parts else no_rows(self.spark, schema)
 
 
 class KeyedTable:
     """A large table that takes inserts, updates and deletes by key.
 
-    A batch stores only what changes: the keys whose earlier rows it withdraws, and the rows that it adds. The cost
-    of a merge therefore follows the size of the change and not that of the table.
+    A merge stores only what changes: the keys whose earlier rows it withdraws, and the rows that it adds. Reading
+    resolves the changes, so a caller that needs only some keys should name them in ``matching``.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
         self.key = list(key)
-        self.changes = BatchTable(spark, path, f"{schema}, _withdrawal boolean")
+        self.changes = BatchTable(spark, path, f"{schema}, _withdrawal boolean", self.key, self._standing)
 
     def merge(self, batch: int, rows: DataFrame, withdraw: DataFrame | None = None) -> DataFrame:
         """In one step, delete the stored rows under the keys in ``withdraw`` and add ``rows``. Returns those added."""
@@ -82,11 +134,15 @@ class KeyedTable:
 
     def last_batch(self) -> int | None:
         """The number of the last finished merge, if there is one."""
-        return max(self.changes.finished(), default=None)
+        return self.changes.last_batch()
+
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that were current before a batch, under all keys or those in ``matching``."""
+        standing = self._standing(self.changes.read_numbered(before, matching))
+        return standing.where("NOT _withdrawal").drop("batch", "_withdrawal")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current before a batch."""
-        changes = self.changes.read_numbered(before)
+    def _standing(self, changes: DataFrame) -> DataFrame:
+        """The changes from each key's last withdrawal on."""
         withdrawn = changes.where("_withdrawal").groupBy(self.key).agg(F.max("batch").alias("_withdrawn_in"))
-        rows = equi_join(changes.where("NOT _withdrawal"), withdrawn, self.key, "left")
-        return rows.where("batch >= coalesce(_withdrawn_in, 0)").drop("batch", "_withdrawal", "_withdrawn_in")
+        dated = equi_join(changes, withdrawn, self.key, "left")
+        return dated.where("batch >= coalesce(_withdrawn_in, 0)").drop("_withdrawn_in")

@@ -1,7 +1,11 @@
-"""Look at files through Hadoop's file system interface, so that any path that Spark can read works."""
+"""Handle files through Hadoop's file system interface, so that any path that Spark can read works."""
 
 from __future__ import annotations
 
+import time
+import uuid
+from collections.abc import Callable
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -38,6 +42,27 @@ def file_listing(spark: SparkSession, path: str) -> tuple[int, int] | None:
     return tuple(files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first())
 
 
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Have ``write`` make the folder ``path``. What is there stays until the new folder is complete.
+
+    The old folder is then kept in ``_replaced`` beside it. Nothing is deleted.
+    """
+    file_system, target = _locate(spark, path)
+    if not file_system.exists(target):
+        write(path)
+        return
+    parent = file_system.makeQualified(target).getParent().toString()
+    version = f"{target.getName()}-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    staged, replaced = (_locate(spark, f"{parent}/{folder}/{version}")[1] for folder in ("_staged", "_replaced"))
+    write(staged.toString())
+    file_system.mkdirs(replaced.getParent())
+    if not file_system.rename(target, replaced):
+        raise OSError(f"cannot move {path} aside; its replacement is in {staged.toString()}")
+    if not file_system.rename(staged, target):
+        file_system.rename(replaced, target)
+        raise OSError(f"cannot move {staged.toString()} to {path}")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

@@ -1,4 +1,4 @@
-"""Write result tables. A rerun replaces the tables of the same name and touches nothing else in the folder."""
+"""Write result tables. A rerun replaces a table only once the new one is complete, and keeps the old one aside."""
 
 from __future__ import annotations
 
@@ -12,8 +12,7 @@ from pyspark.sql.types import StructType
 
 from zvirka.concurrency import side_by_side
 from zvirka.scratch import new_folder
-from zvirka.sources.csv import MISSING
-from zvirka.sources.files import matching_paths
+from zvirka.sources.files import matching_paths, replace_folder
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +24,7 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet and return a reader of what was written."""
-    df.write.mode("overwrite").parquet(path)
+    replace_folder(df.sparkSession, path, df.write.parquet)
     log.info("wrote %s", path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -38,10 +37,9 @@ def write_tables(tables: Mapping[str, DataFrame], out_dir: str | None) -> dict[s
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV files with headers, text untrimmed, quotes doubled and null as ``NA``."""
-    df.write.mode("overwrite").csv(
-        path, header=True, escape='"', nullValue=MISSING, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    """Write ``df`` as CSV files with headers, text untrimmed and quotes doubled. Null is nothing, empty text ``""``."""
+    writer = df.write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    replace_folder(df.sparkSession, path, writer.csv)
     log.info("wrote %s", path)
 
 
