@@ -1,7 +1,9 @@
 import random
+from unittest.mock import Mock
 
 from tests.brute_force import greedy_assignment, random_text
 from tests.support import assert_rows, frame
+from zvirka.operators import assignment
 from zvirka.operators.assignment import assign_one_to_one
 
 
@@ -25,3 +27,15 @@ def test_groups_too_large_for_one_task_give_the_same_pairs(spark):
     left_names = ["ліцей а"] * 200 + ["ліцей б", "ліцей бб", "ліцей в"] + ["музей"] * 30 + ["театр"]
     right_names = ["ліцей в"] * 150 + ["ліцей г", "ліцей гг"] * 2 + ["музеї", "музе", "узей"] + ["театри"]
     check(spark, left_names, right_names, group_limit=10)
+
+
+def test_frequent_names_that_take_turns_are_settled_in_few_bounded_passes(spark, monkeypatch):
+    joins, ranges = (Mock(wraps=getattr(assignment, step)) for step in ("_unrivalled_pairs", "_serve_range"))
+    monkeypatch.setattr(assignment, "_unrivalled_pairs", joins)
+    monkeypatch.setattr(assignment, "_serve_range", ranges)
+    lefts = [(i, ["ліцей а", "ліцей б"][i % 2]) for i in range(1_000)]
+    rights = [(i, ["ліцей в", "ліцей г", "ліцей дд"][i % 3]) for i in range(1_000)]
+    sides = (frame(spark, "id bigint, name string", rows) for rows in (lefts, rights))
+    assert_rows(assign_one_to_one(*sides, group_limit=1_000), greedy_assignment(lefts, rights))
+    assert joins.call_count + ranges.call_count <= 8
+    assert max(call.args[0].count() for call in ranges.call_args_list) <= 1_000 / 3 + 1

@@ -6,12 +6,13 @@ interchangeable and get used up in id order, so the work is done on names with q
 
 * Equal names are paired rank by rank.
 * The remaining names fall into groups that compete for each other. A group of bounded size is settled in one task.
-* A larger group is worn down by joins that accept the pairs which no rival can take away, until it falls apart. One
-  very frequent name on each side takes a few passes. Several on both sides, with interleaved ids, take very many.
+* A larger group is worn down by joins that accept the pairs which no rival can take away. With one very frequent
+  name on each side that takes a few passes, whatever their size.
+* Where several frequent names take turns, such joins accept little. The group is then served range by range of left
+  ids, with one cursor per right name. A pass settles a whole range, of bounded size, in every group.
 """
 
 import heapq
-import itertools
 from collections import defaultdict, deque
 from functools import reduce
 
@@ -21,9 +22,10 @@ from pyspark.sql import functions as F
 
 from zvirka.operators.components import connected_components
 from zvirka.operators.near_pairs import near_pairs
-from zvirka.operators.ordering import rank_within
+from zvirka.operators.ordering import rank_within, total_before
 from zvirka.operators.skew import lookup_join
-from zvirka.scratch import materialize
+from zvirka.scratch import materialize, new_folder
+from zvirka.sources.batches import BatchTable
 from zvirka.workers import ship_by_value
 
 ship_by_value(__name__)
@@ -33,7 +35,7 @@ GROUP_LIMIT = 200_000
 # Small groups are settled together, about this many rows and name pairs to a call of Python.
 CALL_SIZE = 20_000
 
-_PAIRS = "left_id bigint, right_id bigint, distance int"
+_PAIRS = "left_id bigint, right_id bigint, distance int, right_name string"
 
 
 def assign_one_to_one(
@@ -63,19 +65,23 @@ def assign_one_to_one(
     lefts = names.where("is_left").selectExpr("name AS left_name")
     rights = names.where("NOT is_left").selectExpr("name AS right_name")
     edges = materialize(near_pairs(lefts, rights, "left_name", "right_name", max_distance))
-    for chooser in itertools.cycle(("left", "right")):
-        if edges.isEmpty():
-            break
+    joins_pay = True
+    while not edges.isEmpty():
         items = materialize(_group_competitors(free, edges))
         accepted.append(_settle_in_tasks(items.where(F.col("size") <= group_limit)))
         large = items.where(F.col("size") > group_limit)
         if large.isEmpty():
             break
+        if not joins_pay:
+            accepted.append(_settle_by_ranges(large, max_distance, group_limit))
+            break
         free = large.where("id IS NOT NULL").select(free.columns)
         edges = large.where("id IS NULL").select(edges.columns)
-        accepted.append(materialize(_unrivalled_pairs(free, edges, chooser)))
-        free, edges = _remove_pairs(free, edges, accepted[-1])
-    return reduce(DataFrame.unionByName, accepted)
+        for chooser in ("left", "right"):
+            accepted.append(materialize(_unrivalled_pairs(free, edges, chooser)))
+            free, edges = _remove_pairs(free, edges, accepted[-1])
+        joins_pay = accepted[-2].count() + accepted[-1].count() >= group_limit
+    return reduce(DataFrame.unionByName, (pairs.drop("right_name") for pairs in accepted))
 
 
 def _group_competitors(free: DataFrame, edges: DataFrame) -> DataFrame:
@@ -93,13 +99,60 @@ def _settle_in_tasks(items: DataFrame) -> DataFrame:
     return calls.groupBy("call").applyInArrow(_serve_in_order, _PAIRS)
 
 
+def _settle_by_ranges(items: DataFrame, max_distance: int, range_size: int) -> DataFrame:
+    """Serve the left rows of each ``component`` in id order, a range per pass, at each distance in turn.
+
+    A left row brings itself to its task and, for each partner name, at most one edge and one right row. The ranges
+    are cut so that this comes to about ``range_size`` items.
+    """
+    spark = items.sparkSession
+    accepted, n_passes = BatchTable(spark, new_folder(spark, "pairs"), _PAIRS), 0
+    rights = rank_within(items.where("NOT is_left").selectExpr("name AS right_name", "id"), ["right_name"], ["id"])
+    rights = materialize(rights.sortWithinPartitions("rank"))
+    cursors = materialize(rights.groupBy("right_name").agg(F.expr("0L AS n_used"), F.count("*").alias("n_rows")))
+    for distance in range(1, max_distance + 1):
+        edges = items.where(F.col("distance") == distance).select("component", "name", "right_name", "distance")
+        lefts = items.where("is_left").join(accepted.read().selectExpr("left_id AS id"), "id", "anti")
+        costs = edges.groupBy("name").agg(F.expr("1 + 2 * count(*) AS cost"))
+        queue = lookup_join(materialize(lefts.select("component", "name", "id")), costs, "name")
+        queue = total_before(queue, ["component"], ["id"], "cost", "spent")
+        queue = materialize(queue.selectExpr("component", "name", "id", f"spent DIV {range_size} AS turn"))
+        demands = materialize(queue.groupBy("turn", "name").count().join(edges, "name"))
+        turn = -1
+        while True:
+            wanted = demands.where(F.col("turn") > turn).join(cursors.where("n_used < n_rows"), "right_name")
+            turn = wanted.agg(F.min("turn")).first()[0]
+            if turn is None:
+                break
+            is_due = F.col("turn") == turn
+            pairs = accepted.write(n_passes, _serve_range(queue.where(is_due), wanted.where(is_due), rights))
+            moved = cursors.join(pairs.groupBy("right_name").count(), "right_name", "left")
+            cursors = materialize(moved.selectExpr("right_name", "n_used + coalesce(count, 0) AS n_used", "n_rows"))
+            n_passes += 1
+    return accepted.read()
+
+
+def _serve_range(lefts: DataFrame, wanted: DataFrame, rights: DataFrame) -> DataFrame:
+    """Each right name offers, from its cursor on, as many rows as the left rows of the range could take."""
+    offered = (
+        wanted.groupBy("component", "right_name", "n_used", "n_rows")
+        .agg(F.expr("least(n_used + sum(count), n_rows) - 1 AS last"))
+        .selectExpr("component", "right_name", "explode(sequence(n_used, last)) AS rank")
+        .join(rights, ["right_name", "rank"])
+        .selectExpr("component", "id", "right_name AS name")
+    )
+    rows = lefts.select(offered.columns).union(offered)
+    items = rows.unionByName(wanted.select("component", "name", "right_name", "distance"), allowMissingColumns=True)
+    return items.groupBy("component").applyInArrow(_serve_in_order, _PAIRS)
+
+
 def _serve_in_order(items: pa.Table) -> pa.Table:
     """At each distance in turn, let each free left row, in id order, take its lowest free right row."""
     queues, partners = defaultdict(deque), defaultdict(lambda: defaultdict(list))
     columns = items.sort_by("id").select(["id", "name", "right_name", "distance"]).to_pydict()
     for row_id, name, right_name, distance in zip(*columns.values(), strict=True):
         if row_id is None:
-            partners[distance][name].append(queues[right_name])
+            partners[distance][name].append(right_name)
         else:
             queues[name].append(row_id)
     pairs = []
@@ -107,12 +160,13 @@ def _serve_in_order(items: pa.Table) -> pa.Table:
         waiting = sorted((queues[name][0], name) for name in options if queues[name])
         while waiting:
             _, name = heapq.heappop(waiting)
-            best = min(filter(None, options[name]), key=lambda queue: queue[0], default=None)
-            if best:
-                pairs.append({"left_id": queues[name].popleft(), "right_id": best.popleft(), "distance": distance})
+            best = min(filter(queues.get, options[name]), key=lambda partner: queues[partner][0], default=None)
+            if best is not None:
+                pairs.append((queues[name].popleft(), queues[best].popleft(), distance, best))
                 if queues[name]:
                     heapq.heappush(waiting, (queues[name][0], name))
-    return pa.Table.from_pylist(pairs, pa.schema({"left_id": "int64", "right_id": "int64", "distance": "int32"}))
+    pair = pa.struct({"left_id": "int64", "right_id": "int64", "distance": "int32", "right_name": "string"})
+    return pa.Table.from_struct_array(pa.array(pairs, pair))
 
 
 def _unrivalled_pairs(free: DataFrame, edges: DataFrame, chooser: str) -> DataFrame:

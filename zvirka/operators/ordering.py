@@ -25,15 +25,16 @@ def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[str], name: st
     small, large = split_off_hot_groups(df, by)
     in_group = Window.partitionBy(*map(quoted, by)).orderBy(*map(quoted, order))
     ranked = small.withColumn(name, F.row_number().over(in_group).cast("bigint") - 1)
-    return ranked if large is None else ranked.unionByName(_rank_in_slices(large, by, order, name))
+    return ranked if large is None else ranked.unionByName(total_before(large, by, order, "1", name))
 
 
-def _rank_in_slices(df: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def total_before(df: DataFrame, by: Sequence[str], order: Sequence[str], weight: str, name: str) -> DataFrame:
+    """Add the sum of the SQL ``weight`` over the group's earlier rows, by columns ``order`` that tell rows apart."""
     groups, order = [quoted(key) for key in by], [quoted(key) for key in order]
     sliced = _sliced(df, groups + order)
     # Only the first group of a slice can have begun in an earlier one, so this has at most one row per slice.
-    carried = _spans(sliced, groups, "1").where("_start > 0").select(*groups, "_slice", "_start")
-    within_slice = F.row_number().over(Window.partitionBy(*groups, "_slice").orderBy(order)) - 1
+    carried = _spans(sliced, groups, weight).where("_start > 0").select(*groups, "_slice", "_start")
+    within_slice = F.sum(F.expr(weight)).over(Window.partitionBy(*groups, "_slice").orderBy(order)) - F.expr(weight)
     joined = equi_join(sliced, F.broadcast(carried), [*by, "_slice"], "left")
     return joined.withColumn(name, F.coalesce("_start", F.lit(0)) + within_slice).drop("_slice", "_start")
 
