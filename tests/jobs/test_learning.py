@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import mistype, random_text
-from tests.support import assert_rows, deliver, load, run_sql, tuples, written
-from zvirka.models import pair_classifier, text_classifier
+from tests.support import assert_rows, deliver, frame, load, run_sql, tuples, written
+from zvirka.models import match_weights, pair_classifier, text_classifier
 from zvirka.models.cross_fit import cross_fit, fold_of
 from zvirka.plans import learning, mobility_sql, payroll_sql
 from zvirka.sources.tables import read_table
@@ -67,6 +67,38 @@ def test_permit_types_are_predicted_well_and_by_the_saved_model(spark, medium_da
     assert {row[0] for row in relabelled.selectExpr("again = predicted_type").collect()} == {True}
 
 
+def test_a_word_in_under_a_thousandth_of_the_texts_decides_a_prediction(spark):
+    # The permit texts are made up for the test.
+    texts = 3_100 * [("будівництво", "житло")] + 2_900 * [("будівництво", "склад")] + 5 * [
+        ("будівництво ангара", "склад")
+    ]
+    labelled = text_classifier.with_words(frame(spark, "text string, kind string", texts), "text")
+    unknown = text_classifier.with_words(
+        frame(spark, "text string", ["будівництво маяка", "будівництво ангара"]), "text"
+    )
+    predicted = text_classifier.predict(text_classifier.fit(labelled, "kind"), unknown, "kind")
+    assert_rows(predicted, [("будівництво маяка", "житло"), ("будівництво ангара", "склад")])
+
+
+@pytest.mark.parametrize("job", [40, 41, 4_000])
+def test_reordered_words_are_scored_however_many_names_hold_them(spark, tmp_path_factory, in_parallel, job):
+    def check(n_names):
+        # The names are made up for the test.
+        chance, folder = random.Random(n_names), tmp_path_factory.mktemp("words")
+        words = "морська академія сагайдачного".split()
+        registry = [f"{word} {random_text(chance, LETTERS, 12, 12)}" for word in words for _ in range(n_names - 2)]
+        pairs = {("морська академія сагайдачного", "академія морська сагайдачного"), ("кпі ім ну", "ну ім кпі")}
+        deliver(folder, "institutions", [{"university_name": name} for name in [*registry, *dict(pairs)]])
+        deliver(folder, "tenders", [{"university_name": name} for name in [*dict(pairs).values(), "цілком інше"]])
+        scored = learning.unsupervised_match_weights(spark, str(folder), str(folder / "out"))
+        assert pairs <= set(tuples(scored.select("registry_name", "tender_name")))
+        assert written(folder / "out/names_without_candidate") == [{"tender_name": "цілком інше", "n_rows": 1}]
+        [report] = written(folder / "out/fit_report")
+        assert report["n_steps"] > 0 and report["last_change"] < match_weights.TOLERANCE
+
+    in_parallel(check, job)
+
+
 def test_weights_learnt_without_labels_tell_branches_apart(spark, tmp_path):
     # The names and their typos are made up for the test. Each school has three branches, two of them on the list.
     chance = random.Random(29)

@@ -14,12 +14,15 @@ from zvirka.concurrency import side_by_side
 
 FOLDS = 3
 
+# A model of Spark ML, a model kept as a table, or None if there was nothing to learn from.
+Fitted = Model | DataFrame | None
+
 
 @dataclass(frozen=True)
 class CrossFit:
     """The ``model`` trained on all labelled rows, and ``predictions`` for all rows."""
 
-    model: Model | None
+    model: Fitted
     predictions: DataFrame
 
 
@@ -30,8 +33,8 @@ def fold_of(is_labelled: Column, seed: int, *group: Column) -> Column:
 
 def cross_fit(
     rows: DataFrame,
-    fit: Callable[[DataFrame], Model | None],
-    predict: Callable[[Model | None, DataFrame], DataFrame],
+    fit: Callable[[DataFrame], Fitted],
+    predict: Callable[[Fitted, DataFrame], DataFrame],
 ) -> CrossFit:
     """Train one model per ``fold`` on the other folds, and one on all folds for the rows without a fold.
 
@@ -41,5 +44,6 @@ def cross_fit(
     labelled = rows.where("fold IS NOT NULL")
     fits = {fold: partial(fit, labelled.where(~held)) for fold, held in held_out.items()}
     models = side_by_side(rows.sparkSession, fits)
-    predictions = (predict(models[fold], rows.where(held)) for fold, held in held_out.items())
+    predicts = {fold: partial(predict, models[fold], rows.where(held)) for fold, held in held_out.items()}
+    predictions = side_by_side(rows.sparkSession, predicts).values()
     return CrossFit(models[None], reduce(DataFrame.unionByName, predictions))

@@ -19,14 +19,16 @@ from pyspark.sql import functions as F
 
 from zvirka.functions.distance import osa_distance
 from zvirka.functions.logic import literal
-from zvirka.functions.text import folded_words, standalone_numbers
+from zvirka.functions.text import fold_lookalikes, folded_words, standalone_numbers
 from zvirka.functions.trigrams import trigram_similarity
+from zvirka.operators.columns import stack_tables
 from zvirka.operators.near_pairs import near_pairs
-from zvirka.operators.skew import key_sizes, spread_join
-from zvirka.scratch import materialize, materialize_all
+from zvirka.operators.similar_sets import overlapping_pairs
+from zvirka.operators.skew import key_sizes, lookup_join, spread_join
+from zvirka.scratch import materialize
 
-# A word is rare if at most this many distinct names have it.
-RARE_WORD_NAMES = 40
+# Two names are compared if their common words carry this share of the weight of each. A word weighs its rarity.
+MIN_SHARED_WEIGHT = 0.5
 TYPO_EDITS = 2
 
 # The parts of a name that are compared. Each is a sorted set.
@@ -34,7 +36,7 @@ PARTS = ("rare_words", "common_words", "numbers", "initials")
 # The levels of agreement in a part, and the ``m`` at which the fit starts.
 START = {"all": 0.5, "typo": 0.15, "much": 0.1, "little": 0.05, "absent": 0.2}
 
-MAX_STEPS = 25
+# The fit has converged once no chance moves by this much in a step.
 TOLERANCE = 0.005
 
 Chances = Mapping[tuple[str, str], float]
@@ -43,23 +45,31 @@ _CELLS = list(itertools.product(PARTS, START))
 
 @dataclass(frozen=True)
 class MatchWeights:
-    """``m`` and ``u`` per part and level. The share ``matched`` of right names has a partner among ``n_left``."""
+    """``m`` and ``u`` per part and level. The share ``matched`` of right names has a partner among ``n_left``.
+
+    The fit took ``n_steps``, and in the last of them no chance moved by more than ``last_change``.
+    """
 
     m: Chances
     u: Chances
     matched: float
     n_left: int
+    n_steps: int = 0
+    last_change: float = math.inf
+
+    def score(self, patterns: DataFrame) -> DataFrame:
+        """Add the ``match_weight`` in bits, and the ``probability`` of a pair against the rivals for its right name.
 
-    def score(self, pairs: DataFrame) -> DataFrame:
-        """Add each pair's ``match_weight`` in bits, and its ``probability`` against the rivals for its right name."""
+        A row stands for the ``n_pairs`` of a right name with equal levels, so a name has few rows however many rivals.
+        """
 
         def weight(part: str) -> str:
             bits = (f"{literal(level)}, {math.log2(self.m[part, level] / self.u[part, level])}D" for level in START)
             return f"map({', '.join(bits)})[{part}]"
 
         no_partner = self.n_left * (1 - self.matched) / self.matched
-        rivals = "sum(pow(2, match_weight)) OVER (PARTITION BY right_name)"
-        weighed = pairs.selectExpr("*", f"{' + '.join(map(weight, PARTS))} AS match_weight")
+        rivals = "sum(n_pairs * pow(2, match_weight)) OVER (PARTITION BY right_name)"
+        weighed = patterns.selectExpr("*", f"{' + '.join(map(weight, PARTS))} AS match_weight")
         return weighed.selectExpr("*", f"pow(2, match_weight) / ({rivals} + {no_partner}D) AS probability")
 
     def table(self, spark: SparkSession) -> DataFrame:
@@ -72,26 +82,29 @@ def learn_and_score(names: DataFrame) -> tuple[MatchWeights, DataFrame]:
     """The fitted weights, and the plausible pairs of ``left_name`` and ``right_name`` with their levels and scores.
 
     ``names`` has one row per cleaned ``name``, with a raw ``spelling`` and its rows ``n_left`` and ``n_right``. A pair
-    is plausible if it shares a rare word or is within ``TYPO_EDITS`` edits.
+    is plausible if it has ``MIN_SHARED_WEIGHT`` in common or is within ``TYPO_EDITS`` edits. Both searches are exact.
     """
     parts = materialize(_parts(names))
     n_left = parts.where("n_left > 0").count()
     lefts, rights = (_side(parts, which, f"name AS {which}_name") for which in ("left", "right"))
     near = near_pairs(lefts, rights, "left_name", "right_name", TYPO_EDITS).select("left_id", "right_id")
-    plausible = _pairs_on(parts, "explode(rare_words)", "explode(rare_words)").union(near).distinct()
+    worded = overlapping_pairs(*(_side(parts, which, "weighed") for which in ("left", "right")), MIN_SHARED_WEIGHT)
     # Each right name lands on about one left name.
     at_random = _pairs_on(parts, *(f"pmod(xxhash64({seed}, name), {max(n_left, 1)})" for seed in (1, 2)))
-    plausible, at_random = materialize_all(_compare(plausible, parts), _compare(at_random, parts))
-
-    unrelated, _ = _level_chances(at_random.withColumn("probability", F.lit(1.0)))
-    weights = MatchWeights({cell: START[cell[1]] for cell in _CELLS}, unrelated, matched=0.5, n_left=n_left)
-    for _ in range(MAX_STEPS):
+    pairs = stack_tables({"plausible": worded.union(near).distinct(), "random": at_random}, "origin")
+    compared = materialize(_compare(pairs, parts))
+    patterns = materialize(compared.groupBy("origin", "right_name", *PARTS).agg(F.count("*").alias("n_pairs")))
+    plausible, unrelated = (patterns.where(F.col("origin") == origin) for origin in ("plausible", "random"))
+
+    u, _ = _level_chances(unrelated.withColumn("probability", F.lit(1.0)))
+    weights = MatchWeights({cell: START[cell[1]] for cell in _CELLS}, u, matched=0.5, n_left=n_left)
+    while weights.last_change >= TOLERANCE:
         m, matched = _level_chances(weights.score(plausible))
-        settled = all(abs(m[cell] - weights.m[cell]) < TOLERANCE for cell in _CELLS)
-        weights = replace(weights, m=m, matched=matched)
-        if settled:
-            break
-    return weights, weights.score(plausible)
+        change = max(abs(matched - weights.matched), *(abs(m[cell] - weights.m[cell]) for cell in _CELLS))
+        weights = replace(weights, m=m, matched=matched, n_steps=weights.n_steps + 1, last_change=change)
+    key = ["origin", "right_name", *PARTS]
+    scored = spread_join(compared, weights.score(plausible), key, sizes=key_sizes(plausible, key, "n_pairs"))
+    return weights, scored.drop("origin", "n_pairs")
 
 
 def _side(parts: DataFrame, which: str, *columns: str) -> DataFrame:
@@ -104,31 +117,42 @@ def _pairs_on(parts: DataFrame, left_key: str, right_key: str) -> DataFrame:
 
 
 def _parts(names: DataFrame) -> DataFrame:
-    """Each name with its ``PARTS``, and a short ``id`` to stand for it wherever there is a row per word.
+    """Each name with its ``PARTS``, all its words ``weighed``, and a short ``id`` to stand for it in joins.
 
-    The parts come from the raw spelling, since cleaning turns 0 and 1 into letters.
+    The parts come from the raw spelling, since cleaning turns 0 and 1 into letters. A word weighs the logarithm of how
+    few names have it. It is among the rare words if it has at least half the greatest weight that a word can have.
     """
     spelling = F.col("spelling")
-    derived = {"id": F.unhex(F.md5("name")), "words": folded_words(spelling), "numbers": standalone_numbers(spelling)}
+    words = F.array_distinct(folded_words(spelling))
+    derived = {"id": F.unhex(F.md5("name")), "words": words, "numbers": standalone_numbers(spelling)}
     split = materialize(names.withColumns(derived).drop("spelling"))
-    long_words = "array_distinct(filter(words, word -> length(word) > 3))"
-    occurrences = split.selectExpr("id", f"explode({long_words}) AS word")
-    counts = materialize(occurrences.groupBy("word").count())
-    rare = counts.where(F.col("count") <= RARE_WORD_NAMES)
-    rare_words = (
-        spread_join(occurrences, rare, "word", sizes=key_sizes(counts, ["word"], "count"))
+    occurrences = split.selectExpr("id", "explode(words) AS word")
+    counts, n_names = materialize(occurrences.groupBy("word").count()), split.count()
+
+    def weight(count: str) -> str:
+        return f"ceil(1000 * log2({n_names + 1}D / {count}))"
+
+    weighed = (
+        spread_join(occurrences, counts, "word", sizes=key_sizes(counts, ["word"], "count"))
         .groupBy("id")
-        .agg(F.sort_array(F.collect_list("word")).alias("rare"))
+        .agg(F.expr(f"collect_list(struct({weight('count')} AS weight, word)) AS weighed"))
     )
-    return split.join(rare_words, "id", "left").selectExpr(
-        "id",
-        "name",
-        "n_left",
-        "n_right",
-        "coalesce(rare, array()) AS rare_words",
-        f"sort_array(array_except({long_words}, rare_words)) AS common_words",
-        "numbers",
-        "sort_array(array_distinct(transform(words, word -> left(word, 1)))) AS initials",
+    rare = f"filter(weighed, entry -> 2 * entry.weight >= {weight('1')}).word"
+    lettered = F.sort_array(F.array_except("words", F.transform("numbers", lambda number: fold_lookalikes(number))))
+    return (
+        split.join(weighed, "id", "left")
+        .withColumns({"weighed": F.expr("coalesce(weighed, array())"), "lettered": lettered})
+        .selectExpr(
+            "id",
+            "name",
+            "n_left",
+            "n_right",
+            "weighed",
+            f"array_intersect(lettered, {rare}) AS rare_words",
+            "array_except(lettered, rare_words) AS common_words",
+            "numbers",
+            "sort_array(array_distinct(transform(words, word -> left(word, 1)))) AS initials",
+        )
     )
 
 
@@ -140,7 +164,7 @@ def _compare(pairs: DataFrame, parts: DataFrame) -> DataFrame:
     """
     for which in ("left", "right"):
         described = _side(parts, which, *(f"{part} AS {which}_{part}" for part in ("name", *PARTS)))
-        pairs = pairs.join(described, f"{which}_id")
+        pairs = lookup_join(materialize(pairs), described, f"{which}_id")
     similarity = trigram_similarity(F.array_join("left_rare_words", " "), F.array_join("right_rare_words", " "))
     edits = osa_distance(F.col("left_name"), F.col("right_name"), TYPO_EDITS)
 
@@ -154,16 +178,16 @@ def _compare(pairs: DataFrame, parts: DataFrame) -> DataFrame:
                  WHEN {much} THEN 'much' ELSE 'little' END AS {part}"""
 
     measured = pairs.withColumns({"rare_similarity": similarity, "edits": edits})
-    return measured.selectExpr("left_name", "right_name", *map(level, PARTS))
+    return measured.selectExpr("origin", "left_name", "right_name", *map(level, PARTS))
 
 
-def _level_chances(pairs: DataFrame) -> tuple[Chances, float]:
+def _level_chances(patterns: DataFrame) -> tuple[Chances, float]:
     """How often each level occurs, counting each pair by its ``probability``, and the share of right names matched.
 
     One case of each is added, so that nothing is ever impossible.
     """
-    sums = [f"coalesce(sum(if({part} = {literal(level)}, probability, 0)), 0)" for part, level in _CELLS]
-    totals = pairs.selectExpr("count(DISTINCT right_name)", "coalesce(sum(probability), 0)", *sums)
+    sums = [f"coalesce(sum(if({part} = {literal(level)}, n_pairs * probability, 0)), 0)" for part, level in _CELLS]
+    totals = patterns.selectExpr("count(DISTINCT right_name)", "coalesce(sum(n_pairs * probability), 0)", *sums)
     n_names, total, *counts = totals.first()
     chances = {cell: (count + 1) / (total + len(START)) for cell, count in zip(_CELLS, counts, strict=True)}
     return chances, (total + 1) / (n_names + 2)

@@ -1,23 +1,25 @@
-"""Predict a category from free text with naive Bayes.
+"""Predict a category from free text with naive Bayes, whose model is a table as large as the vocabulary.
 
-Training is one pass that counts words per category. The counts are whole numbers, so the model is the same however
-the rows are split.
+Training counts every word per category. The counts are smoothed towards a word that tells nothing, so a word seen
+once sways a prediction a little and one seen often sways it much, and none needs to be cut. Counts and scores are
+whole numbers, so the predictions are the same however the rows are split.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zvirka.functions.logic import column
 from zvirka.functions.text import folded_words
+from zvirka.operators.lookup import Lookup
+from zvirka.scratch import materialize
 
-# Words in a smaller share of the texts, such as street names and house numbers, add more noise than they tell.
-MIN_WORD_SHARE = 0.001
-MAX_WORDS = 20_000
+# Each word counts as if it had also been seen this often, spread over the categories by their size.
+SMOOTHING = 20.0
+# Every text is taken to hold this word. Its rows in the model are the priors.
+_PRIOR = ""
+_SCORE_UNITS = 1_000_000
 
 
 def with_words(df: DataFrame, text: str) -> DataFrame:
@@ -25,35 +27,30 @@ def with_words(df: DataFrame, text: str) -> DataFrame:
     return df.withColumn("words", F.array_distinct(folded_words(F.coalesce(column(text), F.lit("")))))
 
 
-def word_counter(rows: DataFrame) -> CountVectorizerModel:
-    """A counter of the common ``words`` of the rows. It needs no labels, so all folds can share it."""
-    counts = rows.select(F.explode("words").alias("word")).groupBy("word").count()
-    common = counts.where(F.col("count") >= MIN_WORD_SHARE * rows.count())
-    vocabulary = [row.word for row in common.orderBy(F.desc("count"), "word").limit(MAX_WORDS).collect()]
-    return CountVectorizerModel.from_vocabulary(vocabulary or [""], inputCol="words", outputCol="_counts")
+def fit(labelled: DataFrame, label: str) -> DataFrame:
+    """Train on rows with ``words`` and a category in ``label``. Returns the ``score`` per ``word`` and ``category``."""
+    occurrences = labelled.select(column(label).alias("category"), _each_word())
+    counts = materialize(occurrences.groupBy("category", "word").count())
+    sizes = Lookup(counts.groupBy("category").agg(F.sum("count").alias("size")), "category")
+    share = F.col("size") / (sizes.table.agg(F.sum("size")).first()[0] or 1)
+    score = F.when(F.col("word") == _PRIOR, F.log("count")).otherwise(F.log1p(F.col("count") / (SMOOTHING * share)))
+    return sizes.join(counts).select("word", "category", F.round(score * _SCORE_UNITS).cast("bigint").alias("score"))
 
 
-def fit(labelled: DataFrame, label: str, counter: CountVectorizerModel) -> PipelineModel | None:
-    """Train on rows with ``words`` and a category in the column ``label``; None if there are no rows."""
-    if labelled.isEmpty():
-        return None
-    categories = StringIndexer(inputCol=label, outputCol="_label", stringOrderType="alphabetAsc").fit(labelled)
-    stages = [
-        counter,
-        NaiveBayes(featuresCol="_counts", labelCol="_label"),
-        IndexToString(inputCol="prediction", outputCol="_category", labels=categories.labels),
-    ]
-    return Pipeline(stages=stages).fit(categories.transform(labelled))
-
-
-def predict(model: PipelineModel | None, rows: DataFrame, name: str) -> DataFrame:
-    """Replace the ``words`` of ``rows`` by the predicted category, in the column ``name``."""
-    kept = [column(other) for other in rows.columns if other != "words"]
-    if model is None:
-        return rows.select(*kept, F.lit(None).cast("string").alias(name))
-    return model.transform(rows).select(*kept, F.col("_category").alias(name))
+def predict(model: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+    """Replace the ``words`` of ``rows`` by the predicted category, in the column ``name``; null if none was learnt."""
+    keyed = rows.withColumn("_words_id", F.md5(F.array_join("words", " ")))
+    occurrences = keyed.select("_words_id", "words").distinct().select("_words_id", _each_word())
+    totals = Lookup(model, "word").join(occurrences, "inner").groupBy("_words_id", "category").sum("score")
+    best = totals.groupBy("_words_id").agg(F.expr("min(struct(-`sum(score)`, category)).category").alias("_category"))
+    labelled = Lookup(best, "_words_id").join(keyed.drop("words"))
+    return labelled.withColumn(name, F.col("_category")).drop("_words_id", "_category")
 
 
 def label_texts(model_path: str, df: DataFrame, text: str, name: str) -> DataFrame:
     """Add the column ``name``: the category of the column ``text`` according to a saved model."""
-    return predict(PipelineModel.load(model_path), with_words(df, text), name)
+    return predict(df.sparkSession.read.parquet(model_path), with_words(df, text), name)
+
+
+def _each_word() -> Column:
+    return F.explode(F.array_append("words", _PRIOR)).alias("word")
