@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zvirka.operators.joins import equi_join
+from zvirka.operators.lookup import ClusteredTable
 from zvirka.operators.unique_link import collapse
 from zvirka.plans.mobility import exam_takers, home_region, stayed_or_moved, with_frequencies
 from zvirka.plans.scores import SUBJECTS, admission_pattern
@@ -29,22 +30,24 @@ def stream_regional_mobility(
     """
     exams = read_table(spark, data_dir, "exams")
     admissions = read_stream(spark, data_dir, "admissions", files_per_batch).select("region", *admission_pattern())
-    takers = materialize(exam_takers(exams).where("n_rows = 1").groupBy("regname", *SUBJECTS).count())
+    cohorts = materialize(exam_takers(exams).where("n_rows = 1").groupBy("regname", *SUBJECTS).count())
+    takers = ClusteredTable(cohorts, SUBJECTS)
     folder = output_folder(spark, out_dir)
-    admitted = BatchTable(spark, f"{folder}/admitted_patterns", PATTERNS)
+    admitted = BatchTable(spark, f"{folder}/admitted_patterns", PATTERNS, SUBJECTS)
     mobility = BatchTable(spark, f"{folder}/regional_mobility", MOBILITY)
 
     def update(arrived: DataFrame, batch: int) -> None:
         new = admitted.write(batch, collapse(arrived, SUBJECTS, "n_admissions"))
         earlier = (
-            equi_join(admitted.read(before=batch), new, SUBJECTS, "semi")
+            admitted.read(before=batch, matching=new)
             .groupBy(*SUBJECTS)
             .agg(F.min("region").alias("region"), F.sum("n_admissions").alias("n_admissions"))
         )
         gained = equi_join(new.where("n_admissions = 1"), earlier, SUBJECTS, "anti").withColumn("sign", F.lit(1))
         lost = earlier.where("n_admissions = 1").withColumn("sign", F.lit(-1))
+        turned = materialize(gained.unionByName(lost))
         changes = (
-            equi_join(takers, gained.unionByName(lost), SUBJECTS)
+            equi_join(takers.matching(turned), turned, SUBJECTS)
             .groupBy("regname", "region")
             .agg(F.expr("sum(sign * count) AS n"))
             .select(home_region(), "region", "n")

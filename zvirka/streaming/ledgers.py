@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from zvirka.functions.numbers import MONEY_TOTAL, money_total
 from zvirka.functions.text import has_text
 from zvirka.operators.columns import stack_tables
-from zvirka.operators.linkage import fuzzy_link
+from zvirka.operators.lookup import ClusteredTable
+from zvirka.operators.near_pairs import NearIndex
 from zvirka.operators.skew import spread_join
 from zvirka.plans.payroll import MAX_DISTANCE, clean_ledger, salaries
 from zvirka.scratch import materialize
@@ -45,13 +46,14 @@ def stream_donation_screening(
 ) -> DataFrame:
     """Append to the table ``alerts`` each donation whose donor's name is, or is near, a name on the payroll."""
     donations = clean_ledger(read_stream(spark, data_dir, "donations", files_per_batch))
-    payroll = _payroll(spark, data_dir).toDF("salary_name")
+    payroll = NearIndex(_payroll(spark, data_dir).toDF("salary_name"), "salary_name", MAX_DISTANCE)
     folder = output_folder(spark, out_dir)
     alerts = BatchTable(spark, f"{folder}/alerts", ALERTS)
 
     def screen(arrived: DataFrame, batch: int) -> None:
         named = arrived.where(has_text(F.col("donor_name")))
-        alerts.write(batch, fuzzy_link(payroll, named, "salary_name", "donor_name", MAX_DISTANCE).links())
+        near = materialize(payroll.search(materialize(named.select("donor_name").distinct()), "donor_name"))
+        alerts.write(batch, spread_join(named, near, "donor_name"))
 
     drain(first_arrivals(donations.selectExpr("donation_id", "name AS donor_name")), folder, screen)
     return alerts.read()
@@ -62,17 +64,17 @@ def stream_monthly_overlap(
 ) -> DataFrame:
     """Keep ``monthly_overlap``: per month of payment, all donations and those from people on the payroll."""
     donations = read_stream(spark, data_dir, "donations", files_per_batch).drop("received_at")
-    payroll = _payroll(spark, data_dir).withColumn("is_staff", F.lit(True))
+    payroll = ClusteredTable(_payroll(spark, data_dir).withColumn("is_staff", F.lit(True)), ["name"])
     folder = output_folder(spark, out_dir)
     months = BatchTable(spark, f"{folder}/monthly_overlap", MONTHS)
 
     def add(arrived: DataFrame, batch: int) -> None:
-        by_donor = (
+        by_donor = materialize(
             clean_ledger(arrived)
             .groupBy("name", F.trunc("paid_on", "month").alias("month_start"))
             .agg(F.count("*").alias("n"), money_total(F.col("amount")).alias("given"))
         )
-        additions = by_donor.join(payroll, "name", "left").selectExpr(
+        additions = by_donor.join(payroll.matching(by_donor), "name", "left").selectExpr(
             "month_start", "n", "given", "if(is_staff, n, 0)", "if(is_staff, given, NULL)"
         )
         totals = [F.sum(name).alias(name) for name in ("n_donations", "given", "n_staff", "given_by_staff")]
@@ -98,18 +100,17 @@ def stream_salary_then_donation(
     expenses, donations = (read_stream(spark, data_dir, table, files_per_batch) for table in ("expenses", "donations"))
     dated = {"salary": _entries(salaries(expenses), "payment_id"), "donation": _entries(donations, "donation_id")}
     folder = output_folder(spark, out_dir)
-    entries = BatchTable(spark, f"{folder}/entries", ENTRIES)
-    pairs = BatchTable(spark, f"{folder}/salary_then_donation", PAIRS)
+    entries = BatchTable(spark, f"{folder}/entries", ENTRIES, ["name"])
+    pairs = BatchTable(spark, f"{folder}/salary_then_donation", PAIRS, ["payment_id", "donation_id"])
 
     def pair(arrived: DataFrame, batch: int) -> None:
         new = entries.write(batch, arrived.where(has_text(F.col("name"))))
         # This range reaches the scan, which then skips the stored batches of other times.
         days = new.selectExpr(f"min(day) - {within_days}", f"max(day) + {within_days}").first()
-        old = entries.read(before=batch).where(F.col("day").between(*days))
+        old = materialize(entries.read(before=batch, matching=new).where(F.col("day").between(*days)))
         found = _gifts_after_pay(new, new.union(old), within_days).union(_gifts_after_pay(old, new, within_days))
         found = materialize(found.distinct())
-        known = pairs.read(before=batch).join(found, found.columns, "semi")
-        pairs.write(batch, found.join(known, found.columns, "anti"))
+        pairs.write(batch, found.join(pairs.read(before=batch, matching=found), found.columns, "anti"))
 
     drain(first_arrivals(stack_tables(dated, "ledger")), folder, pair)
     return pairs.read()

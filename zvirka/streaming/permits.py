@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zvirka.operators.lookup import ClusteredTable
 from zvirka.operators.skew import lookup_join
 from zvirka.plans.construction import is_housing_permit
 from zvirka.plans.procurement import public_institutions, with_code
@@ -38,7 +39,7 @@ def permit_register_upsert(
     """
     deliveries = read_stream(spark, data_dir, "permits", files_per_batch)
     folder = output_folder(spark, out_dir)
-    history = BatchTable(spark, f"{folder}/permit_versions", ddl(SCHEMAS["permits"]))
+    history = BatchTable(spark, f"{folder}/permit_versions", ddl(SCHEMAS["permits"]), ["permit_id"])
     register = KeyedTable(spark, f"{folder}/permit_register", REGISTER, ["permit_id"])
 
     def distinct_versions(rows: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def permit_register_upsert(
 
     def merge(arrived: DataFrame, batch: int) -> None:
         new = history.write(batch, distinct_versions(arrived))
-        earlier = history.read(before=batch).join(new, "permit_id", "semi")
+        earlier = history.read(before=batch, matching=new)
         versions = distinct_versions(new.unionByName(earlier))
         current = versions.groupBy("permit_id").agg(_current_version(), F.count("*").alias("n_versions"))
         register.merge(batch, current.select("permit_id", "current.*", "n_versions"), withdraw=earlier)
@@ -64,18 +65,19 @@ def stream_housing_counts(
     """
     institutions = public_institutions(read_table(spark, data_dir, "institutions"))
     deliveries = read_stream(spark, data_dir, "permits", files_per_batch)
-    registry = with_code(institutions).select("university_id", "code")
+    registry = ClusteredTable(with_code(institutions).select("university_id", "code"), ["code"])
     folder = output_folder(spark, out_dir)
     counted = KeyedTable(spark, f"{folder}/housing_permits", "permit_id bigint, code string", ["permit_id"])
     counts = KeyedTable(spark, f"{folder}/housing_counts", COUNTS, ["university_id"])
 
     def recount(touched: DataFrame, batch: int) -> None:
-        before = counted.read(before=batch).join(touched, "permit_id", "semi")
+        before = materialize(counted.read(before=batch, matching=touched))
         after = counted.merge(batch, touched.where("is_housing").drop("is_housing"), withdraw=before)
         steps = after.withColumn("step", F.lit(1)).union(before.withColumn("step", F.lit(-1)))
-        by_code = steps.groupBy("code").agg(F.sum("step").alias("change")).where("change != 0")
-        previous = counts.read(before=batch).drop("code")
-        changed = materialize(lookup_join(registry, by_code, "code").join(previous, "university_id", "left"))
+        by_code = materialize(steps.groupBy("code").agg(F.sum("step").alias("change")).where("change != 0"))
+        affected = materialize(lookup_join(registry.matching(by_code), by_code, "code"))
+        previous = counts.read(before=batch, matching=affected).drop("code")
+        changed = materialize(affected.join(previous, "university_id", "left"))
         updated = changed.selectExpr("university_id", "code", "coalesce(dabi_n, 0) + change AS dabi_n")
         counts.merge(batch, updated.where("dabi_n > 0"), withdraw=changed.where("dabi_n IS NOT NULL"))
 

@@ -8,27 +8,35 @@ There are no watermarks: a report may come months late and still has to count.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zvirka.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 FILES_PER_BATCH = 1_000
 
 
 def drain(stream: DataFrame, folder: str, process: Callable[[DataFrame, int], None]) -> None:
     """Call ``process`` with the rows and the number of each batch that is available."""
-    spark = stream.sparkSession
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
+    each_batch = partial(land_and_process, stream.sparkSession, folder, process)
+    writer.foreachBatch(each_batch).trigger(availableNow=True).start().awaitTermination()
 
-    def land(batch: DataFrame, number: int) -> None:
-        # Once landed, a batch can be read repeatedly, and by the caller's session, where adaptive execution is on.
-        # Landing also makes a replayed batch update the stream's state when the stored tables skip it.
-        process(materialize(batch, spark), number)
 
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
-    writer.foreachBatch(land).trigger(availableNow=True).start().awaitTermination()
+def land_and_process(spark: SparkSession, folder: str, process: Callable, batch: DataFrame, number: int) -> None:
+    """Store a batch and hand it to ``process``.
+
+    Once landed, a batch can be read repeatedly, and by the caller's session, where adaptive execution is on. Landing
+    also makes a replayed batch update the stream's state when the stored tables skip it.
+    """
+    process(materialize(batch, spark), number)
+    log.info("finished batch %d of %s", number, folder)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

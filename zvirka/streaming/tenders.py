@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zvirka.operators.linkage import cascade_link
-from zvirka.plans.procurement import MAX_DISTANCE, MEASURES, public_institutions, with_clean_name
+from zvirka.operators.joins import equi_join
+from zvirka.operators.lookup import ClusteredTable
+from zvirka.operators.near_pairs import NearIndex
+from zvirka.operators.skew import spread_join
+from zvirka.plans.procurement import MAX_DISTANCE, public_institutions, with_clean_name
 from zvirka.scratch import materialize
-from zvirka.sources.batches import KeyedTable
+from zvirka.sources.batches import BatchTable, KeyedTable
 from zvirka.sources.sinks import output_folder
 from zvirka.sources.tables import read_stream, read_table
 from zvirka.streaming.runner import FILES_PER_BATCH, drain
@@ -19,22 +22,32 @@ LINKS = "university_id bigint, tender_row bigint, distance int, doporog_money_pe
 def stream_tender_linkage(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Keep the table ``tender_links`` current, deleting an institution's fuzzy links once an exact one arrives."""
+    """Keep the table ``tender_links`` current, deleting an institution's fuzzy links once an exact one arrives.
+
+    The registry is indexed once per run. ``settled_names`` lists its names that have had an exact link.
+    """
     institutions = public_institutions(read_table(spark, data_dir, "institutions"))
     tenders = with_clean_name(read_stream(spark, data_dir, "tenders", files_per_batch), "tender")
     registry = materialize(with_clean_name(institutions, "registry").select("university_id", "registry_name"))
     folder = output_folder(spark, out_dir)
     stored = KeyedTable(spark, f"{folder}/tender_links", f"{LINKS}, is_exact boolean", ["university_id", "is_exact"])
+    settled = BatchTable(spark, f"{folder}/settled_names", "registry_name string", ["registry_name"])
+    by_name = ClusteredTable(registry, ["registry_name"])
+    index = NearIndex(materialize(registry.select("registry_name").distinct()), "registry_name", MAX_DISTANCE)
 
     def link(arrived: DataFrame, batch: int) -> None:
-        links = cascade_link(registry, arrived, "registry_name", "tender_name", MAX_DISTANCE).links()
-        links = materialize(
-            links.selectExpr("university_id", "tender_row", "distance", *MEASURES, "distance = 0 AS is_exact")
-        )
-        exact = links.where("is_exact")
-        settled = stored.read(before=batch).where("is_exact").select("university_id").distinct()
-        fuzzy = links.where("NOT is_exact").join(settled, "university_id", "anti")
-        stored.merge(batch, exact.union(fuzzy), withdraw=exact.withColumn("is_exact", F.lit(False)))
+        names = materialize(arrived.select("tender_name").distinct())
+        equal = names.selectExpr("tender_name AS registry_name", "tender_name", "0 AS distance")
+        pairs = materialize(equal.union(index.search(names, "tender_name").where("distance > 0")))
+        known = materialize(by_name.matching(pairs))
+        before = materialize(settled.read(before=batch, matching=pairs))
+        exact_names = equi_join(equal, known, "registry_name", "semi")
+        newly = settled.write(batch, equi_join(exact_names, before, "registry_name", "anti"))
+        rescues = equi_join(pairs.where("distance > 0"), before.union(newly), "registry_name", "anti")
+        partners = materialize(spread_join(arrived, materialize(exact_names.union(rescues)), "tender_name"))
+        links = spread_join(known, partners, "registry_name").withColumn("is_exact", F.col("distance") == 0)
+        outdated = equi_join(known, newly, "registry_name", "semi").withColumn("is_exact", F.lit(False))
+        stored.merge(batch, links, withdraw=outdated)
 
     drain(tenders, folder, link)
     return stored.read().drop("is_exact")
