@@ -65,7 +65,7 @@ def test_types_can_be_pinned_or_inferred(spark):
     content = "code,note\n 007\t, \nx,NA"
     pinned = {"notes": Layout(LAYOUTS["notes"].columns, trimmed).pinned({"code": "bigint"})}
     assert_rows(parse(spark, [content], pinned).records("notes"), [(0, 7, None), (0, None, None)])
-    inferred = parse(spark, ["code,note\n007,1", "CODE,NOTE\n8,1e3"]).with_inferred_types("notes").records("notes")
+    inferred = parse(spark, ["code,note\n007,1", "CODE,NOTE\n8,1e3"]).inferred_records("notes")
     assert inferred.dtypes[1:] == [("code", "bigint"), ("note", "double")]
     with pytest.raises(ValueError, match="unknown columns: cod"):
         LAYOUTS["notes"].pinned({"cod": "bigint"})

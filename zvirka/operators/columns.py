@@ -2,21 +2,44 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from zvirka.functions.logic import column, literal
 
+# The widest table that is built from names found in the data. It is as wide as a spreadsheet can be.
+MAX_COLUMNS = 16_384
+
 
 def columns_matching(df: DataFrame, pattern: str) -> list[str]:
     """The names of the columns in which the regular expression is found, case aside."""
     return [name for name in df.columns if re.search(pattern, name, re.IGNORECASE)]
 
 
+def unique_names(names: Iterable[str | None], taken: Iterable[str] = ()) -> list[str]:
+    """``names`` fit to be columns beside ``taken``. A missing or, case aside, repeated one gets a number."""
+    used, result = {name.lower() for name in taken}, []
+    for position, name in enumerate(names, 1):
+        name = name or f"column_{position}"
+        numbered = itertools.chain([name], (f"{name}_{number}" for number in itertools.count(2)))
+        result.append(next(option for option in numbered if option.lower() not in used))
+        used.add(result[-1].lower())
+    return result
+
+
+def found_columns(descriptions: DataFrame) -> list[Row]:
+    """The rows of a table that has one per column found in the data. Raises ``ValueError`` beyond ``MAX_COLUMNS``."""
+    found = descriptions.limit(MAX_COLUMNS + 1).collect()
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"the data holds more than {MAX_COLUMNS:,} different columns")
+    return found
+
+
 def map_columns(df: DataFrame, names: Iterable[str], change: Callable[[Column], Column]) -> DataFrame:
     """Replace each named column by ``change`` of it, in one projection."""
     return df.withColumns({name: change(column(name)) for name in names})

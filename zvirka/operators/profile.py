@@ -63,6 +63,31 @@ def uniqueness(df: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, map(check, df.columns)).selectExpr("*", "n_rows = n_distinct AS is_unique")
 
 
+def exact_column_figures(df: DataFrame) -> DataFrame:
+    """Per text or numeric column: its number and type, exact counts, and its characters or its range."""
+
+    def describe(field: StructField) -> dict[str, str]:
+        value, is_text = quoted(field.name), isinstance(field.dataType, StringType)
+        return {
+            "column_no": str(df.columns.index(field.name) + 1),
+            "inferred_type": literal(field.dataType.simpleString()),
+            "n_rows": "count(*)",
+            "n_nulls": f"count(*) - count({value})",
+            "n_distinct": "0L",
+            "n_chars": f"coalesce(sum(length({value})), 0)" if is_text else "bigint(NULL)",
+            "minimum": "double(NULL)" if is_text else f"double(min({value}))",
+            "maximum": "double(NULL)" if is_text else f"double(max({value}))",
+        }
+
+    # Adding zero makes a negative zero the same value as a positive one.
+    texts = (quoted(name) if kind == "string" else f"string({quoted(name)} + 0)" for name, kind in df.dtypes)
+    values = df.selectExpr(f"posexplode(array({', '.join(texts)}))").dropna().distinct()
+    distinct = values.groupBy(F.expr("pos + 1 AS column_no")).count()
+    figures = _row_per_column(df, describe)
+    counted = figures.join(distinct, "column_no", "left").withColumn("n_distinct", F.coalesce("count", "n_distinct"))
+    return counted.select(figures.columns)
+
+
 def approx_distinct_counts(df: DataFrame) -> DataFrame:
     """Per column: the exact ``n_filled`` non-null cells and an estimate ``approx_distinct`` of their values."""
 

@@ -2,14 +2,34 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-
-from zvirka.operators.columns import stack_tables
-from zvirka.sources.csv import CsvExports
-from zvirka.sources.deliveries import CSV_LAYOUTS, gather_files, read_exports, read_registry_answers, read_workbooks
+from pyspark.sql import functions as F
+
+from zvirka.concurrency import side_by_side
+from zvirka.operators.columns import stack_tables, unique_names
+from zvirka.operators.profile import exact_column_figures
+from zvirka.sources.csv import CsvExports, Layout
+from zvirka.sources.deliveries import (
+    CSV_LAYOUTS,
+    EXPENSES_SHEET,
+    gather_files,
+    read_exports,
+    read_registry_answers,
+    read_workbooks,
+)
+from zvirka.sources.files import matching_paths
+from zvirka.sources.json_leaves import find_leaves
+from zvirka.sources.large_csv import load_large_csv
 from zvirka.sources.sinks import write_tables
+from zvirka.sources.tables import read_table
+from zvirka.sources.xlsx import cells_as_table, read_cells
+
+# The most ledgers that get a table each.
+MAX_LEDGERS = 100
 
 
 def _load(exports: CsvExports, dataset: str, out_dir: str | None) -> DataFrame:
@@ -46,8 +66,29 @@ def csv_scan_typed(
 def csv_scan_inferred(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, dataset: str = "institutions"
 ) -> DataFrame:
-    """Load a dataset's exports into a table of its name, with the types that its values suggest."""
-    return _load(read_exports(spark, data_dir, dataset).with_inferred_types(dataset), dataset, out_dir)
+    """Load a dataset's exports into a table of its name, with every column that they hold, typed by its values.
+
+    The dataset need not be a known one. Files of a known one are still rejected if they lack one of its columns.
+    """
+    exports = read_exports(spark, data_dir, dataset, layouts={dataset: CSV_LAYOUTS.get(dataset, Layout({}))})
+    tables = {dataset: exports.inferred_records(dataset), "quarantine": exports.quarantine()}
+    return write_tables(tables, out_dir)[dataset]
+
+
+def load_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load each ``NAME.csv`` in the folder, however large, into the typed table ``NAME.parquet``, and describe it.
+
+    No columns are declared. Also writes the ``quarantine`` of all files, and the returned ``column_figures``.
+    """
+    paths = {path.rpartition("/")[2].removesuffix(".csv"): path for path in matching_paths(spark, f"{data_dir}/*.csv")}
+    if not paths:
+        raise FileNotFoundError(f"there is no CSV file in {data_dir}")
+    files = side_by_side(spark, {name: partial(load_large_csv, spark, path) for name, path in paths.items()})
+    quarantine = stack_tables({name: file.quarantine for name, file in files.items()}, "table_name")
+    tables = {f"{name}.parquet": file.rows for name, file in files.items()}
+    written = write_tables({**tables, "quarantine": quarantine}, out_dir)
+    figures = stack_tables({name: exact_column_figures(written[f"{name}.parquet"]) for name in files}, "table_name")
+    return write_tables({"column_figures": figures}, out_dir)["column_figures"]
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +115,36 @@ def json_scan_flatten(spark: SparkSession, data_dir: str, out_dir: str | None =
     answers = read_registry_answers(spark, data_dir)
     tables = {"fetched_institutions": answers.items.drop("fetched_at"), "quarantine": answers.quarantine}
     return write_tables(tables, out_dir)["fetched_institutions"]
+
+
+def xlsx_load_undeclared(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sheet: str | None = None
+) -> DataFrame:
+    """Load a sheet of every workbook with whatever headings it has, and return its filled cells.
+
+    ``sheet`` names the sheet to read in place of each ledger's usual one. Writes one table per ledger, with a column
+    for every heading found.
+    """
+    workbooks = read_table(spark, data_dir, "workbooks")
+    ledgers = [ledger for ledger, in workbooks.select("ledger").distinct().orderBy("ledger").head(MAX_LEDGERS + 1)]
+    if len(ledgers) > MAX_LEDGERS:
+        raise ValueError(f"the workbooks belong to more than {MAX_LEDGERS} ledgers")
+    wanted = F.lit(sheet) if sheet else F.when(F.col("ledger") == "expenses", EXPENSES_SHEET)
+    sheets = read_cells(workbooks.select("workbook_id", "ledger", "content", wanted.alias("sheet")))
+    plain = (re.sub(r"\W+", "_", ledger or "").strip("_") or "unnamed" for ledger in ledgers)
+    names = unique_names(plain, taken=["quarantine"])
+    tables = {
+        name: cells_as_table(sheets.rows.where(F.col("ledger").eqNullSafe(ledger)), ["workbook_id"])
+        for name, ledger in zip(names, ledgers, strict=True)
+    }
+    write_tables({**tables, "quarantine": sheets.quarantine}, out_dir)
+    return sheets.rows.select(
+        "workbook_id", "sheet_name", "sheet_row", "column_no", "heading", "column_type", "text_value", "number_value"
+    )
+
+
+def json_flatten_undeclared(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Flatten the saved answers with whatever members they have into ``flat_items``, and return a row per leaf."""
+    leaves = find_leaves(read_table(spark, data_dir, "registry_responses").drop("fetched_at"))
+    write_tables({"flat_items": leaves.wide(), "quarantine": leaves.quarantine}, out_dir)
+    return leaves.long()

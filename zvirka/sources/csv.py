@@ -3,24 +3,28 @@
 Spark's CSV source assumes that all files share one header, turns empty text into null and pads short records.
 Exports from many hands need more care: each file's own header is checked, columns are found by name, and every
 record is either accepted or set aside with a reason. ``parse_exports`` does that with column expressions, one file
-per row. For large, well-formed files that should be split over tasks, use ``read_csv``.
+per row. ``read_csv`` reads well-formed files from disk, and ``large_csv`` shares one very large file among tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zvirka.functions.logic import literal
+from zvirka.functions.logic import column, literal
 from zvirka.functions.numbers import parse_double, parse_whole
 from zvirka.functions.text import trim_space
+from zvirka.operators.columns import found_columns, unique_names
 from zvirka.scratch import materialize
-from zvirka.sources.tables import ddl
+from zvirka.sources.tables import SchemaError, ddl
 
 MISSING = "NA"
+# The types that can be inferred, narrowest first.
+TYPES = ("bigint", "double", "string")
 
 # A field is an optional quoted part, in which quotes are doubled, and then plain text up to a comma or line end.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -43,6 +47,28 @@ def trimmed(field: Column) -> Column:
     return F.when(~text.isin("", MISSING), text)
 
 
+def type_rank(field: Column) -> Column:
+    """The place in ``TYPES`` of the narrowest type that fits a field, outer spaces aside; null if it is missing."""
+    text = F.trim(field)
+    return (
+        F.when(text.isin("", MISSING), None)
+        .when(parse_whole(text).isNotNull(), 0)
+        .when(parse_double(text).isNotNull(), 1)
+        .otherwise(2)
+    )
+
+
+def type_of_rank(rank: int | None) -> str:
+    """The type of a column whose highest ``type_rank`` is ``rank``. One without values is text."""
+    return "string" if rank is None else TYPES[rank]
+
+
+def typed_value(field: Column, kind: str, read_text: Callable[[Column], Column] = verbatim) -> Column:
+    """A field as a value of the type ``kind``; null if it is missing or does not fit."""
+    text = read_text(field)
+    return _NUMBER_PARSERS[kind](text) if kind in _NUMBER_PARSERS else text.try_cast(kind)
+
+
 @dataclass(frozen=True)
 class Layout:
     """The columns that the files of a dataset must have, their types, and how text is read."""
@@ -71,12 +97,10 @@ class CsvExports:
     def records(self, dataset: str) -> DataFrame:
         """The accepted records of a dataset: ``file_id`` and the layout's columns, typed. Bad numbers are null."""
         layout = self.layouts[dataset]
-
-        def value(position: int, kind: str) -> Column:
-            text = layout.read_text(F.expr(f"get(fields, get(places, {position}))"))
-            return _NUMBER_PARSERS[kind](text) if kind in _NUMBER_PARSERS else text.try_cast(kind)
-
-        values = [value(position, kind).alias(name) for position, (name, kind) in enumerate(layout.columns.items())]
+        values = [
+            typed_value(F.expr(f"get(fields, get(places, {position}))"), kind, layout.read_text).alias(name)
+            for position, (name, kind) in enumerate(layout.columns.items())
+        ]
         return self._accepted().where(F.col("dataset") == dataset).select("file_id", *values)
 
     def quarantine(self) -> DataFrame:
@@ -95,13 +119,7 @@ class CsvExports:
     def infer_types(self) -> DataFrame:
         """Per dataset and header name, the narrowest type that fits all values, and how many would lose zeros."""
         cells = self._accepted().selectExpr("dataset", "inline(arrays_zip(header, fields)) AS (column_name, field)")
-        text = F.trim("field")
-        kind = (
-            F.when(text.isin("", MISSING), None)
-            .when(parse_whole(text).isNotNull(), 0)
-            .when(parse_double(text).isNotNull(), 1)
-            .otherwise(2)
-        )
+        text, kind = F.trim("field"), type_rank(F.col("field"))
         judged = cells.withColumns({"kind": kind, "leading_zero": text.startswith("0") & text.rlike(r"\A0[0-9]+\z")})
         return judged.groupBy("dataset", "column_name").agg(
             F.expr("CASE max(kind) WHEN 0 THEN 'bigint' WHEN 1 THEN 'double' ELSE 'string' END AS inferred_type"),
@@ -110,14 +128,28 @@ class CsvExports:
             F.expr("count_if(leading_zero) AS n_leading_zeros"),
         )
 
-    def with_inferred_types(self, dataset: str) -> CsvExports:
-        """These exports with the declared types of a dataset replaced by the inferred ones."""
-        layout = self.layouts[dataset]
-        uniform = self.lines.where(F.col("dataset") == dataset).withColumn("header", F.transform("header", F.lower))
-        names = {name.lower(): name for name in layout.columns}
-        found = CsvExports(uniform, self.layouts).infer_types().where(F.col("column_name").isin(*names))
-        types = {names[row.column_name]: row.inferred_type for row in found.collect()}
-        return CsvExports(self.lines, {**self.layouts, dataset: layout.pinned(types)})
+    def inferred_records(self, dataset: str) -> DataFrame:
+        """``records`` with a column for every name, case aside, in any accepted header, typed by all its values.
+
+        A record has null in the columns that its file lacks.
+        """
+        earlier = "size(filter(slice(header, 1, place), other -> lower(other) = lower(name)))"
+        numbered = f"transform(header, (name, place) -> concat_ws('_', name, nullif({earlier} + 1, 1)))"
+        has_repeats = "size(array_distinct(transform(header, name -> lower(name)))) < size(header)"
+        lines = self.lines.where((F.col("dataset") == dataset) & F.col("reason").isNull())
+        lines = lines.withColumn("header", F.expr(f"if({has_repeats}, {numbered}, header)"))
+        cells = lines.selectExpr("fields", "posexplode(header) AS (place, name)")
+        cells = cells.withColumn("field", F.expr("fields[place]"))
+        rank = F.max(F.when(F.col("field").isNotNull(), type_rank(F.col("field")))).alias("rank")
+        described = cells.groupBy(F.lower("name").alias("key")).agg(F.min("place"), F.max("name").alias("name"), rank)
+        found = sorted(found_columns(described), key=lambda row: (row["min(place)"], row.key))
+
+        keyed = lines.where("record_no IS NOT NULL").withColumn("keys", F.transform("header", F.lower))
+        values = (
+            typed_value(F.get("fields", F.array_position("keys", row.key) - 1), type_of_rank(row.rank))
+            for row in found
+        )
+        return keyed.select("file_id", *values).toDF("file_id", *unique_names([row.name for row in found], ["file_id"]))
 
     def _accepted(self) -> DataFrame:
         return self.lines.where("record_no IS NOT NULL AND reason IS NULL")
@@ -140,7 +172,7 @@ def split_exports(files: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
     records = F.regexp_extract_all(F.regexp_replace("content", _BYTE_ORDER_MARKS, ""), F.lit(_RECORD), 0)
     headed = (
         files.select("file_id", "dataset", wanted.alias("wanted"), records.alias("records"))
-        .withColumn("header", F.expr(_fields("get(records, 0)")))
+        .withColumn("header", F.expr(fields_of("get(records, 0)")))
         .selectExpr("*", "transform(header, name -> lower(name)) AS names")
         .selectExpr(
             "*",
@@ -155,7 +187,7 @@ def split_exports(files: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
     body = "if(file_reason IS NULL, slice(records, 2, size(records)), NULL)"
     return (
         headed.selectExpr("*", f"posexplode_outer({body}) AS (position, record)")
-        .withColumn("fields", F.expr(_fields("record")))
+        .withColumn("fields", F.expr(fields_of("record")))
         .selectExpr(
             "file_id",
             "dataset",
@@ -170,7 +202,7 @@ def split_exports(files: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
     )
 
 
-def _fields(record: str) -> str:
+def fields_of(record: str) -> str:
     """SQL for the unquoted fields of a record. The later branches are the slower ones, and rarely needed."""
     fields = f"regexp_extract_all({record} || ',', {literal(_FIELD_TEXT)}, 1)"
     return f"""
@@ -191,3 +223,17 @@ def read_csv(
     options = {"header": True, "escape": '"', "nullValue": MISSING, "multiLine": multi_line, "enforceSchema": False}
     inferred = Layout(dict(spark.read.csv(path, inferSchema=True, **options).dtypes))
     return spark.read.csv(path, schema=ddl(inferred.pinned(types or {}).columns), **options)
+
+
+def read_text_columns(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """The columns ``names``, as text, of files that ``sinks.write_csv`` wrote. Only a field with nothing in it is null.
+
+    Raises ``SchemaError`` if the header lacks any. A file with another header than the rest fails when it is read.
+    """
+    # Spark reads every text that equals its mark for null as null, so the mark must be one that no text has.
+    rows = spark.read.csv(
+        path, header=True, escape='"', multiLine=True, enforceSchema=False, nullValue=uuid.uuid4().hex
+    )
+    if missing := [name for name in names if name.lower() not in map(str.lower, rows.columns)]:
+        raise SchemaError(f"{path} lacks {', '.join(missing)}")
+    return rows.select([column(name).alias(name) for name in names])

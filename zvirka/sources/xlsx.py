@@ -5,24 +5,27 @@ the task that holds it, and its rows stream out in batches.
 """
 
 import io
-import itertools
 import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from xml.etree import ElementTree
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from zvirka.functions.numbers import number_to_text
+from zvirka.operators.columns import MAX_COLUMNS, found_columns, unique_names
+from zvirka.operators.row_streams import stream_rows
 from zvirka.scratch import materialize
+from zvirka.sources.tables import ddl
 from zvirka.workers import ship_by_value
 
 ship_by_value(__name__)
 
-_ROWS_PER_BATCH = 10_000
 # What a truncated, encrypted or inconsistent archive can raise while it is read.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -34,12 +37,21 @@ _DAMAGE = (
     ValueError,
     RuntimeError,
 )
-_CELLS = pa.list_(pa.struct({"text": pa.string(), "is_number": pa.bool_()}))
+_ROWS = {"sheet_row": "int", "cells": "array<struct<text: string, is_number: boolean>>"}
+_CELLS = {
+    "sheet_name": "string",
+    "sheet_row": "int",
+    "column_no": "int",
+    "heading": "string",
+    "field": "string",
+    "text_value": "string",
+    "number_value": "double",
+}
 
 
 @dataclass(frozen=True)
 class Sheets:
-    """``rows`` has ``sheet_row`` and ``cells`` for the rows below the headings. ``quarantine`` has a ``reason``."""
+    """``rows`` is what was read below the headings. ``quarantine`` has the other workbooks, with a ``reason``."""
 
     rows: DataFrame
     quarantine: DataFrame
@@ -53,66 +65,108 @@ def read_sheets(workbooks: DataFrame) -> Sheets:
     """Read a table of ``content``, ``sheet`` and ``headings``. Its other columns identify the workbook.
 
     ``sheet`` is the name of the sheet, or null for the first tab. ``headings`` is the array of row 1 headings whose
-    columns are wanted. Each row's ``cells`` follow that order, as structs of ``text`` and ``is_number``, or null where
-    a cell is skipped. A workbook that is damaged anywhere, or lacks the sheet or a heading, gives no rows.
+    columns are wanted. Each ``sheet_row`` has its ``cells`` in that order, as structs of ``text`` and ``is_number``, or
+    null where a cell is skipped. A workbook that is damaged anywhere, or lacks the sheet or a heading, gives no rows.
     """
-    identity = workbooks.drop("content", "sheet", "headings")
-    schema = identity.selectExpr(
-        "*",
-        "int(NULL) AS sheet_row",
-        "cast(NULL AS array<struct<text: string, is_number: boolean>>) AS cells",
-        "string(NULL) AS reason",
-    ).schema
-    decoded = materialize(workbooks.mapInArrow(_decode, schema))
-    quarantine = materialize(decoded.where("reason IS NOT NULL").drop("sheet_row", "cells").hint("rebalance"))
+    return _read(workbooks, ["content", "sheet", "headings"], _named_columns, _ROWS)
+
+
+def read_cells(workbooks: DataFrame) -> Sheets:
+    """``read_sheets`` without ``headings``: the first row with a filled cell has them, and every cell below is a row.
+
+    A cell has its ``sheet_name``, ``sheet_row`` and ``column_no``, a trimmed ``text_value`` or a ``number_value``, and
+    its column's ``heading``, ``column_type`` and ``field``, a name that no other column of the sheet has.
+    """
+    sheets = _read(workbooks, ["content", "sheet"], _filled_cells, _CELLS)
+    # The format limits a column to about a million cells.
+    sheet_column = Window.partitionBy(*workbooks.drop("content", "sheet").columns, "column_no")
+    column_type = F.when(F.count("text_value").over(sheet_column) == 0, "double").otherwise("string")
+    return Sheets(sheets.rows.withColumn("column_type", column_type), sheets.quarantine)
+
+
+def cells_as_table(cells: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """A row per sheet row of ``read_cells`` and a column per field, numeric if all its cells are."""
+    described = cells.groupBy("field").agg(F.min("column_no").alias("place"), F.count("text_value").alias("n_texts"))
+    fields = sorted(found_columns(described), key=lambda row: (row.place, row.field))
+    key = [*identity, "sheet_row"]
+    entry = F.struct("field", F.struct("text_value", "number_value"))
+    rows = cells.groupBy(key).agg(F.map_from_entries(F.collect_list(entry)).alias("cells"))
+
+    def value(field: str, is_text: bool) -> Column:
+        cell = F.try_element_at("cells", F.lit(field))
+        return F.coalesce(cell["text_value"], number_to_text(cell["number_value"])) if is_text else cell["number_value"]
+
+    values = (value(row.field, row.n_texts > 0) for row in fields)
+    return rows.select(*key, *values).toDF(*key, *unique_names([row.field for row in fields], key))
+
+
+def _read(workbooks: DataFrame, request: list[str], reader: Callable, columns: dict[str, str]) -> Sheets:
+    """Give the ``request`` columns of each workbook to ``reader``, which yields rows of ``columns``."""
+    identity = workbooks.drop(*request)
+    decode = partial(_decode, reader=reader, n_identity=len(identity.columns), n_columns=len(columns))
+    schema = f"{identity.schema.toDDL()}, {ddl(columns)}, reason string"
+    decoded = materialize(stream_rows(workbooks.select(*identity.columns, *request), decode, schema))
+    quarantine = materialize(decoded.where("reason IS NOT NULL").drop(*columns).hint("rebalance"))
     # Damage can come to light after a workbook's first rows have gone out.
     rows = decoded.where("reason IS NULL").drop("reason").join(quarantine, identity.columns, "anti")
     return Sheets(rows, quarantine)
 
 
-def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        identity = batch.drop_columns(["content", "sheet", "headings"])
-        requests = zip(batch["content"], batch["sheet"], batch["headings"], strict=True)
-        rows = (
-            (position, *row)
-            for position, request in enumerate(requests)
-            for row in _rows_or_reason(*(value.as_py() for value in request))
-        )
-        while chunk := list(itertools.islice(rows, _ROWS_PER_BATCH)):
-            positions, numbers, cells, reasons = zip(*chunk, strict=True)
-            yield (
-                identity.take(list(positions))
-                .append_column("sheet_row", pa.array(numbers, pa.int32()))
-                .append_column("cells", pa.array(cells, _CELLS))
-                .append_column("reason", pa.array(reasons, pa.string()))
-            )
-
-
-def _rows_or_reason(content: bytes | None, sheet: str | None, headings: Sequence[str] | None) -> Iterator[tuple]:
-    try:
-        if content is None or headings is None:
-            raise _Unsuitable("no content" if content is None else "unknown kind of workbook")
-        rows = _sheet_rows(zipfile.ZipFile(io.BytesIO(content)), sheet)
-        number, first = next(rows, (1, {}))
-        found = {text.strip(" \t"): place for place, (text, _) in reversed(first.items())} if number == 1 else {}
-        if missing := [heading for heading in headings if heading not in found]:
-            raise _Unsuitable(f"no heading {', '.join(missing)}")
-        for number, cells in rows:
-            yield number, [cells.get(found[heading]) for heading in headings], None
-    except _Unsuitable as problem:
-        yield None, None, str(problem)
-    except _DAMAGE as problem:
-        yield None, None, f"unreadable: {problem}"
-
-
-def _sheet_rows(archive: zipfile.ZipFile, sheet: str | None) -> Iterator[tuple[int, dict[int, tuple[str, bool]]]]:
-    """Each row's number and its filled cells by column number."""
-    parts = _related_parts(archive)
+def _decode(workbooks: Iterator[tuple], reader: Callable, n_identity: int, n_columns: int) -> Iterator[tuple]:
+    for workbook in workbooks:
+        identity, (content, *request) = workbook[:n_identity], workbook[n_identity:]
+        try:
+            if content is None:
+                raise _Unsuitable("no content")
+            for row in reader(zipfile.ZipFile(io.BytesIO(content)), *request):
+                yield *identity, *row, None
+        except _Unsuitable as problem:
+            yield *identity, *[None] * n_columns, str(problem)
+        except _DAMAGE as problem:
+            yield *identity, *[None] * n_columns, f"unreadable: {problem}"
+
+
+def _named_columns(archive: zipfile.ZipFile, sheet: str | None, headings: Sequence[str] | None) -> Iterator[tuple]:
+    if headings is None:
+        raise _Unsuitable("unknown kind of workbook")
+    rows = _sheet_rows(archive, _tab(archive, sheet))
+    number, first = next(rows, (1, {}))
+    found = {text.strip(" \t"): place for place, (text, _) in reversed(first.items())} if number == 1 else {}
+    if missing := [heading for heading in headings if heading not in found]:
+        raise _Unsuitable(f"no heading {', '.join(missing)}")
+    for number, cells in rows:
+        yield number, [cells.get(found[heading]) for heading in headings]
+
+
+def _filled_cells(archive: zipfile.ZipFile, sheet: str | None) -> Iterator[tuple]:
+    tab, headings, fields = _tab(archive, sheet), None, []
+    for number, cells in _sheet_rows(archive, tab):
+        trimmed = ((place, text.strip(" \t"), is_number) for place, (text, is_number) in cells.items())
+        filled = {
+            place: (None, float(text)) if is_number else (text, None) for place, text, is_number in trimmed if text
+        }
+        if filled and headings is None:
+            headings = {place: text for place, (text, _) in filled.items()}
+            continue
+        for place, value in filled.items():
+            if place > len(fields):
+                fields = unique_names(map(headings.get, range(1, min(place, MAX_COLUMNS) + 1)))
+            yield tab.get("name"), number, place, headings.get(place), fields[place - 1], *value
+
+
+def _tab(archive: zipfile.ZipFile, sheet: str | None) -> ElementTree.Element:
     tabs = ElementTree.fromstring(archive.read("xl/workbook.xml")).iterfind("{*}sheets/{*}sheet")
     tab = next((tab for tab in tabs if sheet in (None, tab.get("name"))), None)
     if tab is None:
         raise _Unsuitable(f"no sheet {sheet or 'at all'}")
+    return tab
+
+
+def _sheet_rows(
+    archive: zipfile.ZipFile, tab: ElementTree.Element
+) -> Iterator[tuple[int, dict[int, tuple[str, bool]]]]:
+    """Each row's number and its filled cells by column number."""
+    parts = _related_parts(archive)
     relation = next((value for name, value in tab.items() if name.endswith("}id")), None)
     strings_part = parts.get("sharedStrings", "xl/sharedStrings.xml")
     has_strings = strings_part in archive.namelist()
