@@ -43,17 +43,20 @@ def institutions_with_permits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def buyers_with_permit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each procurement row with its buyer's permits, found through the registry, and the spellings of both lists."""
+    """Each procurement row with the number of its buyer's permits, found through the registry, and both spellings.
+
+    The number is 0 for a registered buyer without permits and null for an unregistered one. Null codes match.
+    """
 
     def keyed(df: DataFrame, *columns: str) -> DataFrame:
         return with_clean_name(df, "clean").selectExpr(*columns, "clean_name", "clean_spelling AS university_name")
 
     buyers = keyed(read_table(spark, data_dir, "tenders"), "tender_row")
     registry = keyed(with_code(read_table(spark, data_dir, "institutions")), "university_id", "code")
-    permits = read_table(spark, data_dir, "permits").dropna(subset=["edrpou"])
-    counts = permits.groupBy("edrpou").agg(F.count("*").alias("n_permits"))
+    counts = read_table(spark, data_dir, "permits").groupBy("edrpou").agg(F.count("*").alias("n_permits"))
     bridged = materialize(spread_join(buyers, registry, "clean_name", "left").drop("clean_name"))
-    return lookup_join(bridged, counts, {"code": "edrpou"}, "left")
+    counted = lookup_join(bridged, counts, {"code": "edrpou"}, "left")
+    return counted.withColumn("n_permits", F.expr("if(university_id IS NULL, NULL, coalesce(n_permits, 0))"))
 
 
 def salaries_of_donors(spark: SparkSession, data_dir: str) -> DataFrame:

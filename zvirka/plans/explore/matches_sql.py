@@ -18,7 +18,8 @@ FROM registry LEFT JOIN permits ON code IS NOT DISTINCT FROM edrpou"""
 
 BUYERS_WITH_PERMIT_COUNTS = f"""
 SELECT tender_row, t.university_name AS university_name_x, university_id, code, i.university_name AS university_name_y,
-       nullif((SELECT count(*) FROM permits WHERE edrpou = code), 0) AS n_permits
+       if(university_id IS NULL, NULL, (SELECT count(*) FROM permits WHERE edrpou IS NOT DISTINCT FROM code))
+           AS n_permits
 FROM (SELECT *, {NAME} AS name FROM tenders) t
 LEFT JOIN (SELECT *, {NAME} AS name, {CODE} AS code FROM institutions) i ON t.name IS NOT DISTINCT FROM i.name"""
 

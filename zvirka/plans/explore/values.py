@@ -86,8 +86,9 @@ def permit_codes_as_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def institution_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each institution is private or public; null where its financing is unknown."""
-    sector = if_else(F.col("university_financing_type_name") == PRIVATE, "private", "public").alias("sector")
+    """Whether each institution is private or public, case and outer spaces aside; null where its financing is blank."""
+    financing = F.nullif(F.lower(text.trim_space(F.col("university_financing_type_name"))), F.lit(""))
+    sector = if_else(financing == PRIVATE.lower(), "private", "public").alias("sector")
     return read_table(spark, data_dir, "institutions").select("university_id", sector)
 
 

@@ -38,10 +38,9 @@ PERMIT_CODES_AS_NUMBERS = """
 SELECT permit_id, edrpou, if(regexp_full_match(edrpou, '[ 0-9.eE+-]+'), try_cast(edrpou AS DOUBLE), NULL) AS number
 FROM permits"""
 
-INSTITUTION_SECTORS = """
-SELECT university_id,
-       CASE university_financing_type_name = 'Приватна' WHEN true THEN 'private' WHEN false THEN 'public' END AS sector
-FROM institutions"""
+INSTITUTION_SECTORS = f"""
+SELECT university_id, CASE WHEN financing = 'приватна' THEN 'private' WHEN financing != '' THEN 'public' END AS sector
+FROM (SELECT *, lower({trimmed("university_financing_type_name")}) AS financing FROM institutions)"""
 
 SPEND_IN_MILLIONS = """
 SELECT tender_row, all_money / 1000000 AS total, all_money / 1000000 * doporog_money_perc / 100 AS risky FROM tenders"""
