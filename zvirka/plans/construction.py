@@ -27,6 +27,8 @@ HOUSING_KEYWORD = "житло"
 NEGATION = "не"
 
 PERMIT_TEXTS = ("document", "type_of_construction")
+# What these jobs need of a procurement link, beside its ids and names.
+LINK_COLUMNS = ("university_edrpou", "doporog_money_perc")
 
 
 def mentions_housing(keyword: str = HOUSING_KEYWORD) -> Column:
@@ -76,14 +78,14 @@ def construction_ranking(spark: SparkSession, data_dir: str, out_dir: str | None
     Writes ``construction_ranking``, ``shared_codes`` and ``housing_total``.
     """
     permits = read_table(spark, data_dir, "permits")
-    written = write_tables(ranking_tables(read_linkage(spark, data_dir), permits), out_dir)
+    written = write_tables(ranking_tables(read_linkage(spark, data_dir, *LINK_COLUMNS), permits), out_dir)
     return written["construction_ranking"].orderBy(F.desc("dabi_n"), "university_id", "tender_row")
 
 
 def linked_institution_permits(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each procurement link beside each of the institution's permits of known type, marking those for housing."""
     permits = read_table(spark, data_dir, "permits").where("type_of_construction IS NOT NULL")
-    links = with_code(read_linkage(spark, data_dir).links())
+    links = with_code(read_linkage(spark, data_dir, *LINK_COLUMNS).links())
     links = materialize(links.select("university_id", "tender_row", "doporog_money_perc", "code"))
     joined = spread_join(links, permits.select("edrpou", "permit_id", *PERMIT_TEXTS), {"code": "edrpou"})
     return joined.withColumn("is_housing", mentions_housing())
@@ -134,7 +136,7 @@ def risk_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     Each link is a point. The links of one procurement row share their x, so they are summarised and not listed.
     """
     permits = read_table(spark, data_dir, "permits")
-    linkage = read_linkage(spark, data_dir)
+    linkage = read_linkage(spark, data_dir, *LINK_COLUMNS, "all_money")
     builders, _ = attach_housing(linkage, permits)
     counts = builders.left.groupBy("registry_name", F.col("dabi_n").cast("double").alias("y")).count()
     mean, mean_square = "sum(count * y) / sum(count)", "sum(count * y * y) / sum(count)"

@@ -159,8 +159,9 @@ def _clustered_names(spark: SparkSession, data_dir: str) -> DataFrame:
     census = name_census(*sides, "salary_name", "donor_name", _totals()).where(has_text(F.col("name")))
     names = census.select("name")
     edges = near_pairs(names.toDF("a"), names.toDF("b"), "a", "b", MAX_DISTANCE, where=F.expr("a < b"))
-    components = connected_components(edges.select("a", "b")).withColumnRenamed("node", "name")
-    return census.join(components, "name", "left").withColumn("component", F.coalesce("component", "name"))
+    components = connected_components(edges.selectExpr("unhex(md5(a))", "unhex(md5(b))"))
+    clustered = census.withColumn("node", F.unhex(F.md5("name"))).join(components, "node", "left")
+    return clustered.withColumn("component", F.coalesce("component", "node")).drop("node")
 
 
 def person_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

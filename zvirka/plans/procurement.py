@@ -45,17 +45,20 @@ def with_code(institutions: DataFrame) -> DataFrame:
     return institutions.withColumn("code", restore_leading_zeros(F.col("university_edrpou")))
 
 
-def link_procurement(institutions: DataFrame, tenders: DataFrame) -> Linkage:
+def link_procurement(institutions: DataFrame, tenders: DataFrame, *columns: str) -> Linkage:
     """Link the public institutions to the procurement rows, by ``registry_name`` and ``tender_name``.
 
-    Cleaning is the dearest step per row, so the cleaned rows are stored for the joins that follow.
+    Cleaning is the dearest step per row, so the cleaned rows are stored for the joins that follow. If ``columns`` are
+    named, only these are stored beside the ids and the cleaned names.
     """
-    return cascade_link(*materialize_all(*_sides(institutions, tenders)), "registry_name", "tender_name", MAX_DISTANCE)
+    wanted = {"university_id", "tender_row", "registry_name", "tender_name", *columns}
+    sides = [side.drop(*set(side.columns) - wanted) if columns else side for side in _sides(institutions, tenders)]
+    return cascade_link(*materialize_all(*sides), "registry_name", "tender_name", MAX_DISTANCE)
 
 
-def read_linkage(spark: SparkSession, data_dir: str) -> Linkage:
+def read_linkage(spark: SparkSession, data_dir: str, *columns: str) -> Linkage:
     """``link_procurement`` over the stored tables."""
-    return link_procurement(*read_tables(spark, data_dir, "institutions", "tenders"))
+    return link_procurement(*read_tables(spark, data_dir, "institutions", "tenders"), *columns)
 
 
 def read_name_linkage(spark: SparkSession, data_dir: str, max_distance: int = MAX_DISTANCE) -> Linkage:
@@ -118,7 +121,7 @@ def procurement_linkage(spark: SparkSession, data_dir: str, out_dir: str | None
     Writes ``procurement_links``, ``unlinked_institutions``, and ``name_counts``, which sets each input's rows against
     its distinct cleaned names: where the two differ, the join multiplies rows.
     """
-    linkage = read_linkage(spark, data_dir)
+    linkage = read_linkage(spark, data_dir, "registry_spelling", "university_short_name", *MEASURES)
     name_counts = linkage.census.selectExpr(
         """stack(2, 'institutions', coalesce(sum(n_left), 0), count_if(n_left > 0),
                     'tenders', coalesce(sum(n_right), 0), count_if(n_right > 0)) AS (table_name, n_rows, n_names)"""
@@ -133,13 +136,13 @@ def procurement_linkage(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def procurement_chart_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``procurement_chart``, the table behind the chart of spend against below-threshold share."""
-    chart = chart_table(read_linkage(spark, data_dir).links())
+    chart = chart_table(read_linkage(spark, data_dir, "university_short_name", *MEASURES).links())
     return write_tables({"procurement_chart": chart}, out_dir)["procurement_chart"]
 
 
 def unlinked_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the cleaned names of the public institutions that neither exact nor fuzzy matching could link."""
-    return unlinked_names(read_linkage(spark, data_dir))
+    return unlinked_names(read_name_linkage(spark, data_dir))
 
 
 def raw_name_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +167,7 @@ def fuzzy_left_join(spark: SparkSession, data_dir: str, max_distance: int = MAX_
 
 def best_match_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each public institution its single closest procurement row, and call a tie ambiguous."""
-    linkage = read_linkage(spark, data_dir)
+    linkage = read_linkage(spark, data_dir, "tender_row")
     first_rows = linkage.right.groupBy("tender_name").agg(F.min("tender_row").alias("tender_row"))
     closest = (
         equi_join(linkage.pairs, first_rows, "tender_name")
@@ -195,7 +198,7 @@ def procurement_risk_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A procurement row counts once per region, however many of the region's institutions it is linked to.
     """
-    linkage = read_linkage(spark, data_dir)
+    linkage = read_linkage(spark, data_dir, "region_name", *MEASURES)
     named = linkage.left.groupBy("region_name", "registry_name").agg(F.count("*").alias("n"))
     linked_names = linkage.pairs.select("registry_name", F.lit(True).alias("is_linked")).distinct()
     coverage = (
