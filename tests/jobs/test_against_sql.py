@@ -6,14 +6,15 @@ from functools import partial
 
 import pytest
 
-import zvirka
 from tests.support import assert_matches_sql
+from zvirka import plans, streaming
 from zvirka.cli import jobs
 
 JOBS = jobs()
 SQL = {
     name.lower(): text
-    for module in pkgutil.walk_packages(zvirka.__path__, "zvirka.")
+    for package in (plans, streaming)
+    for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
     if module.name.endswith("_sql")
     for name, text in vars(importlib.import_module(module.name)).items()
     if name.isupper() and name.lower() in JOBS
@@ -25,6 +26,7 @@ FIXED_ROWS = {
     "join_coverage": 3,
     "code_join_coverage": 2,
     "fuzzy_threshold_sweep": 4,
+    "linkage_rule_accuracy": 10,
     "risk_correlations": 2,
     "payroll_donor_overlap": 1,
     "payroll_donor_overlap_from_workbooks": 1,
@@ -47,10 +49,14 @@ ITERATIVE_OR_SKETCHED = (
     "approx_hot_keys",
     "exam_extract",
     "csv_scan_inferred",
+    "xlsx_load_undeclared",
+    "json_flatten_undeclared",
+    "near_score_linkage",
     "relink_after_refresh",
     "match_classifier",
     "unsupervised_match_weights",
     "permit_type_imputation",
+    "stream_tender_linkage",
     "stream_housing_counts",
     "stream_regional_mobility",
 )

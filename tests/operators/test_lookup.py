@@ -11,7 +11,10 @@ ROWS = [(None, -1), *((key, key) for key in range(500)), (7, 700)]
 def test_a_lookup_gives_the_same_rows_at_any_size(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
     table = Lookup(frame(spark, "key string, value int", [("a", 1), (None, 2)]), "key")
-    assert_rows(table.join(frame(spark, "key string", ["a"] * 3_000 + ["b", None])), [("a", 1)] * 3_000 + [("b", None), (None, 2)])
+    assert_rows(
+        table.join(frame(spark, "key string", ["a"] * 3_000 + ["b", None])),
+        [("a", 1)] * 3_000 + [("b", None), (None, 2)],
+    )
 
 
 def test_a_probe_reaches_the_scan_and_shuffles_nothing(spark):

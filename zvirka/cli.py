@@ -8,7 +8,8 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -22,23 +23,36 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in vars(importlib.import_module(module.name)).items():
-                if inspect.isfunction(function) and function.__module__ == module.name and _is_job(function):
-                    found[name] = function
+            found |= jobs_in(importlib.import_module(module.name))
     return found
 
 
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that ``module`` defines."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {
+        name: function for name, function in functions if function.__module__ == module.__name__ and _is_job(function)
+    }
+
+
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
     takes_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
     return takes_folder and signature.return_annotation == "DataFrame" and not function.__name__.startswith("_")
 
 
-def _parser() -> argparse.ArgumentParser:
+def _option_value(text: str) -> object:
+    try:
+        return json.loads(text)
+    except ValueError:
+        return text
+
+
+def _parser(available: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="zvirka", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in available.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -47,13 +61,15 @@ def _parser() -> argparse.ArgumentParser:
         for option in list(inspect.signature(job).parameters.values())[2:]:
             if option.name != "out_dir":
                 flag = "--" + option.name.replace("_", "-")
-                command.add_argument(flag, type=json.loads, default=option.default, help="as JSON; default %(default)s")
+                required = option.default is option.empty
+                about = "text or JSON" if required else "text or JSON; default %(default)s"
+                command.add_argument(flag, type=_option_value, default=option.default, required=required, help=about)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, available: Mapping[str, Callable] | None = None) -> None:
     """Run the named job. One that writes nothing by itself has its result written under the job's name."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(available or jobs()).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("zvirka").setLevel(logging.INFO)
     job, spark = options.pop("job"), build_session(options.pop("master"))

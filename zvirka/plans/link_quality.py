@@ -5,15 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zvirka.functions.text import common_prefix_length, fold_lookalikes, strip_punctuation
+from zvirka.functions.distance import osa_distance
+from zvirka.functions.text import (
+    clean_institution_name,
+    clean_person_name,
+    common_prefix_length,
+    fold_lookalikes,
+    strip_punctuation,
+)
 from zvirka.operators.linkage import staged_census
 from zvirka.operators.sampling import sample_links
 from zvirka.operators.similar_names import most_similar
 from zvirka.operators.statistics import totals_per_case
 from zvirka.plans.procurement import public_institutions, read_linkage, read_name_linkage
-from zvirka.sources.tables import read_tables
+from zvirka.sources.tables import read_table, read_tables
 
 CLEANING_STAGES = {"raw": lambda name: name, "folded": fold_lookalikes, "cleaned": strip_punctuation}
+CLEANERS = {"person": clean_person_name, "institution": clean_institution_name}
+# The most edits that each rule allows between cleaned names. Names that are equal as written count as -1.
+RULES = {"raw": -1, "cleaned": 0, "within_1": 1, "within_2": 2, "within_3": 3}
 
 
 def _names_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +87,7 @@ def fuzzy_rescue_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reused_tender_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the procurement rows that serve several institutions, and the money thereby counted more than once."""
-    linkage = read_linkage(spark, data_dir)
+    linkage = read_linkage(spark, data_dir, "all_money")
     uses = linkage.pairs.groupBy("tender_name").agg(
         F.sum("n_left").alias("n_institutions"), F.expr("sum(if(distance = 0, n_left, 0)) AS n_exact")
     )
@@ -101,7 +111,8 @@ def character_confusions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_review_sample(spark: SparkSession, data_dir: str, size: int = 50, seed: int = 0) -> DataFrame:
     """Draw a repeatable sample of ``size`` links at each distance, with the names as written, to check by hand."""
-    return sample_links(read_linkage(spark, data_dir), "university_id", "tender_row", size, seed).selectExpr(
+    linkage = read_linkage(spark, data_dir, "registry_spelling", "tender_spelling")
+    return sample_links(linkage, "university_id", "tender_row", size, seed).selectExpr(
         "university_id",
         "tender_row",
         "registry_spelling AS registry_name",
@@ -115,3 +126,37 @@ def approx_name_suggestions(spark: SparkSession, data_dir: str, min_similarity:
     linkage = read_name_linkage(spark, data_dir)
     registry = linkage.unmatched_left_names().select("registry_name")
     return most_similar(registry, linkage.unmatched_right_names().select("tender_name"), min_similarity)
+
+
+def linkage_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure on the judged pairs the precision and recall of matching names as written, cleaned, or within some edits.
+
+    A pair that was judged repeatedly takes the majority's verdict, and is left out if there is none.
+    """
+    names = ["left_name", "right_name"]
+    judged = read_table(spark, data_dir, "reviewed_pairs").dropna(subset=names).where("same_entity IN (0, 1)")
+    pairs = judged.groupBy("kind", *names).agg(F.expr("sum(2 * same_entity - 1) AS margin")).where("margin != 0")
+    cleaned = (
+        F.coalesce(*(F.when(F.col("kind") == kind, clean(F.col(name))) for kind, clean in CLEANERS.items()))
+        for name in names
+    )
+    edits = F.when(F.expr("left_name = right_name"), -1).otherwise(osa_distance(*cleaned, max(RULES.values())))
+    measured = pairs.select("kind", edits.alias("edits"), F.expr("margin > 0 AS same"))
+    counts = measured.groupBy(measured.columns).count()
+
+    listed = ", ".join(f"('{kind}', '{rule}', {most})" for kind in CLEANERS for rule, most in RULES.items())
+    rules = spark.sql(f"VALUES {listed}").toDF("kind", "rule", "most")
+    outcomes = {
+        "true_pos": (True, True), "false_pos": (True, False), "false_neg": (False, True), "true_neg": (False, False)
+    }
+    totals = (
+        F.expr(f"sum(if(coalesce(edits <= most, false) = {accepted} AND same = {same}, count, 0)) AS {name}")
+        for name, (accepted, same) in outcomes.items()
+    )
+    return (
+        rules.join(counts, "kind", "left")
+        .groupBy("kind", "rule")
+        .agg(*totals)
+        .withColumn("precision", F.expr("try_divide(true_pos, true_pos + false_pos)"))
+        .withColumn("recall", F.expr("try_divide(true_pos, true_pos + false_neg)"))
+    )

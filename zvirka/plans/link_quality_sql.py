@@ -1,6 +1,6 @@
 """What the checks on the procurement linkage return, in DuckDB SQL."""
 
-from zvirka.functions.text_sql import folded
+from zvirka.functions.text_sql import folded, institution_name, near_names, person_name
 from zvirka.plans.procurement_sql import IS_PUBLIC, LINKS, NAME, with_links
 
 _FORM = f"CASE stage WHEN 'raw' THEN university_name WHEN 'folded' THEN {folded('university_name')} ELSE {NAME} END"
@@ -43,3 +43,22 @@ differences AS (
     FROM links WHERE length(a) = length(b))
 SELECT a[places[1]] AS registry_char, b[places[1]] AS tender_char, count(*) AS n_pairs
 FROM differences WHERE len(places) = 1 GROUP BY ALL"""
+
+LINKAGE_RULE_ACCURACY = f"""
+WITH pairs AS MATERIALIZED (
+    SELECT kind, left_name = right_name AS equal, avg(same_entity) > 0.5 AS same,
+           if(kind = 'person', {person_name("left_name")}, {institution_name("left_name")}) AS a,
+           if(kind = 'person', {person_name("right_name")}, {institution_name("right_name")}) AS b
+    FROM reviewed_pairs WHERE left_name IS NOT NULL AND right_name IS NOT NULL AND same_entity IN (0, 1)
+    GROUP BY kind, left_name, right_name HAVING avg(same_entity) != 0.5),
+verdicts AS (
+    SELECT kind, rule, same, coalesce(if(rule = 'raw', equal, distance <= most), false) AS accepted
+    FROM (VALUES ('person'), ('institution')) k(kind)
+    CROSS JOIN (VALUES ('raw', 0), ('cleaned', 0), ('within_1', 1), ('within_2', 2), ('within_3', 3)) r(rule, most)
+    LEFT JOIN pairs USING (kind)
+    LEFT JOIN ({near_names("SELECT a FROM pairs", "SELECT b FROM pairs", 3)}) USING (a, b))
+SELECT kind, rule,
+       count(*) FILTER (accepted AND same) AS true_pos, count(*) FILTER (accepted AND NOT same) AS false_pos,
+       count(*) FILTER (same AND NOT accepted) AS false_neg, count(*) FILTER (NOT (accepted OR same)) AS true_neg,
+       true_pos / nullif(true_pos + false_pos, 0) AS precision, true_pos / nullif(true_pos + false_neg, 0) AS recall
+FROM verdicts GROUP BY 1, 2"""

@@ -18,10 +18,21 @@ from zvirka.functions.text import replace_first
 from zvirka.operators.columns import stack_tables
 from zvirka.operators.skew import key_sizes, spread_join
 from zvirka.operators.statistics import share_of_group
-from zvirka.operators.unique_link import merge_copies, unique_link, unique_link_counts
-from zvirka.plans.scores import SUBJECTS, admission_pattern, exam_pattern, known, parse_report, read_scored
+from zvirka.operators.unique_link import collapse, merge_copies, unique_link, unique_link_counts
+from zvirka.plans.scores import (
+    EXTRACT_COLUMNS,
+    SUBJECTS,
+    admission_pattern,
+    exam_pattern,
+    extract_pattern,
+    known,
+    parse_report,
+    read_scored,
+)
 from zvirka.scratch import materialize, materialize_all
+from zvirka.sources.csv import read_text_columns
 from zvirka.sources.sinks import write_tables
+from zvirka.sources.tables import read_table
 
 # The capital as the exam results write it, and as the admissions do.
 CAPITAL_IN_EXAMS = "м.Київ"
@@ -112,6 +123,17 @@ def regional_mobility(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_tables(mobility_tables(exams, exam_takers(exams), admissions), out_dir)["regional_mobility"]
 
 
+def mobility_from_extract(
+    spark: SparkSession, data_dir: str, extract_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Study mobility from the CSV files that ``exam_extract`` wrote, writing the tables of ``regional_mobility``."""
+    extract = read_text_columns(spark, extract_dir, EXTRACT_COLUMNS)
+    admissions = read_table(spark, data_dir, "admissions")
+    extract = materialize(extract)
+    takers = collapse(extract.select("outid", "regname", *extract_pattern()), ["outid"])
+    return write_tables(mobility_tables(extract, takers, admissions), out_dir)["regional_mobility"]
+
+
 def mobility_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the matrix of uniquely linked takers from home region to region of study, with each home's shares."""
     exams, admissions = read_scored(spark, data_dir)

@@ -11,7 +11,7 @@ from zvirka.operators.profile import approx_quartiles
 from zvirka.operators.sampling import sample_exact
 from zvirka.scratch import materialize
 from zvirka.sources.sinks import output_folder, write_csv, write_tables
-from zvirka.sources.tables import ADMISSION_SCORES, EXAM_SCORES, read_table, read_tables
+from zvirka.sources.tables import ADMISSION_SCORES, read_table, read_tables
 
 # What the exam results hold in place of an untaken subject or an unknown region.
 UNTAKEN = "null"
@@ -22,6 +22,7 @@ MINOR_LANGUAGES = ("spaball100", "deuball100", "fraball100")
 
 # The nine scores of a pattern, in the order of ``ADMISSION_SCORES``. The last is the minor language.
 SUBJECTS = ("ukr", "math", "bio", "hist", "eng", "geo", "chem", "phys", "inoz")
+EXTRACT_COLUMNS = ("outid", "regname", *(subject + SCORE_MARK for subject in SUBJECTS))
 
 # The step to which scores are cut down at each grain; 0 leaves them as they are.
 GRAINS = {"exact": 0, "whole": 1, "tens": 10}
@@ -33,6 +34,11 @@ def exam_pattern() -> list[Column]:
     return [*main, F.coalesce(*(parse_score(F.col(name)) for name in MINOR_LANGUAGES)).alias(SUBJECTS[-1])]
 
 
+def extract_pattern() -> list[Column]:
+    """``exam_pattern`` for a row of the extract, whose minor languages are merged already."""
+    return [parse_score(F.col(subject + SCORE_MARK)).alias(subject) for subject in SUBJECTS]
+
+
 def admission_pattern() -> list[Column]:
     """The ``SUBJECTS`` of an admission as numbers, null where untaken or unreadable."""
     return [parse_score(F.col(name)).alias(subject) for name, subject in zip(ADMISSION_SCORES, SUBJECTS, strict=True)]
@@ -48,13 +54,19 @@ def minor_language() -> Column:
     return F.coalesce(*(known(F.col(name)) for name in MINOR_LANGUAGES)).alias(SUBJECTS[-1] + SCORE_MARK)
 
 
+def compact_results(exams: DataFrame) -> DataFrame:
+    """The exam results cut down to the ``EXTRACT_COLUMNS``, with their text unchanged."""
+    return exams.select(*EXTRACT_COLUMNS[:-1], minor_language())
+
+
 def read_scored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The stored exam results and admissions."""
     return read_tables(spark, data_dir, "exams", "admissions")
 
 
 def _score_columns(exams: DataFrame, admissions: DataFrame) -> dict[str, DataFrame]:
-    return {"exams": exams.select(*EXAM_SCORES), "admissions": admissions.select(*ADMISSION_SCORES)}
+    results = exams.select(columns_matching(exams, SCORE_MARK))
+    return {"exams": results, "admissions": admissions.select(*ADMISSION_SCORES)}
 
 
 def parse_report(exams: DataFrame, admissions: DataFrame) -> DataFrame:
@@ -127,9 +139,7 @@ def exam_extract(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = 100_000, seed: int = 0
 ) -> DataFrame:
     """Draw ``size`` exam results with one merged minor-language score, and write them as the CSV ``exam_extract``."""
-    exams = read_table(spark, data_dir, "exams")
-    kept = [name for name in columns_matching(exams, SCORE_MARK) if name not in MINOR_LANGUAGES]
-    compact = exams.select("outid", "regname", *kept, minor_language())
+    compact = compact_results(read_table(spark, data_dir, "exams"))
     extract = materialize(sample_exact(compact, size, seed, identity=["outid"]))
     write_csv(extract, f"{output_folder(spark, out_dir)}/exam_extract")
     return extract
