@@ -56,6 +56,15 @@ def test_no_link_is_lost_wherever_the_bits_differ(spark, max_distance, pack_size
     assert_rows(result.select("doc_id", "component_id"), list(enumerate(smallest_reachable(rows, max_distance))))
 
 
+@pytest.mark.parametrize("extra_blocks", [1, 2])
+def test_lengthened_signatures_lose_no_link(spark, extra_blocks):
+    draw = random.Random(extra_blocks)
+    values = [draw.getrandbits(64) for _ in range(1_500)]
+    pairs = {tuple(sorted(map(signed, (v, v ^ sum(1 << bit for bit in draw.sample(range(64), 4)))))) for v in values}
+    table = frame(spark, "fingerprint bigint", [value for pair in pairs for value in pair])
+    assert set(tuples(spanning_links(table, extra_blocks=extra_blocks))) == pairs
+
+
 def test_a_clique_does_not_yield_all_its_pairs(spark):
     clique = [1 << a | 1 << b for a in range(20) for b in range(a)]
     assert spanning_links(frame(spark, "fingerprint bigint", clique)).count() < 5 * len(clique)

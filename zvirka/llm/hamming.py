@@ -46,13 +46,13 @@ def candidate_packs(
     fingerprints: DataFrame,
     masks: Sequence[int],
     radius: int,
-    variants: Callable[[Column], Column] | None = None,
+    variants: Callable[[Column, Column], Column] | None = None,
     pack_size: int = PACK_SIZE,
 ) -> DataFrame:
     """Pairs of arrays, ``left`` and ``right``, of the distinct ``fingerprints`` that meet under a ``mask``.
 
     Each mask makes a table whose buckets are keyed by the masked bits. A bucket meets itself, or the buckets named by
-    the ``variants`` of its key. A crowded bucket is dealt into several packs that are joined apart from each other,
+    ``variants(key, mask)``. A crowded bucket is dealt into several packs that are joined apart from each other,
     so a row is bounded and a hot bucket is spread over the cluster. Two packs of one bucket meet in both orders, and
     the second time is marked ``mirrored``. Packs whose common bits already differ by more than ``radius`` do not meet.
     """
@@ -72,7 +72,7 @@ def candidate_packs(
         packs = packs.where("size(members) > 1 OR n_packs > 1")
     packs = materialize(packs.drop("n_packs"))
 
-    keys = F.explode((variants or F.array)(packs.key))
+    keys = F.explode(variants(F.col("key"), F.col("mask")) if variants else F.array("key"))
     probes = packs.select("mask", F.struct(*packs.columns[1:]).alias("probe"), keys)
     probes = crowded.join(probes.withColumnRenamed("col", "key")).selectExpr(
         *bucket, "probe", "explode(sequence(0L, coalesce(n_packs, 1) - 1)) AS pack"

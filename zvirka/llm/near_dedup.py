@@ -5,10 +5,14 @@ share a variant of that segment in which one bit is a wildcard, and an equality
 (Zhang, Qin, Wang, Sun and Lu, 2013). That takes fewer and longer segments than asking for an exact match, and so
 gives far smaller buckets. A wildcard is written as a cleared bit. The variants of the bits that are 0 anyway then
 all equal the segment itself, which is indexed once.
+
+Among hundreds of millions of fingerprints, many share a segment by chance. The signatures are then lengthened by
+blocks of the other bits: of k + r such blocks, r are intact. That changes the cost and never the result.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zvirka.llm.expressions import ascii_lower, let, row_key, whole_text, words
-from zvirka.llm.hamming import PACK_SIZE, candidate_packs, even_masks
+from zvirka.llm.hamming import PACK_SIZE, candidate_packs, even_masks, signed
 from zvirka.llm.rows import ROW_KEY
 from zvirka.llm.votes import BITS, vote
 from zvirka.operators.components import connected_components
@@ -28,6 +32,9 @@ ship_by_value(__name__)
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
+# Signatures are lengthened until at most so many fingerprints share one by chance, by at most so many blocks.
+CHANCE_MATCHES = 64
+MAX_EXTRA_BLOCKS = 2
 
 
 def shingle_hashes(text: Column, length: int) -> Column:
@@ -80,23 +87,48 @@ def group_fingerprints(rows: DataFrame, max_distance: int = MAX_DISTANCE, pack_s
     )
 
 
-def spanning_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, pack_size: int = PACK_SIZE) -> DataFrame:
+def spanning_links(
+    fingerprints: DataFrame,
+    max_distance: int = MAX_DISTANCE,
+    pack_size: int = PACK_SIZE,
+    extra_blocks: int | None = None,
+) -> DataFrame:
     """Edges ``a``, ``b`` that connect the distinct ``fingerprints`` exactly as all pairs within ``max_distance`` do.
 
-    Every candidate is verified, but a clique of near copies yields a star and not all its pairs.
+    Every candidate is verified, but a clique of near copies yields a star and not all its pairs. ``extra_blocks``
+    lengthens the signatures, by default as the number of fingerprints asks.
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}")
     segments = even_masks(max_distance // 2 + 1)
-    packs = candidate_packs(fingerprints, segments, max_distance, _wildcard_variants, pack_size)
+    if extra_blocks is None:
+        extra_blocks = _extra_blocks(fingerprints.count(), BITS / len(segments), max_distance)
+    masks = sorted({mask for segment in segments for mask in _lengthened(segment, max_distance, extra_blocks)})
+    packs = candidate_packs(fingerprints, masks, max_distance, partial(_wildcard_variants, segments), pack_size)
     verify = partial(_verify, max_distance=max_distance)
     return packs.where("NOT mirrored").select("left", "right").mapInArrow(verify, "a bigint, b bigint")
 
 
-def _wildcard_variants(segment: Column) -> Column:
-    bits = F.expr(f"array({', '.join(f'shiftleft(1L, {bit})' for bit in range(BITS))})")
-    set_bits = F.filter(bits, lambda bit: segment.bitwiseAND(bit) != 0)
-    return F.array_append(F.transform(set_bits, lambda bit: segment.bitwiseXOR(bit)), segment)
+def _extra_blocks(n_fingerprints: int, segment_bits: float, max_distance: int) -> int:
+    for blocks in range(MAX_EXTRA_BLOCKS):
+        bits = segment_bits + (BITS - segment_bits) * blocks / max(max_distance + blocks, 1)
+        if n_fingerprints <= CHANCE_MATCHES * 2**bits:
+            return blocks
+    return MAX_EXTRA_BLOCKS
+
+
+def _lengthened(segment: int, max_distance: int, extra_blocks: int) -> Iterator[int]:
+    others, n_blocks = [signed(1 << bit) for bit in range(BITS) if not segment >> bit & 1], max_distance + extra_blocks
+    blocks = [sum(others[first::n_blocks]) for first in range(n_blocks)]
+    return (segment + sum(intact) for intact in combinations(blocks, extra_blocks))
+
+
+def _wildcard_variants(segments: list[int], key: Column, mask: Column) -> Column:
+    """The key itself, and the key with each set bit of its segment cleared."""
+    segment = sum(F.when(mask.bitwiseAND(bits) == bits, bits).otherwise(0).cast("bigint") for bits in segments)
+    single_bits = F.expr(f"array({', '.join(f'shiftleft(1L, {bit})' for bit in range(BITS))})")
+    set_bits = let(key.bitwiseAND(segment), lambda own: F.filter(single_bits, lambda bit: own.bitwiseAND(bit) != 0))
+    return F.array_append(F.transform(set_bits, lambda bit: key.bitwiseXOR(bit)), key)
 
 
 def _verify(batches: Iterable[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
