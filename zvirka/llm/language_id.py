@@ -34,7 +34,7 @@ CALIBRATION_SHARE = 0.25
 # Beyond about this many symbols, the cross-entropy of a text varies with its subject and no longer by chance.
 STEADY_SYMBOLS = 200
 # No text is rejected that is within this many bits per symbol of what is usual for its language.
-TOLERATED_BITS = 1.5
+TOLERATED_BITS = 0.5
 
 _HELD_CHARACTERS = 2 * 2**20
 # Surprisals are summed as integers in this unit, so that a text's total does not depend on its neighbours.
