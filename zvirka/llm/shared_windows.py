@@ -70,10 +70,13 @@ def window_links(docs: DataFrame, length: int, fan_out: int = FAN_OUT) -> DataFr
     split = math.ceil(needed ** (1 / hops))
 
     transit = from_arrow_schema(_TRANSIT)
+    # Which window is thinned out depends on what a task holds together. Sorting makes that the same on a retry.
+    texts = texts.sortWithinPartitions("doc_id", "text")
     rows = texts.mapInArrow(partial(_send_windows, length=length, n_buckets=split), transit)
     for hop in range(1, hops + 1):
         meet = partial(_meet_windows, length=length, n_buckets=split ** (hop + 1) if hop < hops else None)
-        rows = rows.repartition(partitions, "bucket").sortWithinPartitions("bucket").mapInArrow(meet, transit)
+        rows = rows.repartition(partitions, "bucket").sortWithinPartitions("bucket", "windows")
+        rows = rows.mapInArrow(meet, transit)
     return rows.groupBy(_LINK_KEY).agg(*(F.expr(f"{pick}({name}) AS {name}") for name, pick in _LINK_RANGES.items()))
 
 
