@@ -17,6 +17,8 @@ def spark():
         "spark.driver.memory": "4g",
         # On tables this small, optimising compilation costs more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Executors need not have the package, so the workers must not find it in the current folder either.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
