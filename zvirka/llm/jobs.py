@@ -19,6 +19,7 @@ from zvirka.llm.tables import read_documents, read_table, tokenizer_file
 from zvirka.llm.token_store import read_token_store, write_token_store
 from zvirka.llm.url_filter import filter_urls, host_and_path
 from zvirka.scratch import materialize
+from zvirka.sources.files import replace_folder
 from zvirka.sources.sinks import output_folder
 
 # A page's path ends in the id of the document that it shows.
@@ -85,7 +86,8 @@ def stored_token_checksums(
     """Write the corpus as the token store ``tokens``, and read each document's place, size and checksum back."""
     store = f"{output_folder(spark, out_dir)}/tokens"
     tokenizer = tokenizer_file(recipe.WORD_TOKENIZER, tokenizer_dir)
-    write_token_store(read_documents(spark, data_dir), store, tokenizer, recipe.END_ID)
+    docs = read_documents(spark, data_dir)
+    replace_folder(spark, store, lambda path: write_token_store(docs, path, tokenizer, recipe.END_ID))
     stored = read_token_store(spark, store, packed=True)
     return stored.selectExpr("doc_id", "start", "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32")
 
