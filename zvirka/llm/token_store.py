@@ -48,7 +48,7 @@ from zvirka.workers import ship_by_value
 
 ship_by_value(__name__)
 
-SHARD_TEXT_BYTES = 256 * 2**20
+SHARD_TEXT_BYTES = 64 * 2**20
 DICTIONARY_BYTES = 32 * 2**10
 # The dictionary is trained on at most so many documents of at most so many bytes. Longer ones gain little from it.
 SAMPLE_DOCUMENTS = 1_500

@@ -1,75 +1,102 @@
 """Encode texts with the ``tokenizers`` library, showing it each distinct word only once."""
 
-import os
+import re
 import string
-from itertools import chain, product
+import struct
+from itertools import product
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from zvirka.llm.chunks import cut_bytes, cut_units, join_pieces
+from zvirka.llm.chunks import cut_units, join_pieces
 from zvirka.workers import ship_by_value
 
 ship_by_value(__name__)
 
-REMEMBERED_WORDS = 690_000
+REMEMBERED_WORDS = 340_000
 REMEMBERED_WORD_BYTES = 48
-_WORDS_AT_ONCE = 1_000
 
 _CLOSING_MARKS = ".,;:!?"
 _SPACES = [character for character in map(chr, range(0x3001)) if character.isspace()]
-_PROBE_PARTS = ["It's", "word", "É", "e\u0301", "ΟΔΟΣ", "語", "12", "...", "!", " ", "  ", "\n", "\u00a0"]
+# The cased letters of the Latin, Greek, Cyrillic and Armenian scripts.
+_LETTERS = [character for character in map(chr, range(0x590)) if category(character) in ("Ll", "Lu")]
+_PROBE_PARTS = ["It's", "word", " camelCase", " ΟΔΟΣ", "É", "e\u0301", "語", "12", "...", "!", " ", "  ", "\n", "\u00a0"]
 
 
 class WordEncoder:
     """Turns texts into their ids as little-endian integers of ``id_bytes`` bytes, without special tokens.
 
     Most tokenizers never let a token reach from a word into the white space or closing punctuation after it. A text
-    can then be cut at those places and its ids put together from remembered words, which is many times quicker. That
-    is tried on probe texts first, and a tokenizer for which it changes any id is given whole texts.
+    can then be cut at those places and its ids put together from remembered words, which is many times quicker. A new
+    word of plain letters goes straight to the tokenizer's model, spelled as its normaliser and pre-tokenizer spell
+    those letters. All this is tried on probe texts first, and a tokenizer for which it changes an id gets whole texts.
     """
 
     def __init__(self, tokenizer_json: str, id_bytes: int):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer, self._id_type = Tokenizer.from_str(tokenizer_json), np.dtype(f"<u{id_bytes}")
+        self._tokenizer, self._id_format = Tokenizer.from_str(tokenizer_json), {2: "H", 4: "I"}[id_bytes]
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._remembered: dict[bytes, bytes] = {}
 
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._cuts = _word_ends(added)
-        probes = ["".join(parts).encode() for parts in product(_PROBE_PARTS, [*_PROBE_PARTS, *added[:8]], _PROBE_PARTS)]
-        self.by_word = self.encode(pa.array(probes)).to_pylist() == self._encode_each(probes)
-        self._cuts &= self.by_word
+        drops_spaces = not _as_seen(self._tokenizer, string.whitespace)
+        self._cuts = _word_ends(added, drops_spaces)
+        self._prefix, self._spelling = _plain_spelling(self._tokenizer, added)
+        space, letters = f"[{string.whitespace}]" if drops_spaces else " ", "".join(map(chr, self._spelling))
+        self._is_plain = re.compile(f"{space}[{letters}]+" if letters else "(?!)").fullmatch
+        probes = ["".join(parts) for parts in product(_PROBE_PARTS, [*_PROBE_PARTS, *added[:8]], _PROBE_PARTS)]
+        expected = [self._serialise(self._tokenizer.encode(text, add_special_tokens=False).ids) for text in probes]
+        self.by_word = self.encode(pa.array(probes)).to_pylist() == expected
+        if not self.by_word:
+            self._cuts[:], self._is_plain, self._remembered = False, lambda text: False, {}
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The serialised ids of each of the UTF-8 ``texts``."""
         units, first_unit = cut_units(texts, self._cuts)
-        words = units.dictionary.to_pylist()
+        words = units.dictionary.to_numpy(zero_copy_only=False).tolist()
         ids = list(map(self._remembered.get, words))
-        new = [position for position, known in enumerate(ids) if known is None]
-        for position, encoded in zip(new, self._encode_each([words[position] for position in new])):
-            ids[position] = encoded
-            if len(self._remembered) < REMEMBERED_WORDS and len(words[position]) <= REMEMBERED_WORD_BYTES:
-                self._remembered[words[position]] = encoded
+        for position in [position for position, known in enumerate(ids) if known is None]:
+            word = words[position]
+            ids[position] = self._serialise(self._ids(word.decode(errors="replace")))
+            if len(self._remembered) < REMEMBERED_WORDS and len(word) <= REMEMBERED_WORD_BYTES:
+                self._remembered[word] = ids[position]
         return join_pieces(pa.array(ids, pa.large_binary()), units.indices, first_unit)
 
-    def _encode_each(self, texts: list[bytes]) -> list[bytes]:
-        serialised = []
-        for start in range(0, len(texts), _WORDS_AT_ONCE):
-            some = [text.decode(errors="replace") for text in texts[start : start + _WORDS_AT_ONCE]]
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            offsets = self._id_type.itemsize * np.cumsum([0, *map(len, ids)])
-            serialised += cut_bytes(np.fromiter(chain.from_iterable(ids), self._id_type), offsets).to_pylist()
-        return serialised
+    def _ids(self, text: str) -> list[int]:
+        if self._is_plain(text):
+            return [token.id for token in self._model.tokenize(self._prefix + text[1:].translate(self._spelling))]
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _serialise(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self._id_format}", *ids)
 
-def _word_ends(added_tokens: list[str]) -> np.ndarray:
-    """The byte pairs to cut between: white space after anything else, and a closing mark after an ASCII letter."""
+
+def _as_seen(tokenizer: Tokenizer, text: str) -> list[str]:
+    """The parts of a text as the tokenizer's model gets them."""
+    text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+    return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer else [text]
+
+
+def _plain_spelling(tokenizer: Tokenizer, added_tokens: list[str]) -> tuple[str, dict[int, str]]:
+    """What the model gets in place of the space before a word, and of each letter that never splits a word."""
+    prefix = "".join(_as_seen(tokenizer, " a")).removesuffix("a")
+    if any(token.strip().isalpha() for token in added_tokens):
+        return prefix, {}
+    seen = ((letter, _as_seen(tokenizer, f" a{letter}a")) for letter in _LETTERS)
+    return prefix, {ord(letter): parts[0][len(prefix) + 1 : -1] for letter, parts in seen if len(parts) == 1}
+
+
+def _word_ends(added_tokens: list[str], drops_spaces: bool) -> np.ndarray:
+    """The byte pairs to cut between: before white space, and before a closing mark that follows an ASCII letter.
+
+    Where white space is encoded, a run of it stays together.
+    """
     cuts = np.zeros((256, 256), bool)
     cuts[:, list(string.whitespace.encode())] = True
-    cuts[[space.encode()[-1] for space in _SPACES]] = False
+    cuts[[space.encode()[-1] for space in _SPACES]] &= drops_spaces
     cuts[np.ix_(list(string.ascii_letters.encode()), list(_CLOSING_MARKS.encode()))] = True
     for token in map(str.encode, added_tokens):
         cuts[list(token[:-1]), list(token[1:])] = False
