@@ -1,15 +1,17 @@
 """Find out which stretches of a document may repeat which stretches of earlier ones.
 
-Every window of consecutive words is hashed. Wherever windows with equal hashes meet, the later documents are linked
-to the earliest, and only its windows travel on. They meet first in the chunk of documents that a task has
+Every window of consecutive words is hashed. Wherever windows with equal hashes meet, the later documents are noted
+as repeats of the earliest, and only its windows travel on. They meet first in the chunk of documents that a task has
 in hand, then in ever finer buckets of the hash. A passage that a third of all documents share is therefore thinned at
 each hop, and neither a bucket nor a linked document becomes hot.
 
-Windows travel packed, at under ten bytes each. The links are only directions: whoever follows them compares words.
+The repeats that are found on the way are scattered over all buckets. A last hop gathers them by document and merges
+them into links. Windows and repeats travel packed, at under ten bytes each. The links are only directions: whoever
+follows them compares words.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -20,9 +22,9 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
+from zvirka.functions.code_points import mix
 from zvirka.llm.chunks import text_chunks
 from zvirka.llm.expressions import row_key, text_bytes
 from zvirka.llm.rows import shuffle_partitions
@@ -41,8 +43,10 @@ FAN_OUT = 2_048
 _LINK_KEY = ["doc_id", "block", "source_id", "source_block"]
 _LINK_RANGES = {"start": "min", "end": "max", "source_start": "min", "source_end": "max"}
 _LINK = [*_LINK_KEY, *_LINK_RANGES]
-# A row in transit is either a pack of windows or a link that was found on the way.
-_TRANSIT = pa.schema({"bucket": pa.int64(), "windows": pa.binary(), **dict.fromkeys(_LINK, pa.int64())})
+_TRANSIT = "bucket bigint, is_repeats boolean, pack binary"
+_WINDOW_TYPES = np.uint64, np.int64, np.int32
+# The document and start of a repeat, and those of its source.
+_REPEAT_TYPES = np.int64, np.int32, np.int64, np.int32
 
 
 class Windows(NamedTuple):
@@ -69,45 +73,58 @@ def window_links(docs: DataFrame, length: int, fan_out: int = FAN_OUT) -> DataFr
     hops = math.ceil(math.log(needed, fan_out))
     split = math.ceil(needed ** (1 / hops))
 
-    transit = from_arrow_schema(_TRANSIT)
+    route = partial(_route, n_homes=min(partitions, fan_out))
     # Which window is thinned out depends on what a task holds together. Sorting makes that the same on a retry.
     texts = texts.sortWithinPartitions("doc_id", "text")
-    rows = texts.mapInArrow(partial(_send_windows, length=length, n_buckets=split), transit)
+    rows = texts.mapInArrow(partial(_send_windows, length=length, route=partial(route, n_buckets=split)), _TRANSIT)
     for hop in range(1, hops + 1):
-        meet = partial(_meet_windows, length=length, n_buckets=split ** (hop + 1) if hop < hops else None)
-        rows = rows.repartition(partitions, "bucket").sortWithinPartitions("bucket", "windows")
-        rows = rows.mapInArrow(meet, transit)
-    return rows.groupBy(_LINK_KEY).agg(*(F.expr(f"{pick}({name}) AS {name}") for name, pick in _LINK_RANGES.items()))
+        onward = partial(route, n_buckets=split ** (hop + 1) if hop < hops else None)
+        meet = partial(_meet_windows, route=onward, whole_buckets=hop == hops)
+        rows = rows.repartition(partitions, "bucket").sortWithinPartitions("bucket", "pack").mapInArrow(meet, _TRANSIT)
+    at_home = rows.repartitionById(partitions, F.col("bucket").cast("int"))
+    links = at_home.mapInArrow(partial(_merge_repeats, length=length), ", ".join(f"{name} bigint" for name in _LINK))
+    return links.groupBy(_LINK_KEY).agg(*(F.expr(f"{pick}({name}) AS {name}") for name, pick in _LINK_RANGES.items()))
 
 
-def _send_windows(batches: Iterable[pa.RecordBatch], length: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
+def _send_windows(batches: Iterable[pa.RecordBatch], length: int, route: Callable) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches, BUCKET_BYTES):
-        yield from _link_and_forward(_hash_windows(chunk, length), length, n_buckets)
+        yield from route(_hash_windows(chunk, length))
 
 
-def _meet_windows(batches: Iterable[pa.RecordBatch], length: int, n_buckets: int | None) -> Iterator[pa.RecordBatch]:
-    """The last hop, which has no ``n_buckets`` to forward to, takes whole buckets. Others take what fits in memory."""
+def _meet_windows(batches: Iterable[pa.RecordBatch], route: Callable, whole_buckets: bool) -> Iterator[pa.RecordBatch]:
+    """Only the last hop has to see ``whole_buckets``. The others thin out what fits in memory."""
     held, n_held, open_bucket = [], 0, None
 
     def release() -> Iterator[pa.RecordBatch]:
         windows = Windows(*map(np.concatenate, zip(*held)))
         held.clear()
-        return _link_and_forward(windows, length, n_buckets)
+        return route(windows)
 
     for batch in batches:
-        packs = batch.filter(batch["windows"].is_valid())
-        if packs.num_rows < batch.num_rows:
-            yield batch.filter(batch["windows"].is_null()).cast(_TRANSIT)
-        for bucket, pack in zip(packs["bucket"].to_pylist(), packs["windows"]):
-            if n_held >= HELD_WINDOWS and (n_buckets or bucket != open_bucket):
+        yield batch.filter(batch["is_repeats"])
+        packs = batch.filter(pc.invert(batch["is_repeats"]))
+        for bucket, pack in zip(packs["bucket"].to_pylist(), packs["pack"]):
+            if n_held >= HELD_WINDOWS and not (whole_buckets and bucket == open_bucket):
                 yield from release()
                 n_held = 0
-            held.append(_unpack(pack.as_py()))
-            n_held, open_bucket = n_held + len(held[-1].hash), bucket
+            held.append(_unpack(pack.as_py(), _WINDOW_TYPES))
+            n_held, open_bucket = n_held + len(held[-1][0]), bucket
     if held:
         yield from release()
 
 
+def _merge_repeats(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    held, n_held = [], 0
+    for pack in (pack for batch in batches for pack in batch["pack"]):
+        held.append(_unpack(pack.as_py(), _REPEAT_TYPES))
+        n_held += len(held[-1][0])
+        if n_held >= HELD_WINDOWS:
+            yield from _links(*map(np.concatenate, zip(*held)), length)
+            held, n_held = [], 0
+    if held:
+        yield from _links(*map(np.concatenate, zip(*held)), length)
+
+
 def _hash_windows(chunk: pa.RecordBatch, length: int) -> Windows:
     pieces = pc.ascii_split_whitespace(chunk["text"].view(pa.string()))
     is_word = pc.greater(pc.binary_length(pieces.flatten()), 0)
@@ -125,23 +142,19 @@ def _hash_windows(chunk: pa.RecordBatch, length: int) -> Windows:
     return Windows(hashes[inside], chunk["doc_id"].to_numpy()[rows], (inside - first_words[rows]).astype(np.int32))
 
 
-def _link_and_forward(windows: Windows, length: int, n_buckets: int | None) -> Iterator[pa.RecordBatch]:
+def _route(windows: Windows, n_homes: int, n_buckets: int | None) -> Iterator[pa.RecordBatch]:
+    """Send the repeats among ``windows`` towards their documents, and the others on if there are ``n_buckets``."""
     groups, distinct = pd.factorize(windows.hash)
     lowest_id = np.full(len(distinct), np.iinfo(np.int64).max)
     np.minimum.at(lowest_id, groups, windows.doc_id)
     is_later = windows.doc_id > lowest_id[groups]
     earliest = np.empty(len(distinct), np.int64)
     earliest[groups[~is_later]] = np.flatnonzero(~is_later)
-    if is_later.any():
-        yield from _links(windows.take(is_later), windows.take(earliest[groups[is_later]]), length)
-    if n_buckets and len(earliest):
-        onward = _without_inner_repeats(np.flatnonzero(~is_later), groups, windows.start)
-        buckets = ((windows.hash[onward] >> 16) % n_buckets).astype(np.min_scalar_type(n_buckets))
-        order = np.argsort(buckets, kind="stable")
-        used, begins = np.unique(buckets[order], return_index=True)
-        packs = [_pack(windows.take(rows)) for rows in np.split(onward[order], begins[1:])]
-        no_link = [pa.nulls(len(used), pa.int64())] * len(_LINK)
-        yield pa.record_batch([used.astype(np.int64), packs, *no_link], schema=_TRANSIT)
+    later, sources = windows.take(is_later), windows.take(earliest[groups[is_later]])
+    yield _packs([*later[1:], *sources[1:]], mix(later.doc_id.view(np.uint64)), n_homes, is_repeats=True)
+    if n_buckets:
+        onward = windows.take(_without_inner_repeats(np.flatnonzero(~is_later), groups, windows.start))
+        yield _packs(onward, onward.hash >> 16, n_buckets, is_repeats=False)
 
 
 def _without_inner_repeats(rows: np.ndarray, groups: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -154,23 +167,35 @@ def _without_inner_repeats(rows: np.ndarray, groups: np.ndarray, starts: np.ndar
     return np.concatenate([rows[~is_repeated], repeats[changes[:-1] | changes[1:]]])
 
 
-def _links(later: Windows, sources: Windows, length: int) -> list[pa.RecordBatch]:
-    blocks = [later.doc_id, later.start // BLOCK_WORDS, sources.doc_id, sources.start // BLOCK_WORDS]
-    pairs = pa.table([*blocks, later.start, later.start + length, sources.start, sources.start + length], _LINK)
-    links = pairs.group_by(_LINK_KEY, use_threads=False).aggregate(list(_LINK_RANGES.items()))
-    columns = [links[name] for name in (*_LINK_KEY, *map("_".join, _LINK_RANGES.items()))]
-    return pa.table([links["doc_id"], pa.nulls(len(links), pa.binary()), *columns], schema=_TRANSIT).to_batches()
+def _links(
+    doc_id: np.ndarray, start: np.ndarray, source_id: np.ndarray, source_start: np.ndarray, length: int
+) -> list[pa.RecordBatch]:
+    blocks = [doc_id, start // BLOCK_WORDS, source_id, source_start // BLOCK_WORDS]
+    repeats = pa.table([*blocks, start, start + length, source_start, source_start + length], _LINK)
+    links = repeats.group_by(_LINK_KEY, use_threads=False).aggregate(list(_LINK_RANGES.items()))
+    columns = [links[name].cast(pa.int64()) for name in (*_LINK_KEY, *map("_".join, _LINK_RANGES.items()))]
+    return pa.table(columns, _LINK).to_batches()
+
+
+def _packs(columns: Sequence[np.ndarray], keys: np.ndarray, n_buckets: int, is_repeats: bool) -> pa.RecordBatch:
+    """One row in transit for each bucket of ``keys`` that is not empty."""
+    buckets = (keys % n_buckets).astype(np.min_scalar_type(n_buckets))
+    order = np.argsort(buckets, kind="stable")
+    used, begins = np.unique(buckets[order], return_index=True)
+    packs = pa.array([_pack([values[rows] for values in columns]) for rows in np.split(order, begins)[1:]], pa.binary())
+    kinds = np.full(len(used), is_repeats)
+    return pa.record_batch({"bucket": used.astype(np.int64), "is_repeats": kinds, "pack": packs})
 
 
-def _pack(windows: Windows) -> bytes:
-    """The count, the hashes, and the ids and starts compressed with their bytes sorted by significance."""
-    steps = np.diff(windows.doc_id, prepend=0)
-    planes = b"".join(values.view(np.uint8).reshape(len(values), -1).T.tobytes() for values in (steps, windows.start))
-    return len(steps).to_bytes(8, "little") + windows.hash.tobytes() + zstandard.compress(planes, 1)
+def _pack(columns: Sequence[np.ndarray]) -> bytes:
+    """The bytes of the columns sorted by significance and compressed. Ids are stored as their differences."""
+    steps = (np.diff(values, prepend=0) if values.dtype == np.int64 else values for values in columns)
+    planes = (values.view(np.uint8).reshape(len(values), -1).T.tobytes() for values in steps)
+    return zstandard.compress(b"".join(planes), 1)
 
 
-def _unpack(pack: bytes) -> Windows:
-    n = int.from_bytes(pack[:8], "little")
-    planes = np.frombuffer(zstandard.decompress(pack[8 + 8 * n :]), np.uint8).reshape(-1, n)
-    steps, starts = planes[:8].T.copy().view(np.int64), planes[8:].T.copy().view(np.int32)
-    return Windows(np.frombuffer(pack, np.uint64, n, 8), np.cumsum(steps), starts.ravel())
+def _unpack(pack: bytes, types: Sequence[type]) -> list[np.ndarray]:
+    widths = np.cumsum([np.dtype(kind).itemsize for kind in types])
+    planes = np.split(np.frombuffer(zstandard.decompress(pack), np.uint8).reshape(widths[-1], -1), widths[:-1])
+    steps = (own.T.copy().view(kind).ravel() for own, kind in zip(planes, types))
+    return [np.cumsum(values) if values.dtype == np.int64 else values for values in steps]
