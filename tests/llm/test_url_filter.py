@@ -66,6 +66,13 @@ def test_reputation_needs_evidence_and_is_inherited(spark):
     assert dict(tuples(result.select("host", "verdict"))) == expected
 
 
+def test_a_domain_does_not_hand_its_only_host_the_same_pages_again(spark):
+    outcomes = [(f"www.d{i}.example", 9 if i % 4 == 0 else 1, 1 if i % 4 == 0 else 9) for i in range(40)]
+    outcomes += [("www.unlucky.example", 2, 0), ("www.bad.example", 20, 0)]
+    result = judge(spark, ["http://www.unlucky.example/", "http://www.bad.example/"], outcomes)
+    assert_rows(result.select("page_id", "verdict"), [(0, "allow"), (1, "block")])
+
+
 def test_shrinking_beats_the_raw_shares(spark):
     draw = np.random.default_rng(1)
     truth = {

@@ -68,7 +68,11 @@ def sample_segmentations(
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
-    """Add or replace ``text``, decoded from the column ``ids``. Control ids give nothing, and null gives null."""
+    """Add or replace ``text``, decoded from the column ``ids``.
+
+    Control ids give nothing, null gives null, and bytes that spell no character give U+FFFD. An id that the model
+    does not have fails the job.
+    """
     vocabulary = _broadcast_vocabulary(encoded.sparkSession, model_file)
 
     @F.arrow_udf("binary")

@@ -1,10 +1,10 @@
 """Judge URLs by explicit rules and, where no rule fits, by the reputation of their hosts.
 
-The reputation is an empirical-Bayes estimate of the share of bad pages. The labelled pages of a suffix such as
-``co.uk`` update a beta prior centred on the share among all pages. Its posterior mean centres the prior of each of its
-registered domains, and theirs that of each of their hosts. The strength of the priors of a level is fitted by the
-method of moments to how much its members really differ. A host is blocked only if even the lower credible bound of
-its share is too high, so a few bad pages do not condemn it, while an unseen host of a thoroughly bad domain is caught.
+The reputation is an empirical-Bayes estimate of the share of bad pages. A host's labelled pages update a beta prior
+that comes from the other hosts of its registered domain. The domain's prior comes from the other domains under its
+suffix, such as ``co.uk``, and the suffix's from all other pages. How far siblings may speak for each other is fitted
+per level, by the method of moments. A host is blocked only if even the lower credible bound of its share is too
+high, so a few bad pages do not condemn it, while an unseen host of a thoroughly bad domain is caught.
 
 Everything here is made of built-in Spark functions.
 """
@@ -29,7 +29,7 @@ PUBLIC_SUFFIXES = (
     "com.tr", "com.ua", "edu.ua", "gov.ua", "gov.uk", "net.au", "net.ua", "org.au", "org.ua", "org.uk",
 )
 LEVELS = ("suffix", "domain", "site")
-# The weight of a prior, in pages, where the labels cannot tell, and the least and the most that they can make it.
+# The most that siblings can say about a node, in pages: if the labels cannot tell, and the range that they can give.
 DEFAULT_STRENGTH, MIN_STRENGTH, MAX_STRENGTH = 10.0, 2.0, 1_000.0
 
 
@@ -51,7 +51,7 @@ def filter_urls(
     Returns a row for each page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, and the posterior mean
     ``bad_share`` with its lower bound ``bad_share_bound``. A URL that is null or lacks ``://`` has an empty host and
     path, and all such pages share a reputation. Null outcomes are ignored and repeated ones count repeatedly. Without
-    outcomes the prior is uniform. Repeated pages come back repeated, and no pages give an empty result.
+    outcomes only rules block. Repeated pages come back repeated, and no pages give an empty result.
     """
     rules = dict(rules or {})
     if not set(rules.values()) <= {ALLOW, BLOCK} or not 0.5 <= confidence < 1:
@@ -119,37 +119,42 @@ def _with_ancestors(hosts: DataFrame, suffixes: Sequence[str]) -> DataFrame:
 
 
 def _with_posterior(located: DataFrame, outcomes: DataFrame, suffixes: Sequence[str]) -> DataFrame:
-    """Add ``alpha`` and ``beta`` of the site's posterior. A node without labels passes on the mean of its parent."""
-    labelled = outcomes.select(host_and_path(F.col("url"))[0], F.col("bad").cast("boolean")).where("bad IS NOT NULL")
-    counts = materialize(
-        _with_ancestors(labelled, suffixes)
-        .groupBy(*LEVELS)
-        .agg(F.count("*").alias("n"), F.count_if("bad").alias("n_bad"))
-    )
-    n, n_bad = counts.agg(F.sum("n"), F.sum("n_bad")).first()
-    overall = F.lit(((n_bad or 0) + 1) / ((n or 0) + 2))
-    sites, parents = located.select(*LEVELS).distinct().withColumn("mean", overall), None
-    for depth, level in enumerate(LEVELS):
-        nodes = counts.groupBy(*LEVELS[: depth + 1]).agg(F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad"))
-        nodes = parents.join(nodes) if parents else nodes.withColumn("posterior", overall)
-        nodes = nodes.withColumnRenamed("posterior", "prior")
-        strength = _prior_strength(nodes) if n else MIN_STRENGTH
-        posterior = (F.col("prior") * strength + F.col("n_bad")) / (strength + F.col("n"))
-        parents = Lookup(nodes.select(level, posterior.alias("posterior"), F.col("n").alias("evidence")), level)
-        sites = parents.join(sites.drop("posterior", "evidence")).withColumn("mean", F.coalesce("posterior", "mean"))
-    weight = strength + F.coalesce("evidence", F.lit(0))
-    alpha, beta = F.col("mean") * weight, (1 - F.col("mean")) * weight + 1e-12
-    shapes = sites.select("site", alpha.alias("alpha"), beta.alias("beta"))
+    """Add ``alpha`` and ``beta`` of the site's posterior. No labelled page enters it twice."""
+    labelled = outcomes.select(host_and_path(F.col("url"))[0], F.col("bad").cast("boolean"))
+    pages = _with_ancestors(labelled, suffixes).unionByName(located.select(*LEVELS), allowMissingColumns=True)
+    tallies = F.count_if("bad").alias("site_bad"), F.count_if(~F.col("bad")).alias("site_good")
+    sites = counts = materialize(pages.groupBy(*LEVELS).agg(*tallies))
+    for level in LEVELS[:-1]:
+        totals = (F.sum(f"site_{outcome}").alias(f"{level}_{outcome}") for outcome in ("bad", "good"))
+        sites = Lookup(counts.groupBy(level).agg(*totals), level).join(sites)
+
+    # At each step, alpha and beta are the parent's prior, and bad and good are the parent's pages.
+    sites = materialize(sites).withColumns({"alpha": F.lit(1.0), "beta": F.lit(1.0)})
+    bad, good = (F.lit(total or 0) for total in counts.agg(F.sum("site_bad"), F.sum("site_good")).first())
+    for level in LEVELS:
+        own_bad, own_good = F.col(f"{level}_bad"), F.col(f"{level}_good")
+        alpha, beta = F.col("alpha") + (bad - own_bad), F.col("beta") + (good - own_good)
+        sites = sites.withColumns({"mean": alpha / (alpha + beta), "doubt": 1 / (alpha + beta + 1)})
+        nodes = sites.select(level, "mean", "doubt", own_bad.alias("bad"), (own_bad + own_good).alias("n")).distinct()
+        scatter = _scatter(nodes)
+        strength = 1 / (scatter + (1 - scatter) * F.col("doubt")) - 1
+        sites = sites.withColumns({"alpha": strength * F.col("mean"), "beta": strength * beta / (alpha + beta)})
+        bad, good = own_bad, own_good
+    shapes = sites.select("site", (F.col("alpha") + bad).alias("alpha"), (F.col("beta") + good).alias("beta"))
     return Lookup(shapes, "site").join(located)
 
 
-def _prior_strength(nodes: DataFrame) -> float:
-    """The strength of the beta prior under which ``n_bad`` would scatter around ``n * prior`` as much as it does.
+def _scatter(nodes: DataFrame) -> float:
+    """How much the true shares of siblings differ, as 1 / (strength + 1) of the beta distribution that they follow.
 
-    A squared standardised residual has the expectation 1 + (n - 1) / (strength + 1).
+    The siblings of a node expect the share ``mean``, with some ``doubt`` of their own. The squared standardised
+    residual of its n pages then has the expectation 1 + (n - 1) * (doubt + (1 - doubt) * scatter).
     """
-    residual = "pow(n_bad - n * prior, 2) / (n * greatest(prior * (1 - prior), 1e-9))"
-    excess, repeats = nodes.where("n > 1").selectExpr(f"sum({residual} - 1)", "sum(n - 1)").first()
-    if not repeats:
-        return DEFAULT_STRENGTH
-    return min(max(repeats / excess - 1, MIN_STRENGTH), MAX_STRENGTH) if excess > 0 else MAX_STRENGTH
+    residual = "pow(bad - n * mean, 2) / (n * greatest(mean * (1 - mean), 1e-9))"
+    # Otherwise one host with a third of all pages would decide alone.
+    damping = f"(n + {DEFAULT_STRENGTH}D)"
+    moments = f"sum(({residual} - 1 - (n - 1) * doubt) / {damping})", f"sum((n - 1) * (1 - doubt) / {damping})"
+    excess, room = nodes.where("n > 1").selectExpr(*moments).first()
+    if not room:
+        return 1 / (DEFAULT_STRENGTH + 1)
+    return min(max(excess / room, 1 / (MAX_STRENGTH + 1)), 1 / (MIN_STRENGTH + 1))
