@@ -27,9 +27,9 @@ from zvirka.operators.similar_sets import overlapping_pairs
 from zvirka.operators.skew import key_sizes, lookup_join, spread_join
 from zvirka.scratch import materialize
 
-# Two names are compared if their common words carry this share of the weight of each. A word weighs its rarity.
+# Two names are compared if their common words carry this share of the weight of each. Rare words weigh most.
 MIN_SHARED_WEIGHT = 0.5
-TYPO_EDITS = 2
+TYPO_EDITS = 3
 
 # The parts of a name that are compared. Each is a sorted set.
 PARTS = ("rare_words", "common_words", "numbers", "initials")
@@ -119,8 +119,9 @@ def _pairs_on(parts: DataFrame, left_key: str, right_key: str) -> DataFrame:
 def _parts(names: DataFrame) -> DataFrame:
     """Each name with its ``PARTS``, all its words ``weighed``, and a short ``id`` to stand for it in joins.
 
-    The parts come from the raw spelling, since cleaning turns 0 and 1 into letters. A word weighs the logarithm of how
-    few names have it. It is among the rare words if it has at least half the greatest weight that a word can have.
+    The parts come from the raw spelling, since cleaning turns 0 and 1 into letters. A word weighs the square of its
+    rarity in bits, as in a TF-IDF cosine, so one distinctive word outweighs much boilerplate. It is among the rare
+    words if it has at least half as many bits as a word can have.
     """
     spelling = F.col("spelling")
     words = F.array_distinct(folded_words(spelling))
@@ -130,14 +131,14 @@ def _parts(names: DataFrame) -> DataFrame:
     counts, n_names = materialize(occurrences.groupBy("word").count()), split.count()
 
     def weight(count: str) -> str:
-        return f"ceil(1000 * log2({n_names + 1}D / {count}))"
+        return f"ceil(1000 * pow(log2({n_names + 1}D / {count}), 2))"
 
     weighed = (
         spread_join(occurrences, counts, "word", sizes=key_sizes(counts, ["word"], "count"))
         .groupBy("id")
         .agg(F.expr(f"collect_list(struct({weight('count')} AS weight, word)) AS weighed"))
     )
-    rare = f"filter(weighed, entry -> 2 * entry.weight >= {weight('1')}).word"
+    rare = f"filter(weighed, entry -> 4 * entry.weight >= {weight('1')}).word"
     lettered = F.sort_array(F.array_except("words", F.transform("numbers", lambda number: fold_lookalikes(number))))
     return (
         split.join(weighed, "id", "left")
