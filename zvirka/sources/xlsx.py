@@ -89,11 +89,10 @@ def cells_as_table(cells: DataFrame, identity: Sequence[str]) -> DataFrame:
     described = cells.groupBy("field").agg(F.min("column_no").alias("place"), F.count("text_value").alias("n_texts"))
     fields = sorted(found_columns(described), key=lambda row: (row.place, row.field))
     key = [*identity, "sheet_row"]
-    entry = F.struct("field", F.struct("text_value", "number_value"))
-    rows = cells.groupBy(key).agg(F.map_from_entries(F.collect_list(entry)).alias("cells"))
+    rows = cells.groupBy(key).agg(F.collect_list(F.struct("field", "text_value", "number_value")).alias("cells"))
 
     def value(field: str, is_text: bool) -> Column:
-        cell = F.try_element_at("cells", F.lit(field))
+        cell = F.array_max(F.filter("cells", lambda cell: cell["field"] == field))
         return F.coalesce(cell["text_value"], number_to_text(cell["number_value"])) if is_text else cell["number_value"]
 
     values = (value(row.field, row.n_texts > 0) for row in fields)
