@@ -59,3 +59,5 @@ def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES)
             end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + max_bytes, "right")) - 1)
             yield batch.slice(start, end - start)
             start = end
+        # A worker outlives its task, and Arrow would keep the freed memory for as long.
+        pa.default_memory_pool().release_unused()

@@ -36,7 +36,7 @@ STEADY_SYMBOLS = 200
 # No text is rejected that is within this many bits per symbol of what is usual for its language.
 TOLERATED_BITS = 0.5
 
-_HELD_CHARACTERS = 2 * 2**20
+_HELD_CHARACTERS = 2**20
 # Surprisals are summed as integers in this unit, so that a text's total does not depend on its neighbours.
 _BIT = 2**16
 

@@ -36,6 +36,8 @@ SAMPLES = 2
 ALPHA = 0.5
 # A run with no place that all pieces avoid, such as thousands of one letter, gets a piece boundary this often.
 LONGEST_UNIT = 1_024
+# The text that shares a lattice. Working on it takes about sixty times as much memory.
+LATTICE_TEXT_BYTES = 2**20
 
 _RESULT = "doc_id bigint, sample int, ids array<int>, log_prob double, log_inclusion double, round_trip boolean"
 
@@ -95,7 +97,7 @@ def _decode(vocabulary: Vocabulary, ids: pa.ListArray) -> pa.Array:
 
 
 def _encode_batches(batches: Iterable[pa.RecordBatch], vocabulary: Broadcast, samples: int) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
+    for chunk in text_chunks(batches, LATTICE_TEXT_BYTES):
         yield _encode(chunk, Vocabulary(*vocabulary.value), samples)
 
 
