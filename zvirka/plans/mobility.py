@@ -12,6 +12,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zvirka.concurrency import side_by_side
 from zvirka.functions.logic import if_else
 from zvirka.functions.numbers import round_half_even
 from zvirka.functions.text import replace_first
@@ -99,7 +100,11 @@ def _status_totals() -> list[Column]:
 
 def mobility_tables(exams: DataFrame, takers: DataFrame, admissions: DataFrame) -> dict[str, DataFrame]:
     """The ``regional_mobility``, and the ``link_report`` and ``score_report`` that say how far to trust it."""
-    counts, score_report = materialize_all(regional_counts(takers, admissions), parse_report(exams, admissions))
+    steps = {
+        "counts": lambda: materialize(regional_counts(takers, admissions)),
+        "score_report": lambda: materialize(parse_report(exams, admissions)),
+    }
+    counts, score_report = side_by_side(exams.sparkSession, steps).values()
     return {
         "regional_mobility": mobility_table(counts),
         "link_report": counts.agg(*_status_totals()),
