@@ -7,9 +7,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import deliver, load, physical_plan
+from tests.support import assert_matches_sql, deliver, load, physical_plan
 from zvirka.cli import jobs
-from zvirka.plans.mobility import exam_takers, taker_cohorts
+from zvirka.plans.mobility import exam_takers, regional_mobility, taker_cohorts
+from zvirka.plans.mobility_sql import REGIONAL_MOBILITY
 from zvirka.plans.scores import read_scored
 from zvirka.streaming import runner
 
@@ -76,6 +77,12 @@ def test_exams_are_shuffled_once_by_id_and_once_by_pattern(without_broadcasts, s
     assert exam_side.count("Exchange hashpartitioning") == 2
 
 
+def test_hot_score_patterns_are_split_and_change_no_figure(without_broadcasts, large_data):
+    exams, admissions = read_scored(without_broadcasts, large_data)
+    assert "_left_part" in physical_plan(taker_cohorts(exam_takers(exams), admissions))
+    assert_matches_sql(regional_mobility(without_broadcasts, large_data), REGIONAL_MOBILITY, large_data)
+
+
 @pytest.fixture(scope="class")
 def shuffled_rows(spark, tmp_path_factory):
     """Keeps an event log meanwhile, and gives the rows that each batch of the stream with an output folder shuffled."""

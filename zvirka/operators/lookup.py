@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from zvirka.functions.logic import column
 from zvirka.operators.joins import Keys, equi_join
-from zvirka.operators.skew import lookup_join
+from zvirka.operators.skew import left_sizes, spread_join
 from zvirka.scratch import materialize
 
 BROADCAST_BYTES = 16 * 2**20
@@ -33,7 +33,7 @@ class Lookup:
         """Join ``rows`` to the table. Null keys match each other."""
         if self.n_bytes <= BROADCAST_BYTES:
             return equi_join(rows, F.broadcast(self.table), self.on, how)
-        return lookup_join(rows, self.table, self.on, how)
+        return spread_join(rows, self.table, self.on, how, left_sizes(rows, self.on))
 
 
 class ClusteredTable:

@@ -52,8 +52,20 @@ def spread_join(
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """``spread_join`` against a table with few rows per key, which therefore need not be counted."""
-    counts = rows.groupBy(_fingerprint(key_pairs(on))).agg(F.count("*").alias("n_left"), F.lit(1).alias("n_right"))
-    return spread_join(rows, lookup, on, how, counts)
+    if will_be_broadcast(lookup):
+        return equi_join(rows, lookup, on, how)
+    return spread_join(rows, lookup, on, how, left_sizes(rows, on))
+
+
+def left_sizes(rows: DataFrame, on: Keys) -> DataFrame:
+    """The ``sizes`` for ``spread_join`` if the right table has about one row per key."""
+    return rows.groupBy(_fingerprint(key_pairs(on))).agg(F.count("*").alias("n_left"), F.lit(1).alias("n_right"))
+
+
+def will_be_broadcast(df: DataFrame) -> bool:
+    """Whether Spark itself finds ``df`` small enough to broadcast. The other side then stays put, and no key is hot."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    return int(str(plan.stats().sizeInBytes())) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def split_off_hot_groups(df: DataFrame, keys: Iterable[str]) -> tuple[DataFrame, DataFrame | None]:
