@@ -80,12 +80,19 @@ def window_links(docs: DataFrame, length: int, fan_out: int = FAN_OUT) -> DataFr
     for hop in range(1, hops + 1):
         onward = partial(route, n_buckets=split ** (hop + 1) if hop < hops else None)
         meet = partial(_meet_windows, route=onward, whole_buckets=hop == hops)
-        rows = rows.repartition(partitions, "bucket").sortWithinPartitions("bucket", "pack").mapInArrow(meet, _TRANSIT)
-    at_home = rows.repartitionById(partitions, F.col("bucket").cast("int"))
+        dealt = _deal(rows, partitions, lanes=math.ceil(partitions / split**hop) if hop < hops else 1)
+        rows = dealt.sortWithinPartitions("bucket", "pack").mapInArrow(meet, _TRANSIT)
+    at_home = _deal(rows, partitions, lanes=1)
     links = at_home.mapInArrow(partial(_merge_repeats, length=length), ", ".join(f"{name} bigint" for name in _LINK))
     return links.groupBy(_LINK_KEY).agg(*(F.expr(f"{pick}({name}) AS {name}") for name, pick in _LINK_RANGES.items()))
 
 
+def _deal(rows: DataFrame, partitions: int, lanes: int) -> DataFrame:
+    """Deal the buckets evenly over the partitions. An early hop has few buckets, so each takes several ``lanes``."""
+    lane = F.pmod(F.xxhash64("pack"), F.lit(lanes)) if lanes > 1 else 0
+    return rows.repartitionById(partitions, ((F.col("bucket") * lanes + lane) % partitions).cast("int"))
+
+
 def _send_windows(batches: Iterable[pa.RecordBatch], length: int, route: Callable) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches, BUCKET_BYTES):
         yield from route(_hash_windows(chunk, length))
