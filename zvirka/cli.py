@@ -14,6 +14,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from zvirka import plans, streaming
+from zvirka.scratch import temporary_tables
 from zvirka.session import build_session
 from zvirka.sources.sinks import write_table
 
@@ -73,8 +74,9 @@ def main(arguments: Sequence[str] | None = None, available: Mapping[str, Callabl
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("zvirka").setLevel(logging.INFO)
     job, spark = options.pop("job"), build_session(options.pop("master"))
-    if "out_dir" in inspect.signature(job).parameters:
-        job(spark, **options)
-    else:
-        path = f"{options.pop('out_dir')}/{job.__name__}"
-        write_table(job(spark, **options), path)
+    with temporary_tables(spark):
+        if "out_dir" in inspect.signature(job).parameters:
+            job(spark, **options)
+        else:
+            path = f"{options.pop('out_dir')}/{job.__name__}"
+            write_table(job(spark, **options), path)

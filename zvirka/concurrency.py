@@ -5,6 +5,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Hashable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import cache
 from typing import TypeVar
 
@@ -16,9 +17,10 @@ Result = TypeVar("Result")
 
 
 def side_by_side(spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
-    """Run all ``actions`` to their end, in the caller's job group, and return their results or raise a failure."""
+    """Run all ``actions`` to their end, in the caller's job group and context. Return their results, or raise."""
+    in_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = {key: pool.submit(inheritable_thread_target(spark)(action)) for key, action in actions.items()}
+        running = {key: pool.submit(copy_context().run, in_job_group(action)) for key, action in actions.items()}
     return {key: action.result() for key, action in running.items()}
 
 

@@ -5,15 +5,21 @@ from __future__ import annotations
 import re
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from zvirka.concurrency import side_by_side
+from zvirka.sources.files import locate
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
+# The folders of the tables that were made in the innermost ``temporary_tables`` block.
+_temporary: ContextVar[list[str]] = ContextVar("temporary")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,12 +54,45 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     tells the optimizer its true size. It is read by ``spark``, by default the session of ``df``.
     """
     spark = spark or df.sparkSession
-    path = new_folder(spark, "stage")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _store(spark, df, _new_table(spark))
 
 
 def materialize_all(*tables: DataFrame) -> tuple[DataFrame, ...]:
     """``materialize`` for independent tables, computed at the same time."""
     writes = {position: partial(materialize, df) for position, df in enumerate(tables)}
     return tuple(side_by_side(tables[0].sparkSession, writes).values())
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``step`` returns, and remove the intermediate tables that it made on the way."""
+    path = _new_table(spark)
+    with temporary_tables(spark):
+        return _store(spark, step(), path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """When the block ends or fails, remove the tables that ``materialize`` made in it, and nothing else.
+
+    Whatever is still needed afterwards has to be written as a result within the block.
+    """
+    made = []
+    outer = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for path in made:
+            file_system, table = locate(spark, path)
+            file_system.delete(table, True)
+
+
+def _new_table(spark: SparkSession) -> str:
+    path = new_folder(spark, "stage")
+    _temporary.get([]).append(path)
+    return path
+
+
+def _store(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -12,25 +12,25 @@ from pyspark.sql import SparkSession
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The existing paths that match a glob pattern."""
-    file_system, hadoop_path = _locate(spark, pattern)
+    file_system, hadoop_path = locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or []]
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether an existing path is a folder rather than a file."""
-    file_system, hadoop_path = _locate(spark, path)
+    file_system, hadoop_path = locate(spark, path)
     return file_system.getFileStatus(hadoop_path).isDirectory()
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files in a folder."""
-    file_system, hadoop_path = _locate(spark, path)
+    file_system, hadoop_path = locate(spark, path)
     return file_system.getContentSummary(hadoop_path).getLength()
 
 
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI, which means the same on every machine."""
-    file_system, hadoop_path = _locate(spark, path)
+    file_system, hadoop_path = locate(spark, path)
     return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
@@ -47,13 +47,13 @@ def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None])
 
     The old folder is then kept in ``_replaced`` beside it. Nothing is deleted.
     """
-    file_system, target = _locate(spark, path)
+    file_system, target = locate(spark, path)
     if not file_system.exists(target):
         write(path)
         return
     parent = file_system.makeQualified(target).getParent().toString()
     version = f"{target.getName()}-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
-    staged, replaced = (_locate(spark, f"{parent}/{folder}/{version}")[1] for folder in ("_staged", "_replaced"))
+    staged, replaced = (locate(spark, f"{parent}/{folder}/{version}")[1] for folder in ("_staged", "_replaced"))
     write(staged.toString())
     file_system.mkdirs(replaced.getParent())
     if not file_system.rename(target, replaced):
@@ -63,6 +63,7 @@ def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None])
         raise OSError(f"cannot move {staged.toString()} to {path}")
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path in the form that it takes."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

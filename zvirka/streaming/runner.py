@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zvirka.scratch import materialize
+from zvirka.scratch import materialize, temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -33,9 +33,11 @@ def land_and_process(spark: SparkSession, folder: str, process: Callable, batch:
     """Store a batch and hand it to ``process``.
 
     Once landed, a batch can be read repeatedly, and by the caller's session, where adaptive execution is on. Landing
-    also makes a replayed batch update the stream's state when the stored tables skip it.
+    also makes a replayed batch update the stream's state when the stored tables skip it. The batch's intermediate
+    tables go when it is done, so the working space does not grow with the number of batches.
     """
-    process(materialize(batch, spark), number)
+    with temporary_tables(spark):
+        process(materialize(batch, spark), number)
     log.info("finished batch %d of %s", number, folder)
 
 
