@@ -135,3 +135,11 @@ def test_the_command_line_runs_jobs_with_their_options(spark, small_data, tmp_pa
     assert [row["tender_row"] for row in written(tmp_path / "head_rows")] == [1, 2]
     cli.main(["csv_scan_typed", small_data, str(tmp_path), "--types", '{"edrpou": "bigint"}'])
     assert isinstance(written(tmp_path / "permits")[0]["edrpou"], int)
+
+
+def test_latin_runs_count_every_row_of_a_spelling_in_its_own_ledger(spark, tmp_path):
+    deliver(tmp_path, "expenses", [{"name": name} for name in ("Cірко Iван", "Cірко Iван", "Cич", None)])
+    data_dir = deliver(tmp_path, "donations", [{"name": name} for name in ("Cич", "Бойko", "Бойko")])
+    payroll.payroll_donor_overlap(spark, data_dir, str(tmp_path / "out"))
+    runs = sorted(tuple(row.values()) for row in written(tmp_path / "out/latin_runs"))
+    assert runs == [("donations", "C", 1), ("donations", "ko", 2), ("salaries", "C", 3), ("salaries", "I", 2)]

@@ -92,13 +92,14 @@ def fuzzy_link(
     left_name: str,
     right_name: str,
     max_distance: int = 2,
-    totals: Sequence[Column] = (),
+    census: DataFrame | None = None,
 ) -> Linkage:
     """Link all non-null names within ``max_distance`` edits, near partners beside exact ones.
 
-    ``totals`` are further aggregates for the census. The two tables must share no column names.
+    A caller that has stored the ``census`` already may pass it. The two tables must share no column names.
     """
-    census = name_census(left, right, left_name, right_name, totals)
+    if census is None:
+        census = name_census(left, right, left_name, right_name)
     lefts, rights = _names_of(census, "n_left", left_name), _names_of(census, "n_right", right_name)
     near = near_pairs(lefts, rights, left_name, right_name, max_distance, where=column(left_name) != column(right_name))
     pairs = _equal_pairs(census.where("name IS NOT NULL"), left_name, right_name).unionByName(near)

@@ -13,7 +13,7 @@ from zvirka.functions.numbers import money_total, percentage
 from zvirka.functions.text import clean_person_name, has_text, latin_runs
 from zvirka.operators.columns import stack_tables
 from zvirka.operators.components import connected_components
-from zvirka.operators.linkage import Linkage, fuzzy_link, name_census
+from zvirka.operators.linkage import Linkage, fuzzy_link
 from zvirka.operators.near_pairs import near_pairs
 from zvirka.operators.skew import lookup_join
 from zvirka.scratch import materialize
@@ -46,16 +46,31 @@ def read_ledgers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 def link_ledgers(paid: DataFrame, donated: DataFrame) -> Linkage:
     """Link ``salary_name`` to ``donor_name``. The census also holds what each name ``received`` and has ``given``."""
-    return fuzzy_link(*_sides(paid, donated), "salary_name", "donor_name", MAX_DISTANCE, _totals())
+    return _link(paid, donated, _census(_entries(paid, donated)))
 
 
-def _sides(paid: DataFrame, donated: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return (
-        clean_ledger(paid).selectExpr("name AS salary_name", "amount AS received"),
-        clean_ledger(donated).selectExpr("name AS donor_name", "amount AS given"),
+def _link(paid: DataFrame, donated: DataFrame, census: DataFrame) -> Linkage:
+    left = clean_ledger(paid).selectExpr("name AS salary_name", "amount AS received")
+    right = clean_ledger(donated).selectExpr("name AS donor_name", "amount AS given")
+    return fuzzy_link(left, right, "salary_name", "donor_name", MAX_DISTANCE, census)
+
+
+def _entries(paid: DataFrame, donated: DataFrame) -> DataFrame:
+    """The rows of both ledgers with the columns of a census, under their names as typed."""
+    return paid.selectExpr("name", "1 AS n_left", "0 AS n_right", "amount AS received").unionByName(
+        donated.selectExpr("name", "0 AS n_left", "1 AS n_right", "amount AS given"), allowMissingColumns=True
     )
 
 
+def _per_name(entries: DataFrame) -> DataFrame:
+    counts = (F.sum(name).alias(name) for name in ("n_left", "n_right"))
+    return materialize(entries.groupBy("name").agg(*counts, *_totals()))
+
+
+def _census(entries: DataFrame) -> DataFrame:
+    return _per_name(clean_ledger(entries))
+
+
 def _totals() -> list[Column]:
     return [money_total(F.col(name)).alias(name) for name in ("received", "given")]
 
@@ -96,20 +111,25 @@ def overlap_totals(linkage: Linkage) -> DataFrame:
 
 
 def latin_run_counts(sources: dict[str, DataFrame]) -> DataFrame:
-    """Per ``source``, each run of Latin letters in its one column of raw names, as ``token`` with its count ``n``."""
-    names = stack_tables({source: df.toDF("name") for source, df in sources.items()}, "source")
-    tokens = names.select("source", F.explode(latin_runs(F.col("name"))).alias("token"))
-    return tokens.groupBy("source", "token").agg(F.count("*").alias("n"))
+    """Per ``source`` of raw names and their counts, each run of Latin letters as ``token`` with its count ``n``."""
+    names = stack_tables({source: df.toDF("name", "n") for source, df in sources.items()}, "source").where("n > 0")
+    tokens = names.select("source", "n", F.explode(latin_runs(F.col("name"))).alias("token"))
+    return tokens.groupBy("source", "token").agg(F.sum("n").alias("n"))
 
 
 def overlap_tables(paid: DataFrame, donated: DataFrame) -> dict[str, DataFrame]:
-    """The ``overlap_totals``, and the ``shared_names``, ``spelling_pairs`` and ``latin_runs`` to check them by."""
-    linkage = link_ledgers(paid, donated)
+    """The ``overlap_totals``, and the ``shared_names``, ``spelling_pairs`` and ``latin_runs`` to check them by.
+
+    The ledgers are read once. Only their distinct spellings are cleaned and searched for Latin letters.
+    """
+    spellings = _per_name(_entries(paid, donated))
+    linkage = _link(paid, donated, _census(spellings))
+    by_ledger = {"salaries": spellings.select("name", "n_left"), "donations": spellings.select("name", "n_right")}
     return {
         "overlap_totals": overlap_totals(linkage),
         "shared_names": shared_names(linkage),
         "spelling_pairs": spelling_pairs(linkage),
-        "latin_runs": latin_run_counts({"salaries": paid.select("name"), "donations": donated.select("name")}),
+        "latin_runs": latin_run_counts(by_ledger),
     }
 
 
@@ -155,8 +175,7 @@ def payroll_donor_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _clustered_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The census of both ledgers' names, each with the ``component`` that chains of near spellings put it in."""
-    sides = _sides(*read_ledgers(spark, data_dir))
-    census = name_census(*sides, "salary_name", "donor_name", _totals()).where(has_text(F.col("name")))
+    census = _census(_entries(*read_ledgers(spark, data_dir))).where(has_text(F.col("name")))
     names = census.select("name")
     edges = near_pairs(names.toDF("a"), names.toDF("b"), "a", "b", MAX_DISTANCE, where=F.expr("a < b"))
     components = connected_components(edges.selectExpr("unhex(md5(a))", "unhex(md5(b))"))
@@ -204,9 +223,10 @@ def clean_person_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def foreign_script_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the runs of Latin letters hiding in Cyrillic names, to decide which look-alikes need folding."""
-    tenders = read_table(spark, data_dir, "tenders").select("university_name")
+    tenders = read_table(spark, data_dir, "tenders").selectExpr("university_name AS name")
     paid, donated = read_ledgers(spark, data_dir)
-    return latin_run_counts({"tenders": tenders, "donations": donated.select("name"), "salaries": paid.select("name")})
+    sources = {"tenders": tenders, "donations": donated, "salaries": paid}
+    return latin_run_counts({source: rows.select("name", F.lit(1)) for source, rows in sources.items()})
 
 
 def approx_ledger_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
