@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 
 from tests import awkward
-from tests.support import deliver, load
+from tests.support import deliver, failing_once, load
+from zvirka import scratch
 from zvirka.session import build_session
 from zvirka.sources.tables import SCHEMAS
 
@@ -22,7 +23,8 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    return build_session("local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    return build_session("local[*,2]", settings)
 
 
 @pytest.fixture(scope="session")
@@ -65,6 +67,13 @@ def empty_data(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def start_failing(monkeypatch):
+    """Once this is called, every task that reads an intermediate table is lost part way and has to be retried."""
+    store = scratch._store
+    return lambda: monkeypatch.setattr(scratch, "_store", lambda *arguments: failing_once(store(*arguments)))
+
+
 @pytest.fixture(scope="session")
 def background():
     """A few threads, and the checks that were started on them."""

@@ -50,6 +50,13 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().simpleString()
 
 
+def failing_once(df: DataFrame) -> DataFrame:
+    """``df``, but the first attempt of a task fails at its third row. Spark names a task's thread after the attempt."""
+    is_first_attempt = F.expr("java_method('java.lang.Thread', 'currentThread')").rlike(r"task \d+\.0 in stage")
+    is_third_row = F.monotonically_increasing_id() % 2**33 == 2
+    return df.where(F.when(is_third_row & is_first_attempt, F.raise_error("lost on purpose")).otherwise(True))
+
+
 def deliver(folder: Path, table: str, rows: list[dict] | pa.Table) -> str:
     """Add a file to an input table. Columns left out of ``rows`` are null or usual, and ids count up from 1."""
     if not isinstance(rows, pa.Table):
