@@ -6,6 +6,9 @@ input unchanged, extra columns included. Any column may be null, rows may repeat
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ from zvirka.llm.near_dedup import near_duplicates
 from zvirka.llm.rows import keep_rows
 from zvirka.llm.segmentation import sample_segmentations
 from zvirka.llm.tables import read_documents, tokenizer_file
-from zvirka.scratch import materialize
+from zvirka.scratch import materialize_step
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -59,8 +62,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the ``STAGES`` to the documents. Each hands on its result as Parquet in the shared folder."""
-    docs = read_documents(spark, data_dir)
-    for _, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, data_dir))
-    return STAGES[-1][1](spark, docs, data_dir)
+    """Apply the ``STAGES`` to the documents. Each hands on its result as Parquet in the shared folder.
+
+    Once that is written, the stage's intermediate tables and its predecessor's result are removed, so copies of the
+    corpus do not pile up.
+    """
+    return _apply(spark, data_dir, [stage for _, stage in STAGES])
+
+
+def _apply(spark: SparkSession, data_dir: str, stages: list[Callable[..., DataFrame]]) -> DataFrame:
+    *earlier, last = stages
+    if not earlier:
+        return last(spark, read_documents(spark, data_dir), data_dir)
+    return last(spark, materialize_step(spark, partial(_apply, spark, data_dir, earlier)), data_dir)

@@ -7,6 +7,7 @@ from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, edited, prose
 from tests.support import assert_rows, load, tuples
 from zvirka.operators import lookup
 from zvirka.scratch import materialize
+from zvirka.sources.files import matching_paths
 
 CLEAN = [(100 * n + i, prose(i, 40, lang), lang, f"src{i % 2}") for n, lang in enumerate(SYLLABLES) for i in range(60)]
 
@@ -60,3 +61,17 @@ def test_the_whole_run_encodes_distinct_documents(spark, medium_data):
     drawn = set(result["doc_id"])
     assert all(result["round_trip"])
     assert len(texts) / 3 < len({texts[doc_id] for doc_id in drawn}) == len(drawn)
+
+
+def test_a_stage_finds_only_its_own_input_stored(spark, small_data, monkeypatch):
+    files, stored = [], []
+
+    def stage(spark, docs, data_dir):
+        stored.append([path for path in files if matching_paths(spark, path)])
+        on_the_way = materialize(docs)
+        files.extend(path for table in (docs, on_the_way) for path in table.inputFiles() if data_dir not in path)
+        return on_the_way
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", 4 * [("copy", stage)])
+    assert corpus_pipeline.run(spark, small_data).count() == load(small_data, "documents").num_rows
+    assert len(files) >= 7 and stored == 4 * [[]]
