@@ -57,6 +57,7 @@ def exact_duplicates(
 
     A null text counts as empty. A null id ranks below all others. Repeated rows each count, and exactly one row of
     a group is ``kept`` even if several share the largest id. An empty table gives an empty result.
+    Texts of any length are compared whole. Other columns are ignored, whatever their names.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")

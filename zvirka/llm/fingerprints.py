@@ -51,7 +51,8 @@ def simhash(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """A row for each input row: ``doc_id``, ``text_hash``, the narrow columns in ``carry`` and the ``fingerprint``.
 
     Texts of any length are read whole. One that is null or has no term gets the fingerprint 0, and a bit with equal
-    votes is 0. Null and repeated ids pass through, and an empty table gives an empty result.
+    votes is 0. Null and repeated ids pass through, and an empty table gives an empty result. Columns that are not
+    carried are ignored, whatever their names.
     """
     return vote(docs.select(*row_key(), *map(column, carry), weighted_terms(whole_text()).alias("terms")))
 
@@ -64,7 +65,7 @@ def neighbours(
     A fingerprint takes as many rows as it needs, and each neighbour comes once. The bits are cut into ``blocks``, of
     which a neighbour leaves at least ``blocks - radius`` intact. There is one table for each choice of that many
     leading blocks. Spark groups by hash, so masking the leading blocks does the work of moving them to the front.
-    More blocks make more tables with smaller buckets.
+    More blocks make more tables with smaller buckets. Null fingerprints and other columns are ignored.
     """
     if not 0 <= radius < blocks <= BITS:
         raise ValueError(f"the blocks must outnumber the radius, and be at most {BITS}")

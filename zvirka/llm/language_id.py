@@ -65,6 +65,7 @@ class LanguageIdentifier:
 
         A text that is null or has no letter is ``und``, scores 0 and is rejected. If no language was learned, all texts
         are ``und`` but only those are rejected. Null and repeated ids pass through; an empty table stays empty.
+        Other columns are ignored, whatever their names.
         """
         measured = _measure(docs.select(*row_key(), text_bytes()), self.models, self.order)
         lowest = F.array_min("bits")
@@ -91,6 +92,7 @@ def fit_language_identifier(
     Each language contributes a sample of whole, distinct texts that add up to about ``sample_bytes``, and at least one.
     The sample is drawn by the hash of the text, so it does not depend on partitioning, and no text that is counted
     has a copy among those held out. About the share ``false_rejections`` of texts like these will be rejected.
+    Repeated rows count once, other columns are ignored, and a table without such rows teaches no language.
     """
     sample = _sample(labelled, sample_bytes)
     count_grams = partial(_count_grams, order=order)

@@ -75,7 +75,8 @@ def mix(
 
     A null name is a node like any other. A null or negative size counts as zero, and a leaf without tokens gives
     nothing. Rows with equal keys, such as repeated rows, are drawn or left together. A document longer than what is
-    left ends its leaf's prefix. An empty table gives an empty mixture.
+    left ends its leaf's prefix. An empty table gives an empty mixture. All columns come back unchanged in ``row``,
+    whatever their names.
     """
     if not levels or max_epochs <= 0 or min(budget or 0, budget_share) < 0:
         raise ValueError("mixing needs a level, a positive max_epochs and a budget that is not negative")

@@ -56,7 +56,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
 
     Texts of any length are read whole. One that is null or has no word has the fingerprint 0, which links like any
     other, and a bit set in exactly half of the shingles is 0. A null id ranks after all others. Repeated rows come
-    back repeated, and an empty table gives an empty result.
+    back repeated, and an empty table gives an empty result. Other columns are ignored, whatever their names.
     """
     rows = materialize(vote(docs.select(*row_key(), shingle_hashes(whole_text(), shingle_words).alias("terms"))))
     return group_fingerprints(rows, max_distance)

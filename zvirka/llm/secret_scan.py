@@ -91,7 +91,7 @@ def scan_secrets(docs: DataFrame, patterns: tuple[Pattern, ...] = PATTERNS, reac
     themselves are not copied into the result.
 
     Texts of any length are read whole, and one that is null or empty has no findings. Null and repeated ids pass
-    through, and an empty table gives an empty result.
+    through, and an empty table gives an empty result. Other columns are ignored, whatever their names.
     """
     scan = partial(_scan_batches, patterns=patterns, reach=reach)
     return docs.select(row_key()[0], text_bytes()).mapInArrow(scan, f"doc_id bigint, findings array<{_FINDING}>")

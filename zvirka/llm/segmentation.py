@@ -59,7 +59,9 @@ def sample_segmentations(
 
     The draws depend only on ``seed``, the text and ``key``, by default the id. Rows with equal text and equal or null
     keys get equal samples. A text that is null or empty has one encoding, without ids. Texts of any length are
-    encoded whole, and an empty table gives an empty result.
+    encoded whole, but a run that pieces can span everywhere, such as thousands of one letter, always has a piece
+    boundary every ``LONGEST_UNIT`` bytes. An empty table gives an empty result. Columns that ``key`` does not use
+    are ignored, whatever their names.
     """
     if samples < 1 or alpha < 0:
         raise ValueError("samples must be positive and alpha must not be negative")

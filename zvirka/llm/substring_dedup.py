@@ -59,6 +59,7 @@ def remove_repeated_passages(
 
     A null text counts as empty, and texts of any length are read whole. Repeats under one id stay, be they in one text
     or in repeated rows. A row without an id neither loses words nor causes a loss. An empty table stays empty.
+    Other columns are ignored, whatever their names.
     """
     if min_words < 1:
         raise ValueError("min_words must be positive")

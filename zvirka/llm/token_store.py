@@ -68,6 +68,7 @@ def write_token_store(
     A text that is null or empty is stored as the end id alone, and one of any length is stored whole. Rows without an
     id come last. Rows with equal ids are all stored, ordered by the hash of their text. An empty table gives a store
     without documents. A store that exists is never overwritten: ``FileExistsError`` is raised.
+    Other columns are ignored, whatever their names.
     """
     spark = docs.sparkSession
     if matching_paths(spark, f"{path}/index"):
@@ -90,6 +91,7 @@ def write_token_store(
     write = partial(_write_shard, folder=_shard_folder(spark, path), settings=settings)
     frames = materialize(shards.sortWithinPartitions(*order).mapInArrow(write, _INDEX))
 
+    # The running total has one row per shard, not per document.
     totals = frames.groupBy("file").agg(F.sum("n_tokens").alias("total"))
     earlier = totals.select("file", (F.sum("total").over(Window.orderBy("file")) - F.col("total")).alias("earlier"))
     index = Lookup(earlier, "file").join(frames).withColumn("start", F.expr("earlier + start")).drop("earlier")

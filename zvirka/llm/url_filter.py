@@ -51,7 +51,8 @@ def filter_urls(
     Returns a row for each page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, and the posterior mean
     ``bad_share`` with its lower bound ``bad_share_bound``. A URL that is null or lacks ``://`` has an empty host and
     path, and all such pages share a reputation. Null outcomes are ignored and repeated ones count repeatedly. Without
-    outcomes only rules block. Repeated pages come back repeated, and no pages give an empty result.
+    outcomes only rules block. Repeated pages come back repeated, and no pages give an empty result. URLs of any
+    length are read whole. Other columns of either table are ignored, whatever their names.
     """
     rules = dict(rules or {})
     if not set(rules.values()) <= {ALLOW, BLOCK} or not 0.5 <= confidence < 1:
