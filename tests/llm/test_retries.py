@@ -9,13 +9,16 @@ from zvirka.llm import jobs
 from zvirka.llm.tables import read_documents
 
 
-def test_retried_tasks_give_the_same_rows(spark, small_data, start_failing, monkeypatch):
+def test_retried_tasks_give_the_same_rows(spark, small_data, start_failing, monkeypatch, tmp_path):
     runs = {name: partial(lambda job: job(spark, small_data).toArrow(), job) for name, job in jobs_in(jobs).items()}
+    jobs.corpus_manifest(spark, small_data, str(tmp_path))
+    distrusted = partial(jobs.unverified_documents, spark, small_data, str(tmp_path / "manifest"), "another root")
+    runs["unverified_documents"] = lambda: distrusted().toArrow()
     undisturbed = side_by_side(spark, runs)
     start_failing()
     monkeypatch.setattr(jobs, "read_documents", lambda *arguments: failing_once(read_documents(*arguments)))
     retried = side_by_side(spark, runs)
-    assert len(retried) == 10
+    assert len(retried) == 14
     for name, result in retried.items():
         assert result.num_rows
         assert_rows(result, tuples(undisturbed[name]))

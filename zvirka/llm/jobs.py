@@ -11,6 +11,9 @@ from zvirka.llm.expressions import row_key, whole_text, word_count, words
 from zvirka.llm.fingerprints import RADIUS, simhash, with_neighbour_counts
 from zvirka.llm.hamming import as_hex
 from zvirka.llm.language_id import fit_language_identifier
+from zvirka.llm.lexical_search import TOP, build_index, open_index
+from zvirka.llm.license_scan import scan_licenses
+from zvirka.llm.merkle import build_manifest, load_manifest
 from zvirka.llm.near_dedup import near_duplicates
 from zvirka.llm.secret_scan import scan_secrets
 from zvirka.llm.segmentation import SAMPLES, sample_segmentations
@@ -20,7 +23,7 @@ from zvirka.llm.token_store import read_token_store, write_token_store
 from zvirka.llm.url_filter import filter_urls, host_and_path
 from zvirka.scratch import materialize
 from zvirka.sources.files import replace_folder
-from zvirka.sources.sinks import output_folder
+from zvirka.sources.sinks import output_folder, write_table
 
 # A page's path ends in the id of the document that it shows.
 DOCUMENT_IN_PATH = r"/(\d+)(?:\.html?|/)?$"
@@ -115,3 +118,56 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shingle fingerprint, and the smallest id among the documents linked to it."""
     groups = near_duplicates(read_documents(spark, data_dir))
     return groups.select("doc_id", as_hex(F.col("fingerprint")).alias("fingerprint"), "component_id", "kept")
+
+
+def corpus_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the Merkle ``manifest`` of the documents, and return each language's subroot beside the root."""
+    manifest = build_manifest(read_documents(spark, data_dir))
+    manifest.save(f"{output_folder(spark, out_dir)}/manifest")
+    return manifest.partitions.where("part = 0").select(F.col("group").alias("lang"), "subroot", "root")
+
+
+def unverified_documents(
+    spark: SparkSession, data_dir: str, manifest_dir: str, trusted_root: str | None = None
+) -> DataFrame:
+    """The documents that were changed, added or removed since a manifest was written."""
+    checked = load_manifest(spark, manifest_dir).verify(read_documents(spark, data_dir), trusted_root)
+    finding = "CASE WHEN leaf IS NULL THEN 'added' WHEN found IS NULL THEN 'removed' ELSE 'changed' END AS finding"
+    return checked.where("NOT verified").selectExpr("doc_id", finding)
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the licenses that it names, how closely, and where the counted notices stand word for word."""
+    counted = F.filter("matches", lambda match: (match["edits"] == 0) & match["phrase"].isin(*recipe.COUNTED_NOTICES))
+    spans = F.expr("transform(matches, match -> concat_ws(':', match.label, match.start, match.end, match.edits))")
+
+    def labels(matches: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(f"{matches}.label")), ",")
+
+    scanned = scan_licenses(read_documents(spark, data_dir)).withColumn("base", counted)
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("bigint").alias("n_base"),
+        F.array_min("base.word").alias("first_word"),
+        F.array_max("base.word").alias("last_word"),
+        labels("base").alias("base_labels"),
+        labels("matches").alias("labels"),
+        F.coalesce(F.array_max("matches.similarity"), F.lit(0.0)).alias("score"),
+        F.array_join(spans, ",").alias("spans"),
+    )
+
+
+def benchmark_matches(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = TOP, index_dir: str | None = None
+) -> DataFrame:
+    """Write ``benchmark_matches``, the ``k`` documents that BM25 ranks highest for each benchmark item.
+
+    The documents are indexed in ``search_index``, unless ``index_dir`` names the index of an earlier run.
+    """
+    items, folder = read_table(spark, data_dir, "benchmark"), output_folder(spark, out_dir)
+    if index_dir:
+        index = open_index(spark, index_dir)
+    else:
+        index = build_index(read_documents(spark, data_dir), f"{folder}/search_index")
+    return write_table(index.search(items, "item_id", k), f"{folder}/benchmark_matches")

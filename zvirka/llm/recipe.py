@@ -25,6 +25,9 @@ URL_RULES = {
     "com/de/": "block",
 }
 
+# The notices whose exact places the license report counts.
+COUNTED_NOTICES = ("under the MIT license", "Apache License, Version 2", "CC BY-NC")
+
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2

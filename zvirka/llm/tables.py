@@ -13,6 +13,7 @@ SCHEMAS = {
     "documents": {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
     "pages": {"page_id": "bigint", "url": "string"},
     "labels": {"doc_id": "bigint", "quality": "int", "toxic": "int"},
+    "benchmark": {"item_id": "bigint", "text": "string"},
 }
 
 
