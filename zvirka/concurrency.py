@@ -18,9 +18,10 @@ Result = TypeVar("Result")
 
 def side_by_side(spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
     """Run all ``actions`` to their end, in the caller's job group and context. Return their results, or raise."""
-    in_job_group = inheritable_thread_target(spark)
+    # Threads wrapped by one decorator would share their local properties, and overwrite each other's.
+    inheriting = {key: inheritable_thread_target(spark)(action) for key, action in actions.items()}
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = {key: pool.submit(copy_context().run, in_job_group(action)) for key, action in actions.items()}
+        running = {key: pool.submit(copy_context().run, action) for key, action in inheriting.items()}
     return {key: action.result() for key, action in running.items()}
 
 

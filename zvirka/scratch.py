@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,8 +26,8 @@ _temporary: ContextVar[list[str]] = ContextVar("temporary")
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
 
-    Without that setting, a cluster works in its warehouse, which all executors share. A local session, which has only
-    one machine, works in ``spark.local.dir`` beside its shuffle files.
+    Without that setting, a cluster works in its warehouse, and raises ``ValueError`` if that is a local folder. A local
+    session, which has only one machine, works in ``spark.local.dir`` beside its shuffle files.
     """
     context = spark.sparkContext
     with _choosing_folder:
@@ -37,7 +38,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def _default_root(spark: SparkSession) -> str:
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-        return spark.conf.get("spark.sql.warehouse.dir")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if urlparse(warehouse).scheme in ("", "file"):
+            raise ValueError(f"{warehouse} is local to one machine: set {CHECKPOINT_DIR} to a shared folder")
+        return warehouse
     folders = spark.conf.get("spark.local.dir", None) or spark._jvm.System.getProperty("java.io.tmpdir")
     return folders.split(",")[0]
 

@@ -31,3 +31,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session with ``SETTINGS``, overridden by ``settings``."""
     builder = SparkSession.builder.appName("zvirka").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for some SQL ``settings``, which other jobs on ``spark`` therefore do not see."""
+    other = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - other.conf.getAll.items():
+        other.conf.set(key, value)
+    return other
