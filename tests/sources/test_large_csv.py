@@ -1,32 +1,145 @@
+"""All broken records here are made up for the tests."""
+
 import csv
+import gzip
 import random
+import re
+from datetime import date
 
 import pytest
 
 from tests.brute_force import random_text
-from tests.support import assert_rows, written
+from tests.support import assert_matches_sql, assert_rows, load, written
+from zvirka.cli import main
+from zvirka.plans.construction import construction_ranking
+from zvirka.plans.construction_sql import CONSTRUCTION_RANKING
+from zvirka.plans.from_raw import ranking_from_csv_files
 from zvirka.plans.ingest import load_csv_files
+from zvirka.session import with_settings
+from zvirka.sources import csv_records
+from zvirka.sources.csv_records import read_records
 from zvirka.sources.large_csv import load_large_csv
 from zvirka.sources.tables import SchemaError
 
+RANKING_INPUTS = ("institutions", "tenders", "permits")
 
-@pytest.mark.parametrize(("line_end", "quoting"), [("\n", csv.QUOTE_ALL), ("\r\n", csv.QUOTE_MINIMAL)])
-def test_one_file_is_shared_among_tasks_wherever_its_splits_fall(spark, tmp_path, line_end, quoting):
+
+def notes(n_records):
     chance = random.Random(7)
-    records = [(n, *(random_text(chance, 'я ,""\n\n\r\\📌', 0, 12) for _ in range(2))) for n in range(400)]
-    records.append((400, "a line that looks like a record,1,2\n" * 150, "\n" * 1_500))
-    with open(tmp_path / "notes.csv", "w", encoding="utf-8-sig", newline="") as file:
-        csv.writer(file, quoting=quoting, lineterminator=line_end).writerows([("id", "a\nb", "c.d"), *records])
-    in_small_splits = spark.newSession()
-    in_small_splits.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    in_small_splits.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "9")
-    loaded = load_large_csv(in_small_splits, str(tmp_path / "notes.csv"))
+    return [(n, *(random_text(chance, 'я ,""\n\n\r\\📌', 0, 12) for _ in range(2))) for n in range(n_records)]
+
+
+def write_file(path, rows, **dialect):
+    with open(path, "w", encoding="utf-8-sig", newline="") as file:
+        csv.writer(file, **dialect).writerows(rows)
+    return str(path)
+
+
+def export(data_dir, table, folder):
+    rows = load(data_dir, table).to_pylist()
+    records = (["NA" if value is None else value for value in row.values()] for row in rows)
+    return write_file(folder / f"{table}.csv", [list(rows[0]), *records])
+
+
+def read_in_sequence(text):
+    """The line number of each record and its fields, or else its text, going through the file field by field."""
+    at = 0
+    while at < len(text):
+        start, fields = at, []
+        while field := re.compile(r'(?:"((?:[^"]|"")*+)"|(?!")([^,\n]*?))(,|\r?\n|\r?\Z)').match(text, at):
+            fields.append(field[2] if field[1] is None else field[1].replace('""', '"'))
+            at = field.end()
+            if field[3] != ",":
+                if text[start:at] not in ("\n", "\r\n", "\r"):
+                    yield text.count("\n", 0, start) + 1, fields, None
+                break
+        else:
+            at = (text + "\n").index("\n", at) + 1
+            yield text.count("\n", 0, start) + 1, None, text[start : at - 1]
+
+
+@pytest.mark.parametrize(("line_end", "quoting"), [("\n", csv.QUOTE_ALL), ("\r\n", csv.QUOTE_MINIMAL)])
+def test_one_file_is_shared_among_tasks_wherever_its_ranges_fall(spark, tmp_path, line_end, quoting):
+    records = [*notes(400), (400, "a line that looks like a record,1,2\n" * 150, "\n" * 1_500)]
+    header = "id", "a\nb", "c.d"
+    path = write_file(tmp_path / "notes.csv", [header, *records], quoting=quoting, lineterminator=line_end)
+    in_small_batches = with_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "9"})
+    loaded = load_large_csv(in_small_batches, path, range_bytes=700)
     assert loaded.rows.dtypes == [("id", "bigint"), ("a\nb", "string"), ("c.d", "string")]
     assert len(loaded.rows.inputFiles()) > 20
     assert_rows(loaded.rows, records)
     assert loaded.quarantine.isEmpty()
 
 
+@pytest.fixture
+def between_passes(monkeypatch):
+    """Takes a function to call with the session that scans the file, once the first pass is done."""
+    scan, chain, scans, calls = csv_records._lines_in_ranges, csv_records._chain, [], []
+
+    def noted_scan(*arguments):
+        scans.append(scan(*arguments))
+        return scans[-1]
+
+    def interrupted_chain(endings):
+        calls.pop()(scans[-1].sparkSession)
+        return chain(endings)
+
+    monkeypatch.setattr(csv_records, "MIN_RANGE_BYTES", 1)
+    monkeypatch.setattr(csv_records, "_lines_in_ranges", noted_scan)
+    monkeypatch.setattr(csv_records, "_chain", interrupted_chain)
+    return calls.append
+
+
+@pytest.mark.parametrize("cores", [3, 37])
+def test_the_rows_stay_when_the_cores_change_between_the_passes(spark, tmp_path, between_passes, cores):
+    path = write_file(tmp_path / "notes.csv", ["abc", *notes(3_000)])
+    between_passes(lambda session: session.conf.set("spark.sql.leafNodeDefaultParallelism", cores))
+    sized_by_cores = with_settings(spark, {"spark.sql.files.openCostInBytes": "1"})
+    assert_rows(load_large_csv(sized_by_cores, path).rows, notes(3_000))
+
+
+def test_a_file_that_changes_between_the_passes_is_refused(spark, tmp_path, between_passes):
+    path = write_file(tmp_path / "notes.csv", ["abc", *notes(100)])
+    between_passes(lambda _: write_file(path, ["abc", *reversed(notes(100))]))
+    with pytest.raises(Exception, match="changed between two readings"):
+        load_large_csv(spark, path)
+
+
+@pytest.mark.parametrize("quote", ["", '"'], ids=["no later quote", "later quotes"])
+def test_a_quote_that_never_closes_costs_one_record(spark, tmp_path, quote):
+    lines = [f"{n},{quote}name {n}{quote}" for n in range(20_001)]
+    (tmp_path / "names.csv").write_text("\n".join(["id,name", lines[0], '-1,"cut short', *lines[1:]]))
+    loaded = load_large_csv(spark, str(tmp_path / "names.csv"), range_bytes=50_000)
+    assert_rows(loaded.rows, [(n, f"name {n}") for n in range(20_001)])
+    assert_rows(loaded.quarantine, [(3, "unclosed quote", None, '-1,"cut short')])
+
+
+@pytest.mark.parametrize("range_bytes", [800, 100_000])
+def test_any_text_gives_the_records_of_a_reading_in_sequence(spark, tmp_path, range_bytes):
+    chance = random.Random(range_bytes)
+    quiet = 'a,""\n' * 400
+    parts = (random_text(chance, '"""",,,\n\n\n\rя', 2_000, 3_000) for _ in range(6))
+    text = "".join(f'{part}\n"{quiet}"{after}' for part, after in zip(parts, "я,\nя,\n")) + '\n1,"open\n2,3'
+    (tmp_path / "noise.csv").write_bytes(text.encode())
+    records = read_records(spark, str(tmp_path / "noise.csv"), range_bytes)
+    assert_rows(records.select("line_no", "fields", "record"), list(read_in_sequence(text)))
+
+
+def test_a_record_too_long_for_a_task_is_set_aside_in_pieces(spark, tmp_path):
+    long_record = '2,"' + "line\n" * 500 + '"'
+    (tmp_path / "long.csv").write_text(f"1,a\n{long_record}\n3,b\n")
+    first, *pieces, last = sorted(read_records(spark, str(tmp_path / "long.csv"), 500, 1_000).collect())
+    assert (first.fields, last.fields) == (["1", "a"], ["3", "b"])
+    assert {piece.reason for piece in pieces} == {"record of over 1000 bytes"}
+    assert len(pieces) > 4 and "\n".join(piece.record for piece in pieces) == long_record
+
+
+def test_a_file_that_cannot_be_cut_is_refused(spark, tmp_path):
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress("\n".join(map(str, range(2_000))).encode()))
+    with pytest.raises(Exception, match="unpack it first"):
+        read_records(spark, str(tmp_path / "packed.csv.gz"), 500)
+
+
 def test_types_nulls_and_the_quarantine(spark, tmp_path):
     content = '\nn,x,text,N,\n 007,1e3,"NA",NA,5" wide\n\n,2, , ,\n1,2\n-1,-0.0,,NA,5" wide'
     (tmp_path / "odd.csv").write_text(content, encoding="utf-8")
@@ -43,12 +156,37 @@ def test_types_nulls_and_the_quarantine(spark, tmp_path):
         ],
     )
     assert written(tmp_path / "out/quarantine") == [
-        {"table_name": "odd", "reason": "2 fields, expected 5", "fields": ["1", "2"]}
+        {"table_name": "odd", "line_no": 6, "reason": "2 fields, expected 5", "fields": ["1", "2"], "record": None}
     ]
     assert len(written(tmp_path / "out/odd.parquet")) == 3
 
 
-def test_a_file_without_a_header_is_refused(spark, tmp_path):
-    (tmp_path / "blank.csv").write_text("\r\n\n")
+def test_pins_keep_leading_zeros_and_report_what_does_not_fit(spark, tmp_path):
+    (tmp_path / "codes.csv").write_text("Code,day,n\n00123456,2018-02-03,\t007\n123456,2018,NA\n 01 ,2018-02-30,\n,NA,8")
+    main(["load_csv_file", str(tmp_path / "codes.csv"), str(tmp_path), "--types", '{"code": "string", "day": "date"}'])
+    rows = [("00123456", date(2018, 2, 3), 7), ("123456", None, None), ("01", None, None), (None, None, 8)]
+    assert_rows(spark.read.parquet(str(tmp_path / "records")), rows)
+    misfits = [(3, "day", "date", "2018"), (4, "day", "date", "2018-02-30")]
+    assert_rows(spark.read.parquet(str(tmp_path / "misfits")), misfits)
+
+
+def test_an_analysis_runs_on_the_tables_loaded_from_split_files(spark, small_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "MIN_RANGE_BYTES", 8_000)
+    for table in RANKING_INPUTS:
+        export(small_data, table, tmp_path)
+    load_csv_files(spark, str(tmp_path), str(tmp_path / "tables"), declared=True)
+    assert_matches_sql(construction_ranking(spark, str(tmp_path / "tables")), CONSTRUCTION_RANKING, small_data)
+
+
+def test_no_ranking_is_written_if_a_file_lacks_a_column(spark, small_data, tmp_path):
+    *_, tenders = (export(small_data, table, tmp_path) for table in RANKING_INPUTS[:2])
+    with pytest.raises(SchemaError, match="lacks document, edrpou, type_of_construction"):
+        ranking_from_csv_files(spark, str(tmp_path), str(tmp_path / "out"), permits=tenders)
+    assert not (tmp_path / "out").exists()
+
+
+@pytest.mark.parametrize("content", ["\r\n\n", 'id,"name\n1,a\n'])
+def test_a_file_without_a_header_is_refused(spark, tmp_path, content):
+    (tmp_path / "blank.csv").write_text(content)
     with pytest.raises(SchemaError, match="no header"):
         load_large_csv(spark, str(tmp_path / "blank.csv"))

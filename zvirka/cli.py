@@ -38,8 +38,8 @@ def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
 
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
-    takes_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
-    return takes_folder and signature.return_annotation == "DataFrame" and not function.__name__.startswith("_")
+    takes_input = list(signature.parameters)[:2] in (["spark", "data_dir"], ["spark", "path"])
+    return takes_input and signature.return_annotation == "DataFrame" and not function.__name__.startswith("_")
 
 
 def _option_value(text: str) -> object:
@@ -57,9 +57,10 @@ def _parser(available: Mapping[str, Callable[..., DataFrame]]) -> argparse.Argum
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder of the input tables")
+        _, source, *options = inspect.signature(job).parameters.values()
+        command.add_argument(source.name, help="the input file" if source.name == "path" else "the input folder")
         command.add_argument("out_dir", help="the folder for the results")
-        for option in list(inspect.signature(job).parameters.values())[2:]:
+        for option in options:
             if option.name != "out_dir":
                 flag = "--" + option.name.replace("_", "-")
                 required = option.default is option.empty

@@ -75,12 +75,12 @@ def exact_column_figures(df: DataFrame) -> DataFrame:
             "n_nulls": f"count(*) - count({value})",
             "n_distinct": "0L",
             "n_chars": f"coalesce(sum(length({value})), 0)" if is_text else "bigint(NULL)",
-            "minimum": "double(NULL)" if is_text else f"double(min({value}))",
-            "maximum": "double(NULL)" if is_text else f"double(max({value}))",
+            "minimum": f"double(min({value}))" if isinstance(field.dataType, NumericType) else "double(NULL)",
+            "maximum": f"double(max({value}))" if isinstance(field.dataType, NumericType) else "double(NULL)",
         }
 
     # Adding zero makes a negative zero the same value as a positive one.
-    texts = (quoted(name) if kind == "string" else f"string({quoted(name)} + 0)" for name, kind in df.dtypes)
+    texts = (f"string({quoted(name)}{' + 0' if kind in ('float', 'double') else ''})" for name, kind in df.dtypes)
     values = df.selectExpr(f"posexplode(array({', '.join(texts)}))").dropna().distinct()
     distinct = values.groupBy(F.expr("pos + 1 AS column_no")).count()
     figures = _row_per_column(df, describe)

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from zvirka.operators.linkage import Linkage
 from zvirka.operators.unique_link import collapse
-from zvirka.plans.construction import ranking_tables
+from zvirka.plans.construction import LINK_COLUMNS, ranking_tables
 from zvirka.plans.mobility import exam_results, mobility_tables
 from zvirka.plans.payroll import overlap_tables, salaries
-from zvirka.plans.procurement import link_procurement, link_table, unlinked_rows
-from zvirka.sources.csv import CsvExports
-from zvirka.sources.deliveries import read_exports, read_workbooks
+from zvirka.plans.procurement import MEASURES, link_procurement, link_table, unlinked_rows
+from zvirka.sources.csv import CsvExports, Layout
+from zvirka.sources.deliveries import CSV_LAYOUTS, read_exports, read_workbooks
+from zvirka.sources.large_csv import load_large_csvs
 from zvirka.sources.sinks import write_tables
+from zvirka.sources.tables import SCHEMAS
 
 
 def _link_exports(exports: CsvExports) -> Linkage:
@@ -43,6 +45,31 @@ def construction_ranking_from_csv(spark: SparkSession, data_dir: str, out_dir: s
     return written["construction_ranking"].orderBy(F.desc("dabi_n"), "university_id")
 
 
+def ranking_from_csv_files(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    institutions: str | None = None,
+    tenders: str | None = None,
+    permits: str | None = None,
+) -> DataFrame:
+    """Link procurement and rank it by housing permits, straight from three CSV files of any size.
+
+    The last three arguments are their paths, by default ``institutions.csv`` and so on in ``data_dir``. Nothing is
+    written unless all three have their columns. Writes ``procurement_links``, the tables of ``construction_ranking``,
+    and the ``misfits`` that should have been numbers.
+    """
+    given = {"institutions": institutions, "tenders": tenders, "permits": permits}
+    paths = {name: path or f"{data_dir}/{name}.csv" for name, path in given.items()}
+    layouts = {**CSV_LAYOUTS, "tenders": Layout(SCHEMAS["tenders"])}
+    rows, reports = load_large_csvs(spark, paths, layouts, keep_others=False)
+    rows = {name: table.toDF(*map(str.lower, table.columns)) for name, table in rows.items()}
+    linkage = link_procurement(rows["institutions"], rows["tenders"], "university_short_name", *LINK_COLUMNS, *MEASURES)
+    tables = {"procurement_links": link_table(linkage), **ranking_tables(linkage, rows["permits"]), **reports}
+    ranking = write_tables(tables, out_dir)["construction_ranking"]
+    return ranking.orderBy(F.desc("dabi_n"), "university_id", "tender_row")
+
+
 def payroll_donor_overlap_from_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Total the overlap of payroll and donors in the workbooks, writing the tables of ``payroll_donor_overlap``."""
     ledgers = read_workbooks(spark, data_dir)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from zvirka.concurrency import side_by_side
 from zvirka.operators.columns import stack_tables, unique_names
 from zvirka.operators.profile import exact_column_figures
-from zvirka.sources.csv import CsvExports, Layout
+from zvirka.sources.csv import CsvExports, Layout, trimmed, verbatim
 from zvirka.sources.deliveries import (
     CSV_LAYOUTS,
     EXPENSES_SHEET,
@@ -23,9 +23,9 @@ from zvirka.sources.deliveries import (
 )
 from zvirka.sources.files import matching_paths
 from zvirka.sources.json_leaves import find_leaves
-from zvirka.sources.large_csv import load_large_csv
+from zvirka.sources.large_csv import load_large_csv, load_large_csvs
 from zvirka.sources.sinks import write_tables
-from zvirka.sources.tables import read_table
+from zvirka.sources.tables import SCHEMAS, read_table
 from zvirka.sources.xlsx import cells_as_table, read_cells
 
 # The most ledgers that get a table each.
@@ -75,19 +75,48 @@ def csv_scan_inferred(
     return write_tables(tables, out_dir)[dataset]
 
 
-def load_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_csv_file(
+    spark: SparkSession,
+    path: str,
+    out_dir: str | None = None,
+    types: Mapping[str, str] | None = None,
+    trim: bool = True,
+) -> DataFrame:
+    """Load one CSV file, however large, into the table ``records``, with the ``types`` of some columns pinned.
+
+    Pin a code of digits to ``string`` to keep its leading zeros. The other columns are typed by their values. With
+    ``trim``, values lose their outer spaces and tabs, and empty text is null. Also writes the ``quarantine``, and the
+    ``misfits`` that were loaded as null because they do not fit their pinned type.
+    """
+    file = load_large_csv(spark, path, Layout(types or {}, trimmed if trim else verbatim))
+    tables = {"records": file.rows, "quarantine": file.quarantine, "misfits": file.misfits}
+    return write_tables(tables, out_dir)["records"]
+
+
+def load_csv_files(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    types: Mapping[str, Mapping[str, str]] | None = None,
+    declared: bool = False,
+) -> DataFrame:
     """Load each ``NAME.csv`` in the folder, however large, into the typed table ``NAME.parquet``, and describe it.
 
-    No columns are declared. Also writes the ``quarantine`` of all files, and the returned ``column_figures``.
+    Columns are typed by their values unless ``types`` pins them, as in ``{"permits": {"edrpou": "string"}}``. With
+    ``declared``, a file that is named after an input table must have that table's columns and gets their types, so that
+    the analyses can read the output folder. Also writes the ``quarantine`` and the ``misfits`` of all files, and the
+    returned ``column_figures``.
     """
     paths = {path.rpartition("/")[2].removesuffix(".csv"): path for path in matching_paths(spark, f"{data_dir}/*.csv")}
     if not paths:
         raise FileNotFoundError(f"there is no CSV file in {data_dir}")
-    files = side_by_side(spark, {name: partial(load_large_csv, spark, path) for name, path in paths.items()})
-    quarantine = stack_tables({name: file.quarantine for name, file in files.items()}, "table_name")
-    tables = {f"{name}.parquet": file.rows for name, file in files.items()}
-    written = write_tables({**tables, "quarantine": quarantine}, out_dir)
-    figures = stack_tables({name: exact_column_figures(written[f"{name}.parquet"]) for name in files}, "table_name")
+    known, types = SCHEMAS if declared else {}, types or {}
+    if missing := sorted(types.keys() - paths):
+        raise FileNotFoundError(f"there is no {missing[0]}.csv in {data_dir} to pin types for")
+    layouts = {name: Layout({**known.get(name, {}), **types.get(name, {})}) for name in paths}
+    rows, reports = load_large_csvs(spark, paths, layouts)
+    written = write_tables({f"{name}.parquet": table for name, table in rows.items()} | reports, out_dir)
+    figures = stack_tables({name: exact_column_figures(written[f"{name}.parquet"]) for name in rows}, "table_name")
     return write_tables({"column_figures": figures}, out_dir)["column_figures"]
 
 

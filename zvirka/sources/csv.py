@@ -33,7 +33,7 @@ _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _FIELD_TEXT = r'"?((?<=")(?:[^"]++|"")*+(?=",)|(?<!")[^,]*+)"?,'
 _BYTE_ORDER_MARKS = "\\A[\ufeff\r\n]+"
 
-_NUMBER_PARSERS = {"bigint": parse_whole, "double": parse_double}
+_ISO_DATE = r"\A *[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
 
 
 def verbatim(field: Column) -> Column:
@@ -66,7 +66,10 @@ def type_of_rank(rank: int | None) -> str:
 def typed_value(field: Column, kind: str, read_text: Callable[[Column], Column] = verbatim) -> Column:
     """A field as a value of the type ``kind``; null if it is missing or does not fit."""
     text = read_text(field)
-    return _NUMBER_PARSERS[kind](text) if kind in _NUMBER_PARSERS else text.try_cast(kind)
+    if kind == "date":
+        # A plain cast would also take a lone year, and a date with anything after it.
+        return F.when(text.rlike(_ISO_DATE), text.try_cast(kind))
+    return {"bigint": parse_whole, "double": parse_double}.get(kind, lambda value: value.try_cast(kind))(text)
 
 
 @dataclass(frozen=True)
@@ -204,11 +207,13 @@ def split_exports(files: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
 
 def fields_of(record: str) -> str:
     """SQL for the unquoted fields of a record. The later branches are the slower ones, and rarely needed."""
-    fields = f"regexp_extract_all({record} || ',', {literal(_FIELD_TEXT)}, 1)"
+    written, texts = (f"regexp_extract_all({record} || ',', {literal(_FIELD_TEXT)}, {group})" for group in (0, 1))
+    unquoted = """if(field LIKE '"%",', replace(substr(field, 2, length(field) - 3), '""', '"'),
+                     left(field, length(field) - 1))"""
     return f"""
         CASE WHEN NOT contains({record}, '"') THEN split({record}, ',')
-             WHEN NOT contains({record}, '""') THEN {fields}
-             ELSE transform({fields}, field -> replace(field, '""', '"')) END"""
+             WHEN NOT contains({record}, '""') THEN {texts}
+             ELSE transform({written}, field -> {unquoted}) END"""
 
 
 def read_csv(

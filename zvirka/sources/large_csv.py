@@ -1,150 +1,105 @@
-"""Load one headed CSV file of any size, with its reading shared among tasks although fields may hold line breaks.
+"""Load one headed CSV file of any size into a typed table. ``csv_records`` shares its reading among tasks."""
 
-Spark's own reader gives such a file to a single task, since a task that starts in the middle cannot tell whether it
-is inside quotes. Here a first pass finds how each split of the file ends for either way of beginning, and chaining
-those answers tells every split its true beginning. A second pass puts the lines together into records. The at most
-one record that crosses each boundary is sewn together afterwards.
-"""
+from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zvirka.operators.columns import unique_names
-from zvirka.scratch import materialize
-from zvirka.sources.csv import fields_of, type_of_rank, type_rank, typed_value
+from zvirka.concurrency import side_by_side
+from zvirka.operators.columns import stack_tables, unique_names
+from zvirka.sources.csv import Layout, type_of_rank, type_rank, typed_value
+from zvirka.sources.csv_records import read_records
+from zvirka.sources.sinks import no_rows
 from zvirka.sources.tables import SchemaError
-from zvirka.workers import ship_by_value
 
-ship_by_value(__name__)
-
-_QUOTED_TEXT = r'(?:[^"]|"")*'
-_UNQUOTED = r'(?:[^,"][^,]*)?'
-_FIELDS_THEN_OPEN = rf'(?:(?:"{_QUOTED_TEXT}")?{_UNQUOTED},)*"{_QUOTED_TEXT}'
-# The lines that end inside quotes, if they begin outside and if they begin inside.
-_ENDS_INSIDE = rf"\A{_FIELDS_THEN_OPEN}\z", rf'\A{_QUOTED_TEXT}(?:"{_UNQUOTED},{_FIELDS_THEN_OPEN})?\z'
-
-_PIECES = "split bigint, position bigint, record string, begins boolean, ends boolean"
+UNDECLARED = Layout({})
+MISFITS = "line_no bigint, column_name string, pinned_type string, value string"
 
 
 @dataclass(frozen=True)
 class LoadedCsv:
-    """The typed ``rows``, and the ``quarantine`` of records with the wrong number of ``fields``, with a ``reason``."""
+    """The typed ``rows``, the ``quarantine`` of malformed records, and the ``misfits`` of the pinned types.
+
+    A rejected record has its ``line_no``, a ``reason``, and its ``fields`` or, if it has none, its text as ``record``.
+    """
 
     rows: DataFrame
     quarantine: DataFrame
-
-
-def load_large_csv(spark: SparkSession, path: str) -> LoadedCsv:
-    """Read the UTF-8 file at ``path``, with a column for each name in its header and the narrowest type that fits it.
-
-    ``NA`` is null, and so is a blank field of a numeric column. Other text stays as written. Empty lines are skipped.
+    misfits: DataFrame
+
+
+def load_large_csv(
+    spark: SparkSession,
+    path: str,
+    layout: Layout = UNDECLARED,
+    *,
+    keep_others: bool = True,
+    range_bytes: int | None = None,
+) -> LoadedCsv:
+    """Read the UTF-8 file at ``path``, with a column for each name in its header.
+
+    The columns of ``layout`` are found by name, case aside, and pinned to its types. Pinned text is never read as a
+    number, so a code keeps its leading zeros. A value that does not fit its pinned type is null and is reported. The
+    other columns get the narrowest type that fits all their values, or are left out without ``keep_others``. The layout
+    also says which text is missing; a blank field of any other type always is. Raises ``SchemaError`` if the file has
+    no header or lacks a pinned column.
     """
-    lines = spark.read.text(path, lineSep="\n")
-    if len(lines.inputFiles()) != 1:
-        raise ValueError(f"{path} must name exactly one file")
-    records = _records(lines.selectExpr("_metadata.file_block_start AS split", "make_valid_utf8(value) AS line"))
-    first = records.select("split", "position").orderBy("split", "position").first()
-    if first is None:
+    records = read_records(spark, path, range_bytes)
+    header = records.where(F.col("line_no") == records.agg(F.min("line_no")).first()[0]).first()
+    if header is None or header.fields is None:
         raise SchemaError(f"{path} has no header")
-    is_header = (F.col("split") == first.split) & (F.col("position") == first.position)
-    names = unique_names(records.where(is_header).first().fields)
-
-    fits = F.size("fields") == len(names)
-    accepted, fields = records.where(~is_header & fits), [F.col("fields")[place] for place in range(len(names))]
-    ranks = accepted.agg(*(F.max(type_rank(field)) for field in fields)).first()
-    kinds = map(type_of_rank, ranks)
-    reason = F.format_string(f"%d fields, expected {len(names)}", F.size("fields")).alias("reason")
+    names = unique_names(header.fields)
+    pins = {name.lower(): kind for name, kind in layout.columns.items()}
+    if missing := sorted(pins.keys() - map(str.lower, names)):
+        raise SchemaError(f"{path} lacks {', '.join(missing)}")
+
+    n_fields = F.size("fields")
+    miscounted = F.when(n_fields != len(names), F.format_string(f"%d fields, expected {len(names)}", n_fields))
+    judged = records.where(F.col("line_no") > header.line_no).withColumn("reason", F.coalesce("reason", miscounted))
+    accepted = judged.where("reason IS NULL")
+    fields = {name: F.get("fields", place) for place, name in enumerate(names) if keep_others or name.lower() in pins}
+    pinned = {name: pins[name.lower()] for name in fields if name.lower() in pins}
+    kinds = pinned | _infer(accepted, {name: layout.read_text(fields[name]) for name in fields if name not in pinned})
+    values = [typed_value(field, kinds[name], layout.read_text).alias(name) for name, field in fields.items()]
     return LoadedCsv(
-        accepted.select([typed_value(field, kind).alias(name) for field, kind, name in zip(fields, kinds, names)]),
-        records.where(~fits).select(reason, "fields"),
+        accepted.select(values),
+        judged.where("reason IS NOT NULL").select("line_no", "reason", "fields", "record"),
+        _misfits(accepted, fields, pinned, layout.read_text),
     )
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """The ``fields`` of each record, which the ``split`` and ``position`` of its beginning put in order."""
-    endings = lines.mapInArrow(_split_endings, "split bigint, ends_inside array<boolean>").collect()
-    begin_inside, inside = set(), False
-    for split, ends_inside in sorted(endings):
-        if inside:
-            begin_inside.add(split)
-        inside = ends_inside[inside]
-
-    def parsed(pieces: DataFrame) -> DataFrame:
-        bare = pieces.withColumn("bare", F.expr(r"left(record, length(record) - int(endswith(record, '\r')))"))
-        return bare.withColumn("fields", F.expr(f"if(begins AND ends AND bare != '', {fields_of('bare')}, NULL)"))
-
-    pieces = parsed(lines.mapInArrow(partial(_join_lines, begin_inside=begin_inside), _PIECES))
-    pieces = materialize(pieces.withColumn("record", F.expr("if(begins AND ends, NULL, record)")).drop("bare"))
-    # There are at most two cut pieces per split.
-    cut, place = pieces.where("NOT (begins AND ends)"), ["split", "position"]
-    numbers = cut.select(*place, F.count_if("begins").over(Window.orderBy(place)).alias("number"))
-    in_order = "sort_array(collect_list(struct(split, position, record)))"
-    sewn = (
-        cut.join(numbers, place)
-        .groupBy("number")
-        .agg(F.expr(f"{in_order} AS parts"))
-        .selectExpr("parts[0].split", "parts[0].position", r"array_join(parts.record, '\n')", "true", "true")
-        .toDF(*place, "record", "begins", "ends")
-    )
-    return pieces.select(*place, "fields").union(parsed(sewn).select(*place, "fields")).where("fields IS NOT NULL")
-
-
-def _by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.Array]]]:
-    """Each split with its lines in order, a batch at a time."""
-    parts = (
-        (split.as_py(), batch["line"].filter(pc.equal(batch["split"], split)))
-        for batch in batches
-        for split in batch["split"].unique()
-    )
-    for split, group in groupby(parts, lambda part: part[0]):
-        yield split, (lines for _, lines in group)
-
-
-def _inside_after(lines: pa.Array) -> np.ndarray:
-    """Whether each line ends inside quotes: in row 0 if the first begins outside, in row 1 if it begins inside."""
-    from_outside, from_inside = (np.array(pc.match_substring_regex(lines, pattern)) for pattern in _ENDS_INSIDE)
-    flips = np.cumsum(from_outside & ~from_inside) % 2 == 1
-    last_certain = np.maximum.accumulate(np.where(from_outside == from_inside, np.arange(len(lines)), -1))
-    return np.where(last_certain >= 0, (from_outside ^ flips)[last_certain], [[False], [True]]) ^ flips
-
-
-def _split_endings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for split, parts in _by_split(batches):
-        inside = np.array([False, True])
-        for lines in parts:
-            inside = _inside_after(lines)[inside.astype(int), -1]
-        yield pa.record_batch({"split": [split], "ends_inside": [inside.tolist()]})
-
-
-def _join_lines(batches: Iterable[pa.RecordBatch], begin_inside: set[int]) -> Iterator[pa.RecordBatch]:
-    for split, parts in _by_split(batches):
-        inside, position, waiting = split in begin_inside, 0, pa.array([], pa.string())
-
-        def pieces(lines: pa.Array, stops: np.ndarray, ends: bool) -> pa.RecordBatch:
-            positions = position + np.arange(len(stops))
-            return pa.record_batch(
-                {
-                    "split": np.full(len(stops), split),
-                    "position": positions,
-                    "record": pc.binary_join(pa.ListArray.from_arrays(np.append(0, stops), lines), "\n"),
-                    "begins": (positions > 0) | (split not in begin_inside),
-                    "ends": np.full(len(stops), ends),
-                }
-            )
-
-        for lines in parts:
-            after = _inside_after(lines)[int(inside)]
-            stops = len(waiting) + 1 + np.flatnonzero(~after)
-            lines = pa.concat_arrays([waiting, lines])
-            yield pieces(lines, stops, ends=True)
-            inside, position, waiting = after[-1], position + len(stops), lines[stops.max(initial=0) :]
-        if len(waiting):
-            yield pieces(waiting, np.array([len(waiting)]), ends=False)
+def load_large_csvs(
+    spark: SparkSession, paths: Mapping[str, str], layouts: Mapping[str, Layout], *, keep_others: bool = True
+) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Load several named files at once. Returns the rows of each, and the ``quarantine`` and ``misfits`` of all."""
+    load = partial(load_large_csv, spark, keep_others=keep_others)
+    files = side_by_side(spark, {name: partial(load, path, layouts[name]) for name, path in paths.items()})
+    reports = {
+        "quarantine": stack_tables({name: file.quarantine for name, file in files.items()}, "table_name"),
+        "misfits": stack_tables({name: file.misfits for name, file in files.items()}, "table_name"),
+    }
+    return {name: file.rows for name, file in files.items()}, reports
+
+
+def _infer(records: DataFrame, texts: Mapping[str, Column]) -> dict[str, str]:
+    ranks = [F.max(F.when(text.isNotNull(), type_rank(text))) for text in texts.values()]
+    return dict(zip(texts, map(type_of_rank, records.agg(*ranks).first()))) if ranks else {}
+
+
+def _misfits(
+    records: DataFrame, fields: Mapping[str, Column], pinned: Mapping[str, str], read_text: Callable[[Column], Column]
+) -> DataFrame:
+    def misfit(name: str, kind: str) -> Column:
+        text = read_text(fields[name])
+        is_lost = typed_value(fields[name], kind, read_text).isNull() & text.isNotNull() & type_rank(text).isNotNull()
+        report = F.lit(name).alias("column_name"), F.lit(kind).alias("pinned_type"), fields[name].alias("value")
+        return F.when(is_lost, F.struct(*report))
+
+    checks = [misfit(name, kind) for name, kind in pinned.items() if kind != "string"]
+    if not checks:
+        return no_rows(records.sparkSession, MISFITS)
+    return records.select("line_no", F.inline(F.array(*checks))).where("column_name IS NOT NULL")
