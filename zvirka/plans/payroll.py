@@ -14,6 +14,7 @@ from zvirka.functions.text import clean_person_name, has_text, latin_runs
 from zvirka.operators.columns import stack_tables
 from zvirka.operators.components import connected_components
 from zvirka.operators.linkage import Linkage, fuzzy_link
+from zvirka.operators.name_forms import reordered_or_abbreviated
 from zvirka.operators.near_pairs import near_pairs
 from zvirka.operators.skew import lookup_join
 from zvirka.scratch import materialize
@@ -173,6 +174,23 @@ def payroll_donor_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.withColumn("returned_perc", percentage(F.col("given"), F.col("received")))
 
 
+def donor_initials_linkage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Trace the donors that edit distance leaves over to payroll names with initials or in another word order.
+
+    Each pair has the donor's number of partners and donations. Writes ``initials_review``, where the donors with
+    several partners are marked ``is_ambiguous``.
+    """
+    linkage = link_ledgers(*read_ledgers(spark, data_dir))
+    named = linkage.census.where(has_text(F.col("name")))
+    donors = named.where("n_right > 0").selectExpr("name AS donor_name", "n_right AS n_donations", "given")
+    leftovers = materialize(donors.join(linkage.pairs.where(has_text(F.col("salary_name"))), "donor_name", "anti"))
+    payroll = named.where("n_left > 0").selectExpr("name AS salary_name")
+    pairs = materialize(reordered_or_abbreviated(leftovers, payroll, "donor_name", "salary_name"))
+    traced = pairs.groupBy("donor_name").agg(F.count("*").alias("n_partners")).join(leftovers, "donor_name")
+    review = lookup_join(pairs, traced, "donor_name").withColumn("is_ambiguous", F.col("n_partners") > 1)
+    return write_tables({"initials_review": review}, out_dir)["initials_review"].drop("is_ambiguous")
+
+
 def _clustered_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The census of both ledgers' names, each with the ``component`` that chains of near spellings put it in."""
     census = _census(_entries(*read_ledgers(spark, data_dir))).where(has_text(F.col("name")))

@@ -49,6 +49,19 @@ JOIN (SELECT a AS name, count(*) AS n_donations, {TOTAL} AS given
       FROM near JOIN gifts ON b = name WHERE b != '' GROUP BY a)
 USING (name)"""
 
+_WORDS = r"regexp_extract_all(name, '[^\p{Z}\x09-\x0D\x85]+')"
+
+DONOR_INITIALS_LINKAGE = f"""{NEAR},
+leftovers AS (
+    SELECT name AS donor_name, {_WORDS} AS d, count(*) AS n_donations, {TOTAL} AS given
+    FROM gifts WHERE name != '' AND name NOT IN (SELECT b FROM near WHERE a != '') GROUP BY name),
+payroll AS (SELECT DISTINCT name AS salary_name, {_WORDS} AS s FROM paid WHERE name != '')
+SELECT donor_name, salary_name, if(list_sort(d) = list_sort(s), 'same_words', 'initials') AS rule,
+       count(*) OVER (PARTITION BY donor_name) AS n_partners, n_donations, given
+FROM leftovers, payroll
+WHERE list_sort(d) = list_sort(s)
+   OR len(d) = 3 AND len(s) = 3 AND (d = [s[1], s[2][1], s[3][1]] OR s = [d[1], d[2][1], d[3][1]])"""
+
 PERSON_NAME_CLUSTERS = f"{_CLUSTERS} FROM clusters"
 
 PAYROLL_DONOR_BY_ENTITY = f"""{_CLUSTERS}
