@@ -5,9 +5,10 @@ from pathlib import Path
 import pytest
 
 from tests import awkward
+from tests.meter import Meter
 from tests.support import deliver, failing_once, load
 from zvirka import scratch
-from zvirka.session import build_session
+from zvirka.session import build_session, with_settings
 from zvirka.sources.tables import SCHEMAS
 
 
@@ -27,6 +28,18 @@ def spark():
     return build_session("local[*,2]", settings)
 
 
+@pytest.fixture(scope="session")
+def without_broadcasts(spark):
+    """A session that plans as if every table were large."""
+    return with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture(scope="class")
+def meter(spark, tmp_path_factory):
+    with Meter(spark, tmp_path_factory.mktemp("events")) as running:
+        yield running
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     if "TEST_DATA_DIR" not in os.environ:

@@ -1,8 +1,6 @@
 """The shape of the plans that the joins and streams run, including those of their intermediate tables."""
 
-import json
 import re
-from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -42,14 +40,6 @@ STREAMS = {
 }
 
 
-@pytest.fixture(scope="module")
-def without_broadcasts(spark):
-    """A session that plans as if every table were large."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return session
-
-
 @pytest.fixture(scope="class")
 def check_every_write():
     write = DataFrameWriter.parquet
@@ -84,38 +74,17 @@ def test_hot_score_patterns_are_split_and_change_no_figure(without_broadcasts, l
 
 
 @pytest.fixture(scope="class")
-def shuffled_rows(spark, tmp_path_factory):
-    """Keeps an event log meanwhile, and gives the rows that each batch of the stream with an output folder shuffled."""
-    context, jvm, folder = spark.sparkContext._jsc.sc(), spark._jvm, tmp_path_factory.mktemp("events")
-    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
-    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
-        "batches", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
-    )
+def shuffled_rows(meter):
+    """Gives the rows that each batch of the stream with an output folder shuffled."""
     land = runner.land_and_process
 
     def land_marked(session, out_dir, process, batch, number):
-        context.setLocalProperty("batch", f"{out_dir}#{number}")
-        land(session, out_dir, process, batch, number)
-
-    def per_batch(out_dir):
-        context.listenerBus().waitUntilEmpty()
-        batch_of, totals = {}, Counter()
-        for line in next(folder.glob("batches*")).read_text().split("\n")[:-1]:
-            event = json.loads(line) if line.startswith('{"Event":"SparkListener') else {}
-            if event.get("Event") == "SparkListenerStageSubmitted":
-                batch_of[event["Stage Info"]["Stage ID"]] = event["Properties"].get("batch")
-            elif "Task Metrics" in event:
-                written = event["Task Metrics"]["Shuffle Write Metrics"]
-                totals[batch_of.get(event["Stage ID"])] += written["Shuffle Records Written"]
-        return [totals[f"{out_dir}#{number}"] for number in range(2)]
-
-    log.start()
-    context.addSparkListener(log)
+        with meter.labelled(f"{out_dir}#{number}"):
+            land(session, out_dir, process, batch, number)
+
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(runner, "land_and_process", land_marked)
-        yield per_batch
-    context.removeSparkListener(log)
-    log.stop()
+        yield lambda out_dir: [meter.cost(f"{out_dir}#{number}").shuffled for number in range(2)]
 
 
 class TestSmallBatches:

@@ -67,10 +67,11 @@ def test_short_names_are_spread_over_many_blocks(spark):
     assert_rows(search(spark, lefts, rights), pairs_within(lefts, rights, 2))
 
 
-def test_a_stored_index_with_several_levels_finds_the_same_pairs(spark):
+def test_a_stored_index_with_several_levels_finds_the_same_pairs(spark, tmp_path):
     chance = random.Random(8)
     lefts = {"", "ліс", *(f"ліцей імені {random_text(chance, LETTERS, 7, 9)} міської ради" for _ in range(150))}
     rights = with_typos(chance, lefts, LETTERS, 3)
-    index = NearIndex(frame(spark, "a string", [*lefts, None]), "a", block_names=40)
+    NearIndex(frame(spark, "a string", [*lefts, None]), "a", str(tmp_path), block_names=40)
+    index = NearIndex(spark.sql("SELECT string(raise_error('indexed again')) AS a"), "a", str(tmp_path))
     assert index._levels
     assert_rows(index.search(frame(spark, "b string", [*rights, None]), "b"), pairs_within(lefts, rights, 2))

@@ -4,6 +4,7 @@ import pyarrow as pa
 import pytest
 
 from tests.support import assert_rows, deliver, frame, load, physical_plan, written
+from zvirka.operators.joins import equi_join
 from zvirka.scratch import materialize, shared_folder
 from zvirka.sources import batches
 from zvirka.sources.batches import BatchTable, KeyedTable
@@ -11,6 +12,7 @@ from zvirka.sources.sinks import write_table
 from zvirka.sources.tables import SchemaError, read_table
 
 SCHEMA = "key string, value int"
+STOP = "raise_error('stopped') IS NULL"
 
 
 def test_every_wrong_column_is_named(spark, tmp_path):
@@ -38,15 +40,24 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in path
 
 
+def cluster(settings):
+    chosen = [None]
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    return SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:///tables", **settings})
+
+
 @pytest.mark.parametrize(
     ("settings", "expected"),
     [({"spark.checkpoint.dir": "hdfs:///work"}, "hdfs:///work"), ({}, "hdfs:///tables/zvirka-scratch")],
 )
 def test_a_cluster_works_in_a_folder_that_its_settings_name(settings, expected):
-    chosen = [None]
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
-    cluster = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:///tables", **settings})
-    assert shared_folder(cluster) == expected
+    assert shared_folder(cluster(settings)) == expected
+
+
+@pytest.mark.parametrize("warehouse", ["file:/home/anna/spark-warehouse", "spark-warehouse"])
+def test_a_cluster_refuses_to_work_in_a_local_warehouse(warehouse):
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(cluster({"spark.sql.warehouse.dir": warehouse}))
 
 
 def test_a_failed_rerun_leaves_the_last_good_result(spark, tmp_path):
@@ -90,7 +101,7 @@ def test_compaction_changes_no_row_even_if_it_is_stopped(spark, tmp_path, monkey
         current[key] = batch
         if batch == 3:
             with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-                patch.setattr(batches, "in_bucket_order", lambda rows: rows.where("raise_error('stopped') IS NULL"))
+                patch.setattr(batches, "equi_join", lambda *sides: equi_join(*sides).where(STOP))
                 table.merge(batch, change, withdraw=change)
             assert_rows(table.read(), list(current.items()))
         table.merge(batch, change, withdraw=change)
@@ -99,3 +110,15 @@ def test_compaction_changes_no_row_even_if_it_is_stopped(spark, tmp_path, monkey
         assert_rows(table.read(before), states[before - 1])
     assert_rows(table.read(matching=frame(spark, "key string", [None, "b", "z"])), [(None, 4), ("b", 3)])
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"0-3", "4-5", "batch=6"}
+
+
+def test_a_probe_covers_segments_large_batches_and_small_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "MERGED", 3)
+    table = BatchTable(spark, str(tmp_path), SCHEMA, ["key"], probed=True)
+    parts = [[(str(n) if n else None, batch) for n in range(size)] for batch, size in enumerate([5, 0, 8, 2_500, 3])]
+    for batch, rows in enumerate(parts):
+        table.write(batch, frame(spark, SCHEMA, rows))
+    assert {folder.name for folder in (tmp_path / "_buckets").iterdir()} == {"0-2", "3-3"}
+    rows, keys = sum(parts, []), [None, "7", "50", "z"]
+    assert_rows(table.read(), rows)
+    assert_rows(table.read(matching=frame(spark, "key string", keys)), [row for row in rows if row[0] in keys])

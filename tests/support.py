@@ -1,6 +1,7 @@
 """Build input tables for a test, and compare results."""
 
 import math
+import os
 from collections.abc import Callable, Iterable
 from datetime import datetime
 from pathlib import Path
@@ -66,7 +67,11 @@ def deliver(folder: Path, table: str, rows: list[dict] | pa.Table) -> str:
         rows = pa.Table.from_pylist(numbered, schema)
     path = folder / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, path / f"part-{len(list(path.iterdir()))}.parquet")
+    earlier = [file.stat().st_mtime for file in path.iterdir()]
+    file = path / f"part-{len(earlier)}.parquet"
+    pq.write_table(rows, file)
+    # A stream takes files in the order of their times, which must differ however quickly they are written.
+    os.utime(file, 2 * (max([file.stat().st_mtime, *(time + 1 for time in earlier)]),))
     return str(folder)
 
 

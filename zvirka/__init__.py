@@ -1,3 +1,3 @@
 """Clean and link messy public records on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -31,14 +31,14 @@ def equi_join(
     on: Keys,
     how: str = "inner",
     *,
-    null_matches: bool = True,
+    null_matches: bool | Sequence[str] = True,
     suffixes: tuple[str, str] = SUFFIXES,
 ) -> DataFrame:
     """Join on equal keys. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
 
-    It differs from ``DataFrame.join`` in three ways. Null matches null unless ``null_matches`` is false. The keys
-    come once, under their left names, and other clashing columns get ``suffixes``. A text key is never compared
-    with a number, since Spark would convert the text and so equate ``007`` with ``7``.
+    It differs from ``DataFrame.join`` in three ways. Null matches null, unless ``null_matches`` is false or lists
+    other keys only. The keys come once, under their left names, and other clashing columns get ``suffixes``. A text key
+    is never compared with a number, since Spark would convert the text and so equate ``007`` with ``7``.
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"how must be one of {JOIN_TYPES}, not {how!r}")
@@ -48,8 +48,9 @@ def equi_join(
     right = right.withColumnsRenamed(hidden)
     if how not in FILTERING_JOINS:
         left, right = suffix_clashes(left, right, suffixes, keep=list(keys))
+    null_safe = keys if null_matches is True else null_matches or ()
     tests = [
-        column(name).eqNullSafe(column(hidden[other])) if null_matches else column(name) == column(hidden[other])
+        column(name).eqNullSafe(column(hidden[other])) if name in null_safe else column(name) == column(hidden[other])
         for name, other in keys.items()
     ]
     return left.join(right, reduce(and_, tests), how).drop(*hidden.values())

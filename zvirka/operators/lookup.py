@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zvirka.functions.logic import column
@@ -13,60 +11,24 @@ from zvirka.operators.skew import left_sizes, spread_join
 from zvirka.scratch import materialize
 
 BROADCAST_BYTES = 16 * 2**20
-BUCKET = "_bucket"
-N_BUCKETS = 4_096
 
 
 class Lookup:
     """A stored table of plain columns with few rows per key, measured once to choose how it is joined.
 
-    Up to ``BROADCAST_BYTES`` it is broadcast. Beyond that both sides are shuffled, with the hot keys salted.
+    Up to ``BROADCAST_BYTES`` it ``is_small`` and is broadcast. Beyond that both sides are shuffled, with the hot keys
+    salted.
     """
 
     def __init__(self, table: DataFrame, on: Keys):
         self.table, self.on = materialize(table), on
         texts = [F.coalesce(F.octet_length(column(name)), F.lit(0)) for name, kind in table.dtypes if kind == "string"]
         row_bytes = sum(texts, F.lit(8 * (len(table.columns) + 1)).cast("bigint"))
-        self.n_bytes = self.table.agg(F.sum(row_bytes)).first()[0] or 0
+        self.n_rows, n_bytes = self.table.agg(F.count("*"), F.sum(row_bytes)).first()
+        self.is_small = (n_bytes or 0) <= BROADCAST_BYTES
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join ``rows`` to the table. Null keys match each other."""
-        if self.n_bytes <= BROADCAST_BYTES:
+        if self.is_small:
             return equi_join(rows, F.broadcast(self.table), self.on, how)
         return spread_join(rows, self.table, self.on, how, left_sizes(rows, self.on))
-
-
-class ClusteredTable:
-    """A large table stored once in the order of its key's bucket, to be probed by many small ones."""
-
-    def __init__(self, rows: DataFrame, key: Sequence[str]):
-        self.key = key
-        self._stored = materialize(in_bucket_order(rows.withColumn(BUCKET, bucket_of(key))))
-
-    def matching(self, probes: DataFrame) -> DataFrame:
-        """The rows whose key occurs in ``probes``."""
-        return probe(self._stored, probes, self.key).drop(BUCKET)
-
-
-def bucket_of(key: Sequence[str]) -> Column:
-    """The ``BUCKET`` of a row."""
-    return F.pmod(F.xxhash64(*map(column, key)), F.lit(N_BUCKETS)).cast("int")
-
-
-def in_bucket_order(rows: DataFrame) -> DataFrame:
-    """``rows`` arranged so that each file holds few buckets. A hot bucket is spread over several files."""
-    return rows.repartitionByRange(BUCKET, F.xxhash64(*map(column, rows.columns))).sortWithinPartitions(BUCKET)
-
-
-def probe(stored: DataFrame, probes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``stored`` rows, which have a ``BUCKET``, whose ``key`` occurs in ``probes``. Null keys match each other.
-
-    The buckets of the probes reach the scan, which skips the parts of the files that hold none of them. What is read
-    is filtered where it lies, unless the probes are too many to broadcast.
-    """
-    keys = probes.select([column(name).cast(stored.schema[name].dataType).alias(name) for name in key])
-    wanted = Lookup(keys.distinct(), key)
-    buckets = wanted.table.agg(F.collect_set(bucket_of(key))).first()[0]
-    if len(buckets) < N_BUCKETS // 2:
-        stored = stored.where(f"{BUCKET} IS NULL OR {BUCKET} IN ({', '.join(map(str, [-1, *buckets]))})")
-    return wanted.join(stored, "semi")

@@ -17,18 +17,22 @@ The blocks hold only a hash and a sketch of each name. The texts are fetched for
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zvirka.concurrency import side_by_side
 from zvirka.functions.distance import SKETCH_FIELDS, edit_sketch, osa_distance, sketches_within
 from zvirka.functions.logic import column, quoted
 from zvirka.functions.text import common_prefix_length, common_suffix_length
-from zvirka.operators.lookup import ClusteredTable, Lookup
+from zvirka.operators.buckets import open_bucketed, store_bucketed
+from zvirka.operators.lookup import Lookup
 from zvirka.operators.skew import key_sizes, spread_join
-from zvirka.scratch import materialize
+from zvirka.scratch import materialize, temporary_tables
+from zvirka.sources.files import is_finished, mark_finished, matching_paths, replace_folder
+from zvirka.sources.sinks import write_table
 
 # Work is counted in comparisons of two sketches, each a few XORs and bit counts.
 # A block with more work than this is crowded: cutting its names again is cheaper than comparing them.
@@ -76,29 +80,29 @@ def near_pairs(
         return spread_join(lefts, rights, "_block", sizes=oversize)
 
     found = reduce(DataFrame.unionByName, (met(*level) for level in _block_levels(names, max_distance, block_budget)))
-    return _measure(_plausible(found, max_distance), left, right, left_name, right_name, max_distance, where)
+    pairs = _plausible(found, max_distance).join(_with_id(left, left_name, "_left_id"), "_left_id")
+    return _measure(pairs, left.columns, right, left_name, right_name, max_distance, where)
 
 
 class NearIndex:
-    """The left side of ``near_pairs``, cut and stored once, so that a search moves only the blocks that it needs."""
+    """The left side of ``near_pairs``, cut once and stored in the folder ``path``, for searches that never move it.
 
-    def __init__(self, left: DataFrame, name: str, max_distance: int = 2, block_names: int = INDEX_BLOCK_NAMES):
-        self.name, self.edits = name, max_distance
-        self._rows = ClusteredTable(left.withColumn("_left_id", _name_id(name)), ["_left_id"])
+    If the folder holds a finished index, that one is used and ``left`` is not computed.
+    """
+
+    def __init__(
+        self, left: DataFrame, name: str, path: str, max_distance: int = 2, block_names: int = INDEX_BLOCK_NAMES
+    ):
+        spark, path = left.sparkSession, f"{path}/within-{max_distance}"
+        self.name, self.columns, self.edits = name, left.columns, max_distance
+        if not is_finished(spark, path):
+            with temporary_tables(spark):
+                replace_folder(spark, path, partial(self._build, materialize(left), block_names))
+        self._rows = open_bucketed(spark, f"{path}/names", ["_left_id"])
+        self._blocks = open_bucketed(spark, f"{path}/blocks", ["_block"])
         # Per level, the blocks that are cut again, with their boilerplate.
-        self._levels: list[Lookup] = []
-        names, settled = _uncut(left, name, True), []
-        while True:
-            blocks, sizes = _cut(names, self.edits), _estimate_sizes(names, self.edits)
-            crowded = Lookup(sizes.where(f"_cuttable AND n_left > {block_names}").select("_block"), "_block")
-            if not crowded.n_bytes:
-                break
-            settled.append(crowded.join(blocks, "anti"))
-            members = materialize(crowded.join(blocks, "semi").drop("_cuttable").distinct())
-            self._levels.append(Lookup(_boilerplate(members).drop("n_names"), "_block"))
-            names = self._levels[-1].join(members, "inner")
-        members = materialize(_side(reduce(DataFrame.union, settled, blocks), "_left_"))
-        self._blocks = ClusteredTable(members, ["_block"])
+        levels = sorted(matching_paths(spark, f"{path}/level-*"))
+        self._levels = [Lookup(spark.read.parquet(level), "_block") for level in levels]
 
     def search(self, right: DataFrame, name: str) -> DataFrame:
         """``near_pairs`` of the stored table and ``right``."""
@@ -106,18 +110,39 @@ class NearIndex:
         for crowded in self._levels:
             members = materialize(crowded.join(reached[-1], "inner").drop("_cuttable").distinct())
             reached.append(_cut(members, self.edits))
-        probes = materialize(_side(reduce(DataFrame.unionByName, reached), "_right_"))
-        found = materialize(_plausible(spread_join(self._blocks.matching(probes), probes, "_block"), self.edits))
-        return _measure(found, self._rows.matching(found).drop("_left_id"), right, self.name, name, self.edits)
+        probes = _side(reduce(DataFrame.unionByName, reached), "_right_")
+        found = self._rows.join(self._blocks.join(probes, partial(_plausible, edits=self.edits)))
+        return _measure(found, self.columns, right, self.name, name, self.edits)
+
+    def _build(self, left: DataFrame, block_names: int, path: str) -> None:
+        names, settled = _uncut(left, self.name, True), []
+        while True:
+            blocks, sizes = _cut(names, self.edits), _estimate_sizes(names, self.edits)
+            crowded = Lookup(sizes.where(f"_cuttable AND n_left > {block_names}").select("_block"), "_block")
+            if not crowded.n_rows:
+                break
+            settled.append(crowded.join(blocks, "anti"))
+            members = materialize(crowded.join(blocks, "semi").drop("_cuttable").distinct())
+            level = write_table(_boilerplate(members).drop("n_names"), f"{path}/level-{len(settled):04}")
+            names = Lookup(level, "_block").join(members, "inner")
+        members = _side(reduce(DataFrame.union, settled, blocks), "_left_")
+        tables = {"blocks": (members, ["_block"]), "names": (_with_id(left, self.name, "_left_id"), ["_left_id"])}
+        writes = {name: partial(store_bucketed, *table, f"{path}/{name}") for name, table in tables.items()}
+        side_by_side(left.sparkSession, writes)
+        mark_finished(left.sparkSession, path)
 
 
 def _plausible(met: DataFrame, edits: int) -> DataFrame:
     return met.where(sketches_within("_left_", "_right_", edits)).select("_left_id", "_right_id").distinct()
 
 
+def _with_id(df: DataFrame, name: str, key: str) -> DataFrame:
+    return df.withColumn(key, _name_id(name))
+
+
 def _measure(
     pairs: DataFrame,
-    left: DataFrame,
+    left_columns: list[str],
     right: DataFrame,
     left_name: str,
     right_name: str,
@@ -125,9 +150,8 @@ def _measure(
     where: Column | None = None,
 ) -> DataFrame:
     """Names whose hashes collide are all fetched and measured, so a collision only costs time."""
-    for df, name, key in ((left, left_name, "_left_id"), (right, right_name, "_right_id")):
-        pairs = pairs.join(df.withColumn(key, _name_id(name)), key)
-    pairs = (pairs if where is None else pairs.where(where)).selectExpr(*map(quoted, left.columns + right.columns))
+    pairs = pairs.join(_with_id(right, right_name, "_right_id"), "_right_id")
+    pairs = (pairs if where is None else pairs.where(where)).selectExpr(*map(quoted, left_columns + right.columns))
     # Going through a generator keeps the optimizer from evaluating the distance once more for the test.
     distance = F.explode(F.array(osa_distance(column(left_name), column(right_name), edits)))
     return pairs.withColumn("distance", distance).where("distance IS NOT NULL")

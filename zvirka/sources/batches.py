@@ -6,8 +6,10 @@ delivered a second time after a restart changes nothing.
 
 A table with a key is also compacted: every ``MERGED`` batches are copied into one segment under ``_segments``, every
 ``MERGED`` of those into a larger one, and so on. Readers take the largest finished segments, so they open a number of
-folders that is logarithmic in the batches, and a compaction that stops half way is simply not used. A segment is
-clustered by key, which lets a probe skip most of it.
+folders that is logarithmic in the batches, and a compaction that stops half way is simply not used.
+
+In a table that is ``probed``, the segments are bucketed tables under ``_buckets``, and a batch that is too large to
+scan becomes one at once.
 """
 
 from __future__ import annotations
@@ -20,9 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from zvirka.operators.buckets import SCANNED_ROWS, BucketedTable, open_bucketed, rows_matching, store_bucketed
 from zvirka.operators.joins import equi_join
-from zvirka.operators.lookup import BUCKET, bucket_of, in_bucket_order, probe
-from zvirka.sources.files import matching_paths, replace_folder
+from zvirka.operators.lookup import Lookup
+from zvirka.sources.files import is_finished, matching_paths, replace_folder
 from zvirka.sources.sinks import no_rows
 
 MERGED = 8
@@ -30,7 +33,7 @@ MERGED = 8
 
 @dataclass(frozen=True)
 class BatchTable:
-    """Numbered batches of rows with the columns in the DDL string ``schema``, optionally to be probed by ``key``.
+    """Numbered batches of rows with the columns in the DDL string ``schema``, compacted if they have a ``key``.
 
     ``condense`` may drop from a new segment the rows that its later batches have made obsolete.
     """
@@ -40,24 +43,25 @@ class BatchTable:
     schema: str
     key: Sequence[str] = ()
     condense: Callable[[DataFrame], DataFrame] | None = None
+    probed: bool = False
 
     def last_batch(self, before: int | None = None) -> int | None:
         """The number of the last finished batch, if there is one. Only without ``before`` are the folders listed."""
         if before is not None:
-            return next((n for n in reversed(range(before)) if self._is_finished(range(n, n + 1))), None)
+            return next((n for n in reversed(range(before)) if is_finished(self.spark, self._batch(n))), None)
         markers = matching_paths(self.spark, f"{self.path}/batch=*/_SUCCESS")
         return max((int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers), default=None)
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the batch, unless it is finished already, and return the stored batch."""
-        span = range(batch, batch + 1)
-        rows = rows.to(StructType.fromDDL(self.schema))
+        if not is_finished(self.spark, self._batch(batch)):
+            replace_folder(self.spark, self._batch(batch), rows.to(StructType.fromDDL(self.schema)).write.parquet)
+        stored = self._read([], [batch])
+        if self.probed and stored.count() > SCANNED_ROWS:
+            self._store_segment(range(batch, batch + 1), stored)
         if self.key:
-            self._store(span, rows.withColumn(BUCKET, bucket_of(self.key)).sortWithinPartitions(BUCKET))
-            self._compact(span.stop)
-        else:
-            self._store(span, rows)
-        return self._read([span]).drop("batch", BUCKET)
+            self._compact(batch + 1)
+        return stored.drop("batch")
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows of all batches, for a table that is appended to, or only those whose key occurs in ``matching``."""
@@ -66,50 +70,64 @@ class BatchTable:
     def read_numbered(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """``read`` with each row's ``batch``."""
         stop = (self.last_batch() or 0) + 1 if before is None else before
-        spans = list(self._finished_spans(range(stop)))
-        rows = self._read(spans)
-        return (probe(rows, matching, self.key) if spans and matching is not None else rows).drop(BUCKET)
+        segments, batches = self._parts(range(stop))
+        if matching is None or not (segments or batches):
+            return self._read(segments, batches)
+        if self.probed and segments:
+            return rows_matching([*map(self._open, segments)], matching, self._read([], batches))
+        return Lookup(matching.select(*self.key).distinct(), self.key).join(self._read(segments, batches), "semi")
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the last batch, for a small table that each batch states anew."""
         last = self.last_batch(before)
-        return self._read([] if last is None else [range(last, last + 1)]).drop("batch", BUCKET)
-
-    def _store(self, span: range, rows: DataFrame) -> None:
-        if not self._is_finished(span):
-            replace_folder(self.spark, self._folder(span), rows.write.parquet)
+        return self._read([], [] if last is None else [last]).drop("batch")
 
     def _compact(self, stop: int) -> None:
         size = MERGED
         while stop % size == 0:
             span = range(stop - size, stop)
-            rows = self._read(list(self._finished_spans(span)))
-            self._store(span, in_bucket_order(self.condense(rows) if self.condense else rows))
+            rows = self._read(*self._parts(span))
+            self._store_segment(span, self.condense(rows) if self.condense else rows)
             size *= MERGED
 
-    def _finished_spans(self, batches: range) -> Iterator[range]:
-        """The fewest segments and single batches that hold all finished ``batches``."""
-        start = batches.start
-        while start < batches.stop:
-            sizes = [1]
-            while self.key and start % (larger := sizes[-1] * MERGED) == 0 and start + larger <= batches.stop:
-                sizes.append(larger)
-            span = next(filter(self._is_finished, (range(start, start + size) for size in reversed(sizes))), None)
-            if span:
-                yield span
+    def _store_segment(self, span: range, rows: DataFrame) -> None:
+        if self.probed:
+            store_bucketed(rows, self.key, self._segment(span))
+        elif not is_finished(self.spark, self._segment(span)):
+            replace_folder(self.spark, self._segment(span), rows.hint("rebalance").write.parquet)
+
+    def _parts(self, numbers: range) -> tuple[list[str], list[int]]:
+        """The fewest segments, and the numbers of the single batches beside them, that hold all finished batches."""
+        segments, batches, start = [], [], numbers.start
+        while start < numbers.stop:
+            spans = [range(start, start + 1)]
+            while self.key and start % (larger := len(spans[0]) * MERGED) == 0 and start + larger <= numbers.stop:
+                spans.insert(0, range(start, start + larger))
+            if span := next((span for span in spans if is_finished(self.spark, self._segment(span))), None):
+                segments.append(self._segment(span))
+            elif is_finished(self.spark, self._batch(start)):
+                batches.append(start)
             start += len(span) if span else 1
-
-    def _is_finished(self, span: range) -> bool:
-        return bool(matching_paths(self.spark, f"{self._folder(span)}/_SUCCESS"))
-
-    def _folder(self, span: range) -> str:
-        return f"{self.path}/batch={span.start}" if len(span) == 1 else f"{self.path}/_segments/{span[0]}-{span[-1]}"
-
-    def _read(self, spans: list[range]) -> DataFrame:
-        schema = f"{self.schema}, {BUCKET} int, batch bigint"
-        batches, segments = ([self._folder(s) for s in spans if (len(s) > 1) == merged] for merged in (False, True))
-        parts = [self.spark.read.schema(schema).option("basePath", self.path).parquet(*batches)] if batches else []
-        parts += [self.spark.read.schema(schema).parquet(*segments)] if segments else []
+        return segments, batches
+
+    def _batch(self, number: int) -> str:
+        return f"{self.path}/batch={number}"
+
+    def _segment(self, span: range) -> str:
+        return f"{self.path}/_{'buckets' if self.probed else 'segments'}/{span[0]}-{span[-1]}"
+
+    def _open(self, segment: str) -> BucketedTable:
+        return open_bucketed(self.spark, segment, self.key, f"{self.schema}, batch bigint")
+
+    def _read(self, segments: list[str], batches: list[int]) -> DataFrame:
+        schema, parts = f"{self.schema}, batch bigint", []
+        if batches:
+            numbered = self.spark.read.schema(schema).option("basePath", self.path)
+            parts.append(numbered.parquet(*map(self._batch, batches)))
+        if self.probed:
+            parts += [self._open(segment).rows() for segment in segments]
+        elif segments:
+            parts.append(self.spark.read.schema(schema).parquet(*segments))
         return reduce(DataFrame.union, parts) if parts else no_rows(self.spark, schema)
 
 

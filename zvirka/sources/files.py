@@ -22,12 +22,30 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(hadoop_path).isDirectory()
 
 
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` was written to the end, which Spark marks by putting ``_SUCCESS`` in it."""
+    file_system, marker = locate(spark, f"{folder}/_SUCCESS")
+    return file_system.exists(marker)
+
+
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Give a folder of several tables the mark that ``is_finished`` looks for."""
+    file_system, marker = locate(spark, f"{folder}/_SUCCESS")
+    file_system.create(marker).close()
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files in a folder."""
     file_system, hadoop_path = locate(spark, path)
     return file_system.getContentSummary(hadoop_path).getLength()
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and from its root."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI, which means the same on every machine."""
     file_system, hadoop_path = locate(spark, path)

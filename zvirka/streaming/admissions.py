@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zvirka.operators.buckets import store_bucketed
 from zvirka.operators.joins import equi_join
-from zvirka.operators.lookup import ClusteredTable
 from zvirka.operators.unique_link import collapse
 from zvirka.plans.mobility import exam_takers, home_region, stayed_or_moved, with_frequencies
 from zvirka.plans.scores import SUBJECTS, admission_pattern
@@ -14,7 +14,7 @@ from zvirka.scratch import materialize
 from zvirka.sources.batches import BatchTable
 from zvirka.sources.sinks import output_folder
 from zvirka.sources.tables import ddl, read_stream, read_table
-from zvirka.streaming.runner import FILES_PER_BATCH, drain
+from zvirka.streaming.runner import FILES_PER_BATCH, drain, index_folder
 
 PATTERNS = ddl({**dict.fromkeys(SUBJECTS, "double"), "region": "string", "n_admissions": "bigint"})
 MOBILITY = "home string, feature string, n bigint, rel_freq int"
@@ -25,29 +25,29 @@ def stream_regional_mobility(
 ) -> DataFrame:
     """Keep the table ``regional_mobility`` current, withdrawing links that a later admission makes ambiguous.
 
-    ``admitted_patterns`` counts the admissions per score pattern. The takers with a pattern start to count when it
+    ``admitted_patterns`` counts each score pattern's admissions until it has two. Its takers start to count when it
     has one admission and stop when it gets a second. No name and no taker id is stored.
     """
     exams = read_table(spark, data_dir, "exams")
     admissions = read_stream(spark, data_dir, "admissions", files_per_batch).select("region", *admission_pattern())
-    cohorts = materialize(exam_takers(exams).where("n_rows = 1").groupBy("regname", *SUBJECTS).count())
-    takers = ClusteredTable(cohorts, SUBJECTS)
+    cohorts = exam_takers(exams).where("n_rows = 1").groupBy("regname", *SUBJECTS).count()
     folder = output_folder(spark, out_dir)
-    admitted = BatchTable(spark, f"{folder}/admitted_patterns", PATTERNS, SUBJECTS)
+    takers = store_bucketed(cohorts, SUBJECTS, index_folder(spark, data_dir, "exams", folder))
+    admitted = BatchTable(spark, f"{folder}/admitted_patterns", PATTERNS, SUBJECTS, probed=True)
     mobility = BatchTable(spark, f"{folder}/regional_mobility", MOBILITY)
 
     def update(arrived: DataFrame, batch: int) -> None:
-        new = admitted.write(batch, collapse(arrived, SUBJECTS, "n_admissions"))
+        patterns = materialize(collapse(arrived, SUBJECTS, "n_admissions"))
         earlier = (
-            admitted.read(before=batch, matching=new)
+            admitted.read(before=batch, matching=patterns)
             .groupBy(*SUBJECTS)
             .agg(F.min("region").alias("region"), F.sum("n_admissions").alias("n_admissions"))
         )
+        new = admitted.write(batch, equi_join(patterns, earlier.where("n_admissions > 1"), SUBJECTS, "anti"))
         gained = equi_join(new.where("n_admissions = 1"), earlier, SUBJECTS, "anti").withColumn("sign", F.lit(1))
         lost = earlier.where("n_admissions = 1").withColumn("sign", F.lit(-1))
-        turned = materialize(gained.unionByName(lost))
         changes = (
-            equi_join(takers.matching(turned), turned, SUBJECTS)
+            takers.join(gained.unionByName(lost))
             .groupBy("regname", "region")
             .agg(F.expr("sum(sign * count) AS n"))
             .select(home_region(), "region", "n")

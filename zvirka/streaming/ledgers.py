@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from zvirka.functions.numbers import MONEY_TOTAL, money_total
 from zvirka.functions.text import has_text
+from zvirka.operators.buckets import store_bucketed
 from zvirka.operators.columns import stack_tables
-from zvirka.operators.lookup import ClusteredTable
 from zvirka.operators.near_pairs import NearIndex
 from zvirka.operators.skew import spread_join
 from zvirka.plans.payroll import MAX_DISTANCE, clean_ledger, salaries
@@ -16,18 +16,22 @@ from zvirka.scratch import materialize
 from zvirka.sources.batches import BatchTable
 from zvirka.sources.sinks import output_folder
 from zvirka.sources.tables import read_stream, read_table
-from zvirka.streaming.runner import FILES_PER_BATCH, drain, first_arrivals
+from zvirka.streaming.runner import FILES_PER_BATCH, drain, index_folder
+from zvirka.streaming.state import first_arrivals
 
 ALERTS = "donation_id bigint, donor_name string, salary_name string, distance int"
 MONTHS = f"month_start date, n_donations bigint, given {MONEY_TOTAL}, n_staff bigint, given_by_staff {MONEY_TOTAL}"
-ENTRIES = "ledger string, id bigint, name string, day int"
+ENTRIES = "ledger string, id bigint, name string, day int, period bigint"
 PAIRS = "payment_id bigint, donation_id bigint, name string, days_after int"
+PERIOD_DAYS = 31
 
 
 def _payroll(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned ``name`` that was ever paid a salary."""
-    names = clean_ledger(salaries(read_table(spark, data_dir, "expenses"))).select("name").distinct()
-    return materialize(names).where(has_text(F.col("name")))
+    spellings = salaries(read_table(spark, data_dir, "expenses")).select("name").distinct()
+    # Behind a generator, the test cannot be moved down to where it would clean every row once more.
+    names = clean_ledger(spellings).select(F.explode(F.array("name")).alias("name"))
+    return names.where(has_text(F.col("name"))).distinct()
 
 
 def stream_ledger_dedup(
@@ -46,8 +50,8 @@ def stream_donation_screening(
 ) -> DataFrame:
     """Append to the table ``alerts`` each donation whose donor's name is, or is near, a name on the payroll."""
     donations = clean_ledger(read_stream(spark, data_dir, "donations", files_per_batch))
-    payroll = NearIndex(_payroll(spark, data_dir).toDF("salary_name"), "salary_name", MAX_DISTANCE)
-    folder = output_folder(spark, out_dir)
+    names, folder = _payroll(spark, data_dir).toDF("salary_name"), output_folder(spark, out_dir)
+    payroll = NearIndex(names, "salary_name", index_folder(spark, data_dir, "expenses", folder), MAX_DISTANCE)
     alerts = BatchTable(spark, f"{folder}/alerts", ALERTS)
 
     def screen(arrived: DataFrame, batch: int) -> None:
@@ -64,8 +68,8 @@ def stream_monthly_overlap(
 ) -> DataFrame:
     """Keep ``monthly_overlap``: per month of payment, all donations and those from people on the payroll."""
     donations = read_stream(spark, data_dir, "donations", files_per_batch).drop("received_at")
-    payroll = ClusteredTable(_payroll(spark, data_dir).withColumn("is_staff", F.lit(True)), ["name"])
-    folder = output_folder(spark, out_dir)
+    staff, folder = _payroll(spark, data_dir).withColumn("is_staff", F.lit(True)), output_folder(spark, out_dir)
+    payroll = store_bucketed(staff, ["name"], index_folder(spark, data_dir, "expenses", folder))
     months = BatchTable(spark, f"{folder}/monthly_overlap", MONTHS)
 
     def add(arrived: DataFrame, batch: int) -> None:
@@ -94,20 +98,24 @@ def stream_salary_then_donation(
 ) -> DataFrame:
     """Append to ``salary_then_donation`` each donation made up to ``within_days`` after a salary to the same name.
 
-    Either side may arrive first and arbitrarily late, so both are kept in the table ``entries``. A stream-to-stream
-    join would hold them in state instead, with all rows of a frequent name in one task.
+    Either side may arrive first and arbitrarily late, so both are kept in the table ``entries``. They are filed by
+    ledger, name and period, so a new entry reads only those that it could pair with, however long its name's history.
+    A stream-to-stream join would hold them in state instead, with all rows of a frequent name in one task.
     """
     expenses, donations = (read_stream(spark, data_dir, table, files_per_batch) for table in ("expenses", "donations"))
     dated = {"salary": _entries(salaries(expenses), "payment_id"), "donation": _entries(donations, "donation_id")}
     folder = output_folder(spark, out_dir)
-    entries = BatchTable(spark, f"{folder}/entries", ENTRIES, ["name"])
-    pairs = BatchTable(spark, f"{folder}/salary_then_donation", PAIRS, ["payment_id", "donation_id"])
+    entries = BatchTable(spark, f"{folder}/entries", ENTRIES, ["ledger", "name", "period"], probed=True)
+    pairs = BatchTable(spark, f"{folder}/salary_then_donation", PAIRS, ["payment_id", "donation_id"], probed=True)
 
     def pair(arrived: DataFrame, batch: int) -> None:
-        new = entries.write(batch, arrived.where(has_text(F.col("name"))))
-        # This range reaches the scan, which then skips the stored batches of other times.
-        days = new.selectExpr(f"min(day) - {within_days}", f"max(day) + {within_days}").first()
-        old = materialize(entries.read(before=batch, matching=new).where(F.col("day").between(*days)))
+        new = entries.write(batch, arrived.where(has_text(F.col("name"))).withColumn("period", F.expr(_period("day"))))
+        wanted = new.selectExpr(
+            "if(ledger = 'salary', 'donation', 'salary') AS ledger",
+            "name",
+            _periods_from(f"if(ledger = 'salary', day, day - {within_days})", within_days),
+        )
+        old = entries.read(before=batch, matching=wanted)
         found = _gifts_after_pay(new, new.union(old), within_days).union(_gifts_after_pay(old, new, within_days))
         found = materialize(found.distinct())
         pairs.write(batch, found.join(pairs.read(before=batch, matching=found), found.columns, "anti"))
@@ -116,19 +124,20 @@ def stream_salary_then_donation(
     return pairs.read()
 
 
-def _gifts_after_pay(pay_entries: DataFrame, gift_entries: DataFrame, within_days: int) -> DataFrame:
-    """Join on name and period, so that a salary meets only the donations of the two periods that its span touches."""
+def _period(day: str) -> str:
+    return f"floor(({day}) / {PERIOD_DAYS})"
 
-    def period(day: str) -> str:
-        return f"floor(({day}) / {within_days + 1})"
 
-    periods = f"sequence({period('day')}, {period(f'day + {within_days}')})"
+def _periods_from(day: str, within_days: int) -> str:
+    return f"explode(sequence({_period(day)}, {_period(f'{day} + {within_days}')})) AS period"
+
+
+def _gifts_after_pay(pay_entries: DataFrame, gift_entries: DataFrame, within_days: int) -> DataFrame:
+    """Join on name and period, so that a salary meets only the donations of the periods that its span touches."""
     paid = pay_entries.where("ledger = 'salary'").selectExpr(
-        "id AS payment_id", "name", "day AS pay_day", f"explode({periods}) AS period"
-    )
-    given = gift_entries.where("ledger = 'donation'").selectExpr(
-        "id AS donation_id", "name", "day", f"{period('day')} AS period"
+        "id AS payment_id", "name", "day AS pay_day", _periods_from("day", within_days)
     )
+    given = gift_entries.where("ledger = 'donation'").selectExpr("id AS donation_id", "name", "day", "period")
     return (
         spread_join(paid, given, ["name", "period"])
         .selectExpr("payment_id", "donation_id", "name", "day - pay_day AS days_after")

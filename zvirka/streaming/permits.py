@@ -1,19 +1,22 @@
-"""Keep track of construction permits while repeated, corrected and late deliveries arrive."""
+"""Keep track of construction permits while repeated, corrected and late deliveries arrive.
+
+What the jobs need to know of a permit's past is in the stream's keyed state, so a batch never looks it up in a table.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zvirka.operators.lookup import ClusteredTable
-from zvirka.operators.skew import lookup_join
+from zvirka.operators.buckets import store_bucketed
 from zvirka.plans.construction import is_housing_permit
 from zvirka.plans.procurement import public_institutions, with_code
-from zvirka.scratch import materialize
-from zvirka.sources.batches import BatchTable, KeyedTable
+from zvirka.session import with_settings
+from zvirka.sources.batches import KeyedTable
 from zvirka.sources.sinks import output_folder
-from zvirka.sources.tables import SCHEMAS, ddl, read_stream, read_table
-from zvirka.streaming.runner import FILES_PER_BATCH, drain
+from zvirka.sources.tables import read_stream, read_table
+from zvirka.streaming.runner import FILES_PER_BATCH, drain, index_folder
+from zvirka.streaming.state import CHAINED_STATE, distinct_arrivals, greatest_changes, is_new, with_batch_time
 
 # What makes a version of a permit, in the order that breaks ties between deliveries received at the same time.
 VERSION = ("type_of_construction", "document", "edrpou", "issued_on")
@@ -24,35 +27,28 @@ REGISTER = (
 COUNTS = "university_id bigint, code string, dabi_n bigint"
 
 
-def _current_version() -> Column:
-    """Aggregate: the delivery that was received last, as the struct ``current``."""
-    return F.max(F.struct("received_at", *VERSION)).alias("current")
-
-
 def permit_register_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Merge deliveries into ``permit_register``, which holds each permit's current version and counts its versions.
 
-    The versions seen so far are kept in ``permit_versions``. A batch recomputes only the permits that it mentions,
-    so the order of the deliveries does not matter and an old version never replaces a newer one.
+    The state has a digest of each version seen, and each permit's newest version and count. So the order of the
+    deliveries does not matter, and an old version never replaces a newer one.
     """
     deliveries = read_stream(spark, data_dir, "permits", files_per_batch)
     folder = output_folder(spark, out_dir)
-    history = BatchTable(spark, f"{folder}/permit_versions", ddl(SCHEMAS["permits"]), ["permit_id"])
     register = KeyedTable(spark, f"{folder}/permit_register", REGISTER, ["permit_id"])
 
-    def distinct_versions(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("permit_id", *VERSION).agg(F.max("received_at").alias("received_at"))
-
-    def merge(arrived: DataFrame, batch: int) -> None:
-        new = history.write(batch, distinct_versions(arrived))
-        earlier = history.read(before=batch, matching=new)
-        versions = distinct_versions(new.unionByName(earlier))
-        current = versions.groupBy("permit_id").agg(_current_version(), F.count("*").alias("n_versions"))
-        register.merge(batch, current.select("permit_id", "current.*", "n_versions"), withdraw=earlier)
-
-    drain(deliveries, folder, merge)
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*VERSION)), 256))
+    versions = distinct_arrivals(deliveries.select("permit_id", digest.alias("version")))
+    offers = deliveries.select("permit_id", F.struct("received_at", *VERSION).alias("offer"))
+    current = (
+        with_batch_time(offers.unionByName(versions, allowMissingColumns=True))
+        .groupBy("permit_id")
+        .agg(F.max("offer").alias("current"), F.count("version").alias("n_versions"), is_new().alias("is_new"))
+        .select("permit_id", "current.*", "n_versions", "is_new")
+    )
+    drain(current, folder, lambda changed, batch: register.merge(batch, changed, withdraw=changed.where("NOT is_new")))
     return register.read()
 
 
@@ -61,27 +57,26 @@ def stream_housing_counts(
 ) -> DataFrame:
     """Keep ``housing_counts``, each public institution's number of permits that are currently for housing.
 
-    ``housing_permits`` records under which code each such permit is counted, so that a correction can take it back.
+    When a permit's current version changes, the old one is taken off its code's count and the new one is added.
     """
-    institutions = public_institutions(read_table(spark, data_dir, "institutions"))
-    deliveries = read_stream(spark, data_dir, "permits", files_per_batch)
-    registry = ClusteredTable(with_code(institutions).select("university_id", "code"), ["code"])
+    codes = with_code(public_institutions(read_table(spark, data_dir, "institutions"))).select("university_id", "code")
+    deliveries = read_stream(with_settings(spark, CHAINED_STATE), data_dir, "permits", files_per_batch)
     folder = output_folder(spark, out_dir)
-    counted = KeyedTable(spark, f"{folder}/housing_permits", "permit_id bigint, code string", ["permit_id"])
+    registry = store_bucketed(codes, ["code"], index_folder(spark, data_dir, "institutions", folder))
     counts = KeyedTable(spark, f"{folder}/housing_counts", COUNTS, ["university_id"])
 
-    def recount(touched: DataFrame, batch: int) -> None:
-        before = materialize(counted.read(before=batch, matching=touched))
-        after = counted.merge(batch, touched.where("is_housing").drop("is_housing"), withdraw=before)
-        steps = after.withColumn("step", F.lit(1)).union(before.withColumn("step", F.lit(-1)))
-        by_code = materialize(steps.groupBy("code").agg(F.sum("step").alias("change")).where("change != 0"))
-        affected = materialize(lookup_join(registry.matching(by_code), by_code, "code"))
-        previous = counts.read(before=batch, matching=affected).drop("code")
-        changed = materialize(affected.join(previous, "university_id", "left"))
-        updated = changed.selectExpr("university_id", "code", "coalesce(dabi_n, 0) + change AS dabi_n")
-        counts.merge(batch, updated.where("dabi_n > 0"), withdraw=changed.where("dabi_n IS NOT NULL"))
-
-    current = deliveries.groupBy("permit_id").agg(_current_version()).select("permit_id", "current.*")
-    judged = current.select("permit_id", F.col("edrpou").alias("code"), is_housing_permit().alias("is_housing"))
-    drain(judged, folder, recount)
+    def publish(by_code: DataFrame, batch: int) -> None:
+        changed = registry.join(by_code)
+        counts.merge(batch, changed.where("dabi_n > 0"), withdraw=changed.where("NOT is_new"))
+
+    as_numbers = {
+        "received_at": F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', received_at)"),
+        "issued_on": F.unix_date("issued_on"),
+    }
+    judged = deliveries.select("permit_id", "received_at", *VERSION, is_housing_permit().alias("is_housing"))
+    steps = greatest_changes(judged.withColumns(as_numbers), "permit_id").selectExpr(
+        "stack(2, old.edrpou, -int(old.is_housing), new.edrpou, int(new.is_housing)) AS (code, step)"
+    )
+    totals = F.sum("step").alias("dabi_n"), is_new().alias("is_new")
+    drain(with_batch_time(steps.where("step != 0")).groupBy("code").agg(*totals), folder, publish)
     return counts.read()

@@ -13,9 +13,11 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from zvirka import __version__
 from zvirka.scratch import materialize, temporary_tables
+from zvirka.sources.files import file_listing
+from zvirka.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
@@ -41,11 +43,11 @@ def land_and_process(spark: SparkSession, folder: str, process: Callable, batch:
     log.info("finished batch %d of %s", number, folder)
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first arrives.
+def index_folder(spark: SparkSession, data_dir: str, table: str, folder: str) -> str:
+    """Where the job in ``folder`` keeps its index of a static table.
 
-    ``dropDuplicates`` would send every copy of a row to one task. An aggregation merges the copies before the
-    shuffle. Within a stream the current time is that of the batch, also when the batch is replayed.
+    The name follows from the table's files, so a later run finds the index of an unchanged table and makes a new one of
+    a changed table. What earlier batches have stored is not revised then.
     """
-    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(stream.columns)
-    return seen.agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new")).where("_is_new").drop("_is_new")
+    n_files, digest = file_listing(spark, table_path(data_dir, table))
+    return f"{folder}/_indexes/{table}-{__version__}-{n_files}-{digest % 2**64:016x}"

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zvirka.operators.buckets import store_bucketed
 from zvirka.operators.joins import equi_join
-from zvirka.operators.lookup import ClusteredTable
 from zvirka.operators.near_pairs import NearIndex
 from zvirka.operators.skew import spread_join
 from zvirka.plans.procurement import MAX_DISTANCE, public_institutions, with_clean_name
@@ -14,7 +14,7 @@ from zvirka.scratch import materialize
 from zvirka.sources.batches import BatchTable, KeyedTable
 from zvirka.sources.sinks import output_folder
 from zvirka.sources.tables import read_stream, read_table
-from zvirka.streaming.runner import FILES_PER_BATCH, drain
+from zvirka.streaming.runner import FILES_PER_BATCH, drain, index_folder
 
 LINKS = "university_id bigint, tender_row bigint, distance int, doporog_money_perc double, all_money double"
 
@@ -24,23 +24,24 @@ def stream_tender_linkage(
 ) -> DataFrame:
     """Keep the table ``tender_links`` current, deleting an institution's fuzzy links once an exact one arrives.
 
-    The registry is indexed once per run. ``settled_names`` lists its names that have had an exact link.
+    The registry is indexed when it has changed. ``settled_names`` lists its names that have had an exact link.
     """
     institutions = public_institutions(read_table(spark, data_dir, "institutions"))
     tenders = with_clean_name(read_stream(spark, data_dir, "tenders", files_per_batch), "tender")
-    registry = materialize(with_clean_name(institutions, "registry").select("university_id", "registry_name"))
+    registry = with_clean_name(institutions, "registry").select("university_id", "registry_name")
     folder = output_folder(spark, out_dir)
     stored = KeyedTable(spark, f"{folder}/tender_links", f"{LINKS}, is_exact boolean", ["university_id", "is_exact"])
-    settled = BatchTable(spark, f"{folder}/settled_names", "registry_name string", ["registry_name"])
-    by_name = ClusteredTable(registry, ["registry_name"])
-    index = NearIndex(materialize(registry.select("registry_name").distinct()), "registry_name", MAX_DISTANCE)
+    settled = BatchTable(spark, f"{folder}/settled_names", "registry_name string", ["registry_name"], probed=True)
+    indexed = index_folder(spark, data_dir, "institutions", folder)
+    by_name = store_bucketed(registry, ["registry_name"], f"{indexed}/by_name")
+    index = NearIndex(by_name.rows().select("registry_name").distinct(), "registry_name", indexed, MAX_DISTANCE)
 
     def link(arrived: DataFrame, batch: int) -> None:
         names = materialize(arrived.select("tender_name").distinct())
         equal = names.selectExpr("tender_name AS registry_name", "tender_name", "0 AS distance")
         pairs = materialize(equal.union(index.search(names, "tender_name").where("distance > 0")))
-        known = materialize(by_name.matching(pairs))
-        before = materialize(settled.read(before=batch, matching=pairs))
+        known = by_name.matching(pairs)
+        before = settled.read(before=batch, matching=known)
         exact_names = equi_join(equal, known, "registry_name", "semi")
         newly = settled.write(batch, equi_join(exact_names, before, "registry_name", "anti"))
         rescues = equi_join(pairs.where("distance > 0"), before.union(newly), "registry_name", "anti")
