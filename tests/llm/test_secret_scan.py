@@ -95,3 +95,10 @@ def test_the_job_reports_the_strong_patterns_exactly(spark, medium_data, tmp_pat
         assert counts == [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         assert digest == sha256(",".join(written).encode()).hexdigest()
         assert [span for span in listed.split(",") if span in written] == written
+
+
+def test_the_parts_of_a_url_may_have_any_length(spark):
+    parts = [(("url_user", "u" * n), ("url_password", "x" * n), ("url_host", "example.org")) for n in (256, 257, 10**5)]
+    expected = {"https://{}:{}@{}".format(*(text for _, text in own)): list(own) for own in parts}
+    near_misses = "ftp://" + "_:" * 300_000 + " " + "ftp://_:_" * 50_000 + " user=anna"
+    assert found(spark, [*expected, near_misses]) == expected | {near_misses: []}

@@ -36,8 +36,9 @@ _SECRET_NAME = r"(?i:password|passwd|secret|token|api_?key)"
 _IDENTIFIER_NAME = r"user(?:_?name|[_ ]?id)?|uid|login|account|(?:client|app|key)_?id"
 _ASSIGNMENT = rf"{_SECRET_NAME}{_IS}([A-Za-z0-9+/_.=-]+)"
 _SCHEME = r"\b[A-Za-z][A-Za-z0-9+]{1,19}://"
-_URL_USER = r"[^\s:/@]{1,256}"
-_URL_PASSWORD = r"[^\s/@]{1,256}"
+# These stop at a slash, so the runs tried after two schemes never overlap and the scan stays linear.
+_URL_USER = r"[^\s:/@]+"
+_URL_PASSWORD = r"[^\s/@]+"
 _HOST = r"[A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?(?::\d+)?"
 
 
@@ -90,7 +91,7 @@ def scan_secrets(docs: DataFrame, patterns: tuple[Pattern, ...] = PATTERNS, reac
     is the start of the nearest complementary part within ``reach``, the earlier on a tie, or null. The secrets
     themselves are not copied into the result.
 
-    Texts of any length are read whole, and one that is null or empty has no findings. Null and repeated ids pass
+    Texts and parts of any length are read whole. A null or empty text has no findings. Null and repeated ids pass
     through, and an empty table gives an empty result. Other columns are ignored, whatever their names.
     """
     scan = partial(_scan_batches, patterns=patterns, reach=reach)
