@@ -124,3 +124,10 @@ def test_the_job_equals_the_library(spark, small_data):
     checksums = (zlib.crc32(np.array(own, "<u4").tobytes()) for own in ids)
     expected = zip(doc_ids, [0, *accumulate(map(len, ids))], map(len, ids), checksums)
     assert_rows(jobs.stored_token_checksums(spark, small_data), list(expected))
+
+
+@pytest.mark.parametrize("n_words", [500, 5_000])
+def test_texts_of_any_length_train_the_dictionary(spark, tmp_path, n_words):
+    store = write(spark, tmp_path, [(i, prose(i, n_words)) for i in range(60)])
+    (manifest,) = written(store / "manifest")
+    assert len(manifest["dictionary"]) > 30_000 and zstandard.ZstdCompressionDict(manifest["dictionary"]).dict_id()

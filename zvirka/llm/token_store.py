@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from zvirka.llm.chunks import CHUNK_BYTES, flat_bytes, text_chunks
-from zvirka.llm.expressions import row_key, text_bytes
+from zvirka.llm.expressions import row_key, text_bytes, whole_text
 from zvirka.llm.word_encoder import WordEncoder
 from zvirka.operators.lookup import Lookup
 from zvirka.operators.row_streams import as_rows
@@ -50,9 +50,8 @@ ship_by_value(__name__)
 
 SHARD_TEXT_BYTES = 64 * 2**20
 DICTIONARY_BYTES = 32 * 2**10
-# The dictionary is trained on at most so many documents of at most so many bytes. Longer ones gain little from it.
 SAMPLE_DOCUMENTS = 1_500
-SAMPLE_DOCUMENT_BYTES = 8_192
+SAMPLE_CHARACTERS = 4_096
 LEVEL = 3
 
 _SKIPPABLE_FRAME = 0x184D2A50
@@ -61,10 +60,20 @@ _INDEX = "doc_id bigint, file string, offset bigint, length bigint, n_tokens big
 
 
 def write_token_store(
-    docs: DataFrame, path: str, tokenizer_file: str, end_id: int, *, shard_text_bytes: int = SHARD_TEXT_BYTES
+    docs: DataFrame,
+    path: str,
+    tokenizer_file: str,
+    end_id: int,
+    *,
+    shard_text_bytes: int = SHARD_TEXT_BYTES,
+    sample_documents: int = SAMPLE_DOCUMENTS,
+    sample_characters: int = SAMPLE_CHARACTERS,
 ) -> None:
     """Encode every text without special tokens, append ``end_id``, and write a new store at ``path``.
 
+    The dictionary is trained on ``sample_documents`` documents, drawn by lot whatever their length. Each gives a
+    stretch of up to ``sample_characters`` from a random place. These two affect only the size of the store.
+
     A text that is null or empty is stored as the end id alone, and one of any length is stored whole. Rows without an
     id come last. Rows with equal ids are all stored, ordered by the hash of their text. An empty table gives a store
     without documents. A store that exists is never overwritten: ``FileExistsError`` is raised.
@@ -78,9 +87,8 @@ def write_token_store(
     ending = end_id.to_bytes(id_bytes, "little")
 
     texts = docs.select(*row_key(), text_bytes())
-    is_short = F.length("text") <= SAMPLE_DOCUMENT_BYTES
-    n_bytes, n_short = texts.agg(F.coalesce(F.sum(F.length("text")), F.lit(0)), F.count_if(is_short)).first()
-    sample = _sample(texts.where(is_short), n_short)
+    n_bytes, n_docs = texts.agg(F.coalesce(F.sum(F.length("text")), F.lit(0)), F.count("*")).first()
+    sample = _sample(docs, n_docs, sample_documents, sample_characters)
     dictionary = _train([ids + ending for ids in WordEncoder(tokenizer_json, id_bytes).encode(sample).to_pylist()])
 
     # A task remembers the words that it has encoded, so few large shards are cheaper than many small ones.
@@ -125,10 +133,12 @@ def read_token_store(spark: SparkSession, path: str, where: Column | str = "true
     return frames.mapInArrow(read, f"doc_id bigint, start bigint, ids {'binary' if packed else 'array<int>'}")
 
 
-def _sample(texts: DataFrame, n_texts: int) -> pa.Array:
-    lot = F.xxhash64("doc_id", "text_hash") / 2.0**64 + 0.5
-    drawn = texts.where(lot <= 1.2 * SAMPLE_DOCUMENTS / max(n_texts, 1)).orderBy(lot).limit(SAMPLE_DOCUMENTS)
-    return pa.array([bytes(row.text) for row in drawn.collect()], pa.binary())
+def _sample(docs: DataFrame, n_docs: int, n_drawn: int, n_characters: int) -> pa.Array:
+    lot = F.xxhash64(*row_key()) / 2.0**64 + 0.5
+    start = 1 + F.pmod(F.xxhash64(whole_text()), F.greatest(F.length("text") - n_characters + 1, F.lit(1)))
+    stretches = docs.select(lot.alias("lot"), F.substring(whole_text(), start, n_characters).cast("binary"))
+    drawn = stretches.where(F.col("lot") <= 1.2 * n_drawn / max(n_docs, 1)).orderBy("lot").limit(n_drawn)
+    return pa.array([bytes(stretch) for _, stretch in drawn.collect()], pa.binary())
 
 
 def _train(samples: list[bytes]) -> bytes:
