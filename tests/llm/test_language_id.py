@@ -1,14 +1,19 @@
 import math
 import zlib
 from collections import Counter
+from functools import cache
+from statistics import mean, median
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, prose
 from tests.support import assert_rows, load, tuples
-from zvirka.llm import jobs
-from zvirka.llm.kneser_ney import ALPHABET_SIZE, estimate, read_grams, surprisals
+from zvirka.llm import jobs, language_id
+from zvirka.llm.kneser_ney import ALPHABET_SIZE, cut_into_parts, estimate, read_grams, read_parts, surprisals
 from zvirka.llm.language_id import fit_language_identifier
 
 
@@ -100,3 +105,59 @@ def test_held_out_accuracy_of_the_job(spark, medium_data):
     assert accuracy > 0.97
     assert abs(np.mean([row["score"] for row in held_out]) - accuracy) < 0.03
     assert np.mean([row["rejected"] for row in held_out]) < 0.01
+
+
+@given(st.text("aAbé .1", max_size=40), st.integers(1, 4), st.integers(1, 9))
+def test_a_text_read_in_parts_has_the_same_grams(text, order, size):
+    whole, in_parts = read_grams([text], order), read_parts(list(cut_into_parts(text, order, size)), order)
+    assert spelled(in_parts.grams[in_parts.sequence]) == spelled(whole.grams[whole.sequence])
+
+
+def test_models_that_would_be_too_large_are_fitted_on_less(spark, monkeypatch):
+    docs = documents(spark, [(i, prose(i, 8, lang), lang) for lang in SYLLABLES for i in range(50)])
+    monkeypatch.setattr(language_id, "MAX_GRAMS", 1_000)
+    with pytest.warns(UserWarning, match="too large"):
+        identifier = fit_language_identifier(docs, sample_bytes=16_000)
+    assert identifier.languages == sorted(SYLLABLES)
+    assert sum(len(model[-1][0].keys) for model in identifier.models) <= 1_000
+
+
+def test_language_score_and_rejection_equal_a_plain_computation(spark):
+    def grams(text):
+        return [f"  {text} "[i : i + 3] for i in range(len(text) + 1)]
+
+    labelled = [(prose(i, 6 + i, lang), lang) for lang in SYLLABLES for i in range(20)]
+    held_out = [row for row in labelled if (xxh64_intdigest(row[0].encode(), 42) / 2**64 + 0.5) % 1 > 0.75]
+    counts = {lang: Counter() for lang in SYLLABLES}
+    for text, lang in set(labelled) - set(held_out):
+        counts[lang].update(grams(text))
+    cost = cache(lambda lang, gram: -math.log2(textbook_probability(counts[lang], gram)))
+    bits = cache(lambda text: {lang: mean(cost(lang, gram) for gram in grams(text)) for lang in SYLLABLES})
+    usual = {lang: median(bits(text)[lang] for text, own in held_out if own == lang) for lang in SYLLABLES}
+
+    def best(text):
+        return min(SYLLABLES, key=bits(text).get)
+
+    def excess(text):
+        return (bits(text)[best(text)] - usual[best(text)]) / math.sqrt(1 / len(grams(text)) + 1 / 200)
+
+    def chance(text, lang, sharpness):
+        scale = sharpness * math.sqrt(len(grams(text)))
+        weights = {other: math.exp(scale * (bits(text)[best(text)] - value)) for other, value in bits(text).items()}
+        return weights[lang] / sum(weights.values())
+
+    def loss(sharpness):
+        fits = (math.log(chance(*row, sharpness) + 1 / len(held_out)) for row in held_out)
+        return math.log(sharpness) ** 2 / 2 - sum(fits)
+
+    sharpness = min(np.geomspace(0.01, 100, 41), key=loss)
+    limit = max(0.5 * math.sqrt(200), 1.5 * max(excess(text) for text, _ in held_out))
+    texts = [prose(50, 9, "bb"), "a", "ka ein", f"{prose(1, 9)} {prose(2, 6, 'cc')}", "зовсім інша мова"]
+    expected = [
+        (i, best(text), chance(text, best(text), sharpness), bits(text)[best(text)], excess(text) > limit)
+        for i, text in enumerate(texts)
+    ]
+    identifier = fit_language_identifier(documents(spark, [(0, *row) for row in labelled]), order=3)
+    result = sorted(tuples(identifier.identify(documents(spark, enumerate(texts))).drop("text_hash")))
+    assert result == [(*row[:2], *(pytest.approx(x, rel=1e-3) for x in row[2:4]), row[4]) for row in expected]
+    assert {row[-1] for row in expected} == {False, True}

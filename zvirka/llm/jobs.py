@@ -10,7 +10,7 @@ from zvirka.llm.exact_dedup import exact_duplicates
 from zvirka.llm.expressions import row_key, whole_text, word_count, words
 from zvirka.llm.fingerprints import RADIUS, simhash, with_neighbour_counts
 from zvirka.llm.hamming import as_hex
-from zvirka.llm.language_id import fit_language_identifier
+from zvirka.llm.language_id import SAMPLE_BYTES, fit_language_identifier
 from zvirka.llm.lexical_search import TOP, build_index, open_index
 from zvirka.llm.license_scan import scan_licenses
 from zvirka.llm.merkle import build_manifest, load_manifest
@@ -67,11 +67,11 @@ def repeated_passage_report(spark: SparkSession, data_dir: str, min_words: int =
     return trimmed.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
-def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_predictions(spark: SparkSession, data_dir: str, sample_bytes: int = SAMPLE_BYTES) -> DataFrame:
     """The language of each document, by models that never saw the quarter of the documents marked ``held_out``."""
     docs = read_documents(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
-    identified = fit_language_identifier(docs.where(~held_out)).identify(docs)
+    identified = fit_language_identifier(docs.where(~held_out), sample_bytes=sample_bytes).identify(docs)
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected")
 
 

@@ -5,7 +5,8 @@ code points, the last of which is predicted from the others.
 """
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -45,9 +46,25 @@ class Reading(NamedTuple):
 
 
 def read_grams(texts: Sequence[str], order: int) -> Reading:
-    """The n-gram that ends at each symbol of ``texts``. A text begins in a context of spaces."""
-    padding = " " * order
-    raw = np.frombuffer("".join(f"{padding}{text} " for text in texts).encode("utf-32-le"), np.uint32)
+    """The n-gram that ends at each symbol of ``texts``. A text begins in a context of spaces and ends with one."""
+    return read_parts([f"{' ' * order}{text} " for text in texts], order)
+
+
+def cut_into_parts(text: str, order: int, size: int) -> Iterator[str]:
+    """Parts of ``size`` characters, each after the symbols before it, so that ``read_parts`` equals ``read_grams``."""
+    context, ended = " " * order, f"{text} "
+    for start in range(0, len(ended), size):
+        part = context + ended[start : start + size]
+        yield part
+        if start + size < len(ended):
+            runs = groupby(map(_symbol, reversed(part)))
+            symbols = (chr(symbol) for symbol, run in runs for _ in ([run] if symbol == _SPACE else run))
+            context = "".join(islice(symbols, order))[::-1].rjust(order)
+
+
+def read_parts(parts: Sequence[str], order: int) -> Reading:
+    """``read_grams`` for parts of texts, whose first ``order`` characters are only their context."""
+    raw = np.frombuffer("".join(parts).encode("utf-32-le"), np.uint32)
     symbol_of = np.zeros(raw.max() + 1, np.uint32)
     symbol_of[raw] = 1
     symbol_of[symbol_of > 0] = [_symbol(chr(code)) for code in np.flatnonzero(symbol_of)]
@@ -55,9 +72,9 @@ def read_grams(texts: Sequence[str], order: int) -> Reading:
 
     is_predicted = symbols != _SPACE
     is_predicted[1:] |= is_predicted[:-1].copy()
-    begins = np.cumsum([0, *(order + len(text) + 1 for text in texts[:-1])])
-    is_kept = is_predicted.copy()
-    is_kept[begins[:, None] + np.arange(order)] = True
+    begins = np.cumsum([0, *map(len, parts[:-1])])
+    is_kept, contexts = is_predicted.copy(), begins[:, None] + np.arange(order)
+    is_kept[contexts], is_predicted[contexts] = True, False
     windows = np.lib.stride_tricks.sliding_window_view(symbols[is_kept], order)
     ends = np.flatnonzero(is_predicted[is_kept][order - 1 :])
 

@@ -1,6 +1,7 @@
 """Identify languages by which of their character models is least surprised by a text."""
 
 import math
+import warnings
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from zvirka.llm.chunks import cut_bytes, flat_bytes, text_chunks
 from zvirka.llm.expressions import row_key, text_bytes
-from zvirka.llm.kneser_ney import CharacterModel, Reading, estimate, read_grams, surprisals
+from zvirka.llm.kneser_ney import CharacterModel, Reading, cut_into_parts, estimate, read_parts, surprisals
 from zvirka.llm.rows import ROW_KEY
 from zvirka.operators.lookup import Lookup
 from zvirka.scratch import materialize
@@ -92,14 +93,22 @@ def fit_language_identifier(
     Each language contributes a sample of whole, distinct texts that add up to about ``sample_bytes``, and at least one.
     The sample is drawn by the hash of the text, so it does not depend on partitioning, and no text that is counted
     has a copy among those held out. About the share ``false_rejections`` of texts like these will be rejected.
+    If the models would have over ``MAX_GRAMS`` n-grams, the sample is made smaller until they fit, with a warning. Only
+    if one text of each language is still too much is ``ValueError`` raised.
+
     Repeated rows count once, other columns are ignored, and a table without such rows teaches no language.
     """
-    sample = _sample(labelled, sample_bytes)
     count_grams = partial(_count_grams, order=order)
-    counted = sample.where("NOT held_out").mapInArrow(count_grams, "lang string, gram binary, n bigint")
-    counts = materialize(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    if counts.count() > MAX_GRAMS:
-        raise ValueError(f"the models would exceed {MAX_GRAMS:,} n-grams: lower the order or the sample")
+    while True:
+        sample = _sample(labelled, sample_bytes)
+        counted = sample.where("NOT held_out").mapInArrow(count_grams, "lang string, gram binary, n bigint")
+        counts = materialize(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+        if counts.count() <= MAX_GRAMS:
+            break
+        if not sample_bytes:
+            raise ValueError(f"the smallest models would exceed {MAX_GRAMS:,} n-grams: lower the order")
+        sample_bytes //= 4
+        warnings.warn(f"the models are too large; sampling {sample_bytes:,} bytes of each language", stacklevel=2)
     counts = counts.toArrow()
     languages = sorted(counts["lang"].unique().to_pylist())
     models = []
@@ -172,15 +181,15 @@ def _readings(texts: Sequence[str], order: int) -> Iterator[tuple[list[int], Rea
     """Read all of ``texts`` a bounded amount at a time, with the number of the text that each part belongs to."""
     owners, parts, size = [], [], 0
     for owner, text in enumerate(texts):
-        for start in range(0, len(text), _HELD_CHARACTERS):
+        for part in cut_into_parts(text, order, _HELD_CHARACTERS):
             owners.append(owner)
-            parts.append(text[start : start + _HELD_CHARACTERS])
-            size += len(parts[-1])
+            parts.append(part)
+            size += len(part)
             if size >= _HELD_CHARACTERS:
-                yield owners, read_grams(parts, order)
+                yield owners, read_parts(parts, order)
                 owners, parts, size = [], [], 0
     if parts:
-        yield owners, read_grams(parts, order)
+        yield owners, read_parts(parts, order)
 
 
 def _lettered_texts(chunk: pa.RecordBatch) -> list[str]:
