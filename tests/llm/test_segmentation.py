@@ -102,3 +102,21 @@ def test_the_library_decodes_what_the_job_samples(spark, model, small_data):
     assert set(result["doc_id"]) == set(texts)
     assert SentencePieceProcessor(model_file=model).decode(result["ids"]) == [texts[i] for i in result["doc_id"]]
     assert np.all(np.isfinite(result["log_inclusion"]) & (np.array(result["log_inclusion"]) <= 0))
+
+
+@pytest.mark.parametrize("repeats", [60, 3_000])
+def test_a_run_of_any_length_is_sampled_from_its_whole_lattice(spark, model, repeats):
+    vocabulary, text = load_vocabulary(model, ALPHA), f" {'на' * repeats}".encode()
+    weights = {surface: weight for surface, weight in zip(vocabulary.surfaces, vocabulary.log_weights)}
+    letters, totals = text.decode(), [0.0]
+    for end in range(1, len(letters) + 1):
+        pieces = ((start, letters[start:end].encode()) for start in range(max(end - 16, 0), end))
+        totals.append(np.logaddexp.reduce([totals[at] + weights[piece] for at, piece in pieces if piece in weights]))
+
+    docs = documents(spark, [(i, letters[1:]) for i in range(100)])
+    boundaries = Counter()
+    for ids, log_prob in tuples(sample_segmentations(docs, model, alpha=ALPHA).select("ids", "log_prob")):
+        assert b"".join(vocabulary.surfaces[i] for i in ids) == text and not set(ids) & set(vocabulary.byte_ids)
+        assert log_prob == pytest.approx(vocabulary.log_weights[ids].sum() - totals[-1])
+        boundaries.update(np.cumsum([len(vocabulary.surfaces[i]) for i in ids[:-1]]).tolist())
+    assert max(boundaries.values()) < 200

@@ -34,8 +34,8 @@ def join_pieces(pieces: pa.Array, picks: pa.Array | np.ndarray, bounds: np.ndarr
     return cut_bytes(data, offsets[bounds])
 
 
-def cut_units(texts: pa.Array, cuts: np.ndarray, longest: int | None = None) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut ``texts`` between all neighbouring bytes a, b for which ``cuts[a, b]`` holds, and after ``longest`` bytes.
+def cut_units(texts: pa.Array, cuts: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Cut ``texts`` between all neighbouring bytes a, b for which ``cuts[a, b]`` holds.
 
     Returns the units, each distinct one stored once, and the number of each text's first unit, followed by the total.
     """
@@ -44,10 +44,6 @@ def cut_units(texts: pa.Array, cuts: np.ndarray, longest: int | None = None) ->
     begins[1:-1] = cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
     begins[offsets] = True
     bounds = np.flatnonzero(begins)
-    if longest and len(overlong := np.flatnonzero(np.diff(bounds) > longest)):
-        for unit in overlong:
-            begins[bounds[unit] : bounds[unit + 1] : longest] = True
-        bounds = np.flatnonzero(begins)
     return cut_bytes(data, bounds).dictionary_encode(), np.searchsorted(bounds, offsets)
 
 

@@ -4,8 +4,13 @@ A segmentation is as probable as the product of the weights of its pieces. Texts
 can span two neighbouring bytes, and the units are segmented independently. Within a unit, the next step depends only
 on the bytes that remain. So a lattice has one node for each distinct ending of a unit, shared by a whole batch of
 texts, and node 0 is the end of a unit.
+
+Array operations go through all units at once, a byte or a piece at a time. The rare unit of more than
+``LOCKSTEP`` bytes, such as thousands of one letter, is carried on from there by a plain loop.
 """
 
+import math
+import random
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +26,7 @@ ship_by_value(__name__)
 SPACE_MARK = "\u2581"
 # Flattens the head of the Zipf law that stands in for the probabilities which a BPE vocabulary lacks.
 ZIPF_OFFSET = 10
+LOCKSTEP = 256
 
 
 class Vocabulary(NamedTuple):
@@ -102,6 +108,7 @@ def build_lattice(vocabulary: Vocabulary, units: pa.Array) -> tuple[Lattice, np.
         edges = slice(first_edge[low], first_edge[high])
         weight[edges] += log_total[target[edges]]
         log_total[low:high] = np.logaddexp.reduceat(weight[edges], first_edge[low:high] - edges.start)
+    _sum_in_sequence(levels[-1], *map(memoryview, (first_edge, target, weight, log_total)))
     log_prob = weight - log_total[origin]
 
     cumulative, branching = np.exp(log_prob), np.arange(len(nodes))
@@ -119,7 +126,7 @@ def sample_paths(lattice: Lattice, entries: np.ndarray, seeds: np.ndarray) -> tu
     """
     walks, nodes, steps = np.arange(len(entries)), entries, []
     lengths = np.zeros(len(entries) + 1, np.int64)
-    while len(walks):
+    while len(walks) and len(steps) < LOCKSTEP:
         seeds = scramble(seeds)
         draws = (seeds >> 11).view(np.int64) * 2.0**-53
         edges = lattice.first_edge[nodes]
@@ -132,13 +139,29 @@ def sample_paths(lattice: Lattice, entries: np.ndarray, seeds: np.ndarray) -> tu
         nodes = lattice.target[edges]
         going = np.flatnonzero(nodes > 0)
         walks, nodes, seeds = walks[going], nodes[going], seeds[going]
+    rests = [finish_unit(lattice, node, random.Random(seed)) for node, seed in zip(nodes.tolist(), seeds.tolist())]
+    lengths[1:][walks] += np.array([len(rest) for rest in rests], np.int64)
     begins = np.cumsum(lengths)
     paths = np.empty(begins[-1], np.int64)
+    for walk, rest in zip(walks, rests):
+        paths[begins[walk] + LOCKSTEP : begins[walk + 1]] = rest
     for step, (walks, edges) in enumerate(steps):
         paths[step:][begins[walks]] = edges
     return paths, begins
 
 
+def finish_unit(lattice: Lattice, node: int, chance: random.Random) -> list[int]:
+    """The edges of a random path from ``node`` to the end of its unit."""
+    edges = []
+    while node:
+        edge, draw = lattice.first_edge.item(node), chance.random()
+        while draw >= lattice.cumulative.item(edge):
+            edge += 1
+        edges.append(edge)
+        node = lattice.target.item(edge)
+    return edges
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """One step of the SplitMix64 generator from each of the unsigned ``values``."""
     values = values + 0x9E3779B97F4A7C15
@@ -148,21 +171,38 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 31
 
 
+def _sum_in_sequence(low: int, first_edge: memoryview, target: memoryview, weight: memoryview, totals: memoryview):
+    """For the nodes from ``low`` on, add the log total of its target to each edge's weight, and total the edges."""
+    for node in range(low, len(totals)):
+        first, end = first_edge[node], first_edge[node + 1]
+        for edge in range(first, end):
+            weight[edge] += totals[target[edge]]
+        top = max(weight[first:end])
+        totals[node] = top + math.log(sum(math.exp(value - top) for value in weight[first:end]))
+
+
 def _endings(units: pa.Array) -> tuple[np.ndarray, list[int], np.ndarray]:
     """Number the distinct endings by length. Each is the node of its rest times 256 plus its first byte.
 
-    Also returns the first node of each length from 1, followed by the total, and the node of each whole unit.
+    Those of over ``LOCKSTEP`` bytes come last, unit by unit. Also returns the first node of each length up to there,
+    followed by the first longer one, and the node of each whole unit.
     """
     data, offsets = flat_bytes(units)
     lengths = np.diff(offsets)
     longest_first = np.argsort(-lengths, kind="stable")
     ends, reached = offsets[1:][longest_first], np.zeros(len(units), np.int64)
     nodes, levels = [np.zeros(1, np.int64)], [1]
-    for length, n in enumerate(len(units) - np.cumsum(np.bincount(lengths))[:-1], 1):
+    for length, n in enumerate(len(units) - np.cumsum(np.bincount(lengths))[:-1][:LOCKSTEP], 1):
         numbers, distinct = pd.factorize(reached[:n] << 8 | data[ends[:n] - length])
         reached[:n] = levels[-1] + numbers
         nodes.append(distinct)
         levels.append(levels[-1] + len(distinct))
+    n_nodes = levels[-1]
+    for at, unit in enumerate(longest_first[: np.count_nonzero(lengths > LOCKSTEP)]):
+        head = data[offsets[unit] : ends[at] - LOCKSTEP][::-1]
+        nodes.append(np.append(reached[at], n_nodes + np.arange(len(head) - 1)) << 8 | head)
+        n_nodes += len(head)
+        reached[at] = n_nodes - 1
     entries = np.empty_like(reached)
     entries[longest_first] = reached
     return np.concatenate(nodes), levels, entries

@@ -14,7 +14,7 @@ probability of inclusion, by which to divide for unbiased estimates over all seg
 import heapq
 import math
 import random
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import count
 
@@ -25,21 +25,20 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zvirka.functions.logic import column
 from zvirka.llm.chunks import cut_units, join_pieces, text_chunks
 from zvirka.llm.expressions import row_key, text_bytes
-from zvirka.llm.lattice import Lattice, Vocabulary, build_lattice, load_vocabulary, sample_paths, scramble
+from zvirka.llm.lattice import Lattice, Vocabulary, build_lattice, finish_unit, load_vocabulary, sample_paths, scramble
 from zvirka.workers import ship_by_value
 
 ship_by_value(__name__)
 
 SAMPLES = 2
 ALPHA = 0.5
-# A run with no place that all pieces avoid, such as thousands of one letter, gets a piece boundary this often.
-LONGEST_UNIT = 1_024
 # The text that shares a lattice. Working on it takes about sixty times as much memory.
 LATTICE_TEXT_BYTES = 2**20
 
-_RESULT = "doc_id bigint, sample int, ids array<int>, log_prob double, log_inclusion double, round_trip boolean"
+_RESULT = "sample int, ids array<int>, log_prob double, log_inclusion double, round_trip boolean"
 
 
 def sample_segmentations(
@@ -50,6 +49,7 @@ def sample_segmentations(
     alpha: float = ALPHA,
     seed: int = 0,
     key: Column | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Up to ``samples`` distinct encodings of each text, fewer only if it has no more. A low ``alpha`` varies more.
 
@@ -59,16 +59,17 @@ def sample_segmentations(
 
     The draws depend only on ``seed``, the text and ``key``, by default the id. Rows with equal text and equal or null
     keys get equal samples. A text that is null or empty has one encoding, without ids. Texts of any length are
-    encoded whole, but a run that pieces can span everywhere, such as thousands of one letter, always has a piece
-    boundary every ``LONGEST_UNIT`` bytes. An empty table gives an empty result. Columns that ``key`` does not use
-    are ignored, whatever their names.
+    encoded whole, from the lattice of all their segmentations. An empty table gives an empty result. The columns named
+    in ``carry`` follow the id, and others that ``key`` does not use are ignored, whatever their names.
     """
     if samples < 1 or alpha < 0:
         raise ValueError("samples must be positive and alpha must not be negative")
     vocabulary = _broadcast_vocabulary(docs.sparkSession, model_file, alpha)
     doc_id = row_key()[0]
-    seeded = docs.select(doc_id, F.xxhash64(F.lit(seed), doc_id if key is None else key).alias("seed"), text_bytes())
-    return seeded.mapInArrow(partial(_encode_batches, vocabulary=vocabulary, samples=samples), _RESULT)
+    kept, row_seed = [doc_id, *map(column, carry)], F.xxhash64(F.lit(seed), doc_id if key is None else key)
+    seeded = docs.select(F.struct(kept).alias("kept"), row_seed.alias("seed"), text_bytes())
+    encode = partial(_encode_batches, vocabulary=vocabulary, samples=samples)
+    return seeded.mapInArrow(encode, f"{docs.select(kept).schema.toNullable().toDDL()}, {_RESULT}")
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -106,7 +107,7 @@ def _encode_batches(batches: Iterable[pa.RecordBatch], vocabulary: Broadcast, sa
 def _encode(chunk: pa.RecordBatch, vocabulary: Vocabulary, samples: int) -> pa.RecordBatch:
     texts = chunk["text"].cast(pa.large_binary())
     prefixed = pc.if_else(pc.equal(texts, b""), texts, pc.binary_replace_slice(texts, 0, 0, vocabulary.prefix))
-    units, first_unit = cut_units(prefixed, vocabulary.cuts, LONGEST_UNIT)
+    units, first_unit = cut_units(prefixed, vocabulary.cuts)
     lattice, entries = build_lattice(vocabulary, units.dictionary)
     entries = entries[units.indices.to_numpy()]
 
@@ -130,7 +131,7 @@ def _encode(chunk: pa.RecordBatch, vocabulary: Vocabulary, samples: int) -> pa.R
     ids = pa.ListArray.from_arrays(np.cumsum([0, *map(len, pieces)]), np.concatenate(pieces))
     return pa.record_batch(
         {
-            "doc_id": chunk["doc_id"].take(rows),
+            **dict(zip(chunk["kept"].type.names, chunk["kept"].take(rows).flatten())),
             "sample": pa.array(numbers, pa.int32()),
             "ids": ids,
             "log_prob": log_probs,
@@ -195,10 +196,8 @@ class _Search:
 
     def _branch(self, prefix: np.ndarray, edge: int) -> np.ndarray:
         """A random path that begins with ``prefix`` and ``edge``."""
-        lattice, edges = self.lattice, [edge]
-        while node := lattice.target[edges[-1]]:
-            first, end = lattice.first_edge[node : node + 2]
-            edges.append(first + lattice.cumulative[first:end].searchsorted(self.random.random(), "right"))
+        lattice = self.lattice
+        edges = [edge, *finish_unit(lattice, lattice.target.item(edge), self.random)]
         units_done = np.count_nonzero(lattice.target[prefix] == 0) + 1
         return np.concatenate([prefix, edges, self.complete(len(self.paths), units_done)])
 
