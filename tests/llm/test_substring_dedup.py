@@ -54,6 +54,21 @@ def test_dense_overlaps_equal_brute_force(spark, length):
     assert_equals_brute_force(spark, rows, length, broadcast_blocks=10)
 
 
+def test_a_hash_collision_hides_no_repeat(spark):
+    # These two windows were searched out to have the same 64-bit hash.
+    x, y = (f"{head} a b c d e f g h i" for head in ("w661 w2203 w1041 w2582", "w2317 w1897 w512 w118"))
+    docs = documents(spark, [(1, x), (2, y), (3, y)], partitions=1)
+    assert_rows(window_links(docs, 13).select("doc_id", "source_id"), [(2, 1), (3, 1)])
+    assert_rows(remove_repeated_passages(docs).select("doc_id", "n_removed"), [(1, 0), (2, 0), (3, 13)])
+
+
+@pytest.mark.parametrize("job", [1, 9])
+def test_a_poor_hash_changes_nothing(spark, in_parallel, job):
+    draw = random.Random(3)
+    rows = [(draw.randrange(40), " ".join(draw.choices("abcd", k=draw.choice([5, 40, 700])))) for _ in range(30)]
+    in_parallel(lambda bits: assert_equals_brute_force(spark, rows, 6, hash_bits=bits, broadcast_blocks=1), job)
+
+
 def test_the_spacing_of_what_is_left_stays(spark):
     rows = [(1, "a b  c"), (2, " x\n\ny a\tb c z  a b c")]
     result = remove_repeated_passages(documents(spark, rows), 3).select("doc_id", "text", "spans.start", "spans.end")
@@ -77,8 +92,8 @@ def test_the_automaton_matches_earlier_documents_only(sources, text, doc_id, len
     automaton = build((i, " ".join(source).encode()) for i, source in enumerate(sources))
     spans = list(matching_spans(automaton, " ".join(text).encode(), doc_id, length))
     starts = (i for i in range(len(text) - length + 1) if any(text[i : i + length] in s for s in sources[:doc_id]))
-    assert {i for span in spans for i in range(*span)} == {i + step for i in starts for step in range(length)}
-    assert all(end < start for (_, end), (start, _) in zip(spans, spans[1:]))
+    assert [i for start, end in spans for i in range(start, end - length + 1)] == list(starts)
+    assert all(end - length + 1 < start for (_, end), (start, _) in zip(spans, spans[1:]))
 
 
 def test_the_job_equals_its_sql(spark, medium_data):

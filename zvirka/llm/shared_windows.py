@@ -7,7 +7,8 @@ each hop, and neither a bucket nor a linked document becomes hot.
 
 The repeats that are found on the way are scattered over all buckets. A last hop gathers them by document and merges
 them into links. Windows and repeats travel packed, at under ten bytes each. The links are only directions: whoever
-follows them compares words.
+follows them compares words. Where the words differ, hashes have collided and the true source may lie elsewhere.
+``windows_like`` then finds every occurrence of these few windows.
 """
 
 import math
@@ -20,6 +21,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -39,10 +41,13 @@ BUCKET_BYTES = 6 * 2**20
 HELD_WINDOWS = 2**19
 # The most buckets that one hop splits its input into, so that packs stay large enough to pay.
 FAN_OUT = 2_048
+# The filter of ``windows_like`` has so many 64-bit words per window, within a bound of 128 MiB.
+FILTER_WORDS, MAX_FILTER_WORDS = 2**8, 2**24
 
 _LINK_KEY = ["doc_id", "block", "source_id", "source_block"]
 _LINK_RANGES = {"start": "min", "end": "max", "source_start": "min", "source_end": "max"}
 _LINK = [*_LINK_KEY, *_LINK_RANGES]
+_CLAIMS = [f"claims_{word}" for word in range(BLOCK_WORDS // 64)]
 _TRANSIT = "bucket bigint, is_repeats boolean, pack binary"
 _WINDOW_TYPES = np.uint64, np.int64, np.int32
 # The document and start of a repeat, and those of its source.
@@ -60,11 +65,11 @@ class Windows(NamedTuple):
         return Windows(*(values[rows] for values in self))
 
 
-def window_links(docs: DataFrame, length: int, fan_out: int = FAN_OUT) -> DataFrame:
+def window_links(docs: DataFrame, length: int, fan_out: int = FAN_OUT, hash_bits: int = 64) -> DataFrame:
     """Links from the words ``start`` to ``end`` of ``doc_id`` to ``source_start`` to ``source_end`` of ``source_id``.
 
-    Each window of ``length`` words that also occurs under a smaller id lies in a link whose source range, within
-    ``source_block``, holds such an occurrence, unless its 64-bit hash collides with that of another window.
+    A link ``claims`` the windows of ``length`` words whose hash its source range has too, as a bit per start in its
+    ``block``. Every window that occurs under a smaller id is claimed, or lies between two claimed ones with its words.
     """
     texts = docs.select(row_key()[0], text_bytes()).where("doc_id IS NOT NULL")
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -76,15 +81,55 @@ def window_links(docs: DataFrame, length: int, fan_out: int = FAN_OUT) -> DataFr
     route = partial(_route, n_homes=min(partitions, fan_out))
     # Which window is thinned out depends on what a task holds together. Sorting makes that the same on a retry.
     texts = texts.sortWithinPartitions("doc_id", "text")
-    rows = texts.mapInArrow(partial(_send_windows, length=length, route=partial(route, n_buckets=split)), _TRANSIT)
+    send = partial(_send_windows, length=length, hash_bits=hash_bits, route=partial(route, n_buckets=split))
+    rows = texts.mapInArrow(send, _TRANSIT)
     for hop in range(1, hops + 1):
         onward = partial(route, n_buckets=split ** (hop + 1) if hop < hops else None)
         meet = partial(_meet_windows, route=onward, whole_buckets=hop == hops)
         dealt = _deal(rows, partitions, lanes=math.ceil(partitions / split**hop) if hop < hops else 1)
         rows = dealt.sortWithinPartitions("bucket", "pack").mapInArrow(meet, _TRANSIT)
     at_home = _deal(rows, partitions, lanes=1)
-    links = at_home.mapInArrow(partial(_merge_repeats, length=length), ", ".join(f"{name} bigint" for name in _LINK))
-    return links.groupBy(_LINK_KEY).agg(*(F.expr(f"{pick}({name}) AS {name}") for name, pick in _LINK_RANGES.items()))
+    schema = ", ".join(f"{name} bigint" for name in _LINK + _CLAIMS)
+    links = at_home.mapInArrow(partial(_merge_repeats, length=length), schema)
+    ranges = (F.expr(f"{pick}({name}) AS {name}") for name, pick in _LINK_RANGES.items())
+    return links.groupBy(_LINK_KEY).agg(*ranges, F.array(*map(F.bit_or, _CLAIMS)).alias("claims"))
+
+
+def windows_like(docs: DataFrame, wanted: DataFrame, length: int, hash_bits: int = 64) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``start`` and ``words`` of all windows that equal a ``text`` of ``wanted``.
+
+    They are picked by a filter of bounded size, so some other windows come too, each with all its occurrences.
+    """
+    hashing = {"length": length, "hash_bits": hash_bits}
+    n_words = min(FILTER_WORDS * max(wanted.count(), 1), MAX_FILTER_WORDS)
+    locate = partial(_filter_places, n_bits=64 * n_words, **hashing)
+    places = wanted.selectExpr("0L AS doc_id", "text").mapInArrow(locate, "place bigint")
+    filled = places.groupBy(F.expr("place DIV 64")).agg(F.expr("bit_or(shiftleft(1L, int(place % 64)))")).toArrow()
+    words = np.zeros(n_words, "<i8")
+    words[filled[0].to_numpy()] = filled[1].to_numpy()
+    pick = partial(_pick_windows, bits=docs.sparkSession.sparkContext.broadcast(words.view(np.uint8)), **hashing)
+    texts = docs.select(*row_key(), text_bytes()).where("doc_id IS NOT NULL")
+    return texts.mapInArrow(pick, "doc_id bigint, text_hash bigint, start int, words binary")
+
+
+def _filter_places(
+    batches: Iterable[pa.RecordBatch], length: int, hash_bits: int, n_bits: int
+) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches, BUCKET_BYTES):
+        windows, *_ = _hash_windows(chunk, length, hash_bits)
+        yield pa.record_batch({"place": (mix(windows.hash) % n_bits).astype(np.int64)})
+
+
+def _pick_windows(
+    batches: Iterable[pa.RecordBatch], length: int, hash_bits: int, bits: Broadcast
+) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches, BUCKET_BYTES):
+        windows, words, firsts, rows = _hash_windows(chunk, length, hash_bits)
+        places = mix(windows.hash) % (8 * len(bits.value))
+        picked = np.flatnonzero(bits.value[places >> 3] >> (places & 7) & 1)
+        spelled = (words.take(firsts[picked] + offset).dictionary_decode() for offset in range(length))
+        found = chunk.drop_columns("text").take(rows[picked]).append_column("start", pa.array(windows.start[picked]))
+        yield found.append_column("words", pc.binary_join_element_wise(*spelled, b" "))
 
 
 def _deal(rows: DataFrame, partitions: int, lanes: int) -> DataFrame:
@@ -93,9 +138,16 @@ def _deal(rows: DataFrame, partitions: int, lanes: int) -> DataFrame:
     return rows.repartitionById(partitions, ((F.col("bucket") * lanes + lane) % partitions).cast("int"))
 
 
-def _send_windows(batches: Iterable[pa.RecordBatch], length: int, route: Callable) -> Iterator[pa.RecordBatch]:
+def _send_windows(
+    batches: Iterable[pa.RecordBatch], length: int, hash_bits: int, route: Callable
+) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches, BUCKET_BYTES):
-        yield from route(_hash_windows(chunk, length))
+        windows, words, firsts = _hash_windows(chunk, length, hash_bits)[:3]
+        yield from route(windows, traits=partial(_word_numbers, words.indices.to_numpy(), firsts, length))
+
+
+def _word_numbers(numbers: np.ndarray, firsts: np.ndarray, length: int, windows: np.ndarray) -> Iterator[np.ndarray]:
+    return (numbers[firsts[windows] + offset] for offset in range(length))
 
 
 def _meet_windows(batches: Iterable[pa.RecordBatch], route: Callable, whole_buckets: bool) -> Iterator[pa.RecordBatch]:
@@ -105,7 +157,8 @@ def _meet_windows(batches: Iterable[pa.RecordBatch], route: Callable, whole_buck
     def release() -> Iterator[pa.RecordBatch]:
         windows = Windows(*map(np.concatenate, zip(*held)))
         held.clear()
-        return route(windows)
+        # The words are out of sight here, so only the windows of repeated rows are known to need no claim of their own.
+        return route(windows, traits=lambda rows: [windows.start[rows]])
 
     for batch in batches:
         yield batch.filter(batch["is_repeats"])
@@ -132,7 +185,10 @@ def _merge_repeats(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[p
         yield from _links(*map(np.concatenate, zip(*held)), length)
 
 
-def _hash_windows(chunk: pa.RecordBatch, length: int) -> Windows:
+def _hash_windows(
+    chunk: pa.RecordBatch, length: int, hash_bits: int
+) -> tuple[Windows, pa.DictionaryArray, np.ndarray, np.ndarray]:
+    """The windows, all words of the chunk, and for each window its first among these words and its row."""
     pieces = pc.ascii_split_whitespace(chunk["text"].view(pa.string()))
     is_word = pc.greater(pc.binary_length(pieces.flatten()), 0)
     rows = pc.list_parent_indices(pieces).filter(is_word).to_numpy()
@@ -146,10 +202,11 @@ def _hash_windows(chunk: pa.RecordBatch, length: int) -> Windows:
     inside = np.flatnonzero(rows[:n] == rows[length - 1 :])
     first_words = np.searchsorted(rows, np.arange(chunk.num_rows))
     rows = rows[inside]
-    return Windows(hashes[inside], chunk["doc_id"].to_numpy()[rows], (inside - first_words[rows]).astype(np.int32))
+    starts, unused = (inside - first_words[rows]).astype(np.int32), 64 - hash_bits
+    return Windows(hashes[inside] >> unused << unused, chunk["doc_id"].to_numpy()[rows], starts), words, inside, rows
 
 
-def _route(windows: Windows, n_homes: int, n_buckets: int | None) -> Iterator[pa.RecordBatch]:
+def _route(windows: Windows, n_homes: int, n_buckets: int | None, traits: Callable) -> Iterator[pa.RecordBatch]:
     """Send the repeats among ``windows`` towards their documents, and the others on if there are ``n_buckets``."""
     groups, distinct = pd.factorize(windows.hash)
     lowest_id = np.full(len(distinct), np.iinfo(np.int64).max)
@@ -160,17 +217,22 @@ def _route(windows: Windows, n_homes: int, n_buckets: int | None) -> Iterator[pa
     later, sources = windows.take(is_later), windows.take(earliest[groups[is_later]])
     yield _packs([*later[1:], *sources[1:]], mix(later.doc_id.view(np.uint64)), n_homes, is_repeats=True)
     if n_buckets:
-        onward = windows.take(_without_inner_repeats(np.flatnonzero(~is_later), groups, windows.start))
+        onward = windows.take(_without_inner_repeats(np.flatnonzero(~is_later), groups, windows.start, traits))
         yield _packs(onward, onward.hash >> 16, n_buckets, is_repeats=False)
 
 
-def _without_inner_repeats(rows: np.ndarray, groups: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Of a document's equal windows within one block, the first and the last. A link to both spans the others."""
+def _without_inner_repeats(rows: np.ndarray, groups: np.ndarray, starts: np.ndarray, traits: Callable) -> np.ndarray:
+    """Of a document's equal windows within one block, the first and the last. A link to both spans the others.
+
+    Equal hashes are not enough: the windows must agree in all arrays that ``traits`` gives for their numbers.
+    """
     is_repeated = np.bincount(groups[rows])[groups[rows]] > 2
     repeats = rows[is_repeated]
     repeats = repeats[np.lexsort((starts[repeats], groups[repeats]))]
     changes = np.ones(len(repeats) + 1, bool)
     changes[1:-1] = (np.diff(groups[repeats]) != 0) | (np.diff(starts[repeats] // BLOCK_WORDS) != 0)
+    for trait in traits(repeats):
+        changes[1:-1] |= np.diff(trait) != 0
     return np.concatenate([rows[~is_repeated], repeats[changes[:-1] | changes[1:]]])
 
 
@@ -179,9 +241,12 @@ def _links(
 ) -> list[pa.RecordBatch]:
     blocks = [doc_id, start // BLOCK_WORDS, source_id, source_start // BLOCK_WORDS]
     repeats = pa.table([*blocks, start, start + length, source_start, source_start + length], _LINK)
-    links = repeats.group_by(_LINK_KEY, use_threads=False).aggregate(list(_LINK_RANGES.items()))
+    links = repeats.group_by(_LINK_KEY, use_threads=False).aggregate([*_LINK_RANGES.items(), ("start", "list")])
     columns = [links[name].cast(pa.int64()) for name in (*_LINK_KEY, *map("_".join, _LINK_RANGES.items()))]
-    return pa.table(columns, _LINK).to_batches()
+    claimed, claims = links["start_list"].combine_chunks(), np.zeros(links.num_rows * len(_CLAIMS), np.int64)
+    places = pc.list_parent_indices(claimed).to_numpy() * BLOCK_WORDS + claimed.flatten().to_numpy() % BLOCK_WORDS
+    np.bitwise_or.at(claims, places >> 6, 1 << (places & 63))
+    return pa.table([*columns, *claims.reshape(-1, len(_CLAIMS)).T], _LINK + _CLAIMS).to_batches()
 
 
 def _packs(columns: Sequence[np.ndarray], keys: np.ndarray, n_buckets: int, is_repeats: bool) -> pa.RecordBatch:

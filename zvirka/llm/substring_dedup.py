@@ -3,7 +3,8 @@
 Streaming every document through an automaton of every other would be quadratic. So ``window_links`` first says which
 stretches are repeated later, the *sources*, and which stretches may repeat them. The sources are dealt into shards
 of bounded size, each of which gets a suffix automaton. Matching statistics then give the maximal repeated spans, word
-for word, so nothing is removed on the strength of a hash.
+for word, so nothing is removed on the strength of a hash. Nor is anything kept on it: a window that a link claims and
+the automaton does not confirm goes, with all its equals, through a second round that is keyed by their words.
 
 The shard of the sources in most demand, which is where boilerplate ends up, is broadcast, and texts are streamed
 through it where they lie. The number of other shards grows with the corpus, so each is built in the task to which
@@ -11,6 +12,7 @@ its few texts are shuffled.
 """
 
 import math
+import struct
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
@@ -22,9 +24,10 @@ from pyspark.sql import functions as F
 
 from zvirka.llm.expressions import row_key, text_bytes
 from zvirka.llm.rows import ROW_KEY, short_lived_shuffles, shuffle_partitions
-from zvirka.llm.shared_windows import FAN_OUT, window_links
+from zvirka.llm.shared_windows import BLOCK_WORDS, FAN_OUT, window_links, windows_like
 from zvirka.llm.suffix_automaton import Automaton, build, matching_spans
 from zvirka.operators.row_streams import stream_rows
+from zvirka.operators.skew import lookup_join
 from zvirka.scratch import materialize
 from zvirka.workers import ship_by_value
 
@@ -37,19 +40,24 @@ BROADCAST_BLOCKS = 128
 BROADCAST_BLOCK_BYTES = 8_192
 
 _SOURCE = ["source_id", "source_block"]
-_PASSAGE = ["doc_id", "text_hash", "start", "text"]
+_PASSAGE = ["doc_id", "text_hash", "start", "claims", "text"]
 _PASSAGES = (
     "source_id bigint, source_block bigint, is_source boolean, "
-    "doc_id bigint, text_hash bigint, start bigint, text binary"
+    "doc_id bigint, text_hash bigint, start bigint, claims array<bigint>, text binary"
 )
-_SPANS = "doc_id bigint, text_hash bigint, start bigint, end bigint"
+_SPANS = "doc_id bigint, text_hash bigint, start bigint, end bigint, doubt binary"
 _RESULT = (
     "doc_id bigint, text binary, n_words bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>"
 )
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_words: int = MIN_WORDS, *, broadcast_blocks: int = BROADCAST_BLOCKS, fan_out: int = FAN_OUT
+    docs: DataFrame,
+    min_words: int = MIN_WORDS,
+    *,
+    broadcast_blocks: int = BROADCAST_BLOCKS,
+    fan_out: int = FAN_OUT,
+    hash_bits: int = 64,
 ) -> DataFrame:
     """Remove each word that lies in a run of ``min_words`` words which also occurs under a smaller ``doc_id``.
 
@@ -59,28 +67,38 @@ def remove_repeated_passages(
 
     A null text counts as empty, and texts of any length are read whole. Repeats under one id stay, be they in one text
     or in repeated rows. A row without an id neither loses words nor causes a loss. An empty table stays empty.
-    Other columns are ignored, whatever their names.
+    Other columns are ignored, whatever their names. The last three arguments affect only the speed.
     """
     if min_words < 1:
         raise ValueError("min_words must be positive")
     texts = docs.select(*row_key(), text_bytes())
     with short_lived_shuffles(docs.sparkSession):
-        links = materialize(window_links(docs, min_words, fan_out))
+        links = materialize(window_links(docs, min_words, fan_out, hash_bits))
         passages = materialize(_linked_passages(texts, links))
-        spans = _match(passages, min_words, broadcast_blocks)
+        matched = materialize(_match(passages, min_words, broadcast_blocks))
+        spans, doubts = matched.where("doubt IS NULL").drop("doubt"), matched.selectExpr("doubt AS text").dropna()
+        if not doubts.isEmpty():
+            spans = spans.union(_repeats_by_words(docs, materialize(doubts.distinct()), min_words, hash_bits))
         spans = materialize(spans.groupBy(*ROW_KEY).agg(F.collect_set(F.array("start", "end")).alias("spans")))
     trimmed = stream_rows(texts.join(spans, list(ROW_KEY), "left").select("doc_id", "text", "spans"), _remove, _RESULT)
     return trimmed.withColumn("text", F.col("text").cast("string"))
 
 
+def _repeats_by_words(docs: DataFrame, doubts: DataFrame, min_words: int, hash_bits: int) -> DataFrame:
+    found = materialize(windows_like(docs, doubts, min_words, hash_bits))
+    earliest = materialize(found.groupBy("words").agg(F.min("doc_id").alias("first_id")))
+    repeats = lookup_join(found, earliest, "words").where("doc_id > first_id")
+    return repeats.select(*ROW_KEY, "start", F.col("start") + min_words)
+
+
 def _linked_passages(texts: DataFrame, links: DataFrame) -> DataFrame:
     """The words at both ends of the links. A source block comes once, however many links lead to it."""
     sources = links.groupBy(_SOURCE).agg(F.min("source_start").alias("start"), F.max("source_end").alias("end"))
     ranges = [*_SOURCE, "start", "end"]
-    wanted = links.select("doc_id", F.lit(False).alias("is_source"), *ranges).union(
-        sources.select("source_id", F.lit(True), *ranges)
+    wanted = links.select("doc_id", F.lit(False).alias("is_source"), *ranges, "claims").union(
+        sources.select("source_id", F.lit(True), *ranges, F.lit(None))
     )
-    per_document = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("is_source", *ranges)).alias("wanted"))
+    per_document = wanted.groupBy("doc_id").agg(F.collect_list(F.struct(wanted.columns[1:])).alias("wanted"))
     found = texts.join(materialize(per_document), "doc_id")
     return stream_rows(found, _cut_passages, _PASSAGES).withColumn("n_bytes", F.length("text"))
 
@@ -116,14 +134,21 @@ def _match(passages: DataFrame, min_words: int, broadcast_blocks: int) -> DataFr
 def _cut_passages(rows: Iterator[tuple]) -> Iterator[tuple]:
     for doc_id, text_hash, text, wanted in rows:
         words = text.split()
-        for is_source, source_id, source_block, start, end in map(dict.values, wanted):
-            yield source_id, source_block, is_source, doc_id, text_hash, start, b" ".join(words[start:end])
+        for is_source, source_id, source_block, start, end, claims in map(dict.values, wanted):
+            yield source_id, source_block, is_source, doc_id, text_hash, start, claims, b" ".join(words[start:end])
 
 
 def _stream(automaton: Automaton, passages: Iterator[tuple], min_words: int) -> Iterator[tuple]:
-    for *_, doc_id, text_hash, offset, text in passages:
+    """The spans that match, and as a ``doubt`` the words of each claimed window outside them."""
+    for *_, doc_id, text_hash, offset, claims, text in passages:
+        unconfirmed = int.from_bytes(struct.pack(f"<{len(claims)}q", *claims), "little") >> offset % BLOCK_WORDS
         for start, end in matching_spans(automaton, text, doc_id, min_words):
-            yield doc_id, text_hash, offset + start, offset + end
+            unconfirmed &= ~((2 << end - min_words) - (1 << start))
+            yield doc_id, text_hash, offset + start, offset + end, None
+        words = text.split() if unconfirmed else []
+        for start in range(len(words) - min_words + 1):
+            if unconfirmed >> start & 1:
+                yield doc_id, text_hash, None, None, b" ".join(words[start : start + min_words])
 
 
 def _stream_through_broadcast(rows: Iterator[tuple], automaton: Broadcast, min_words: int) -> Iterator[tuple]:

@@ -43,7 +43,7 @@ def build(passages: Iterable[tuple[int, bytes]]) -> Automaton:
 
 
 def matching_spans(automaton: Automaton, text: bytes, doc_id: int, min_words: int) -> Iterator[tuple[int, int]]:
-    """The maximal word ranges of ``text`` covered by matches of ``min_words`` or more with documents before ``doc_id``.
+    """The maximal word ranges of ``text`` in which every window of ``min_words`` occurs before ``doc_id``.
 
     ``matched`` is the matching statistic: the length of the longest such match that ends at the current word.
     """
@@ -59,7 +59,7 @@ def matching_spans(automaton: Automaton, text: bytes, doc_id: int, min_words: in
         else:
             state, matched = target, matched + 1
         if matched >= min_words:
-            if position - matched > end:
+            if not end or position > end + 1:
                 if end:
                     yield start, end
                 start = position - matched
