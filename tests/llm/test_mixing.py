@@ -1,4 +1,6 @@
+import random
 from collections import Counter
+from fractions import Fraction
 from itertools import accumulate
 
 import pytest
@@ -90,3 +92,39 @@ def test_the_job_comes_close_to_its_budget(spark, large_data):
     total = sum(len(text.encode().split()) for text in load(large_data, "documents")["text"].to_pylist())
     drawn = jobs.mixed_documents(spark, large_data).agg(F.sum("n_tokens")).first()[0]
     assert 0.95 < drawn / (recipe.BUDGET_SHARE * total) <= 1
+
+
+def poured(budget, path, capacities, weights):
+    """Each leaf's part of the budget of the node ``path``, by offering shares until no sibling falls short."""
+    below = {leaf: capacity for leaf, capacity in capacities.items() if leaf[: len(path)] == path}
+    if path in below:
+        return {path: int(round(budget, 3))}
+    room, shares = Counter(), {}
+    for leaf, capacity in below.items():
+        room[leaf[: len(path) + 1]] += capacity
+    while waiting := room.keys() - shares.keys():
+        rate = Fraction(budget - sum(shares.values())) / (sum(map(weights.get, waiting)) or 1)
+        short = {child: room[child] for child in waiting if room[child] <= rate * weights[child]}
+        shares |= short or {child: rate * weights[child] for child in waiting}
+    return {leaf: n for child, share in shares.items() for leaf, n in poured(share, child, capacities, weights).items()}
+
+
+@pytest.mark.parametrize("job", range(3))
+def test_the_budgets_of_a_random_tree_equal_those_poured_node_by_node(spark, in_parallel, job):
+    def check(seed):
+        draw = random.Random(seed)
+        sizes = {tuple(draw.choices(["a", "b", None], k=3)): draw.choice([3, 40, 900]) for _ in range(30)}
+        weights = {leaf[:depth]: draw.choice([0, *range(1, 12)]) for leaf in sizes for depth in (1, 2, 3)}
+        is_open = {leaf: all(weights[leaf[:depth]] for depth in (1, 2, 3)) for leaf in sizes}
+        capacities = {leaf: int(1.5 * size) * is_open[leaf] for leaf, size in sizes.items()}
+        table = frame(spark, "x string, y string, z string, n int", [(*leaf, n) for leaf, n in sizes.items()])
+        levels = [
+            Level(name, F.col(name), {path: weight for path, weight in weights.items() if len(path) == depth})
+            for depth, name in enumerate("xyz", 1)
+        ]
+        total = sum(capacities.values()) * (seed + 1) // 4
+        mixture = mix(table, levels, F.col("n"), budget=total, max_epochs=1.5, key=F.col("n"))
+        expected = [(*leaf, n) for leaf, n in poured(total, (), capacities, weights).items()]
+        assert_rows(mixture.budgets.select(*"xyz", "budget"), expected)
+
+    in_parallel(check, job)

@@ -1,10 +1,15 @@
 from collections import Counter
+from functools import partial
 
 import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, edited, prose
 from tests.support import assert_rows, load, tuples
+from zvirka.concurrency import side_by_side
+from zvirka.llm import recipe
+from zvirka.llm.segmentation import decode
+from zvirka.llm.tables import tokenizer_file
 from zvirka.operators import lookup
 from zvirka.scratch import materialize
 from zvirka.sources.files import matching_paths
@@ -34,16 +39,43 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark):
     assert dropped == [{500, 501}, {0}, {504}]
 
 
-@pytest.mark.parametrize("job", [name for name, _ in corpus_pipeline.STAGES])
-def test_a_stage_takes_odd_rows_and_an_empty_table(spark, job, in_parallel):
-    def check(name):
-        stage, docs = dict(corpus_pipeline.STAGES)[name], documents(spark, CLEAN[:20] + ODD_ROWS)
-        result = stage(spark, docs, "")
-        assert set() < set(ids(result)) <= set(ids(docs))
-        assert result.columns == docs.columns or name == "sentencepiece"
-        assert stage(spark, documents(spark, []), "").isEmpty()
-
-    in_parallel(check, job)
+def odd_rows_but(*places):
+    return [row for place, row in enumerate(ODD_ROWS) if place not in places]
+
+
+# The ids and texts that each stage leaves of the odd rows. In the mixture their leaf cannot use up its share and is
+# drawn twice over, while the long text beside them does not fit in the rest of the budget.
+LEFT_OF_ODD_ROWS = {
+    "language_id": odd_rows_but(0, 1, 2, 3, 5, 11),
+    "exact_dedup": odd_rows_but(0, 7, 9, 11, 12),
+    "near_dedup": odd_rows_but(1, 2, 7, 9, 11, 13),
+    "mix_sources": 2 * ODD_ROWS,
+    "sentencepiece": ODD_ROWS,
+}
+
+
+@pytest.mark.parametrize("job", LEFT_OF_ODD_ROWS)
+def test_a_stage_takes_odd_rows_and_an_empty_table(spark, job, monkeypatch):
+    monkeypatch.setattr(recipe, "MAX_EPOCHS", 2)
+    beside = {"language_id": CLEAN[:60], "mix_sources": [(0, "a " * 900_000, None, "src5")]}.get(job, [])
+    stage, docs = dict(corpus_pipeline.STAGES)[job], documents(spark, beside + ODD_ROWS)
+    runs = side_by_side(spark, {n: partial(stage, spark, docs.limit(n), "") for n in (0, 100)})
+    assert runs[0].isEmpty()
+    if job == "sentencepiece":
+        encoded = decode(runs[100], tokenizer_file(recipe.PIECE_MODEL)).where("sample = 0").toArrow()
+        assert len(set(tuples(encoded.select(["doc_id", "epoch"])))) == len(ODD_ROWS)
+        assert_rows(encoded.select(["doc_id", "text"]), [(doc_id, text or "") for doc_id, text in ODD_ROWS])
+    else:
+        assert runs[100].columns == docs.columns
+        kept = [row[:2] for row in beside] if job == "language_id" else []
+        assert_rows(runs[100].select("doc_id", "text"), kept + LEFT_OF_ODD_ROWS[job])
+
+
+def test_two_draws_of_a_document_are_encoded_differently(spark):
+    encoded = corpus_pipeline.encode(spark, documents(spark, [CLEAN[1], *3 * CLEAN[:1]]), "").toArrow()
+    draws = [(0, 0), (0, 1), (0, 2), (1, 0)]
+    assert_rows(encoded.select(["doc_id", "epoch", "sample"]), [(*draw, n) for draw in draws for n in range(2)])
+    assert len({tuple(ids) for ids in encoded["ids"].to_pylist()}) == 8
 
 
 @pytest.mark.parametrize("broadcast_bytes", [lookup.BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])

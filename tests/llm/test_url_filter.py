@@ -1,7 +1,9 @@
+import random
 import re
 from math import lgamma
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_native, with_clashing_columns
@@ -113,3 +115,43 @@ def test_the_job_applies_the_rules_to_every_page(spark, medium_data):
     assert all(
         recipe.URL_RULES.get(rule, verdict) == verdict for rule, verdict in tuples(result.select(["rule", "verdict"]))
     )
+
+
+def plain_posteriors(outcomes):
+    """The beta parameters of each host of three labels, worked out node by node from the root down."""
+
+    def pages(node):
+        return np.sum([counts for host, *counts in outcomes if f".{host}".endswith(node)], axis=0)
+
+    priors = {"": np.ones(2)}
+    for depth in (1, 2, 3):
+        nodes = {"".join(f".{label}" for label in host.split(".")[-depth:]) for host, *_ in outcomes}
+        parents = {node: re.sub(r"^\.\w+", "", node) for node in nodes}
+        siblings = {node: priors[parent] + pages(parent) - pages(node) for node, parent in parents.items()}
+        excess = room = 0
+        for node, shape in siblings.items():
+            bad, n, mean, doubt = pages(node)[0], pages(node).sum(), shape[0] / shape.sum(), 1 / (shape.sum() + 1)
+            if n > 1:
+                excess += ((bad - n * mean) ** 2 / (n * mean * (1 - mean)) - 1 - (n - 1) * doubt) / (n + 10)
+                room += (n - 1) * (1 - doubt) / (n + 10)
+        scatter = np.clip(excess / room, 1 / 1_001, 1 / 3)
+        for node, shape in siblings.items():
+            priors[node] = (1 / (scatter + (1 - scatter) / (shape.sum() + 1)) - 1) * shape / shape.sum()
+    return {host: priors[f".{host}"] + counts for host, *counts in outcomes}
+
+
+def test_posteriors_and_verdicts_equal_a_plain_computation(spark):
+    draw, outcomes = random.Random(4), []
+    for domain in (f"{name}.{suffix}" for name in "abcd" for suffix in ("example", "test", "invalid")):
+        share = draw.choice([0.05, 0.4, 0.95])
+        for site, n in enumerate(draw.choices([0, 1, 4, 40], k=5)):
+            n_bad = sum(draw.random() < share for _ in range(n))
+            outcomes.append((f"s{site}.{domain}", n_bad, n - n_bad))
+    posteriors = plain_posteriors(outcomes)
+    result = tuples(judge(spark, [f"http://{host}/" for host in posteriors], outcomes).drop("page_id", "path", "rule"))
+    for host, verdict, share, bound in result:
+        quantile = np.quantile(np.random.default_rng(0).beta(*posteriors[host], 100_000), 0.05)
+        assert share == pytest.approx(posteriors[host][0] / posteriors[host].sum())
+        assert bound == pytest.approx(quantile, abs=0.02)
+        assert (verdict == "block") == (quantile > 0.5) or abs(quantile - 0.5) < 0.02
+    assert {verdict for _, verdict, *_ in result} == {"allow", "block"}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -10,10 +12,15 @@ from pyspark.sql import functions as F
 
 from zvirka.llm.expressions import row_key
 from zvirka.operators.lookup import Lookup
+from zvirka.operators.ordering import rank_within
+from zvirka.scratch import materialize
 
 ROW_KEY = ("doc_id", "text_hash")
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Per session, the value that each running ``short_lived_shuffles`` block found. The last to end restores the first.
+_found, _switching = defaultdict(list), threading.Lock()
+
 
 def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that are ``kept`` in ``verdicts``, which has a row for each.
@@ -31,6 +38,18 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return kept.select("row.*")
 
 
+def number_draws(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``epoch``, which counts the rows of an id from 0, by the hash of their text.
+
+    A mixture draws a document in its first epochs, so this gives each draw its epoch back. Only repeated ids move.
+    """
+    texts = docs.select(*row_key(), "text")
+    repeated = Lookup(texts.groupBy("doc_id").count().where("count > 1").select("doc_id"), "doc_id")
+    copies = materialize(repeated.join(texts, "semi").withColumn("tie", F.monotonically_increasing_id()))
+    numbered = rank_within(copies, ["doc_id"], ["text_hash", "tie"], "epoch").drop("tie")
+    return numbered.union(repeated.join(texts, "anti").withColumn("epoch", F.lit(0))).drop("text_hash")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -39,9 +58,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each write as it ends, so that successive steps share the disk."""
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    with _switching:
+        _found[spark].append(spark.conf.get(SHUFFLE_CLEANUP))
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        with _switching:
+            spark.conf.set(SHUFFLE_CLEANUP, _found[spark].pop())
