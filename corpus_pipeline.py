@@ -2,6 +2,7 @@
 
 A stage takes the session, the documents and the folder of the input tables. All but the last return rows of their
 input unchanged, extra columns included. Any column may be null, rows may repeat, and an empty table stays empty.
+Every stage reads a text whole, however long it is, and none shortens one.
 """
 
 from __future__ import annotations
@@ -15,20 +16,24 @@ from pyspark.sql import functions as F
 from zvirka.llm import recipe
 from zvirka.llm.exact_dedup import exact_duplicates
 from zvirka.llm.expressions import whole_text, word_count
-from zvirka.llm.language_id import fit_language_identifier
+from zvirka.llm.language_id import SAMPLE_BYTES, fit_language_identifier
 from zvirka.llm.near_dedup import near_duplicates
-from zvirka.llm.rows import keep_rows
+from zvirka.llm.rows import keep_rows, number_draws
 from zvirka.llm.segmentation import sample_segmentations
 from zvirka.llm.tables import read_documents, tokenizer_file
 from zvirka.scratch import materialize_step
 
 
-def drop_unidentified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def drop_unidentified(
+    spark: SparkSession, docs: DataFrame, data_dir: str, sample_bytes: int = SAMPLE_BYTES
+) -> DataFrame:
     """Learn the languages that the documents are labelled with, and drop the texts that fit none or have no letter.
 
-    A document without a label is judged like any other.
+    A language is learned from ``sample_bytes`` of its texts. A document without a label is judged like any other, and
+    one that fits two languages equally by the alphabetically first. Null and empty texts go. Repeated rows stay or go
+    together.
     """
-    identified = fit_language_identifier(docs).identify(docs)
+    identified = fit_language_identifier(docs, sample_bytes=sample_bytes).identify(docs)
     return keep_rows(docs, identified.withColumn("kept", ~F.col("rejected")))
 
 
@@ -43,13 +48,21 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Draw the training mixture. A document comes once for each epoch that draws it; null names a leaf of its own."""
+    """Draw the training mixture. A document comes once for each epoch that draws it; null names a leaf of its own.
+
+    Null and empty texts cost no budget. Rows equal in id and text tie, and are drawn or left together. A text longer
+    than what is left of its leaf's budget ends that leaf's draws.
+    """
     return recipe.training_mixture(docs, word_count(whole_text())).documents()
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Sample distinct encodings of each row and check them by decoding. A null text is encoded as the empty one."""
-    return sample_segmentations(docs, tokenizer_file(recipe.PIECE_MODEL))
+    """Sample distinct encodings of each row and check them by decoding. A null text is encoded as the empty one.
+
+    Each draw of a document has its own ``epoch`` and seed, so ``doc_id``, ``epoch`` and ``sample`` are a unique key.
+    """
+    model, draw = tokenizer_file(recipe.PIECE_MODEL), F.struct("doc_id", "epoch")
+    return sample_segmentations(number_draws(docs), model, key=draw, carry=["epoch"])
 
 
 STAGES = [
