@@ -29,13 +29,30 @@ def test_groups_too_large_for_one_task_give_the_same_pairs(spark):
     check(spark, left_names, right_names, group_limit=10)
 
 
-def test_frequent_names_that_take_turns_are_settled_in_few_bounded_passes(spark, monkeypatch):
-    joins, ranges = (Mock(wraps=getattr(assignment, step)) for step in ("_unrivalled_pairs", "_serve_range"))
+def test_frequent_names_that_take_turns_are_settled_by_many_bounded_tasks_in_few_passes(spark, monkeypatch):
+    joins, ranges = (Mock(wraps=getattr(assignment, step)) for step in ("_unrivalled_pairs", "_serve_ranges"))
     monkeypatch.setattr(assignment, "_unrivalled_pairs", joins)
-    monkeypatch.setattr(assignment, "_serve_range", ranges)
+    monkeypatch.setattr(assignment, "_serve_ranges", ranges)
     lefts = [(i, ["ліцей а", "ліцей б"][i % 2]) for i in range(1_000)]
     rights = [(i, ["ліцей в", "ліцей г", "ліцей дд"][i % 3]) for i in range(1_000)]
     sides = (frame(spark, "id bigint, name string", rows) for rows in (lefts, rights))
-    assert_rows(assign_one_to_one(*sides, group_limit=1_000), greedy_assignment(lefts, rights))
+    assert_rows(assign_one_to_one(*sides, group_limit=100), greedy_assignment(lefts, rights))
     assert joins.call_count + ranges.call_count <= 8
-    assert max(call.args[0].count() for call in ranges.call_args_list) <= 1_000 / 3 + 1
+    tasks = [[n for _, n in call.args[0].groupBy("turn").count().collect()] for call in ranges.call_args_list]
+    assert len(tasks[0]) > 20 and max(map(max, tasks)) <= 100 / 3 + 1
+
+
+def test_wrong_guesses_in_a_tangled_group_are_put_right(spark):
+    chance = random.Random(17)
+    lefts, rights = ([(i, random_text(chance, "абв", 4, 4) + end) for i in range(60)] for end in "гд")
+    rows = [(*row, is_left) for side, is_left in ((lefts, True), (rights, False)) for row in side]
+    near = {(a, b, 1) for _, a in lefts for _, b in rights if sum(x != y for x, y in zip(a, b)) <= 2}
+    free = frame(spark, "id bigint, name string, is_left boolean", rows)
+    edges = frame(spark, "left_name string, right_name string, distance int", near)
+    items = free.unionByName(edges.selectExpr("*", "left_name AS name"), allowMissingColumns=True)
+    expected = {}
+    for left_id, a in lefts:
+        options = (right_id for right_id, b in rights if (a, b, 1) in near and right_id not in expected.values())
+        expected[left_id] = next(options, None)
+    pairs = assignment._settle_by_ranges(items.selectExpr("*", "0 AS component"), 1, range_size=150)
+    assert_rows(pairs.select("left_id", "right_id"), [pair for pair in expected.items() if pair[1] is not None])

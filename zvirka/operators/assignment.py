@@ -8,23 +8,26 @@ interchangeable and get used up in id order, so the work is done on names with q
 * The remaining names fall into groups that compete for each other. A group of bounded size is settled in one task.
 * A larger group is worn down by joins that accept the pairs which no rival can take away. With one very frequent
   name on each side that takes a few passes, whatever their size.
-* Where several frequent names take turns, such joins accept little. The group is then served range by range of left
-  ids, with one cursor per right name. A pass settles a whole range, of bounded size, in every group.
+* Where several frequent names take turns, such joins accept little. The left rows are then cut into ranges of ids,
+  and many ranges are served at once, each from a guess of how many rows of each right name the earlier ones will take.
+  What they did take is the next guess. The ranges before the first wrong guess are final, which is at least one a pass.
 """
 
 import heapq
+import itertools
 from collections import defaultdict, deque
+from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zvirka.operators.components import connected_components
 from zvirka.operators.near_pairs import near_pairs
 from zvirka.operators.ordering import rank_within, total_before
 from zvirka.operators.skew import lookup_join
-from zvirka.scratch import materialize, new_folder
+from zvirka.scratch import materialize, materialize_all, new_folder
 from zvirka.sources.batches import BatchTable
 from zvirka.workers import ship_by_value
 
@@ -100,50 +103,85 @@ def _settle_in_tasks(items: DataFrame) -> DataFrame:
 
 
 def _settle_by_ranges(items: DataFrame, max_distance: int, range_size: int) -> DataFrame:
-    """Serve the left rows of each ``component`` in id order, a range per pass, at each distance in turn.
+    """Serve the left rows of each ``component`` in id order, range by range, at each distance in turn.
 
     A left row brings itself to its task and, for each partner name, at most one edge and one right row. The ranges
     are cut so that this comes to about ``range_size`` items.
     """
     spark = items.sparkSession
-    accepted, n_passes = BatchTable(spark, new_folder(spark, "pairs"), _PAIRS), 0
-    rights = rank_within(items.where("NOT is_left").selectExpr("name AS right_name", "id"), ["right_name"], ["id"])
-    rights = materialize(rights.sortWithinPartitions("rank"))
-    cursors = materialize(rights.groupBy("right_name").agg(F.expr("0L AS n_used"), F.count("*").alias("n_rows")))
+    accepted, passes = BatchTable(spark, new_folder(spark, "pairs"), _PAIRS), itertools.count()
+    free = items.where("id IS NOT NULL").select("component", "name", "id", "is_left")
+    edges = items.where("id IS NULL").select("component", "name", "left_name", "right_name", "distance")
     for distance in range(1, max_distance + 1):
-        edges = items.where(F.col("distance") == distance).select("component", "name", "right_name", "distance")
-        lefts = items.where("is_left").join(accepted.read().selectExpr("left_id AS id"), "id", "anti")
-        costs = edges.groupBy("name").agg(F.expr("1 + 2 * count(*) AS cost"))
-        queue = lookup_join(materialize(lefts.select("component", "name", "id")), costs, "name")
-        queue = total_before(queue, ["component"], ["id"], "cost", "spent")
+        if distance > 1:
+            free, edges = _remove_pairs(free, edges, accepted.read())
+        pooled, rights = _pool_twins(edges.where(F.col("distance") == distance), free.where("NOT is_left"))
+        costs = pooled.groupBy("name").agg(F.expr("1 + 2 * count(*) AS cost"))
+        queue = total_before(lookup_join(free.where("is_left"), costs, "name"), ["component"], ["id"], "cost", "spent")
         queue = materialize(queue.selectExpr("component", "name", "id", f"spent DIV {range_size} AS turn"))
-        demands = materialize(queue.groupBy("turn", "name").count().join(edges, "name"))
-        turn = -1
-        while True:
-            wanted = demands.where(F.col("turn") > turn).join(cursors.where("n_used < n_rows"), "right_name")
-            turn = wanted.agg(F.min("turn")).first()[0]
-            if turn is None:
-                break
-            is_due = F.col("turn") == turn
-            pairs = accepted.write(n_passes, _serve_range(queue.where(is_due), wanted.where(is_due), rights))
-            moved = cursors.join(pairs.groupBy("right_name").count(), "right_name", "left")
-            cursors = materialize(moved.selectExpr("right_name", "n_used + coalesce(count, 0) AS n_used", "n_rows"))
-            n_passes += 1
+        for pairs in _final_ranges(queue, pooled, rights):
+            accepted.write(next(passes), pairs)
     return accepted.read()
 
 
-def _serve_range(lefts: DataFrame, wanted: DataFrame, rights: DataFrame) -> DataFrame:
-    """Each right name offers, from its cursor on, as many rows as the left rows of the range could take."""
+def _pool_twins(edges: DataFrame, rights: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Let one right name stand for all that have the same partners, and ``rank`` their rows as one queue.
+
+    Their rows go in id order whichever name they bear, and how many a range takes of them together is easy to guess.
+    """
+    partners = edges.groupBy("right_name").agg(F.sort_array(F.collect_list("name")).alias("partners"))
+    pools = materialize(partners.selectExpr("right_name", "min(right_name) OVER (PARTITION BY partners) AS pool"))
+    rows = lookup_join(rights, pools, {"name": "right_name"}).selectExpr("pool AS right_name", "id")
+    ranked = rank_within(rows, ["right_name"], ["id"]).sortWithinPartitions("rank")
+    return materialize_all(edges.join(pools.where("right_name = pool"), "right_name", "semi"), ranked)
+
+
+def _final_ranges(queue: DataFrame, edges: DataFrame, rights: DataFrame) -> Iterator[DataFrame]:
+    """The pairs that each pass makes final. A pass serves as many ranges, or turns, as can keep the cluster busy."""
+    at_once = 4 * int(queue.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    demands = materialize(queue.groupBy("turn", "name").count().join(edges, "name"))
+    wants = demands.groupBy("component", "turn", "right_name").agg(F.sum("count").alias("n_wanted"))
+    cursors = rights.groupBy("right_name").agg(F.expr("0L AS n_used"), F.count("*").alias("n_rows"))
+    wants, cursors = materialize_all(wants, cursors)
+    taken, first = wants.selectExpr("turn", "right_name", "0L AS n_taken").limit(0), 0
+    earlier = Window.partitionBy("right_name").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.least(F.col("n_used") + F.coalesce(F.sum("n_taken").over(earlier), F.lit(0)), "n_rows")
+    while True:
+        waiting = wants.where(F.col("turn") >= first).join(cursors.where("n_used < n_rows"), "right_name")
+        first = waiting.agg(F.min("turn")).first()[0]
+        if first is None:
+            return
+        is_due = F.col("turn").between(first, first + at_once - 1)
+        guessed = waiting.where(is_due).join(taken, ["turn", "right_name"], "left").withColumn("start", start)
+        guessed = materialize(guessed.drop("n_taken"))
+        pairs = materialize(_serve_ranges(queue.where(is_due), demands.where(is_due), guessed, rights))
+        taken = pairs.groupBy("turn", "right_name").agg(F.count("*").alias("n_taken"))
+        checked = guessed.join(taken, ["turn", "right_name"], "left").withColumn("true_start", start)
+        first_wrong = checked.where("start != true_start").agg(F.min("turn")).first()[0]
+        first = first + at_once if first_wrong is None else first_wrong
+        final = pairs.where(F.col("turn") < first)
+        yield final
+        moved = cursors.join(final.groupBy("right_name").count(), "right_name", "left")
+        cursors = materialize(moved.selectExpr("right_name", "n_used + coalesce(count, 0) AS n_used", "n_rows"))
+
+
+def _serve_ranges(lefts: DataFrame, edges: DataFrame, guessed: DataFrame, rights: DataFrame) -> DataFrame:
+    """To each range, a right name offers from its guessed ``start`` on as many rows as the range could take."""
+    stretches = guessed.where("start < n_rows").withColumn("last", F.expr("least(start + n_wanted, n_rows) - 1"))
+    in_reach = rights.where(F.col("rank").between(*stretches.agg(F.min("start"), F.max("last")).first()))
     offered = (
-        wanted.groupBy("component", "right_name", "n_used", "n_rows")
-        .agg(F.expr("least(n_used + sum(count), n_rows) - 1 AS last"))
-        .selectExpr("component", "right_name", "explode(sequence(n_used, last)) AS rank")
-        .join(rights, ["right_name", "rank"])
-        .selectExpr("component", "id", "right_name AS name")
+        stretches.selectExpr("component", "turn", "right_name", "explode(sequence(start, last)) AS rank")
+        .join(in_reach.hint("merge"), ["right_name", "rank"])
+        .selectExpr("component", "turn", "id", "right_name AS name")
     )
     rows = lefts.select(offered.columns).union(offered)
-    items = rows.unionByName(wanted.select("component", "name", "right_name", "distance"), allowMissingColumns=True)
-    return items.groupBy("component").applyInArrow(_serve_in_order, _PAIRS)
+    items = rows.unionByName(edges.drop("left_name", "count"), allowMissingColumns=True)
+    return items.groupBy("component", "turn").applyInArrow(_serve_range, f"{_PAIRS}, turn bigint")
+
+
+def _serve_range(items: pa.Table) -> pa.Table:
+    pairs = _serve_in_order(items)
+    return pairs.append_column("turn", pa.repeat(items["turn"][0], pairs.num_rows))
 
 
 def _serve_in_order(items: pa.Table) -> pa.Table:
