@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import assert_rows, deliver, written
 from zvirka import cli
-from zvirka.plans import blind_spots, link_quality, mobility, near_scores, scores
+from zvirka.plans import blind_spots, link_quality, mobility, near_scores, payroll, scores
 from zvirka.plans.explore import matches, values
 from zvirka.sources.tables import ADMISSION_SCORES, EXAM_SCORES, SchemaError
 
@@ -134,3 +134,19 @@ def test_mobility_from_the_files_of_the_extract(spark, tmp_path):
     (tmp_path / "short.csv").write_text("outid,regname\n1,x\n")
     with pytest.raises(SchemaError, match="lacks ukrball100"):
         mobility.mobility_from_extract(spark, data_dir, str(tmp_path / "short.csv"))
+
+
+def test_donors_are_traced_by_initials_and_word_order(spark, tmp_path):
+    staff = ["Коваль Іван Петрович", "Коваль Ігор Павлович", "Бондар О.М.", "Ткач Ольга Ольга", "Гончар Ян Янович"]
+    donors = ["Коваль І. П.", "Бондар Олена\u00a0Миколаївна", "Ольга Ткач Ольга", "Ольга Ткач Ткач", "Гончар Ян Янови"]
+    deliver(tmp_path, "expenses", [{"name": name} for name in staff])
+    data_dir = deliver(tmp_path, "donations", [{"name": name} for name in [*donors, donors[0], "Коваль Інна Павлівна"]])
+    assert_rows(
+        payroll.donor_initials_linkage(spark, data_dir),
+        [
+            ("коваль і  п", "коваль іван петрович", "initials", 2, 2, 0),
+            ("коваль і  п", "коваль ігор павлович", "initials", 2, 2, 0),
+            ("бондар олена\u00a0миколаївна", "бондар о м", "initials", 1, 1, 0),
+            ("ольга ткач ольга", "ткач ольга ольга", "same_words", 1, 1, 0),
+        ],
+    )

@@ -1,8 +1,12 @@
 """Loading deliveries whose columns nobody has declared. All names here are made up for the tests."""
 
-from tests.support import assert_rows, deliver, written
+import json
+
+from tests.support import assert_rows, deliver, physical_plan, tuples, written
 from tests.workbooks import row, workbook
+from zvirka.operators.wide import MAX_COLUMNS
 from zvirka.plans import ingest
+from zvirka.sources import xlsx
 
 
 def test_extra_columns_and_unknown_datasets_are_loaded(spark, tmp_path):
@@ -89,3 +93,46 @@ def test_every_leaf_of_an_answer_is_kept(spark, tmp_path):
     ]
     reasons = {entry["response_id"]: entry["reason"] for entry in written(tmp_path / "out/quarantine")}
     assert reasons == {3: "not valid JSON", 4: "not valid JSON", 5: "not an array", 6: "no body"}
+
+
+def test_twenty_thousand_different_members_are_loaded_without_loss(spark, tmp_path):
+    items = [{"id": n, "extra": {f"m{100 * n + k}": k for k in range(100)}} for n in range(200)]
+    data_dir = deliver(tmp_path, "registry_responses", [{"body": json.dumps(items)}])
+    assert ingest.json_flatten_undeclared(spark, data_dir, str(tmp_path / "out")).count() == 20_200
+    flat = sorted(written(tmp_path / "out/flat_items"), key=lambda row: row["id"])
+    assert len(flat[0]) == 2 + MAX_COLUMNS + 1
+    for item, found in zip(items, flat, strict=True):
+        in_columns = {name[6:]: value for name, value in found.items() if name[:6] == "extra_" and value is not None}
+        in_map = {path.removeprefix("extra."): int(value) for path, (value,) in found["other_fields"]}
+        assert not in_columns.keys() & in_map.keys() and in_columns | in_map == item["extra"]
+
+
+def test_the_rarest_columns_of_exports_and_sheets_share_a_map(spark, tmp_path):
+    deliver(tmp_path, "csv_files", [{"dataset": "grants", "content": text} for text in ("A,b\n01,2", "b\n3")])
+    grants = ingest.csv_scan_inferred(spark, str(tmp_path), dataset="grants", max_columns=1)
+    assert_rows(grants, [(1, 2, [("a", "01")]), (2, 3, [])])
+    sheet = row(1, "a", "b") + row(2, 1.5, 2) + row(3, None, 3)
+    data_dir = deliver(tmp_path, "workbooks", [{"ledger": "loans", "content": workbook({"first": sheet})}])
+    ingest.xlsx_load_undeclared(spark, data_dir, str(tmp_path / "out"), max_columns=1)
+    assert_rows(spark.read.parquet(str(tmp_path / "out/loans")), [(1, 2, 2.0, [("a", "1.5")]), (1, 3, 3.0, [])])
+
+
+def test_every_heading_of_every_ledger_gets_a_column_even_without_a_value(spark, tmp_path):
+    headings = row(1, "name", "remark", "amount")
+    sheets = {"filled": headings + row(2, "Іва", None, 5)} | {f"bare {n}": headings for n in range(100)}
+    books = [{"ledger": ledger, "content": workbook({"first": sheet})} for ledger, sheet in sheets.items()]
+    assert ingest.xlsx_load_undeclared(spark, deliver(tmp_path, "workbooks", books), str(tmp_path)).count() == 2
+    assert written(tmp_path / "filled") == [dict(workbook_id=1, sheet_row=2, name="Іва", remark=None, amount=5.0)]
+    bare = spark.read.parquet(str(tmp_path / "bare_99"))
+    assert bare.isEmpty() and bare.dtypes[2:] == [("name", "string"), ("remark", "string"), ("amount", "string")]
+    assert len(written(tmp_path / "headings")) == 3 * len(sheets)
+
+
+def test_shared_strings_that_a_task_cannot_hold_are_joined_to_the_same_cells(spark, small_data, monkeypatch):
+    loads = ingest.xlsx_scan, ingest.xlsx_load_undeclared
+    held = [tuples(job(spark, small_data)) for job in loads]
+    monkeypatch.setattr(xlsx, "HELD_STRING_BYTES", 400)
+    for job, expected in zip(loads, held):
+        joined = job(spark, small_data)
+        assert_rows(joined, expected)
+    assert "shared_text" in physical_plan(joined)

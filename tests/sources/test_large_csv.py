@@ -162,7 +162,8 @@ def test_types_nulls_and_the_quarantine(spark, tmp_path):
 
 
 def test_pins_keep_leading_zeros_and_report_what_does_not_fit(spark, tmp_path):
-    (tmp_path / "codes.csv").write_text("Code,day,n\n00123456,2018-02-03,\t007\n123456,2018,NA\n 01 ,2018-02-30,\n,NA,8")
+    content = "Code,day,n\n00123456,2018-02-03,\t007\n123456,2018,NA\n 01 ,2018-02-30,\n,NA,8"
+    (tmp_path / "codes.csv").write_text(content)
     main(["load_csv_file", str(tmp_path / "codes.csv"), str(tmp_path), "--types", '{"code": "string", "day": "date"}'])
     rows = [("00123456", date(2018, 2, 3), 7), ("123456", None, None), ("01", None, None), (None, None, 8)]
     assert_rows(spark.read.parquet(str(tmp_path / "records")), rows)

@@ -21,9 +21,9 @@ def reordered_or_abbreviated(left: DataFrame, right: DataFrame, left_name: str,
     A name is filed under at most three keys, and two names share a key only if they match. In particular, the many
     people with one surname and the same initials are never paired with each other.
     """
-    lefts, rights = materialize_all(_filed(left, left_name, "left", "right"), _filed(right, right_name, "right", "left"))
+    sides = materialize_all(_filed(left, left_name, "left", "right"), _filed(right, right_name, "right", "left"))
     rule = F.expr("if(any(form = 'sorted'), 'same_words', 'initials') AS rule")
-    return spread_join(lefts, rights, ["form", "key"]).groupBy(column(left_name), column(right_name)).agg(rule)
+    return spread_join(*sides, ["form", "key"]).groupBy(column(left_name), column(right_name)).agg(rule)
 
 
 def _filed(names: DataFrame, name: str, side: str, other: str) -> DataFrame:

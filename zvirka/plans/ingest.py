@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from zvirka.concurrency import side_by_side
 from zvirka.operators.columns import stack_tables, unique_names
 from zvirka.operators.profile import exact_column_figures
+from zvirka.operators.wide import MAX_COLUMNS
+from zvirka.scratch import materialize
 from zvirka.sources.csv import CsvExports, Layout, trimmed, verbatim
 from zvirka.sources.deliveries import (
     CSV_LAYOUTS,
@@ -24,12 +27,12 @@ from zvirka.sources.deliveries import (
 from zvirka.sources.files import matching_paths
 from zvirka.sources.json_leaves import find_leaves
 from zvirka.sources.large_csv import load_large_csv, load_large_csvs
-from zvirka.sources.sinks import write_tables
+from zvirka.sources.sinks import output_folder, write_table, write_tables
 from zvirka.sources.tables import SCHEMAS, read_table
 from zvirka.sources.xlsx import cells_as_table, read_cells
 
-# The most ledgers that get a table each.
-MAX_LEDGERS = 100
+# So many ledgers have their tables written at the same time.
+LEDGERS_AT_ONCE = 16
 
 
 def _load(exports: CsvExports, dataset: str, out_dir: str | None) -> DataFrame:
@@ -64,14 +67,19 @@ def csv_scan_typed(
 
 
 def csv_scan_inferred(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, dataset: str = "institutions"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    dataset: str = "institutions",
+    max_columns: int = MAX_COLUMNS,
 ) -> DataFrame:
     """Load a dataset's exports into a table of its name, with every column that they hold, typed by its values.
 
     The dataset need not be a known one. Files of a known one are still rejected if they lack one of its columns.
+    Beyond ``max_columns``, the rarest columns share the map ``other_fields``.
     """
     exports = read_exports(spark, data_dir, dataset, layouts={dataset: CSV_LAYOUTS.get(dataset, Layout({}))})
-    tables = {dataset: exports.inferred_records(dataset), "quarantine": exports.quarantine()}
+    tables = {dataset: exports.inferred_records(dataset, max_columns), "quarantine": exports.quarantine()}
     return write_tables(tables, out_dir)[dataset]
 
 
@@ -147,33 +155,47 @@ def json_scan_flatten(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def xlsx_load_undeclared(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, sheet: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    sheet: str | None = None,
+    max_columns: int = MAX_COLUMNS,
 ) -> DataFrame:
     """Load a sheet of every workbook with whatever headings it has, and return its filled cells.
 
-    ``sheet`` names the sheet to read in place of each ledger's usual one. Writes one table per ledger, with a column
-    for every heading found.
+    ``sheet`` names the sheet to read in place of each ledger's usual one. Writes the ``headings`` of all workbooks and
+    one table per ledger, with a column for every heading found, filled or not. Beyond ``max_columns``, the rarest share
+    the map ``other_fields``.
     """
-    workbooks = read_table(spark, data_dir, "workbooks")
-    ledgers = [ledger for ledger, in workbooks.select("ledger").distinct().orderBy("ledger").head(MAX_LEDGERS + 1)]
-    if len(ledgers) > MAX_LEDGERS:
-        raise ValueError(f"the workbooks belong to more than {MAX_LEDGERS} ledgers")
+    workbooks, folder = read_table(spark, data_dir, "workbooks"), output_folder(spark, out_dir)
     wanted = F.lit(sheet) if sheet else F.when(F.col("ledger") == "expenses", EXPENSES_SHEET)
     sheets = read_cells(workbooks.select("workbook_id", "ledger", "content", wanted.alias("sheet")))
-    plain = (re.sub(r"\W+", "_", ledger or "").strip("_") or "unnamed" for ledger in ledgers)
-    names = unique_names(plain, taken=["quarantine"])
-    tables = {
-        name: cells_as_table(sheets.rows.where(F.col("ledger").eqNullSafe(ledger)), ["workbook_id"])
-        for name, ledger in zip(names, ledgers, strict=True)
-    }
-    write_tables({**tables, "quarantine": sheets.quarantine}, out_dir)
+    reports = write_tables({"headings": sheets.headings, "quarantine": sheets.quarantine}, folder)
+    ledgers = [ledger for ledger, in workbooks.select("ledger").distinct().orderBy("ledger").collect()]
+    cells = sheets.rows.drop("column_type")
+    if len(ledgers) > LEDGERS_AT_ONCE:
+        # In this order, the scan for one ledger skips the cells of the others.
+        cells = materialize(cells.orderBy("ledger", "workbook_id"))
+
+    def write_ledger(name: str, ledger: str | None) -> None:
+        own = (table.where(F.col("ledger").eqNullSafe(ledger)) for table in (cells, reports["headings"]))
+        write_table(cells_as_table(*own, ["workbook_id"], max_columns), f"{folder}/{name}")
+
+    names = unique_names((re.sub(r"\W+", "_", ledger or "").strip("_") or "unnamed" for ledger in ledgers), reports)
+    for some in batched(zip(names, ledgers, strict=True), LEDGERS_AT_ONCE):
+        side_by_side(spark, {name: partial(write_ledger, name, ledger) for name, ledger in some})
     return sheets.rows.select(
         "workbook_id", "sheet_name", "sheet_row", "column_no", "heading", "column_type", "text_value", "number_value"
     )
 
 
-def json_flatten_undeclared(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Flatten the saved answers with whatever members they have into ``flat_items``, and return a row per leaf."""
+def json_flatten_undeclared(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_columns: int = MAX_COLUMNS
+) -> DataFrame:
+    """Flatten the saved answers with whatever members they have into ``flat_items``, and return a row per leaf.
+
+    Beyond ``max_columns``, the rarest leaves share the map ``other_fields``.
+    """
     leaves = find_leaves(read_table(spark, data_dir, "registry_responses").drop("fetched_at"))
-    write_tables({"flat_items": leaves.wide(), "quarantine": leaves.quarantine}, out_dir)
+    write_tables({"flat_items": leaves.wide(max_columns), "quarantine": leaves.quarantine}, out_dir)
     return leaves.long()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from zvirka.functions.logic import column, literal
 from zvirka.functions.numbers import parse_double, parse_whole
 from zvirka.functions.text import trim_space
-from zvirka.operators.columns import found_columns, unique_names
+from zvirka.operators.wide import MAX_COLUMNS, cell, choose_layout
 from zvirka.scratch import materialize
 from zvirka.sources.tables import SchemaError, ddl
 
@@ -131,28 +131,34 @@ class CsvExports:
             F.expr("count_if(leading_zero) AS n_leading_zeros"),
         )
 
-    def inferred_records(self, dataset: str) -> DataFrame:
+    def inferred_records(self, dataset: str, max_columns: int = MAX_COLUMNS) -> DataFrame:
         """``records`` with a column for every name, case aside, in any accepted header, typed by all its values.
 
-        A record has null in the columns that its file lacks.
+        A record has null in the columns that its file lacks. Beyond ``max_columns``, the rarest columns are in the map
+        ``other_fields``, as written and under their lower-case names. A name that a header repeats gets a number.
         """
         earlier = "size(filter(slice(header, 1, place), other -> lower(other) = lower(name)))"
-        numbered = f"transform(header, (name, place) -> concat_ws('_', name, nullif({earlier} + 1, 1)))"
+        # No name in a header is expected to hold the unit separator, so a numbered name equals no other.
+        numbered = f"transform(header, (name, place) -> concat_ws(char(31), name, nullif({earlier} + 1, 1)))"
         has_repeats = "size(array_distinct(transform(header, name -> lower(name)))) < size(header)"
         lines = self.lines.where((F.col("dataset") == dataset) & F.col("reason").isNull())
         lines = lines.withColumn("header", F.expr(f"if({has_repeats}, {numbered}, header)"))
-        cells = lines.selectExpr("fields", "posexplode(header) AS (place, name)")
-        cells = cells.withColumn("field", F.expr("fields[place]"))
-        rank = F.max(F.when(F.col("field").isNotNull(), type_rank(F.col("field")))).alias("rank")
-        described = cells.groupBy(F.lower("name").alias("key")).agg(F.min("place"), F.max("name").alias("name"), rank)
-        found = sorted(found_columns(described), key=lambda row: (row["min(place)"], row.key))
-
-        keyed = lines.where("record_no IS NOT NULL").withColumn("keys", F.transform("header", F.lower))
-        values = (
-            typed_value(F.get("fields", F.array_position("keys", row.key) - 1), type_of_rank(row.rank))
-            for row in found
+        cells = lines.selectExpr("posexplode(arrays_zip(header, coalesce(fields, array()))) AS (place, cell)")
+        cells, text = cells.select("place", "cell.*").toDF("place", "name", "text"), F.col("text")
+        described = cells.groupBy(F.lower("name").alias("field")).agg(
+            F.min("place").alias("place"),
+            F.max("name").alias("name"),
+            F.max(F.when(text.isNotNull(), type_rank(text))).alias("rank"),
+            F.count(text).alias("n_filled"),
         )
-        return keyed.select("file_id", *values).toDF("file_id", *unique_names([row.name for row in found], ["file_id"]))
+        layout = choose_layout(described, ["place", "field"], max_columns)
+
+        by_name = F.map_from_arrays(F.transform("header", F.lower), "fields")
+        columns = [
+            (row.name.replace("\x1f", "_"), typed_value(F.expr(cell(row.field)), type_of_rank(row.rank)))
+            for row in layout.fields
+        ]
+        return layout.table(lines.where("record_no IS NOT NULL").withColumn("cells", by_name), ["file_id"], columns)
 
     def _accepted(self) -> DataFrame:
         return self.lines.where("record_no IS NOT NULL AND reason IS NULL")

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from zvirka.functions.numbers import WHOLE_NUMBER, parse_whole
-from zvirka.operators.columns import found_columns, unique_names
 from zvirka.operators.row_streams import stream_rows
+from zvirka.operators.wide import MAX_COLUMNS, cell, choose_layout
 from zvirka.scratch import materialize
 from zvirka.workers import ship_by_value
 
@@ -24,19 +24,23 @@ _LEAF = "path: string, value_type: string, value: string, field: string, in_list
 
 @dataclass(frozen=True)
 class JsonLeaves:
-    """``items`` has ``item_no`` and ``leaves`` for each object in a good answer, ``quarantine`` the other answers."""
+    """``items`` has a row for each object in a good answer, and ``quarantine`` the other answers.
+
+    An object has its ``item_no``, its ``leaves``, and their values by field in the map ``cells``.
+    """
 
     items: DataFrame
     quarantine: DataFrame
 
     def long(self) -> DataFrame:
         """A row per string, number or boolean, with its ``path`` such as ``a.b[1]``, ``value_type`` and ``value``."""
-        return self.items.select("*", F.inline("leaves")).drop("leaves", "field", "in_list")
+        return self.items.select("*", F.inline("leaves")).drop("leaves", "cells", "field", "in_list")
 
-    def wide(self) -> DataFrame:
+    def wide(self, max_columns: int = MAX_COLUMNS) -> DataFrame:
         """A row per object and a column per leaf, ``a.b`` as ``a_b``, of the narrowest type that loses nothing.
 
         A leaf that lies in an inner array anywhere becomes a list of its values in the order in which they stand.
+        Beyond ``max_columns``, the rarest leaves are in the map ``other_fields``, as lists of text under ``a.b``.
         """
         is_long_integer = F.col("value").rlike(WHOLE_NUMBER) & parse_whole(F.col("value")).isNull()
         kind = (
@@ -45,17 +49,16 @@ class JsonLeaves:
             .when(F.every(F.col("value").rlike(WHOLE_NUMBER)), "bigint")
             .otherwise("double")
         )
-        described = self.items.select(F.inline("leaves")).groupBy("field").agg(kind.alias("kind"), F.some("in_list"))
-        fields = sorted(found_columns(described))
+        figures = kind.alias("kind"), F.some("in_list").alias("in_list"), F.count("*").alias("n_filled")
+        described = self.items.select(F.inline("leaves")).groupBy("field").agg(*figures)
+        layout = choose_layout(described, ["field"], max_columns)
 
-        def value(field: Row) -> Column:
-            name, kind, in_list = field
-            values = F.filter("leaves", lambda leaf: leaf["field"] == name)["value"].cast(f"array<{kind}>")
-            return values if in_list else F.get(values, 0)
+        def value(row: Row) -> Column:
+            values = f"cast({cell(row.field)} AS array<{row.kind}>)"
+            return F.expr(f"coalesce({values}, array())" if row.in_list else f"get({values}, 0)")
 
-        key = self.items.drop("leaves").columns
-        names = unique_names([row.field.replace(".", "_") for row in fields], key)
-        return self.items.select(*key, *map(value, fields)).toDF(*key, *names)
+        columns = [(row.field.replace(".", "_"), value(row)) for row in layout.fields]
+        return layout.table(self.items, self.items.drop("leaves", "cells").columns, columns)
 
 
 def find_leaves(answers: DataFrame) -> JsonLeaves:
@@ -64,11 +67,12 @@ def find_leaves(answers: DataFrame) -> JsonLeaves:
     Only a complete, valid array is good, and ``item_no`` counts its elements from 1. Nulls are no leaves.
     """
     carried = answers.drop("body")
-    schema = f"{carried.schema.toDDL()}, item_no int, leaves array<struct<{_LEAF}>>, reason string, body string"
+    item = f"item_no int, leaves array<struct<{_LEAF}>>, cells map<string, array<string>>"
+    schema = f"{carried.schema.toDDL()}, {item}, reason string, body string"
     walked = materialize(stream_rows(answers.select(*carried.columns, F.make_valid_utf8("body")), _walk_bodies, schema))
     return JsonLeaves(
         walked.where("reason IS NULL").drop("reason", "body"),
-        walked.where("reason IS NOT NULL").drop("item_no", "leaves"),
+        walked.where("reason IS NOT NULL").drop("item_no", "leaves", "cells"),
     )
 
 
@@ -89,11 +93,14 @@ def _walk_bodies(answers: Iterator[tuple]) -> Iterator[tuple]:
         except (ValueError, RecursionError):
             reason = "no body" if body is None else "not valid JSON"
         if reason:
-            yield *carried, None, None, reason, body
+            yield *carried, None, None, None, reason, body
             continue
         for number, item in enumerate(items, 1):
             if isinstance(item, dict):
-                yield *carried, number, list({leaf[0]: leaf for leaf in _leaves(item)}.values()), None, None
+                leaves, cells = list({leaf[0]: leaf for leaf in _leaves(item)}.values()), {}
+                for _, _, value, field, _ in leaves:
+                    cells.setdefault(field, []).append(value)
+                yield *carried, number, leaves, cells, None, None
 
 
 def _leaves(item: dict) -> Iterator[tuple]:

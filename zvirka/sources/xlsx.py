@@ -2,6 +2,9 @@
 
 Spark has no source for them. A workbook is a zip archive of XML parts and cannot be split, so each is unpacked by
 the task that holds it, and its rows stream out in batches.
+
+Most text cells only give a number in the workbook's list of shared strings, which unpacked can be far larger than the
+file. A task holds the head of that list. The rest streams out as a table of its own and is joined to the cells.
 """
 
 import io
@@ -11,21 +14,29 @@ import zipfile
 import zlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from xml.etree import ElementTree
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from zvirka.functions.numbers import number_to_text
-from zvirka.operators.columns import MAX_COLUMNS, found_columns, unique_names
+from zvirka.functions.text import trim_space
+from zvirka.operators.columns import unique_names
+from zvirka.operators.joins import equi_join
 from zvirka.operators.row_streams import stream_rows
+from zvirka.operators.wide import MAX_COLUMNS, cell, choose_layout
 from zvirka.scratch import materialize
 from zvirka.sources.tables import ddl
 from zvirka.workers import ship_by_value
 
 ship_by_value(__name__)
 
+# The memory that a task gives to the shared strings of a workbook. It decides only where a cell gets its text.
+HELD_STRING_BYTES = 32 * 2**20
+# The columns that the format allows in a sheet.
+SHEET_COLUMNS = 16_384
+
 # What a truncated, encrypted or inconsistent archive can raise while it is read.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -37,7 +48,7 @@ _DAMAGE = (
     ValueError,
     RuntimeError,
 )
-_ROWS = {"sheet_row": "int", "cells": "array<struct<text: string, is_number: boolean>>"}
+_ROWS = {"sheet_row": "int", "cells": "array<struct<text: string, is_number: boolean, string_no: int>>"}
 _CELLS = {
     "sheet_name": "string",
     "sheet_row": "int",
@@ -46,7 +57,13 @@ _CELLS = {
     "field": "string",
     "text_value": "string",
     "number_value": "double",
+    "string_no": "int",
 }
+# Beside the sheet, a workbook gives its strings that are not held, or why it is rejected and whether that came late.
+_ASIDE = {"shared_no": "int", "shared_text": "string", "reason": "string", "is_late": "boolean"}
+
+# A cell's text, whether that is a number, and the number of its shared string in place of a text that is not held.
+Cell = tuple[str | None, bool, int | None]
 
 
 @dataclass(frozen=True)
@@ -57,6 +74,13 @@ class Sheets:
     quarantine: DataFrame
 
 
+@dataclass(frozen=True)
+class SheetCells(Sheets):
+    """``headings`` has the ``column_no``, ``heading`` and ``field`` of each heading, with or without cells below it."""
+
+    headings: DataFrame
+
+
 class _Unsuitable(Exception):
     """The workbook can be read, but lacks what is asked of it."""
 
@@ -68,89 +92,182 @@ def read_sheets(workbooks: DataFrame) -> Sheets:
     columns are wanted. Each ``sheet_row`` has its ``cells`` in that order, as structs of ``text`` and ``is_number``, or
     null where a cell is skipped. A workbook that is damaged anywhere, or lacks the sheet or a heading, gives no rows.
     """
-    return _read(workbooks, ["content", "sheet", "headings"], _named_columns, _ROWS)
-
-
-def read_cells(workbooks: DataFrame) -> Sheets:
+    sheets, strings = _read(workbooks, ["content", "sheet", "headings"], _named_columns, _ROWS)
+    if strings is None:
+        return sheets
+    on, is_waiting = strings.columns[:-1], F.exists("cells", lambda cell: cell["string_no"].isNotNull())
+    cells = sheets.rows.where(is_waiting).select("*", F.posexplode("cells").alias("place", "cell")).drop("cells")
+    filled = (
+        equi_join(cells.withColumn("string_no", F.col("cell.string_no")), strings, on, "left")
+        .withColumn("cell", F.col("cell").withField("text", F.coalesce("cell.text", "shared_text")))
+        .groupBy(sheets.rows.drop("cells").columns)
+        .agg(F.expr("sort_array(collect_list(struct(place, cell))).cell"))
+    )
+    return Sheets(sheets.rows.where(~is_waiting).union(filled), sheets.quarantine)
+
+
+def read_cells(workbooks: DataFrame) -> SheetCells:
     """``read_sheets`` without ``headings``: the first row with a filled cell has them, and every cell below is a row.
 
     A cell has its ``sheet_name``, ``sheet_row`` and ``column_no``, a trimmed ``text_value`` or a ``number_value``, and
     its column's ``heading``, ``column_type`` and ``field``, a name that no other column of the sheet has.
     """
-    sheets = _read(workbooks, ["content", "sheet"], _filled_cells, _CELLS)
+    sheets, strings = _read(workbooks, ["content", "sheet"], _filled_cells, _CELLS)
+    identity = workbooks.drop("content", "sheet").columns
+    is_heading = F.expr("text_value IS NULL AND number_value IS NULL AND string_no IS NULL")
+    cells, headings = sheets.rows.where(~is_heading), sheets.rows.where(is_heading)
+    if strings is not None:
+        waiting = equi_join(cells.where("string_no IS NOT NULL"), strings, strings.columns[:-1])
+        filled = waiting.withColumn("text_value", trim_space(F.col("shared_text"), " \t")).drop("shared_text")
+        cells = cells.where("string_no IS NULL").unionByName(filled)
     # The format limits a column to about a million cells.
-    sheet_column = Window.partitionBy(*workbooks.drop("content", "sheet").columns, "column_no")
+    sheet_column = Window.partitionBy(*identity, "column_no")
     column_type = F.when(F.count("text_value").over(sheet_column) == 0, "double").otherwise("string")
-    return Sheets(sheets.rows.withColumn("column_type", column_type), sheets.quarantine)
-
+    return SheetCells(
+        cells.drop("string_no").withColumn("column_type", column_type),
+        sheets.quarantine,
+        headings.select(*identity, "sheet_name", "column_no", "heading", "field"),
+    )
 
-def cells_as_table(cells: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """A row per sheet row of ``read_cells`` and a column per field, numeric if all its cells are."""
-    described = cells.groupBy("field").agg(F.min("column_no").alias("place"), F.count("text_value").alias("n_texts"))
-    fields = sorted(found_columns(described), key=lambda row: (row.place, row.field))
-    key = [*identity, "sheet_row"]
-    rows = cells.groupBy(key).agg(F.collect_list(F.struct("field", "text_value", "number_value")).alias("cells"))
 
-    def value(field: str, is_text: bool) -> Column:
-        cell = F.array_max(F.filter("cells", lambda cell: cell["field"] == field))
-        return F.coalesce(cell["text_value"], number_to_text(cell["number_value"])) if is_text else cell["number_value"]
+def cells_as_table(
+    cells: DataFrame, headings: DataFrame, identity: Sequence[str], max_columns: int = MAX_COLUMNS
+) -> DataFrame:
+    """A row per sheet row of ``read_cells`` and a column per field, numeric if it has cells and all of them are.
 
-    values = (value(row.field, row.n_texts > 0) for row in fields)
-    return rows.select(*key, *values).toDF(*key, *unique_names([row.field for row in fields], key))
-
-
-def _read(workbooks: DataFrame, request: list[str], reader: Callable, columns: dict[str, str]) -> Sheets:
-    """Give the ``request`` columns of each workbook to ``reader``, which yields rows of ``columns``."""
+    Beyond ``max_columns``, the fields with the fewest cells are in the map ``other_fields``, as text.
+    """
+    found = cells.unionByName(headings, allowMissingColumns=True)
+    described = found.groupBy("field").agg(
+        F.min("column_no").alias("place"),
+        F.count("sheet_row").alias("n_filled"),
+        F.expr("count(number_value) > 0 AND count(text_value) = 0 AS is_numeric"),
+    )
+    layout, key = choose_layout(described, ["place", "field"], max_columns), [*identity, "sheet_row"]
+    text = F.coalesce("text_value", number_to_text(F.col("number_value")))
+    # A damaged sheet may state a cell twice.
+    distinct = cells.repartition(*key).groupBy(*key, "field").agg(F.max(text).alias("text"))
+    rows = distinct.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("field", "text"))).alias("cells"))
+
+    def value(row: Row) -> Column:
+        return F.expr(cell(row.field)).cast("double" if row.is_numeric else "string")
+
+    return layout.table(rows, key, [(row.field, value(row)) for row in layout.fields])
+
+
+def _read(
+    workbooks: DataFrame, request: list[str], reader: Callable, columns: dict[str, str]
+) -> tuple[Sheets, DataFrame | None]:
+    """Give each sheet and the rest of the ``request`` to ``reader``, which yields rows of ``columns``.
+
+    Also returns the ``string_no`` and ``shared_text`` of the strings that were not held, if there are any.
+    """
     identity = workbooks.drop(*request)
-    decode = partial(_decode, reader=reader, n_identity=len(identity.columns), n_columns=len(columns))
-    schema = f"{identity.schema.toDDL()}, {ddl(columns)}, reason string"
-    decoded = materialize(stream_rows(workbooks.select(*identity.columns, *request), decode, schema))
-    quarantine = materialize(decoded.where("reason IS NOT NULL").drop(*columns).hint("rebalance"))
-    # Damage can come to light after a workbook's first rows have gone out.
-    rows = decoded.where("reason IS NULL").drop("reason").join(quarantine, identity.columns, "anti")
-    return Sheets(rows, quarantine)
-
-
-def _decode(workbooks: Iterator[tuple], reader: Callable, n_identity: int, n_columns: int) -> Iterator[tuple]:
-    for workbook in workbooks:
-        identity, (content, *request) = workbook[:n_identity], workbook[n_identity:]
+    decode = partial(_decode, reader=reader, n_columns=len(columns), held_bytes=HELD_STRING_BYTES)
+    packed = workbooks.select(F.struct(*identity.columns), *request)
+    decoded = materialize(stream_rows(packed, decode, f"{identity.schema.toDDL()}, {ddl(columns | _ASIDE)}"))
+    any_late, any_strings = decoded.selectExpr("any(is_late)", "any(shared_no IS NOT NULL)").first()
+    rows = decoded.where("sheet_row IS NOT NULL").drop(*_ASIDE)
+    if any_late:
+        rows = equi_join(rows, decoded.where("is_late").select(identity.columns), identity.columns, "anti")
+    strings = decoded.where("shared_no IS NOT NULL").select(*identity.columns, "shared_no", "shared_text")
+    sheets = Sheets(rows, decoded.where("reason IS NOT NULL").select(*identity.columns, "reason"))
+    return sheets, strings.withColumnRenamed("shared_no", "string_no") if any_strings else None
+
+
+def _decode(workbooks: Iterator[tuple], reader: Callable, n_columns: int, held_bytes: int) -> Iterator[tuple]:
+    for identity, content, name, *request in workbooks:
+        aside, is_late = (*identity.values(), *[None] * n_columns), False
         try:
             if content is None:
                 raise _Unsuitable("no content")
-            for row in reader(zipfile.ZipFile(io.BytesIO(content)), *request):
-                yield *identity, *row, None
+            sheet = _Sheet(zipfile.ZipFile(io.BytesIO(content)), name)
+            yield from ((*aside, number, text, None, None) for number, text in sheet.load_strings(held_bytes))
+            for row in reader(sheet, *request):
+                yield *identity.values(), *row, None, None, None, None
+                is_late = True
         except _Unsuitable as problem:
-            yield *identity, *[None] * n_columns, str(problem)
+            yield *aside, None, None, str(problem), is_late
         except _DAMAGE as problem:
-            yield *identity, *[None] * n_columns, f"unreadable: {problem}"
-
-
-def _named_columns(archive: zipfile.ZipFile, sheet: str | None, headings: Sequence[str] | None) -> Iterator[tuple]:
+            yield *aside, None, None, f"unreadable: {problem}", is_late
+
+
+class _Sheet:
+    """One tab of a workbook, with those of the shared strings that are held."""
+
+    def __init__(self, archive: zipfile.ZipFile, name: str | None):
+        tab, parts = _tab(archive, name), _related_parts(archive)
+        relation = next((value for key, value in tab.items() if key.endswith("}id")), None)
+        self.archive, self.name, self.part = archive, tab.get("name"), parts[relation]
+        self.strings_part = parts.get("sharedStrings", "xl/sharedStrings.xml")
+        self.held, self.n_strings = {}, 0
+
+    def load_strings(self, room: int) -> Iterator[tuple[int, str]]:
+        """Hold the strings that fit in ``room`` bytes, and blank ones, whose cells are not filled. Yield the rest."""
+        for number, text in self._strings():
+            room, self.n_strings = room - 2 * len(text) - 150, number + 1
+            if room >= 0 or not text.strip(" \t"):
+                self.held[number] = text
+            else:
+                yield number, text
+
+    def texts(self, cells: dict[int, Cell]) -> dict[int, str]:
+        """The trimmed texts of one row. Those that are not held take another pass over the strings."""
+        wanted = {string_no for *_, string_no in cells.values()} - {None}
+        fetched = {number: text for number, text in self._strings() if number in wanted} if wanted else {}
+        return {place: fetched.get(string_no, text).strip(" \t") for place, (text, _, string_no) in cells.items()}
+
+    def rows(self) -> Iterator[tuple[int, dict[int, Cell]]]:
+        """Each row's number and its cells by column number."""
+        number, column_number = 0, cache(_column_number)
+        for row in _elements(self.archive, self.part, "row"):
+            number, place, cells = int(row.get("r", number + 1)), 0, {}
+            inline_tag, value_tag = (row.tag.removesuffix("row") + name for name in ("is", "v"))
+            for element in row:
+                place = column_number(element.get("r", "").rstrip("0123456789")) or place + 1
+                kind, inline = element.get("t", "n"), element.find(inline_tag)
+                text = (element.findtext(value_tag) or None) if inline is None else _plain_text(inline)
+                if text is not None and kind != "e":
+                    cells[place] = self._shared(int(text)) if kind == "s" else (text, kind == "n", None)
+            yield number, cells
+
+    def _shared(self, number: int) -> Cell:
+        if not 0 <= number < self.n_strings:
+            raise IndexError(f"no shared string {number}")
+        return (self.held[number], False, None) if number in self.held else (None, False, number)
+
+    def _strings(self) -> Iterator[tuple[int, str]]:
+        if self.strings_part in self.archive.namelist():
+            yield from enumerate(map(_plain_text, _elements(self.archive, self.strings_part, "si")))
+
+
+def _named_columns(sheet: _Sheet, headings: Sequence[str] | None) -> Iterator[tuple]:
     if headings is None:
         raise _Unsuitable("unknown kind of workbook")
-    rows = _sheet_rows(archive, _tab(archive, sheet))
+    rows = sheet.rows()
     number, first = next(rows, (1, {}))
-    found = {text.strip(" \t"): place for place, (text, _) in reversed(first.items())} if number == 1 else {}
+    found = {text: place for place, text in reversed(sheet.texts(first).items())} if number == 1 else {}
     if missing := [heading for heading in headings if heading not in found]:
         raise _Unsuitable(f"no heading {', '.join(missing)}")
     for number, cells in rows:
         yield number, [cells.get(found[heading]) for heading in headings]
 
 
-def _filled_cells(archive: zipfile.ZipFile, sheet: str | None) -> Iterator[tuple]:
-    tab, headings, fields = _tab(archive, sheet), None, []
-    for number, cells in _sheet_rows(archive, tab):
-        trimmed = ((place, text.strip(" \t"), is_number) for place, (text, is_number) in cells.items())
-        filled = {
-            place: (None, float(text)) if is_number else (text, None) for place, text, is_number in trimmed if text
-        }
-        if filled and headings is None:
-            headings = {place: text for place, (text, _) in filled.items()}
+def _filled_cells(sheet: _Sheet) -> Iterator[tuple]:
+    """A row of ``_CELLS`` for each heading, without a value, and for each filled cell below."""
+    headings, fields = None, []
+    for number, cells in sheet.rows():
+        filled = {place: found for place, found in cells.items() if found[0] is None or found[0].strip(" \t")}
+        if not filled:
             continue
-        for place, value in filled.items():
-            if place > len(fields):
-                fields = unique_names(map(headings.get, range(1, min(place, MAX_COLUMNS) + 1)))
-            yield tab.get("name"), number, place, headings.get(place), fields[place - 1], *value
+        if headings is None:
+            headings = sheet.texts({place: found for place, found in filled.items() if not found[1]})
+            filled = dict.fromkeys(headings, (None, False, None))
+        if (width := max(filled, default=0)) > len(fields):
+            fields = unique_names(map(headings.get, range(1, min(width, SHEET_COLUMNS) + 1)))
+        for place, (text, is_number, string_no) in filled.items():
+            value = (None, float(text)) if is_number else (text and text.strip(" \t"), None)
+            yield sheet.name, number, place, headings.get(place), fields[place - 1], *value, string_no
 
 
 def _tab(archive: zipfile.ZipFile, sheet: str | None) -> ElementTree.Element:
@@ -161,27 +278,6 @@ def _tab(archive: zipfile.ZipFile, sheet: str | None) -> ElementTree.Element:
     return tab
 
 
-def _sheet_rows(
-    archive: zipfile.ZipFile, tab: ElementTree.Element
-) -> Iterator[tuple[int, dict[int, tuple[str, bool]]]]:
-    """Each row's number and its filled cells by column number."""
-    parts = _related_parts(archive)
-    relation = next((value for name, value in tab.items() if name.endswith("}id")), None)
-    strings_part = parts.get("sharedStrings", "xl/sharedStrings.xml")
-    has_strings = strings_part in archive.namelist()
-    strings = [_plain_text(item) for item in _elements(archive, strings_part, "si")] if has_strings else []
-    number = 0
-    for row in _elements(archive, parts[relation], "row"):
-        number, place, cells = int(row.get("r", number + 1)), 0, {}
-        for cell in row:
-            place = _column_number(cell.get("r", "")) or place + 1
-            kind, children = cell.get("t", "n"), {child.tag.rpartition("}")[2]: child for child in cell}
-            text = _plain_text(children["is"]) if "is" in children else children["v"].text if "v" in children else None
-            if text is not None and kind != "e":
-                cells[place] = (strings[int(text)] if kind == "s" else text, kind == "n")
-        yield number, cells
-
-
 def _related_parts(archive: zipfile.ZipFile) -> dict[str, str]:
     """The paths of the workbook's parts, by the id and by the type of their relation to it."""
     parts = {}
@@ -194,20 +290,21 @@ def _related_parts(archive: zipfile.ZipFile) -> dict[str, str]:
 def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
     """The elements called ``tag``, each emptied after use so that a large part is never held whole."""
     for _, element in ElementTree.iterparse(archive.open(part)):
-        if element.tag.rpartition("}")[2] == tag:
+        if element.tag.endswith(tag) and element.tag.rpartition("}")[2] == tag:
             yield element
             element.clear()
 
 
 def _plain_text(item: ElementTree.Element) -> str:
     """The text of a plain or rich string, with the ``_x000D_`` escapes of control characters decoded."""
-    text = "".join(piece.text or "" for piece in item.findall("{*}t") + item.findall("{*}r/{*}t"))
-    return re.sub(r"_x(00[0-9A-Fa-f]{2})_", lambda escape: chr(int(escape[1], 16)), text)
+    space = "".join(item.tag.rpartition("}")[:2])
+    text = "".join(piece.text or "" for run in (item, *item.findall(f"{space}r")) for piece in run.findall(f"{space}t"))
+    return re.sub(r"_x(00[0-9A-Fa-f]{2})_", lambda escape: chr(int(escape[1], 16)), text) if "_x" in text else text
 
 
-def _column_number(address: str) -> int:
-    """The column of an address such as ``AB12``, counted from 1; 0 without an address."""
+def _column_number(letters: str) -> int:
+    """The number of a column such as ``AB``, counted from 1; 0 without letters."""
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = 26 * number + ord(letter) - ord("A") + 1
     return number
