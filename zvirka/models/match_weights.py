@@ -57,20 +57,23 @@ class MatchWeights:
     n_steps: int = 0
     last_change: float = math.inf
 
-    def score(self, patterns: DataFrame) -> DataFrame:
-        """Add the ``match_weight`` in bits, and the ``probability`` of a pair against the rivals for its right name.
+    def score(self, contests: DataFrame) -> DataFrame:
+        """A row per pattern, with its ``match_weight`` in bits and the ``probability`` of a pair against its rivals.
 
-        A row stands for the ``n_pairs`` of a right name with equal levels, so a name has few rows however many rivals.
+        ``contests`` has the ``patterns`` of each right name. A pattern stands for the ``n_pairs`` with equal levels, so
+        a name has few of them however many rivals.
         """
 
-        def weight(part: str) -> str:
+        def weight(prefix: str, part: str) -> str:
             bits = (f"{literal(level)}, {math.log2(self.m[part, level] / self.u[part, level])}D" for level in START)
-            return f"map({', '.join(bits)})[{part}]"
+            return f"map({', '.join(bits)})[{prefix}{part}]"
 
+        own, rival = (" + ".join(weight(prefix, part) for part in PARTS) for prefix in ("", "rival."))
         no_partner = self.n_left * (1 - self.matched) / self.matched
-        rivals = "sum(n_pairs * pow(2, match_weight)) OVER (PARTITION BY right_name)"
-        weighed = patterns.selectExpr("*", f"{' + '.join(map(weight, PARTS))} AS match_weight")
-        return weighed.selectExpr("*", f"pow(2, match_weight) / ({rivals} + {no_partner}D) AS probability")
+        odds = f"aggregate(patterns, {no_partner}D, (odds, rival) -> odds + rival.n_pairs * pow(2, {rival}))"
+        listed = contests.withColumn("odds", F.expr(odds)).select("*", F.inline("patterns"))
+        scored = listed.selectExpr("*", f"{own} AS match_weight", "pow(2, match_weight) / odds AS probability")
+        return scored.drop("patterns", "odds")
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per ``part`` and ``level``, with ``m``, ``u`` and the ``weight``."""
@@ -95,15 +98,19 @@ def learn_and_score(names: DataFrame) -> tuple[MatchWeights, DataFrame]:
     compared = materialize(_compare(pairs, parts))
     patterns = materialize(compared.groupBy("origin", "right_name", *PARTS).agg(F.count("*").alias("n_pairs")))
     plausible, unrelated = (patterns.where(F.col("origin") == origin) for origin in ("plausible", "random"))
+    gathered = F.sort_array(F.collect_list(F.struct(*PARTS, "n_pairs"))).alias("patterns")
+    contests = materialize(plausible.groupBy("origin", "right_name").agg(gathered))
+    n_right = contests.count()
 
     u, _ = _level_chances(unrelated.withColumn("probability", F.lit(1.0)))
     weights = MatchWeights({cell: START[cell[1]] for cell in _CELLS}, u, matched=0.5, n_left=n_left)
     while weights.last_change >= TOLERANCE:
-        m, matched = _level_chances(weights.score(plausible))
+        m, n_matched = _level_chances(weights.score(contests))
+        matched = (n_matched + 1) / (n_right + 2)
         change = max(abs(matched - weights.matched), *(abs(m[cell] - weights.m[cell]) for cell in _CELLS))
         weights = replace(weights, m=m, matched=matched, n_steps=weights.n_steps + 1, last_change=change)
     key = ["origin", "right_name", *PARTS]
-    scored = spread_join(compared, weights.score(plausible), key, sizes=key_sizes(plausible, key, "n_pairs"))
+    scored = spread_join(compared, weights.score(contests), key, sizes=key_sizes(plausible, key, "n_pairs"))
     return weights, scored.drop("origin", "n_pairs")
 
 
@@ -183,12 +190,10 @@ def _compare(pairs: DataFrame, parts: DataFrame) -> DataFrame:
 
 
 def _level_chances(patterns: DataFrame) -> tuple[Chances, float]:
-    """How often each level occurs, counting each pair by its ``probability``, and the share of right names matched.
+    """How often each level occurs, counting each pair by its ``probability``, and the sum of all these.
 
     One case of each is added, so that nothing is ever impossible.
     """
     sums = [f"coalesce(sum(if({part} = {literal(level)}, n_pairs * probability, 0)), 0)" for part, level in _CELLS]
-    totals = patterns.selectExpr("count(DISTINCT right_name)", "coalesce(sum(n_pairs * probability), 0)", *sums)
-    n_names, total, *counts = totals.first()
-    chances = {cell: (count + 1) / (total + len(START)) for cell, count in zip(_CELLS, counts, strict=True)}
-    return chances, (total + 1) / (n_names + 2)
+    total, *counts = patterns.selectExpr("coalesce(sum(n_pairs * probability), 0)", *sums).first()
+    return {cell: (count + 1) / (total + len(START)) for cell, count in zip(_CELLS, counts, strict=True)}, total

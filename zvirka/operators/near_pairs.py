@@ -69,7 +69,12 @@ def near_pairs(
     """
     if max_distance < 0:
         raise ValueError("max_distance must not be negative")
-    names = _uncut(left, left_name, True).union(_uncut(right, right_name, False))
+    names = _uncut(left, left_name, True)
+    if left.select(column(left_name)).sameSemantics(right.select(column(right_name))):
+        sketched = materialize(names)
+        names = sketched.union(sketched.withColumn("_is_left", F.lit(False)))
+    else:
+        names = names.union(_uncut(right, right_name, False))
 
     def met(blocks: DataFrame, oversize: DataFrame | None) -> DataFrame:
         # The optimizer does not see that cutting multiplies the rows, and might broadcast them.

@@ -35,7 +35,5 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` but for some SQL ``settings``, which other jobs on ``spark`` therefore do not see."""
-    other = spark.newSession()
-    for key, value in {**spark.conf.getAll, **settings}.items() - other.conf.getAll.items():
-        other.conf.set(key, value)
-    return other
+    # Unlike ``newSession``, a clone also has what was set while the session ran, such as a file system's credentials.
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
