@@ -90,13 +90,15 @@ def shuffled_rows(meter):
 class TestSmallBatches:
     @pytest.mark.parametrize("job", STREAMS)
     def test_neither_history_nor_static_side_is_shuffled(
-        self, without_broadcasts, medium_data, tmp_path_factory, in_parallel, shuffled_rows, job
+        self, without_broadcasts, medium_data, large_data, tmp_path_factory, in_parallel, shuffled_rows, job
     ):
         def run(name):
             folder, (streamed, *others) = tmp_path_factory.mktemp(name), STREAMS[name]
+            # This stream packs neighbouring permits into one row, so it takes the larger table to shuffle thousands.
+            data_dir = large_data if name == "stream_housing_counts" else medium_data
             for table in others:
-                deliver(folder, table, load(medium_data, table))
-            for part in (load(medium_data, streamed).slice(2), load(medium_data, streamed).slice(0, 2)):
+                deliver(folder, table, load(data_dir, table))
+            for part in (load(data_dir, streamed).slice(2), load(data_dir, streamed).slice(0, 2)):
                 deliver(folder, streamed, part)
             jobs()[name](without_broadcasts, str(folder), str(folder / "out"), files_per_batch=1)
             return shuffled_rows(folder / "out")

@@ -71,7 +71,8 @@ class TestTenTimesTheHistory:
         assert N_KEYS <= long.read < 1.25 * short.read
         assert N_KEYS / 2 <= long.shuffled < 1.25 * short.shuffled
         if job == "permit_register_upsert":
-            assert long.read == short.read <= 3 * N_KEYS
+            # Only the batch is read: twice from its file, and twice once it has passed the state.
+            assert long.read == short.read == 4 * N_KEYS
 
 
 def test_a_static_table_is_indexed_again_only_when_it_has_changed(spark, tmp_path):
