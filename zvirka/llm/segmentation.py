@@ -59,8 +59,9 @@ def sample_segmentations(
 
     The draws depend only on ``seed``, the text and ``key``, by default the id. Rows with equal text and equal or null
     keys get equal samples. A text that is null or empty has one encoding, without ids. Texts of any length are
-    encoded whole, from the lattice of all their segmentations. An empty table gives an empty result. The columns named
-    in ``carry`` follow the id, and others that ``key`` does not use are ignored, whatever their names.
+    encoded whole, from the lattice of all their segmentations. A run that pieces can span everywhere, such as a line of
+    equals signs, takes some hundred bytes of memory per character. An empty table gives an empty result. The columns
+    named in ``carry`` follow the id, and others that ``key`` does not use are ignored, whatever their names.
     """
     if samples < 1 or alpha < 0:
         raise ValueError("samples must be positive and alpha must not be negative")
