@@ -78,9 +78,9 @@ def shuffled_rows(meter):
     """Gives the rows that each batch of the stream with an output folder shuffled."""
     land = runner.land_and_process
 
-    def land_marked(session, out_dir, process, batch, number):
+    def land_marked(session, out_dir, process, history, batch, number):
         with meter.labelled(f"{out_dir}#{number}"):
-            land(session, out_dir, process, batch, number)
+            land(session, out_dir, process, history, batch, number)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(runner, "land_and_process", land_marked)

@@ -84,7 +84,7 @@ def test_a_static_table_is_indexed_again_only_when_it_has_changed(spark, tmp_pat
         n_staff.append(stream_monthly_overlap(spark, data_dir, str(tmp_path / "out")).first().n_staff)
         indexes.append(set((tmp_path / "out/_indexes").rglob("*.parquet")))
     assert indexes[0] == indexes[1] < indexes[2]
-    assert n_staff == [0, 0, 1]
+    assert n_staff == [0, 0, 3]
 
 
 def test_keyed_state_gives_the_old_and_the_new_value_of_each_change(spark, tmp_path):

@@ -57,16 +57,17 @@ class TestShuffledBatchesWithStops:
                 order = random.Random(23).sample(range(rows.num_rows), rows.num_rows)
                 for part in range(3):
                     deliver(folder, table, rows.take(order[part::3]))
-            for stops in range(3):
+            for stops in range(4):
                 try:
                     result = jobs()[name](spark, str(folder), str(folder / "out"), files_per_batch=1)
                 except StreamingQueryException as failure:
                     assert "stopped for the test" in str(failure)
                 else:
                     assert_matches_sql(result, getattr(final_results_sql, name.upper()), awkward_data)
-                    return stops
+                    return stops, len(list(folder.glob("out/*/batch=1")))
 
-        assert in_parallel(check, job) in (1, 2)
+        stops, n_tables = in_parallel(check, job)
+        assert stops == n_tables > 0
 
 
 def test_a_fuzzy_link_is_withdrawn_when_an_exact_one_arrives(spark, tmp_path):

@@ -109,6 +109,10 @@ class NearIndex:
         levels = sorted(matching_paths(spark, f"{path}/level-*"))
         self._levels = [Lookup(spark.read.parquet(level), "_block") for level in levels]
 
+    def rows(self) -> DataFrame:
+        """The stored table."""
+        return self._rows.rows().drop("_left_id")
+
     def search(self, right: DataFrame, name: str) -> DataFrame:
         """``near_pairs`` of the stored table and ``right``."""
         reached = [_cut(_uncut(right, name, False), self.edits)]

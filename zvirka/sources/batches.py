@@ -45,16 +45,20 @@ class BatchTable:
     condense: Callable[[DataFrame], DataFrame] | None = None
     probed: bool = False
 
+    def holds(self, batch: int) -> bool:
+        """Whether the batch is finished."""
+        return is_finished(self.spark, self._batch(batch))
+
     def last_batch(self, before: int | None = None) -> int | None:
         """The number of the last finished batch, if there is one. Only without ``before`` are the folders listed."""
         if before is not None:
-            return next((n for n in reversed(range(before)) if is_finished(self.spark, self._batch(n))), None)
+            return next((n for n in reversed(range(before)) if self.holds(n)), None)
         markers = matching_paths(self.spark, f"{self.path}/batch=*/_SUCCESS")
         return max((int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers), default=None)
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the batch, unless it is finished already, and return the stored batch."""
-        if not is_finished(self.spark, self._batch(batch)):
+        if not self.holds(batch):
             replace_folder(self.spark, self._batch(batch), rows.to(StructType.fromDDL(self.schema)).write.parquet)
         stored = self._read([], [batch])
         if self.probed and stored.count() > SCANNED_ROWS:
@@ -105,7 +109,7 @@ class BatchTable:
                 spans.insert(0, range(start, start + larger))
             if span := next((span for span in spans if is_finished(self.spark, self._segment(span))), None):
                 segments.append(self._segment(span))
-            elif is_finished(self.spark, self._batch(start)):
+            elif self.holds(start):
                 batches.append(start)
             start += len(span) if span else 1
         return segments, batches

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zvirka.operators.buckets import store_bucketed
+from zvirka.operators.buckets import BucketedTable, store_bucketed
 from zvirka.operators.joins import equi_join
 from zvirka.operators.unique_link import collapse
 from zvirka.plans.mobility import exam_takers, home_region, stayed_or_moved, with_frequencies
 from zvirka.plans.scores import SUBJECTS, admission_pattern
 from zvirka.scratch import materialize
 from zvirka.sources.batches import BatchTable
-from zvirka.sources.sinks import output_folder
+from zvirka.sources.sinks import no_rows, output_folder
 from zvirka.sources.tables import ddl, read_stream, read_table
-from zvirka.streaming.runner import FILES_PER_BATCH, drain, index_folder
+from zvirka.streaming.runner import FILES_PER_BATCH
+from zvirka.streaming.static_side import StaticSide
 
 PATTERNS = ddl({**dict.fromkeys(SUBJECTS, "double"), "region": "string", "n_admissions": "bigint"})
 MOBILITY = "home string, feature string, n bigint, rel_freq int"
@@ -26,36 +29,47 @@ def stream_regional_mobility(
     """Keep the table ``regional_mobility`` current, withdrawing links that a later admission makes ambiguous.
 
     ``admitted_patterns`` counts each score pattern's admissions until it has two. Its takers start to count when it
-    has one admission and stop when it gets a second. No name and no taker id is stored.
+    has one admission and stop when it gets a second. Exam results that are corrected later are looked up there too. No
+    name and no taker id is stored.
     """
     exams = read_table(spark, data_dir, "exams")
     admissions = read_stream(spark, data_dir, "admissions", files_per_batch).select("region", *admission_pattern())
     cohorts = exam_takers(exams).where("n_rows = 1").groupBy("regname", *SUBJECTS).count()
     folder = output_folder(spark, out_dir)
-    takers = store_bucketed(cohorts, SUBJECTS, index_folder(spark, data_dir, "exams", folder))
     admitted = BatchTable(spark, f"{folder}/admitted_patterns", PATTERNS, SUBJECTS, probed=True)
     mobility = BatchTable(spark, f"{folder}/regional_mobility", MOBILITY)
 
-    def update(arrived: DataFrame, batch: int) -> None:
-        patterns = materialize(collapse(arrived, SUBJECTS, "n_admissions"))
-        earlier = (
-            admitted.read(before=batch, matching=patterns)
+    def admitted_before(patterns: DataFrame, step: int) -> DataFrame:
+        return (
+            admitted.read(before=step, matching=patterns)
             .groupBy(*SUBJECTS)
             .agg(F.min("region").alias("region"), F.sum("n_admissions").alias("n_admissions"))
         )
-        new = admitted.write(batch, equi_join(patterns, earlier.where("n_admissions > 1"), SUBJECTS, "anti"))
-        gained = equi_join(new.where("n_admissions = 1"), earlier, SUBJECTS, "anti").withColumn("sign", F.lit(1))
-        lost = earlier.where("n_admissions = 1").withColumn("sign", F.lit(-1))
+
+    def publish(signed_links: DataFrame, step: int) -> None:
         changes = (
-            takers.join(gained.unionByName(lost))
-            .groupBy("regname", "region")
+            signed_links.groupBy("regname", "region")
             .agg(F.expr("sum(sign * count) AS n"))
             .select(home_region(), "region", "n")
             .select("home", stayed_or_moved(), "n")
         )
-        counts = mobility.latest(before=batch).drop("rel_freq").union(changes)
+        counts = mobility.latest(before=step).drop("rel_freq").union(changes)
         totals = counts.groupBy("home", "feature").agg(F.sum("n").alias("n"))
-        mobility.write(batch, with_frequencies(totals.where("n > 0")))
+        mobility.write(step, with_frequencies(totals.where("n > 0")))
+
+    def update(takers: BucketedTable, arrived: DataFrame, step: int) -> None:
+        patterns = materialize(collapse(arrived, SUBJECTS, "n_admissions"))
+        earlier = admitted_before(patterns, step)
+        new = admitted.write(step, equi_join(patterns, earlier.where("n_admissions > 1"), SUBJECTS, "anti"))
+        gained = equi_join(new.where("n_admissions = 1"), earlier, SUBJECTS, "anti").withColumn("sign", F.lit(1))
+        lost = earlier.where("n_admissions = 1").withColumn("sign", F.lit(-1))
+        publish(takers.join(gained.unionByName(lost)), step)
+
+    def recount(changes: DataFrame, step: int) -> None:
+        # The step may be one at which the table is compacted.
+        admitted.write(step, no_rows(spark, PATTERNS))
+        publish(equi_join(changes, admitted_before(changes, step).where("n_admissions = 1"), SUBJECTS), step)
 
-    drain(admissions, folder, update)
+    static = StaticSide(spark, data_dir, "exams", folder, partial(store_bucketed, cohorts, SUBJECTS))
+    static.drain(admissions, mobility, update, recount)
     return mobility.latest()

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zvirka.functions.numbers import MONEY_TOTAL, money_total
 from zvirka.functions.text import has_text
-from zvirka.operators.buckets import store_bucketed
+from zvirka.operators.buckets import BucketedTable, store_bucketed
 from zvirka.operators.columns import stack_tables
+from zvirka.operators.linkage import fuzzy_link
+from zvirka.operators.lookup import Lookup
 from zvirka.operators.near_pairs import NearIndex
 from zvirka.operators.skew import spread_join
 from zvirka.plans.payroll import MAX_DISTANCE, clean_ledger, salaries
 from zvirka.scratch import materialize
-from zvirka.sources.batches import BatchTable
+from zvirka.sources.batches import BatchTable, KeyedTable
 from zvirka.sources.sinks import output_folder
 from zvirka.sources.tables import read_stream, read_table
-from zvirka.streaming.runner import FILES_PER_BATCH, drain, index_folder
+from zvirka.streaming.runner import FILES_PER_BATCH, drain, history_of
 from zvirka.streaming.state import first_arrivals
+from zvirka.streaming.static_side import StaticSide
 
 ALERTS = "donation_id bigint, donor_name string, salary_name string, distance int"
 MONTHS = f"month_start date, n_donations bigint, given {MONEY_TOTAL}, n_staff bigint, given_by_staff {MONEY_TOTAL}"
@@ -48,44 +53,62 @@ def stream_ledger_dedup(
 def stream_donation_screening(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Append to the table ``alerts`` each donation whose donor's name is, or is near, a name on the payroll."""
+    """Append to the table ``alerts`` each donation whose donor's name is, or is near, a name on the payroll.
+
+    A name that joins the payroll raises alerts for the earlier donations too. Those of one struck off are withdrawn.
+    """
     donations = clean_ledger(read_stream(spark, data_dir, "donations", files_per_batch))
+    gifts = first_arrivals(donations.selectExpr("donation_id", "name AS donor_name"))
     names, folder = _payroll(spark, data_dir).toDF("salary_name"), output_folder(spark, out_dir)
-    payroll = NearIndex(names, "salary_name", index_folder(spark, data_dir, "expenses", folder), MAX_DISTANCE)
-    alerts = BatchTable(spark, f"{folder}/alerts", ALERTS)
+    alerts, history = KeyedTable(spark, f"{folder}/alerts", ALERTS, ["salary_name"]), history_of(gifts, folder)
+    is_named = has_text(F.col("donor_name"))
 
-    def screen(arrived: DataFrame, batch: int) -> None:
-        named = arrived.where(has_text(F.col("donor_name")))
+    def screen(payroll: NearIndex, arrived: DataFrame, step: int) -> None:
+        named = arrived.where(is_named)
         near = materialize(payroll.search(materialize(named.select("donor_name").distinct()), "donor_name"))
-        alerts.write(batch, spread_join(named, near, "donor_name"))
+        alerts.merge(step, spread_join(named, near, "donor_name"))
+
+    def screen_again(changes: DataFrame, step: int) -> None:
+        joined, named = changes.where("sign > 0"), history.read().where(is_named)
+        found = fuzzy_link(joined, named, "salary_name", "donor_name", MAX_DISTANCE)
+        alerts.merge(step, found.join_right(found.pairs), withdraw=changes.where("sign < 0"))
 
-    drain(first_arrivals(donations.selectExpr("donation_id", "name AS donor_name")), folder, screen)
+    open_index = partial(NearIndex, names, "salary_name", max_distance=MAX_DISTANCE)
+    StaticSide(spark, data_dir, "expenses", folder, open_index).drain(gifts, alerts, screen, screen_again, history)
     return alerts.read()
 
 
 def stream_monthly_overlap(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Keep ``monthly_overlap``: per month of payment, all donations and those from people on the payroll."""
-    donations = read_stream(spark, data_dir, "donations", files_per_batch).drop("received_at")
+    """Keep ``monthly_overlap``: per month of payment, all donations and those from people on the payroll.
+
+    When a name joins the payroll or is struck off, its earlier donations move in or out of the staff's figures.
+    """
+    gifts = first_arrivals(read_stream(spark, data_dir, "donations", files_per_batch).drop("received_at"))
     staff, folder = _payroll(spark, data_dir).withColumn("is_staff", F.lit(True)), output_folder(spark, out_dir)
-    payroll = store_bucketed(staff, ["name"], index_folder(spark, data_dir, "expenses", folder))
-    months = BatchTable(spark, f"{folder}/monthly_overlap", MONTHS)
-
-    def add(arrived: DataFrame, batch: int) -> None:
-        by_donor = materialize(
-            clean_ledger(arrived)
-            .groupBy("name", F.trunc("paid_on", "month").alias("month_start"))
-            .agg(F.count("*").alias("n"), money_total(F.col("amount")).alias("given"))
-        )
+    months, history = BatchTable(spark, f"{folder}/monthly_overlap", MONTHS), history_of(gifts, folder)
+
+    def publish(additions: DataFrame, step: int) -> None:
+        totals = [F.sum(name).alias(name) for name in ("n_donations", "given", "n_staff", "given_by_staff")]
+        summed = months.latest(before=step).union(additions).groupBy("month_start").agg(*totals)
+        months.write(step, summed.fillna(0))
+
+    def add(payroll: BucketedTable, arrived: DataFrame, step: int) -> None:
+        totals = F.count("*").alias("n"), money_total(F.col("amount")).alias("given")
+        by_donor = materialize(clean_ledger(arrived).groupBy("name", _month_start()).agg(*totals))
         additions = by_donor.join(payroll.matching(by_donor), "name", "left").selectExpr(
             "month_start", "n", "given", "if(is_staff, n, 0)", "if(is_staff, given, NULL)"
         )
-        totals = [F.sum(name).alias(name) for name in ("n_donations", "given", "n_staff", "given_by_staff")]
-        summed = months.latest(before=batch).union(additions).groupBy("month_start").agg(*totals)
-        months.write(batch, summed.fillna(0))
+        publish(additions, step)
 
-    drain(first_arrivals(donations), folder, add)
+    def reassign(changes: DataFrame, step: int) -> None:
+        moved = Lookup(changes, "name").join(clean_ledger(history.read()), "inner")
+        amount = F.expr("if(sign > 0, amount, -amount)")
+        publish(moved.select(_month_start(), F.lit(0), F.lit(None), "sign", amount), step)
+
+    static = StaticSide(spark, data_dir, "expenses", folder, partial(store_bucketed, staff, ["name"]))
+    static.drain(gifts, months, add, reassign, history)
     return months.latest()
 
 
@@ -124,6 +147,10 @@ def stream_salary_then_donation(
     return pairs.read()
 
 
+def _month_start() -> Column:
+    return F.trunc("paid_on", "month").alias("month_start")
+
+
 def _period(day: str) -> str:
     return f"floor(({day}) / {PERIOD_DAYS})"
 

@@ -5,18 +5,22 @@ What the jobs need to know of a permit's past is in the stream's keyed state, so
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zvirka.operators.buckets import store_bucketed
+from zvirka.operators.buckets import BucketedTable, store_bucketed
+from zvirka.operators.lookup import Lookup
 from zvirka.plans.construction import is_housing_permit
 from zvirka.plans.procurement import public_institutions, with_code
 from zvirka.session import with_settings
 from zvirka.sources.batches import KeyedTable
 from zvirka.sources.sinks import output_folder
 from zvirka.sources.tables import read_stream, read_table
-from zvirka.streaming.runner import FILES_PER_BATCH, drain, index_folder
+from zvirka.streaming.runner import FILES_PER_BATCH, drain, history_of
 from zvirka.streaming.state import CHAINED_STATE, distinct_arrivals, greatest_changes, is_new, with_batch_time
+from zvirka.streaming.static_side import StaticSide
 
 # What makes a version of a permit, in the order that breaks ties between deliveries received at the same time.
 VERSION = ("type_of_construction", "document", "edrpou", "issued_on")
@@ -57,26 +61,36 @@ def stream_housing_counts(
 ) -> DataFrame:
     """Keep ``housing_counts``, each public institution's number of permits that are currently for housing.
 
-    When a permit's current version changes, the old one is taken off its code's count and the new one is added.
+    When a permit's current version changes, the old one is taken off its code's count and the new one is added. An
+    institution that enters the registry, or changes its code, gets the count that its code has reached by then.
     """
     codes = with_code(public_institutions(read_table(spark, data_dir, "institutions"))).select("university_id", "code")
     deliveries = read_stream(with_settings(spark, CHAINED_STATE), data_dir, "permits", files_per_batch)
     folder = output_folder(spark, out_dir)
-    registry = store_bucketed(codes, ["code"], index_folder(spark, data_dir, "institutions", folder))
     counts = KeyedTable(spark, f"{folder}/housing_counts", COUNTS, ["university_id"])
 
-    def publish(by_code: DataFrame, batch: int) -> None:
-        changed = registry.join(by_code)
-        counts.merge(batch, changed.where("dabi_n > 0"), withdraw=changed.where("NOT is_new"))
-
     as_numbers = {
         "received_at": F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', received_at)"),
         "issued_on": F.unix_date("issued_on"),
     }
     judged = deliveries.select("permit_id", "received_at", *VERSION, is_housing_permit().alias("is_housing"))
-    steps = greatest_changes(judged.withColumns(as_numbers), "permit_id").selectExpr(
-        "stack(2, old.edrpou, -int(old.is_housing), new.edrpou, int(new.is_housing)) AS (code, step)"
+    gains = greatest_changes(judged.withColumns(as_numbers), "permit_id").selectExpr(
+        "stack(2, old.edrpou, -int(old.is_housing), new.edrpou, int(new.is_housing)) AS (code, gain)"
     )
-    totals = F.sum("step").alias("dabi_n"), is_new().alias("is_new")
-    drain(with_batch_time(steps.where("step != 0")).groupBy("code").agg(*totals), folder, publish)
+    totals = F.sum("gain").alias("dabi_n"), is_new().alias("is_new")
+    by_code = with_batch_time(gains.where("gain != 0")).groupBy("code").agg(*totals)
+    history = history_of(by_code, folder)
+
+    def publish(registry: BucketedTable, recounted: DataFrame, step: int) -> None:
+        changed = registry.join(recounted)
+        counts.merge(step, changed.where("dabi_n > 0"), withdraw=changed.where("NOT is_new"))
+
+    def reassign(changes: DataFrame, step: int) -> None:
+        entered = changes.where("sign > 0")
+        past = Lookup(entered.select("code").distinct(), "code").join(history.read_numbered(), "semi")
+        reached = Lookup(past.groupBy("code").agg(F.max_by("dabi_n", "batch").alias("dabi_n")), "code")
+        counts.merge(step, reached.join(entered).where("dabi_n > 0"), withdraw=changes.where("sign < 0"))
+
+    static = StaticSide(spark, data_dir, "institutions", folder, partial(store_bucketed, codes, ["code"]))
+    static.drain(by_code, counts, publish, reassign, history)
     return counts.read()

@@ -14,40 +14,39 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zvirka import __version__
 from zvirka.scratch import materialize, temporary_tables
-from zvirka.sources.files import file_listing
-from zvirka.sources.tables import table_path
+from zvirka.sources.batches import BatchTable
 
 log = logging.getLogger(__name__)
 
 FILES_PER_BATCH = 1_000
 
 
-def drain(stream: DataFrame, folder: str, process: Callable[[DataFrame, int], None]) -> None:
-    """Call ``process`` with the rows and the number of each batch that is available."""
+def drain(
+    stream: DataFrame, folder: str, process: Callable[[DataFrame, int], None], history: BatchTable | None = None
+) -> None:
+    """Call ``process`` with the rows and the number of each batch that is available, keeping them in ``history``."""
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
-    each_batch = partial(land_and_process, stream.sparkSession, folder, process)
+    each_batch = partial(land_and_process, stream.sparkSession, folder, process, history)
     writer.foreachBatch(each_batch).trigger(availableNow=True).start().awaitTermination()
 
 
-def land_and_process(spark: SparkSession, folder: str, process: Callable, batch: DataFrame, number: int) -> None:
-    """Store a batch and hand it to ``process``.
+def history_of(stream: DataFrame, folder: str) -> BatchTable:
+    """The table in which the job in ``folder`` keeps its batches, if it may have to go over them again."""
+    return BatchTable(stream.sparkSession, f"{folder}/_history", stream.schema.toNullable().toDDL())
+
+
+def land_and_process(
+    spark: SparkSession, folder: str, process: Callable, history: BatchTable | None, batch: DataFrame, number: int
+) -> None:
+    """Store a batch, in ``history`` or else for the moment, and hand it to ``process``.
 
     Once landed, a batch can be read repeatedly, and by the caller's session, where adaptive execution is on. Landing
     also makes a replayed batch update the stream's state when the stored tables skip it. The batch's intermediate
     tables go when it is done, so the working space does not grow with the number of batches.
     """
+    if history and history.holds(number):
+        batch.write.format("noop").mode("overwrite").save()
     with temporary_tables(spark):
-        process(materialize(batch, spark), number)
+        process(history.write(number, batch) if history else materialize(batch, spark), number)
     log.info("finished batch %d of %s", number, folder)
-
-
-def index_folder(spark: SparkSession, data_dir: str, table: str, folder: str) -> str:
-    """Where the job in ``folder`` keeps its index of a static table.
-
-    The name follows from the table's files, so a later run finds the index of an unchanged table and makes a new one of
-    a changed table. What earlier batches have stored is not revised then.
-    """
-    n_files, digest = file_listing(spark, table_path(data_dir, table))
-    return f"{folder}/_indexes/{table}-{__version__}-{n_files}-{digest % 2**64:016x}"

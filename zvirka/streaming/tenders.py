@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zvirka.operators.buckets import store_bucketed
 from zvirka.operators.joins import equi_join
+from zvirka.operators.linkage import cascade_link
 from zvirka.operators.near_pairs import NearIndex
 from zvirka.operators.skew import spread_join
 from zvirka.plans.procurement import MAX_DISTANCE, public_institutions, with_clean_name
@@ -14,41 +17,61 @@ from zvirka.scratch import materialize
 from zvirka.sources.batches import BatchTable, KeyedTable
 from zvirka.sources.sinks import output_folder
 from zvirka.sources.tables import read_stream, read_table
-from zvirka.streaming.runner import FILES_PER_BATCH, drain, index_folder
+from zvirka.streaming.runner import FILES_PER_BATCH, history_of
+from zvirka.streaming.static_side import StaticSide
 
 LINKS = "university_id bigint, tender_row bigint, distance int, doporog_money_perc double, all_money double"
 
 
+class _RegistryIndex:
+    """The registry's rows ``by_name``, and its names for finding the ``near`` ones."""
+
+    def __init__(self, registry: DataFrame, path: str):
+        self.by_name = store_bucketed(registry, ["registry_name"], f"{path}/by_name")
+        self.near = NearIndex(self.rows().select("registry_name").distinct(), "registry_name", path, MAX_DISTANCE)
+
+    def rows(self) -> DataFrame:
+        return self.by_name.rows()
+
+
 def stream_tender_linkage(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep the table ``tender_links`` current, deleting an institution's fuzzy links once an exact one arrives.
 
-    The registry is indexed when it has changed. ``settled_names`` lists its names that have had an exact link.
+    ``settled_names`` lists the registry's names that have had an exact link. When the registry changes, institutions
+    that left it or were renamed lose their links, and the new names are linked to all totals that have arrived.
     """
     institutions = public_institutions(read_table(spark, data_dir, "institutions"))
-    tenders = with_clean_name(read_stream(spark, data_dir, "tenders", files_per_batch), "tender")
+    totals = read_stream(spark, data_dir, "tenders", files_per_batch)
+    tenders = with_clean_name(totals, "tender").drop("tender_spelling")
     registry = with_clean_name(institutions, "registry").select("university_id", "registry_name")
     folder = output_folder(spark, out_dir)
     stored = KeyedTable(spark, f"{folder}/tender_links", f"{LINKS}, is_exact boolean", ["university_id", "is_exact"])
     settled = BatchTable(spark, f"{folder}/settled_names", "registry_name string", ["registry_name"], probed=True)
-    indexed = index_folder(spark, data_dir, "institutions", folder)
-    by_name = store_bucketed(registry, ["registry_name"], f"{indexed}/by_name")
-    index = NearIndex(by_name.rows().select("registry_name").distinct(), "registry_name", indexed, MAX_DISTANCE)
+    history = history_of(tenders, folder)
 
-    def link(arrived: DataFrame, batch: int) -> None:
+    def link(index: _RegistryIndex, arrived: DataFrame, step: int) -> None:
         names = materialize(arrived.select("tender_name").distinct())
         equal = names.selectExpr("tender_name AS registry_name", "tender_name", "0 AS distance")
-        pairs = materialize(equal.union(index.search(names, "tender_name").where("distance > 0")))
-        known = by_name.matching(pairs)
-        before = settled.read(before=batch, matching=known)
+        pairs = materialize(equal.union(index.near.search(names, "tender_name").where("distance > 0")))
+        known = index.by_name.matching(pairs)
+        before = settled.read(before=step, matching=known)
         exact_names = equi_join(equal, known, "registry_name", "semi")
-        newly = settled.write(batch, equi_join(exact_names, before, "registry_name", "anti"))
+        newly = settled.write(step, equi_join(exact_names, before, "registry_name", "anti"))
         rescues = equi_join(pairs.where("distance > 0"), before.union(newly), "registry_name", "anti")
         partners = materialize(spread_join(arrived, materialize(exact_names.union(rescues)), "tender_name"))
         links = spread_join(known, partners, "registry_name").withColumn("is_exact", F.col("distance") == 0)
         outdated = equi_join(known, newly, "registry_name", "semi").withColumn("is_exact", F.lit(False))
-        stored.merge(batch, links, withdraw=outdated)
+        stored.merge(step, links, withdraw=outdated)
+
+    def relink(changes: DataFrame, step: int) -> None:
+        linkage = cascade_link(changes.where("sign > 0"), history.read(), "registry_name", "tender_name", MAX_DISTANCE)
+        exact = linkage.pairs.where("distance = 0")
+        settled.write(step, equi_join(exact, settled.read(before=step, matching=exact), "registry_name", "anti"))
+        outdated = changes.where("sign < 0").withColumn("is_exact", F.explode(F.lit([False, True])))
+        stored.merge(step, linkage.links().withColumn("is_exact", F.col("distance") == 0), withdraw=outdated)
 
-    drain(tenders, folder, link)
+    static = StaticSide(spark, data_dir, "institutions", folder, partial(_RegistryIndex, registry))
+    static.drain(tenders, stored, link, relink, history)
     return stored.read().drop("is_exact")
