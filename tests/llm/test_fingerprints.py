@@ -8,9 +8,9 @@ from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import ODD_ROWS, assert_native, documents, edited, prose
 from tests.support import assert_rows, frame, tuples
-from zvirka.llm import jobs
+from zvirka.llm import fingerprints, jobs
 from zvirka.llm.fingerprints import TERM, neighbours, simhash, with_neighbour_counts
-from zvirka.llm.hamming import signed
+from zvirka.llm.hamming import candidate_packs, signed
 
 
 def fingerprint(text):
@@ -52,6 +52,19 @@ def test_the_tables_find_every_neighbour_once(spark, radius, blocks, pack_size):
     assert_native(found)
 
 
+def test_the_tasks_that_fill_the_tables_grow_with_the_entries(spark, monkeypatch):
+    per_task = []
+
+    def counting(distinct, tables, *others, **options):
+        per_task.extend(n * len(tables) for _, n in tuples(distinct.groupBy(F.spark_partition_id()).count()))
+        return candidate_packs(distinct, tables, *others, **options)
+
+    monkeypatch.setattr(fingerprints, "TASK_ENTRIES", 4_000)
+    monkeypatch.setattr(fingerprints, "candidate_packs", counting)
+    assert neighbours(spark.range(0, 4_000, 1, 1).select(F.xxhash64("id").alias("fingerprint"))).isEmpty()
+    assert sum(per_task) == 80_000 and max(per_task) < 5_000
+
+
 def test_an_empty_table_has_no_fingerprints(spark):
     assert with_neighbour_counts(simhash(documents(spark, []))).isEmpty()
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from zvirka.functions.logic import column
 from zvirka.llm.expressions import let, row_key, whole_text
 from zvirka.llm.hamming import PACK_SIZE, candidate_packs, distance, even_masks
+from zvirka.llm.rows import shuffle_partitions
 from zvirka.llm.votes import BITS, vote
 from zvirka.operators.lookup import Lookup
 from zvirka.scratch import materialize
@@ -22,6 +23,8 @@ from zvirka.scratch import materialize
 TERM = r"[\p{L}\p{M}\p{N}]+"
 RADIUS = 3
 BLOCKS = 6
+# A task makes at most about so many entries of the tables.
+TASK_ENTRIES = 2**22
 
 
 def weighted_terms(text: Column) -> Column:
@@ -71,7 +74,9 @@ def neighbours(
         raise ValueError(f"the blocks must outnumber the radius, and be at most {BITS}")
     tables = [sum(leading) for leading in combinations(even_masks(blocks), blocks - radius)]
     distinct = materialize(fingerprints.select("fingerprint").dropna().distinct())
-    packs = candidate_packs(distinct, tables, radius, pack_size=pack_size)
+    # Spark would size these tasks by the few bytes that they read, not by the entries that they make of them.
+    n_tasks = max(shuffle_partitions(distinct.sparkSession), distinct.count() * len(tables) // TASK_ENTRIES + 1)
+    packs = candidate_packs(distinct.repartition(n_tasks, "fingerprint"), tables, radius, pack_size=pack_size)
     own = F.col("fingerprint")
 
     def is_reported_here(other: Column) -> Column:
