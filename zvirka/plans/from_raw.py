@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from zvirka.plans.payroll import overlap_tables, salaries
 from zvirka.plans.procurement import MEASURES, link_procurement, link_table, unlinked_rows
 from zvirka.sources.csv import CsvExports, Layout
 from zvirka.sources.deliveries import CSV_LAYOUTS, read_exports, read_workbooks
+from zvirka.sources.dialect import Dialect
 from zvirka.sources.large_csv import load_large_csvs
 from zvirka.sources.sinks import write_tables
 from zvirka.sources.tables import SCHEMAS
@@ -52,17 +55,18 @@ def ranking_from_csv_files(
     institutions: str | None = None,
     tenders: str | None = None,
     permits: str | None = None,
+    dialect: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Link procurement and rank it by housing permits, straight from three CSV files of any size.
 
-    The last three arguments are their paths, by default ``institutions.csv`` and so on in ``data_dir``. Nothing is
+    Three arguments may give their paths, by default ``institutions.csv`` and so on in ``data_dir``. Nothing is
     written unless all three have their columns. Writes ``procurement_links``, the tables of ``construction_ranking``,
-    and the ``misfits`` that should have been numbers.
+    and the ``misfits`` that should have been numbers. ``dialect`` is that of ``load_csv_file``.
     """
     given = {"institutions": institutions, "tenders": tenders, "permits": permits}
     paths = {name: path or f"{data_dir}/{name}.csv" for name, path in given.items()}
     layouts = {**CSV_LAYOUTS, "tenders": Layout(SCHEMAS["tenders"])}
-    rows, reports = load_large_csvs(spark, paths, layouts, keep_others=False)
+    rows, reports = load_large_csvs(spark, paths, layouts, keep_others=False, dialect=Dialect(**(dialect or {})))
     rows = {name: table.toDF(*map(str.lower, table.columns)) for name, table in rows.items()}
     linkage = link_procurement(rows["institutions"], rows["tenders"], "university_short_name", *LINK_COLUMNS, *MEASURES)
     tables = {"procurement_links": link_table(linkage), **ranking_tables(linkage, rows["permits"]), **reports}

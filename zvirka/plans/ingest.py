@@ -24,6 +24,7 @@ from zvirka.sources.deliveries import (
     read_registry_answers,
     read_workbooks,
 )
+from zvirka.sources.dialect import Dialect
 from zvirka.sources.files import matching_paths
 from zvirka.sources.json_leaves import find_leaves
 from zvirka.sources.large_csv import load_large_csv, load_large_csvs
@@ -89,14 +90,17 @@ def load_csv_file(
     out_dir: str | None = None,
     types: Mapping[str, str] | None = None,
     trim: bool = True,
+    dialect: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Load one CSV file, however large, into the table ``records``, with the ``types`` of some columns pinned.
 
     Pin a code of digits to ``string`` to keep its leading zeros. The other columns are typed by their values. With
     ``trim``, values lose their outer spaces and tabs, and empty text is null. Also writes the ``quarantine``, and the
-    ``misfits`` that were loaded as null because they do not fit their pinned type.
+    ``misfits`` that were loaded as null because they do not fit their pinned type. ``dialect`` may name another
+    ``separator``, ``decimal_mark`` or ``encoding`` than the comma, the point and UTF-8.
     """
-    file = load_large_csv(spark, path, Layout(types or {}, trimmed if trim else verbatim))
+    layout = Layout(types or {}, trimmed if trim else verbatim)
+    file = load_large_csv(spark, path, layout, dialect=Dialect(**(dialect or {})))
     tables = {"records": file.rows, "quarantine": file.quarantine, "misfits": file.misfits}
     return write_tables(tables, out_dir)["records"]
 
@@ -107,13 +111,14 @@ def load_csv_files(
     out_dir: str | None = None,
     types: Mapping[str, Mapping[str, str]] | None = None,
     declared: bool = False,
+    dialect: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Load each ``NAME.csv`` in the folder, however large, into the typed table ``NAME.parquet``, and describe it.
 
     Columns are typed by their values unless ``types`` pins them, as in ``{"permits": {"edrpou": "string"}}``. With
     ``declared``, a file that is named after an input table must have that table's columns and gets their types, so that
     the analyses can read the output folder. Also writes the ``quarantine`` and the ``misfits`` of all files, and the
-    returned ``column_figures``.
+    returned ``column_figures``. ``dialect`` is that of ``load_csv_file``.
     """
     paths = {path.rpartition("/")[2].removesuffix(".csv"): path for path in matching_paths(spark, f"{data_dir}/*.csv")}
     if not paths:
@@ -122,7 +127,7 @@ def load_csv_files(
     if missing := sorted(types.keys() - paths):
         raise FileNotFoundError(f"there is no {missing[0]}.csv in {data_dir} to pin types for")
     layouts = {name: Layout({**known.get(name, {}), **types.get(name, {})}) for name in paths}
-    rows, reports = load_large_csvs(spark, paths, layouts)
+    rows, reports = load_large_csvs(spark, paths, layouts, dialect=Dialect(**(dialect or {})))
     written = write_tables({f"{name}.parquet": table for name, table in rows.items()} | reports, out_dir)
     figures = stack_tables({name: exact_column_figures(written[f"{name}.parquet"]) for name in rows}, "table_name")
     return write_tables({"column_figures": figures}, out_dir)["column_figures"]

@@ -21,9 +21,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from zvirka.functions.logic import literal
 from zvirka.scratch import materialize
 from zvirka.session import with_settings
 from zvirka.sources.csv import fields_of
+from zvirka.sources.dialect import DECODING, PLAIN, Dialect
 from zvirka.sources.files import total_bytes
 from zvirka.workers import ship_by_value
 
@@ -44,35 +46,45 @@ _CLOSES = rf'\A{_TEXT}"(?:,|\r?\z)'
 _CLOSES_AND_OPENS = rf'\A{_TEXT}",{_LAST_OPEN}'
 _WELL_FORMED = rf"\A(?:{_FIELD},)*{_FIELD}\r?\z"
 
+_FAULTS = ("broken", "garbled")
 _ENDINGS = "start bigint, n_lines bigint, n_bytes bigint, closes boolean, ends_open array<boolean>"
-_PIECES = "line_no bigint, record string, begins boolean, ends boolean, broken boolean"
+_PIECES = "line_no bigint, record string, begins boolean, ends boolean, broken boolean, garbled boolean"
 
 
 def read_records(
-    spark: SparkSession, path: str, range_bytes: int | None = None, max_record_bytes: int = MAX_RECORD_BYTES
+    spark: SparkSession,
+    path: str,
+    range_bytes: int | None = None,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    dialect: Dialect = PLAIN,
 ) -> DataFrame:
-    """The ``line_no``, from 1, and the ``fields`` of each record of a UTF-8 file. Empty lines are skipped.
+    """The ``line_no``, from 1, and the ``fields`` of each record of a file. Empty lines are skipped.
 
-    A malformed record has its text as ``record`` and a ``reason`` in place of fields. So has one of more than
-    ``max_record_bytes``, which comes as a row for each range that it touches. ``range_bytes`` changes nothing else.
-    Reading fails if the file changes meanwhile, or if it is compressed into one stream that is longer than a range.
+    A record with an unclosed quote, or with bytes that the encoding does not have, has its text as ``record`` and a
+    ``reason`` in place of fields. So has one of more than ``max_record_bytes``, which comes as a row for each range
+    that it touches. ``range_bytes`` changes nothing else. Reading fails if the file changes meanwhile, or if it is
+    compressed into one stream that is longer than a range.
     """
     if range_bytes is None:
         per_core = total_bytes(spark, path) // spark.sparkContext.defaultParallelism + 1
         range_bytes = min(max(per_core, MIN_RANGE_BYTES), MAX_RANGE_BYTES)
-    lines = _lines_in_ranges(spark, path, range_bytes)
+    lines = _lines_in_ranges(spark, path, range_bytes, dialect)
+    parse = partial(_parsed, max_record_bytes=max_record_bytes, encoding=dialect.encoding)
     plan = spark.sparkContext.broadcast(_chain(lines.mapInArrow(_range_endings, _ENDINGS).collect()))
     pieces = lines.mapInArrow(partial(_join_lines, plan=plan), _PIECES)
-    pieces = materialize(_parsed(pieces.withColumn("n_bytes", F.octet_length("record")), max_record_bytes), spark)
+    pieces = materialize(parse(pieces.withColumn("n_bytes", F.octet_length("record"))), spark)
     records = pieces.where("begins AND ends")
     if any(begins_inside for *_, begins_inside, _ in plan.value.values()):
         sewn = _sew(pieces.where("NOT (begins AND ends)"), max_record_bytes)
-        records = records.union(materialize(_parsed(sewn, max_record_bytes)))
+        records = records.union(materialize(parse(sewn)))
+    if dialect.separator != PLAIN.separator:
+        restore = dialect.swap_commas
+        records = records.withColumns({"fields": F.transform("fields", restore), "record": restore(F.col("record"))})
     return records.where("fields IS NOT NULL OR reason IS NOT NULL").select("line_no", "fields", "reason", "record")
 
 
-def _lines_in_ranges(spark: SparkSession, path: str, range_bytes: int) -> DataFrame:
-    """Each ``line`` with the ``start`` of its range.
+def _lines_in_ranges(spark: SparkSession, path: str, range_bytes: int, dialect: Dialect) -> DataFrame:
+    """Each ``line``, made comma-separated, with the ``start`` of its range and whether it is ``garbled``.
 
     Spark sizes its splits anew for every scan, by the cores that it has just then, but keeps them between two settings.
     Where these are equal, all scans get the same splits however many executors come and go.
@@ -81,12 +93,13 @@ def _lines_in_ranges(spark: SparkSession, path: str, range_bytes: int) -> DataFr
         "spark.sql.files.openCostInBytes": str(range_bytes),
         "spark.sql.files.maxPartitionBytes": str(range_bytes),
     }
-    lines = with_settings(spark, pinned).read.text(path, lineSep="\n")
+    lines = with_settings(spark, pinned | DECODING).read.text(path, lineSep="\n")
     if len(lines.inputFiles()) != 1:
         raise ValueError(f"{path} must name exactly one file")
     refusal = F.raise_error(f"{path} cannot be cut into ranges; unpack it first")
     start = F.when(F.col("_metadata.file_block_length") <= range_bytes, F.col("_metadata.file_block_start"))
-    return lines.select(start.otherwise(refusal).alias("start"), F.make_valid_utf8("value").alias("line"))
+    line, garbled = dialect.decode(F.col("value"))
+    return lines.select(start.otherwise(refusal), dialect.swap_commas(line), garbled).toDF("start", "line", "garbled")
 
 
 def _chain(endings: list[tuple]) -> dict[int, tuple[int, int, int, bool, bool]]:
@@ -113,34 +126,35 @@ def _sew(cut: DataFrame, max_record_bytes: int) -> DataFrame:
     return (
         cut.join(placed, "line_no")
         .groupBy(F.expr(f"if(n_bytes <= {max_record_bytes}, first_line, line_no) AS own_line"), "n_bytes")
-        .agg(F.expr(f"{record} AS record"), F.bool_or("broken").alias("broken"))
-        .selectExpr("own_line AS line_no", "record", "n_bytes", "true AS begins", "true AS ends", "broken")
+        .agg(F.expr(f"{record} AS record"), *(F.bool_or(fault).alias(fault) for fault in _FAULTS))
+        .selectExpr("own_line AS line_no", "record", "n_bytes", "true AS begins", "true AS ends", *_FAULTS)
     )
 
 
-def _parsed(pieces: DataFrame, max_record_bytes: int) -> DataFrame:
+def _parsed(pieces: DataFrame, max_record_bytes: int, encoding: str) -> DataFrame:
     """Split the whole and sound records into ``fields``. The others keep their text."""
     reason = f"""
         CASE WHEN n_bytes > {max_record_bytes} THEN 'record of over {max_record_bytes} bytes'
+             WHEN garbled THEN {literal(f"not {encoding}")}
              WHEN broken THEN 'unclosed quote' END AS reason"""
     return (
         pieces.selectExpr("*", reason, r"left(record, length(record) - int(endswith(record, '\r'))) AS bare")
         .selectExpr("*", "begins AND ends AND reason IS NULL AS is_sound")
         .withColumn("fields", F.expr(f"if(is_sound AND bare != '', {fields_of('bare')}, NULL)"))
-        .selectExpr("line_no", "fields", "reason", "if(is_sound, NULL, record) AS record", "begins", "ends", "broken")
+        .selectExpr("line_no", "fields", "reason", "if(is_sound, NULL, record) AS record", "begins", "ends", *_FAULTS)
     )
 
 
-def _ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array, int]]:
-    """The start, the lines and the size of each range."""
+def _ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array, int, pa.Array]]:
+    """The start, the lines and the size of each range, and which of the lines are garbled."""
     parts = (
-        (start.as_py(), batch["line"].filter(pc.equal(batch["start"], start)))
+        (start.as_py(), batch.filter(pc.equal(batch["start"], start)))
         for batch in batches
         for start in batch["start"].unique()
     )
     for start, own in groupby(parts, lambda part: part[0]):
-        lines = pa.concat_arrays([lines for _, lines in own])
-        yield start, lines, pc.sum(pc.binary_length(lines)).as_py()
+        rows = pa.concat_batches([rows for _, rows in own])
+        yield start, rows["line"], pc.sum(pc.binary_length(rows["line"])).as_py(), rows["garbled"]
 
 
 def _matches(texts: pa.Array, pattern: str) -> np.ndarray:
@@ -165,14 +179,14 @@ def _inside_after(lines: pa.Array, closed_later: bool) -> tuple[np.ndarray, bool
 
 
 def _range_endings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for start, lines, n_bytes in _ranges(batches):
+    for start, lines, n_bytes, _ in _ranges(batches):
         inside, closes = _inside_after(lines, closed_later=True)
         size = {"start": [start], "n_lines": [len(lines)], "n_bytes": [n_bytes]}
         yield pa.record_batch(size | {"closes": pa.array([closes], pa.bool_()), "ends_open": [inside[:, -1].tolist()]})
 
 
 def _join_lines(batches: Iterable[pa.RecordBatch], plan: Broadcast) -> Iterator[pa.RecordBatch]:
-    for start, lines, n_bytes in _ranges(batches):
+    for start, lines, n_bytes, garbled in _ranges(batches):
         if plan.value.get(start, ())[:2] != (len(lines), n_bytes):
             raise OSError(f"the file changed between two readings of the range from byte {start}")
         *_, line_no, begins_inside, ends_inside = plan.value[start]
@@ -184,4 +198,5 @@ def _join_lines(batches: Iterable[pa.RecordBatch], plan: Broadcast) -> Iterator[
             is_sound[:1] = _matches(pc.binary_replace_slice(records[:1], 0, 0, '"'), _WELL_FORMED)
         begins, ends = (firsts > 0) | (not begins_inside), (firsts < firsts[-1]) | (not ends_inside)
         columns = {"line_no": line_no + firsts, "record": records, "begins": begins, "ends": ends}
-        yield pa.record_batch(columns | {"broken": ends & ~is_sound})
+        faults = {"broken": ends & ~is_sound, "garbled": np.logical_or.reduceat(np.array(garbled, bool), firsts)}
+        yield pa.record_batch(columns | faults)

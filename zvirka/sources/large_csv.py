@@ -13,12 +13,15 @@ from zvirka.concurrency import side_by_side
 from zvirka.operators.columns import stack_tables, unique_names
 from zvirka.sources.csv import Layout, type_of_rank, type_rank, typed_value
 from zvirka.sources.csv_records import read_records
+from zvirka.sources.dialect import PLAIN, Dialect
 from zvirka.sources.sinks import no_rows
 from zvirka.sources.tables import SchemaError
 
 UNDECLARED = Layout({})
 MISFITS = "line_no bigint, column_name string, pinned_type string, value string"
 
+_FRACTIONAL_TYPES = ("double", "float", "decimal")
+
 
 @dataclass(frozen=True)
 class LoadedCsv:
@@ -39,8 +42,9 @@ def load_large_csv(
     *,
     keep_others: bool = True,
     range_bytes: int | None = None,
+    dialect: Dialect = PLAIN,
 ) -> LoadedCsv:
-    """Read the UTF-8 file at ``path``, with a column for each name in its header.
+    """Read the file at ``path``, with a column for each name in its header.
 
     The columns of ``layout`` are found by name, case aside, and pinned to its types. Pinned text is never read as a
     number, so a code keeps its leading zeros. A value that does not fit its pinned type is null and is reported. The
@@ -48,10 +52,10 @@ def load_large_csv(
     also says which text is missing; a blank field of any other type always is. Raises ``SchemaError`` if the file has
     no header or lacks a pinned column.
     """
-    records = read_records(spark, path, range_bytes)
+    records = read_records(spark, path, range_bytes, dialect=dialect)
     header = records.where(F.col("line_no") == records.agg(F.min("line_no")).first()[0]).first()
     if header is None or header.fields is None:
-        raise SchemaError(f"{path} has no header")
+        raise SchemaError(f"{path} has no header: {header.reason if header else 'it is empty'}")
     names = unique_names(header.fields)
     pins = {name.lower(): kind for name, kind in layout.columns.items()}
     if missing := sorted(pins.keys() - map(str.lower, names)):
@@ -63,20 +67,31 @@ def load_large_csv(
     accepted = judged.where("reason IS NULL")
     fields = {name: F.get("fields", place) for place, name in enumerate(names) if keep_others or name.lower() in pins}
     pinned = {name: pins[name.lower()] for name in fields if name.lower() in pins}
-    kinds = pinned | _infer(accepted, {name: layout.read_text(fields[name]) for name in fields if name not in pinned})
-    values = [typed_value(field, kinds[name], layout.read_text).alias(name) for name, field in fields.items()]
+    unpinned = {name: dialect.with_point(layout.read_text(fields[name])) for name in fields if name not in pinned}
+    kinds = pinned | _infer(accepted, unpinned)
+
+    def value(name: str) -> Column:
+        field, kind = fields[name], kinds[name]
+        has_fraction = kind.lower().startswith(_FRACTIONAL_TYPES)
+        return typed_value(dialect.with_point(field) if has_fraction else field, kind, layout.read_text)
+
     return LoadedCsv(
-        accepted.select(values),
+        accepted.select([value(name).alias(name) for name in fields]),
         judged.where("reason IS NOT NULL").select("line_no", "reason", "fields", "record"),
-        _misfits(accepted, fields, pinned, layout.read_text),
+        _misfits(accepted, fields, pinned, layout.read_text, value),
     )
 
 
 def load_large_csvs(
-    spark: SparkSession, paths: Mapping[str, str], layouts: Mapping[str, Layout], *, keep_others: bool = True
+    spark: SparkSession,
+    paths: Mapping[str, str],
+    layouts: Mapping[str, Layout],
+    *,
+    keep_others: bool = True,
+    dialect: Dialect = PLAIN,
 ) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
     """Load several named files at once. Returns the rows of each, and the ``quarantine`` and ``misfits`` of all."""
-    load = partial(load_large_csv, spark, keep_others=keep_others)
+    load = partial(load_large_csv, spark, keep_others=keep_others, dialect=dialect)
     files = side_by_side(spark, {name: partial(load, path, layouts[name]) for name, path in paths.items()})
     reports = {
         "quarantine": stack_tables({name: file.quarantine for name, file in files.items()}, "table_name"),
@@ -91,11 +106,15 @@ def _infer(records: DataFrame, texts: Mapping[str, Column]) -> dict[str, str]:
 
 
 def _misfits(
-    records: DataFrame, fields: Mapping[str, Column], pinned: Mapping[str, str], read_text: Callable[[Column], Column]
+    records: DataFrame,
+    fields: Mapping[str, Column],
+    pinned: Mapping[str, str],
+    read_text: Callable[[Column], Column],
+    value: Callable[[str], Column],
 ) -> DataFrame:
     def misfit(name: str, kind: str) -> Column:
         text = read_text(fields[name])
-        is_lost = typed_value(fields[name], kind, read_text).isNull() & text.isNotNull() & type_rank(text).isNotNull()
+        is_lost = value(name).isNull() & text.isNotNull() & type_rank(text).isNotNull()
         report = F.lit(name).alias("column_name"), F.lit(kind).alias("pinned_type"), fields[name].alias("value")
         return F.when(is_lost, F.struct(*report))
 
