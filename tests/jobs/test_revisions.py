@@ -1,6 +1,7 @@
 """When its static table is corrected, a stream must end as if the corrected table had been there from the start."""
 
 import random
+import shutil
 from functools import partial
 
 import pyarrow as pa
@@ -13,6 +14,7 @@ from zvirka.operators.buckets import store_bucketed
 from zvirka.sources.batches import BatchTable
 from zvirka.sources.tables import read_stream, read_table
 from zvirka.streaming import final_results_sql
+from zvirka.streaming.ledgers import stream_monthly_overlap
 from zvirka.streaming.runner import history_of
 from zvirka.streaming.static_side import StaticSide
 
@@ -61,6 +63,17 @@ def test_rows_before_and_after_a_correction_count_alike(spark, awkward_data, tmp
     assert outdated - revised and revised - outdated
 
 
+def test_results_are_not_continued_without_the_version_that_they_rest_on(spark, tmp_path):
+    for table in INPUTS["stream_monthly_overlap"]:
+        data_dir = deliver(tmp_path, table, [{"name": "Анна"}])
+    stream_monthly_overlap(spark, data_dir, str(tmp_path / "out"))
+    deliver(tmp_path, "expenses", [{"name": "Богдан"}])
+    for lost in ("_indexes", "_versions"):
+        copy = shutil.copytree(tmp_path / "out", tmp_path / f"without{lost}", ignore=shutil.ignore_patterns(lost))
+        with pytest.raises(FileNotFoundError, match="start a new output folder"):
+            stream_monthly_overlap(spark, data_dir, str(copy))
+
+
 def test_stopped_steps_are_finished_with_the_version_that_they_began_with(spark, tmp_path):
     data_dir, folder, calls, stops = str(tmp_path), str(tmp_path / "out"), [], {1, 2}
     result = BatchTable(spark, f"{folder}/result", "id bigint")

@@ -1,9 +1,9 @@
 """Join a stream to a static table that may be corrected between two runs.
 
 Each version of the table is indexed once. Batches are always joined to the version that the stored results rest on, so
-a replayed batch meets the same rows as the first time. If the table has changed, a *revision* follows the last batch. It
-is given the rows that came and went, and corrects the results for them alone. When a run returns, the results are thus
-what they would be had the new version been there from the start.
+a replayed batch meets the same rows as the first time. If the table has changed, a *revision* follows the last batch.
+It is given the rows that came and went, and corrects the results for them alone. When a run returns, the results are
+thus what they would be had the new version been there from the start.
 
 Batches and revisions are numbered together, as the *steps* of the result tables. A revision is entered in a journal
 before it begins, and a run first finishes one that was stopped.
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from zvirka import __version__
 from zvirka.scratch import materialize, temporary_tables
 from zvirka.sources.batches import BatchTable, KeyedTable
-from zvirka.sources.files import file_listing, mark_finished, matching_paths
+from zvirka.sources.files import file_listing, is_finished, mark_finished, matching_paths
 from zvirka.sources.tables import table_path
 from zvirka.streaming.runner import drain
 
@@ -55,7 +55,7 @@ class StaticSide:
         n_files, digest = file_listing(spark, table_path(data_dir, table))
         self.spark, self.folder = spark, folder
         self._current = f"{table}-{__version__}-{n_files}-{digest % 2**64:016x}"
-        self._open = cache(lambda name: open_index(f"{folder}/_indexes/{name}"))
+        self._open_index = cache(open_index)
 
     def drain(
         self,
@@ -69,14 +69,26 @@ class StaticSide:
 
         ``revise`` gets the rows that differ, with a ``sign`` of 1 for those that came and -1 for those that went, and
         its step. Both must write their step of ``result`` last. The batches are kept in ``history``, if it is given.
+
+        Raises ``FileNotFoundError`` if the journal or the index that the results rest on is gone, as there is then no
+        telling what has changed.
         """
-        versions = self._journal() or [self._enter(_BEFORE_ALL)]
+        versions = self._journal()
+        if not versions and result.last_batch() is not None:
+            raise FileNotFoundError(f"{self.folder} has results but no journal of versions; start a new output folder")
+        versions = versions or [self._enter(_BEFORE_ALL)]
         self._finish_revision(versions, result, revise)
         index, n_revisions = self._open(versions[-1].index_name), len(versions) - 1
         drain(stream, self.folder, lambda arrived, batch: process(index, arrived, batch + n_revisions), history)
         if versions[-1].index_name != self._current:
             self._finish_revision([*versions, self._enter(_next_step(result))], result, revise)
 
+    def _open(self, index_name: str) -> Index:
+        path = f"{self.folder}/_indexes/{index_name}"
+        if index_name != self._current and not is_finished(self.spark, path):
+            raise FileNotFoundError(f"the results rest on {path}, which is gone; start a new output folder")
+        return self._open_index(f"{path}/index")
+
     def _journal(self) -> list[_Version]:
         markers = matching_paths(self.spark, f"{self.folder}/_versions/*/_SUCCESS")
         entries = (marker.split("/")[-2].split("=") for marker in markers)
@@ -85,6 +97,7 @@ class StaticSide:
     def _enter(self, step: int) -> _Version:
         """Index the current version before the journal names it, as a later run may no longer find its files."""
         self._open(self._current)
+        mark_finished(self.spark, f"{self.folder}/_indexes/{self._current}")
         mark_finished(self.spark, f"{self.folder}/_versions/{self._current}={step}")
         return _Version(step, self._current)
 
