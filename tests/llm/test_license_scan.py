@@ -1,10 +1,13 @@
 import random
 import re
+import tracemalloc
+from itertools import combinations
 
 import pytest
 
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents
 from tests.support import assert_rows, load, physical_plan, tuples
+from zvirka.llm import license_scan
 from zvirka.llm.jobs import license_report
 from zvirka.llm.license_scan import NOTICES, Notice, scan_licenses
 
@@ -25,6 +28,17 @@ def levenshtein(a, b):
     return row[-1]
 
 
+def has_name(words, notice):
+    """Whether some consecutive words look like the notice's name, or all of them spell its phrase."""
+
+    def shape(text):
+        return [next((alike for alike in ("o0", "i1l", "s5", "g6", "b8") if char in alike), char) for char in text]
+
+    stretches = ("".join(words[first:stop]) for first, stop in combinations(range(len(words) + 1), 2))
+    spells_phrase = "".join(words) == "".join(words_of(notice.phrase))
+    return not notice.name or spells_phrase or shape(notice.name.lower()) in map(shape, stretches)
+
+
 def brute_force(text, notices):
     """Measure every run of words against every notice."""
     words, spans, found = words_of(text), [match.span() for match in WORD.finditer(text)], []
@@ -35,7 +49,7 @@ def brute_force(text, notices):
             for stop in range(first + 1, len(words) + 1):
                 run = " ".join(words[first:stop])
                 if abs(len(run) - len(phrase)) <= notice.max_edits and re.search(has_numbers, run):
-                    if (edits := levenshtein(run, phrase)) <= notice.max_edits:
+                    if (edits := levenshtein(run, phrase)) <= notice.max_edits and has_name(words[first:stop], notice):
                         found.append((edits / len(phrase), first, stop, number, edits))
     kept = []
     for loss, first, stop, number, edits in sorted(found):
@@ -88,6 +102,30 @@ def test_spans_labels_and_look_alikes(spark):
         assert [(label, edits, text[start:end]) for label, _, edits, *_, start, end in matches] == expected
 
 
+def test_an_edit_does_not_turn_one_license_into_another(spark):
+    # The scanning errors are made up for the test.
+    read_as = {"AGPL": "agpl", "M1T": "mit", "M.I.T.": "mit", "B5D": "bsd", "L-GPL": "lgpl", "6PL": "gpl"}
+    unknown = "BSL", "EPL", "EUPL", "OFL", "SSPL", "ISO", "site", "limit", "bad"
+    cases = {f"under the {name} license": [label] for name, label in read_as.items()}
+    cases |= {f"under the {name} license": [] for name in unknown}
+    cases |= {"under theMIT license": ["mit"], "undr the BSD licence": ["bsd"], "under the BSL licence": []}
+    assert {text: [match[0] for match in matches] for text, matches in zip(cases, scanned(spark, cases))} == cases
+    with pytest.raises(ValueError, match="a word of its phrase"):
+        scan_licenses(documents(spark, []), [Notice("gpl", "under the LGPL license", 2, "GPL")])
+
+
+def test_a_long_text_takes_memory_of_a_few_times_its_size():
+    text = ("a bc däf ghij " * 50_000 + "under the MIT license").encode()
+    tracemalloc.start()
+    try:
+        [(_, n_words, [match])] = license_scan._scan_rows([(1, text)], NOTICES)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (n_words, *match[4:]) == (200_004, 200_000, 4, 700_000, 700_021)
+    assert peak < 10 * len(text)
+
+
 def test_odd_rows_and_long_texts_are_scanned_whole_without_a_shuffle(spark):
     rows = [*ODD_ROWS, (1, f"{LONG_TEXT} All rigths reserved"), (2, "CC BY-NC " * 20_000)]
     result = scan_licenses(documents(spark, rows))

@@ -5,15 +5,14 @@ nothing. A notice that allows k edits is split into k + 1 seeds. An edit damages
 some seed unchanged, at most k characters from its usual place (Wu and Manber, 1992). One Aho-Corasick pass finds all
 seeds of all notices, and only the few runs of words around them go to the bounded-error matcher of ``regex``.
 
-A document is scanned where it is read. Nothing is shuffled.
+A document is scanned where it is read, as one string and never as a list of its words. Nothing is shuffled.
 """
 
 import re
-from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import accumulate, islice, pairwise
 from typing import NamedTuple
 
 import ahocorasick
@@ -21,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from zvirka.llm.expressions import row_key, text_bytes
-from zvirka.llm.terms import TERM, split_terms
+from zvirka.llm.terms import FOLD, TERM
 from zvirka.operators.row_streams import stream_rows
 from zvirka.workers import ship_by_value
 
@@ -29,20 +28,26 @@ ship_by_value(__name__)
 
 
 class Notice(NamedTuple):
-    """A ``phrase`` that stands for the license ``label`` even with ``max_edits`` characters added, lost or changed."""
+    """A ``phrase`` that stands for the license ``label`` even with ``max_edits`` characters added, lost or changed.
+
+    Where only one short word of the phrase tells the license from others, that is its ``name``. An edit would turn it
+    into another license, as BSD into BSL, so it may only be spaced otherwise or have look-alike characters.
+    """
 
     label: str
     phrase: str
     max_edits: int = 0
+    name: str = ""
 
 
 # The usual short forms in which well-known licenses are named. Abbreviations that differ by a letter allow no edit.
 NOTICES = (
+    Notice("agpl", "under the AGPL license", 2, "AGPL"),
     Notice("agpl", "GNU Affero General Public License", 3),
     Notice("all-rights-reserved", "all rights reserved", 2),
     Notice("apache-2", "Apache License, Version 2", 2),
     Notice("apache-2", "SPDX-License-Identifier: Apache-2.0", 2),
-    Notice("bsd", "under the BSD license", 2),
+    Notice("bsd", "under the BSD license", 2, "BSD"),
     Notice("bsd", "Redistribution and use in source and binary forms", 4),
     Notice("cc-by", "CC BY 4.0"),
     Notice("cc-by", "Creative Commons Attribution 4.0", 3),
@@ -53,20 +58,22 @@ NOTICES = (
     Notice("cc-by-sa", "CC BY-SA"),
     Notice("cc-by-sa", "Creative Commons Attribution-ShareAlike", 3),
     Notice("cc0", "CC0 1.0"),
-    Notice("gpl", "under the GPL license", 2),
+    Notice("gpl", "under the GPL license", 2, "GPL"),
     Notice("gpl", "terms of the GNU General Public License", 3),
     Notice("gpl-2", "GNU General Public License, version 2", 3),
     Notice("gpl-3", "GNU General Public License, version 3", 3),
-    Notice("isc", "under the ISC license", 2),
-    Notice("lgpl", "under the LGPL license", 2),
+    Notice("isc", "under the ISC license", 2, "ISC"),
+    Notice("lgpl", "under the LGPL license", 2, "LGPL"),
     Notice("lgpl", "GNU Lesser General Public License", 3),
-    Notice("mit", "under the MIT license", 2),
+    Notice("mit", "under the MIT license", 2, "MIT"),
     Notice("mit", "SPDX-License-Identifier: MIT", 1),
-    Notice("mpl", "under the MPL license", 2),
+    Notice("mpl", "under the MPL license", 2, "MPL"),
     Notice("mpl", "Mozilla Public License", 2),
     Notice("public-domain", "released into the public domain", 3),
 )
 
+# The characters that a scanner takes for each other, after lower-casing.
+_LOOK_ALIKES = str.maketrans({"0": "o", "1": "i", "l": "i", "5": "s", "6": "g", "8": "b"})
 _MATCH = (
     "label: string, phrase: string, edits: int, similarity: double, "
     "word: bigint, n_words: bigint, start: bigint, end: bigint"
@@ -76,81 +83,115 @@ _MATCH = (
 def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataFrame:
     """A row for each input row: ``doc_id``, ``n_words`` and its ``matches``, in the order in which they begin.
 
-    A match is a run of whole words within a notice's edits that has the notice's numbers, since another version is
-    another license. It has the notice's ``label`` and ``phrase``, the fewest ``edits``, the share ``similarity`` of the
-    phrase that these leave, its first ``word`` from 0, its ``n_words``, and ``start`` and an exclusive ``end`` in code
-    points of the text. All exact matches are reported. The others are taken by falling similarity, then by place, then
-    in the order of ``notices``, unless they overlap one that is taken already.
+    A match is a run of whole words within a notice's edits that has the notice's name and numbers, since another
+    version is another license. It has the notice's ``label`` and ``phrase``, the fewest ``edits``, the share
+    ``similarity`` of the phrase that these leave, its first ``word`` from 0, its ``n_words``, and ``start`` and an
+    exclusive ``end`` in code points of the text. All exact matches are reported. The others are taken by falling
+    similarity, then by place, then in the order of ``notices``, unless they overlap one that is taken already.
 
     Texts of any length are read whole, and one that is null or empty has no words and no matches. Null and repeated ids
     pass through, and an empty table gives an empty result. Other columns are ignored, whatever their names.
     """
     if not notices or not all(0 <= notice.max_edits < len(_plain(notice.phrase)) for notice in notices):
         raise ValueError("there must be a notice, and each must be longer than the edits that it allows")
+    if any(notice.name and _plain(notice.name) not in _plain(notice.phrase).split(" ") for notice in notices):
+        raise ValueError("the name of a notice must be a word of its phrase")
     scan = partial(_scan_rows, notices=tuple(notices))
     schema = f"doc_id bigint, n_words bigint, matches array<struct<{_MATCH}>>"
     return stream_rows(docs.select(row_key()[0], text_bytes()), scan, schema)
 
 
+def _joined_terms(text: bytes) -> str:
+    return re.sub(b"  +", b" ", text.translate(FOLD)).strip().decode(errors="replace")
+
+
 def _plain(phrase: str) -> str:
-    return b" ".join(split_terms(phrase.encode())).decode()
+    return _joined_terms(phrase.encode())
 
 
 def _scan_rows(rows: Iterator[tuple], notices: Sequence[Notice]) -> Iterator[tuple]:
     finder = _Finder(notices)
     for doc_id, text in rows:
-        words = split_terms(text)
-        found = _without_weaker_overlaps(finder.find(b" ".join(words).decode(errors="replace")))
-        spans = [word.span() for word in re.finditer(TERM, text.decode(errors="replace"))] if found else []
+        plain = _joined_terms(text)
+        found = _without_weaker_overlaps(finder.find(f" {plain} "))
+        spans = _word_spans(text, {word for _, first, stop, *_ in found for word in (first, stop - 1)}) if found else {}
         matches = [
             (*notices[number][:2], edits, 1 - loss, first, stop - first, spans[first][0], spans[stop - 1][1])
             for loss, first, stop, number, edits in found
         ]
-        yield doc_id, len(words), matches
+        yield doc_id, plain.count(" ") + bool(plain), matches
+
+
+def _word_spans(text: bytes, wanted: set[int]) -> dict[int, tuple[int, int]]:
+    words = islice(re.finditer(TERM, text.decode(errors="replace")), max(wanted) + 1)
+    return {number: word.span() for number, word in enumerate(words) if number in wanted}
+
+
+class _Verifier:
+    """What one notice asks of a run of words."""
+
+    def __init__(self, notice: Notice):
+        self.phrase, self.max_edits = _plain(notice.phrase), notice.max_edits
+        escaped = regex.escape(self.phrase)
+        self.patterns = [regex.compile(f"(?:{escaped}){{e<={edits}}}") for edits in range(self.max_edits + 1)]
+        self.numbers = re.findall("[0-9]+", self.phrase)
+        letters = " ?".join(map(re.escape, _plain(notice.name).translate(_LOOK_ALIKES)))
+        self.name = re.compile(f" {letters} " if letters else "")
+
+    def fewest_edits(self, run: str) -> int | None:
+        """None if the run needs too many, or lacks the name or a number."""
+        numbers = iter(re.findall("[0-9]+", run))
+        if not all(wanted in numbers for wanted in self.numbers) or not self._is_named(run):
+            return None
+        return next((edits for edits, pattern in enumerate(self.patterns) if pattern.fullmatch(run)), None)
+
+    def _is_named(self, run: str) -> bool:
+        only_spaces_differ = run.replace(" ", "") == self.phrase.replace(" ", "")
+        return only_spaces_differ or bool(self.name.search(f" {run.translate(_LOOK_ALIKES)} "))
 
 
 class _Finder:
-    """The seeds of the notices in one automaton, and a pattern for each notice and number of edits."""
+    """The seeds of the notices in one automaton, and a verifier for each notice."""
 
     def __init__(self, notices: Sequence[Notice]):
-        self.phrases = [_plain(notice.phrase) for notice in notices]
-        self.patterns, uses = [], defaultdict(list)
-        for number, (phrase, notice) in enumerate(zip(self.phrases, notices)):
-            budgets = range(notice.max_edits + 1)
-            self.patterns.append([regex.compile(f"(?:{regex.escape(phrase)}){{e<={edits}}}") for edits in budgets])
-            for start, end in pairwise(len(phrase) * cut // len(budgets) for cut in range(len(budgets) + 1)):
+        self.verifiers, uses = [_Verifier(notice) for notice in notices], defaultdict(list)
+        for number, verifier in enumerate(self.verifiers):
+            phrase, n_seeds = verifier.phrase, verifier.max_edits + 1
+            for start, end in pairwise(len(phrase) * cut // n_seeds for cut in range(n_seeds + 1)):
                 uses[phrase[start:end]].append((number, end))
         self.seeds = ahocorasick.Automaton()
         for seed, places in uses.items():
             self.seeds.add_word(seed, places)
         self.seeds.make_automaton()
 
-    def find(self, text: str) -> Iterator[tuple[float, int, int, int, int]]:
-        """Every match in a plain text: the share of edits, its first word, the word after it, the notice, the edits."""
-        hits = {(number, last + 1 - end) for last, places in self.seeds.iter(text) for number, end in places}
-        if not hits:
-            return
-        starts = [0, *accumulate(len(word) + 1 for word in text.split(" "))]
-
-        def words_near(place: int, number: int) -> range:
-            slack = len(self.patterns[number]) - 1
-            return range(bisect_left(starts, place - slack), bisect_right(starts, place + slack))
-
-        for number, first in {(number, first) for number, place in hits for first in words_near(place, number)}:
-            length = len(self.phrases[number])
-            for stop in words_near(starts[first] + length + 1, number):
-                edits = self._fewest_edits(number, text[starts[first] : starts[stop] - 1])
-                if edits is not None:
-                    yield edits / length, first, stop, number, edits
-
-    def _fewest_edits(self, number: int, run: str) -> int | None:
-        numbers = iter(re.findall("[0-9]+", run))
-        if not all(wanted in numbers for wanted in re.findall("[0-9]+", self.phrases[number])):
-            return None
-        return next((edits for edits, pattern in enumerate(self.patterns[number]) if pattern.fullmatch(run)), None)
+    def find(self, text: str) -> list[tuple[float, int, int, int, int]]:
+        """Every match: the share of edits, its first word, the word after it, the notice and the edits.
+
+        ``text`` has one space around each of its words, also at its ends.
+        """
+        runs = set(self._runs(text))
+        gaps = sorted({gap for _, before, after, *_ in runs for gap in (before, after)})
+        next_word = dict(zip(gaps, accumulate(text.count(" ", *stretch) for stretch in pairwise([0, *gaps]))))
+        return [(loss, next_word[before], next_word[after], *rest) for loss, before, after, *rest in runs]
+
+    def _runs(self, text: str) -> Iterator[tuple[float, int, int, int, int]]:
+        """The matches, once for each seed that they hold, with the places of the spaces around them for words."""
+        for last, uses in self.seeds.iter(text):
+            for number, end in uses:
+                verifier = self.verifiers[number]
+                length = len(verifier.phrase)
+                for before in _gaps_near(text, last - end, verifier.max_edits):
+                    for after in _gaps_near(text, before + length + 1, verifier.max_edits):
+                        edits = verifier.fewest_edits(text[before + 1 : after])
+                        if edits is not None:
+                            yield edits / length, before, after, number, edits
+
+
+def _gaps_near(text: str, place: int, slack: int) -> list[int]:
+    return [at for at in range(max(place - slack, 0), min(place + slack + 1, len(text))) if text[at] == " "]
 
 
-def _without_weaker_overlaps(matches: Iterator[tuple]) -> list[tuple]:
+def _without_weaker_overlaps(matches: Iterable[tuple]) -> list[tuple]:
     kept, taken = [], set()
     for match in sorted(matches):
         loss, first, stop, *_ = match
