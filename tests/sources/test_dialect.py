@@ -37,7 +37,8 @@ def test_a_byte_that_the_encoding_lacks_costs_one_record(spark, tmp_path, encodi
     loaded = load_large_csv(spark, str(tmp_path / "names.csv"), range_bytes=700, dialect=Dialect(encoding=encoding))
     assert_rows(loaded.rows, [(1, "Анна"), (4, "Віра\nГалина")])
     rejected = {3: "2,Бог�дан", 4: f'3,"{long_note}�{long_note}"'}
-    assert_rows(loaded.quarantine, [(line, f"not {encoding}", None, record) for line, record in rejected.items()])
+    expected = [("names.csv", line, f"not {encoding}", None, record) for line, record in rejected.items()]
+    assert_rows(loaded.quarantine, expected)
 
 
 def test_a_replacement_character_that_was_written_as_such_is_text(spark, tmp_path):
@@ -58,8 +59,9 @@ def test_decimal_commas_make_numbers_and_leave_text_alone(spark, tmp_path):
     main(["load_csv_file", str(tmp_path / "sums.csv"), str(tmp_path), *options])
     rows = [("007", 12.5, Decimal("1500.25"), "1,5 га."), ("08", -1000.0, None, "2,5")]
     assert_rows(spark.read.parquet(str(tmp_path / "records")), rows)
-    assert_rows(spark.read.parquet(str(tmp_path / "misfits")), [(3, "сума", "decimal(18,2)", "1.500")])
-    assert_rows(spark.read.parquet(str(tmp_path / "quarantine")), [(4, "2 fields, expected 4", ["9", "1,5"], None)])
+    assert_rows(spark.read.parquet(str(tmp_path / "misfits")), [("sums.csv", 3, "сума", "decimal(18,2)", "1.500")])
+    rejected = [("sums.csv", 4, "2 fields, expected 4", ["9", "1,5"], None)]
+    assert_rows(spark.read.parquet(str(tmp_path / "quarantine")), rejected)
 
 
 @pytest.mark.parametrize("fault", [{"separator": '"'}, {"separator": ""}, {"decimal_mark": ""}, {"encoding": "utf-16"}])

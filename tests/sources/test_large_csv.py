@@ -111,7 +111,7 @@ def test_a_quote_that_never_closes_costs_one_record(spark, tmp_path, quote):
     (tmp_path / "names.csv").write_text("\n".join(["id,name", lines[0], '-1,"cut short', *lines[1:]]))
     loaded = load_large_csv(spark, str(tmp_path / "names.csv"), range_bytes=50_000)
     assert_rows(loaded.rows, [(n, f"name {n}") for n in range(20_001)])
-    assert_rows(loaded.quarantine, [(3, "unclosed quote", None, '-1,"cut short')])
+    assert_rows(loaded.quarantine, [("names.csv", 3, "unclosed quote", None, '-1,"cut short')])
 
 
 @pytest.mark.parametrize("range_bytes", [800, 100_000])
@@ -155,8 +155,9 @@ def test_types_nulls_and_the_quarantine(spark, tmp_path):
             ("bare", "only", 1, "string", 0, 0, 0, 0, None, None),
         ],
     )
+    place = {"table_name": "odd", "file": "odd.csv", "line_no": 6}
     assert written(tmp_path / "out/quarantine") == [
-        {"table_name": "odd", "line_no": 6, "reason": "2 fields, expected 5", "fields": ["1", "2"], "record": None}
+        {**place, "reason": "2 fields, expected 5", "fields": ["1", "2"], "record": None}
     ]
     assert len(written(tmp_path / "out/odd.parquet")) == 3
 
@@ -167,7 +168,7 @@ def test_pins_keep_leading_zeros_and_report_what_does_not_fit(spark, tmp_path):
     main(["load_csv_file", str(tmp_path / "codes.csv"), str(tmp_path), "--types", '{"code": "string", "day": "date"}'])
     rows = [("00123456", date(2018, 2, 3), 7), ("123456", None, None), ("01", None, None), (None, None, 8)]
     assert_rows(spark.read.parquet(str(tmp_path / "records")), rows)
-    misfits = [(3, "day", "date", "2018"), (4, "day", "date", "2018-02-30")]
+    misfits = [("codes.csv", 3, "day", "date", "2018"), ("codes.csv", 4, "day", "date", "2018-02-30")]
     assert_rows(spark.read.parquet(str(tmp_path / "misfits")), misfits)
 
 

@@ -18,13 +18,36 @@ from zvirka.sources.deliveries import CSV_LAYOUTS, read_exports, read_workbooks
 from zvirka.sources.dialect import Dialect
 from zvirka.sources.large_csv import load_large_csvs
 from zvirka.sources.sinks import write_tables
-from zvirka.sources.tables import SCHEMAS
+from zvirka.sources.tables import ADMISSION_SCORES, EXAM_SCORES, SCHEMAS
+
+MOBILITY_LAYOUTS = {
+    "exams": Layout(dict.fromkeys(("outid", "regname", *EXAM_SCORES), "string")),
+    "admissions": Layout(dict.fromkeys((*ADMISSION_SCORES, "region"), "string")),
+}
 
 
 def _link_exports(exports: CsvExports) -> Linkage:
     return link_procurement(exports.records("institutions").drop("file_id"), exports.records("tenders").drop("file_id"))
 
 
+def _load_files(
+    spark: SparkSession,
+    data_dir: str,
+    given: Mapping[str, str | None],
+    layouts: Mapping[str, Layout],
+    dialect: Mapping[str, str] | None,
+) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """``load_large_csvs`` for the columns of the layouts, from the ``given`` paths or else from ``data_dir``."""
+    paths = {name: path or f"{data_dir}/{name}.csv" for name, path in given.items()}
+    rows, reports = load_large_csvs(spark, paths, layouts, keep_others=False, dialect=Dialect(**(dialect or {})))
+    return {name: table.toDF(*map(str.lower, table.columns)) for name, table in rows.items()}, reports
+
+
+def _exported_mobility(exams: DataFrame, admissions: DataFrame) -> dict[str, DataFrame]:
+    # Exported records that share an id are one taker even if they differ.
+    return mobility_tables(exams, collapse(exam_results(exams), ["outid"]), admissions)
+
+
 def procurement_linkage_from_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Link the exported institutions to the exported procurement totals.
 
@@ -64,10 +87,7 @@ def ranking_from_csv_files(
     and the ``misfits`` that should have been numbers. ``dialect`` is that of ``load_csv_file``.
     """
     given = {"institutions": institutions, "tenders": tenders, "permits": permits}
-    paths = {name: path or f"{data_dir}/{name}.csv" for name, path in given.items()}
-    layouts = {**CSV_LAYOUTS, "tenders": Layout(SCHEMAS["tenders"])}
-    rows, reports = load_large_csvs(spark, paths, layouts, keep_others=False, dialect=Dialect(**(dialect or {})))
-    rows = {name: table.toDF(*map(str.lower, table.columns)) for name, table in rows.items()}
+    rows, reports = _load_files(spark, data_dir, given, {**CSV_LAYOUTS, "tenders": Layout(SCHEMAS["tenders"])}, dialect)
     linkage = link_procurement(rows["institutions"], rows["tenders"], "university_short_name", *LINK_COLUMNS, *MEASURES)
     tables = {"procurement_links": link_table(linkage), **ranking_tables(linkage, rows["permits"]), **reports}
     ranking = write_tables(tables, out_dir)["construction_ranking"]
@@ -84,7 +104,26 @@ def payroll_donor_overlap_from_workbooks(spark: SparkSession, data_dir: str, out
 def regional_mobility_from_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Study mobility in the exported exams and admissions, writing the tables of ``regional_mobility``."""
     exports = read_exports(spark, data_dir, "exams", "admissions")
-    exams = exports.records("exams")
-    # Exported records that share an id are one taker even if they differ.
-    tables = mobility_tables(exams, collapse(exam_results(exams), ["outid"]), exports.records("admissions"))
+    tables = _exported_mobility(exports.records("exams"), exports.records("admissions"))
     return write_tables({**tables, "quarantine": exports.quarantine()}, out_dir)["regional_mobility"]
+
+
+def mobility_from_csv_files(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    exams: str | None = None,
+    admissions: str | None = None,
+    dialect: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Study mobility straight from CSV files of any size, writing the tables of ``regional_mobility``.
+
+    ``exams`` and ``admissions`` may each give a file, a folder or a glob pattern, by default ``exams.csv`` and
+    ``admissions.csv`` in ``data_dir``. Only the takers' ids, the regions and the scores are needed, and nothing is
+    written unless every file has them. The ``quarantine`` points to file and line without quoting the record, so no
+    entrant's name reaches the output. ``dialect`` is that of ``load_csv_file``.
+    """
+    rows, reports = _load_files(spark, data_dir, {"exams": exams, "admissions": admissions}, MOBILITY_LAYOUTS, dialect)
+    tables = _exported_mobility(rows["exams"], rows["admissions"])
+    quarantine = reports["quarantine"].drop("fields", "record")
+    return write_tables({**tables, "quarantine": quarantine}, out_dir)["regional_mobility"]

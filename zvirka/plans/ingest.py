@@ -94,6 +94,8 @@ def load_csv_file(
 ) -> DataFrame:
     """Load one CSV file, however large, into the table ``records``, with the ``types`` of some columns pinned.
 
+    ``path`` may also be a folder or a glob pattern of files that have the same columns, in any order.
+
     Pin a code of digits to ``string`` to keep its leading zeros. The other columns are typed by their values. With
     ``trim``, values lose their outer spaces and tabs, and empty text is null. Also writes the ``quarantine``, and the
     ``misfits`` that were loaded as null because they do not fit their pinned type. ``dialect`` may name another
@@ -118,7 +120,7 @@ def load_csv_files(
     Columns are typed by their values unless ``types`` pins them, as in ``{"permits": {"edrpou": "string"}}``. With
     ``declared``, a file that is named after an input table must have that table's columns and gets their types, so that
     the analyses can read the output folder. Also writes the ``quarantine`` and the ``misfits`` of all files, and the
-    returned ``column_figures``. ``dialect`` is that of ``load_csv_file``.
+    returned ``column_figures``. ``dialect`` is that of ``load_csv_file``. A ``NAME.csv`` may be a folder of parts.
     """
     paths = {path.rpartition("/")[2].removesuffix(".csv"): path for path in matching_paths(spark, f"{data_dir}/*.csv")}
     if not paths:

@@ -1,4 +1,4 @@
-"""Find the records of one CSV file with many tasks, although fields may hold line breaks and quotes may not close.
+"""Find the records of CSV files with many tasks each, although fields may hold line breaks and quotes may not close.
 
 Spark's own reader gives such a file to a single task, since one that starts in the middle cannot tell whether it is
 inside quotes. Here the file is cut once into byte ranges, which are read twice. The first pass finds how each range
@@ -12,7 +12,8 @@ on which it opened, and the next line begins a new one. So a stray quote costs o
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import count, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +23,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zvirka.functions.logic import literal
+from zvirka.operators.row_streams import BATCH_ROWS
 from zvirka.scratch import materialize
 from zvirka.session import with_settings
 from zvirka.sources.csv import fields_of
 from zvirka.sources.dialect import DECODING, PLAIN, Dialect
-from zvirka.sources.files import total_bytes
+from zvirka.sources.files import matching_paths, total_bytes
 from zvirka.workers import ship_by_value
 
 ship_by_value(__name__)
 
-# A file is cut into a range per core, within these sizes. A task holds one range at a time.
+# The files are cut into a range per core, within these sizes. A task holds one range at a time.
 MIN_RANGE_BYTES = 2**20
 MAX_RANGE_BYTES = 64 * 2**20
 MAX_RECORD_BYTES = 256 * 2**20
@@ -47,8 +49,8 @@ _CLOSES_AND_OPENS = rf'\A{_TEXT}",{_LAST_OPEN}'
 _WELL_FORMED = rf"\A(?:{_FIELD},)*{_FIELD}\r?\z"
 
 _FAULTS = ("broken", "garbled")
-_ENDINGS = "start bigint, n_lines bigint, n_bytes bigint, closes boolean, ends_open array<boolean>"
-_PIECES = "line_no bigint, record string, begins boolean, ends boolean, broken boolean, garbled boolean"
+_ENDINGS = "file string, start bigint, n_lines bigint, n_bytes bigint, closes boolean, ends_open array<boolean>"
+_PIECES = "file string, line_no bigint, record string, begins boolean, ends boolean, broken boolean, garbled boolean"
 
 
 def read_records(
@@ -58,16 +60,19 @@ def read_records(
     max_record_bytes: int = MAX_RECORD_BYTES,
     dialect: Dialect = PLAIN,
 ) -> DataFrame:
-    """The ``line_no``, from 1, and the ``fields`` of each record of a file. Empty lines are skipped.
+    """The ``file``, the ``line_no``, from 1, and the ``fields`` of each record. Empty lines are skipped.
+
+    ``path`` is a file, a folder or a glob pattern. All its files are read by the same two scans, each as if it were
+    alone, and are named by as many of the last parts of their paths as tell them apart.
 
     A record with an unclosed quote, or with bytes that the encoding does not have, has its text as ``record`` and a
     ``reason`` in place of fields. So has one of more than ``max_record_bytes``, which comes as a row for each range
-    that it touches. ``range_bytes`` changes nothing else. Reading fails if the file changes meanwhile, or if it is
+    that it touches. ``range_bytes`` changes nothing else. Reading fails if a file changes meanwhile, or if it is
     compressed into one stream that is longer than a range.
     """
     if range_bytes is None:
-        per_core = total_bytes(spark, path) // spark.sparkContext.defaultParallelism + 1
-        range_bytes = min(max(per_core, MIN_RANGE_BYTES), MAX_RANGE_BYTES)
+        size = sum(total_bytes(spark, match) for match in matching_paths(spark, path))
+        range_bytes = min(max(size // spark.sparkContext.defaultParallelism + 1, MIN_RANGE_BYTES), MAX_RANGE_BYTES)
     lines = _lines_in_ranges(spark, path, range_bytes, dialect)
     parse = partial(_parsed, max_record_bytes=max_record_bytes, encoding=dialect.encoding)
     plan = spark.sparkContext.broadcast(_chain(lines.mapInArrow(_range_endings, _ENDINGS).collect()))
@@ -80,11 +85,12 @@ def read_records(
     if dialect.separator != PLAIN.separator:
         restore = dialect.swap_commas
         records = records.withColumns({"fields": F.transform("fields", restore), "record": restore(F.col("record"))})
-    return records.where("fields IS NOT NULL OR reason IS NOT NULL").select("line_no", "fields", "reason", "record")
+    records = records.where("fields IS NOT NULL OR reason IS NOT NULL")
+    return records.select("file", "line_no", "fields", "reason", "record")
 
 
 def _lines_in_ranges(spark: SparkSession, path: str, range_bytes: int, dialect: Dialect) -> DataFrame:
-    """Each ``line``, made comma-separated, with the ``start`` of its range and whether it is ``garbled``.
+    """Each ``line``, made comma-separated, with the ``file`` and ``start`` of its range and whether it is ``garbled``.
 
     Spark sizes its splits anew for every scan, by the cores that it has just then, but keeps them between two settings.
     Where these are equal, all scans get the same splits however many executors come and go.
@@ -94,40 +100,46 @@ def _lines_in_ranges(spark: SparkSession, path: str, range_bytes: int, dialect:
         "spark.sql.files.maxPartitionBytes": str(range_bytes),
     }
     lines = with_settings(spark, pinned | DECODING).read.text(path, lineSep="\n")
-    if len(lines.inputFiles()) != 1:
-        raise ValueError(f"{path} must name exactly one file")
+    paths = {tuple(file.split("/")) for file in lines.inputFiles()}
+    depth = next(depth for depth in count(1) if len({parts[-depth:] for parts in paths}) == len(paths))
+    file = F.substring_index("_metadata.file_path", "/", -depth)
     refusal = F.raise_error(f"{path} cannot be cut into ranges; unpack it first")
     start = F.when(F.col("_metadata.file_block_length") <= range_bytes, F.col("_metadata.file_block_start"))
     line, garbled = dialect.decode(F.col("value"))
-    return lines.select(start.otherwise(refusal), dialect.swap_commas(line), garbled).toDF("start", "line", "garbled")
+    placed = lines.select(file, start.otherwise(refusal), dialect.swap_commas(line), garbled)
+    return placed.toDF("file", "start", "line", "garbled")
+
+
+def _chain(endings: list[tuple]) -> dict[tuple[str, int], tuple[int, int, int, bool, bool]]:
+    """For each file and start: the range's lines and bytes, its first line's number, if it begins and ends inside."""
+    return {place: step for _, own in groupby(sorted(endings), itemgetter(0)) for place, step in _chain_file(list(own))}
 
 
-def _chain(endings: list[tuple]) -> dict[int, tuple[int, int, int, bool, bool]]:
-    """For the start of each range: its lines and bytes, its first line's number, whether it begins and ends inside."""
-    endings, will_close = sorted(endings), [False]
+def _chain_file(endings: list[tuple]) -> Iterator[tuple[tuple, tuple]]:
+    will_close = [False]
     for *_, closes, _ in reversed(endings):
         will_close.append(will_close[-1] if closes is None else closes)
-    plan, line_no, inside = {}, 1, False
-    for (start, n_lines, n_bytes, _, ends_open), closed_later in zip(endings, reversed(will_close[:-1])):
-        plan[start] = n_lines, n_bytes, line_no, inside, ends_open[inside] and closed_later
-        line_no, inside = line_no + n_lines, plan[start][-1]
-    return plan
+    line_no, inside = 1, False
+    for (file, start, n_lines, n_bytes, _, ends_open), closed_later in zip(endings, reversed(will_close[:-1])):
+        ends_inside = ends_open[inside] and closed_later
+        yield (file, start), (n_lines, n_bytes, line_no, inside, ends_inside)
+        line_no, inside = line_no + n_lines, ends_inside
 
 
 def _sew(cut: DataFrame, max_record_bytes: int) -> DataFrame:
     """Join the pieces of each record that is short enough. The windows see two numbers per range, and no text."""
-    whole = Window.partitionBy("first_line")
+    in_order, whole = Window.partitionBy("file").orderBy("line_no"), Window.partitionBy("file", "first_line")
     placed = (
-        cut.select("line_no", "begins", F.octet_length("record").alias("size"))
-        .withColumn("first_line", F.expr("max(if(begins, line_no, NULL))").over(Window.orderBy("line_no")))
-        .select("line_no", "first_line", (F.sum(F.col("size") + 1).over(whole) - 1).alias("n_bytes"))
+        cut.select("file", "line_no", "begins", F.octet_length("record").alias("size"))
+        .withColumn("first_line", F.expr("max(if(begins, line_no, NULL))").over(in_order))
+        .select("file", "line_no", "first_line", (F.sum(F.col("size") + 1).over(whole) - 1).alias("n_bytes"))
     )
     record = r"array_join(sort_array(collect_list(struct(line_no, record))).record, '\n')"
     return (
-        cut.join(placed, "line_no")
-        .groupBy(F.expr(f"if(n_bytes <= {max_record_bytes}, first_line, line_no) AS own_line"), "n_bytes")
+        cut.join(placed, ["file", "line_no"])
+        .groupBy("file", F.expr(f"if(n_bytes <= {max_record_bytes}, first_line, line_no) AS own_line"), "n_bytes")
         .agg(F.expr(f"{record} AS record"), *(F.bool_or(fault).alias(fault) for fault in _FAULTS))
-        .selectExpr("own_line AS line_no", "record", "n_bytes", "true AS begins", "true AS ends", *_FAULTS)
+        .selectExpr("file", "own_line AS line_no", "record", "n_bytes", "true AS begins", "true AS ends", *_FAULTS)
     )
 
 
@@ -141,20 +153,22 @@ def _parsed(pieces: DataFrame, max_record_bytes: int, encoding: str) -> DataFram
         pieces.selectExpr("*", reason, r"left(record, length(record) - int(endswith(record, '\r'))) AS bare")
         .selectExpr("*", "begins AND ends AND reason IS NULL AS is_sound")
         .withColumn("fields", F.expr(f"if(is_sound AND bare != '', {fields_of('bare')}, NULL)"))
-        .selectExpr("line_no", "fields", "reason", "if(is_sound, NULL, record) AS record", "begins", "ends", *_FAULTS)
+        .withColumn("record", F.expr("if(is_sound, NULL, record)"))
+        .select("file", "line_no", "fields", "reason", "record", "begins", "ends", *_FAULTS)
     )
 
 
-def _ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array, int, pa.Array]]:
-    """The start, the lines and the size of each range, and which of the lines are garbled."""
-    parts = (
-        (start.as_py(), batch.filter(pc.equal(batch["start"], start)))
-        for batch in batches
-        for start in batch["start"].unique()
-    )
-    for start, own in groupby(parts, lambda part: part[0]):
-        rows = pa.concat_batches([rows for _, rows in own])
-        yield start, rows["line"], pc.sum(pc.binary_length(rows["line"])).as_py(), rows["garbled"]
+def _ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, int, pa.Array, int, pa.Array]]:
+    """The file, the start, the lines and the size of each range, and which of the lines are garbled."""
+    parts = (part for batch in batches for part in _cut_between_ranges(batch))
+    for place, own in groupby(parts, lambda part: (part["file"][0].as_py(), part["start"][0].as_py())):
+        rows = pa.concat_batches([part.select(["line", "garbled"]) for part in own])
+        yield *place, rows["line"], pc.sum(pc.binary_length(rows["line"])).as_py(), rows["garbled"]
+
+
+def _cut_between_ranges(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    ends = {end for name in ("file", "start") for end in pc.run_end_encode(batch[name]).run_ends.to_pylist()}
+    return (batch.slice(first, end - first) for first, end in pairwise([0, *sorted(ends)]))
 
 
 def _matches(texts: pa.Array, pattern: str) -> np.ndarray:
@@ -179,17 +193,17 @@ def _inside_after(lines: pa.Array, closed_later: bool) -> tuple[np.ndarray, bool
 
 
 def _range_endings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for start, lines, n_bytes, _ in _ranges(batches):
+    for file, start, lines, n_bytes, _ in _ranges(batches):
         inside, closes = _inside_after(lines, closed_later=True)
-        size = {"start": [start], "n_lines": [len(lines)], "n_bytes": [n_bytes]}
+        size = {"file": [file], "start": [start], "n_lines": [len(lines)], "n_bytes": [n_bytes]}
         yield pa.record_batch(size | {"closes": pa.array([closes], pa.bool_()), "ends_open": [inside[:, -1].tolist()]})
 
 
 def _join_lines(batches: Iterable[pa.RecordBatch], plan: Broadcast) -> Iterator[pa.RecordBatch]:
-    for start, lines, n_bytes, garbled in _ranges(batches):
-        if plan.value.get(start, ())[:2] != (len(lines), n_bytes):
-            raise OSError(f"the file changed between two readings of the range from byte {start}")
-        *_, line_no, begins_inside, ends_inside = plan.value[start]
+    for file, start, lines, n_bytes, garbled in _ranges(batches):
+        if plan.value.get((file, start), ())[:2] != (len(lines), n_bytes):
+            raise OSError(f"{file} changed between two readings of the range from byte {start}")
+        *_, line_no, begins_inside, ends_inside = plan.value[file, start]
         inside = _inside_after(lines, ends_inside)[0][int(begins_inside)]
         firsts = np.append(0, 1 + np.flatnonzero(~inside[:-1]))
         records = pc.binary_join(pa.ListArray.from_arrays(np.append(firsts, len(lines)), lines), "\n")
@@ -199,4 +213,5 @@ def _join_lines(batches: Iterable[pa.RecordBatch], plan: Broadcast) -> Iterator[
         begins, ends = (firsts > 0) | (not begins_inside), (firsts < firsts[-1]) | (not ends_inside)
         columns = {"line_no": line_no + firsts, "record": records, "begins": begins, "ends": ends}
         faults = {"broken": ends & ~is_sound, "garbled": np.logical_or.reduceat(np.array(garbled, bool), firsts)}
-        yield pa.record_batch(columns | faults)
+        for some in pa.table(columns | faults).to_batches(BATCH_ROWS):
+            yield some.add_column(0, "file", pa.repeat(file, some.num_rows))

@@ -1,4 +1,4 @@
-"""Load one headed CSV file of any size into a typed table. ``csv_records`` shares its reading among tasks."""
+"""Load headed CSV files of any size into a typed table. ``csv_records`` shares the reading of each among tasks."""
 
 from __future__ import annotations
 
@@ -10,15 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zvirka.concurrency import side_by_side
-from zvirka.operators.columns import stack_tables, unique_names
+from zvirka.operators.columns import stack_tables
 from zvirka.sources.csv import Layout, type_of_rank, type_rank, typed_value
+from zvirka.sources.csv_headers import below_headers
 from zvirka.sources.csv_records import read_records
 from zvirka.sources.dialect import PLAIN, Dialect
 from zvirka.sources.sinks import no_rows
-from zvirka.sources.tables import SchemaError
 
 UNDECLARED = Layout({})
-MISFITS = "line_no bigint, column_name string, pinned_type string, value string"
+MISFITS = "file string, line_no bigint, column_name string, pinned_type string, value string"
 
 _FRACTIONAL_TYPES = ("double", "float", "decimal")
 
@@ -27,7 +27,7 @@ _FRACTIONAL_TYPES = ("double", "float", "decimal")
 class LoadedCsv:
     """The typed ``rows``, the ``quarantine`` of malformed records, and the ``misfits`` of the pinned types.
 
-    A rejected record has its ``line_no``, a ``reason``, and its ``fields`` or, if it has none, its text as ``record``.
+    A rejected record has its ``file`` and ``line_no``, a ``reason``, and its ``fields`` or else its text as ``record``.
     """
 
     rows: DataFrame
@@ -44,28 +44,18 @@ def load_large_csv(
     range_bytes: int | None = None,
     dialect: Dialect = PLAIN,
 ) -> LoadedCsv:
-    """Read the file at ``path``, with a column for each name in its header.
+    """Read the file, the folder or the glob pattern ``path`` as one table, with a column for each name in the header.
 
     The columns of ``layout`` are found by name, case aside, and pinned to its types. Pinned text is never read as a
     number, so a code keeps its leading zeros. A value that does not fit its pinned type is null and is reported. The
     other columns get the narrowest type that fits all their values, or are left out without ``keep_others``. The layout
-    also says which text is missing; a blank field of any other type always is. Raises ``SchemaError`` if the file has
-    no header or lacks a pinned column.
+    also says which text is missing; a blank field of any other type always is. Raises ``SchemaError`` if a file has
+    no header, lacks a pinned column or, with ``keep_others``, has other columns than the rest. Their order is free.
     """
     records = read_records(spark, path, range_bytes, dialect=dialect)
-    header = records.where(F.col("line_no") == records.agg(F.min("line_no")).first()[0]).first()
-    if header is None or header.fields is None:
-        raise SchemaError(f"{path} has no header: {header.reason if header else 'it is empty'}")
-    names = unique_names(header.fields)
     pins = {name.lower(): kind for name, kind in layout.columns.items()}
-    if missing := sorted(pins.keys() - map(str.lower, names)):
-        raise SchemaError(f"{path} lacks {', '.join(missing)}")
-
-    n_fields = F.size("fields")
-    miscounted = F.when(n_fields != len(names), F.format_string(f"%d fields, expected {len(names)}", n_fields))
-    judged = records.where(F.col("line_no") > header.line_no).withColumn("reason", F.coalesce("reason", miscounted))
+    judged, fields = below_headers(records, path, pins.keys(), keep_others)
     accepted = judged.where("reason IS NULL")
-    fields = {name: F.get("fields", place) for place, name in enumerate(names) if keep_others or name.lower() in pins}
     pinned = {name: pins[name.lower()] for name in fields if name.lower() in pins}
     unpinned = {name: dialect.with_point(layout.read_text(fields[name])) for name in fields if name not in pinned}
     kinds = pinned | _infer(accepted, unpinned)
@@ -77,7 +67,7 @@ def load_large_csv(
 
     return LoadedCsv(
         accepted.select([value(name).alias(name) for name in fields]),
-        judged.where("reason IS NOT NULL").select("line_no", "reason", "fields", "record"),
+        judged.where("reason IS NOT NULL").select("file", "line_no", "reason", "fields", "record"),
         _misfits(accepted, fields, pinned, layout.read_text, value),
     )
 
@@ -90,7 +80,7 @@ def load_large_csvs(
     keep_others: bool = True,
     dialect: Dialect = PLAIN,
 ) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
-    """Load several named files at once. Returns the rows of each, and the ``quarantine`` and ``misfits`` of all."""
+    """Load several named tables at once. Returns the rows of each, and the ``quarantine`` and ``misfits`` of all."""
     load = partial(load_large_csv, spark, keep_others=keep_others, dialect=dialect)
     files = side_by_side(spark, {name: partial(load, path, layouts[name]) for name, path in paths.items()})
     reports = {
@@ -121,4 +111,4 @@ def _misfits(
     checks = [misfit(name, kind) for name, kind in pinned.items() if kind != "string"]
     if not checks:
         return no_rows(records.sparkSession, MISFITS)
-    return records.select("line_no", F.inline(F.array(*checks))).where("column_name IS NOT NULL")
+    return records.select("file", "line_no", F.inline(F.array(*checks))).where("column_name IS NOT NULL")
