@@ -88,8 +88,10 @@ def start_failing(monkeypatch):
 
 
 @pytest.fixture(scope="session")
-def background():
+def background(tmp_path_factory):
     """A few threads, and the checks that were started on them."""
+    # The base folder is made on first use, which must not happen on several threads at once.
+    tmp_path_factory.getbasetemp()
     with ThreadPoolExecutor(4) as pool:
         yield pool, {}
         pool.shutdown(cancel_futures=True)
