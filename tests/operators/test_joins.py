@@ -44,9 +44,10 @@ def test_spread_join_needs_keys_of_one_type(spark):
         skew.spread_join(frame(spark, "key int", [1]), frame(spark, "key bigint", [1]), "key")
 
 
-@pytest.mark.parametrize("how", JOIN_TYPES)
-def test_tiles_give_the_rows_of_the_plain_join(spark, monkeypatch, how):
+@pytest.mark.parametrize(("how", "is_small"), [*((how, True) for how in JOIN_TYPES), ("inner", False), ("left", False)])
+def test_tiles_give_the_rows_of_the_plain_join(spark, monkeypatch, how, is_small):
     monkeypatch.setattr(skew, "TILE_ROWS", 16)
+    monkeypatch.setattr(skew, "will_be_broadcast", lambda right: is_small)
     chance = random.Random(3)
     # (1, null) and (null, 1) hash alike, and only one of them occurs on the right.
     left_keys = [(None, None)] * 40 + [(1, None)] * 3 + [(None, 1)] * 3 + [(2, 2)] * 50 + [(3, 3), (4, 4)]
@@ -60,6 +61,18 @@ def test_tiles_give_the_rows_of_the_plain_join(spark, monkeypatch, how):
     assert_rows(spread, tuples(equi_join(left, right, ["a", "b"], how)))
 
 
+def test_only_the_hot_keys_are_shuffled_to_meet_a_small_table(spark, meter):
+    left = spark.range(200_000, numPartitions=4).selectExpr("if(id % 1000 = 0, NULL, id % 500) AS key", "id AS a")
+    right = spark.range(600, numPartitions=1).selectExpr("if(id < 400, id, NULL) AS key", "id AS b")
+
+    def digest(joined):
+        return joined.selectExpr("count(*)", "bit_xor(xxhash64(key, a, b))")
+
+    found, cost = meter.measure(digest(skew.spread_join(left, right, "key", "left")).collect)
+    assert found == digest(equi_join(left, right, "key", "left")).collect()
+    assert cost.shuffled < 2_000
+
+
 @pytest.mark.parametrize("payload", ["id", "0"], ids=["different rows", "exact copies"])
 def test_no_task_gets_a_whole_hot_key(spark, payload):
     session = spark.newSession()

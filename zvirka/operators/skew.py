@@ -26,6 +26,8 @@ MAX_HOT_KEYS = 10_000
 
 Grids = dict[int, tuple[int, int]]
 
+_TILE = {"_left_part": "_left_part", "_right_part": "_right_part"}
+
 
 def key_sizes(counts: DataFrame, keys: Iterable[str], n_left: str, n_right: str = "1") -> DataFrame:
     """Row counts that the caller already has, as the ``sizes`` of ``spread_join``.
@@ -113,22 +115,38 @@ def _join_tiles(left: DataFrame, right: DataFrame, keys: dict[str, str], how: st
     if not grids:
         return equi_join(left, right, keys, how)
     grid = _grid_table(left.sparkSession, grids)
-    tile = {"_left_part": "_left_part", "_right_part": "_right_part"}
-    left_tiles = _assign_tiles(left, keys, grid, own="_left", other="_right")
-    right_tiles = _assign_tiles(right, keys.values(), grid, own="_right", other="_left")
     if all(right_parts == 1 for _, right_parts in grids.values()):
-        return equi_join(left_tiles, right_tiles, keys | tile, how).drop(*tile)
+        return equi_join(*_tiles(left, right, keys, grid), keys | _TILE, how).drop(*_TILE)
+    if not will_be_broadcast(right):
+        return _join_cut_sides(left, right, keys, how, grid)
+    # Only the hot keys need a shuffle. All other left rows meet the small table where they are.
+    cold = equi_join(left.join(grid, _is_hot(keys), "anti"), right, keys, how)
+    hot_sides = left.join(grid, _is_hot(keys), "semi"), right.join(grid, _is_hot(keys.values()), "semi")
+    return cold.union(_join_cut_sides(*hot_sides, keys, how, grid))
+
 
+def _join_cut_sides(left: DataFrame, right: DataFrame, keys: dict[str, str], how: str, grid: DataFrame) -> DataFrame:
+    left_tiles, right_tiles = _tiles(left, right, keys, grid)
     # A broadcast join would produce all tiles in the few tasks that read the other side.
-    right_tiles = right_tiles.withColumn("_matched", F.lit(True)).hint("merge")
-    joined = equi_join(left_tiles, right_tiles, keys | tile, how)
+    joined = equi_join(left_tiles, right_tiles.withColumn("_matched", F.lit(True)).hint("merge"), keys | _TILE, how)
     if how == "left":
         # A hot left row meets several tiles, and an empty one cannot tell whether the others hold a partner.
-        hot_keys = right.join(grid, _fingerprint(keys.values()) == F.col("_hot_key"), "semi")
+        hot_keys = right.join(grid, _is_hot(keys.values()), "semi")
         present = hot_keys.select(*map(column, keys.values()), F.lit(True).alias("_present")).distinct()
         joined = equi_join(joined, F.broadcast(present), keys, "left")
         joined = joined.where("_matched OR _present IS NULL AND _right_part = 0")
-    return joined.drop(*tile, "_matched", "_present")
+    return joined.drop(*_TILE, "_matched", "_present")
+
+
+def _is_hot(keys: Iterable[str]) -> Column:
+    return _fingerprint(keys) == F.col("_hot_key")
+
+
+def _tiles(left: DataFrame, right: DataFrame, keys: dict[str, str], grid: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return (
+        _assign_tiles(left, keys, grid, own="_left", other="_right"),
+        _assign_tiles(right, keys.values(), grid, own="_right", other="_left"),
+    )
 
 
 def _grid_table(spark: SparkSession, grids: Grids) -> DataFrame:
@@ -143,7 +161,7 @@ def _assign_tiles(df: DataFrame, keys: Iterable[str], grid: DataFrame, own: str,
     # The partition number separates exact copies of a row. Unlike a random salt, it is the same on a retry.
     salt = F.xxhash64(*hashable, F.spark_partition_id())
     return (
-        df.join(grid, _fingerprint(keys) == F.col("_hot_key"), "left")
+        df.join(grid, _is_hot(keys), "left")
         .withColumn(f"{own}_part", F.coalesce(F.pmod(salt, F.col(f"{own}_parts")), F.lit(0)))
         .withColumn(f"{other}_part", F.explode(F.sequence(F.lit(0), F.coalesce(f"{other}_parts", F.lit(1)) - 1)))
         .drop(*grid.columns)
