@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, assert_native, documents, prose
-from tests.support import assert_rows, load, tuples
+from tests.support import assert_rows, frame, load, tuples
+from zvirka.llm import merkle
 from zvirka.llm.jobs import corpus_manifest, unverified_documents
 from zvirka.llm.merkle import FIELDS, build_manifest, fold_proof, load_manifest
 
@@ -60,6 +61,21 @@ def test_every_proof_equals_that_of_a_tree_built_whole(spark, in_parallel, job):
     in_parallel(check, job)
 
 
+def test_a_few_proofs_cost_only_their_partitions(spark, monkeypatch):
+    docs, ids = documents(spark, ROWS + ODD_ROWS), [0, 0, 407, None, -5]
+    manifest, hashed, subtrees = build_manifest(docs, partition_leaves=4), [], merkle._subtrees
+
+    def noted_subtrees(leaves, *arguments):
+        hashed.append(leaves.count())
+        return subtrees(leaves, *arguments)
+
+    monkeypatch.setattr(merkle, "_subtrees", noted_subtrees)
+    expected = [proof for proof in proofs_of(tuples(docs.select(*FIELDS))) if proof[0] in ids]
+    assert_rows(manifest.proofs_of(frame(spark, "doc_id bigint", ids)), expected)
+    assert {proof[0] for proof in expected} == {0, 407, None}
+    assert sum(hashed) <= 4 * len(expected) < len(ROWS)
+
+
 def test_a_lone_row_is_its_own_root_and_an_empty_table_has_none(spark):
     leaf = digest("1:5", "-", "2:aa", "1:1", "2:é")
     assert_rows(build_manifest(documents(spark, [(5, "é", "aa")])).proofs(), [(5, leaf, leaf, leaf, [])])

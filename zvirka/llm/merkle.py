@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from zvirka.functions.logic import column
 from zvirka.llm.expressions import row_key
+from zvirka.operators.lookup import Lookup
 from zvirka.operators.ordering import rank_within, total_before
 from zvirka.operators.skew import lookup_join
 from zvirka.scratch import materialize, materialize_all
@@ -65,6 +66,15 @@ class Manifest:
         """Per row: ``doc_id``, ``leaf``, ``subroot``, ``root`` and the ``proof`` that ``fold_proof`` takes."""
         return self._prove(self.leaves, "doc_id", "leaf")
 
+    def proofs_of(self, docs: DataFrame) -> DataFrame:
+        """The ``proofs`` of the rows whose ``doc_id`` is in ``docs``. Only the partitions that hold one are hashed.
+
+        An id that is asked for twice counts once, null asks for the rows without an id, and an unknown id has no row.
+        """
+        wanted = Lookup(docs.select(row_key()[0]).distinct(), "doc_id")
+        touched = Lookup(wanted.join(self.leaves, "semi").select(_PARTITION).distinct(), _PARTITION)
+        return wanted.join(self._prove(touched.join(self.leaves, "semi"), "doc_id", "leaf"), "semi")
+
     def verify(self, docs: DataFrame, trusted_root: str | None = None) -> DataFrame:
         """``proofs`` with the digest ``found`` in ``docs`` under each id, its ``folded_root``, and ``verified``.
 
