@@ -10,7 +10,7 @@ from tests.llm.corpus import LONG_TEXT, ODD_ROWS, SYLLABLES, documents, prose, w
 from tests.support import assert_matches_sql, assert_rows, frame, tuples
 from zvirka.llm.jobs import benchmark_matches
 from zvirka.llm.jobs_sql import BENCHMARK_MATCHES
-from zvirka.llm.lexical_search import build_index
+from zvirka.llm.lexical_search import build_index, open_index
 from zvirka.llm.posting_blocks import Ranking, Shard
 
 LANGS = list(SYLLABLES)
@@ -79,11 +79,40 @@ def test_the_ranking_equals_scoring_every_document(spark, tmp_path_factory, in_p
     in_parallel(check, job)
 
 
+def test_deliveries_indexed_apart_rank_as_one_corpus(spark, tmp_path):
+    # The long text among the odd rows moves the mean length far from that of the other deliveries.
+    deliveries = {"first": CORPUS, "second": COPIES, "empty": [], "odd": ODD_ROWS}
+    for name, rows in deliveries.items():
+        build_index(documents(spark, rows, partitions=1), str(tmp_path / name), block_docs=3)
+    index = open_index(spark, *(str(tmp_path / name) for name in deliveries))
+    expected = brute_force(CORPUS + COPIES + ODD_ROWS, QUERIES, 3)
+    assert_rows(index.search(asked(spark, QUERIES), "query", 3), list(expected))
+
+    build_index(documents(spark, []), str(tmp_path / "other"), b_percent=50)
+    with pytest.raises(ValueError, match="same k1 and b"):
+        open_index(spark, str(tmp_path / "first"), str(tmp_path / "other"))
+
+
 @pytest.fixture(scope="module")
-def one_shard(spark, tmp_path_factory):
+def stored_shard(spark, tmp_path_factory):
     path = f"{tmp_path_factory.mktemp('shard')}/index"
     index = build_index(documents(spark, CORPUS, partitions=1), path, block_docs=8)
-    return Shard(index.lists.toArrow().sort_by("place").combine_chunks().to_batches()[0], index.scoring)
+    return index.lists.toArrow().sort_by("place").combine_chunks().to_batches()[0], index.scoring
+
+
+@pytest.fixture(scope="module")
+def one_shard(stored_shard):
+    return Shard(*stored_shard)
+
+
+@pytest.mark.parametrize("longer", [0.2, 1, 1.02, 50])
+def test_the_bounds_hold_when_the_mean_length_moves(stored_shard, longer):
+    rows, scoring = stored_shard
+    shard, weights = Shard(rows, scoring._replace(n_terms=round(longer * scoring.n_terms))), np.array([1_000])
+    for lists in np.arange(len(shard.terms))[:, None]:
+        for block, bound in zip(*shard._bounds(lists, weights, 1), strict=True):
+            members = shard.members[slice(*shard.block_starts[block : block + 2])]
+            assert shard._scores(members, lists, weights).max() <= bound
 
 
 def blocks_of(shard, number):
@@ -121,6 +150,6 @@ def test_empty_tables_find_nothing(spark, tmp_path):
 def test_the_job_equals_its_sql_and_its_index_serves_a_later_run(spark, medium_data, tmp_path):
     first = benchmark_matches(spark, medium_data, str(tmp_path / "first"))
     assert_matches_sql(first, BENCHMARK_MATCHES, medium_data)
-    later = benchmark_matches(spark, medium_data, str(tmp_path / "later"), 2, str(tmp_path / "first/search_index"))
+    later = benchmark_matches(spark, medium_data, str(tmp_path / "later"), 2, str(tmp_path / "*/search_index"))
     assert_rows(later, tuples(first.where("rank <= 2")))
     assert not (tmp_path / "later/search_index").exists()

@@ -22,7 +22,7 @@ from zvirka.llm.tables import read_documents, read_table, tokenizer_file
 from zvirka.llm.token_store import read_token_store, write_token_store
 from zvirka.llm.url_filter import filter_urls, host_and_path
 from zvirka.scratch import materialize
-from zvirka.sources.files import replace_folder
+from zvirka.sources.files import matching_paths, replace_folder
 from zvirka.sources.sinks import output_folder, write_table
 
 # A page's path ends in the id of the document that it shows.
@@ -163,11 +163,12 @@ def benchmark_matches(
 ) -> DataFrame:
     """Write ``benchmark_matches``, the ``k`` documents that BM25 ranks highest for each benchmark item.
 
-    The documents are indexed in ``search_index``, unless ``index_dir`` names the index of an earlier run.
+    The documents are indexed in ``search_index``, unless ``index_dir`` names the index of an earlier run. As a glob
+    pattern it may name those of several deliveries, which are then searched as one corpus.
     """
     items, folder = read_table(spark, data_dir, "benchmark"), output_folder(spark, out_dir)
     if index_dir:
-        index = open_index(spark, index_dir)
+        index = open_index(spark, *matching_paths(spark, index_dir))
     else:
         index = build_index(read_documents(spark, data_dir), f"{folder}/search_index")
     return write_table(index.search(items, "item_id", k), f"{folder}/benchmark_matches")

@@ -7,6 +7,9 @@ serves any later queries. ``posting_blocks`` says how a list is laid out and whi
 A search picks the lists of its terms out of that table, sums their sizes into the terms' weights and gathers them by
 shard. A task goes through its shards with one ranking per query, so each shard starts from the threshold that the
 earlier ones have set. Only the tasks' best hits are merged.
+
+A corpus that grows is not indexed again. Each delivery gets an index of its own, and those that are opened together
+rank exactly as one index of all their documents would.
 """
 
 from collections.abc import Iterable, Iterator
@@ -54,7 +57,7 @@ _HITS = "query bigint, score bigint, doc_id bigint"
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """The stored ``lists`` of a corpus, and the ``scoring`` that their summaries were made for."""
+    """The stored ``lists`` of a corpus, and the ``scoring`` of all its documents together."""
 
     lists: DataFrame
     scoring: Scoring
@@ -129,9 +132,20 @@ def build_index(
     return open_index(spark, path)
 
 
-def open_index(spark: SparkSession, path: str) -> SearchIndex:
-    """The index that ``build_index`` wrote."""
-    return SearchIndex(spark.read.parquet(f"{path}/lists"), Scoring(*spark.read.parquet(f"{path}/scoring").first()))
+def open_index(spark: SparkSession, *paths: str) -> SearchIndex:
+    """The indexes that ``build_index`` wrote, as one. A document that several of them hold counts in each."""
+    scorings = [Scoring(*spark.read.parquet(f"{path}/scoring").first()) for path in paths]
+    if len({(scoring.k1, scoring.b) for scoring in scorings}) != 1:
+        raise ValueError("there must be an index, and all must have been built with the same k1 and b")
+
+    def lists(number: int) -> DataFrame:
+        shard = F.col("shard") * len(paths) + number
+        built_for = F.when(F.col("place") == DIRECTORY, F.lit(list(scorings[number])))
+        return spark.read.parquet(f"{paths[number]}/lists").withColumns({"shard": shard, "built_for": built_for})
+
+    n_docs, n_terms = sum(scoring.n_docs for scoring in scorings), sum(scoring.n_terms for scoring in scorings)
+    overall = scorings[0]._replace(n_docs=n_docs, n_terms=n_terms)
+    return SearchIndex(reduce(DataFrame.union, map(lists, range(len(paths)))), overall)
 
 
 def _count_terms(rows: Iterator[tuple]) -> Iterator[tuple]:

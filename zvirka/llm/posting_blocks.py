@@ -8,6 +8,9 @@ Terms have a *place* in the shard, the commonest first, and a summary stops at t
 summaries of long lists short, and it is enough: in the list of the rarest query term that a document holds, its block's
 summary covers all its other query terms. So a document goes unscored only if its whole score is known to fall short.
 The lists too short to cut share one summary, that of the whole shard.
+
+Impacts depend on the corpus's mean length, which moves when documents are added. The summaries need not be made again:
+no impact grows by a larger factor than that of a term which occurs once, and the bounds are widened by that factor.
 """
 
 import heapq
@@ -37,6 +40,8 @@ SKETCH_SIZE = 128
 # An impact is at most a million. Summaries count it in bytes of this unit.
 _UNIT = 3_922
 _HELD_LOOKUPS = 2**20
+# Widened bounds are floats. This factor outweighs their rounding.
+_MARGIN = 1 + 1e-9
 
 
 class Scoring(NamedTuple):
@@ -130,12 +135,17 @@ class Ranking:
 
 
 class Shard:
-    """The directory of a shard and some of its lists, in the order of their places. Lists are numbered from 0."""
+    """The directory of a shard and some of its lists, in the order of their places. Lists are numbered from 0.
+
+    The directory says which ``Scoring`` the summaries were ``built_for``. The shard can be searched under any other.
+    """
 
     def __init__(self, rows: pa.RecordBatch, scoring: Scoring):
         lists = rows.slice(1)
         self.terms, self.doc_ids = lists["term"], np.array(rows["doc_ids"][0].as_py(), object)
-        self.damping = scoring.damping(rows["tfs"][0].values.to_numpy())
+        lengths, built_for = rows["tfs"][0].values.to_numpy(), Scoring(*rows["built_for"][0].as_py())
+        self.damping = scoring.damping(lengths)
+        self.growth = np.max((1_000 + built_for.damping(lengths)) / (1_000 + self.damping))
         self.places, self.top_impacts, sizes = (lists[name].to_numpy() for name in ("place", "top_impact", "n_docs"))
         self.members = lists["members"].flatten().to_numpy().astype(np.int64)
 
@@ -167,14 +177,18 @@ class Shard:
     def _bounds(self, lists: np.ndarray, weights: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray]:
         """The blocks that the shard's own summary cannot rule out, and what their summaries score."""
         of_shard, blocks, bounds = np.cumsum(weights * self.top_impacts[lists]), [], []
-        for at in np.flatnonzero(of_shard >= threshold):
+        for at in np.flatnonzero(self._widened(of_shard, weights) >= threshold):
             number, covered = lists[at], slice(at + 1)
             blocks += range(*self.first_blocks[number : number + 2])
             if number < len(self.summaries):
                 bounds.extend(self.summaries[number][:, self.places[lists[covered]]] @ weights[covered] * _UNIT)
             else:
                 bounds.append(of_shard[at])
-        return np.array(blocks, np.int64), np.array(bounds, np.int64)
+        return np.array(blocks, np.int64), self._widened(np.array(bounds, np.int64), weights)
+
+    def _widened(self, bounds: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Stored bounds made to hold under the present scoring. Each stored impact has lost up to 1 by rounding."""
+        return bounds if self.growth <= 1 else (bounds + weights.sum()) * (self.growth * _MARGIN)
 
     def _scores(self, docs: np.ndarray, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
         wanted = lists[:, None] * len(self.doc_ids) + docs
