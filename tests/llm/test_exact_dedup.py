@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_matches_sql, assert_rows
-from zvirka.llm import jobs, jobs_sql
+from zvirka.llm import exact_dedup, jobs, jobs_sql
 from zvirka.llm.exact_dedup import ContentTable, exact_duplicates
 
 ROWS = [(i, prose(i % 40, 8) if i % 3 else "The same É") for i in range(150)]
@@ -32,6 +32,20 @@ def test_groups_equal_brute_force(spark, options):
     assert_rows(result.drop("text_hash"), list(brute_force(ROWS)))
 
 
+def test_only_texts_that_may_have_a_copy_are_spilled(spark, monkeypatch):
+    spill, spilled = exact_dedup._spill, set()
+
+    def noted_spill(records):
+        stored = spill(records)
+        spilled.update(stored.select("content").dropna().toArrow()["content"].to_pylist())
+        return stored
+
+    monkeypatch.setattr(exact_dedup, "_spill", noted_spill)
+    rows = [*((i, prose(i, 20)) for i in range(100)), (100, "Twice"), (101, "twice"), (None, "once")]
+    assert_rows(exact_duplicates(documents(spark, rows), bytes.lower).drop("text_hash"), list(brute_force(rows)))
+    assert spilled == {b"twice"}
+
+
 def test_case_counts_unless_normalised(spark):
     result = exact_duplicates(documents(spark, [(1, "a"), (2, "A"), (3, "a")]))
     assert_rows(result.select("doc_id", "keep_id"), [(1, 3), (2, 2), (3, 3)])

@@ -6,6 +6,9 @@
    that compares complete texts, so a hash collision can never merge two texts.
 3. What does not fit the table is spilled again and partitioned by another hash, until nothing is left.
 
+A first scan hashes every text. One that is alone under its hash would meet nothing in its bucket, so it is neither
+spilled nor shuffled, and the disk work grows with the copies and not with the corpus.
+
 A text that occurs in very many records is salted over several buckets, and their merged records meet a level later.
 """
 
@@ -21,6 +24,7 @@ from xxhash import xxh3_64_intdigest
 
 from zvirka.llm.expressions import row_key, text_bytes
 from zvirka.llm.rows import short_lived_shuffles, shuffle_partitions
+from zvirka.operators.lookup import Lookup
 from zvirka.operators.row_streams import stream_rows
 from zvirka.scratch import materialize
 from zvirka.workers import ship_by_value
@@ -35,6 +39,7 @@ FAN_IN = 1_024
 # Bounds what is collected. A text beyond the heaviest thousand has under a thousandth of the records.
 SALTED_TEXTS = 1_000
 
+_HASHED = "doc_id bigint, text_hash bigint, hash bigint, text_sha256 string"
 _MEMBERS = "hash bigint, content binary, members array<struct<doc_id: bigint, text_hash: bigint>>"
 _MERGED = (
     "hash bigint, content binary, text_sha256 string, "
@@ -57,13 +62,16 @@ def exact_duplicates(
 
     A null text counts as empty. A null id ranks below all others. Repeated rows each count, and exactly one row of
     a group is ``kept`` even if several share the largest id. An empty table gives an empty result.
-    Texts of any length are compared whole. Other columns are ignored, whatever their names.
+    Texts of any length are compared whole. Other columns are ignored, whatever their names. ``docs`` is read twice.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
     fold = partial(_fold_copies, normalise=normalise, hasher=hasher, table_bytes=table_bytes)
+    texts = docs.select(*row_key(), text_bytes())
     with short_lived_shuffles(docs.sparkSession):
-        folded = stream_rows(docs.select(*row_key(), text_bytes()), fold, _MEMBERS)
+        hashed = materialize(stream_rows(texts, partial(_hash_texts, normalise=normalise, hasher=hasher), _HASHED))
+        shared = Lookup(_sharing_a_hash(hashed), "text_hash")
+        folded = stream_rows(shared.join(texts, "semi"), fold, _MEMBERS)
         spill = _spill(folded.withColumn("record", F.monotonically_increasing_id()))
         ranked = spill.withColumn("members", F.sort_array("members", asc=False))
         summary = "array(struct(members[0].doc_id, members[0].text_hash, record, bigint(size(members)) AS n))"
@@ -76,6 +84,8 @@ def exact_duplicates(
         "records.record AS records",
     ).select("text_sha256", "keeper", "group_size", F.explode("records").alias("record"))
     members = ranked.select("record", "members").join(verdicts, "record").select("*", F.posexplode("members"))
+    alone = {"keep_id": F.col("doc_id"), "group_size": F.lit(1), "kept": F.lit(True)}
+    lone = shared.join(hashed, "anti").drop("hash").withColumns(alone)
     return members.selectExpr(
         "col.doc_id",
         "col.text_hash",
@@ -83,7 +93,13 @@ def exact_duplicates(
         "group_size",
         "keeper.record = record AND pos = 0 AS kept",
         "text_sha256",
-    )
+    ).unionByName(lone)
+
+
+def _sharing_a_hash(hashed: DataFrame) -> DataFrame:
+    """The distinct ``text_hash`` of the rows whose normalised text has the same ``hash`` as that of another row."""
+    repeated = Lookup(hashed.groupBy("hash").count().where("count > 1").select("hash"), "hash")
+    return repeated.join(hashed.select("hash", "text_hash"), "semi").select("text_hash").distinct()
 
 
 def _spill(records: DataFrame) -> DataFrame:
@@ -158,6 +174,12 @@ class ContentTable:
             self._slots[self._probe(entry[0], entry[1])] = entry
 
 
+def _hash_texts(rows: Iterator[tuple], normalise: Callable, hasher: Callable) -> Iterator[tuple]:
+    for doc_id, text_hash, text in rows:
+        content = normalise(text)
+        yield doc_id, text_hash, hasher(content) % 2**63, sha256(content).hexdigest()
+
+
 def _fold_copies(rows: Iterator[tuple], normalise: Callable, hasher: Callable, table_bytes: int) -> Iterator[tuple]:
     table = ContentTable()
     for doc_id, text_hash, text in rows:
