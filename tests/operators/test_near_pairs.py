@@ -75,3 +75,37 @@ def test_a_stored_index_with_several_levels_finds_the_same_pairs(spark, tmp_path
     index = NearIndex(spark.sql("SELECT string(raise_error('indexed again')) AS a"), "a", str(tmp_path))
     assert index._levels
     assert_rows(index.search(frame(spark, "b string", [*rights, None]), "b"), pairs_within(lefts, rights, 2))
+
+
+@pytest.fixture
+def projected(monkeypatch):
+    """Treat every table as a large one."""
+    monkeypatch.setattr(blocking, "PROJECTED_LETTERS", 0)
+
+
+@pytest.mark.parametrize("limit", [0, 2, 3])
+def test_projected_names_equal_brute_force(spark, projected, limit):
+    chance = random.Random(limit)
+    lefts = {"", *(random_text(chance, "aб📌 вгде", 0, 26) for _ in range(200))}
+    rights = with_typos(chance, lefts, "aб📌 вгде", limit + 1)
+    assert_rows(search(spark, [*lefts, None], [*rights, None], limit), pairs_within(lefts, rights, limit))
+
+
+def test_boilerplate_does_not_multiply_the_shuffled_rows(spark, projected, meter):
+    # The names and their typos are made up for the test.
+    chance = random.Random(2)
+    lefts = {f"ліцей імені {random_text(chance, LETTERS, 22, 26)} міської ради та громади" for _ in range(2_000)}
+    pairs = [(name, f"{name[:15]}я{name[15:]}ю", 2) for name in sorted(lefts)]
+    rights = [right for _, right, _ in pairs]
+    found, cost = meter.measure(lambda: search(spark, lefts, rights, 3, block_budget=200_000).toArrow())
+    assert_rows(found, pairs)
+    assert cost.shuffled < 25 * (len(lefts) + len(rights))
+
+
+def test_names_of_two_letters_crowd_their_projections_and_are_cut(spark, projected):
+    chance = random.Random(4)
+    lefts = {random_text(chance, "аб", 18, 22) for _ in range(200)}
+    rights = with_typos(chance, lefts, "аб", 3)
+    found = search(spark, lefts, rights, block_budget=10_000)
+    assert "Union" in physical_plan(found)
+    assert_rows(found, pairs_within(lefts, rights, 2))

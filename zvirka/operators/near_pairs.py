@@ -11,21 +11,27 @@ attached to the outer segments. That repeats until each block is small or has no
 to cut goes into the blocks of its variants with up to ``k`` characters deleted (Bocek et al., 2007). No pair is lost
 on the way.
 
+In a large table nearly every name would be cut again, and each level multiplies its rows. The first blocks are then
+those of the names' ``projections``: a fixed number of keys per name, which boilerplate does not crowd. Only the few
+blocks that are crowded all the same are cut.
+
 The blocks hold only a hash and a sketch of each name. The texts are fetched for the distinct pairs that survive.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zvirka.concurrency import side_by_side
 from zvirka.functions.distance import SKETCH_FIELDS, edit_sketch, osa_distance, sketches_within
 from zvirka.functions.logic import column, quoted
+from zvirka.functions.projections import ALPHABET, covering_projections, projection_keys
 from zvirka.functions.text import common_prefix_length, common_suffix_length
 from zvirka.operators.buckets import open_bucketed, store_bucketed
 from zvirka.operators.lookup import Lookup
@@ -35,13 +41,11 @@ from zvirka.sources.files import is_finished, mark_finished, matching_paths, rep
 from zvirka.sources.sinks import write_table
 
 # Work is counted in comparisons of two sketches, each a few XORs and bit counts.
-# A block with more work than this is crowded: cutting its names again is cheaper than comparing them.
-CROWDED_WORK = 500_000
-# A level of cutting also has a fixed price. It is paid once the crowded blocks together have this much work,
-LEVEL_WORK = 400_000_000
-# or once a single one would keep a task busy for seconds.
+# A block with more work than this is crowded. Cutting multiplies its rows, so a smaller one is cheaper to compare.
 BLOCK_BUDGET = 80_000_000
-# Crowded blocks have hundreds of members, so one name in this many is enough to find them.
+# From so many letters in all, names are projected first. Fewer seldom crowd a segment, and one cut makes fewer rows.
+PROJECTED_LETTERS = 4_000_000
+# Crowded blocks have thousands of members, so one name in this many is enough to find them.
 SIZE_SAMPLE = 16
 # Up to this many crowded blocks, at three numbers each, are broadcast. More are joined through a shuffle.
 BROADCAST_BLOCKS = 1_000_000
@@ -71,8 +75,9 @@ def near_pairs(
         raise ValueError("max_distance must not be negative")
     names = _uncut(left, left_name, True)
     if left.select(column(left_name)).sameSemantics(right.select(column(right_name))):
+        # Two sides that differ in a constant alone share one shuffle.
         sketched = materialize(names)
-        names = sketched.union(sketched.withColumn("_is_left", F.lit(False)))
+        names = sketched.withColumn("_is_left", F.lit(True)).union(sketched.withColumn("_is_left", F.lit(False)))
     else:
         names = names.union(_uncut(right, right_name, False))
 
@@ -126,7 +131,7 @@ class NearIndex:
     def _build(self, left: DataFrame, block_names: int, path: str) -> None:
         names, settled = _uncut(left, self.name, True), []
         while True:
-            blocks, sizes = _cut(names, self.edits), _estimate_sizes(names, self.edits)
+            blocks, sizes = _cut(names, self.edits), _estimate_sizes(names, partial(_cut, edits=self.edits))
             crowded = Lookup(sizes.where(f"_cuttable AND n_left > {block_names}").select("_block"), "_block")
             if not crowded.n_rows:
                 break
@@ -186,16 +191,19 @@ def _side(blocks: DataFrame, prefix: str) -> DataFrame:
 
 
 def _block_levels(names: DataFrame, edits: int, budget: int) -> Iterator[tuple[DataFrame, DataFrame | None]]:
-    """Cut until the crowded blocks that are left are not worth it or cannot be cut.
+    """Put the names into blocks, and cut until no crowded block is left that can be cut.
 
     Yields, per level of cutting, the names in the blocks that are settled there, and the sizes of the crowded
     ones among them. Such a block holds names that differ in a handful of characters only, so its real pairs are
     many too, and it is joined in tiles.
     """
+    letter_counts, cut = _letter_counts(names), partial(_cut, edits=edits)
+    is_large = SIZE_SAMPLE * sum(letter_counts.values()) >= PROJECTED_LETTERS
+    split = partial(_project, projections=covering_projections(letter_counts, edits)) if is_large else cut
     while True:
-        blocks = _cut(names, edits)
-        crowded = _estimate_sizes(names, edits).where(f"work > {min(CROWDED_WORK, budget)}")
-        if not crowded.selectExpr(f"sum(work) > {LEVEL_WORK} OR max(work) > {budget}").first()[0]:
+        blocks = split(names)
+        crowded = _estimate_sizes(names, split).where(f"work > {budget}")
+        if crowded.isEmpty():
             yield blocks, None
             return
         crowded = materialize(crowded)
@@ -209,6 +217,19 @@ def _block_levels(names: DataFrame, edits: int, budget: int) -> Iterator[tuple[D
         # Within a run of one character, several shifts give the same member. Its copies must not multiply per level.
         members = materialize(_join_blocks(blocks, to_cut, "semi", few).drop("_cuttable").distinct())
         names = _join_blocks(members, materialize(_boilerplate(members)), "inner", few)
+        split = cut
+
+
+def _letter_counts(names: DataFrame) -> dict[int, int]:
+    letters = _sample(names).selectExpr("explode(split(_rest, '')) AS letter")
+    return dict(letters.groupBy(F.expr(f"pmod(ascii(letter), {ALPHABET})")).count().collect())
+
+
+def _project(names: DataFrame, projections: np.ndarray) -> DataFrame:
+    """One row per name and projection, in the block of its key."""
+    keyed = names.drop("_block", "_head", "_tail").withColumn("_keys", projection_keys(F.col("_rest"), projections))
+    # A plain explode would infer a test for emptiness that computes the keys a second time.
+    return keyed.selectExpr("*", "explode_outer(_keys) AS _block", "true AS _cuttable").drop("_keys")
 
 
 def _cut(names: DataFrame, edits: int) -> DataFrame:
@@ -278,11 +299,14 @@ def _deletions(edits: int) -> str:
     return f"array({', '.join(f'struct(false, 0, {sum(1 << at for at in deleted)})' for deleted in choices)})"
 
 
-def _estimate_sizes(names: DataFrame, edits: int) -> DataFrame:
+def _sample(names: DataFrame) -> DataFrame:
+    return names.where(f"pmod(xxhash64(_is_left, _rest), {SIZE_SAMPLE}) = 0")
+
+
+def _estimate_sizes(names: DataFrame, split: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The members and comparisons that each block would have. A block that is misjudged only takes longer."""
-    sample = names.where(f"pmod(xxhash64(_is_left, _rest), {SIZE_SAMPLE}) = 0")
     counts = (
-        _cut(sample, edits)
+        split(_sample(names))
         .groupBy("_block", "_cuttable")
         .agg(
             F.expr(f"{SIZE_SAMPLE} * count_if(_is_left) AS n_left"),
