@@ -21,15 +21,18 @@ from zvirka.functions.distance import osa_distance
 from zvirka.functions.logic import literal
 from zvirka.functions.text import fold_lookalikes, folded_words, standalone_numbers
 from zvirka.functions.trigrams import trigram_similarity
+from zvirka.functions.word_values import word_values
 from zvirka.operators.columns import stack_tables
 from zvirka.operators.near_pairs import near_pairs
 from zvirka.operators.similar_sets import overlapping_pairs
-from zvirka.operators.skew import key_sizes, lookup_join, spread_join
+from zvirka.operators.skew import key_sizes, lookup_joins, spread_join
 from zvirka.scratch import materialize
 
 # Two names are compared if their common words carry this share of the weight of each. Rare words weigh most.
 MIN_SHARED_WEIGHT = 0.5
 TYPO_EDITS = 3
+# The weights of so many of the commonest words are sent to every task.
+BROADCAST_WORDS = 10_000
 
 # The parts of a name that are compared. Each is a sorted set.
 PARTS = ("rare_words", "common_words", "numbers", "initials")
@@ -140,16 +143,19 @@ def _parts(names: DataFrame) -> DataFrame:
     def weight(count: str) -> str:
         return f"ceil(1000 * pow(log2({n_names + 1}D / {count}), 2))"
 
-    weighed = (
-        spread_join(occurrences, counts, "word", sizes=key_sizes(counts, ["word"], "count"))
-        .groupBy("id")
-        .agg(F.expr(f"collect_list(struct({weight('count')} AS weight, word)) AS weighed"))
-    )
+    weights = counts.selectExpr("word", f"{weight('count')} AS weight")
+    commonest = materialize(weights.orderBy("weight", "word").limit(BROADCAST_WORDS))
+    # Only the other words leave their name to be weighed, and none of them is frequent enough to be a hot key.
+    others = occurrences.join(F.broadcast(commonest), "word", "anti").join(weights, "word")
+    weighed = others.groupBy("id").agg(F.expr("collect_list(struct(weight, word)) AS weighed"))
+    split = split.withColumn("weight", word_values(F.col("words"), commonest.toArrow()))
+    in_place = "zip_with(weight, words, (own, word) -> named_struct('weight', own, 'word', word))"
+    all_weighed = f"filter({in_place}, entry -> entry.weight IS NOT NULL) || coalesce(weighed, array())"
     rare = f"filter(weighed, entry -> 4 * entry.weight >= {weight('1')}).word"
     lettered = F.sort_array(F.array_except("words", F.transform("numbers", lambda number: fold_lookalikes(number))))
     return (
         split.join(weighed, "id", "left")
-        .withColumns({"weighed": F.expr("coalesce(weighed, array())"), "lettered": lettered})
+        .withColumns({"weighed": F.expr(all_weighed), "lettered": lettered})
         .selectExpr(
             "id",
             "name",
@@ -170,9 +176,12 @@ def _compare(pairs: DataFrame, parts: DataFrame) -> DataFrame:
     One slip of the hand can upset several parts at once, so a difference that a few edits outside the numbers explain
     has a level of its own. Rare words are compared by trigrams, since any misspelling is a rare word itself.
     """
-    for which in ("left", "right"):
-        described = _side(parts, which, *(f"{part} AS {which}_{part}" for part in ("name", *PARTS)))
-        pairs = lookup_join(materialize(pairs), described, f"{which}_id")
+    # A part travels as one text, which is far smaller than an array of short words.
+    packed = {which: [f"array_join({part}, ' ') AS {which}_{part}" for part in PARTS] for which in ("left", "right")}
+    described = {f"{which}_id": _side(parts, which, f"name AS {which}_name", *texts) for which, texts in packed.items()}
+    columns = [f"{which}_{part}" for which in packed for part in PARTS]
+    unpacked = {name: F.array_remove(F.split(name, " "), "") for name in columns}
+    pairs = lookup_joins(materialize(pairs), described).withColumns(unpacked)
     similarity = trigram_similarity(F.array_join("left_rare_words", " "), F.array_join("right_rare_words", " "))
     edits = osa_distance(F.col("left_name"), F.col("right_name"), TYPO_EDITS)
 

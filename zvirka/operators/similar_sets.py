@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from zvirka.operators.skew import lookup_join, spread_join
+from zvirka.operators.skew import lookup_joins, spread_join
 from zvirka.scratch import materialize, materialize_all
 
 _TOTAL = "aggregate({}, 0L, (total, entry) -> total + entry.weight)"
@@ -32,8 +32,7 @@ def overlapping_pairs(left: DataFrame, right: DataFrame, min_share: float) -> Da
         .select("left_id", "right_id", "needed")
         .distinct()
     )
-    for side, df in sets.items():
-        candidates = lookup_join(materialize(candidates), df, f"{side}_id")
+    candidates = lookup_joins(materialize(candidates), {f"{side}_id": df for side, df in sets.items()})
     shared = _TOTAL.format("array_intersect(left_words, right_words)")
     return candidates.where(f"{shared} >= needed").select("left_id", "right_id")
 
