@@ -115,7 +115,9 @@ def self_link(df: DataFrame, name: str, max_distance: int = 2) -> Linkage:
     left_name, right_name = (name + suffix for suffix in SUFFIXES)
     counts = df.groupBy(column(name).alias("name")).agg(F.count("*").alias("n_left"))
     census = materialize(counts.withColumn("n_right", F.col("n_left")))
-    lefts, rights = _names_of(census, "n_left", left_name), _names_of(census, "n_right", right_name)
+    lefts = _names_of(census, "n_left", left_name)
+    # Only if one side is the other renamed can the search see that it need not sketch and shuffle both.
+    rights = lefts.toDF(right_name, "n_right")
     near = near_pairs(lefts, rights, left_name, right_name, max_distance, where=column(left_name) < column(right_name))
     pairs = _equal_pairs(census.where("name IS NOT NULL AND n_left > 1"), left_name, right_name).unionByName(near)
     return Linkage(left, right, left_name, right_name, census, materialize(pairs))
