@@ -10,6 +10,7 @@ from tests.brute_force import mistype, random_text
 from tests.support import assert_rows, deliver, frame, load, run_sql, tuples, written
 from zvirka.models import match_weights, pair_classifier, text_classifier
 from zvirka.models.cross_fit import cross_fit, fold_of
+from zvirka.operators import lookup
 from zvirka.plans import learning, mobility_sql, payroll_sql
 from zvirka.sources.tables import read_table
 
@@ -80,6 +81,17 @@ def test_a_word_in_under_a_thousandth_of_the_texts_decides_a_prediction(spark):
     assert_rows(predicted, [("будівництво маяка", "житло"), ("будівництво ангара", "склад")])
 
 
+def test_predicting_shuffles_no_row_per_text_and_category(spark, meter, monkeypatch):
+    # The permit texts are made up for the test. Each has common words, one that tells its kind, and one of its own.
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    texts = [(f"дозвіл на роботи вид{n % 30} вулиця{n}", f"тип {n % 30}") for n in range(3_000)]
+    rows = text_classifier.with_words(frame(spark, "text string, kind string", texts), "text")
+    model = text_classifier.fit(rows, "kind")
+    predicted, cost = meter.measure(lambda: text_classifier.predict(model, rows.drop("kind"), "kind").toArrow())
+    assert_rows(predicted, texts)
+    assert cost.shuffled < 20 * len(texts)
+
+
 @pytest.mark.parametrize("job", [40, 41, 4_000])
 def test_reordered_words_are_scored_however_many_names_hold_them(spark, tmp_path_factory, in_parallel, job):
     def check(n_names):

@@ -12,14 +12,21 @@ from pyspark.sql import functions as F
 
 from zvirka.functions.logic import column
 from zvirka.functions.text import folded_words
+from zvirka.operators.joins import equi_join
 from zvirka.operators.lookup import Lookup
 from zvirka.scratch import materialize
 
 # Each word counts as if it had also been seen this often, spread over the categories by their size.
 SMOOTHING = 20.0
+# The scores of the words that at least so many texts hold are broadcast, commonest first, up to so many rows.
+COMMON_COUNT = 20
+COMMON_ROWS = 50_000
 # Every text is taken to hold this word. Its rows in the model are the priors.
 _PRIOR = ""
 _SCORE_UNITS = 1_000_000
+# The scores of this many categories travel in one row, so that a word of a text is not a row for each category.
+_PANEL = 12
+_SLOTS = [f"score_{slot}" for slot in range(_PANEL)]
 
 
 def with_words(df: DataFrame, text: str) -> DataFrame:
@@ -39,10 +46,16 @@ def fit(labelled: DataFrame, label: str) -> DataFrame:
 
 def predict(model: DataFrame, rows: DataFrame, name: str) -> DataFrame:
     """Replace the ``words`` of ``rows`` by the predicted category, in the column ``name``; null if none was learnt."""
-    keyed = rows.withColumn("_words_id", F.md5(F.array_join("words", " ")))
-    occurrences = keyed.select("_words_id", "words").distinct().select("_words_id", _each_word())
-    totals = Lookup(model, "word").join(occurrences, "inner").groupBy("_words_id", "category").sum("score")
-    best = totals.groupBy("_words_id").agg(F.expr("min(struct(-`sum(score)`, category)).category").alias("_category"))
+    keyed = rows.withColumn("_words_id", F.unhex(F.md5(F.array_join("words", " "))))
+    places = materialize(model.select("category").distinct().withColumn("place", F.monotonically_increasing_id()))
+    places = places.selectExpr("category", f"place DIV {_PANEL} AS panel", f"int(place % {_PANEL}) AS slot")
+    texts = materialize(keyed.select("_words_id", "words").distinct())
+    scored = _with_scores(texts.select("_words_id", _each_word()), _score_panels(model, places))
+    totals = scored.groupBy("_words_id", "panel").agg(F.array(*map(F.sum, _SLOTS)).alias("totals"))
+    members = places.groupBy("panel").agg(F.collect_list(F.struct("slot", "category")).alias("members"))
+    rivals = "filter(members, member -> totals[member.slot] IS NOT NULL)"
+    leader = f"array_min(transform({rivals}, member -> struct(-totals[member.slot] AS loss, member.category AS name)))"
+    best = totals.join(members, "panel").groupBy("_words_id").agg(F.expr(f"min({leader}).name").alias("_category"))
     labelled = Lookup(best, "_words_id").join(keyed.drop("words"))
     return labelled.withColumn(name, F.col("_category")).drop("_words_id", "_category")
 
@@ -52,5 +65,21 @@ def label_texts(model_path: str, df: DataFrame, text: str, name: str) -> DataFra
     return predict(df.sparkSession.read.parquet(model_path), with_words(df, text), name)
 
 
+def _score_panels(model: DataFrame, places: DataFrame) -> DataFrame:
+    """The model with one row per ``word`` and ``panel``, and the score of each category in the column of its slot."""
+    scores = (F.expr(f"sum(if(slot = {slot}, score, NULL)) AS {name}") for slot, name in enumerate(_SLOTS))
+    return materialize(equi_join(model, places, "category").groupBy("word", "panel").agg(*scores))
+
+
+def _with_scores(occurrences: DataFrame, panels: DataFrame) -> DataFrame:
+    """Join each occurrence to its word's scores. Common words are scored in place, and only the rare ones move."""
+    frequent = occurrences.groupBy("word").count().where(F.col("count") >= COMMON_COUNT)
+    n_words = COMMON_ROWS // max(panels.select("panel").distinct().count(), 1)
+    common = F.broadcast(materialize(frequent.orderBy(F.desc("count"), "word").limit(n_words).select("word")))
+    in_place = occurrences.join(F.broadcast(panels.join(common, "word", "semi")), "word")
+    # Mostly empty columns are tiny on disk, so the optimizer would broadcast a vocabulary of millions.
+    return in_place.union(occurrences.join(common, "word", "anti").join(panels.hint("merge"), "word"))
+
+
 def _each_word() -> Column:
     return F.explode(F.array_append("words", _PRIOR)).alias("word")
