@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zvirka.operators.skew import key_sizes, spread_join
@@ -13,6 +13,8 @@ from zvirka.sources.sinks import write_tables
 # Fewer agreeing scores than this say too little about who is who.
 MIN_SHARED_SCORES = 3
 
+_SEPARATOR = ";"
+
 
 def near_score_linkage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Link leftover takers to leftover admissions that differ in one subject, where neither has another such partner.
@@ -23,12 +25,14 @@ def near_score_linkage(spark: SparkSession, data_dir: str, out_dir: str | None =
     near = materialize(_with_partner_counts(leftovers))
     links = materialize(
         near.where("n_partners = 1 AND n_takers + n_admissions = 1")
-        .groupBy("gap.subject", "gap.others")
+        .withColumns({"subject": F.lit(list(SUBJECTS))[F.col("place")], "scores": F.split("pattern", _SEPARATOR)})
+        .withColumns({"gap": _gap(), "score": F.expr("double(nullif(scores[place], ''))")})
+        .groupBy("gap", "subject")
         .agg(
             F.max("outid").alias("outid"),
             F.max("entrant_row").alias("entrant_row"),
-            F.expr("max(if(n_takers = 1, gap.score, NULL)) AS exam_score"),
-            F.expr("max(if(n_admissions = 1, gap.score, NULL)) AS admission_score"),
+            F.expr("max(if(n_takers = 1, score, NULL)) AS exam_score"),
+            F.expr("max(if(n_admissions = 1, score, NULL)) AS admission_score"),
             F.expr("sum(n_takers) = 1 AND sum(n_admissions) = 1 AS is_pair"),
         )
         .where("is_pair")
@@ -43,13 +47,25 @@ def near_score_linkage(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_tables({"rescued_links": links, "rescue_report": report}, out_dir)["rescued_links"]
 
 
+def _packed(scores: list[Column]) -> Column:
+    """The scores as one text, without loss. As a key, an array of doubles is copied and normalised at every step."""
+    texts = (F.coalesce(score.cast("string"), F.lit("")) for score in scores)
+    return F.concat_ws(_SEPARATOR, *texts).alias("pattern")
+
+
+def _gap() -> Column:
+    """The pattern of ``scores`` with a wildcard at ``place``."""
+    return F.concat_ws(_SEPARATOR, *(F.expr(f"if(place = {at}, '?', scores[{at}])") for at in range(len(SUBJECTS))))
+
+
 def _leftover_patterns(exams: DataFrame, admissions: DataFrame) -> DataFrame:
     """Each ``pattern`` that only one side has, with its ``n_takers`` or ``n_admissions`` and one of their ids."""
-    takers = exams.select("outid", F.array(*exam_pattern()).alias("pattern")).distinct()
-    entrants = admissions.select("entrant_row", F.array(*admission_pattern()).alias("pattern"))
+    takers = exams.select("outid", _packed(exam_pattern())).distinct()
+    entrants = admissions.select("entrant_row", _packed(admission_pattern()))
     both = takers.withColumn("is_taker", F.lit(True)).unionByName(entrants, allowMissingColumns=True)
     return (
-        both.groupBy("pattern")
+        # This aggregation sorts its rows, and a leading hash settles nearly every comparison.
+        both.groupBy(F.hash("pattern").alias("lot"), "pattern")
         .agg(
             F.count("is_taker").alias("n_takers"),
             F.expr("count_if(is_taker IS NULL) AS n_admissions"),
@@ -57,34 +73,38 @@ def _leftover_patterns(exams: DataFrame, admissions: DataFrame) -> DataFrame:
             F.max("entrant_row").alias("entrant_row"),
         )
         .where("n_takers = 0 OR n_admissions = 0")
+        .drop("lot")
     )
 
 
 def _with_partner_counts(leftovers: DataFrame) -> DataFrame:
-    """The leftovers that have ``n_partners`` on the other side, with the ``gap`` that leads to one of them.
+    """The leftovers that have ``n_partners`` on the other side, with a ``place`` at which one of them differs.
 
     Near patterns are equal once the subject in which they differ is taken out. Partners are counted per such gap and
     never paired, so a common pattern costs no more than a rare one.
     """
-    scores = [F.col("pattern")[place] for place in range(len(SUBJECTS))]
-    gaps = [
-        F.struct(F.lit(subject), F.array(*scores[:at], *scores[at + 1 :]), scores[at].alias("score"))
-        for at, subject in enumerate(SUBJECTS)
-    ]
-    n_scores = sum(score.isNotNull().cast("int") for score in scores)
-    variants = leftovers.select("*", F.inline(F.array(*gaps)).alias("subject", "others", "score"))
-    variants = variants.where(n_scores - F.col("score").isNotNull().cast("int") >= MIN_SHARED_SCORES)
-    key = ["subject", "others"]
+    variants = (
+        leftovers.withColumn("scores", F.split("pattern", _SEPARATOR))
+        .selectExpr("*", "size(array_remove(scores, '')) AS n_scores")
+        .selectExpr("*", f"explode(sequence(0, {len(SUBJECTS) - 1})) AS place")
+        .where(f"n_scores - int(scores[place] != '') >= {MIN_SHARED_SCORES}")
+        .select(*leftovers.columns, "place", _gap().alias("gap"))
+    )
+    # Most gaps are on one side only, and their hashes are enough to tell. A collision merely lets one more through.
+    sides = variants.groupBy(F.xxhash64("gap").alias("lot")).agg(
+        F.expr("bool_or(n_takers > 0) AND bool_or(n_admissions > 0) AS on_both"), F.count("*").alias("n")
+    )
+    lots = materialize(sides.where("on_both").drop("on_both"))
+    hashed = variants.withColumn("lot", F.xxhash64("gap")).drop("gap")
+    met = materialize(spread_join(hashed, lots.drop("n"), "lot", sizes=key_sizes(lots, ["lot"], "n")).drop("lot"))
+    met = met.withColumn("scores", F.split("pattern", _SEPARATOR)).withColumn("gap", _gap()).drop("scores")
     shared = materialize(
-        variants.groupBy(key)
+        met.groupBy("gap")
         .agg(F.sum("n_takers").alias("takers"), F.sum("n_admissions").alias("admissions"), F.count("*").alias("n"))
         .where("takers > 0 AND admissions > 0")
     )
     return (
-        spread_join(variants, shared, key, sizes=key_sizes(shared, key, "n"))
+        spread_join(met, shared, "gap", sizes=key_sizes(shared, ["gap"], "n"))
         .groupBy(leftovers.columns)
-        .agg(
-            F.expr("sum(if(n_takers > 0, admissions, takers)) AS n_partners"),
-            F.expr("min(struct(subject, others, score)) AS gap"),
-        )
+        .agg(F.expr("sum(if(n_takers > 0, admissions, takers)) AS n_partners"), F.min("place").alias("place"))
     )
