@@ -192,3 +192,21 @@ def test_a_file_without_a_header_is_refused(spark, tmp_path, content):
     (tmp_path / "blank.csv").write_text(content)
     with pytest.raises(SchemaError, match="no header"):
         load_large_csv(spark, str(tmp_path / "blank.csv"))
+
+
+@pytest.mark.parametrize("batch_rows", ["7", "10000"])
+def test_a_task_holds_one_slice_of_its_range_at_a_time(spark, tmp_path, monkeypatch, batch_rows):
+    chain, sizes = csv_records._chain, []
+
+    def noted_chain(endings):
+        sizes.extend(ending.n_bytes for ending in endings)
+        return chain(endings)
+
+    monkeypatch.setattr(csv_records, "SLICE_BYTES", 100)
+    monkeypatch.setattr(csv_records, "_chain", noted_chain)
+    text = random_text(random.Random(3), 'aa,,""\n', 9_000, 9_000)
+    (tmp_path / "noise.csv").write_bytes(text.encode())
+    session = with_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
+    records = read_records(session, str(tmp_path / "noise.csv"), 4_000)
+    assert_rows(records.select("line_no", "fields", "record"), list(read_in_sequence(text)))
+    assert max(sizes) < 200

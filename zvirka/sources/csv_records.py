@@ -4,6 +4,7 @@ Spark's own reader gives such a file to a single task, since one that starts in
 inside quotes. Here the file is cut once into byte ranges, which are read twice. The first pass finds how each range
 ends for either way of beginning, and chaining those answers tells every range its true beginning. The second pass puts
 the lines together into records. The at most one record that crosses each boundary is sewn together afterwards.
+A task takes its range in slices of whole lines, which are chained and sewn as if each were a range of its own.
 
 A quote that opens a field is closed by the next quote that is not doubled, provided that a comma or the end of the line
 follows that one. If something else follows, or the file ends first, it never closes. Its record then ends with the line
@@ -33,9 +34,11 @@ from zvirka.workers import ship_by_value
 
 ship_by_value(__name__)
 
-# The files are cut into a range per core, within these sizes. A task holds one range at a time.
+# The files are cut into a range per core, within these sizes.
 MIN_RANGE_BYTES = 2**20
 MAX_RANGE_BYTES = 64 * 2**20
+# A task holds one slice of its range at a time: the lines that begin within so many bytes.
+SLICE_BYTES = 4 * 2**20
 MAX_RECORD_BYTES = 256 * 2**20
 
 _TEXT = r'(?:[^"]|"")*'
@@ -49,7 +52,10 @@ _CLOSES_AND_OPENS = rf'\A{_TEXT}",{_LAST_OPEN}'
 _WELL_FORMED = rf"\A(?:{_FIELD},)*{_FIELD}\r?\z"
 
 _FAULTS = ("broken", "garbled")
-_ENDINGS = "file string, start bigint, n_lines bigint, n_bytes bigint, closes boolean, ends_open array<boolean>"
+_ENDINGS = (
+    "file string, start bigint, slice_no bigint, n_lines bigint, n_bytes bigint, closes boolean, "
+    "ends_open array<boolean>"
+)
 _PIECES = "file string, line_no bigint, record string, begins boolean, ends boolean, broken boolean, garbled boolean"
 
 
@@ -66,7 +72,7 @@ def read_records(
     alone, and are named by as many of the last parts of their paths as tell them apart.
 
     A record with an unclosed quote, or with bytes that the encoding does not have, has its text as ``record`` and a
-    ``reason`` in place of fields. So has one of more than ``max_record_bytes``, which comes as a row for each range
+    ``reason`` in place of fields. So has one of more than ``max_record_bytes``, which comes as a row for each slice
     that it touches. ``range_bytes`` changes nothing else. Reading fails if a file changes meanwhile, or if it is
     compressed into one stream that is longer than a range.
     """
@@ -75,8 +81,9 @@ def read_records(
         range_bytes = min(max(size // spark.sparkContext.defaultParallelism + 1, MIN_RANGE_BYTES), MAX_RANGE_BYTES)
     lines = _lines_in_ranges(spark, path, range_bytes, dialect)
     parse = partial(_parsed, max_record_bytes=max_record_bytes, encoding=dialect.encoding)
-    plan = spark.sparkContext.broadcast(_chain(lines.mapInArrow(_range_endings, _ENDINGS).collect()))
-    pieces = lines.mapInArrow(partial(_join_lines, plan=plan), _PIECES)
+    endings = lines.mapInArrow(partial(_range_endings, slice_bytes=SLICE_BYTES), _ENDINGS)
+    plan = spark.sparkContext.broadcast(_chain(endings.collect()))
+    pieces = lines.mapInArrow(partial(_join_lines, plan=plan, slice_bytes=SLICE_BYTES), _PIECES)
     pieces = materialize(parse(pieces.withColumn("n_bytes", F.octet_length("record"))), spark)
     records = pieces.where("begins AND ends")
     if any(begins_inside for *_, begins_inside, _ in plan.value.values()):
@@ -110,8 +117,8 @@ def _lines_in_ranges(spark: SparkSession, path: str, range_bytes: int, dialect:
     return placed.toDF("file", "start", "line", "garbled")
 
 
-def _chain(endings: list[tuple]) -> dict[tuple[str, int], tuple[int, int, int, bool, bool]]:
-    """For each file and start: the range's lines and bytes, its first line's number, if it begins and ends inside."""
+def _chain(endings: list[tuple]) -> dict[tuple[str, int, int], tuple[int, int, int, bool, bool]]:
+    """For each file, start and slice: its lines and bytes, its first line's number, if it begins and ends inside."""
     return {place: step for _, own in groupby(sorted(endings), itemgetter(0)) for place, step in _chain_file(list(own))}
 
 
@@ -120,14 +127,14 @@ def _chain_file(endings: list[tuple]) -> Iterator[tuple[tuple, tuple]]:
     for *_, closes, _ in reversed(endings):
         will_close.append(will_close[-1] if closes is None else closes)
     line_no, inside = 1, False
-    for (file, start, n_lines, n_bytes, _, ends_open), closed_later in zip(endings, reversed(will_close[:-1])):
+    for (*place, n_lines, n_bytes, _, ends_open), closed_later in zip(endings, reversed(will_close[:-1])):
         ends_inside = ends_open[inside] and closed_later
-        yield (file, start), (n_lines, n_bytes, line_no, inside, ends_inside)
+        yield tuple(place), (n_lines, n_bytes, line_no, inside, ends_inside)
         line_no, inside = line_no + n_lines, ends_inside
 
 
 def _sew(cut: DataFrame, max_record_bytes: int) -> DataFrame:
-    """Join the pieces of each record that is short enough. The windows see two numbers per range, and no text."""
+    """Join the pieces of each record that is short enough. The windows see two numbers per slice, and no text."""
     in_order, whole = Window.partitionBy("file").orderBy("line_no"), Window.partitionBy("file", "first_line")
     placed = (
         cut.select("file", "line_no", "begins", F.octet_length("record").alias("size"))
@@ -158,12 +165,29 @@ def _parsed(pieces: DataFrame, max_record_bytes: int, encoding: str) -> DataFram
     )
 
 
-def _ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, int, pa.Array, int, pa.Array]]:
-    """The file, the start, the lines and the size of each range, and which of the lines are garbled."""
+def _ranges(batches: Iterable[pa.RecordBatch], slice_bytes: int) -> Iterator[tuple[str, int, Iterator[tuple]]]:
+    """The file, the start and the ``_slices`` of each range."""
     parts = (part for batch in batches for part in _cut_between_ranges(batch))
     for place, own in groupby(parts, lambda part: (part["file"][0].as_py(), part["start"][0].as_py())):
-        rows = pa.concat_batches([part.select(["line", "garbled"]) for part in own])
-        yield *place, rows["line"], pc.sum(pc.binary_length(rows["line"])).as_py(), rows["garbled"]
+        yield *place, _slices(own, slice_bytes)
+
+
+def _slices(parts: Iterable[pa.RecordBatch], slice_bytes: int) -> Iterator[tuple[pa.Array, int, pa.Array]]:
+    """The lines and the size of each slice of one range, and which of the lines are garbled."""
+    for _, own in groupby(_cut_between_slices(parts, slice_bytes), itemgetter(0)):
+        rows = pa.concat_batches([part.select(["line", "garbled"]) for _, part in own])
+        yield rows["line"], pc.sum(pc.binary_length(rows["line"])).as_py(), rows["garbled"]
+
+
+def _cut_between_slices(parts: Iterable[pa.RecordBatch], slice_bytes: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The cuts follow from the lines alone, so both passes make the same ones however the lines are batched."""
+    offset = 0
+    for part in parts:
+        sizes = np.array(pc.binary_length(part["line"]), np.int64) + 1
+        numbers, firsts = np.unique((offset + np.cumsum(sizes) - sizes) // slice_bytes, return_index=True)
+        for number, (first, end) in zip(numbers, pairwise([*firsts, len(sizes)])):
+            yield number, part.slice(first, end - first)
+        offset += sizes.sum()
 
 
 def _cut_between_ranges(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -192,26 +216,36 @@ def _inside_after(lines: pa.Array, closed_later: bool) -> tuple[np.ndarray, bool
     return inside, bool(closes[0]) if len(closes) else None
 
 
-def _range_endings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for file, start, lines, n_bytes, _ in _ranges(batches):
-        inside, closes = _inside_after(lines, closed_later=True)
-        size = {"file": [file], "start": [start], "n_lines": [len(lines)], "n_bytes": [n_bytes]}
-        yield pa.record_batch(size | {"closes": pa.array([closes], pa.bool_()), "ends_open": [inside[:, -1].tolist()]})
-
-
-def _join_lines(batches: Iterable[pa.RecordBatch], plan: Broadcast) -> Iterator[pa.RecordBatch]:
-    for file, start, lines, n_bytes, garbled in _ranges(batches):
-        if plan.value.get((file, start), ())[:2] != (len(lines), n_bytes):
-            raise OSError(f"{file} changed between two readings of the range from byte {start}")
-        *_, line_no, begins_inside, ends_inside = plan.value[file, start]
-        inside = _inside_after(lines, ends_inside)[0][int(begins_inside)]
-        firsts = np.append(0, 1 + np.flatnonzero(~inside[:-1]))
-        records = pc.binary_join(pa.ListArray.from_arrays(np.append(firsts, len(lines)), lines), "\n")
-        is_sound = _matches(records, _WELL_FORMED)
-        if begins_inside:
-            is_sound[:1] = _matches(pc.binary_replace_slice(records[:1], 0, 0, '"'), _WELL_FORMED)
-        begins, ends = (firsts > 0) | (not begins_inside), (firsts < firsts[-1]) | (not ends_inside)
-        columns = {"line_no": line_no + firsts, "record": records, "begins": begins, "ends": ends}
-        faults = {"broken": ends & ~is_sound, "garbled": np.logical_or.reduceat(np.array(garbled, bool), firsts)}
-        for some in pa.table(columns | faults).to_batches(BATCH_ROWS):
-            yield some.add_column(0, "file", pa.repeat(file, some.num_rows))
+def _range_endings(batches: Iterable[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.RecordBatch]:
+    for file, start, slices in _ranges(batches, slice_bytes):
+        for slice_no, (lines, n_bytes, _) in enumerate(slices):
+            inside, closes = _inside_after(lines, closed_later=True)
+            place = {"file": [file], "start": [start], "slice_no": [slice_no]}
+            ending = {"closes": pa.array([closes], pa.bool_()), "ends_open": [inside[:, -1].tolist()]}
+            yield pa.record_batch(place | {"n_lines": [len(lines)], "n_bytes": [n_bytes]} | ending)
+
+
+def _join_lines(batches: Iterable[pa.RecordBatch], plan: Broadcast, slice_bytes: int) -> Iterator[pa.RecordBatch]:
+    for file, start, slices in _ranges(batches, slice_bytes):
+        changed = OSError(f"{file} changed between two readings of the range from byte {start}")
+        steps = (plan.value.get((file, start, slice_no), ()) for slice_no in count())
+        for (lines, n_bytes, garbled), step in zip(slices, steps):
+            if step[:2] != (len(lines), n_bytes):
+                raise changed
+            for some in _pieces(lines, garbled, *step[2:]).to_batches(BATCH_ROWS):
+                yield some.add_column(0, "file", pa.repeat(file, some.num_rows))
+        if next(steps):
+            raise changed
+
+
+def _pieces(lines: pa.Array, garbled: pa.Array, line_no: int, begins_inside: bool, ends_inside: bool) -> pa.Table:
+    inside = _inside_after(lines, ends_inside)[0][int(begins_inside)]
+    firsts = np.append(0, 1 + np.flatnonzero(~inside[:-1]))
+    records = pc.binary_join(pa.ListArray.from_arrays(np.append(firsts, len(lines)), lines), "\n")
+    is_sound = _matches(records, _WELL_FORMED)
+    if begins_inside:
+        is_sound[:1] = _matches(pc.binary_replace_slice(records[:1], 0, 0, '"'), _WELL_FORMED)
+    begins, ends = (firsts > 0) | (not begins_inside), (firsts < firsts[-1]) | (not ends_inside)
+    columns = {"line_no": line_no + firsts, "record": records, "begins": begins, "ends": ends}
+    faults = {"broken": ends & ~is_sound, "garbled": np.logical_or.reduceat(np.array(garbled, bool), firsts)}
+    return pa.table(columns | faults)
