@@ -109,3 +109,22 @@ def test_names_of_two_letters_crowd_their_projections_and_are_cut(spark, project
     found = search(spark, lefts, rights, block_budget=10_000)
     assert "Union" in physical_plan(found)
     assert_rows(found, pairs_within(lefts, rights, 2))
+
+
+@pytest.mark.parametrize("order", [1, -1], ids=["few on the left", "few on the right"])
+def test_a_few_names_do_not_make_all_keys_of_the_other_side_move(spark, projected, meter, order):
+    # The names and their typos are made up for the test.
+    chance = random.Random(3)
+    many = sorted({random_text(chance, LETTERS, 22, 26) for _ in range(3_000)})
+    pairs = [(f"{name[:9]}я{name[9:]}ю", name) for name in many[:100]]
+    sides = [typo for typo, _ in pairs], many
+    found, cost = meter.measure(lambda: search(spark, *sides[::order]).toArrow())
+    assert_rows(found, [(*pair[::order], 2) for pair in pairs])
+    assert cost.shuffled < 5 * len(many)
+
+
+def test_unequal_sides_in_crowded_blocks_equal_brute_force(spark, projected):
+    chance = random.Random(9)
+    rights = sorted({random_text(chance, "аб", 18, 22) for _ in range(400)})
+    lefts = with_typos(chance, rights[:80], "аб", 3)
+    assert_rows(search(spark, lefts, rights, block_budget=10_000), pairs_within(lefts, rights, 2))

@@ -13,7 +13,8 @@ on the way.
 
 In a large table nearly every name would be cut again, and each level multiplies its rows. The first blocks are then
 those of the names' ``projections``: a fixed number of keys per name, which boilerplate does not crowd. Only the few
-blocks that are crowded all the same are cut.
+blocks that are crowded all the same are cut. If one side is much the smaller, a Bloom filter of its keys keeps most
+of the other side's from being shuffled at all.
 
 The blocks hold only a hash and a sketch of each name. The texts are fetched for the distinct pairs that survive.
 """
@@ -49,6 +50,8 @@ PROJECTED_LETTERS = 4_000_000
 SIZE_SAMPLE = 16
 # Up to this many crowded blocks, at three numbers each, are broadcast. More are joined through a shuffle.
 BROADCAST_BLOCKS = 1_000_000
+# A Bloom filter has a 64-bit word per 8 keys, up to so many words. Past 32 keys per word it would stop too few.
+FILTER_WORDS = 1_000_000
 # A stored index cuts a block again if it has more names than this.
 INDEX_BLOCK_NAMES = 4_000
 # With more edits than this, short names have so many variants that one tiled block of them all is cheaper.
@@ -199,9 +202,14 @@ def _block_levels(names: DataFrame, edits: int, budget: int) -> Iterator[tuple[D
     """
     letter_counts, cut = _letter_counts(names), partial(_cut, edits=edits)
     is_large = SIZE_SAMPLE * sum(letter_counts.values()) >= PROJECTED_LETTERS
-    split = partial(_project, projections=covering_projections(letter_counts, edits)) if is_large else cut
+    if is_large:
+        projections = covering_projections(letter_counts, edits)
+        split = partial(_project, projections=projections)
+        sampled = _sample(names).selectExpr("count_if(_is_left)", "count_if(NOT _is_left)").first()
+        blocks = _sift(split(names), *(SIZE_SAMPLE * len(projections) * n_names for n_names in sampled))
+    else:
+        split, blocks = cut, cut(names)
     while True:
-        blocks = split(names)
         crowded = _estimate_sizes(names, split).where(f"work > {budget}")
         if crowded.isEmpty():
             yield blocks, None
@@ -217,7 +225,20 @@ def _block_levels(names: DataFrame, edits: int, budget: int) -> Iterator[tuple[D
         # Within a run of one character, several shifts give the same member. Its copies must not multiply per level.
         members = materialize(_join_blocks(blocks, to_cut, "semi", few).drop("_cuttable").distinct())
         names = _join_blocks(members, materialize(_boilerplate(members)), "inner", few)
-        split = cut
+        split, blocks = cut, cut(names)
+
+
+def _sift(blocks: DataFrame, n_left: int, n_right: int) -> DataFrame:
+    """Leave out most of the larger side's rows in blocks that the smaller side lacks. The sizes affect only speed."""
+    fewer, more = sorted((n_left, n_right))
+    if 3 * fewer >= 2 * more or fewer > 32 * FILTER_WORDS:
+        return blocks
+    is_smaller = F.col("_is_left") == (n_left < n_right)
+    word = F.pmod(F.shiftright(F.xxhash64("_block"), 18), F.lit(min(fewer // 8 + 64, FILTER_WORDS)))
+    mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64(_block), {at}) & 63))" for at in (0, 6, 12)))
+    words = materialize(blocks.where(is_smaller).groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    passes = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
+    return blocks.where(is_smaller).union(blocks.where(~is_smaller).join(F.broadcast(words), passes, "semi"))
 
 
 def _letter_counts(names: DataFrame) -> dict[int, int]:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from zvirka import __version__
 from zvirka.concurrency import once, side_by_side
 from zvirka.plans import construction, mobility, payroll, procurement
+from zvirka.scratch import materialize
 from zvirka.sources.files import file_listing
 from zvirka.sources.sinks import output_folder, read_written, write_table
 from zvirka.sources.tables import read_tables, table_path
@@ -68,17 +69,19 @@ def run_all_analyses(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def _builders(inputs: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
-    """How to build each result. The four that rest on the procurement linkage share it."""
-    linkage = once(lambda: procurement.link_procurement(inputs["institutions"], inputs["tenders"]))
+    """How to build each result. What several of them rest on is computed once, and only if one of them is due."""
+    columns = "university_short_name", *procurement.MEASURES, *construction.LINK_COLUMNS
+    linkage = once(lambda: procurement.link_procurement(inputs["institutions"], inputs["tenders"], *columns))
+    links = once(lambda: materialize(procurement.link_table(linkage())))
     ledgers = payroll.salaries(inputs["expenses"]), inputs["donations"]
     permits, exams, admissions = inputs["permits"], inputs["exams"], inputs["admissions"]
-    takers = mobility.exam_takers(exams)
+    takers = once(lambda: mobility.exam_takers(exams))
     return {
-        "procurement_linkage": lambda: procurement.link_table(linkage()),
+        "procurement_linkage": links,
         "unlinked_institutions": lambda: procurement.unlinked_names(linkage()),
-        "procurement_chart_data": lambda: procurement.chart_table(linkage().links()),
+        "procurement_chart_data": lambda: procurement.chart_table(links()),
         "construction_ranking": lambda: construction.ranking_tables(linkage(), permits)["construction_ranking"],
         "payroll_donor_overlap": lambda: payroll.overlap_totals(payroll.link_ledgers(*ledgers)),
-        "ambiguous_exam_takers": lambda: mobility.ambiguous_takers(exams, admissions),
-        "regional_mobility": lambda: mobility.mobility_table(mobility.regional_counts(takers, admissions)),
+        "ambiguous_exam_takers": lambda: mobility.ambiguous_takers(takers(), admissions),
+        "regional_mobility": lambda: mobility.mobility_table(mobility.regional_counts(takers(), admissions)),
     }

@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zvirka.operators.buckets import BucketedTable, store_bucketed
+from zvirka.operators.buckets import BucketedTable, open_bucketed, store_bucketed
 from zvirka.operators.joins import equi_join
 from zvirka.operators.unique_link import collapse
 from zvirka.plans.mobility import exam_takers, home_region, stayed_or_moved, with_frequencies
 from zvirka.plans.scores import SUBJECTS, admission_pattern
 from zvirka.scratch import materialize
 from zvirka.sources.batches import BatchTable
+from zvirka.sources.files import is_finished
 from zvirka.sources.sinks import no_rows, output_folder
 from zvirka.sources.tables import ddl, read_stream, read_table
 from zvirka.streaming.runner import FILES_PER_BATCH
 from zvirka.streaming.static_side import StaticSide
 
 PATTERNS = ddl({**dict.fromkeys(SUBJECTS, "double"), "region": "string", "n_admissions": "bigint"})
+COHORTS = ddl({"regname": "string", **dict.fromkeys(SUBJECTS, "double"), "count": "bigint"})
 MOBILITY = "home string, feature string, n bigint, rel_freq int"
 
 
@@ -34,11 +34,16 @@ def stream_regional_mobility(
     """
     exams = read_table(spark, data_dir, "exams")
     admissions = read_stream(spark, data_dir, "admissions", files_per_batch).select("region", *admission_pattern())
-    cohorts = exam_takers(exams).where("n_rows = 1").groupBy("regname", *SUBJECTS).count()
     folder = output_folder(spark, out_dir)
     admitted = BatchTable(spark, f"{folder}/admitted_patterns", PATTERNS, SUBJECTS, probed=True)
     mobility = BatchTable(spark, f"{folder}/regional_mobility", MOBILITY)
 
+    def store_cohorts(path: str) -> BucketedTable:
+        if is_finished(spark, path):
+            return open_bucketed(spark, path, SUBJECTS, COHORTS)
+        cohorts = exam_takers(exams).where("n_rows = 1").groupBy("regname", *SUBJECTS).count()
+        return store_bucketed(cohorts, SUBJECTS, path)
+
     def admitted_before(patterns: DataFrame, step: int) -> DataFrame:
         return (
             admitted.read(before=step, matching=patterns)
@@ -70,6 +75,6 @@ def stream_regional_mobility(
         admitted.write(step, no_rows(spark, PATTERNS))
         publish(equi_join(changes, admitted_before(changes, step).where("n_admissions = 1"), SUBJECTS), step)
 
-    static = StaticSide(spark, data_dir, "exams", folder, partial(store_bucketed, cohorts, SUBJECTS))
+    static = StaticSide(spark, data_dir, "exams", folder, store_cohorts)
     static.drain(admissions, mobility, update, recount)
     return mobility.latest()
