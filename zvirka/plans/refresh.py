@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zvirka.functions.numbers import restore_leading_zeros
-from zvirka.plans.procurement import link_procurement, link_table
+from zvirka.plans.procurement import MEASURES, link_procurement, link_table
 from zvirka.scratch import materialize
 from zvirka.sources.batches import KeyedTable
 from zvirka.sources.deliveries import read_registry_answers
@@ -48,7 +48,8 @@ def _refresh(spark: SparkSession, data_dir: str, folder: str) -> tuple[KeyedTabl
     registry = stored_registry(spark, folder)
     start = {"university_edrpou": restore_leading_zeros(F.col("university_edrpou")), "origin": F.lit(None).cast(ORIGIN)}
     registry.merge(0, institutions.withColumns(start))
-    taken = materialize(_newer_records(answers.items.where("university_id IS NOT NULL"), registry.read()))
+    fetched = answers.items.where("university_id IS NOT NULL")
+    taken = materialize(_newer_records(fetched, registry.read(matching=fetched)))
     registry.merge(registry.last_batch() + 1, taken.drop("outcome"), withdraw=taken)
     return registry, taken
 
@@ -83,6 +84,10 @@ def registry_refresh_upsert(spark: SparkSession, data_dir: str, out_dir: str | N
     return merged.fillna({"outcome": "unchanged"})
 
 
+def _links_of(institutions: DataFrame, tenders: DataFrame) -> DataFrame:
+    return link_table(link_procurement(institutions, tenders, "university_short_name", *MEASURES))
+
+
 def relink_after_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refresh the stored registry, bring ``current_links`` up to date, and list the links added and removed.
 
@@ -94,12 +99,13 @@ def relink_after_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
     registry, _ = _refresh(spark, data_dir, folder)
     links = stored_links(spark, folder)
     if links.last_batch() is None:
-        links.merge(0, link_table(link_procurement(registry.read(before=1), tenders)))
+        links.merge(0, _links_of(registry.read(before=1), tenders))
 
-    as_linked = registry.read(before=links.last_batch() + 1)
-    changed = materialize(registry.read().drop("origin").subtract(as_linked.drop("origin")))
-    old = links.read().join(changed, "university_id", "semi")
-    new = links.merge(registry.last_batch(), link_table(link_procurement(changed, tenders)), withdraw=changed)
+    refreshed = registry.added_after(links.last_batch()).drop("origin")
+    as_linked = registry.read(before=links.last_batch() + 1, matching=refreshed)
+    changed = materialize(refreshed.subtract(as_linked.select(refreshed.columns)))
+    old = links.read(matching=changed)
+    new = links.merge(registry.last_batch(), _links_of(changed, tenders), withdraw=changed)
 
     pair = ["university_id", "tender_row"]
     added = new.join(old, pair, "anti").selectExpr(*pair, "'added' AS outcome", "distance")

@@ -160,7 +160,17 @@ class KeyedTable:
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that were current before a batch, under all keys or those in ``matching``."""
-        standing = self._standing(self.changes.read_numbered(before, matching))
+        stop = (self.last_batch() or 0) + 1 if before is None else before
+        return self._rows(self.changes.read_numbered(stop, matching), n_batches=stop)
+
+    def added_after(self, batch: int) -> DataFrame:
+        """The current rows that a later merge than ``batch`` added."""
+        later = self.changes.read_numbered().where(F.col("batch") > batch)
+        return self._rows(later, n_batches=(self.last_batch() or 0) - batch)
+
+    def _rows(self, changes: DataFrame, n_batches: int) -> DataFrame:
+        """A merge withdraws only the rows of earlier ones, so a single batch has nothing to resolve."""
+        standing = self._standing(changes) if n_batches > 1 else changes
         return standing.where("NOT _withdrawal").drop("batch", "_withdrawal")
 
     def _standing(self, changes: DataFrame) -> DataFrame:
