@@ -101,7 +101,7 @@ def fuzzy_link(
     if census is None:
         census = name_census(left, right, left_name, right_name)
     lefts, rights = _names_of(census, "n_left", left_name), _names_of(census, "n_right", right_name)
-    near = near_pairs(lefts, rights, left_name, right_name, max_distance, where=column(left_name) != column(right_name))
+    near = near_pairs(lefts, rights, left_name, right_name, max_distance, unequal_among=census.select("name"))
     pairs = _equal_pairs(census.where("name IS NOT NULL"), left_name, right_name).unionByName(near)
     return Linkage(left, right, left_name, right_name, census, materialize(pairs))
 
@@ -118,7 +118,8 @@ def self_link(df: DataFrame, name: str, max_distance: int = 2) -> Linkage:
     lefts = _names_of(census, "n_left", left_name)
     # Only if one side is the other renamed can the search see that it need not sketch and shuffle both.
     rights = lefts.toDF(right_name, "n_right")
-    near = near_pairs(lefts, rights, left_name, right_name, max_distance, where=column(left_name) < column(right_name))
+    ascending, names = column(left_name) < column(right_name), census.select("name")
+    near = near_pairs(lefts, rights, left_name, right_name, max_distance, where=ascending, unequal_among=names)
     pairs = _equal_pairs(census.where("name IS NOT NULL AND n_left > 1"), left_name, right_name).unionByName(near)
     return Linkage(left, right, left_name, right_name, census, materialize(pairs))
 

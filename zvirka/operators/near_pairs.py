@@ -66,6 +66,7 @@ def near_pairs(
     max_distance: int = 2,
     *,
     where: Column | None = None,
+    unequal_among: DataFrame | None = None,
     block_budget: int = BLOCK_BUDGET,
 ) -> DataFrame:
     """All pairs of a left and a right row whose names are within ``max_distance`` edits, with their ``distance``.
@@ -73,6 +74,9 @@ def near_pairs(
     Each table must have one row per name, and the two must share no column names; ``fuzzy_join`` takes tables
     with repeats. Both are read more than once. Null names match nothing. ``where`` is a further condition on the
     pair, tested before the distance. ``block_budget`` affects only the speed.
+
+    Equal names meet in every one of their blocks. A caller that does not want them can give ``unequal_among``, a table
+    of one column that has each name of either side once. They are then dropped where they meet, and never fetched.
     """
     if max_distance < 0:
         raise ValueError("max_distance must not be negative")
@@ -93,7 +97,13 @@ def near_pairs(
         return spread_join(lefts, rights, "_block", sizes=oversize)
 
     found = reduce(DataFrame.unionByName, (met(*level) for level in _block_levels(names, max_distance, block_budget)))
-    pairs = _plausible(found, max_distance).join(_with_id(left, left_name, "_left_id"), "_left_id")
+    where = F.lit(True) if where is None else where
+    if unequal_among is None:
+        candidates = _plausible(found, max_distance)
+    else:
+        candidates = _plausible(found.where("_left_id != _right_id"), max_distance).union(_collisions(unequal_among))
+        where &= column(left_name) != column(right_name)
+    pairs = candidates.join(_with_id(left, left_name, "_left_id"), "_left_id")
     return _measure(pairs, left.columns, right, left_name, right_name, max_distance, where)
 
 
@@ -153,6 +163,12 @@ def _plausible(met: DataFrame, edits: int) -> DataFrame:
     return met.where(sketches_within("_left_", "_right_", edits)).select("_left_id", "_right_id").distinct()
 
 
+def _collisions(names: DataFrame) -> DataFrame:
+    """Each id that several of the distinct ``names`` share, paired with itself."""
+    shared = names.groupBy(_name_id(*names.columns).alias("_left_id")).count().where("count > 1")
+    return shared.selectExpr("_left_id", "_left_id AS _right_id")
+
+
 def _with_id(df: DataFrame, name: str, key: str) -> DataFrame:
     return df.withColumn(key, _name_id(name))
 
