@@ -67,6 +67,7 @@ def near_pairs(
     *,
     where: Column | None = None,
     unequal_among: DataFrame | None = None,
+    one_way: bool = False,
     block_budget: int = BLOCK_BUDGET,
 ) -> DataFrame:
     """All pairs of a left and a right row whose names are within ``max_distance`` edits, with their ``distance``.
@@ -77,6 +78,7 @@ def near_pairs(
 
     Equal names meet in every one of their blocks. A caller that does not want them can give ``unequal_among``, a table
     of one column that has each name of either side once. They are then dropped where they meet, and never fetched.
+    ``one_way`` is for two sides with the same names, and gives each pair in only one of its two orders.
     """
     if max_distance < 0:
         raise ValueError("max_distance must not be negative")
@@ -98,6 +100,9 @@ def near_pairs(
 
     found = reduce(DataFrame.unionByName, (met(*level) for level in _block_levels(names, max_distance, block_budget)))
     where = F.lit(True) if where is None else where
+    if one_way:
+        found = found.where("_left_id <= _right_id")
+        where &= F.expr("_left_id < _right_id") | (column(left_name) <= column(right_name))
     if unequal_among is None:
         candidates = _plausible(found, max_distance)
     else:

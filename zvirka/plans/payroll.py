@@ -192,24 +192,31 @@ def donor_initials_linkage(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def _clustered_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The census of both ledgers' names, each with the ``component`` that chains of near spellings put it in."""
+    """The census of both ledgers' names, each with the ``component`` that chains of near spellings put it in.
+
+    A name without a near spelling ``is_alone``.
+    """
     census = _census(_entries(*read_ledgers(spark, data_dir))).where(has_text(F.col("name")))
     names = census.select("name")
-    edges = near_pairs(names.toDF("a"), names.toDF("b"), "a", "b", MAX_DISTANCE, where=F.expr("a < b"))
+    edges = near_pairs(names.toDF("a"), names.toDF("b"), "a", "b", MAX_DISTANCE, unequal_among=names, one_way=True)
     components = connected_components(edges.selectExpr("unhex(md5(a))", "unhex(md5(b))"))
     clustered = census.withColumn("node", F.unhex(F.md5("name"))).join(components, "node", "left")
-    return clustered.withColumn("component", F.coalesce("component", "node")).drop("node")
+    placed = {"is_alone": F.col("component").isNull(), "component": F.coalesce("component", "node")}
+    return clustered.withColumns(placed).drop("node")
 
 
 def person_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the payroll and donor spellings that chains of typos connect, and pick each group's commonest one."""
-    names = materialize(_clustered_names(spark, data_dir).selectExpr("name", "component", "n_left + n_right AS n_rows"))
-    clusters = names.groupBy("component").agg(
+    columns = "name", "if(is_alone, NULL, component) AS component", "n_left + n_right AS n_rows"
+    names = materialize(_clustered_names(spark, data_dir).selectExpr(*columns))
+    linked, alone = names.where("component IS NOT NULL"), names.where("component IS NULL")
+    clusters = linked.groupBy("component").agg(
         F.min("name").alias("cluster_key"),
         F.count("*").alias("n_spellings"),
         F.expr("min(struct(-n_rows, name)).name AS canonical_name"),
     )
-    return lookup_join(names.drop("n_rows"), clusters, "component").drop("component")
+    grouped = lookup_join(linked.drop("n_rows"), clusters, "component").drop("component")
+    return grouped.union(alone.selectExpr("name", "name AS cluster_key", "1L AS n_spellings", "name AS canonical_name"))
 
 
 def payroll_donor_by_entity(spark: SparkSession, data_dir: str) -> DataFrame:
